@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import money, money_sum, ratio
 from tillhouse.functions.times import month_start, months_apart
-from tillhouse.metrics.facts import PERSON, buyers, identified, purchase_days, sales
+from tillhouse.metrics.facts import buyers, identified, purchase_days, sales
 from tillhouse.operators.calendars import fill_periods, so_far, whole_series
 from tillhouse.operators.percentiles import summarise_histogram
+from tillhouse.schemas import PERSON
 from tillhouse.sources.scratch import materialize
 
 INACTIVE_DAYS = 90

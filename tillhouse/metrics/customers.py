@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import money_sum, ratio
-from tillhouse.metrics.facts import PERSON
 from tillhouse.operators.calendars import so_far, whole_series
 from tillhouse.operators.ordered import OrderedGroups, sum_before
+from tillhouse.schemas import PERSON
 from tillhouse.sources.scratch import materialize
 
 SCORE_LEVELS = 5

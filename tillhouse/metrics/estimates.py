@@ -5,10 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.metrics.facts import PERSON, identified, with_account
+from tillhouse.metrics.facts import identified, with_account
 from tillhouse.operators.joins import lookup
 from tillhouse.plans.marts import delivered
-from tillhouse.schemas import TOTAL
+from tillhouse.schemas import PERSON, TOTAL
 from tillhouse.sources.layer import Layer
 
 # 2**14 HyperLogLog buckets give a standard error of 0.8%.

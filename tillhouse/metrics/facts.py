@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.numbers import money, money_sum
 from tillhouse.functions.times import month_start
 from tillhouse.plans.marts import delivered
-
-PERSON = "customer_unique_id"
+from tillhouse.schemas import PERSON
 
 
 def sales(orders: DataFrame) -> DataFrame:

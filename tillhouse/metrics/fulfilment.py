@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import money, ratio
 from tillhouse.functions.times import month_start, try_parse_date, try_parse_time
-from tillhouse.metrics.facts import PERSON, order_totals, with_account
+from tillhouse.metrics.facts import order_totals, with_account
 from tillhouse.operators.calendars import fill_periods, so_far, whole_series
 from tillhouse.operators.percentiles import summarise_histogram
 from tillhouse.plans.marts import delivered
-from tillhouse.schemas import DELIVERED
+from tillhouse.schemas import DELIVERED, PERSON
 
 # Orders in these statuses will never arrive.
 ABANDONED_STATUSES = ("canceled", "unavailable")

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.metrics import cohorts, customers, estimates, facts, fulfilment, revenue
 from tillhouse.plans import marts
 from tillhouse.plans.staging import parse_orders
+from tillhouse.schemas import PERSON
 from tillhouse.sources.tables import SourceTables
 from tillhouse.sources.warehouse import Warehouse
 
@@ -179,8 +180,8 @@ def sample_customers_with_orders(spark: SparkSession, data_dir: str) -> DataFram
     tables, sample = SourceTables(spark, data_dir), Warehouse.temporary(spark).raw
     estimates.sample_persons(tables.customers, tables.orders, tables.payments, sample)
     paid = sample.read("orders").join(facts.order_totals(sample.read("payments")), "order_id", "left")
-    return facts.with_account(paid, sample.read("customers"), facts.PERSON).select(
-        "order_id", "customer_id", facts.PERSON, F.expr("coalesce(payment_count, 0) AS payment_count")
+    return facts.with_account(paid, sample.read("customers"), PERSON).select(
+        "order_id", "customer_id", PERSON, F.expr("coalesce(payment_count, 0) AS payment_count")
     )
 
 

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import money, money_sum, ratio
 from tillhouse.functions.times import month_start
-from tillhouse.metrics.facts import PERSON, paid_sales, sales, with_account, with_value
+from tillhouse.metrics.facts import paid_sales, sales, with_account, with_value
 from tillhouse.operators.calendars import fill_periods, so_far
 from tillhouse.operators.joins import lookup
+from tillhouse.schemas import PERSON
 
 MAX_INSTALLMENTS = 120
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.times import month_start
 from tillhouse.operators.ordered import OrderedGroups, min_before, previous, row_number
-from tillhouse.schemas import DELIVERED, TOTAL
+from tillhouse.schemas import DELIVERED, PERSON, TOTAL
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -39,17 +39,17 @@ def customer_retention(orders: DataFrame, customers: DataFrame) -> DataFrame:
     """
     purchases = (
         delivered(orders)
-        .join(customers.select("customer_id", "customer_unique_id"), "customer_id")
-        .select("customer_unique_id", "order_id", "order_purchase_timestamp")
+        .join(customers.select("customer_id", PERSON), "customer_id")
+        .select(PERSON, "order_id", "order_purchase_timestamp")
         .withColumn("purchase_date", F.to_date("order_purchase_timestamp"))
     )
-    histories = OrderedGroups.of(purchases, ["customer_unique_id"], ["order_purchase_timestamp", "order_id"])
+    histories = OrderedGroups.of(purchases, [PERSON], ["order_purchase_timestamp", "order_id"])
     numbered = histories.with_columns(
         order_seq_num=row_number(), before=previous("purchase_date"), first_date=min_before("purchase_date")
     )
     return numbered.rows.select(
         month_start(F.coalesce("first_date", "purchase_date")).alias("cohort_month"),
-        "customer_unique_id",
+        PERSON,
         F.datediff("purchase_date", "before.purchase_date").alias("days_since_prev_order"),
         "order_id",
         "order_seq_num",

@@ -1,6 +1,7 @@
 """Audits of the archived CSV files. Each judges all files at once, by the loader's own rules."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -86,8 +87,10 @@ def split_off_bad_records(files: DataFrame, records: DataFrame, target: Layer) -
         return rows.select(f"{dataset.name}.*", "file_id")
 
     with target.transaction() as changes:
-        writes = [(dataset.name, accepted(dataset), ["file_id"]) for dataset in DATASETS]
-        side_by_side(files.sparkSession, lambda write: changes.replace(*write), [*writes, ("quarantine", quarantine)])
+        side_by_side(
+            partial(changes.replace, "quarantine", quarantine),
+            *(partial(changes.replace, dataset.name, accepted(dataset), ["file_id"]) for dataset in DATASETS),
+        )
     return changes.read("quarantine")
 
 

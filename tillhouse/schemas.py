@@ -98,6 +98,9 @@ DATASETS = (CUSTOMERS, ORDERS, PAYMENTS)
 # The columns of the raw orders that hold a time as text.
 ORDER_TIMES = ORDERS.columns[3:]
 
+# The column that names the buyer, who may hold many accounts (``customer_id``).
+PERSON = "customer_unique_id"
+
 # The one status that earns revenue. Case and spaces matter.
 DELIVERED = "delivered"
 

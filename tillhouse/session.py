@@ -1,6 +1,6 @@
 """Spark session defaults, and running independent actions side by side."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
@@ -8,7 +8,6 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 T = TypeVar("T")
-R = TypeVar("R")
 
 # Adaptive execution is what splits the joins on a busy account, so it must stay on.
 DEFAULT_SETTINGS = {
@@ -30,14 +29,15 @@ def is_local(spark: SparkSession) -> bool:
     return master == "local" or master.startswith("local[")
 
 
-def side_by_side(spark: SparkSession, action: Callable[[T], R], items: Iterable[T]) -> list[R]:
-    """Run ``action`` on a few items at once, so that one job's last tasks do not leave the cluster idle.
+def side_by_side(*actions: Callable[[], T]) -> list[T]:
+    """Run a few independent actions at once, so that one job's last tasks do not leave the cluster idle.
 
     Every action has ended when this returns or raises, which lets the caller clean up after a failure.
+    The actions keep the caller's job group, so cancelling it cancels them.
     """
-    items = list(items)
-    if len(items) < 2:
-        return [action(item) for item in items]
-    with ThreadPoolExecutor(len(items)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+    if len(actions) < 2:
+        return [action() for action in actions]
+    inheriting = inheritable_thread_target(SparkSession.active())
+    with ThreadPoolExecutor(len(actions)) as pool:
+        futures = [pool.submit(inheriting(action)) for action in actions]
     return [future.result() for future in futures]

@@ -11,7 +11,7 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -101,7 +101,7 @@ class Transaction(Snapshot):
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Replace several tables, writing them side by side."""
-        side_by_side(self.location.spark, lambda name: self.replace(name, tables[name]), tables)
+        side_by_side(*(partial(self.replace, name, rows) for name, rows in tables.items()))
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add ``rows`` to a table, and return them as stored."""

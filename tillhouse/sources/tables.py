@@ -1,37 +1,44 @@
-"""A folder of source tables, one ``<name>.parquet`` file or folder each."""
+"""The tables that queries read."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillhouse import schemas
-from tillhouse.schemas import CUSTOMERS, DATASETS, ORDERS, PAYMENTS
+from tillhouse.schemas import CUSTOMERS, DATASETS, ORDERS, PAYMENTS, Dataset
+from tillhouse.sources.layer import Snapshot
+from tillhouse.sources.warehouse import Warehouse
 
 
 @dataclass(frozen=True)
 class SourceTables:
-    """A snapshot of the raw layer, the change feeds that follow it, and the archive of delivered files."""
+    """The raw tables, the change feeds that follow them, and the archive of delivered files.
+
+    Each is a Parquet file or folder in ``folder``, such as ``raw_orders.parquet``. If ``folder`` is a
+    warehouse, the raw tables come from its raw layer instead, all as of the same commit.
+    """
 
     spark: SparkSession
     folder: str
 
     @property
     def customers(self) -> DataFrame:
-        return self._read("raw_customers", CUSTOMERS.schema)
+        return self._raw(CUSTOMERS)
 
     @property
     def orders(self) -> DataFrame:
-        return self._read("raw_orders", ORDERS.schema)
+        return self._raw(ORDERS)
 
     @property
     def payments(self) -> DataFrame:
-        return self._read("raw_payments", PAYMENTS.schema)
+        return self._raw(PAYMENTS)
 
     @property
     def raw(self) -> dict[str, DataFrame]:
         """The three raw tables by dataset name."""
-        return {dataset.name: self._read(f"raw_{dataset.name}", dataset.schema) for dataset in DATASETS}
+        return {dataset.name: self._raw(dataset) for dataset in DATASETS}
 
     @property
     def customer_updates(self) -> DataFrame:
@@ -53,5 +60,14 @@ class SourceTables:
     def csv_records(self) -> DataFrame:
         return self._read("csv_records", schemas.ARCHIVED_RECORDS)
 
+    @cached_property
+    def _raw_layer(self) -> Snapshot:
+        return Warehouse(self.spark, self.folder).raw.snapshot()
+
+    def _raw(self, dataset: Dataset) -> DataFrame:
+        if dataset.name in self._raw_layer.tables:
+            return self._raw_layer.read(dataset.name)
+        return self._read(f"raw_{dataset.name}", dataset.schema)
+
     def _read(self, name: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
