@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from tests.support import session_with
-from tillhouse.operators.ordered import MAX_GROUP_ROWS_SETTING
+from tillhouse.operators.skew import MAX_GROUP_ROWS_SETTING
 from tillhouse.session import build_session
 from tillhouse.sources.layer import Layer
 from tillhouse.sources.storage import Location

@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 
 from tests.awkward import awkward_tables
-from tests.support import bag, rows_of, run_sql, write_tables
+from tests.support import bag, rows_of, run_sql, session_with, write_tables
 from tillhouse.metrics import estimates, queries
 from tillhouse.plain_sql import statement
 from tillhouse.sources.tables import SourceTables
@@ -50,6 +50,7 @@ def test_quantiles_are_real_values_near_their_rank(spark, folder):
 
 
 def test_no_frequent_buyer_is_missed_and_no_rare_one_reported(spark, folder):
+    spark = session_with(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
     exact = run_sql(
         folder,
         """SELECT customer_unique_id, count(*) FROM raw_orders JOIN raw_customers USING (customer_id)

@@ -7,10 +7,12 @@ from pyspark.errors import SparkRuntimeException
 
 from tests.support import bag
 from tillhouse.errors import ConcurrentWrite
+from tillhouse.session import side_by_side
 from tillhouse.sources import layer as layer_module
 from tillhouse.sources.frames import small_frame
 from tillhouse.sources.layer import Layer
-from tillhouse.sources.scratch import shared_folder
+from tillhouse.sources.scratch import materialize, shared_folder
+from tillhouse.sources.storage import Location
 
 
 @pytest.fixture
@@ -83,6 +85,15 @@ def test_upserts_and_appends_match_a_dictionary_through_compactions(layer, pairs
     assert all(len(table.parts) <= 3 for table in stored.tables.values())
 
 
+def test_intermediate_results_end_with_their_transaction(spark, layer, pairs):
+    kept = materialize(pairs(("kept", 1)))
+    with layer.transaction() as changes:
+        inner = side_by_side(lambda: materialize(pairs(("x", 2))), lambda: materialize(pairs(("y", 3))))
+        changes.replace("a", kept.union(inner[0]).union(inner[1]))
+    assert [Location(spark, rows.inputFiles()[0]).exists() for rows in (kept, *inner)] == [True, False, False]
+    assert layer.read("a").count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     assert shared_folder(SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///shared"}, sparkContext=context)).path == "hdfs:///shared"

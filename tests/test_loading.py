@@ -12,7 +12,7 @@ import pytest
 
 from tests.support import bag, rows_of, session_with, write_tables
 from tillhouse.errors import RefusedFile
-from tillhouse.operators.ordered import MAX_GROUP_ROWS_SETTING
+from tillhouse.operators.skew import MAX_GROUP_ROWS_SETTING
 from tillhouse.plans import queries as plans
 from tillhouse.plans.loading import load_file
 from tillhouse.quality import files as file_audits

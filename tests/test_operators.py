@@ -9,8 +9,9 @@ from tests.support import bag, rows_of, session_with
 from tillhouse.operators import ordered
 from tillhouse.operators.calendars import fill_periods
 from tillhouse.operators.components import smallest_connected
-from tillhouse.operators.joins import lookup
-from tillhouse.operators.ordered import MAX_GROUP_ROWS_SETTING, OrderedGroups
+from tillhouse.operators.joins import lookup, salted_join
+from tillhouse.operators.ordered import OrderedGroups
+from tillhouse.operators.skew import MAX_GROUP_ROWS_SETTING
 from tillhouse.sources.frames import small_frame
 
 ROWS = "key string, time int, id int, value int"
@@ -74,6 +75,24 @@ def test_a_hot_group_is_spread_over_tasks_even_if_its_times_are_equal(spark):
     assert sum(wrong for *_, wrong in tasks) == 0
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_salted_join_equals_a_plain_one(strained_spark, how):
+    rows = small_frame(strained_spark, skewed_rows(), ROWS)
+    names = [("hot", "Ann"), (None, "nobody"), ("cold1", "Bo"), ("cold1", "Bo"), ("unused", "Cy")]
+    table = small_frame(strained_spark, names, "key string, name string")
+    assert bag(salted_join(rows, table, "key", ["id"], how)) == bag(rows.join(table, "key", how))
+
+
+def test_a_salted_join_spreads_a_hot_key_over_tasks(spark):
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    session = session_with(spark, {MAX_GROUP_ROWS_SETTING: "2000", **settings})
+    rows = session.range(90_000).selectExpr("IF(id % 3 = 0, 0, id) AS key", "id")
+    joined = salted_join(rows, session.range(90_000).toDF("key"), "key", ["id"])
+    tasks = rows_of(joined.withColumn("task", F.spark_partition_id()).where("key = 0").groupBy("task").count())
+    assert sum(count for _, count in tasks) == 30_000
+    assert max(count for _, count in tasks) < 30_000 / 2
+
+
 def test_lookup_matches_null_keys(spark):
     rows = small_frame(spark, [("a", 1), (None, 2), ("", 3)], "key string, value int")
     table = small_frame(spark, [(None, "nobody"), ("a", "Ann")], "key string, name string")

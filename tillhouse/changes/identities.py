@@ -4,11 +4,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.components import smallest_connected
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, salted_join
 from tillhouse.schemas import PERSON
 from tillhouse.sources.scratch import materialize
 
 
+def with_canonical_persons(customers: DataFrame, updates: DataFrame) -> DataFrame:
+    """The accounts, with each person id replaced by the smallest id of its :func:`identity_groups` group."""
+    renamed = identity_groups(customers, updates).where(f"canonical_id != {PERSON}").select(PERSON, "canonical_id")
+    accounts = salted_join(customers, renamed, PERSON, ["customer_id"], "left")
+    return accounts.withColumn(PERSON, F.coalesce("canonical_id", PERSON)).select(*customers.columns)
+
+
 def identity_groups(customers: DataFrame, updates: DataFrame) -> DataFrame:
     """For each person id: the smallest id that it is linked to through shared accounts, and the group's size.
 

@@ -6,8 +6,10 @@ The incremental jobs start from the raw tables and replay the feeds in several b
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.changes import history
-from tillhouse.changes.identities import identity_groups
+from tillhouse.changes.identities import identity_groups, with_canonical_persons
 from tillhouse.changes.incremental import CurrentOrders, CurrentRetention, CurrentRevenue
+from tillhouse.metrics import cohorts, facts
+from tillhouse.plans.staging import parse_orders
 from tillhouse.session import side_by_side
 from tillhouse.sources.layer import Layer
 from tillhouse.sources.replay import BATCHES, Replay
@@ -74,6 +76,13 @@ def resolve_customer_identities(spark: SparkSession, data_dir: str) -> DataFrame
     return identity_groups(tables.customers, tables.customer_updates)
 
 
+def resolved_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cohort retention when linked person ids count as one buyer, so that a returning buyer does not pass for new."""
+    tables = SourceTables(spark, data_dir)
+    customers = with_canonical_persons(tables.customers, tables.customer_updates)
+    return cohorts.retention(facts.purchase_days(facts.purchases(parse_orders(tables.orders), customers)))
+
+
 def _keep_current(job_type: type, raw_tables: list[DataFrame], feeds: list[DataFrame], batches: int) -> DataFrame:
     job = job_type(Layer(new_folder(feeds[0].sparkSession, "current")))
     _, replays = side_by_side(lambda: job.build(*raw_tables), lambda: Replay.by_arrival(feeds, batches))

@@ -70,7 +70,7 @@ def header_names(header: Column) -> Column:
 
 def is_missing(text: Column) -> Column:
     """Whether a field is one of the missing-value tokens."""
-    return F.array_contains(F.lit(list(MISSING_VALUE_TOKENS)), text)
+    return text.isin(*MISSING_VALUE_TOKENS)
 
 
 def field_value(text: Column, field: Field) -> Column:

@@ -26,12 +26,20 @@ def try_parse_number(text: Column, data_type: DataType) -> Column:
 
 
 def _with_tame_exponent(text: Column) -> Column:
-    """The same number after rounding, without an exponent that would take a billion digits to expand."""
-    mantissa = F.regexp_extract(text, _SCIENTIFIC, 1)
-    exponent = F.regexp_extract(text, _SCIENTIFIC, 2).cast("double")
-    reach = F.length(text) + _WIDEST_DECIMAL
-    tamed = F.greatest(F.least(exponent, reach), -reach).cast("int").cast("string")
-    return F.when(mantissa.rlike("[1-9]"), F.concat(mantissa, F.lit("e"), tamed)).otherwise("0")
+    """The same number after rounding, without an exponent that would take a billion digits to expand.
+
+    This rare case sits in a lambda, which Spark interprets. Compiled in line for several columns, it
+    makes the generated method too long for the JVM to optimise, and loading more than twice as slow.
+    """
+
+    def tame(number: Column) -> Column:
+        mantissa = F.regexp_extract(number, _SCIENTIFIC, 1)
+        exponent = F.regexp_extract(number, _SCIENTIFIC, 2).cast("double")
+        reach = F.length(number) + _WIDEST_DECIMAL
+        tamed = F.greatest(F.least(exponent, reach), -reach).cast("int").cast("string")
+        return F.when(mantissa.rlike("[1-9]"), F.concat(mantissa, F.lit("e"), tamed)).otherwise("0")
+
+    return F.get(F.transform(F.array(text), tame), 0)
 
 
 def money(amount: Column | str) -> Column:

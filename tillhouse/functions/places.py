@@ -24,4 +24,5 @@ def fold_name(name: Column | str) -> Column:
     def fold_names(names: pd.Series) -> pd.Series:
         return names.map(fold, na_action="ignore")
 
-    return fold_names(name)
+    # The optimizer would otherwise push a filter on the result, and the call with it, down to every row.
+    return fold_names.asNondeterministic()(name)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import money, money_sum, ratio
 from tillhouse.functions.times import month_start, months_apart
-from tillhouse.metrics.facts import buyers, identified, purchase_days, sales
+from tillhouse.metrics.facts import buyers, purchase_days, purchases
 from tillhouse.operators.calendars import fill_periods, so_far, whole_series
 from tillhouse.operators.percentiles import summarise_histogram
 from tillhouse.schemas import PERSON
@@ -98,9 +98,9 @@ def churn_history(days: DataFrame, inactive_days: int = INACTIVE_DAYS) -> DataFr
     )
 
 
-def lifetime_value(purchases: DataFrame) -> DataFrame:
+def lifetime_value(valued: DataFrame) -> DataFrame:
     """From valued purchases: what each cohort has spent, in all and per person, at every age in months."""
-    spending = purchases.groupBy(PERSON, "purchase_month").agg(F.sum("order_value").alias("value"))
+    spending = valued.groupBy(PERSON, "purchase_month").agg(F.sum("order_value").alias("value"))
     cells = (
         spending.withColumn("cohort_month", F.min("purchase_month").over(Window.partitionBy(PERSON)))
         .groupBy("cohort_month", "purchase_month")
@@ -198,20 +198,17 @@ def second_order_survival(days: DataFrame) -> DataFrame:
     )
 
 
-def repeat_rate_by_first_order(
-    orders: DataFrame, customers: DataFrame, payments: DataFrame, within_days: int = 90
-) -> DataFrame:
-    """The share of persons who buy again on a later day ``within_days``, by their first order's state and voucher use.
+def repeat_rate(purchased: DataFrame, traits: Sequence[str], within_days: int = 90) -> DataFrame:
+    """From purchases: the share of persons who buy again on a later day ``within_days`` of their first purchase.
 
-    Persons whose first purchase is too recent to tell are left out.
+    Persons are grouped by the ``traits`` columns of that first purchase. Those whose first purchase
+    is too recent to tell are left out.
     """
-    vouchers = payments.where("payment_type = 'voucher'").selectExpr("order_id", "true AS voucher").distinct()
-    purchased = sales(orders).join(vouchers, "order_id", "left").join(identified(customers), "customer_id")
-    earliest = F.expr("min_by(struct(customer_state, voucher), struct(purchased_at, order_id)) AS earliest")
+    earliest = F.min_by(F.struct(*traits), F.struct("purchased_at", "order_id")).alias("earliest")
     cells = materialize(
         purchase_days(purchased, earliest)
         .where("previous_date IS NULL")
-        .groupBy("earliest.customer_state", F.isnotnull("earliest.voucher").alias("used_voucher"), "first_date")
+        .groupBy(*(f"earliest.{trait}" for trait in traits), "first_date")
         .agg(
             F.count("*").alias("customers"),
             F.expr(f"count_if(datediff(next_date, first_date) <= {within_days}) AS repeaters"),
@@ -221,12 +218,19 @@ def repeat_rate_by_first_order(
     latest = cells.agg(F.max("last_date")).scalar()
     return (
         cells.where(F.datediff(latest, "first_date") >= within_days)
-        .groupBy("customer_state", "used_voucher")
+        .groupBy(*traits)
         .agg(F.sum("customers").alias("customers"), F.sum("repeaters").alias("repeaters"))
         .withColumn("repeat_rate", ratio("repeaters", "customers"))
     )
 
 
+def repeat_rate_by_first_order(orders: DataFrame, customers: DataFrame, payments: DataFrame) -> DataFrame:
+    """The :func:`repeat_rate` by the first order's state, and by whether a voucher paid for some of it."""
+    vouchers = payments.where("payment_type = 'voucher'").selectExpr("order_id", "true AS used_voucher").distinct()
+    purchased = purchases(orders, customers).join(vouchers, "order_id", "left").fillna(False, "used_voucher")
+    return repeat_rate(purchased, ["customer_state", "used_voucher"])
+
+
 def _first_in_month(days: DataFrame) -> DataFrame:
     """One row per person and month with a purchase."""
     return days.where(F.isnull("previous_date") | (F.col("previous_date") < month_start("purchase_date")))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.metrics.facts import identified, with_account
 from tillhouse.operators.joins import lookup
-from tillhouse.plans.marts import delivered
+from tillhouse.plans.marts import delivered, join_accounts
 from tillhouse.schemas import PERSON, TOTAL
 from tillhouse.sources.layer import Layer
 
@@ -15,7 +15,10 @@ from tillhouse.sources.layer import Layer
 SKETCH_PRECISION = 14
 
 # A percentile's rank is off by at most the group's size divided by this.
-QUANTILE_ACCURACY = 10_000
+QUANTILE_ACCURACY = 2_000
+
+# Frequent-item sketches are merged in this many tasks before one task merges those.
+_MERGE_TASKS = 128
 
 
 def buyer_sketches(purchases: DataFrame) -> DataFrame:
@@ -48,7 +51,8 @@ def order_value_quantiles(
     values = payments.where("payment_value IS NOT NULL").groupBy("order_id").agg(F.sum("payment_value").alias("value"))
     estimates = F.percentile_approx("value", [percentile / 100 for percentile in percentiles], QUANTILE_ACCURACY)
     states = (
-        with_account(delivered(orders).join(values, "order_id"), customers, "customer_state")
+        with_account(delivered(orders), customers, "customer_state")
+        .join(values, "order_id")
         .groupBy("customer_state")
         .agg(F.count("*").alias("order_count"), estimates.alias("estimates"))
     )
@@ -67,14 +71,19 @@ def frequent_buyers(orders: DataFrame, customers: DataFrame, one_in: int = 1_000
     replaces the shuffle by person. It never counts too few, and counts too many by less than a
     quarter of the threshold, so nobody is missed and nobody far below the threshold is reported.
     """
-    persons = delivered(orders).join(customers, "customer_id")
-    summary = persons.selectExpr(
-        f"approx_top_k({PERSON}, {2 * one_in}, {16 * one_in}) AS leaders", "count(*) AS total_orders"
+    persons = join_accounts(delivered(orders), customers, [PERSON])
+    capacity = 16 * one_in
+    sketches = persons.groupBy(F.pmod(F.spark_partition_id(), F.lit(_MERGE_TASKS))).agg(
+        F.expr(f"approx_top_k_accumulate({PERSON}, {capacity}) AS sketch"), F.count("*").alias("orders")
+    )
+    # Grouped by a constant, because Spark cannot combine zero sketches, as a task without rows would have to.
+    summary = sketches.groupBy(F.lit("all")).agg(
+        F.expr(f"approx_top_k_combine(sketch, {capacity}) AS sketch"), F.sum("orders").alias("total_orders")
     )
-    return (
-        summary.selectExpr(f"inline(leaders) AS ({PERSON}, orders_estimate)", "total_orders")
-        .where(f"orders_estimate * {one_in} >= total_orders")
+    leaders = summary.selectExpr(
+        f"inline(approx_top_k_estimate(sketch, {2 * one_in})) AS ({PERSON}, orders_estimate)", "total_orders"
     )
+    return leaders.where(f"orders_estimate * {one_in} >= total_orders")
 
 
 def sample_persons(
@@ -88,7 +97,7 @@ def sample_persons(
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), PERSON), 11) / 2**53
     accounts = identified(customers).where(draw < fraction)
     with target.transaction() as changes:
-        chosen_orders = changes.replace("orders", orders.join(accounts, "customer_id", "semi").select(*orders.columns))
+        chosen_orders = changes.replace("orders", join_accounts(orders, accounts, []).select(*orders.columns))
         ordering = accounts.join(chosen_orders.select("customer_id").distinct(), "customer_id", "semi")
         changes.replace_all(
             {

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import money, money_sum
 from tillhouse.functions.times import month_start
-from tillhouse.plans.marts import delivered
+from tillhouse.plans.marts import delivered, join_accounts
 from tillhouse.schemas import PERSON
 
 
@@ -48,11 +48,8 @@ def with_value(orders: DataFrame, payments: DataFrame) -> DataFrame:
 
 
 def with_account(orders: DataFrame, customers: DataFrame, *columns: str) -> DataFrame:
-    """Add columns of the order's account; null for a null or unknown account.
-
-    Both sides grow with sales, so neither is broadcast by hint. Adaptive execution splits a busy account.
-    """
-    return orders.join(customers.select("customer_id", *columns), "customer_id", "left")
+    """Add columns of the order's account; null for a null or unknown account."""
+    return join_accounts(orders, customers, columns, "left")
 
 
 def identified(customers: DataFrame) -> DataFrame:
@@ -61,9 +58,9 @@ def identified(customers: DataFrame) -> DataFrame:
 
 
 def purchases(orders: DataFrame, customers: DataFrame, payments: DataFrame | None = None) -> DataFrame:
-    """One row per purchase, with its account's columns and, given ``payments``, its value."""
-    sold = sales(orders) if payments is None else with_value(sales(orders), payments)
-    return sold.join(identified(customers), "customer_id")
+    """One row per purchase, with its person, its account's state and, given ``payments``, its value."""
+    bought = sales(join_accounts(orders, identified(customers), [PERSON, "customer_state"]))
+    return bought if payments is None else with_value(bought, payments)
 
 
 def purchase_days(purchased: DataFrame, *others: Column) -> DataFrame:

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import money, ratio
-from tillhouse.functions.times import month_start, try_parse_date, try_parse_time
-from tillhouse.metrics.facts import order_totals, with_account
+from tillhouse.functions.times import month_start, seconds_between, try_parse_date, try_parse_time
+from tillhouse.metrics.cohorts import repeat_rate
+from tillhouse.metrics.facts import identified, order_totals, with_account
 from tillhouse.operators.calendars import fill_periods, so_far, whole_series
 from tillhouse.operators.percentiles import summarise_histogram
-from tillhouse.plans.marts import delivered
+from tillhouse.plans.marts import delivered, join_accounts
 from tillhouse.schemas import DELIVERED, PERSON
 
 # Orders in these statuses will never arrive.
@@ -38,9 +39,10 @@ def timelines(raw_orders: DataFrame) -> DataFrame:
     )
 
 
-def completed_deliveries(raw_orders: DataFrame) -> DataFrame:
-    """The timelines of delivered orders that have a purchase time and a delivery time not before it."""
-    return delivered(timelines(raw_orders)).where("delivered_at >= purchased_at")
+def completed_deliveries(raw_orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """The timeline and state of delivered orders that have a purchase time and a delivery time not before it."""
+    placed = with_account(delivered(timelines(raw_orders)), customers, "customer_state")
+    return placed.where("delivered_at >= purchased_at")
 
 
 def order_facts(raw_orders: DataFrame, customers: DataFrame, payments: DataFrame) -> DataFrame:
@@ -52,8 +54,8 @@ def order_facts(raw_orders: DataFrame, customers: DataFrame, payments: DataFrame
         "min_by(payment_type, struct(-payment_value, payment_type IS NULL, payment_type))"
         " FILTER (WHERE payment_value IS NOT NULL) AS main_payment_type"
     )
-    paid = timelines(raw_orders).join(order_totals(payments, main_type), "order_id", "left")
-    return with_account(paid, customers, PERSON, "customer_state").select(
+    placed = with_account(timelines(raw_orders), customers, PERSON, "customer_state")
+    return placed.join(order_totals(payments, main_type), "order_id", "left").select(
         "order_id",
         "order_status",
         "purchase_date",
@@ -84,7 +86,7 @@ def delivery_times(raw_orders: DataFrame, customers: DataFrame) -> DataFrame:
     """Days to delivery per purchase month and state, with the share of promised dates that were missed."""
     keys = ["purchase_month", "customer_state"]
     histogram = (
-        with_account(completed_deliveries(raw_orders), customers, "customer_state")
+        completed_deliveries(raw_orders, customers)
         .groupBy(*keys, "delivery_days")
         .agg(
             F.count("*").alias("order_count"),
@@ -98,6 +100,40 @@ def delivery_times(raw_orders: DataFrame, customers: DataFrame) -> DataFrame:
     return summary.withColumnRenamed("mean", "mean_days")
 
 
+def step_durations(raw_orders: DataFrame) -> DataFrame:
+    """Per purchase month, the whole hours that delivered orders spent waiting for approval, carrier and delivery.
+
+    A step counts for an order if both of its times are known and in sequence.
+    """
+    steps = {"approval": ("purchased_at", "approved_at"), "carrier": ("approved_at", "shipped_at"), "delivery": ("shipped_at", "delivered_at")}
+    hours = (F.floor(seconds_between(*times) / 3_600).cast("int").alias(step) for step, times in steps.items())
+    keys = ["purchase_month", "step"]
+    histogram = (
+        delivered(timelines(raw_orders))
+        .select("purchase_month", *hours)
+        .unpivot("purchase_month", list(steps), "step", "hours")
+        .where("hours >= 0 AND purchase_month IS NOT NULL")
+        .groupBy(*keys, "hours")
+        .agg(F.count("*").alias("order_count"))
+    )
+    summary = summarise_histogram(histogram, keys, "hours", "order_count", {"p50_hours": 50, "p95_hours": 95})
+    return summary.withColumnRenamed("mean", "mean_hours")
+
+
+def repeat_rate_by_first_delivery(raw_orders: DataFrame, customers: DataFrame) -> DataFrame:
+    """The 90-day repeat rate by whether a person's first purchase arrived by its promised date."""
+    punctuality = F.expr(
+        """CASE
+            WHEN delivery_date <= promised_date THEN 'on_time'
+            WHEN delivery_date <= promised_date + 7 THEN 'up_to_a_week_late'
+            WHEN delivery_date > promised_date THEN 'over_a_week_late'
+            ELSE 'unknown'
+        END"""
+    )
+    purchased = join_accounts(delivered(timelines(raw_orders)), identified(customers), [PERSON])
+    return repeat_rate(purchased.where("purchased_at IS NOT NULL").withColumn("first_delivery", punctuality), ["first_delivery"])
+
+
 def backlog(raw_orders: DataFrame) -> DataFrame:
     """For every date, the orders bought but not yet delivered, and those of them past their promised date.
 

@@ -29,6 +29,12 @@ def monthly_revenue_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     return revenue.monthly_growth(parse_orders(tables.orders), tables.payments)
 
 
+def revenue_by_hour_of_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When in the week customers buy, to time campaigns and to place the daily refresh in a quiet hour."""
+    tables = SourceTables(spark, data_dir)
+    return revenue.by_hour_of_week(parse_orders(tables.orders), tables.payments)
+
+
 def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue and orders for every combination of month, state and payment type, with all subtotals."""
     tables = SourceTables(spark, data_dir)
@@ -115,6 +121,12 @@ def repeat_rate_by_first_order(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohorts.repeat_rate_by_first_order(parse_orders(tables.orders), tables.customers, tables.payments)
 
 
+def repeat_rate_by_first_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """90-day repeat rates by whether the first order arrived on time, to show what a broken promise costs."""
+    tables = SourceTables(spark, data_dir)
+    return fulfilment.repeat_rate_by_first_delivery(tables.orders, tables.customers)
+
+
 def customer_lifetime_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each person across all their accounts: first and last purchase, orders, spending and pace."""
     return customers.lifetime_summary(_valued_buyers(SourceTables(spark, data_dir)))
@@ -150,6 +162,11 @@ def delivery_times_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return fulfilment.delivery_times(tables.orders, tables.customers)
 
 
+def order_step_durations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many hours approval, handover to the carrier and delivery take each month, to show where orders wait."""
+    return fulfilment.step_durations(SourceTables(spark, data_dir).orders)
+
+
 def open_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every day, the orders bought but not yet delivered, and those already overdue."""
     return fulfilment.backlog(SourceTables(spark, data_dir).orders)
@@ -179,8 +196,8 @@ def sample_customers_with_orders(spark: SparkSession, data_dir: str) -> DataFram
     """Store a repeatable tenth of the persons as a small raw layer, and list its orders."""
     tables, sample = SourceTables(spark, data_dir), Warehouse.temporary(spark).raw
     estimates.sample_persons(tables.customers, tables.orders, tables.payments, sample)
-    paid = sample.read("orders").join(facts.order_totals(sample.read("payments")), "order_id", "left")
-    return facts.with_account(paid, sample.read("customers"), PERSON).select(
+    orders = facts.with_account(sample.read("orders"), sample.read("customers"), PERSON)
+    return orders.join(facts.order_totals(sample.read("payments")), "order_id", "left").select(
         "order_id", "customer_id", PERSON, F.expr("coalesce(payment_count, 0) AS payment_count")
     )
 

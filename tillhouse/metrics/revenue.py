@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from tillhouse.functions.numbers import money, money_sum, ratio
 from tillhouse.functions.times import month_start
 from tillhouse.metrics.facts import paid_sales, sales, with_account, with_value
-from tillhouse.operators.calendars import fill_periods, so_far
-from tillhouse.operators.joins import lookup
-from tillhouse.schemas import PERSON
+from tillhouse.operators.calendars import fill_periods, so_far, whole_series
+from tillhouse.operators.joins import lookup, salted_join
+from tillhouse.plans.marts import join_accounts
+from tillhouse.schemas import PAYMENTS, PERSON
 
 MAX_INSTALLMENTS = 120
 
@@ -70,6 +71,16 @@ def monthly_growth(orders: DataFrame, payments: DataFrame) -> DataFrame:
     )
 
 
+def by_hour_of_week(orders: DataFrame, payments: DataFrame) -> DataFrame:
+    """Paid sales and their revenue by weekday (1 is Monday) and hour of purchase, with each hour's share of the sales."""
+    hours = (
+        paid_sales(orders, payments)
+        .groupBy((F.weekday("purchase_date") + 1).alias("weekday"), F.hour("purchased_at").alias("hour"))
+        .agg(F.count("*").alias("order_count"), money_sum("order_value").alias("revenue"))
+    )
+    return hours.withColumn("order_share", ratio("order_count", F.sum("order_count").over(whole_series())))
+
+
 def cube(orders: DataFrame, payments: DataFrame, customers: DataFrame) -> DataFrame:
     """Revenue, payments and distinct orders by month, state and payment type, with every subtotal.
 
@@ -81,7 +92,7 @@ def cube(orders: DataFrame, payments: DataFrame, customers: DataFrame) -> DataFr
     per_order = payments.groupingSets([["order_id", "payment_type"], ["order_id"]], "order_id", "payment_type").agg(
         F.grouping("payment_type").alias("all_types"), F.sum("payment_value").alias("paid"), F.count("*").alias("payments")
     )
-    placed = with_account(sales(orders), customers, "customer_state")
+    placed = sales(with_account(orders, customers, "customer_state"))
     place, kind = ["purchase_month", "customer_state"], ["all_types", "payment_type"]
     cells = (
         lookup(per_order, placed, ["order_id"])
@@ -110,8 +121,7 @@ def top_cities(orders: DataFrame, payments: DataFrame, customers: DataFrame, cou
     addresses = customers.where("customer_state IS NOT NULL AND customer_city IS NOT NULL")
     place = ["customer_state", "customer_city"]
     totals = (
-        paid_sales(orders, payments)
-        .join(addresses, "customer_id")
+        paid_sales(join_accounts(orders, addresses, place), payments)
         .groupingSets([place, place[:1]], *place)
         .agg(money_sum("order_value").alias("revenue"), F.count("*").alias("order_count"))
     )
@@ -147,14 +157,14 @@ def installments(orders: DataFrame, raw_payments: DataFrame) -> DataFrame:
     implausible number of instalments counts as one. Payments with the same month and number share
     a schedule, so they are summed before they are spread.
     """
-    split = raw_payments.selectExpr(
-        "order_id",
+    dated = salted_join(raw_payments, sales(orders), "order_id", PAYMENTS.columns)
+    split = dated.selectExpr(
+        "purchase_month",
         f"IF(payment_installments BETWEEN 1 AND {MAX_INSTALLMENTS}, payment_installments, 1) AS months",
         "CAST(coalesce(payment_value, 0) * 100 AS BIGINT) AS cents",
     )
     schedules = (
-        split.join(sales(orders), "order_id")
-        .groupBy("purchase_month", "months")
+        split.groupBy("purchase_month", "months")
         .agg(
             F.count("*").alias("payments"),
             F.expr("sum(CAST(cents DIV months AS DECIMAL(18,0))) AS monthly_cents"),
@@ -174,7 +184,7 @@ def installments(orders: DataFrame, raw_payments: DataFrame) -> DataFrame:
 def by_buyer_segment(orders: DataFrame, payments: DataFrame, customers: DataFrame) -> DataFrame:
     """Each month's sales and revenue, split into ``new`` (a person's first), ``returning`` and ``unidentified``."""
     months = (
-        with_account(with_value(sales(orders), payments), customers, PERSON)
+        with_value(sales(with_account(orders, customers, PERSON)), payments)
         .groupBy(PERSON, "purchase_month")
         .agg(
             F.count("*").alias("orders"),

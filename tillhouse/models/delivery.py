@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.metrics.facts import with_account
 from tillhouse.metrics.fulfilment import completed_deliveries
 from tillhouse.models.quality import Evaluated
 from tillhouse.operators.joins import lookup
@@ -26,7 +25,7 @@ def delivery_estimates(raw_orders: DataFrame, customers: DataFrame, test_days: i
     absolute error, and all of them come from one small histogram of the training orders.
     """
     deliveries = materialize(
-        with_account(completed_deliveries(raw_orders), customers, "customer_state").select(
+        completed_deliveries(raw_orders, customers).select(
             "order_id",
             "customer_state",
             "purchase_date",

@@ -25,7 +25,7 @@ def revenue_forecast(
     factors are medians, and a share is a mean over days, so a campaign or one wrong amount moves little.
     """
     by_state = materialize(
-        with_account(paid_sales(orders, payments), customers, "customer_state")
+        paid_sales(with_account(orders, customers, "customer_state"), payments)
         .groupBy("customer_state", "purchase_date")
         .agg(money_sum("order_value").alias("revenue"))
     )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
-from tillhouse.sources.scratch import materialize, new_folder
+from tillhouse.sources.scratch import materialize
 
 
 def smallest_connected(edges: DataFrame) -> DataFrame:
@@ -18,14 +18,9 @@ def smallest_connected(edges: DataFrame) -> DataFrame:
     """
     left, right = edges.columns
     edges = edges.select(F.greatest(left, right).alias("node"), F.least(left, right).alias("root"))
-    edges = edges.where("node != root")
-    scratch = new_folder(edges.sparkSession, "components")
-    number = 0
-    edges = materialize(edges.distinct(), scratch / "0")
+    edges = materialize(edges.where("node != root").distinct())
     while not _are_stars(edges):
-        number += 1
-        edges = materialize(_small_star(_large_star(edges)), scratch / str(number))
-        (scratch / str(number - 1)).remove()
+        edges = materialize(_small_star(_large_star(edges)))
     return edges
 
 

@@ -6,6 +6,26 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.skew import find_heavy_keys
+
+MAX_SALTS = 1_000
+
+
+def salted_join(rows: DataFrame, table: DataFrame, key: str, spread_by: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join ``rows`` with ``table`` on ``key``, spreading each heavy key over many tasks. ``how`` is inner or left.
+
+    This runs a job that samples ``rows``. Rows with a heavy key are dealt out by a hash of
+    ``spread_by``, and only the few rows of ``table`` that they match are repeated. Adaptive execution
+    alone can miss such a key: it measures compressed bytes, and one repeated key compresses very well.
+    """
+    heavy = find_heavy_keys(rows, [key], spread_by)
+    if not heavy:
+        return rows.join(table, key, how)
+    salts = F.when(heavy.matches, min(heavy.pieces[0], MAX_SALTS)).otherwise(1)
+    dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts).cast("int"))
+    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return dealt.join(repeated, [key, "_salt"], how).drop("_salt")
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` with ``table`` on ``keys``, where null matches null. ``how`` is inner, left, semi or anti.

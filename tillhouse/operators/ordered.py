@@ -7,7 +7,6 @@ window, and one summary row per slice carries the result across the cuts. The re
 of the plain window; all other groups cost just the plain window.
 """
 
-import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
@@ -15,19 +14,11 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
+from tillhouse.operators.skew import find_heavy_keys
 from tillhouse.sources.scratch import materialize
 
-# Groups with more rows than this setting are cut into slices.
-MAX_GROUP_ROWS_SETTING = "spark.tillhouse.maxGroupRows"
-DEFAULT_MAX_GROUP_ROWS = 100_000
-
-# Only the largest groups are cut; any other then holds at most a thousandth of the rows.
-MAX_HEAVY_GROUPS = 1_000
 MAX_SLICES = 20_000
 
-# The sample is just large enough to see a group at the limit this often.
-_SIGHTINGS = 1_000
-
 
 @dataclass(frozen=True)
 class Measure:
@@ -99,24 +90,23 @@ class OrderedGroups:
 
     @classmethod
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "OrderedGroups":
-        """Group and sort ``rows``. This runs a job to look for heavy groups, and another to slice any it finds."""
-        limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
-        group = F.xxhash64(F.lit(0), *keys)
+        """Group and sort ``rows``. This runs a job to look for heavy groups, and another to slice any it finds.
+
+        Those jobs read ``rows`` too, so store them first if they are costly to compute.
+        """
         sort_order = [F.asc_nulls_last(column) for column in order]
-        heavy = _heavy_groups(rows, group, order, limit)
+        heavy = find_heavy_keys(rows, keys, order)
         if not heavy:
             return cls(rows, keys, sort_order, False)
 
-        is_heavy = group.isin(list(heavy))
-        slice_count = min(math.ceil(sum(heavy.values()) / limit), MAX_SLICES)
         # Range bounds come from sampling, so the slices are stored: every reader must see the same cuts.
         slices = materialize(
-            rows.where(is_heavy)
-            .repartitionByRange(slice_count, *keys, *sort_order)
+            rows.where(heavy.matches)
+            .repartitionByRange(min(sum(heavy.pieces), MAX_SLICES), *keys, *sort_order)
             .sortWithinPartitions(*keys, *sort_order)
             .withColumns({"_slice": F.spark_partition_id(), "_position": F.monotonically_increasing_id()})
         )
-        whole = rows.where(~is_heavy).withColumns({"_slice": F.lit(-1), "_position": F.lit(0)})
+        whole = rows.where(~heavy.matches).withColumns({"_slice": F.lit(-1), "_position": F.lit(0)})
         return cls(whole.unionByName(slices), keys, [*sort_order, F.asc("_position")], True)
 
     def with_columns(self, **measures: Measure) -> "OrderedGroups":
@@ -135,7 +125,7 @@ class OrderedGroups:
             .agg(*(measure.summary.alias(name) for name, measure in measures.items()))
             .select(*place, *(m.carried(F.col(name), slices).alias(carry[name]) for name, m in measures.items()))
         )
-        # At most MAX_SLICES + MAX_HEAVY_GROUPS rows: a cut splits only one group.
+        # At most MAX_SLICES + MAX_HEAVY_KEYS rows: a cut splits only one group.
         rows = lookup(rows, F.broadcast(carried), place, "left")
         combined = {name: measure.combine(F.col(name), F.col(carry[name])) for name, measure in measures.items()}
         return replace(self, _rows=rows.withColumns(combined).drop(*carry.values()))
@@ -147,13 +137,3 @@ class OrderedGroups:
     @property
     def rows(self) -> DataFrame:
         return self._rows.drop("_slice", "_position")
-
-
-def _heavy_groups(rows: DataFrame, group: Column, order: Sequence[str], limit: int) -> dict[int, int]:
-    """Estimated sizes of the groups above ``limit``, by hash of their key. A wrong guess costs only time."""
-    stride = max(limit // _SIGHTINGS, 1)
-    # Unlike DataFrame.sample, a filter on a hash is pushed below the joins and aggregates that make the rows.
-    sample = rows.where(F.hash(*order) < 2**32 // stride - 2**31)
-    sizes = sample.groupBy(group.alias("group")).count().where(f"count * {stride} > {limit}")
-    largest = sizes.orderBy(F.desc("count")).limit(MAX_HEAVY_GROUPS).collect()
-    return {row["group"]: row["count"] * stride for row in largest}

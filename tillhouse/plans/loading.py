@@ -41,12 +41,9 @@ def load_file(warehouse: Warehouse, dataset: Dataset, path: str) -> int:
     Otherwise this raises ``RefusedFile`` and the table keeps its rows.
     """
     faults = Observation()
-    records = read_csv(warehouse.spark, path, dataset).observe(
-        faults,
-        *(F.expr(f"count_if(fault = '{fault}') AS {fault}") for fault in (MALFORMED, BAD_VALUE, NULL_KEY)),
-        F.expr("min(bad_column) AS bad_column"),
-    )
+    counts = (F.expr(f"count_if(fault = '{fault}') AS {fault}") for fault in (MALFORMED, BAD_VALUE, NULL_KEY))
     with warehouse.raw.transaction() as changes:
+        records = read_csv(warehouse.spark, path, dataset).observe(faults, *counts, F.expr("min(bad_column) AS bad_column"))
         rows = changes.replace(dataset.name, records.select(f"{dataset.name}.*"))
         _refuse_faults(faults.get)
         if dataset.key:

@@ -1,11 +1,15 @@
 """From staging to the two marts: daily revenue and customer retention."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import month_start
+from tillhouse.operators.joins import salted_join
 from tillhouse.operators.ordered import OrderedGroups, min_before, previous, row_number
 from tillhouse.schemas import DELIVERED, PERSON, TOTAL
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.warehouse import Warehouse
 
 
@@ -14,6 +18,15 @@ def delivered(orders: DataFrame) -> DataFrame:
     return orders.where(F.col("order_status") == DELIVERED)
 
 
+def join_accounts(orders: DataFrame, customers: DataFrame, columns: Sequence[str], how: str = "inner") -> DataFrame:
+    """Add ``columns`` of each order's account. A left join keeps orders with a null or unknown account.
+
+    Both sides grow with sales, so neither is broadcast by hint, and a house account is salted. Call
+    this before other joins, so that looking for such an account reads only the orders.
+    """
+    return salted_join(orders, customers.select("customer_id", *columns), "customer_id", ["order_id"], how)
+
+
 def daily_revenue(orders: DataFrame, payments: DataFrame) -> DataFrame:
     """The payments of delivered orders, summed by purchase date; oldest first, the null date last.
 
@@ -37,13 +50,10 @@ def customer_retention(orders: DataFrame, customers: DataFrame) -> DataFrame:
     A person's orders run by purchase time, nulls last, then by order id. Accounts without a person id
     count as one person. That person and the house account are far too large for a plain window.
     """
-    purchases = (
-        delivered(orders)
-        .join(customers.select("customer_id", PERSON), "customer_id")
-        .select(PERSON, "order_id", "order_purchase_timestamp")
-        .withColumn("purchase_date", F.to_date("order_purchase_timestamp"))
-    )
-    histories = OrderedGroups.of(purchases, [PERSON], ["order_purchase_timestamp", "order_id"])
+    known = join_accounts(delivered(orders), customers, [PERSON])
+    purchases = materialize(known.select(PERSON, "order_id", "order_purchase_timestamp"))
+    dated = purchases.withColumn("purchase_date", F.to_date("order_purchase_timestamp"))
+    histories = OrderedGroups.of(dated, [PERSON], ["order_purchase_timestamp", "order_id"])
     numbered = histories.with_columns(
         order_seq_num=row_number(), before=previous("purchase_date"), first_date=min_before("purchase_date")
     )

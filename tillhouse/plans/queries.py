@@ -5,7 +5,7 @@ it reads back from there.
 """
 
 from collections.abc import Sequence
-from functools import cache
+from functools import cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,6 +15,7 @@ from tillhouse.plans.loading import load_folder
 from tillhouse.plans.recovery import refresh_with_stops
 from tillhouse.plans.refresh import refresh
 from tillhouse.schemas import CUSTOMERS, DATASETS, MARTS, ORDERS, PAYMENTS, Dataset
+from tillhouse.session import side_by_side
 from tillhouse.sources.archive import Delivery, restore_deliveries
 from tillhouse.sources.database import Database
 from tillhouse.sources.frames import small_frame
@@ -135,8 +136,7 @@ def load_raw_to_database(spark: SparkSession, data_dir: str, database: Database
     database = database or Database.embedded(spark)
     tables = {f"raw_{name}": rows for name, rows in SourceTables(spark, data_dir).raw.items()}
     for _ in range(2):
-        for name, rows in tables.items():
-            database.replace_rows(name, rows)
+        side_by_side(*(partial(database.replace_rows, name, rows) for name, rows in tables.items()))
     return summaries.column_checksums({name: database.read(name, rows.columns[0]) for name, rows in tables.items()})
 
 

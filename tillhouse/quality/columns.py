@@ -112,11 +112,11 @@ def city_spellings(customers: DataFrame) -> DataFrame:
     Ties go to the smallest spelling. Only distinct spellings are folded, not every account.
     """
     spellings = customers.where("customer_city IS NOT NULL").groupBy("customer_state", "customer_city").count()
-    folded = spellings.groupBy(
-        fold_name("customer_state").alias("state_key"), fold_name("customer_city").alias("city_key"), "customer_city"
-    ).agg(F.sum("count").alias("accounts"))
     return (
-        folded.where("city_key != ''")
+        spellings.withColumns({"state_key": fold_name("customer_state"), "city_key": fold_name("customer_city")})
+        .where("city_key != ''")
+        .groupBy("state_key", "city_key", "customer_city")
+        .agg(F.sum("count").alias("accounts"))
         .groupBy("state_key", "city_key")
         .agg(
             F.sum("accounts").alias("account_count"),

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.numbers import money_sum
 from tillhouse.functions.times import month_start, try_parse_time
 from tillhouse.operators.joins import lookup, union_all
+from tillhouse.plans.marts import join_accounts
 from tillhouse.schemas import DELIVERED, PAYMENTS
 
 
@@ -18,7 +19,7 @@ def orphans(customers: DataFrame, orders: DataFrame, payments: DataFrame) -> Dat
         "order_id AS entity_id",
         "coalesce(count, 1) AS row_count",
     )
-    no_customer = orders.join(customers, "customer_id", "anti").selectExpr(
+    no_customer = _with_account_flag(orders, customers).where("has_account IS NULL").selectExpr(
         "'order_without_customer' AS problem", "order_id AS entity_id", "1L AS row_count"
     )
     no_order = customers.join(orders.select("customer_id").distinct(), "customer_id", "anti").selectExpr(
@@ -37,8 +38,6 @@ def payment_buckets(customers: DataFrame, orders: DataFrame, payments: DataFrame
         month_start(F.to_date(try_parse_time("order_purchase_timestamp"))).alias("purchase_month"),
         F.lit(True).alias("is_order"),
     )
-    # Accounts are attached first: after the other join, every payment without an order would have a null account.
-    known = dated.join(customers.select("customer_id", F.lit(True).alias("has_account")), "customer_id", "left")
     bucket = (
         F.when(F.isnull("is_order"), "no_order")
         .when(F.isnull("order_status"), "no_status")
@@ -47,7 +46,7 @@ def payment_buckets(customers: DataFrame, orders: DataFrame, payments: DataFrame
         .otherwise("both_marts")
     )
     return (
-        paid.join(known, "order_id", "left")
+        paid.join(_with_account_flag(dated, customers), "order_id", "left")
         .groupBy(bucket.alias("bucket"), "purchase_month")
         .agg(
             F.sum("payments").alias("payment_count"),
@@ -80,3 +79,7 @@ def irregular_payment_sequences(payments: DataFrame) -> DataFrame:
         money_sum("copied").alias("copy_amount"),
     )
     return audited.where("missing_numbers > 0")
+
+
+def _with_account_flag(orders: DataFrame, customers: DataFrame) -> DataFrame:
+    return join_accounts(orders, customers.withColumn("has_account", F.lit(True)), ["has_account"], "left")

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -9,10 +10,12 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
-# Adaptive execution is what splits the joins on a busy account, so it must stay on.
 DEFAULT_SETTINGS = {
+    # Sizes partitions to the data, and splits hot keys in the joins that are not salted.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Recording the Python line behind every column expression costs milliseconds each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
@@ -39,5 +42,5 @@ def side_by_side(*actions: Callable[[], T]) -> list[T]:
         return [action() for action in actions]
     inheriting = inheritable_thread_target(SparkSession.active())
     with ThreadPoolExecutor(len(actions)) as pool:
-        futures = [pool.submit(inheriting(action)) for action in actions]
+        futures = [pool.submit(copy_context().run, inheriting(action)) for action in actions]
     return [future.result() for future in futures]

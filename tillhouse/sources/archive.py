@@ -39,8 +39,10 @@ def restore_deliveries(
 ) -> list[Delivery]:
     """Write the archived files back as CSV under ``target``, a folder per day. Returns the days, oldest first.
 
-    A large file becomes several parts, each with the header, so that no task writes a whole file.
+    A large file becomes several parts, each with the header, so that no task writes a whole file. Of
+    several files for one day and dataset the last is restored, as it would have overwritten the others.
     """
+    files = files.groupBy("delivery_date", "dataset").agg(F.max("file_id").alias("file_id"), F.max_by("header", "file_id").alias("header"))
     sizes = records.groupBy("file_id").count()
     headed = materialize(
         _of_datasets(files, datasets)

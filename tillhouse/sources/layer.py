@@ -20,6 +20,7 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 from tillhouse.errors import ConcurrentWrite
 from tillhouse.operators.joins import lookup
 from tillhouse.session import side_by_side
+from tillhouse.sources.scratch import temporary_tables
 from tillhouse.sources.storage import Location
 
 # Beyond this many parts, a table's newest parts are rewritten as one.
@@ -178,11 +179,12 @@ class Layer:
 
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
-        """Commit what the ``with`` block changes, or nothing if it raises."""
+        """Commit what the ``with`` block changes, or nothing if it raises. Its intermediate results end with it."""
         before = self.snapshot()
         changes = self.transaction_type(self.location, before.number + 1, dict(before.tables), before.batch)
         try:
-            yield changes
+            with temporary_tables():
+                yield changes
         except Exception:
             changes.discard()
             raise

@@ -47,7 +47,7 @@ def judge_records(records: DataFrame, datasets: Sequence[Dataset] = DATASETS) ->
     records = records.where(~csv.is_blank(F.col("record_text")))
     for step in _record_steps(tuple(datasets)):
         records = records.withColumns(step)
-    return records.drop("_fields", "_present", "width", "positions")
+    return records.drop("width", "positions", *(name for name in records.columns if name.startswith("_")))
 
 
 def declared_columns() -> Column:
@@ -65,7 +65,7 @@ def _header_steps() -> list[dict[str, Column]]:
     return [
         {"_declared": declared_columns(), "_names": csv.header_names(F.col("header"))},
         {
-            "header_good": F.expr("coalesce(size(array_intersect(_names, _declared)) = size(_names), false)"),
+            "header_good": F.expr("(array_size(array_intersect(_names, _declared)) = array_size(_names)) IS TRUE"),
             "width": F.array_size("_names"),
             "positions": F.expr("transform(_declared, name -> CAST(array_position(_names, name) - 1 AS INT))"),
         },
@@ -74,14 +74,19 @@ def _header_steps() -> list[dict[str, Column]]:
 
 @cache
 def _record_steps(datasets: tuple[Dataset, ...]) -> list[dict[str, Column]]:
+    """One projection per step, so that no value is computed twice."""
+    slots = range(max(len(dataset.fields) for dataset in datasets))
+    texts = [F.col(f"_text_{slot}") for slot in slots]
+    present = [F.col(f"_present_{slot}") for slot in slots]
+
     def typed_row(dataset: Dataset) -> Column:
-        values = (csv.field_value(F.get("_present", i), field).alias(field.name) for i, field in enumerate(dataset.fields))
+        values = (csv.field_value(present[slot], field).alias(field.name) for slot, field in enumerate(dataset.fields))
         return F.when(_is(dataset), F.struct(*values))
 
     def first_bad_column(dataset: Dataset) -> Column:
         lost = (
-            F.when(F.expr(f"_present[{i}] IS NOT NULL AND {dataset.name}.{column} IS NULL"), column)
-            for i, column in enumerate(dataset.columns)
+            F.when(F.expr(f"_present_{slot} IS NOT NULL AND {dataset.name}.{column} IS NULL"), column)
+            for slot, column in enumerate(dataset.columns)
         )
         return F.when(_is(dataset), F.coalesce(*lost))
 
@@ -89,16 +94,18 @@ def _record_steps(datasets: tuple[Dataset, ...]) -> list[dict[str, Column]]:
     keys = [F.col(f"{dataset.name}.{dataset.key}") for dataset in keyed]
     needs_key = F.col("dataset").isin([dataset.name for dataset in keyed])
     return [
-        {"_fields": csv.split_fields(F.col("record_text"))},
-        {"texts": F.expr("IF(size(_fields) = width, transform(positions, i -> get(_fields, i)), NULL)")},
-        {"_present": F.transform("texts", lambda text: F.when(~csv.is_missing(text), text))},
+        {"_split": csv.split_fields(F.col("record_text"))},
+        {"_fields": F.expr("IF(array_size(_split) = width, _split, NULL)")},
+        {f"_text_{slot}": F.expr(f"get(_fields, get(positions, {slot}))") for slot in slots},
+        {f"_present_{slot}": F.when(~csv.is_missing(text), text) for slot, text in enumerate(texts)},
         {dataset.name: typed_row(dataset) for dataset in datasets},
         {
+            "texts": F.when(F.isnotnull("_fields"), F.array(*texts)),
             "key": F.coalesce(*keys, F.lit(None).cast("string")),
             "bad_column": F.coalesce(*map(first_bad_column, datasets)),
         },
         {
-            "fault": F.when(F.isnull("texts"), MALFORMED)
+            "fault": F.when(F.isnull("_fields"), MALFORMED)
             .when(F.isnotnull("bad_column"), BAD_VALUE)
             .when(needs_key & F.isnull("key"), NULL_KEY)
         },

@@ -2,6 +2,9 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +13,8 @@ from tillhouse.sources.storage import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_temporary_folders: ContextVar[list[Location] | None] = ContextVar("temporary_folders", default=None)
+
 
 def shared_folder(spark: SparkSession) -> Location:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may leave it unset."""
@@ -27,12 +32,27 @@ def new_folder(spark: SparkSession, label: str) -> Location:
     return shared_folder(spark) / "tillhouse" / f"{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, folder: Location | None = None) -> DataFrame:
+def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and return them as a Parquet table.
 
     This cuts the lineage, fixes values that could differ on a second evaluation, and tells the
     optimizer the true size, so that it broadcasts the table only if it really is small.
     """
-    path = (folder or new_folder(rows.sparkSession, "rows")).path
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    folder = new_folder(rows.sparkSession, "rows")
+    rows.write.parquet(folder.path)
+    if (temporary := _temporary_folders.get()) is not None:
+        temporary.append(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)
+
+
+@contextmanager
+def temporary_tables() -> Iterator[None]:
+    """Delete what :func:`materialize` writes inside the block when it ends, so that long-running jobs leave nothing."""
+    folders: list[Location] = []
+    outer = _temporary_folders.set(folders)
+    try:
+        yield
+    finally:
+        _temporary_folders.reset(outer)
+        for folder in folders:
+            folder.remove()

@@ -1,7 +1,7 @@
 """Streaming jobs on orders. Each starts a query, or resumes it from the sink's checkpoint.
 
-Orders meet the stored accounts inside each micro-batch, where adaptive execution can split a busy
-account. Spark turns it off for joins in a stateful streaming plan.
+Orders meet the stored accounts inside each micro-batch, where a busy account can be found and salted.
+A join in the streaming plan itself would send all of its orders to one task.
 """
 
 from pyspark.sql import DataFrame
@@ -12,6 +12,7 @@ from tillhouse.functions.times import month_start, seconds_between
 from tillhouse.metrics.facts import identified, sales
 from tillhouse.operators.joins import union_all
 from tillhouse.operators.ordered import OrderedGroups, max_before
+from tillhouse.plans.marts import join_accounts
 from tillhouse.plans.staging import parse_orders
 from tillhouse.schemas import DATE, DELIVERED, INTEGER, LONG, PERSON, TEXT, TIME, schema
 from tillhouse.sources.layer import Transaction
@@ -98,11 +99,11 @@ def purchase_sessions(
 
 
 def _sales(raw_orders: DataFrame) -> DataFrame:
-    return sales(parse_orders(raw_orders)).select("customer_id", "purchased_at", "purchase_date")
+    return sales(parse_orders(raw_orders)).select("order_id", "customer_id", "purchased_at", "purchase_date")
 
 
 def _of_persons(sold: DataFrame, customers: DataFrame) -> DataFrame:
-    return sold.join(identified(customers).select("customer_id", PERSON), "customer_id")
+    return join_accounts(sold, identified(customers), [PERSON])
 
 
 def _activity(days: DataFrame) -> DataFrame:

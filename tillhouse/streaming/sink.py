@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tillhouse.session import is_local
 from tillhouse.sources.layer import Layer, Transaction
 
 _STATE_SETTINGS = {
@@ -51,17 +52,25 @@ class Sink:
                 batch.write.format("noop").mode("append").save()
 
         writer = stream.writeStream.outputMode(output_mode).foreachBatch(commit).trigger(**self.trigger)
-        with _defaults(stream.sparkSession, _STATE_SETTINGS):
-            return writer.start(checkpointLocation=(self.layer.location / "_checkpoint").path)
+        return writer.start(checkpointLocation=(self.layer.location / "_checkpoint").path)
 
     def upsert(self, totals: DataFrame, name: str, key: list[str]) -> StreamingQuery:
         """Keep a table equal to a streaming aggregate, writing only the groups that each batch changes."""
-        return self.start(totals, {name: totals.schema}, lambda changes, batch: changes.upsert(name, batch, key), "update")
+
+        def work(changes: Transaction, batch: DataFrame) -> None:
+            changes.upsert(name, batch, key)
+
+        with _state_defaults(totals.sparkSession):
+            return self.start(totals, {name: totals.schema}, work, "update")
 
 
 @contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Fill in the settings that the session leaves unset. A query copies them when it starts."""
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Fill in the settings for stateful queries that the session leaves unset. A query copies them when it starts."""
+    settings = dict(_STATE_SETTINGS)
+    if is_local(spark):
+        # Each shuffle partition opens its own state stores in every batch, and they are never merged.
+        settings["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     added = [name for name in settings if spark.conf.get(name, None) is None]
     for name in added:
         spark.conf.set(name, settings[name])
