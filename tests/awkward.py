@@ -17,14 +17,20 @@ _DAYS = (-420, -365, -182, -181, -91, -90, -89, -56, -31, -30, -29, -7, -6, -1,
 _SECONDS = (0, 1, 1_800, 1_801, 3_600, 3_601, 5_400, 86_399)
 _UNREADABLE = ("", "soon", "2017-02-30", "2017-10-15T00:30:00", "2017-10-15 24:00", "0000-01-01", "2017", "17-10-15")
 _STATUSES = (*["delivered"] * 12, "created", "created", "shipped", "canceled", "unavailable", "Delivered", "", None)
-_CITIES = ("São Tomé", "sao  tome ", "SA\N{COMBINING TILDE}O\tTOME", "Évora", "evora", "Zêzere", "Ab", "ab", " ", "", "🙂", None)
+_CITIES = (
+    *("São Tomé", "sao  tome ", "SA\N{COMBINING TILDE}O\tTOME"),
+    *("Évora", "evora", "Zêzere", "Ab", "ab", " ", "", "🙂", None),
+)
 _STATES = ("QA", "QA", "QA", "qa ", "QB", "", None)
 _TYPES = ("credit_card", "credit_card", "voucher", "voucher", "VOUCHER", "unknown", "", None)
 _AMOUNTS = ("10.00", "10.00", "25.50", "0.01", "100.00", "0.00", "-10.00", "-0.05", "99999999.99", None)
 
 _FIELDS = {
     "customer_zip_code_prefix": ("01037", "3.0", "2.5", " -7 ", "1e3", "NA"),
-    "customer_city": ("x", '"a,b"', '"say ""hi"""', '"two\nlines"', '"two\r\n\r\nlines"', "back\\", " pad ", '""', "é" * 100),
+    "customer_city": (
+        *("x", '"a,b"', '"say ""hi"""', '"two\nlines"', '"two\r\n\r\nlines"'),
+        *("back\\", " pad ", '""', "é" * 100),
+    ),
     "customer_state": ("QA", "QB" + " " * 20, "null", "🙂" * 10),
     "order_status": ("delivered", "delivered", '"delivered"', "canceled", "N/A"),
     "payment_sequential": ("1", "2", "+3", ""),
@@ -90,7 +96,8 @@ class _Maker:
     def updates(self, count: int, make_row) -> list[tuple]:
         rows = []
         for update_id in self.random.sample(range(1_000), count):
-            changed = CLOCK_CHANGE + datetime.timedelta(self.pick([-1, 0, 0, 1]), self.pick(_SECONDS), self.pick([0, 0, 1]))
+            days, seconds, microseconds = map(self.pick, ([-1, 0, 0, 1], _SECONDS, [0, 0, 1]))
+            changed = CLOCK_CHANGE + datetime.timedelta(days, seconds, microseconds)
             delay = datetime.timedelta(self.pick([0, 0, 0, 2, 5]), self.pick([-5, *_SECONDS]))
             rows += [(update_id, changed, changed + delay, *make_row())] * self.pick([1, 1, 1, 2, 3])
         self.random.shuffle(rows)
@@ -114,7 +121,8 @@ class _Maker:
         return files, [(number, *text) for number, text in enumerate(texts)]
 
     def file(self, dataset: Dataset, kind: str) -> tuple[str | None, list[str]]:
-        columns = self.random.sample(dataset.columns[:-1] if dataset is ORDERS else dataset.columns, k=len(dataset.columns) - (dataset is ORDERS))
+        present = dataset.columns[:-1] if dataset is ORDERS else dataset.columns
+        columns = self.random.sample(present, len(present))
         header = ",".join(self.pick([name, name.upper(), f'"{name}"']) for name in columns)
         if kind in ("zero bytes", "header only"):
             return (header if kind == "header only" else None), []
@@ -128,7 +136,9 @@ class _Maker:
             if kind == "unreadable time" and number == 3:
                 fields |= {"order_status": "canceled", "order_purchase_timestamp": "2017-02-30"}
             lines.insert(self.random.randrange(len(lines)), ",".join(fields.values()))
-        return (self.pick([f"{header},{columns[0]}", f"{header},extra", f'{header}"', ""]) if kind == "bad header" else header), lines
+        if kind == "bad header":
+            header = self.pick([f"{header},{columns[0]}", f"{header},extra", f'{header}"', ""])
+        return header, lines
 
     def field(self, dataset: Dataset, name: str, number: int) -> str:
         if name == dataset.key:

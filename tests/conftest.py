@@ -26,10 +26,14 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def strained_spark(spark):
-    """A session in a zone with clock changes at midnight, which broadcasts nothing and slices even small groups."""
+    """A session in a zone with clock changes at midnight, which plans small tables as if they were large.
+
+    It broadcasts nothing unasked, treats even small groups as heavy, and refuses implicit cross joins.
+    """
     settings = {
         "spark.sql.session.timeZone": "America/Sao_Paulo",
         "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.crossJoin.enabled": "false",
         MAX_GROUP_ROWS_SETTING: "12",
     }
     return session_with(spark, settings)

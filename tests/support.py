@@ -66,10 +66,11 @@ def expected_for(query: str, folder: str | Path) -> pa.Table:
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """The same columns, types and rows, in any row order. Floats may differ in their last digits."""
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
+    exact_columns = [index for index, data_type in enumerate(actual.schema.types) if data_type != pa.float64()]
 
     def exact_values(row: tuple) -> list:
-        return [(value is None, value) for value, field in zip(row, actual.schema, strict=True) if field.type != pa.float64()]
+        return [(row[index] is None, row[index]) for index in exact_columns]
 
     ours, theirs = (sorted(rows_of(table), key=exact_values) for table in (actual, expected))
     for our_row, their_row in zip(ours, theirs, strict=False):

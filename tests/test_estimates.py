@@ -9,6 +9,7 @@ from tests.awkward import awkward_tables
 from tests.support import bag, rows_of, run_sql, session_with, write_tables
 from tillhouse.metrics import estimates, queries
 from tillhouse.plain_sql import statement
+from tillhouse.schemas import RAW
 from tillhouse.sources.tables import SourceTables
 from tillhouse.sources.warehouse import Warehouse
 
@@ -23,7 +24,8 @@ def folder(request, data_root, tmp_path_factory):
 def test_distinct_buyers_are_within_five_percent(spark, folder):
     exact = run_sql(
         folder,
-        f"""SELECT grouping(purchase_month, customer_state), purchase_month, customer_state, count(*), count(DISTINCT person)
+        f"""SELECT grouping(purchase_month, customer_state), purchase_month, customer_state,
+                count(*), count(DISTINCT person)
             FROM ({statement("purchases")}) GROUP BY CUBE (purchase_month, customer_state)""",
     )
     persons = {row[:4]: row[4] for row in rows_of(exact)}
@@ -69,7 +71,8 @@ def test_no_frequent_buyer_is_missed_and_no_rare_one_reported(spark, folder):
 def test_a_sample_is_a_tenth_of_the_persons_with_all_their_orders(spark, folder):
     every_order = run_sql(
         folder,
-        """SELECT order_id, customer_id, customer_unique_id, (SELECT count(*) FROM raw_payments p WHERE p.order_id = o.order_id)
+        """SELECT order_id, customer_id, customer_unique_id,
+               (SELECT count(*) FROM raw_payments p WHERE p.order_id = o.order_id)
            FROM raw_orders o JOIN raw_customers USING (customer_id) WHERE customer_unique_id IS NOT NULL""",
     )
     sample = bag(queries.sample_customers_with_orders(spark, folder))
@@ -84,7 +87,7 @@ def test_being_sampled_does_not_depend_on_other_persons(spark, data_root):
     def sampled_accounts(customers) -> set:
         target = Warehouse.temporary(spark).raw
         estimates.sample_persons(customers, tables.orders, tables.payments, target)
-        assert {name: target.read(name).schema for name in tables.raw} == {name: rows.schema for name, rows in tables.raw.items()}
+        assert {name: target.read(name).schema for name in RAW} == RAW
         return set(rows_of(target.read("customers")))
 
     among_all = sampled_accounts(tables.customers)

@@ -54,7 +54,8 @@ def test_strict_parsing_names_the_unreadable_text(spark):
 
 
 def test_a_day_with_a_clock_change_has_24_hours(strained_spark):
-    times = strained_spark.sql("SELECT TIMESTAMP_NTZ '2017-10-14 12:00:00' AS a, TIMESTAMP_NTZ '2017-10-15 12:00:00.25' AS b")
+    noons = (datetime.datetime(2017, 10, 14, 12), datetime.datetime(2017, 10, 15, 12, microsecond=250_000))
+    times = small_frame(strained_spark, [noons], "a timestamp_ntz, b timestamp_ntz")
     assert rows_of(times.select(seconds_between("a", "b"))) == [(Decimal("86400.25"),)]
 
 
@@ -82,8 +83,8 @@ def test_numbers_round_half_away_from_zero(spark, data_type, step, lowest, highe
 
 
 def test_non_numbers_and_extreme_exponents(spark):
-    expected = dict.fromkeys(["", ".", "-", "e5", "1e", "1 2", "1,5", "0x10", "1d", "inf", "1\n", "\t1", "١", "1e999999999999"])
-    expected |= {"0e999999999999": 0, "1e-999999999": 0, "9" * 5_000 + "x": None}
+    expected = dict.fromkeys(["", ".", "-", "e5", "1e", "1 2", "1,5", "0x10", "1d", "inf", "1\n", "\t1", "١"])
+    expected |= {"1e999999999999": None, "0e999999999999": 0, "1e-999999999": 0, "9" * 5_000 + "x": None}
     assert evaluate(spark, try_parse_number(F.col("text"), INTEGER), expected) == expected
 
 
@@ -91,7 +92,8 @@ def test_fields_survive_being_written_and_split(spark):
     generator = random.Random(2)
     expected = {}
     for _ in range(500):
-        fields = ["".join(generator.choices('ab ,"\\\n\ré🙂', k=generator.randrange(5))) for _ in range(generator.randint(1, 4))]
+        lengths = generator.choices(range(5), k=generator.randint(1, 4))
+        fields = ["".join(generator.choices('ab ,"\\\n\ré🙂', k=length)) for length in lengths]
         line = io.StringIO()
         csv.writer(line, quoting=generator.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])).writerow(fields)
         expected[line.getvalue().removesuffix("\r\n")] = fields

@@ -26,6 +26,12 @@ from tillhouse.sources.warehouse import Warehouse
 DAY = datetime.date(2024, 7, 1)
 
 
+def archive_of(folder, header: str, texts: list[str]) -> str:
+    """Source tables whose archive holds one customers file."""
+    records = [(number, 1, text) for number, text in enumerate(texts)]
+    return write_tables(folder, csv_files=[(1, DAY, "customers", header)], csv_records=records)
+
+
 @pytest.fixture
 def load(warehouse, tmp_path):
     def load_text(content: str | bytes, dataset=CUSTOMERS) -> list[tuple]:
@@ -141,18 +147,16 @@ def test_an_open_quote_does_not_swallow_a_large_file(load):
     ],
 )
 def test_an_unsound_archived_file_stays_unsound_as_a_flat_file(spark, tmp_path, header, records):
-    folder = write_tables(
-        tmp_path, csv_files=[(1, DAY, "customers", header)], csv_records=[(i, 1, text) for i, text in enumerate(records)]
-    )
+    folder = archive_of(tmp_path, header, records)
     assert not quality.validate_files(spark, folder).first().sound
     assert plans.load_raw_deliveries(spark, folder).first().outcome == "failed"
 
 
 def test_a_large_archived_file_is_restored_in_parts(spark, warehouse, tmp_path, monkeypatch):
     monkeypatch.setattr(archive, "RECORDS_PER_PART", 10)
-    records = [(number, 1, f"c{number}") for number in range(35)]
-    tables = SourceTables(spark, write_tables(tmp_path, csv_files=[(1, DAY, "customers", "customer_id")], csv_records=records))
-    (delivery,) = archive.restore_deliveries(tables.csv_files, tables.csv_records, Location(spark, str(tmp_path / "files")))
+    tables = SourceTables(spark, archive_of(tmp_path, "customer_id", [f"c{number}" for number in range(35)]))
+    target = Location(spark, str(tmp_path / "files"))
+    (delivery,) = archive.restore_deliveries(tables.csv_files, tables.csv_records, target)
     file = Location(spark, delivery.folder) / delivery.file_names["customers"]
     assert len(file.names()) == 4
     assert load_file(warehouse, CUSTOMERS, file.path) == 35

@@ -37,7 +37,10 @@ def held_out_persons(tables: SourceTables, horizon: int) -> pd.DataFrame:
     sql = f"""
         SELECT person AS {PERSON}, cutoff, min(age) FILTER (age >= 0) AS idle_days,
             count(*) FILTER (age < 0) AS later, count(*) FILTER (age BETWEEN 0 AND {horizon - 1}) AS recent
-        FROM (SELECT *, max(purchase_date) OVER () - {horizon} AS cutoff, cutoff - purchase_date AS age FROM ({statement("purchases")}))
+        FROM (
+            SELECT *, max(purchase_date) OVER () - {horizon} AS cutoff, cutoff - purchase_date AS age
+            FROM ({statement("purchases")})
+        )
         GROUP BY person, cutoff HAVING idle_days IS NOT NULL"""
     return run_sql(tables.folder, sql).to_pandas()
 
@@ -69,7 +72,7 @@ def test_order_forecast_beats_zero_and_repetition(tables):
     persons = joined(result.predictions, held_out_persons(tables, 180), [PERSON])
     assert (persons.actual_orders == persons.later).all()
     forecasts = {"error": persons.expected_orders, "zero_error": 0, "repeat_error": persons.recent}
-    errors = {name: ((np.log1p(forecast) - np.log1p(persons.later)) ** 2).mean() for name, forecast in forecasts.items()}
+    errors = {name: ((np.log1p(guess) - np.log1p(persons.later)) ** 2).mean() for name, guess in forecasts.items()}
     assert errors["error"] < min(errors["zero_error"], errors["repeat_error"])
     assert result.quality == pytest.approx(errors)
 
@@ -78,9 +81,9 @@ def test_order_forecast_beats_zero_and_repetition(tables):
 def test_later_orders_affect_no_prediction(awkward, model, horizon):
     purchases = purchases_of(awkward)
     latest = purchases.agg(F.max("purchase_date")).first()[0]
-    thinned = purchases.where((F.col("purchase_date") <= latest - timedelta(horizon)) | (F.col("purchase_date") == latest))
+    thinned = purchases.where(~F.col("purchase_date").between(latest - timedelta(horizon - 1), latest - timedelta(1)))
     predictions = [rows_of(model(rows).predictions) for rows in (purchases, thinned)]
-    assert predictions[0] != predictions[1] or len(predictions[0]) == 0
+    assert sorted(predictions[0]) != sorted(predictions[1])
     assert sorted(row[:3] for row in predictions[0]) == sorted(row[:3] for row in predictions[1])
     assert all(0 <= row[2] < float("inf") for row in predictions[0])
 
@@ -94,9 +97,12 @@ def test_a_short_history_still_gets_probabilities(spark, tmp_path):
     assert len(rows_of(queries.customer_clusters(spark, folder))) == 2
 
 
-def test_clusters_are_tight_and_settled(spark, tables):
-    scores = run_sql(tables.folder, statement("rfm_scores")).to_pandas()
-    persons = joined(queries.customer_clusters(spark, tables.folder), scores, [PERSON, "recency_days", "frequency", "monetary"])
+@pytest.mark.parametrize("scale", ["sf0.001", "sf0.1"])
+def test_clusters_are_tight_and_settled(spark, data_root, scale):
+    folder = str(data_root / scale)
+    scores = run_sql(folder, statement("rfm_scores")).to_pandas()
+    clusters = queries.customer_clusters(spark, folder)
+    persons = joined(clusters, scores, [PERSON, "recency_days", "frequency", "monetary"])
     points = np.column_stack(
         [np.log1p(persons.recency_days), np.log(persons.frequency), np.log1p(persons.monetary.astype(float).clip(0))]
     )
@@ -160,10 +166,11 @@ def test_delivery_estimates_beat_the_overall_median(tables):
 
 def test_delivery_estimates_ignore_later_deliveries(spark, tmp_path):
     def estimates(name: str, late_delivery: str) -> list[tuple]:
-        early = [(f"e{day}", None, "delivered", f"2024-01-{day}", None, None, f"2024-01-{day + 4}") for day in range(1, 4)]
+        early = [(f"e{day}", None, "delivered", f"2024-1-{day}", None, None, f"2024-1-{day + 4}") for day in (1, 2, 3)]
         slow = [(f"s{day}", None, "delivered", f"2024-01-{day}", None, None, late_delivery) for day in range(1, 9)]
         new = ("new", "unknown", "delivered", "2024-06-01", None, None, late_delivery, "never")
-        return rows_of(queries.delivery_time_estimates(spark, write_tables(tmp_path / name, raw_orders=[*early, *slow, new])))
+        folder = write_tables(tmp_path / name, raw_orders=[*early, *slow, new])
+        return rows_of(queries.delivery_time_estimates(spark, folder))
 
     assert estimates("sooner", "2024-06-03") == [("new", 4.0, 2)]
     assert estimates("later", "2024-06-30") == [("new", 4.0, 29)]
@@ -186,12 +193,14 @@ def test_links_recover_hidden_persons(tables):
 
 
 def test_an_account_without_evidence_becomes_a_buyer_of_its_own(strained_spark, tmp_path):
-    customers, orders = [("no address", None), ("no order", None, 1, "Vila", "QA")], []
+    customers = [("no address", None), ("no order", None, 1, "Vila", "QA")]
+    orders = [("o", "no address", "created", "2024-01-01")]
     for number in range(30):
+        first, second, person = f"a{number}", f"b{number}", f"p{number}"
         start = datetime(2024, 1, 1) + timedelta(number * 9)
-        customers += [(f"a{number}", f"p{number}", None, "Vila", "QA"), (f"b{number}", f"p{number}" if number else None, None, "VILÁ ", "qa")]
-        orders += [(f"oa{number}", f"a{number}", "created", str(start)), (f"ob{number}", f"b{number}", "created", str(start + timedelta(0, 100)))]
-    folder = write_tables(tmp_path, raw_customers=customers, raw_orders=[*orders, ("o", "no address", "created", "2024-01-01")])
+        customers += [(first, person, None, "Vila", "QA"), (second, person if number else None, None, "VILÁ ", "qa")]
+        orders += [(first, first, "created", str(start)), (second, second, "created", str(start + timedelta(0, 100)))]
+    folder = write_tables(tmp_path, raw_customers=customers, raw_orders=orders)
     assert {row[:5] for row in rows_of(queries.link_anonymous_accounts(strained_spark, folder))} == {
         ("b0", "p0", "p0", "city", 100),
         ("no address", None, "account:no address", None, None),

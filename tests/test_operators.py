@@ -53,20 +53,22 @@ def test_ordered_measures_match_a_loop_however_groups_are_cut(spark, max_group_r
         for i, row in enumerate(group):
             earlier = [value for *_, value in group[:i] if value is not None]
             neighbours = ({"value": group[j][3]} if 0 <= j < len(group) else None for j in (i - 1, i + 1))
-            expected[row[2]] = (*row, i + 1, *neighbours, sum(earlier), min(earlier, default=None), max(earlier, default=None))
+            extremes = min(earlier, default=None), max(earlier, default=None)
+            expected[row[2]] = (*row, i + 1, *neighbours, sum(earlier), *extremes)
     assert sorted(rows_of(measured.rows), key=lambda row: row[2]) == [expected[number] for number in range(len(rows))]
 
 
 def test_a_second_pass_sees_only_the_rows_kept(strained_spark):
     rows = skewed_rows()
     groups = OrderedGroups.of(small_frame(strained_spark, rows, ROWS), ["key"], ["time", "id"])
-    kept = groups.with_columns(first=ordered.row_number()).where("first % 20 = 3").with_columns(second=ordered.row_number())
-    expected = [(row[2], number) for group in in_order(rows) for number, row in enumerate(group[2::20], start=1)]
+    number = ordered.row_number()
+    kept = groups.with_columns(first=number).where("first % 20 = 3").with_columns(second=number)
+    expected = [(row[2], place) for group in in_order(rows) for place, row in enumerate(group[2::20], start=1)]
     assert bag(kept.rows.select("id", "second")) == Counter(expected)
 
 
 def test_a_hot_group_is_spread_over_tasks_even_if_its_times_are_equal(spark):
-    session = session_with(spark, {MAX_GROUP_ROWS_SETTING: "2000", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    session = session_with(spark, {MAX_GROUP_ROWS_SETTING: "2000", "spark.sql.adaptive.enabled": "false"})
     rows = session.range(90_000).selectExpr("IF(id % 3 = 0, -1, id) AS key", "0 AS time", "id")
     numbered = OrderedGroups.of(rows, ["key"], ["time", "id"]).with_columns(number=ordered.row_number()).rows
     hot = numbered.withColumn("task", F.spark_partition_id()).where("key = -1").groupBy("task")
@@ -104,7 +106,8 @@ def test_gaps_are_filled_per_series_up_to_a_common_end(spark):
     def month(number: int) -> date:
         return date(2020, number, 1)
 
-    series = small_frame(spark, [("a", month(1), 5), ("a", month(3), 7), ("b", month(4), 1), ("b", month(9), 2)], "key string, month date, n int")
+    rows = [("a", month(1), 5), ("a", month(3), 7), ("b", month(4), 1), ("b", month(9), 2)]
+    series = small_frame(spark, rows, "key string, month date, n int")
     assert sorted(rows_of(fill_periods(series, "month", "month", ["key"], until=F.lit(month(4))))) == [
         ("a", month(1), 5),
         ("a", month(2), 0),

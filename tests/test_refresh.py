@@ -13,6 +13,7 @@ from tillhouse import schemas
 from tillhouse.metrics import queries as metrics
 from tillhouse.plans import marts, staging
 from tillhouse.plans import refresh as refresh_module
+from tillhouse.plans.loading import DEFAULT_FILE_NAMES
 from tillhouse.plans.recovery import refresh_with_stops
 from tillhouse.plans.refresh import refresh
 from tillhouse.sources.archive import Delivery
@@ -48,7 +49,7 @@ def test_first_day(loaded):
     assert row_counts(loaded.raw) == [8, 13, 12]
     assert row_counts(loaded.staging) == [8, 12, 12]
     assert_marts_as_worked_out(loaded)
-    for layer, declared in ((loaded.raw, schemas.RAW), (loaded.staging, schemas.STAGING), (loaded.marts, schemas.MARTS)):
+    for layer, declared in zip(loaded.layers.values(), (schemas.RAW, schemas.STAGING, schemas.MARTS), strict=True):
         assert {name: layer.read(name).schema for name in declared} == declared
 
 
@@ -71,7 +72,7 @@ def test_cohort_metrics_run_on_the_warehouse(spark, loaded):
         (january, 2, 1, 2, 0.5),
         (february, 0, 1, 1, 1.0),
     }
-    assert set(rows_of(metrics.repeat_order_distribution(spark, folder))) == {(1, 1, 1 / 3), (2, 1, 1 / 3), (3, 1, 1 / 3)}
+    assert set(rows_of(metrics.repeat_order_distribution(spark, folder))) == {(count, 1, 1 / 3) for count in (1, 2, 3)}
     assert set(rows_of(metrics.cohort_churn(spark, folder, 30))) == {(january, 2, 1, 0.5), (february, 1, 0, 0.0)}
     assert rows_of(metrics.cohort_churn(spark, folder, 9, as_of=date(2017, 2, 9))) == [(january, 2, 1, 0.5)]
 
@@ -141,7 +142,7 @@ def test_a_step_is_tried_once_more_and_then_raises(loaded, tmp_path, monkeypatch
 
 
 def test_stopped_runs_end_like_an_undisturbed_one(spark, tmp_path, caplog):
-    delivery = Delivery(date(2024, 7, 1), shop.deliver(tmp_path / "files"), {name: f"{name}.csv" for name in schemas.RAW})
+    delivery = Delivery(date(2024, 7, 1), shop.deliver(tmp_path / "files"), DEFAULT_FILE_NAMES)
     reports = refresh_with_stops(spark, str(tmp_path / "warehouse"), [delivery])
     assert [report.outcome for report in reports] == ["succeeded"]
     assert "while writing raw.customers" in caplog.text

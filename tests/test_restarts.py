@@ -21,7 +21,11 @@ from tillhouse.streaming.sink import Sink
 INCREMENTAL_JOBS = {
     "merge_order_updates": (CurrentOrders, ["orders"], ["order_updates"]),
     "incremental_daily_revenue": (CurrentRevenue, ["orders", "payments"], ["order_updates", "payment_updates"]),
-    "incremental_customer_retention": (CurrentRetention, ["orders", "customers"], ["order_updates", "customer_updates"]),
+    "incremental_customer_retention": (
+        CurrentRetention,
+        ["orders", "customers"],
+        ["order_updates", "customer_updates"],
+    ),
 }
 
 # Query: the job, its streams, its stored inputs, and the table that it keeps.
@@ -125,8 +129,8 @@ def test_updates_without_a_key_are_set_aside_once(finished, tables):
 
 
 def test_bad_payment_records_are_quarantined_once(finished, tables):
-    payment_files = "SELECT file_id FROM csv_files WHERE dataset = 'payments'"
-    expected = run_sql(tables.folder, f"FROM ({statement('quarantine_bad_records')}) WHERE file_id IN ({payment_files})")
+    of_payments = "file_id IN (SELECT file_id FROM csv_files WHERE dataset = 'payments')"
+    expected = run_sql(tables.folder, f"FROM ({statement('quarantine_bad_records')}) WHERE {of_payments}")
     assert expected.num_rows
     assert_same_table(finished["stream_load_payments"].result().read("quarantine").toArrow(), expected)
 

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.numbers import money, ratio
+from tillhouse.functions.numbers import money, money_sum, ratio
 from tillhouse.functions.times import seconds_between, try_parse_date
 from tillhouse.operators.calendars import so_far
 from tillhouse.operators.joins import union_all
@@ -61,7 +61,7 @@ def with_account_at_the_time(order_updates: DataFrame, customers: DataFrame, cus
             "update_id",
             "order_id",
             "customer_id",
-            "CASE WHEN account IS NULL THEN 'none' WHEN account.is_update THEN 'update' ELSE 'raw' END AS version_source",
+            "CASE account.is_update WHEN true THEN 'update' WHEN false THEN 'raw' ELSE 'none' END AS version_source",
             f"account.{PERSON}",
             "account.customer_state",
         )
@@ -70,10 +70,9 @@ def with_account_at_the_time(order_updates: DataFrame, customers: DataFrame, cus
 
 def status_transitions(orders: DataFrame, updates: DataFrame) -> DataFrame:
     """How often orders move from one status to another. Null is a status like any other."""
-    steps = updates.where("order_id IS NOT NULL").select("order_id", "order_status", "changed_at", "update_id").distinct()
-    versions = union_all(
-        [orders.selectExpr("order_id", "order_status", "false AS is_update"), steps.withColumn("is_update", F.lit(True))]
-    )
+    originals = orders.selectExpr("order_id", "order_status", "false AS is_update")
+    steps = updates.selectExpr("order_id", "order_status", "true AS is_update", "changed_at", "update_id")
+    versions = union_all([originals, steps.where("order_id IS NOT NULL").distinct()])
     groups = OrderedGroups.of(versions, ["order_id"], ["is_update", "changed_at", "update_id"])
     moves = (
         groups.with_columns(before=previous("order_status"))
@@ -90,44 +89,28 @@ def restatements(
 ) -> DataFrame:
     """How each day's arrivals changed the revenue already reported for each purchase date.
 
-    Instead of rebuilding the mart for every day, each order's state is followed over the days on
-    which something arrived for it, with the raw layer as day null. Every new state takes the previous
-    one's revenue back and books its own.
+    Instead of rebuilding the mart for every day, each order is followed over the days on which
+    something arrived for it. Each of those takes back what the order earned before and books it anew.
     """
-    received = F.to_date("received_at").alias("received_date")
-    state = [
-        (F.col("order_status") == DELIVERED).alias("earns"),
-        try_parse_date("order_purchase_timestamp").alias("order_date"),
-    ]
-    never = [F.lit(None).cast("timestamp_ntz").alias("changed_at"), F.lit(None).cast("long").alias("update_id")]
-    arrivals = union_all(
-        [
-            orders.select("order_id", F.struct(*never, *state).alias("version")),
-            order_updates.select("order_id", received, F.struct("changed_at", "update_id", *state).alias("version")),
-            payments.select("order_id", "payment_value"),
-            payment_updates.select("update_id", "order_id", received, "payment_value").distinct().drop("update_id"),
-        ]
-    )
-    # One row per order and day, so the windows by order are bounded by the calendar.
-    days = (
-        arrivals.where("order_id IS NOT NULL")
-        .groupBy("order_id", "received_date")
-        .agg(F.max("version").alias("version"), F.sum("payment_value").alias("paid"))
+    bookings = _earnings_by_arrival(orders, payments, order_updates, payment_updates).withColumn(
+        "before", F.lag("now").over(Window.partitionBy("order_id").orderBy("received_date"))
     )
-    until_then = so_far("received_date", ["order_id"])
-    states = days.withColumns({"version": F.max("version").over(until_then), "paid": money(F.sum("paid").over(until_then))})
-    booked = states.withColumn("now", F.expr("IF(version.earns, struct(version.order_date, paid), NULL)"))
-    bookings = booked.withColumn("before", F.lag("now").over(Window.partitionBy("order_id").orderBy("received_date")))
+    entries = "stack(2, now.order_date, now.paid, before.order_date, -before.paid) AS (order_date, amount)"
     differences = (
-        bookings.selectExpr("received_date", "stack(2, now.order_date, now.paid, before.order_date, -before.paid) AS (order_date, amount)")
+        bookings.selectExpr("received_date", entries)
         .where("amount IS NOT NULL")
         .groupBy("received_date", "order_date")
-        .agg(money(F.sum("amount")).alias("difference"))
+        .agg(money_sum("amount").alias("difference"))
     )
     return (
-        differences.withColumn("revenue_after", money(F.sum("difference").over(so_far("received_date", ["order_date"]))))
+        differences.withColumn("total", F.sum("difference").over(so_far("received_date", ["order_date"])))
         .where("received_date IS NOT NULL AND difference != 0")
-        .select("received_date", "order_date", money(F.expr("revenue_after - difference")).alias("revenue_before"), "revenue_after")
+        .select(
+            "received_date",
+            "order_date",
+            money(F.col("total") - F.col("difference")).alias("revenue_before"),
+            money("total").alias("revenue_after"),
+        )
     )
 
 
@@ -157,6 +140,40 @@ def lateness(feeds: Mapping[str, DataFrame], tolerance_seconds: int = 3_600) ->
     )
 
 
+def _earnings_by_arrival(
+    orders: DataFrame, payments: DataFrame, order_updates: DataFrame, payment_updates: DataFrame
+) -> DataFrame:
+    """Per order and day on which something arrived for it: ``now``, its purchase date and payments if it is delivered.
+
+    The raw layer has a null ``received_date``, which sorts first.
+    """
+    received = F.to_date("received_at").alias("received_date")
+    state = [
+        (F.col("order_status") == DELIVERED).alias("earns"),
+        try_parse_date("order_purchase_timestamp").alias("order_date"),
+    ]
+    never = [F.lit(None).cast("timestamp_ntz").alias("changed_at"), F.lit(None).cast("long").alias("update_id")]
+    arrivals = union_all(
+        [
+            orders.select("order_id", F.struct(*never, *state).alias("version")),
+            order_updates.select("order_id", received, F.struct("changed_at", "update_id", *state).alias("version")),
+            payments.select("order_id", "payment_value"),
+            payment_updates.select("update_id", "order_id", received, "payment_value").distinct().drop("update_id"),
+        ]
+    )
+    # One row per order and day, so the windows by order are bounded by the calendar.
+    days = (
+        arrivals.where("order_id IS NOT NULL")
+        .groupBy("order_id", "received_date")
+        .agg(F.max("version").alias("version"), F.sum("payment_value").alias("paid"))
+    )
+    until_then = so_far("received_date", ["order_id"])
+    states = days.withColumns(
+        {"version": F.max("version").over(until_then), "paid": money(F.sum("paid").over(until_then))}
+    )
+    return states.withColumn("now", F.expr("IF(version.earns, struct(version.order_date, paid), NULL)"))
+
+
 def _account_timeline(customers: DataFrame, updates: DataFrame) -> DataFrame:
     """Each account's raw row, and its last update at every moment at which it has any."""
     details = F.struct(*_ACCOUNT_DETAILS)
@@ -165,4 +182,5 @@ def _account_timeline(customers: DataFrame, updates: DataFrame) -> DataFrame:
         .groupBy("customer_id", "changed_at")
         .agg(F.max_by(details, "update_id").alias("details"), F.lit(True).alias("is_update"))
     )
-    return union_all([customers.select("customer_id", details.alias("details"), F.lit(False).alias("is_update")), changes])
+    originals = customers.select("customer_id", details.alias("details"), F.lit(False).alias("is_update"))
+    return union_all([originals, changes])

@@ -33,5 +33,7 @@ def identity_groups(customers: DataFrame, updates: DataFrame) -> DataFrame:
         .join(roots, PERSON, "left")
         .select(PERSON, F.coalesce("root", PERSON).alias("canonical_id"), "accounts")
     )
-    groups = persons.groupBy("canonical_id").agg(F.count("*").alias("group_persons"), F.sum("accounts").alias("group_accounts"))
+    groups = persons.groupBy("canonical_id").agg(
+        F.count("*").alias("group_persons"), F.sum("accounts").alias("group_accounts")
+    )
     return lookup(persons.drop("accounts"), groups, ["canonical_id"])

@@ -77,12 +77,13 @@ class CurrentRevenue:
                 lambda: upsert_latest(changes, ORDERS, order_updates).after,
                 lambda: append_unseen(changes, "payments", payment_updates),
             )
-            touched = changed.select("order_id").union(added.select("order_id"))
+            touched = changed.select("order_id").union(added.select("order_id")).distinct()
 
             def earned(*tables: DataFrame) -> DataFrame:
                 return revenue_totals(*(table.join(touched, "order_id", "semi") for table in tables))
 
-            taken_back = earned(orders, payments).select("order_date", *(-F.col(name) for name in REVENUE_TOTALS.names[1:]))
+            negated = (-F.col(name) for name in REVENUE_TOTALS.names[1:])
+            taken_back = earned(orders, payments).select("order_date", *negated)
             add_revenue(changes, earned(changes.read("orders"), changes.read("payments")).union(taken_back))
 
         return self.layer.apply_once(batch, work)
@@ -134,7 +135,7 @@ def revenue_totals(raw_orders: DataFrame, payments: DataFrame) -> DataFrame:
         F.count("*").alias("payment_count"),
         F.count("payment_value").alias("amount_count"),
     )
-    dated = delivered(parse_orders(raw_orders)).select("order_id", F.to_date("order_purchase_timestamp").alias("order_date"))
+    dated = delivered(parse_orders(raw_orders)).withColumn("order_date", F.to_date("order_purchase_timestamp"))
     return _sum_by_date(dated.join(paid, "order_id"))
 
 
@@ -143,7 +144,8 @@ def add_revenue(changes: Transaction, difference: DataFrame) -> None:
 
     The mart has one row per calendar day, so it is simply written anew; no other date is recomputed.
     """
-    changes.replace("daily_revenue", _sum_by_date(changes.read("daily_revenue").union(difference)).where("payment_count > 0"))
+    totals = _sum_by_date(changes.read("daily_revenue").union(difference))
+    changes.replace("daily_revenue", totals.where("payment_count > 0"))
 
 
 def _sum_by_date(totals: DataFrame) -> DataFrame:
@@ -158,5 +160,5 @@ def _affected_persons(orders: Change, accounts: Change, customers: DataFrame) ->
     """The persons who gained or lost an account, or whose accounts gained, lost or redated a delivered order."""
     deliveries = Change(delivered(orders.before), delivered(orders.after))
     ordering = deliveries.differences("order_id", "customer_id", "order_purchase_timestamp").select("customer_id")
-    through_orders = customers.join(ordering, "customer_id", "semi").select(PERSON)
+    through_orders = customers.join(ordering.distinct(), "customer_id", "semi").select(PERSON)
     return through_orders.union(accounts.differences("customer_id", PERSON).select(PERSON)).distinct()

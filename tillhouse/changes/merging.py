@@ -41,16 +41,16 @@ def upsert_latest(changes: Transaction, dataset: Dataset, updates: DataFrame) ->
     latest = updates.where(F.isnotnull(key)).groupBy(key).agg(F.max(version).alias("version")).select(key, "version.*")
     applied = (
         stored.where("last_update_id IS NOT NULL")
-        .join(updates.select(key), key, "semi")
+        .join(latest.select(key), key, "semi")
         .select(key, F.struct("last_changed_at", "last_update_id").alias("applied"))
     )
-    newer = latest.join(applied, key, "left").where("applied IS NULL OR struct(last_changed_at, last_update_id) > applied")
-    after = changes.upsert(dataset.name, newer, [key])
+    is_newer = "applied IS NULL OR struct(last_changed_at, last_update_id) > applied"
+    after = changes.upsert(dataset.name, latest.join(applied, key, "left").where(is_newer), [key])
     return Change(stored.join(after.select(key), key, "semi"), after)
 
 
 def append_unseen(changes: Transaction, name: str, updates: DataFrame) -> DataFrame:
     """Add the updates whose ``update_id`` the stored table lacks, once each, and return them."""
     stored = changes.read(name)
-    seen = stored.select("update_id").join(updates.select("update_id"), "update_id", "semi")
+    seen = stored.select("update_id").join(updates.select("update_id").distinct(), "update_id", "semi")
     return changes.append(name, updates.select(*stored.columns).distinct().join(seen, "update_id", "anti"))

@@ -2,7 +2,11 @@ SELECT
     o.update_id,
     o.order_id,
     o.customer_id,
-    CASE WHEN u.update_id IS NOT NULL THEN 'update' WHEN r.customer_id IS NOT NULL THEN 'raw' ELSE 'none' END AS version_source,
+    CASE
+        WHEN u.update_id IS NOT NULL THEN 'update'
+        WHEN r.customer_id IS NOT NULL THEN 'raw'
+        ELSE 'none'
+    END AS version_source,
     CASE WHEN u.update_id IS NOT NULL THEN u.customer_unique_id ELSE r.customer_unique_id END AS customer_unique_id,
     CASE WHEN u.update_id IS NOT NULL THEN u.customer_state ELSE r.customer_state END AS customer_state
 FROM order_updates AS o

@@ -17,4 +17,5 @@ sizes AS (
     FROM members JOIN pairs USING (person)
     GROUP BY canonical_id
 )
-SELECT person AS customer_unique_id, canonical_id, group_persons, group_accounts FROM members JOIN sizes USING (canonical_id)
+SELECT person AS customer_unique_id, canonical_id, group_persons, group_accounts
+FROM members JOIN sizes USING (canonical_id)

@@ -51,7 +51,7 @@ def _sql(options: argparse.Namespace) -> None:
 
 def _export(options: argparse.Namespace) -> None:
     warehouse = _warehouse(options)
-    credentials = {name: os.environ[variable] for name, variable in _CREDENTIAL_VARIABLES.items() if variable in os.environ}
+    credentials = {name: os.environ[key] for name, key in _CREDENTIAL_VARIABLES.items() if key in os.environ}
     database = Database(warehouse.spark, options.url, credentials)
     stored = warehouse.layers[options.layer].snapshot()
     prefix = f"{options.layer}_" if options.prefix is None else options.prefix
@@ -100,7 +100,7 @@ def _parser() -> argparse.ArgumentParser:
     daily.add_argument("folder", help="the folder with the day's CSV files")
     for name, file_name in DEFAULT_FILE_NAMES.items():
         daily.add_argument(f"--{name}-file", default=file_name, metavar="NAME", help=f"default: {file_name}")
-    daily.add_argument("--drop-status", action="append", default=[], help="leave such orders out of staging; repeatable")
+    daily.add_argument("--drop-status", action="append", default=[], help="leave such orders out of staging")
     daily.add_argument("--retries", type=int, default=1, help="further attempts at a failed step; default: 1")
     daily.add_argument("--retry-delay", type=float, default=120, metavar="SECONDS", help="default: 120")
     daily.add_argument("--register", nargs="?", const="", metavar="PREFIX", help="show the tables in Spark's catalog")

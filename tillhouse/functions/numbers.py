@@ -52,6 +52,11 @@ def money_sum(amount: Column | str) -> Column:
     return money(F.sum(amount))
 
 
+def whole_quotient(dividend: Column, divisor: int) -> Column:
+    """Integer division, cut toward zero. Exact for any bigint, which ``/`` is not."""
+    return F.call_function("div", dividend, F.lit(divisor))
+
+
 def ratio(numerator: Column | str, denominator: Column | str) -> Column:
     """An unrounded quotient; null when the denominator is null or zero."""
     return F.try_divide(F.call_function("double", numerator), F.call_function("double", denominator))

@@ -25,7 +25,8 @@ def retention(days: DataFrame) -> DataFrame:
     """From purchase days: the share of each cohort that buys in each later month. Empty cells are absent."""
     cells = (
         _first_in_month(days)
-        .groupBy(month_start("first_date").alias("cohort_month"), months_apart("purchase_date", "first_date").alias("month_offset"))
+        .withColumn("month_offset", months_apart("purchase_date", "first_date"))
+        .groupBy(month_start("first_date").alias("cohort_month"), "month_offset")
         .agg(F.count("*").alias("active_customers"))
     )
     sized = cells.withColumn("cohort_size", F.max("active_customers").over(Window.partitionBy("cohort_month")))
@@ -150,10 +151,9 @@ def rolling_active(days: DataFrame, spans: Sequence[int] = (1, 7, 30, 90)) -> Da
         F.expr("count_if(span = 0) AS starts"), *(F.expr(f"count_if(span = {span}) AS ends_{span}") for span in spans)
     )
     latest = F.max(F.expr("IF(starts > 0, activity_date, NULL)")).over(whole_series())
-    return fill_periods(daily, "activity_date", "day", until=latest).select(
-        "activity_date",
-        *(F.sum(F.expr(f"starts - ends_{span}")).over(so_far("activity_date")).alias(f"active_{span}d") for span in spans),
-    )
+    active = {f"active_{span}d": F.expr(f"sum(starts - ends_{span})").over(so_far("activity_date")) for span in spans}
+    filled = fill_periods(daily, "activity_date", "day", until=latest)
+    return filled.withColumns(active).select("activity_date", *active)
 
 
 def gap_percentiles(days: DataFrame) -> DataFrame:
@@ -180,7 +180,8 @@ def second_order_survival(days: DataFrame) -> DataFrame:
 
     A person with one purchase is at risk only for as long as they have been observed.
     """
-    waits = days.where("previous_date IS NULL").withColumn("wait", F.expr("IF(orders > 1, 0, datediff(next_date, first_date))"))
+    days_to_second = F.expr("IF(orders > 1, 0, datediff(next_date, first_date))")
+    waits = days.where("previous_date IS NULL").withColumn("wait", days_to_second)
     cells = waits.groupBy("wait", F.expr("IF(wait IS NULL, first_date, NULL) AS waiting_since")).agg(
         F.count("*").alias("persons"), F.max("last_date").alias("last_date")
     )

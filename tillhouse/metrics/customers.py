@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.numbers import money_sum, ratio
+from tillhouse.functions.numbers import money_sum, ratio, whole_quotient
 from tillhouse.operators.calendars import so_far, whole_series
 from tillhouse.operators.ordered import OrderedGroups, sum_before
 from tillhouse.schemas import PERSON
@@ -64,11 +64,20 @@ def concentration(buyers: DataFrame) -> DataFrame:
     totals = materialize(buyers.groupBy("total_value").count().withColumn("negated", -F.col("total_value")))
     persons = totals.agg(F.sum("count")).first()[0] or 1
     ranked = OrderedGroups.of(totals, [], ["negated"]).with_columns(ahead=sum_before("count")).rows
-    first_percent, last_percent = (f"(100 * {rank} - 1) DIV {persons} + 1" for rank in ("(ahead + 1)", "(ahead + count)"))
-    overlap = f"least(ahead + count, top_percent * {persons}L DIV 100) - greatest(ahead, (top_percent - 1) * {persons}L DIV 100)"
+    # This total holds the ranks above ``ahead``, up to ``last``. Percent p holds those up to p * persons / 100.
+    ahead, last = F.col("ahead"), F.col("ahead") + F.col("count")
+
+    def percent_of(rank: Column) -> Column:
+        return whole_quotient(100 * rank - 1, persons) + 1
+
+    def last_rank_of(percent: Column) -> Column:
+        return whole_quotient(percent * persons, 100)
+
+    percent = F.col("top_percent")
+    overlap = F.least(last, last_rank_of(percent)) - F.greatest(ahead, last_rank_of(percent - 1))
     percents = (
-        ranked.withColumn("top_percent", F.expr(f"explode(sequence({first_percent}, {last_percent}))"))
-        .withColumn("persons", F.expr(overlap))
+        ranked.withColumn("top_percent", F.explode(F.sequence(percent_of(ahead + 1), percent_of(last))))
+        .withColumn("persons", overlap)
         .where("persons > 0")
         .groupBy(F.col("top_percent").cast("int").alias("top_percent"))
         .agg(

@@ -105,7 +105,11 @@ def step_durations(raw_orders: DataFrame) -> DataFrame:
 
     A step counts for an order if both of its times are known and in sequence.
     """
-    steps = {"approval": ("purchased_at", "approved_at"), "carrier": ("approved_at", "shipped_at"), "delivery": ("shipped_at", "delivered_at")}
+    steps = {
+        "approval": ("purchased_at", "approved_at"),
+        "carrier": ("approved_at", "shipped_at"),
+        "delivery": ("shipped_at", "delivered_at"),
+    }
     hours = (F.floor(seconds_between(*times) / 3_600).cast("int").alias(step) for step, times in steps.items())
     keys = ["purchase_month", "step"]
     histogram = (
@@ -131,7 +135,8 @@ def repeat_rate_by_first_delivery(raw_orders: DataFrame, customers: DataFrame) -
         END"""
     )
     purchased = join_accounts(delivered(timelines(raw_orders)), identified(customers), [PERSON])
-    return repeat_rate(purchased.where("purchased_at IS NOT NULL").withColumn("first_delivery", punctuality), ["first_delivery"])
+    judged = purchased.where("purchased_at IS NOT NULL").withColumn("first_delivery", punctuality)
+    return repeat_rate(judged, ["first_delivery"])
 
 
 def backlog(raw_orders: DataFrame) -> DataFrame:

@@ -7,9 +7,9 @@ from tillhouse.functions.numbers import money, money_sum, ratio
 from tillhouse.functions.times import month_start
 from tillhouse.metrics.facts import paid_sales, sales, with_account, with_value
 from tillhouse.operators.calendars import fill_periods, so_far, whole_series
-from tillhouse.operators.joins import lookup, salted_join
+from tillhouse.operators.joins import lookup
 from tillhouse.plans.marts import join_accounts
-from tillhouse.schemas import PAYMENTS, PERSON
+from tillhouse.schemas import PERSON
 
 MAX_INSTALLMENTS = 120
 
@@ -72,7 +72,7 @@ def monthly_growth(orders: DataFrame, payments: DataFrame) -> DataFrame:
 
 
 def by_hour_of_week(orders: DataFrame, payments: DataFrame) -> DataFrame:
-    """Paid sales and their revenue by weekday (1 is Monday) and hour of purchase, with each hour's share of the sales."""
+    """Paid sales and their revenue by weekday (1 is Monday) and hour, with each hour's share of the sales."""
     hours = (
         paid_sales(orders, payments)
         .groupBy((F.weekday("purchase_date") + 1).alias("weekday"), F.hour("purchased_at").alias("hour"))
@@ -90,7 +90,9 @@ def cube(orders: DataFrame, payments: DataFrame, customers: DataFrame) -> DataFr
     taken over a few cells instead of counting distinct orders eight times.
     """
     per_order = payments.groupingSets([["order_id", "payment_type"], ["order_id"]], "order_id", "payment_type").agg(
-        F.grouping("payment_type").alias("all_types"), F.sum("payment_value").alias("paid"), F.count("*").alias("payments")
+        F.grouping("payment_type").alias("all_types"),
+        F.sum("payment_value").alias("paid"),
+        F.count("*").alias("payments"),
     )
     placed = sales(with_account(orders, customers, "customer_state"))
     place, kind = ["purchase_month", "customer_state"], ["all_types", "payment_type"]
@@ -103,7 +105,7 @@ def cube(orders: DataFrame, payments: DataFrame, customers: DataFrame) -> DataFr
     return (
         cells.groupingSets(levels, *place, *kind)
         .agg(
-            F.expr("CAST(grouping(purchase_month) * 4 + grouping(customer_state) * 2 + all_types AS INT) AS summed_over"),
+            F.expr("grouping(purchase_month) * 4 + grouping(customer_state) * 2 + all_types AS summed_over"),
             money_sum("paid").alias("revenue"),
             F.sum("payments").alias("payment_count"),
             F.sum("orders").alias("order_count"),
@@ -125,12 +127,14 @@ def top_cities(orders: DataFrame, payments: DataFrame, customers: DataFrame, cou
         .groupingSets([place, place[:1]], *place)
         .agg(money_sum("order_value").alias("revenue"), F.count("*").alias("order_count"))
     )
-    in_state = Window.partitionBy("customer_state").orderBy(F.isnotnull("customer_city"), F.desc("revenue"), "customer_city")
-    leaders = totals.withColumn("place", F.row_number().over(in_state)).where(F.col("place") <= count + 1)
+    total_first = F.isnotnull("customer_city")
+    in_state = Window.partitionBy("customer_state").orderBy(total_first, F.desc("revenue"), "customer_city")
+    leaders = totals.withColumn("position", F.row_number().over(in_state)).where(F.col("position") <= count + 1)
     return (
         leaders.withColumn("state_share", ratio("revenue", F.first("revenue").over(in_state)))
-        .where("place > 1")
-        .selectExpr("customer_state", "place - 1 AS city_rank", "customer_city", "revenue", "order_count", "state_share")
+        .withColumn("city_rank", F.col("position") - 1)
+        .where("city_rank > 0")
+        .select("customer_state", "city_rank", "customer_city", "revenue", "order_count", "state_share")
     )
 
 
@@ -157,19 +161,20 @@ def installments(orders: DataFrame, raw_payments: DataFrame) -> DataFrame:
     implausible number of instalments counts as one. Payments with the same month and number share
     a schedule, so they are summed before they are spread.
     """
-    dated = salted_join(raw_payments, sales(orders), "order_id", PAYMENTS.columns)
-    split = dated.selectExpr(
-        "purchase_month",
+    split = raw_payments.selectExpr(
+        "order_id",
         f"IF(payment_installments BETWEEN 1 AND {MAX_INSTALLMENTS}, payment_installments, 1) AS months",
         "CAST(coalesce(payment_value, 0) * 100 AS BIGINT) AS cents",
     )
+    per_order = split.groupBy("order_id", "months").agg(
+        F.count("*").alias("payments"),
+        F.expr("sum(CAST(cents DIV months AS DECIMAL(10,0))) AS monthly_cents"),
+        F.expr("sum(cents % months) AS odd_cents"),
+    )
     schedules = (
-        split.groupBy("purchase_month", "months")
-        .agg(
-            F.count("*").alias("payments"),
-            F.expr("sum(CAST(cents DIV months AS DECIMAL(18,0))) AS monthly_cents"),
-            F.expr("sum(cents % months) AS odd_cents"),
-        )
+        per_order.join(sales(orders), "order_id")
+        .groupBy("purchase_month", "months")
+        .agg(*(F.sum(name).alias(name) for name in ("payments", "monthly_cents", "odd_cents")))
     )
     return (
         schedules.withColumn("offset", F.expr("explode(sequence(0, months - 1))"))
@@ -193,14 +198,19 @@ def by_buyer_segment(orders: DataFrame, payments: DataFrame, customers: DataFram
         )
     )
     is_first_month = F.row_number().over(Window.partitionBy(PERSON).orderBy("purchase_month")) == 1
-    new_orders = months.withColumn("new", (F.isnotnull(PERSON) & is_first_month).cast("long"))
-    segments = new_orders.selectExpr(
-        "purchase_month",
-        f"""stack(2,
-            'new', new, CAST(first_value * new AS DECIMAL(30,2)),
-            IF({PERSON} IS NULL, 'unidentified', 'returning'), orders - new, CAST(value - first_value * new AS DECIMAL(30,2))
-        ) AS (segment, orders, value)""",
+    marked = months.withColumn("is_new", F.isnotnull(PERSON) & is_first_month)
+
+    def segment(name: Column, orders: Column, value: Column) -> Column:
+        return F.struct(name.alias("segment"), orders.alias("orders"), money(value).alias("value"))
+
+    new_orders, new_value = F.col("is_new").cast("long"), F.expr("IF(is_new, first_value, 0)")
+    first = segment(F.lit("new"), new_orders, new_value)
+    others = segment(
+        F.when(F.isnull(PERSON), "unidentified").otherwise("returning"),
+        F.col("orders") - new_orders,
+        F.col("value") - new_value,
     )
+    segments = marked.select("purchase_month", F.inline(F.array(first, others)))
     return (
         segments.where("orders > 0")
         .groupBy("purchase_month", "segment")

@@ -8,6 +8,11 @@ known AS (
     FROM month_ends JOIN purchases ON purchase_date <= as_of
     GROUP BY as_of, cohort_month, person
 )
-SELECT as_of, cohort_month, count(*) AS customers, count(*) FILTER (idle_days > 90) AS churned, churned / customers AS churn_rate
+SELECT
+    as_of,
+    cohort_month,
+    count(*) AS customers,
+    count(*) FILTER (idle_days > 90) AS churned,
+    churned / customers AS churn_rate
 FROM known
 GROUP BY as_of, cohort_month

@@ -2,7 +2,7 @@
 WITH ages AS (
     SELECT cohort_month, cohort_size, unnest(generate_series(0, date_diff('month', cohort_month, latest))) AS age
     FROM (
-        SELECT cohort_month, count(DISTINCT person) AS cohort_size, (SELECT max(purchase_month) FROM purchases) AS latest
+        SELECT cohort_month, count(DISTINCT person) AS cohort_size, max(max(purchase_month)) OVER () AS latest
         FROM purchases
         GROUP BY cohort_month
     )

@@ -6,5 +6,5 @@ SELECT
     cohort_size,
     count(DISTINCT person) / cohort_size AS retention_rate
 FROM purchases
-JOIN (SELECT cohort_month, count(DISTINCT person) AS cohort_size FROM purchases GROUP BY cohort_month) USING (cohort_month)
+JOIN (SELECT cohort_month, count(DISTINCT person) AS cohort_size FROM purchases GROUP BY ALL) USING (cohort_month)
 GROUP BY cohort_month, purchase_month, cohort_size

@@ -11,6 +11,6 @@ SELECT
     purchase_month,
     (purchase_month + to_months(later))::DATE AS due_month,
     count(*) AS installment_count,
-    (sum(CASE WHEN later = 0 THEN cents - part * (months - 1) ELSE part END)::DECIMAL(22,0) * 0.01)::DECIMAL(20,2) AS amount
+    (sum(if(later = 0, cents - part * (months - 1), part))::DECIMAL(22,0) * 0.01)::DECIMAL(20,2) AS amount
 FROM installments
 GROUP BY ALL

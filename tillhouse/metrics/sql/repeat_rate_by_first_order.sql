@@ -1,5 +1,10 @@
 -- uses: purchases
-SELECT customer_state, used_voucher, count(*) AS customers, count(*) FILTER (repeated) AS repeaters, repeaters / customers AS repeat_rate
+SELECT
+    customer_state,
+    used_voucher,
+    count(*) AS customers,
+    count(*) FILTER (repeated) AS repeaters,
+    repeaters / customers AS repeat_rate
 FROM (
     SELECT
         customer_state,

@@ -8,7 +8,8 @@ SELECT
 FROM (
     SELECT
         total_value,
-        ceil(100 * row_number() OVER (ORDER BY total_value DESC, customer_unique_id) / count(*) OVER ())::INTEGER AS top_percent
+        row_number() OVER (ORDER BY total_value DESC, customer_unique_id) AS place,
+        ceil(100 * place / count(*) OVER ())::INTEGER AS top_percent
     FROM customer_lifetime_summary
 )
 GROUP BY top_percent

@@ -2,7 +2,7 @@
 WITH persons AS (
     SELECT
         count(*) > 1 AS repeated,
-        coalesce(min(purchase_date) FILTER (nth = 2), (SELECT max(purchase_date) FROM purchases)) - min(purchase_date) AS days
+        coalesce(min(purchase_date) FILTER (nth = 2), max(max(purchase_date)) OVER ()) - min(purchase_date) AS days
     FROM purchases
     GROUP BY person
 ),

@@ -29,7 +29,7 @@ def link_accounts(customers: DataFrame, orders: DataFrame, min_confidence: float
 
     ``resolved_id`` is the linked person, or else ``account:`` and the account's own id.
     """
-    candidates = materialize(_candidates(customers, orders))
+    candidates = materialize(_candidates(materialize(_placed_accounts(customers, orders))))
     # Two imagined misses keep a kind of evidence that was seen once or twice from counting as certain.
     confidence = F.expr(f"count_if(candidate = {PERSON}) / (count(*) + 2) AS confidence")
     reliability = materialize(candidates.where(F.isnotnull(PERSON)).groupBy(*_EVIDENCE).agg(confidence))
@@ -55,23 +55,29 @@ def link_accounts(customers: DataFrame, orders: DataFrame, min_confidence: float
     return Evaluated(predictions, quality.first().asDict())
 
 
-def _candidates(customers: DataFrame, orders: DataFrame) -> DataFrame:
+def _placed_accounts(customers: DataFrame, orders: DataFrame) -> DataFrame:
+    """The accounts with an order, with their folded city, their zip prefix and the second of their first order."""
+    address = ["customer_state", "customer_city"]
+    spellings = customers.where("trim(customer_city) != ''").select(*address).distinct()
+    cities = materialize(spellings.withColumn("city", F.concat_ws("\n", *map(fold_name, address))))
+    first_orders = orders.groupBy("customer_id").agg(F.min("order_purchase_timestamp").alias("ordered_at")).dropna()
+    return (
+        lookup(customers, cities, address, "left")
+        .join(first_orders, "customer_id")
+        .withColumn("epoch", F.expr("TIMESTAMP_NTZ '1970-01-01'"))
+        .withColumn("second", seconds_between("epoch", "ordered_at").cast("long"))
+        .selectExpr("customer_id", PERSON, "city", "CAST(customer_zip_code_prefix AS STRING) AS zip", "second")
+    )
+
+
+def _candidates(accounts: DataFrame) -> DataFrame:
     """Each account's nearest identified neighbour in time, per kind of place, with bands for the evidence.
 
     Every place is walked once forwards and once backwards in time, remembering the last identified
     account. So an account meets two neighbours, not everyone in its city.
     """
-    spellings = customers.select("customer_state", "customer_city").distinct()
-    cities = spellings.withColumn("city", F.concat_ws("\n", fold_name("customer_state"), fold_name("customer_city")))
-    placed = lookup(customers, cities.where("trim(customer_city) != ''"), ["customer_state", "customer_city"], "left")
-    first_orders = orders.groupBy("customer_id").agg(F.min("order_purchase_timestamp").alias("at")).dropna()
-    accounts = materialize(
-        placed.join(first_orders, "customer_id")
-        .withColumn("epoch", F.expr("TIMESTAMP_NTZ '1970-01-01'"))
-        .select("customer_id", PERSON, "city", "customer_zip_code_prefix", seconds_between("epoch", "at").cast("long").alias("second"))
-    )
     walks = (
-        accounts.selectExpr("*", "stack(2, 'city', city, 'zip', CAST(customer_zip_code_prefix AS STRING)) AS (matched_on, place)")
+        accounts.unpivot(["customer_id", PERSON, "second"], ["city", "zip"], "matched_on", "place")
         .where("place IS NOT NULL")
         .withColumn("direction", F.expr("explode(array(1, -1))"))
         .selectExpr("matched_on", "place", "direction", "second * direction AS time", "customer_id", PERSON)
@@ -80,9 +86,9 @@ def _candidates(customers: DataFrame, orders: DataFrame) -> DataFrame:
     neighbours = OrderedGroups.of(walks, ["matched_on", "place", "direction"], ["time", "customer_id"]).with_columns(
         passed=row_number(), neighbour=max_before(identified)
     )
+    offer = f"struct(time - neighbour.time AS gap, neighbour.{PERSON} AS person)"
     nearest = neighbours.rows.groupBy("customer_id", PERSON, "matched_on").agg(
-        F.expr(f"min(struct(time - neighbour.time AS gap, neighbour.{PERSON} AS person)) FILTER (WHERE neighbour IS NOT NULL) AS nearest"),
-        F.sum("passed").alias("crowd"),
+        F.expr(f"min({offer}) FILTER (WHERE neighbour IS NOT NULL) AS nearest"), F.sum("passed").alias("crowd")
     )
     return nearest.where("nearest IS NOT NULL").selectExpr(
         "customer_id",

@@ -26,4 +26,6 @@ def area_under_roc(rows: DataFrame, score: Column, outcome: str) -> float | None
         F.count_if(F.col(outcome)).alias("positives"), F.count_if(~F.col(outcome)).alias("negatives")
     )
     ranked = counts.withColumn("beaten", F.sum("negatives").over(so_far("score")) - F.col("negatives") / 2)
-    return ranked.selectExpr("try_divide(sum(positives * beaten) / nullif(sum(positives), 0), sum(negatives))").first()[0]
+    totals = ranked.selectExpr("sum(positives * beaten)", "sum(positives)", "sum(negatives)")
+    wins, positives, negatives = totals.first()
+    return wins / (positives * negatives) if positives and negatives else None

@@ -20,7 +20,8 @@ def churn_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeat_purchase_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many purchases each person will make in the next 180 days, tested on the last 180 days."""
-    return _reported("repeat_purchase_forecast", repurchase.order_forecast(_valued_purchases(SourceTables(spark, data_dir))))
+    forecast = repurchase.order_forecast(_valued_purchases(SourceTables(spark, data_dir)))
+    return _reported("repeat_purchase_forecast", forecast)
 
 
 def customer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,7 +33,8 @@ def customer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four weeks of daily revenue for each state, tested on a period whose deliveries have settled."""
     tables = SourceTables(spark, data_dir)
-    return _reported("revenue_forecast", revenue.revenue_forecast(parse_orders(tables.orders), tables.payments, tables.customers))
+    forecast = revenue.revenue_forecast(parse_orders(tables.orders), tables.payments, tables.customers)
+    return _reported("revenue_forecast", forecast)
 
 
 def delivery_time_estimates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,6 +17,15 @@ from tillhouse.sources.scratch import materialize
 
 _RECENT_SPANS = (30, 90, 180, 365)
 
+# A person's history, from their purchase days and each day's age at the time of looking.
+_PAST = {
+    "idle_days": "min(age)",
+    "known_days": "max(age)",
+    "active_days": "count(*)",
+    "orders": "sum(orders)",
+    "value": "sum(value)",
+}
+
 _FEATURES = {
     "recency": "ln(1 + idle_days)",
     "tenure": "ln(1 + known_days)",
@@ -40,7 +49,8 @@ def churn_scores(purchases: DataFrame, horizon: int = 90) -> Evaluated:
     """
     histories = _histories(purchases, horizon).withColumn("churned", F.col("later_orders") == 0)
     log_odds = _fit(histories.where("is_training"), F.col("churned").cast("double"), "binomial")
-    scored = histories.where("NOT is_training").withColumn("churn_probability", F.round(1 / (1 + F.exp(-log_odds)), _DIGITS))
+    probability = F.round(1 / (1 + F.exp(-log_odds)), _DIGITS)
+    scored = histories.where("NOT is_training").withColumn("churn_probability", probability)
     auc, recency_auc, (predicted, actual) = side_by_side(
         lambda: area_under_roc(scored, F.round("churn_probability", 4), "churned"),
         lambda: area_under_roc(scored, F.col("idle_days"), "churned"),
@@ -73,9 +83,11 @@ def order_forecast(purchases: DataFrame, horizon: int = 180) -> Evaluated:
 
 
 def _histories(purchases: DataFrame, horizon: int) -> DataFrame:
-    """Each person as seen at the cutoff and, for training, a horizon before it, with their orders in the horizon after."""
+    """Each person as seen at the cutoff and, for training, a horizon before it, with the orders that came next."""
     days = materialize(
-        purchases.groupBy(PERSON, "purchase_date").agg(F.count("*").alias("orders"), F.sum("order_value").alias("value"))
+        purchases.groupBy(PERSON, "purchase_date").agg(
+            F.count("*").alias("orders"), F.sum("order_value").alias("value")
+        )
     )
     views = days.withColumn("latest", days.agg(F.max("purchase_date")).scalar()).selectExpr(
         "*", f"stack(2, false, latest - {horizon}, true, latest - {2 * horizon}) AS (is_training, as_of)"
@@ -85,9 +97,8 @@ def _histories(purchases: DataFrame, horizon: int) -> DataFrame:
     def orders_aged(youngest: int, oldest: int, name: str) -> Column:
         return F.expr(f"sum(IF(age BETWEEN {youngest} AND {oldest}, orders, 0)) AS {name}")
 
-    past = {"idle_days": "min(age)", "known_days": "max(age)", "active_days": "count(*)", "orders": "sum(orders)", "value": "sum(value)"}
     histories = aged.groupBy(PERSON, "is_training", "as_of").agg(
-        *(F.expr(f"{aggregate} FILTER (WHERE age >= 0) AS {name}") for name, aggregate in past.items()),
+        *(F.expr(f"{aggregate} FILTER (WHERE age >= 0) AS {name}") for name, aggregate in _PAST.items()),
         *(orders_aged(0, span - 1, f"orders_{span}") for span in _RECENT_SPANS),
         orders_aged(0, horizon - 1, "horizon_orders"),
         orders_aged(-horizon, -1, "later_orders"),

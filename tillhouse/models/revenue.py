@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from tillhouse.functions.numbers import money, money_sum, ratio
 from tillhouse.metrics.facts import paid_sales, with_account
 from tillhouse.models.quality import Evaluated
+from tillhouse.operators.calendars import whole_series
 from tillhouse.operators.joins import lookup
-from tillhouse.sources.frames import small_frame
 from tillhouse.sources.scratch import materialize
 
 # Days of history behind the weekly rhythm and the states' shares, and behind the current level.
@@ -36,9 +36,7 @@ def revenue_forecast(
     history = days.where("day <= 0")
 
     totals = _forecast_totals(history, horizon)
-    forecasts = _state_shares(history).selectExpr(
-        "customer_state", "share", f"explode(sequence(1, {horizon})) AS day"
-    )
+    forecasts = _state_shares(history).withColumn("day", F.expr(f"explode(sequence(1, {horizon}))"))
     predictions = lookup(forecasts.join(totals, "day"), days, ["customer_state", "day"], "left").select(
         "customer_state",
         F.date_from_unix_date(F.col("day") + cutoff).alias("order_date"),
@@ -47,7 +45,9 @@ def revenue_forecast(
     )
     predictions = materialize(predictions)
     naive = history.where(f"day > -{horizon}").agg(F.coalesce(F.sum("revenue"), F.lit(0)) / horizon).scalar()
-    daily = predictions.groupBy("order_date").agg(F.sum("forecast_revenue").alias("forecast"), F.sum("actual_revenue").alias("actual"))
+    daily = predictions.groupBy("order_date").agg(
+        F.sum("forecast_revenue").alias("forecast"), F.sum("actual_revenue").alias("actual")
+    )
     errors = daily.withColumn("naive", naive.cast("double")).selectExpr(
         "avg(abs(forecast - actual)) AS mean_absolute_error", "avg(abs(naive - actual)) AS recent_mean_error"
     )
@@ -56,16 +56,17 @@ def revenue_forecast(
 
 def _forecast_totals(history: DataFrame, horizon: int) -> DataFrame:
     """The forecast ``total`` over all states for each ``day``. Works on one row per calendar day."""
-    days = small_frame(history.sparkSession, [(day, 0.0) for day in range(1 - _RHYTHM_DAYS, horizon + 1)], "day int, revenue double")
+    days = history.sparkSession.range(1 - _RHYTHM_DAYS, horizon + 1, numPartitions=1)
+    zeros = days.selectExpr("CAST(id AS INT) AS day", "0D AS revenue")
     sold = history.where(f"day > -{_RHYTHM_DAYS}").select("day", F.col("revenue").cast("double"))
-    series = days.union(sold).groupBy("day").agg(F.expr("IF(day <= 0, greatest(sum(revenue), 0), NULL) AS revenue"))
+    series = zeros.union(sold).groupBy("day").agg(F.expr("IF(day <= 0, greatest(sum(revenue), 0), NULL) AS revenue"))
 
-    weekly_mean = F.avg("revenue").over(Window.partitionBy(F.expr("(day - 1 - pmod(day - 1, 7)) DIV 7")))
+    weekly_mean = F.avg("revenue").over(Window.partitionBy(F.expr("ceil(day / 7)")))
     rhythm = series.withColumn("relative", ratio("revenue", weekly_mean)).withColumn(
         "factor", F.coalesce(F.median("relative").over(Window.partitionBy(F.expr("pmod(day, 7)"))), F.lit(1.0))
     )
     recent = F.when(F.col("day") > -_LEVEL_DAYS, ratio("revenue", "factor"))
-    level = F.coalesce(F.median(recent).over(Window.partitionBy()), F.lit(0.0))
+    level = F.coalesce(F.median(recent).over(whole_series()), F.lit(0.0))
     return rhythm.select("day", (level * F.col("factor")).alias("total")).where("day > 0")
 
 
@@ -74,5 +75,5 @@ def _state_shares(history: DataFrame) -> DataFrame:
     earned = F.expr(f"IF(day > -{_RHYTHM_DAYS}, greatest(revenue, 0), 0)")
     daily = history.withColumn("share", ratio(earned, F.sum(earned).over(Window.partitionBy("day"))))
     states = daily.groupBy("customer_state").agg(F.sum("share").alias("share"))
-    share = ratio("share", F.sum("share").over(Window.partitionBy()))
+    share = ratio("share", F.sum("share").over(whole_series()))
     return states.withColumn("share", F.coalesce(share, F.lit(0.0)))

@@ -9,12 +9,15 @@ from tillhouse.metrics.customers import rfm_measures
 
 _COORDINATES = ("ln(1 + recency_days)", "ln(frequency)", "ln(1 + greatest(CAST(monetary AS DOUBLE), 0))")
 
+# A spread this small is float noise on a measure that is the same for everyone.
+_CONSTANT_BELOW = 1e-9
+
 
 def rfm_clusters(buyers: DataFrame, clusters: int = 5, seed: int = 0) -> DataFrame:
     """From valued buyers: k-means clusters of recency, frequency and spending, numbered by rising spending.
 
     Each measure is taken in logarithms and scaled to variance 1, so that none outweighs the others
-    and a house account does not become a segment's whole meaning.
+    and a few very large buyers do not decide the segments.
     """
     persons, _ = rfm_measures(buyers)
     distinct_points, *spreads = persons.selectExpr(
@@ -25,7 +28,8 @@ def rfm_clusters(buyers: DataFrame, clusters: int = 5, seed: int = 0) -> DataFra
     clusters = min(clusters, distinct_points)
     if clusters < 2:
         return persons.withColumn("cluster", F.lit(0))
-    scaled = (F.expr(formula) / (spread if spread > 1e-9 else 1.0) for formula, spread in zip(_COORDINATES, spreads, strict=True))
+    units = [spread if spread > _CONSTANT_BELOW else 1.0 for spread in spreads]
+    scaled = (F.expr(formula) / unit for formula, unit in zip(_COORDINATES, units, strict=True))
     points = persons.withColumn("features", array_to_vector(F.array(*scaled)))
     model = KMeans(k=clusters, seed=seed, maxIter=50, tol=5e-3).fit(points.select("features"))
 

@@ -22,6 +22,6 @@ def summarise_histogram(
     return ranked.groupBy(*keys).agg(
         F.sum(weight).alias(weight),
         F.expr(f"sum({value} * {weight}) / sum({weight}) AS mean"),
-        *(F.expr(f"min({value}) FILTER (WHERE _upto * 100 >= {p} * _all) AS {name}") for name, p in percentiles.items()),
+        *(F.expr(f"min(IF(_upto * 100 >= {p} * _all, {value}, NULL)) AS {name}") for name, p in percentiles.items()),
         *others,
     )

@@ -42,8 +42,9 @@ def load_file(warehouse: Warehouse, dataset: Dataset, path: str) -> int:
     """
     faults = Observation()
     counts = (F.expr(f"count_if(fault = '{fault}') AS {fault}") for fault in (MALFORMED, BAD_VALUE, NULL_KEY))
+    example = F.min("bad_column").alias("bad_column")
     with warehouse.raw.transaction() as changes:
-        records = read_csv(warehouse.spark, path, dataset).observe(faults, *counts, F.expr("min(bad_column) AS bad_column"))
+        records = read_csv(warehouse.spark, path, dataset).observe(faults, *counts, example)
         rows = changes.replace(dataset.name, records.select(f"{dataset.name}.*"))
         _refuse_faults(faults.get)
         if dataset.key:

@@ -55,7 +55,8 @@ def load_raw_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
         results = load_folder(warehouse, delivery.folder, delivery.file_names)
         raw = warehouse.raw.snapshot()
         rows += [(delivery.date, r.dataset, r.outcome, r.rows, raw.row_count(r.dataset)) for r in results]
-    return small_frame(spark, rows, "delivery_date date, dataset string, outcome string, rows_loaded long, table_rows long")
+    schema = "delivery_date date, dataset string, outcome string, rows_loaded long, table_rows long"
+    return small_frame(spark, rows, schema)
 
 
 def stage_customers(spark: SparkSession, data_dir: str) -> DataFrame:

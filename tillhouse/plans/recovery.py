@@ -1,13 +1,13 @@
 """A recovery drill: stop the daily job at its worst moments, and start it again from what is stored."""
 
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.plans.refresh import RefreshReport, refresh
 from tillhouse.sources.archive import Delivery
-from tillhouse.sources.layer import Layer, Part, Transaction
+from tillhouse.sources.layer import Part, Transaction
 from tillhouse.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -21,38 +21,30 @@ class Stopped(BaseException):
         self.layer = layer
 
 
-class _HalfWrittenTransaction(Transaction):
+class _StoppedMidWrite(Transaction):
     def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> Part:
         super()._write(name, rows.sample(0.5, seed=1), partition_by)
         raise Stopped("raw", f"while writing raw.{name}")
 
 
-class _LayerStoppedMidWrite(Layer):
-    transaction_type = _HalfWrittenTransaction
-
-
-class _UnreachedTransaction(Transaction):
-    def replace_all(self, tables) -> None:
+class _StoppedBeforeWriting(Transaction):
+    def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
         raise Stopped("marts", "between staging and marts")
 
 
-class _LayerNeverReached(Layer):
-    transaction_type = _UnreachedTransaction
-
-
 def refresh_with_stops(spark: SparkSession, folder: str, deliveries: Iterable[Delivery]) -> list[RefreshReport]:
     """Run the daily job for each delivery on the warehouse in ``folder``, with two stops along the way.
 
     The first run to write a raw table is stopped halfway through it, and the first to finish staging
     is stopped before the marts. Every start opens the warehouse anew, as a new process would.
     """
-    stops = {"raw": _LayerStoppedMidWrite, "marts": _LayerNeverReached}
+    stops = {"raw": _StoppedMidWrite, "marts": _StoppedBeforeWriting}
     reports = []
     for delivery in deliveries:
         while True:
             warehouse = Warehouse(spark, folder)
-            for name, layer_type in stops.items():
-                setattr(warehouse, name, layer_type(warehouse.layers[name].location))
+            for layer, transaction_type in stops.items():
+                warehouse.layers[layer].transaction_type = transaction_type
             try:
                 reports.append(refresh(warehouse, delivery.folder, delivery.file_names))
                 break

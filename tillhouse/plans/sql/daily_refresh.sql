@@ -6,10 +6,16 @@ WITH staged AS (
     GROUP BY ALL
 ),
 revenue AS (
-    SELECT delivery_date AS built_on, count(*) AS days, sum(daily_revenue) AS total FROM daily_revenue_marts GROUP BY ALL
+    SELECT delivery_date AS built_on, count(*) AS days, sum(daily_revenue) AS total
+    FROM daily_revenue_marts
+    GROUP BY ALL
 ),
 persons AS (
-    SELECT o.delivery_date, c.loaded[2], count(*) AS orders, max(o.purchased_at::DATE) - min(o.purchased_at::DATE) AS gaps
+    SELECT
+        o.delivery_date,
+        c.loaded[2] AS person,
+        count(*) AS orders,
+        max(o.purchased_at::DATE) - min(o.purchased_at::DATE) AS gaps
     FROM daily_raw_rows AS o
     JOIN daily_raw_rows AS c ON c.delivery_date = o.delivery_date AND c.loaded[1] = o.loaded[2]
     WHERE o.dataset = 'orders' AND c.dataset = 'customers' AND o.loaded[3] = 'delivered'

@@ -12,4 +12,5 @@ SELECT 'staging.payments', count(*), coalesce(sum(payment_value), 0)::DECIMAL(20
 UNION ALL
 SELECT 'marts.daily_revenue', count(*), coalesce(sum(daily_revenue), 0)::DECIMAL(20,2), NULL FROM daily_revenue
 UNION ALL
-SELECT 'marts.customer_retention', count(*), NULL, coalesce(sum(days_since_prev_order), 0)::BIGINT FROM customer_retention
+SELECT 'marts.customer_retention', count(*), NULL, coalesce(sum(days_since_prev_order), 0)::BIGINT
+FROM customer_retention

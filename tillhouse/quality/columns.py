@@ -46,7 +46,8 @@ def profile(tables: Mapping[str, DataFrame]) -> DataFrame:
             F.max(F.length("value")).alias("max_length"),
         )
     )
-    names = small_frame(cells[0].sparkSession, columns, "number int, table_name string, column_name string, is_text boolean")
+    name_schema = "number int, table_name string, column_name string, is_text boolean"
+    names = small_frame(figures.sparkSession, columns, name_schema)
     counts = ("row_count", "null_count", "distinct_count", "top_count")
     return names.join(figures, "number", "left").selectExpr(
         "table_name",
@@ -102,7 +103,8 @@ def timeline_violations(orders: DataFrame) -> DataFrame:
     return (
         times.select("order_id", F.inline(F.array(*comparisons)))
         .where("time < previous_time")
-        .select("order_id", "step", "previous_step", seconds_between("time", "previous_time").cast("long").alias("seconds_early"))
+        .withColumn("seconds_early", seconds_between("time", "previous_time").cast("long"))
+        .drop("time", "previous_time")
     )
 
 

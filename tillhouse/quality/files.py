@@ -10,9 +10,9 @@ from tillhouse.functions import csv
 from tillhouse.operators.joins import lookup
 from tillhouse.schemas import DATASETS, ORDERS, Dataset
 from tillhouse.session import side_by_side
-from tillhouse.sources.archive import archived_records
+from tillhouse.sources.archive import archived_headers, archived_records, with_file
 from tillhouse.sources.layer import Layer
-from tillhouse.sources.records import FAULTS, REPEATED_KEY, declared_columns, judge_headers, judge_records
+from tillhouse.sources.records import FAULTS, QUARANTINE_COLUMNS, REPEATED_KEY, declared_columns, judge_records
 from tillhouse.sources.scratch import materialize
 
 _COMPARED_ORDER_COLUMNS = ("customer_id", "order_status", "order_purchase_timestamp")
@@ -23,8 +23,8 @@ def file_verdicts(files: DataFrame, records: DataFrame, datasets: Sequence[Datas
 
     A record counts under its first fault only. Under a bad header the faults are unknown, so null.
     """
-    headers = judge_headers(files.where(F.col("dataset").isin([dataset.name for dataset in datasets])))
-    judged = judge_records(records.join(headers.drop("header"), "file_id"), datasets)
+    headers = archived_headers(files, datasets)
+    judged = judge_records(with_file(records, headers), datasets)
     by_key = judged.groupBy("file_id", "fault", F.expr("IF(fault IS NULL, key, NULL) AS key")).count()
     faults = by_key.withColumn("fault", F.expr(f"IF(key IS NOT NULL AND count > 1, '{REPEATED_KEY}', fault)"))
     counts = faults.groupBy("file_id").agg(
@@ -78,7 +78,7 @@ def split_off_bad_records(files: DataFrame, records: DataFrame, target: Layer) -
     )
     copies = lookup(candidates.where("key IS NOT NULL"), repeated, ["file_id", "key"], "semi")
     set_aside = judged.where("fault IS NOT NULL").unionByName(copies.withColumn("fault", F.lit(REPEATED_KEY)))
-    quarantine = set_aside.selectExpr("record_id", "file_id", "fault AS reason", "bad_column AS column_name", "record_text")
+    quarantine = set_aside.selectExpr(*QUARANTINE_COLUMNS)
 
     def accepted(dataset: Dataset) -> DataFrame:
         rows = candidates.where(F.col("dataset") == dataset.name)

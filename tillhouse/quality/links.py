@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import money_sum
 from tillhouse.functions.times import month_start, try_parse_time
-from tillhouse.operators.joins import lookup, union_all
+from tillhouse.operators.joins import salted_join, union_all
 from tillhouse.plans.marts import join_accounts
 from tillhouse.schemas import DELIVERED, PAYMENTS
 
@@ -63,9 +63,14 @@ def irregular_payment_sequences(payments: DataFrame) -> DataFrame:
     equal rows to equal numbers to orders, so no step holds all payments of one order.
     """
     payments = payments.where("order_id IS NOT NULL")
-    sizes = payments.groupBy("order_id").agg(F.count("*").alias("payment_count"), F.max("payment_sequential").alias("top"))
+    sizes = payments.groupBy("order_id").agg(
+        F.count("*").alias("payment_count"), F.max("payment_sequential").alias("top")
+    )
     suspects = sizes.where("payment_count > 1 OR NOT (top <=> 1)").drop("top")
-    equal_rows = lookup(payments, suspects, ["order_id"]).groupBy(*PAYMENTS.columns, "payment_count").count()
+    # Payments have no key, and copies of one row must be spread too.
+    told_apart = payments.withColumn("row_id", F.monotonically_increasing_id())
+    sized = salted_join(told_apart, suspects, "order_id", ["row_id"])
+    equal_rows = sized.groupBy(*PAYMENTS.columns, "payment_count").count()
     numbers = equal_rows.groupBy("order_id", "payment_count", "payment_sequential").agg(
         F.sum("count").alias("rows"),
         F.expr("sum(count - 1) AS copies"),

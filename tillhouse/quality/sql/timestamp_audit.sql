@@ -1,7 +1,8 @@
 -- uses: declared_columns
 WITH texts AS (
     SELECT order_id, order_status, column_name, text, read_time(text) AS time
-    FROM raw_orders UNPIVOT INCLUDE NULLS (text FOR column_name IN (COLUMNS(* EXCLUDE (order_id, customer_id, order_status))))
+    FROM raw_orders
+    UNPIVOT INCLUDE NULLS (text FOR column_name IN (COLUMNS(* EXCLUDE (order_id, customer_id, order_status))))
 )
 SELECT
     column_name,

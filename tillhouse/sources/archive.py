@@ -28,10 +28,24 @@ class Delivery:
     file_names: Mapping[str, str]
 
 
+def archived_headers(files: DataFrame, datasets: Sequence[Dataset] = DATASETS) -> DataFrame:
+    """The files of ``datasets``, with what :func:`judge_headers` says about them."""
+    return judge_headers(_of_datasets(files, datasets)).drop("header")
+
+
+def with_file(records: DataFrame, files: DataFrame) -> DataFrame:
+    """Add the columns of each record's file; records of other files are dropped.
+
+    There are at most three files a day, however large they get, so they are safe to broadcast. A
+    shuffle would give each file to one task.
+    """
+    return records.join(F.broadcast(files), "file_id")
+
+
 def archived_records(files: DataFrame, records: DataFrame, datasets: Sequence[Dataset] = DATASETS) -> DataFrame:
     """The non-blank records of the files with a good header, judged by the loading rules."""
-    readable = judge_headers(_of_datasets(files, datasets)).where("header_good").drop("header", "header_good")
-    return judge_records(records.join(readable, "file_id"), datasets)
+    readable = archived_headers(files, datasets).where("header_good").drop("header_good")
+    return judge_records(with_file(records, readable), datasets)
 
 
 def restore_deliveries(
@@ -39,42 +53,43 @@ def restore_deliveries(
 ) -> list[Delivery]:
     """Write the archived files back as CSV under ``target``, a folder per day. Returns the days, oldest first.
 
-    A large file becomes several parts, each with the header, so that no task writes a whole file. Of
-    several files for one day and dataset the last is restored, as it would have overwritten the others.
+    Of several files for one day and dataset the last is restored, as it would have overwritten the others.
     """
-    files = files.groupBy("delivery_date", "dataset").agg(F.max("file_id").alias("file_id"), F.max_by("header", "file_id").alias("header"))
-    sizes = records.groupBy("file_id").count()
-    headed = materialize(
-        _of_datasets(files, datasets)
-        .where("header IS NOT NULL")
-        .join(sizes, "file_id", "left")
-        .withColumn("parts", F.expr(f"CAST(coalesce(count, 0) DIV {RECORDS_PER_PART} + 1 AS INT)"))
+    files = files.groupBy("delivery_date", "dataset").agg(
+        F.max("file_id").alias("file_id"), F.max_by("header", "file_id").alias("header")
     )
+    _write_files(_of_datasets(files, datasets).where("header IS NOT NULL"), records, target)
+
+    file_names = {dataset.name: f"dataset={dataset.name}" for dataset in datasets}
+    zero_byte = F.collect_set(F.when(F.isnull("header") & F.col("dataset").isin(*file_names), F.col("dataset")))
+    deliveries = []
+    for date, empty_files in sorted(files.groupBy("delivery_date").agg(zero_byte).collect()):
+        folder = target / f"delivery_date={date.isoformat()}"
+        for dataset in empty_files:
+            (folder / file_names[dataset]).create()
+        deliveries.append(Delivery(date, folder.path, file_names))
+    return deliveries
+
+
+def _write_files(files: DataFrame, records: DataFrame, target: Location) -> None:
+    """Write all files in one job. A large one becomes several parts, each with the header, so no task gets it whole."""
+    sized = files.join(records.groupBy("file_id").count(), "file_id", "left")
+    files = materialize(sized.withColumn("parts", F.expr(f"coalesce(count, 0) DIV {RECORDS_PER_PART} + 1")))
     header, record = F.col("header"), F.col("record_text")
     place = ["delivery_date", "dataset", "part"]
-    headers = headed.withColumn("part", F.expr("explode(sequence(0, parts - 1))")).select(
+    headers = files.withColumn("part", F.expr("explode(sequence(0, parts - 1))")).select(
         *place,
         F.lit(None).alias("record_id"),
         _kept_faulty(header, csv.is_well_quoted(header) & ~header.startswith(_BYTE_ORDER_MARK)),
     )
     bodies = (
-        records.join(headed, "file_id")
+        with_file(records, files.drop("header"))
         .withColumn("part", F.pmod(F.hash("record_id"), "parts"))
         .select(*place, "record_id", _kept_faulty(record, csv.is_well_quoted(record)))
     )
     lines = headers.union(bodies).repartition(*place).sortWithinPartitions(*place, "record_id")
     lines.drop("record_id").write.partitionBy(*place).text(target.path, lineSep="\r\n")
 
-    file_names = {dataset.name: f"dataset={dataset.name}" for dataset in datasets}
-    zero_byte = F.collect_set(F.when(F.isnull("header") & F.col("dataset").isin(*file_names), F.col("dataset")))
-    deliveries = []
-    for date, empty_files in sorted(files.groupBy("delivery_date").agg(zero_byte).collect()):
-        folder = target / f"delivery_date={date.isoformat()}"
-        for dataset in empty_files:
-            (folder / file_names[dataset]).create()
-        deliveries.append(Delivery(date, folder.path, file_names))
-    return deliveries
-
 
 def _of_datasets(files: DataFrame, datasets: Sequence[Dataset]) -> DataFrame:
     return files.where(F.col("dataset").isin([dataset.name for dataset in datasets]))

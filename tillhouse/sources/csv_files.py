@@ -81,8 +81,8 @@ def _join_lines(lines: DataFrame, first_line: str, line_end: str, max_breaks: in
     )
     marked = body.join(materialize(spanned), ["part", "number"], "left")
     in_order = F.array_sort(F.collect_list(F.struct("number", "line")))["line"]
-    joined = marked.where("opening IS NOT NULL").groupBy("part", "opening").agg(F.array_join(in_order, line_end).alias("line"))
-    return marked.where("opening IS NULL").select("line").union(joined.select("line")).toDF("record_text")
+    joined = marked.where("opening IS NOT NULL").groupBy("part", "opening").agg(F.array_join(in_order, line_end))
+    return marked.where("opening IS NULL").select("line").union(joined.drop("part", "opening")).toDF("record_text")
 
 
 def _number_lines(lines: DataFrame) -> DataFrame:
@@ -92,6 +92,6 @@ def _number_lines(lines: DataFrame) -> DataFrame:
     shifts = (
         stored.groupBy("part", "block")
         .agg(F.min("id").alias("first_id"), F.count("*").alias("lines"))
-        .select("part", "block", (F.coalesce(F.sum("lines").over(earlier_blocks), F.lit(0)) - F.col("first_id")).alias("shift"))
+        .withColumn("shift", F.coalesce(F.sum("lines").over(earlier_blocks), F.lit(0)) - F.col("first_id"))
     )
     return stored.join(materialize(shifts), ["part", "block"]).selectExpr("part", "id + shift AS number", "line")

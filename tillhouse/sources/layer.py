@@ -46,6 +46,14 @@ class Table:
     parts: tuple[Part, ...] = ()
     key: tuple[str, ...] = ()
 
+    def to_json(self) -> dict:
+        return {"schema": self.schema.jsonValue(), "parts": [asdict(part) for part in self.parts], "key": self.key}
+
+    @classmethod
+    def from_json(cls, value: Mapping) -> "Table":
+        parts = tuple(Part(**part) for part in value["parts"])
+        return cls(StructType.fromJson(value["schema"]), parts, tuple(value["key"]))
+
 
 @dataclass
 class Snapshot:
@@ -212,10 +220,7 @@ class Layer:
         return self._commits / f"{number:012d}.json"
 
     def _commit(self, changes: Transaction) -> None:
-        tables = {
-            name: {"schema": table.schema.jsonValue(), "key": table.key, "parts": list(map(asdict, table.parts))}
-            for name, table in changes.tables.items()
-        }
+        tables = {name: table.to_json() for name, table in changes.tables.items()}
         draft = self._commits / f"{uuid.uuid4().hex}.draft"
         draft.create(json.dumps({"batch": changes.batch, "tables": tables}))
         if not draft.move_to(self._commit_file(changes.number)):
@@ -226,10 +231,5 @@ class Layer:
 
     def _load(self, number: int) -> Snapshot:
         commit = json.loads(self._commit_file(number).read_text())
-        tables = {
-            name: Table(
-                StructType.fromJson(table["schema"]), tuple(Part(**part) for part in table["parts"]), tuple(table["key"])
-            )
-            for name, table in commit["tables"].items()
-        }
+        tables = {name: Table.from_json(table) for name, table in commit["tables"].items()}
         return Snapshot(self.location, number, tables, commit["batch"])

@@ -20,6 +20,9 @@ NULL_KEY = "null_key"
 REPEATED_KEY = "repeated_key"
 FAULTS = (MALFORMED, BAD_VALUE, NULL_KEY, REPEATED_KEY)
 
+# What is kept of an archived record that is set aside.
+QUARANTINE_COLUMNS = ("record_id", "file_id", "fault AS reason", "bad_column AS column_name", "record_text")
+
 
 def judge_headers(files: DataFrame) -> DataFrame:
     """Keep the files of a known ``dataset`` and read their ``header``.

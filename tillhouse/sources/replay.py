@@ -38,7 +38,8 @@ class Replay:
         fractions = [number / batches for number in range(1, batches)]
         arrivals = union_all(feed.select("received_at") for feed in feeds)
         cuts = arrivals.select(F.percentile_approx("received_at", fractions, 100).cast("array<string>")).first()[0]
-        batch_number = F.expr(" + ".join(["0", *(f"CAST(received_at > TIMESTAMP_NTZ '{cut}' AS INT)" for cut in cuts or [])]))
+        cuts_passed = (F.expr(f"CAST(received_at > TIMESTAMP_NTZ '{cut}' AS INT)") for cut in cuts or [])
+        batch_number = sum(cuts_passed, F.lit(0))
         return side_by_side(*(partial(cls, feed, batch_number) for feed in feeds))
 
     def batch(self, number: int) -> DataFrame:

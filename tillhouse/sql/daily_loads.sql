@@ -2,8 +2,10 @@
 -- uses: validate_files
 WITH offered AS (
     SELECT delivery_date, dataset, step, file_id, records, sound
-    FROM (SELECT DISTINCT delivery_date, unnest(['customers', 'orders', 'payments']) AS dataset, unnest([1, 2, 3]) AS step
-          FROM (SELECT DISTINCT delivery_date FROM csv_files))
+    FROM (
+        SELECT delivery_date, unnest(['customers', 'orders', 'payments']) AS dataset, unnest([1, 2, 3]) AS step
+        FROM (SELECT DISTINCT delivery_date FROM csv_files)
+    )
     LEFT JOIN validate_files USING (delivery_date, dataset)
 ),
 outcomes AS (

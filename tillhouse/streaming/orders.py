@@ -35,7 +35,10 @@ _SESSIONS = schema(customer_unique_id=TEXT, session_start=TIME, session_end=TIME
 def order_state(order_updates: DataFrame, sink: Sink) -> StreamingQuery:
     """Keep ``order_state``: each order's latest update, its number of updates and when it was first delivered."""
     latest = F.struct(
-        F.col("changed_at").alias("last_changed_at"), F.col("update_id").alias("last_update_id"), "order_status", "customer_id"
+        F.col("changed_at").alias("last_changed_at"),
+        F.col("update_id").alias("last_update_id"),
+        "order_status",
+        "customer_id",
     )
     states = (
         order_updates.where("order_id IS NOT NULL")
@@ -49,16 +52,18 @@ def order_state(order_updates: DataFrame, sink: Sink) -> StreamingQuery:
         )
     )
     details = (f"latest.{name}" for name in ("last_update_id", "last_changed_at", "order_status", "customer_id"))
-    return sink.upsert(states.select("order_id", *details, "update_count", "first_delivered_at"), "order_state", ["order_id"])
+    flat = states.select("order_id", *details, "update_count", "first_delivered_at")
+    return sink.upsert(flat, "order_state", ["order_id"])
 
 
 def customer_activity(raw_orders: DataFrame, customers: DataFrame, sink: Sink) -> StreamingQuery:
     """Keep ``customer_activity``: each person's cohort, purchases, last two purchase dates and the gap between them."""
 
     def work(changes: Transaction, batch: DataFrame) -> None:
-        days = materialize(_of_persons(batch, customers).groupBy(PERSON, "purchase_date").agg(F.count("*").alias("orders")))
+        purchased = _of_persons(batch, customers)
+        days = materialize(purchased.groupBy(PERSON, "purchase_date").agg(F.count("*").alias("orders")))
         stored = changes.read("customer_activity").join(days.select(PERSON), PERSON, "semi")
-        # A stored row is all the state needed: it stands for its last two purchases, and the rest on the cohort's first day.
+        # A stored row is all the state needed: its last two purchases, and all others on the cohort's first day.
         stored_days = stored.selectExpr(
             PERSON, "stack(3, last_purchase_date, 1L, prev_purchase_date, 1L, cohort_month, order_count - 2)"
         ).toDF(*days.columns)

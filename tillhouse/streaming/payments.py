@@ -13,6 +13,7 @@ from tillhouse.schemas import AMOUNT, LONG, PAYMENTS, TEXT, TIME, schema
 from tillhouse.session import side_by_side
 from tillhouse.sources.archive import archived_records
 from tillhouse.sources.layer import Transaction
+from tillhouse.sources.records import QUARANTINE_COLUMNS
 from tillhouse.streaming.sink import Sink
 
 _PAYMENT_WINDOW_SECONDS = 24 * 60 * 60
@@ -20,7 +21,9 @@ _PAYMENT_WINDOW_SECONDS = 24 * 60 * 60
 _MATCH_TABLES = {
     "creations": schema(update_id=LONG, order_id=TEXT, changed_at=TIME),
     "payments": schema(update_id=LONG, order_id=TEXT, changed_at=TIME, payment_value=AMOUNT),
-    "matches": schema(order_update_id=LONG, order_id=TEXT, payment_update_id=LONG, payment_value=AMOUNT, wait_seconds=LONG),
+    "matches": schema(
+        order_update_id=LONG, order_id=TEXT, payment_update_id=LONG, payment_value=AMOUNT, wait_seconds=LONG
+    ),
 }
 
 
@@ -29,28 +32,18 @@ def load_payments(records: DataFrame, files: DataFrame, sink: Sink) -> Streaming
 
     Faulty records go to ``quarantine`` in the same commit, instead of failing the stream.
     """
-    judged = archived_records(files, records, [PAYMENTS]).selectExpr(
-        "record_id",
-        "file_id",
-        "delivery_date",
-        "payments.*",
-        "fault AS reason",
-        "bad_column AS column_name",
-        "IF(fault IS NULL, NULL, record_text) AS record_text",
-    )
-    tables = {
-        "payments": judged.select("record_id", "delivery_date", *PAYMENTS.columns).schema,
-        "quarantine": judged.select("record_id", "file_id", "reason", "column_name", "record_text").schema,
-    }
+    judged = archived_records(files, records, [PAYMENTS]).drop("texts")
+    columns = {"payments": ("record_id", "delivery_date", "payments.*"), "quarantine": QUARANTINE_COLUMNS}
 
     def work(changes: Transaction, batch: DataFrame) -> None:
         batch.persist()
         try:
-            changes.append("payments", batch.where("reason IS NULL"))
-            changes.append("quarantine", batch.where("reason IS NOT NULL"))
+            changes.append("payments", batch.where("fault IS NULL").selectExpr(*columns["payments"]))
+            changes.append("quarantine", batch.where("fault IS NOT NULL").selectExpr(*columns["quarantine"]))
         finally:
             batch.unpersist()
 
+    tables = {name: judged.selectExpr(*selected).schema for name, selected in columns.items()}
     return sink.start(judged, tables, work)
 
 
@@ -85,9 +78,9 @@ def match_orders(order_updates: DataFrame, payment_updates: DataFrame, sink: Sin
     late to correct. Here both sides are stored, an unpaid creation shows at once, and its row is
     replaced when a payment turns up, however late.
     """
-    creations = order_updates.where("order_status = 'created'").select(*_MATCH_TABLES["creations"].names)
-    payments = payment_updates.select(*_MATCH_TABLES["payments"].names)
-    events = union_all([creations.withColumn("is_payment", F.lit(False)), payments.withColumn("is_payment", F.lit(True))])
+    creations = order_updates.where("order_status = 'created'").withColumn("is_payment", F.lit(False))
+    payments = payment_updates.withColumn("is_payment", F.lit(True))
+    events = union_all([creations, payments]).select("is_payment", *_MATCH_TABLES["payments"].names)
 
     def work(changes: Transaction, batch: DataFrame) -> None:
         earlier_creations = changes.read("creations")
@@ -95,7 +88,7 @@ def match_orders(order_updates: DataFrame, payment_updates: DataFrame, sink: Sin
             lambda: append_unseen(changes, "creations", batch.where("NOT is_payment")),
             lambda: append_unseen(changes, "payments", batch.where("is_payment")),
         )
-        candidates = changes.read("payments").join(new_creations.select("order_id"), "order_id", "semi")
+        candidates = changes.read("payments").join(new_creations.select("order_id").distinct(), "order_id", "semi")
         now_paid = _pairs(earlier_creations, new_payments, "inner")
         changes.upsert(
             "matches",
@@ -118,5 +111,6 @@ def _pairs(creations: DataFrame, payments: DataFrame, how: str) -> DataFrame:
         "explode(array(to_date(changed_at), to_date(changed_at) - 1)) AS day",
     )
     wait = seconds_between("created_at", "paid_at")
-    in_time = F.expr("order_id = paid_order_id AND to_date(created_at) = day") & wait.between(0, _PAYMENT_WINDOW_SECONDS)
-    return created.join(paid, in_time, how).withColumn("wait_seconds", wait.cast(LONG)).select(*_MATCH_TABLES["matches"].names)
+    same_order_and_day = F.expr("order_id = paid_order_id AND to_date(created_at) = day")
+    pairs = created.join(paid, same_order_and_day & wait.between(0, _PAYMENT_WINDOW_SECONDS), how)
+    return pairs.withColumn("wait_seconds", wait.cast(LONG)).select(*_MATCH_TABLES["matches"].names)
