@@ -77,19 +77,20 @@ def test_a_hot_group_is_spread_over_tasks_even_if_its_times_are_equal(spark):
     assert sum(wrong for *_, wrong in tasks) == 0
 
 
-@pytest.mark.parametrize("how", ["inner", "left"])
-def test_a_salted_join_equals_a_plain_one(strained_spark, how):
+@pytest.mark.parametrize("spread_by", [["id"], []])
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+def test_a_salted_join_equals_a_plain_one(strained_spark, how, spread_by):
     rows = small_frame(strained_spark, skewed_rows(), ROWS)
     names = [("hot", "Ann"), (None, "nobody"), ("cold1", "Bo"), ("cold1", "Bo"), ("unused", "Cy")]
     table = small_frame(strained_spark, names, "key string, name string")
-    assert bag(salted_join(rows, table, "key", ["id"], how)) == bag(rows.join(table, "key", how))
+    assert bag(salted_join(rows, table, ["key"], spread_by, how)) == bag(rows.join(table, "key", how))
 
 
-def test_a_salted_join_spreads_a_hot_key_over_tasks(spark):
+def test_a_salted_join_spreads_even_copies_of_one_row_over_tasks(spark):
     settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
     session = session_with(spark, {MAX_GROUP_ROWS_SETTING: "2000", **settings})
-    rows = session.range(90_000).selectExpr("IF(id % 3 = 0, 0, id) AS key", "id")
-    joined = salted_join(rows, session.range(90_000).toDF("key"), "key", ["id"])
+    rows = session.range(90_000).selectExpr("IF(id % 3 = 0, 0, id) AS key")
+    joined = salted_join(rows, session.range(90_000).toDF("key"), ["key"])
     tasks = rows_of(joined.withColumn("task", F.spark_partition_id()).where("key = 0").groupBy("task").count())
     assert sum(count for _, count in tasks) == 30_000
     assert max(count for _, count in tasks) < 30_000 / 2

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.components import smallest_connected
-from tillhouse.operators.joins import lookup, salted_join
+from tillhouse.operators.joins import salted_join
 from tillhouse.schemas import PERSON
 from tillhouse.sources.scratch import materialize
 
@@ -12,7 +12,7 @@ from tillhouse.sources.scratch import materialize
 def with_canonical_persons(customers: DataFrame, updates: DataFrame) -> DataFrame:
     """The accounts, with each person id replaced by the smallest id of its :func:`identity_groups` group."""
     renamed = identity_groups(customers, updates).where(f"canonical_id != {PERSON}").select(PERSON, "canonical_id")
-    accounts = salted_join(customers, renamed, PERSON, ["customer_id"], "left")
+    accounts = salted_join(customers, renamed, [PERSON], ["customer_id"], "left")
     return accounts.withColumn(PERSON, F.coalesce("canonical_id", PERSON)).select(*customers.columns)
 
 
@@ -25,7 +25,8 @@ def identity_groups(customers: DataFrame, updates: DataFrame) -> DataFrame:
     pairs = customers.select("customer_id", PERSON).union(updates.select("customer_id", PERSON)).dropna().distinct()
     first_holders = pairs.groupBy("customer_id").agg(F.min(PERSON).alias("first_holder"))
     # An account is counted with its smallest id, so that every account counts once in its group.
-    links = materialize(lookup(pairs, first_holders, ["customer_id"]).groupBy(PERSON, "first_holder").count())
+    held = salted_join(pairs, first_holders, ["customer_id"], [PERSON])
+    links = materialize(held.groupBy(PERSON, "first_holder").count())
     roots = smallest_connected(links.select(PERSON, "first_holder")).toDF(PERSON, "root")
     persons = materialize(
         links.groupBy(PERSON)
@@ -36,4 +37,4 @@ def identity_groups(customers: DataFrame, updates: DataFrame) -> DataFrame:
     groups = persons.groupBy("canonical_id").agg(
         F.count("*").alias("group_persons"), F.sum("accounts").alias("group_accounts")
     )
-    return lookup(persons.drop("accounts"), groups, ["canonical_id"])
+    return salted_join(persons, groups, ["canonical_id"], [PERSON]).select(PERSON, *groups.columns)

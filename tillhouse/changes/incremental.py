@@ -78,13 +78,10 @@ class CurrentRevenue:
                 lambda: append_unseen(changes, "payments", payment_updates),
             )
             touched = changed.select("order_id").union(added.select("order_id")).distinct()
-
-            def earned(*tables: DataFrame) -> DataFrame:
-                return revenue_totals(*(table.join(touched, "order_id", "semi") for table in tables))
-
-            negated = (-F.col(name) for name in REVENUE_TOTALS.names[1:])
-            taken_back = earned(orders, payments).select("order_date", *negated)
-            add_revenue(changes, earned(changes.read("orders"), changes.read("payments")).union(taken_back))
+            before = revenue_totals(orders, payments, only=touched)
+            after = revenue_totals(changes.read("orders"), changes.read("payments"), only=touched)
+            taken_back = before.select("order_date", *(-F.col(name) for name in REVENUE_TOTALS.names[1:]))
+            add_revenue(changes, after.union(taken_back))
 
         return self.layer.apply_once(batch, work)
 
@@ -128,14 +125,17 @@ class CurrentRetention:
         return self.layer.read("customer_retention")
 
 
-def revenue_totals(raw_orders: DataFrame, payments: DataFrame) -> DataFrame:
-    """The revenue of these orders and payments by purchase date, in the form of ``REVENUE_TOTALS``."""
+def revenue_totals(raw_orders: DataFrame, payments: DataFrame, only: DataFrame | None = None) -> DataFrame:
+    """Revenue by purchase date in the form of ``REVENUE_TOTALS``, from all orders or ``only`` from some order ids."""
     paid = payments.groupBy("order_id").agg(
         F.sum("payment_value").alias("daily_revenue"),
         F.count("*").alias("payment_count"),
         F.count("payment_value").alias("amount_count"),
     )
     dated = delivered(parse_orders(raw_orders)).withColumn("order_date", F.to_date("order_purchase_timestamp"))
+    if only is not None:
+        # Spark moves this below the sum of payments if the ids are few enough to broadcast.
+        dated, paid = (rows.join(only, "order_id", "semi") for rows in (dated, paid))
     return _sum_by_date(dated.join(paid, "order_id"))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.metrics.facts import identified, with_account
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import lookup, salted_join
 from tillhouse.plans.marts import delivered, join_accounts
 from tillhouse.schemas import PERSON, TOTAL
 from tillhouse.sources.layer import Layer
@@ -102,6 +102,6 @@ def sample_persons(
         changes.replace_all(
             {
                 "customers": lookup(accounts, ordering.select(PERSON).distinct(), [PERSON], "semi"),
-                "payments": payments.join(chosen_orders, "order_id", "semi"),
+                "payments": salted_join(payments, chosen_orders.select("order_id"), ["order_id"]),
             }
         )

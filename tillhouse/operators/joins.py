@@ -11,28 +11,34 @@ from tillhouse.operators.skew import find_heavy_keys
 MAX_SALTS = 1_000
 
 
-def salted_join(rows: DataFrame, table: DataFrame, key: str, spread_by: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join ``rows`` with ``table`` on ``key``, spreading each heavy key over many tasks. ``how`` is inner or left.
+def salted_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str] = (), how: str = "inner"
+) -> DataFrame:
+    """Join ``rows`` with ``table``, spreading each heavy key over many tasks. ``how`` is inner, left, semi or anti.
 
     This runs a job that samples ``rows``. Rows with a heavy key are dealt out by a hash of
     ``spread_by``, and only the few rows of ``table`` that they match are repeated. Adaptive execution
     alone can miss such a key: it measures compressed bytes, and one repeated key compresses very well.
+    Without ``spread_by``, rows are told apart by their position, which also spreads copies of one row.
     """
-    heavy = find_heavy_keys(rows, [key], spread_by)
+    if not spread_by:
+        numbered = rows.withColumn("_row", F.monotonically_increasing_id())
+        return salted_join(numbered, table, keys, ["_row"], how).drop("_row")
+    heavy = find_heavy_keys(rows, keys, spread_by)
     if not heavy:
-        return rows.join(table, key, how)
+        return rows.join(table, list(keys), how)
     salts = F.when(heavy.matches, min(heavy.pieces[0], MAX_SALTS)).otherwise(1)
     dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts).cast("int"))
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return dealt.join(repeated, [key, "_salt"], how).drop("_salt")
+    return dealt.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join ``rows`` with ``table`` on ``keys``, where null matches null. ``how`` is inner, left, semi or anti.
 
-    Use this whenever ``table`` is an aggregate on the same keys. A plain join would reuse the
-    aggregate's partitioning, and adaptive execution cannot split a hot key in such a join. Null-safe
-    keys are hashed differently, so both sides get a shuffle of their own and the hot key is split.
+    This runs no job, and leaves a hot key to adaptive execution. That cannot split a join which reuses
+    an aggregate's partitioning. Null-safe keys are hashed differently, so even if ``table`` is an
+    aggregate on the same keys, both sides get a shuffle of their own and the hot key can be split.
     """
     theirs = {key: f"_their_{key}" for key in keys}
     matches = F.expr(" AND ".join(f"`{key}` <=> `{other}`" for key, other in theirs.items()))

@@ -24,7 +24,7 @@ def join_accounts(orders: DataFrame, customers: DataFrame, columns: Sequence[str
     Both sides grow with sales, so neither is broadcast by hint, and a house account is salted. Call
     this before other joins, so that looking for such an account reads only the orders.
     """
-    return salted_join(orders, customers.select("customer_id", *columns), "customer_id", ["order_id"], how)
+    return salted_join(orders, customers.select("customer_id", *columns), ["customer_id"], ["order_id"], how)
 
 
 def daily_revenue(orders: DataFrame, payments: DataFrame) -> DataFrame:

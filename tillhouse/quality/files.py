@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions import csv
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import salted_join, union_all
 from tillhouse.schemas import DATASETS, ORDERS, Dataset
 from tillhouse.session import side_by_side
 from tillhouse.sources.archive import archived_headers, archived_records, with_file
@@ -72,19 +72,15 @@ def split_off_bad_records(files: DataFrame, records: DataFrame, target: Layer) -
     Every copy of a repeated key is set aside, since nothing says which one is right.
     """
     judged = materialize(archived_records(files, records).drop("texts", "delivery_date"))
-    candidates = judged.where("fault IS NULL")
-    repeated = materialize(
-        candidates.where("key IS NOT NULL").groupBy("file_id", "key").count().where("count > 1").drop("count")
-    )
-    copies = lookup(candidates.where("key IS NOT NULL"), repeated, ["file_id", "key"], "semi")
-    set_aside = judged.where("fault IS NOT NULL").unionByName(copies.withColumn("fault", F.lit(REPEATED_KEY)))
-    quarantine = set_aside.selectExpr(*QUARANTINE_COLUMNS)
+    keyed = judged.where("fault IS NULL AND key IS NOT NULL")
+    repeated = materialize(keyed.groupBy("file_id", "key").count().where("count > 1"))
+    compared = salted_join(keyed, repeated, ["file_id", "key"], ["record_id"], "left")
+    copies = compared.where("count IS NOT NULL").withColumn("fault", F.lit(REPEATED_KEY))
+    quarantine = union_all([judged.where("fault IS NOT NULL"), copies]).selectExpr(*QUARANTINE_COLUMNS)
 
     def accepted(dataset: Dataset) -> DataFrame:
-        rows = candidates.where(F.col("dataset") == dataset.name)
-        if dataset.key:
-            rows = lookup(rows, repeated, ["file_id", "key"], "anti")
-        return rows.select(f"{dataset.name}.*", "file_id")
+        rows = compared.where("count IS NULL") if dataset.key else judged.where("fault IS NULL")
+        return rows.where(F.col("dataset") == dataset.name).select(f"{dataset.name}.*", "file_id")
 
     with target.transaction() as changes:
         side_by_side(

@@ -67,10 +67,7 @@ def irregular_payment_sequences(payments: DataFrame) -> DataFrame:
         F.count("*").alias("payment_count"), F.max("payment_sequential").alias("top")
     )
     suspects = sizes.where("payment_count > 1 OR NOT (top <=> 1)").drop("top")
-    # Payments have no key, and copies of one row must be spread too.
-    told_apart = payments.withColumn("row_id", F.monotonically_increasing_id())
-    sized = salted_join(told_apart, suspects, "order_id", ["row_id"])
-    equal_rows = sized.groupBy(*PAYMENTS.columns, "payment_count").count()
+    equal_rows = salted_join(payments, suspects, ["order_id"]).groupBy(*PAYMENTS.columns, "payment_count").count()
     numbers = equal_rows.groupBy("order_id", "payment_count", "payment_sequential").agg(
         F.sum("count").alias("rows"),
         F.expr("sum(count - 1) AS copies"),
