@@ -10,6 +10,7 @@ import pytest
 from tests import shop
 from tests.support import bag, rows_of
 from tillhouse import schemas
+from tillhouse.metrics import cohorts, facts
 from tillhouse.metrics import queries as metrics
 from tillhouse.plans import marts, staging
 from tillhouse.plans import refresh as refresh_module
@@ -77,6 +78,12 @@ def test_cohort_metrics_run_on_the_warehouse(spark, loaded):
     assert rows_of(metrics.cohort_churn(spark, folder, 9, as_of=date(2017, 2, 9))) == [(january, 2, 1, 0.5)]
 
 
+@pytest.mark.parametrize("metric", [cohorts.retention, cohorts.order_count_distribution, cohorts.churn])
+def test_cohort_metrics_are_the_same_from_the_mart(loaded, metric):
+    staged = facts.purchases(loaded.staging.read("orders"), loaded.staging.read("customers"))
+    assert bag(metric(facts.purchases_in_mart(loaded.marts.read("customer_retention")))) == bag(metric(staged))
+
+
 def test_an_absent_file_keeps_its_old_rows(loaded, tmp_path, caplog):
     report = refresh(loaded, shop.deliver(tmp_path / "files", orders=None))
     assert [(load.outcome, load.rows) for load in report.loads] == [("loaded", 8), ("skipped", None), ("loaded", 12)]

@@ -4,12 +4,15 @@ from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 
 import pytest
+from pyspark import TaskContext
 from pyspark.errors import StreamingQueryException
 
 from tests.awkward import awkward_tables
 from tests.support import assert_same_table, bag, expected_for, rows_of, run_sql, write_tables
 from tillhouse.changes.incremental import CurrentOrders, CurrentRetention, CurrentRevenue
 from tillhouse.plain_sql import statement
+from tillhouse.plans.marts import customer_retention
+from tillhouse.plans.staging import parse_orders
 from tillhouse.sources.layer import Layer
 from tillhouse.sources.replay import Replay
 from tillhouse.sources.scratch import new_folder
@@ -135,6 +138,25 @@ def test_bad_payment_records_are_quarantined_once(finished, tables):
     assert_same_table(finished["stream_load_payments"].result().read("quarantine").toArrow(), expected)
 
 
+def test_tasks_that_fail_halfway_lose_and_double_nothing(strained_spark, tables, layer):
+    def fail_first_attempt(batches):
+        for batch in batches:
+            yield batch
+            if TaskContext.get().attemptNumber() == 0:
+                raise OSError("a lost executor, made up for the test")
+
+    def flaky(rows):
+        return rows.repartition(3).mapInArrow(fail_first_attempt, rows.schema)
+
+    source = SourceTables(strained_spark, tables.folder)
+    with layer.transaction() as changes:
+        mart = customer_retention(parse_orders(flaky(source.orders)), flaky(source.customers))
+        stored = changes.replace("mart", flaky(mart))
+    expected = expected_for("customer_retention", tables.folder)
+    assert_same_table(stored.toArrow(), expected)
+    assert layer.snapshot().row_count("mart") == expected.num_rows
+
+
 def test_only_affected_persons_are_written_again(spark, layer, tmp_path):
     now = datetime(2024, 7, 1)
     tables = SourceTables(

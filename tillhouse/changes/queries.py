@@ -80,7 +80,7 @@ def resolved_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cohort retention when linked person ids count as one buyer, so that a returning buyer does not pass for new."""
     tables = SourceTables(spark, data_dir)
     customers = with_canonical_persons(tables.customers, tables.customer_updates)
-    return cohorts.retention(facts.purchase_days(facts.purchases(parse_orders(tables.orders), customers)))
+    return cohorts.retention(facts.purchases(parse_orders(tables.orders), customers))
 
 
 def _keep_current(job_type: type, raw_tables: list[DataFrame], feeds: list[DataFrame], batches: int) -> DataFrame:

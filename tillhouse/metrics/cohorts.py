@@ -1,7 +1,7 @@
 """How long persons keep buying. A person's cohort is the month of their first purchase.
 
-Purchases and purchase days come from :mod:`tillhouse.metrics.facts`. Persons are reduced to counts per
-date or month first; all windows and calendars here work on those counts.
+``purchased`` holds purchases, from :func:`tillhouse.metrics.facts.purchases` or from the retention mart.
+Persons are reduced to counts per date or month first; the calendars here work on those counts.
 """
 
 import datetime
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import money, money_sum, ratio
 from tillhouse.functions.times import month_start, months_apart
-from tillhouse.metrics.facts import buyers, purchase_days, purchases
+from tillhouse.metrics.facts import purchase_days, purchases
 from tillhouse.operators.calendars import fill_periods, so_far, whole_series
 from tillhouse.operators.percentiles import summarise_histogram
 from tillhouse.schemas import PERSON
@@ -21,10 +21,10 @@ from tillhouse.sources.scratch import materialize
 INACTIVE_DAYS = 90
 
 
-def retention(days: DataFrame) -> DataFrame:
-    """From purchase days: the share of each cohort that buys in each later month. Empty cells are absent."""
+def retention(purchased: DataFrame) -> DataFrame:
+    """The share of each cohort that buys in each later month. Empty cells are absent."""
     cells = (
-        _first_in_month(days)
+        _first_in_month(purchased)
         .withColumn("month_offset", months_apart("purchase_date", "first_date"))
         .groupBy(month_start("first_date").alias("cohort_month"), "month_offset")
         .agg(F.count("*").alias("active_customers"))
@@ -33,25 +33,27 @@ def retention(days: DataFrame) -> DataFrame:
     return sized.withColumn("retention_rate", ratio("active_customers", "cohort_size"))
 
 
-def order_count_distribution(orders: DataFrame, customers: DataFrame) -> DataFrame:
+def order_count_distribution(purchased: DataFrame) -> DataFrame:
     """How many persons made one purchase, two purchases and so on.
 
     n purchases allow fewer than sqrt(2n) different counts, so the result is always small.
     """
-    counts = buyers(orders, customers).groupBy("order_count").agg(F.count("*").alias("customers"))
+    persons = purchased.groupBy(PERSON).agg(F.count("*").alias("order_count"))
+    counts = persons.groupBy("order_count").agg(F.count("*").alias("customers"))
     return counts.withColumn("share", ratio("customers", F.sum("customers").over(whole_series())))
 
 
-def churn(
-    orders: DataFrame, customers: DataFrame, inactive_days: int = INACTIVE_DAYS, as_of: datetime.date | None = None
-) -> DataFrame:
+def churn(purchased: DataFrame, inactive_days: int = INACTIVE_DAYS, as_of: datetime.date | None = None) -> DataFrame:
     """The share of each cohort whose last purchase is more than ``inactive_days`` before ``as_of``.
 
     ``as_of`` defaults to the latest purchase date. Purchases after it are ignored.
     """
     if as_of is not None:
-        orders = orders.where(F.to_date("order_purchase_timestamp") <= as_of)
-    cells = buyers(orders, customers).groupBy(month_start("first_date").alias("cohort_month"), "last_date").count()
+        purchased = purchased.where(F.col("purchase_date") <= as_of)
+    persons = purchased.groupBy(PERSON).agg(
+        month_start(F.min("purchase_date")).alias("cohort_month"), F.max("purchase_date").alias("last_date")
+    )
+    cells = persons.groupBy("cohort_month", "last_date").count()
     today = F.max("last_date").over(whole_series()) if as_of is None else F.lit(as_of)
     return (
         cells.withColumn("idle_days", F.datediff(today, "last_date"))
@@ -61,13 +63,13 @@ def churn(
     )
 
 
-def churn_history(days: DataFrame, inactive_days: int = INACTIVE_DAYS) -> DataFrame:
-    """From purchase days: each cohort's churn at every month end, as it was known then.
+def churn_history(purchased: DataFrame, inactive_days: int = INACTIVE_DAYS) -> DataFrame:
+    """Each cohort's churn at every month end, as it was known then.
 
     A long pause adds one to the churned in the month it passes ``inactive_days`` and takes one away
     in the month of the next purchase. A running sum of those changes replaces a pass per month end.
     """
-    months = days.select(
+    months = purchase_days(purchased).select(
         month_start("first_date").alias("cohort_month"),
         F.isnull("previous_date").alias("joins"),
         month_start("purchase_date").alias("bought"),
@@ -122,10 +124,10 @@ def lifetime_value(valued: DataFrame) -> DataFrame:
     )
 
 
-def monthly_flow(days: DataFrame) -> DataFrame:
-    """From purchase days: each month's active persons as new, retained or won back, and those who lapsed."""
+def monthly_flow(purchased: DataFrame) -> DataFrame:
+    """Each month's active persons as new, retained or won back, and those who lapsed."""
     months = (
-        _first_in_month(days)
+        _first_in_month(purchased)
         .withColumn("pause", months_apart("purchase_date", "previous_date"))
         .groupBy(month_start("purchase_date").alias("activity_month"))
         .agg(
@@ -139,14 +141,16 @@ def monthly_flow(days: DataFrame) -> DataFrame:
     return fill_periods(months, "activity_month", "month").withColumn("lapsed", active_before - F.col("retained"))
 
 
-def rolling_active(days: DataFrame, spans: Sequence[int] = (1, 7, 30, 90)) -> DataFrame:
-    """From purchase days: for every date, the exact number of persons who bought in each of the last ``spans`` days.
+def rolling_active(purchased: DataFrame, spans: Sequence[int] = (1, 7, 30, 90)) -> DataFrame:
+    """For every date, the exact number of persons who bought in each of the last ``spans`` days.
 
     A purchase day keeps its person active until the span ends or their next purchase day takes over.
     These stretches never overlap, so a running sum of starts and ends counts distinct persons.
     """
     ends = (f"least(next_date, date_add(purchase_date, {span})), {span}" for span in spans)
-    events = days.selectExpr(f"stack({len(spans) + 1}, purchase_date, 0, {', '.join(ends)}) AS (activity_date, span)")
+    events = purchase_days(purchased).selectExpr(
+        f"stack({len(spans) + 1}, purchase_date, 0, {', '.join(ends)}) AS (activity_date, span)"
+    )
     daily = events.groupBy("activity_date").agg(
         F.expr("count_if(span = 0) AS starts"), *(F.expr(f"count_if(span = {span}) AS ends_{span}") for span in spans)
     )
@@ -156,9 +160,9 @@ def rolling_active(days: DataFrame, spans: Sequence[int] = (1, 7, 30, 90)) -> Da
     return filled.withColumns(active).select("activity_date", *active)
 
 
-def gap_percentiles(days: DataFrame) -> DataFrame:
-    """From purchase days: the days between a person's successive purchases, by cohort, with exact percentiles."""
-    gaps = days.select(
+def gap_percentiles(purchased: DataFrame) -> DataFrame:
+    """The days between a person's successive purchases, by cohort, with exact percentiles."""
+    gaps = purchase_days(purchased).select(
         month_start("first_date").alias("cohort_month"),
         F.expr("stack(2, datediff(purchase_date, previous_date), 1L, 0, orders - 1) AS (gap, gap_count)"),
     )
@@ -175,13 +179,13 @@ def gap_percentiles(days: DataFrame) -> DataFrame:
     return summary.selectExpr("cohort_month", "gap_count", "same_day_count", "mean AS mean_days", *percentiles)
 
 
-def second_order_survival(days: DataFrame) -> DataFrame:
-    """From purchase days: the Kaplan-Meier share of persons still without a second purchase after so many days.
+def second_order_survival(purchased: DataFrame) -> DataFrame:
+    """The Kaplan-Meier share of persons still without a second purchase after so many days.
 
     A person with one purchase is at risk only for as long as they have been observed.
     """
     days_to_second = F.expr("IF(orders > 1, 0, datediff(next_date, first_date))")
-    waits = days.where("previous_date IS NULL").withColumn("wait", days_to_second)
+    waits = purchase_days(purchased).where("previous_date IS NULL").withColumn("wait", days_to_second)
     cells = waits.groupBy("wait", F.expr("IF(wait IS NULL, first_date, NULL) AS waiting_since")).agg(
         F.count("*").alias("persons"), F.max("last_date").alias("last_date")
     )
@@ -200,7 +204,7 @@ def second_order_survival(days: DataFrame) -> DataFrame:
 
 
 def repeat_rate(purchased: DataFrame, traits: Sequence[str], within_days: int = 90) -> DataFrame:
-    """From purchases: the share of persons who buy again on a later day ``within_days`` of their first purchase.
+    """The share of persons who buy again on a later day ``within_days`` of their first purchase.
 
     Persons are grouped by the ``traits`` columns of that first purchase. Those whose first purchase
     is too recent to tell are left out.
@@ -232,6 +236,7 @@ def repeat_rate_by_first_order(orders: DataFrame, customers: DataFrame, payments
     return repeat_rate(purchased, ["customer_state", "used_voucher"])
 
 
-def _first_in_month(days: DataFrame) -> DataFrame:
-    """One row per person and month with a purchase."""
+def _first_in_month(purchased: DataFrame) -> DataFrame:
+    """Each person's first purchase day in every month in which they have one."""
+    days = purchase_days(purchased)
     return days.where(F.isnull("previous_date") | (F.col("previous_date") < month_start("purchase_date")))

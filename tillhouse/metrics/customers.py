@@ -1,4 +1,4 @@
-"""What each person is worth. These functions take the valued buyers of :func:`tillhouse.metrics.facts.buyers`."""
+"""What each person is worth. These functions take the result of :func:`tillhouse.metrics.facts.buyers`."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

@@ -63,6 +63,11 @@ def purchases(orders: DataFrame, customers: DataFrame, payments: DataFrame | Non
     return bought if payments is None else with_value(bought, payments)
 
 
+def purchases_in_mart(customer_retention: DataFrame) -> DataFrame:
+    """The purchases in the stored retention mart: enough for the cohort metrics that need no amounts, with no join."""
+    return customer_retention.select(PERSON, "order_id", "purchase_date").dropna()
+
+
 def purchase_days(purchased: DataFrame, *others: Column) -> DataFrame:
     """One row per person and date with a purchase: ``orders``, any ``others``, and the dates around it.
 
@@ -82,21 +87,23 @@ def purchase_days(purchased: DataFrame, *others: Column) -> DataFrame:
     )
 
 
-def buyers(orders: DataFrame, customers: DataFrame, payments: DataFrame | None = None) -> DataFrame:
+def buyers(orders: DataFrame, customers: DataFrame, payments: DataFrame) -> DataFrame:
     """One row per person with a purchase.
 
-    Has ``first_date``, ``last_date``, ``order_count``, ``account_count``, ``last_state`` (of the
-    account behind the latest purchase, ties going to the greatest order id) and, given ``payments``,
-    ``total_value``. Sales are summed per account before the join, which removes its skew.
+    Has ``first_date``, ``last_date``, ``order_count``, ``account_count``, ``total_value`` and
+    ``last_state``, which is that of the account behind the latest purchase; ties go to the greatest
+    order id. Sales are summed per account before the join, which removes its skew.
     """
-    valued = payments is not None
-    sold = with_value(sales(orders), payments) if valued else sales(orders)
-    accounts = sold.groupBy("customer_id").agg(
-        F.min("purchase_date").alias("first_date"),
-        F.max("purchase_date").alias("last_date"),
-        F.count("*").alias("order_count"),
-        F.expr("max(struct(purchased_at, order_id)) AS latest"),
-        *([F.sum("order_value").alias("total_value")] if valued else []),
+    accounts = (
+        with_value(sales(orders), payments)
+        .groupBy("customer_id")
+        .agg(
+            F.min("purchase_date").alias("first_date"),
+            F.max("purchase_date").alias("last_date"),
+            F.count("*").alias("order_count"),
+            F.sum("order_value").alias("total_value"),
+            F.max(F.struct("purchased_at", "order_id")).alias("latest"),
+        )
     )
     return (
         accounts.join(identified(customers), "customer_id")
@@ -106,7 +113,7 @@ def buyers(orders: DataFrame, customers: DataFrame, payments: DataFrame | None =
             F.max("last_date").alias("last_date"),
             F.sum("order_count").alias("order_count"),
             F.count("*").alias("account_count"),
+            money_sum("total_value").alias("total_value"),
             F.max_by("customer_state", "latest").alias("last_state"),
-            *([money_sum("total_value").alias("total_value")] if valued else []),
         )
     )

@@ -67,26 +67,24 @@ def new_vs_returning_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each monthly cohort that buys again in each later calendar month."""
-    return cohorts.retention(_purchase_days(SourceTables(spark, data_dir)))
+    return cohorts.retention(_purchases(SourceTables(spark, data_dir)))
 
 
 def repeat_order_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Persons by their total number of purchases."""
-    tables = SourceTables(spark, data_dir)
-    return cohorts.order_count_distribution(parse_orders(tables.orders), tables.customers)
+    return cohorts.order_count_distribution(_purchases(SourceTables(spark, data_dir)))
 
 
 def cohort_churn(
     spark: SparkSession, data_dir: str, inactive_days: int = cohorts.INACTIVE_DAYS, as_of: datetime.date | None = None
 ) -> DataFrame:
     """The share of each monthly cohort that has been inactive for more than ``inactive_days``."""
-    tables = SourceTables(spark, data_dir)
-    return cohorts.churn(parse_orders(tables.orders), tables.customers, inactive_days, as_of)
+    return cohorts.churn(_purchases(SourceTables(spark, data_dir)), inactive_days, as_of)
 
 
 def cohort_churn_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each cohort's churn as it stood at every month end."""
-    return cohorts.churn_history(_purchase_days(SourceTables(spark, data_dir)))
+    return cohorts.churn_history(_purchases(SourceTables(spark, data_dir)))
 
 
 def cohort_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,22 +95,22 @@ def cohort_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def monthly_customer_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's active persons as new, retained or won back, and those who lapsed."""
-    return cohorts.monthly_flow(_purchase_days(SourceTables(spark, data_dir)))
+    return cohorts.monthly_flow(_purchases(SourceTables(spark, data_dir)))
 
 
 def rolling_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every day, the distinct persons who bought in the last 1, 7, 30 and 90 days."""
-    return cohorts.rolling_active(_purchase_days(SourceTables(spark, data_dir)))
+    return cohorts.rolling_active(_purchases(SourceTables(spark, data_dir)))
 
 
 def purchase_gap_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The days between a person's successive purchases, by cohort, with exact percentiles."""
-    return cohorts.gap_percentiles(_purchase_days(SourceTables(spark, data_dir)))
+    return cohorts.gap_percentiles(_purchases(SourceTables(spark, data_dir)))
 
 
 def second_order_survival(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long persons take to order again, allowing for recent buyers who have had little time to."""
-    return cohorts.second_order_survival(_purchase_days(SourceTables(spark, data_dir)))
+    return cohorts.second_order_survival(_purchases(SourceTables(spark, data_dir)))
 
 
 def repeat_rate_by_first_order(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,17 +127,17 @@ def repeat_rate_by_first_delivery(spark: SparkSession, data_dir: str) -> DataFra
 
 def customer_lifetime_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each person across all their accounts: first and last purchase, orders, spending and pace."""
-    return customers.lifetime_summary(_valued_buyers(SourceTables(spark, data_dir)))
+    return customers.lifetime_summary(_buyers(SourceTables(spark, data_dir)))
 
 
 def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every person's scores from 1 to 5 for recency, frequency and spending."""
-    return customers.rfm_scores(_valued_buyers(SourceTables(spark, data_dir)))
+    return customers.rfm_scores(_buyers(SourceTables(spark, data_dir)))
 
 
 def revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the revenue comes from the top percent of persons, percent by percent."""
-    return customers.concentration(_valued_buyers(SourceTables(spark, data_dir)))
+    return customers.concentration(_buyers(SourceTables(spark, data_dir)))
 
 
 def order_facts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -174,8 +172,7 @@ def open_order_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a sketch of the buyers per month and state, and estimate distinct buyers at every level from those."""
-    tables = SourceTables(spark, data_dir)
-    sketches = estimates.buyer_sketches(facts.purchases(parse_orders(tables.orders), tables.customers))
+    sketches = estimates.buyer_sketches(_purchases(SourceTables(spark, data_dir)))
     with Warehouse.temporary(spark).marts.transaction() as changes:
         return estimates.distinct_buyers(changes.replace("buyer_sketches", sketches))
 
@@ -206,9 +203,9 @@ def _revenue_mart(tables: SourceTables) -> DataFrame:
     return marts.daily_revenue(parse_orders(tables.orders), tables.payments)
 
 
-def _purchase_days(tables: SourceTables) -> DataFrame:
-    return facts.purchase_days(facts.purchases(parse_orders(tables.orders), tables.customers))
+def _purchases(tables: SourceTables) -> DataFrame:
+    return facts.purchases(parse_orders(tables.orders), tables.customers)
 
 
-def _valued_buyers(tables: SourceTables) -> DataFrame:
+def _buyers(tables: SourceTables) -> DataFrame:
     return facts.buyers(parse_orders(tables.orders), tables.customers, tables.payments)

@@ -14,7 +14,7 @@ _CONSTANT_BELOW = 1e-9
 
 
 def rfm_clusters(buyers: DataFrame, clusters: int = 5, seed: int = 0) -> DataFrame:
-    """From valued buyers: k-means clusters of recency, frequency and spending, numbered by rising spending.
+    """From buyers: k-means clusters of recency, frequency and spending, numbered by rising spending.
 
     Each measure is taken in logarithms and scaled to variance 1, so that none outweighs the others
     and a few very large buyers do not decide the segments.

@@ -9,6 +9,7 @@ from tillhouse.functions.times import month_start
 from tillhouse.operators.joins import salted_join
 from tillhouse.operators.ordered import OrderedGroups, min_before, previous, row_number
 from tillhouse.schemas import DELIVERED, PERSON, TOTAL
+from tillhouse.session import side_by_side
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.warehouse import Warehouse
 
@@ -73,9 +74,7 @@ def rebuild_marts(warehouse: Warehouse) -> None:
     staged = warehouse.staging.snapshot()
     orders = staged.read("orders")
     with warehouse.marts.transaction() as changes:
-        changes.replace_all(
-            {
-                "daily_revenue": daily_revenue(orders, staged.read("payments")),
-                "customer_retention": customer_retention(orders, staged.read("customers")),
-            }
+        side_by_side(
+            lambda: changes.replace("daily_revenue", daily_revenue(orders, staged.read("payments"))),
+            lambda: changes.replace("customer_retention", customer_retention(orders, staged.read("customers"))),
         )

@@ -115,9 +115,7 @@ class Transaction(Snapshot):
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add ``rows`` to a table, and return them as stored."""
         table = self.tables.get(name, Table(rows.schema))
-        part = self._write(name, rows.to(table.schema))
-        self._add(name, table, part)
-        return self._scan(table.schema, [part])
+        return self._add(name, table, rows.to(table.schema))
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str], remove: DataFrame | None = None) -> DataFrame:
         """Replace the stored rows that share a key with ``rows`` or ``remove`` by ``rows``; return those as stored.
@@ -130,9 +128,7 @@ class Transaction(Snapshot):
         if remove is not None and table.parts:
             marks = remove.select(*key, F.lit(True).alias(_REMOVED))
             changes = changes.unionByName(marks, allowMissingColumns=True)
-        part = self._write(name, changes)
-        self._add(name, table, part)
-        return self._scan(changes.schema, [part]).where(F.isnull(_REMOVED)).drop(_REMOVED)
+        return self._add(name, table, changes).where(F.isnull(_REMOVED)).drop(_REMOVED)
 
     def discard(self) -> None:
         """Delete the folders that this transaction wrote."""
@@ -147,11 +143,15 @@ class Transaction(Snapshot):
         counted.write.parquet((self.location / folder).path, partitionBy=list(partition_by) or None)
         return Part(folder, written.get["rows"])
 
-    def _add(self, name: str, table: Table, part: Part) -> None:
-        parts = (*table.parts, part) if part.rows else table.parts
-        if len(parts) > MAX_PARTS:
-            parts = self._compact(name, table, parts)
-        self.tables[name] = replace(table, parts=parts)
+    def _add(self, name: str, table: Table, rows: DataFrame) -> DataFrame:
+        """Write ``rows`` as the table's newest part, unless there are none, and return them as stored."""
+        part = self._write(name, rows)
+        if not part.rows:
+            (self.location / part.folder).remove()
+        added = (part,) if part.rows else ()
+        parts = table.parts + added
+        self.tables[name] = replace(table, parts=self._compact(name, table, parts) if len(parts) > MAX_PARTS else parts)
+        return self._scan(rows.schema, added)
 
     def _compact(self, name: str, table: Table, parts: tuple[Part, ...]) -> tuple[Part, ...]:
         """Merge the newest parts. A part is rewritten only once as many rows have come after it."""
