@@ -3,7 +3,7 @@ from collections import Counter
 from types import SimpleNamespace
 
 import pytest
-from pyspark.errors import SparkRuntimeException
+from pyspark.errors import AnalysisException, SparkRuntimeException
 
 from tests.support import bag
 from tillhouse.errors import ConcurrentWrite
@@ -58,6 +58,12 @@ def test_a_batch_is_applied_once(layer, pairs):
     assert bag(layer.read("a")) == {("batch", 0): 1, ("batch", 1): 1}
 
 
+def test_rows_without_a_column_of_the_table_are_refused(layer, pairs):
+    with pytest.raises(AnalysisException, match="value"), layer.transaction() as changes:
+        changes.append("a", pairs(("x", 1)))
+        changes.append("a", pairs(("y", 2)).drop("value"))
+
+
 def test_a_partitioned_table_keeps_its_null_partition_and_is_replaced_whole(layer, pairs):
     for _ in range(2):
         with layer.transaction() as changes:

@@ -157,6 +157,14 @@ def test_tasks_that_fail_halfway_lose_and_double_nothing(strained_spark, tables,
     assert layer.snapshot().row_count("mart") == expected.num_rows
 
 
+def test_building_again_lets_every_batch_apply_again(tables, layer):
+    job = CurrentOrders(layer)
+    for _ in range(2):
+        job.build(tables.orders)
+        assert job.apply(0, tables.order_updates)
+    assert_same_table(job.read().toArrow(), expected_for("merge_order_updates", tables.folder))
+
+
 def test_only_affected_persons_are_written_again(spark, layer, tmp_path):
     now = datetime(2024, 7, 1)
     tables = SourceTables(

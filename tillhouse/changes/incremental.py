@@ -2,6 +2,7 @@
 
 Each class keeps its tables in one layer and commits a batch's changes to all of them together with
 the batch's number. A batch that is stopped changes nothing, and one that is replayed is skipped.
+Numbers must rise from batch to batch, until ``build`` starts over from the raw tables.
 """
 
 from dataclasses import dataclass
@@ -16,7 +17,7 @@ from tillhouse.plans.staging import parse_orders
 from tillhouse.schemas import CUSTOMERS, DATE, LONG, ORDERS, PERSON, TOTAL, schema
 from tillhouse.session import side_by_side
 from tillhouse.sources.layer import Layer, Transaction
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import materialize, temporary_tables
 
 # The revenue mart, with the two counts that let a payment be taken back out of it.
 REVENUE_TOTALS = schema(order_date=DATE, daily_revenue=TOTAL, payment_count=LONG, amount_count=LONG)
@@ -29,8 +30,7 @@ class CurrentOrders:
     layer: Layer
 
     def build(self, raw_orders: DataFrame) -> None:
-        with self.layer.transaction() as changes:
-            changes.replace("orders", unversioned(raw_orders))
+        self.layer.start_over({"orders": unversioned(raw_orders)})
 
     def apply(self, batch: int, order_updates: DataFrame) -> bool:
         """Apply a batch, unless it is applied already. Updates without an order id go to ``set_aside``."""
@@ -55,14 +55,13 @@ class CurrentRevenue:
     layer: Layer
 
     def build(self, raw_orders: DataFrame, raw_payments: DataFrame) -> None:
-        with self.layer.transaction() as changes:
-            changes.replace_all(
-                {
-                    "orders": unversioned(raw_orders),
-                    "payments": raw_payments.withColumn("update_id", F.lit(None).cast(LONG)),
-                    "daily_revenue": revenue_totals(raw_orders, raw_payments),
-                }
-            )
+        self.layer.start_over(
+            {
+                "orders": unversioned(raw_orders),
+                "payments": raw_payments.withColumn("update_id", F.lit(None).cast(LONG)),
+                "daily_revenue": revenue_totals(raw_orders, raw_payments),
+            }
+        )
 
     def apply(self, batch: int, order_updates: DataFrame, payment_updates: DataFrame) -> bool:
         """Apply a batch, unless it is applied already.
@@ -96,8 +95,8 @@ class CurrentRetention:
     layer: Layer
 
     def build(self, raw_orders: DataFrame, raw_customers: DataFrame) -> None:
-        with self.layer.transaction() as changes:
-            changes.replace_all(
+        with temporary_tables():
+            self.layer.start_over(
                 {
                     "orders": unversioned(raw_orders),
                     "customers": unversioned(raw_customers),

@@ -22,19 +22,20 @@ def revenue_by_day(mart: DataFrame) -> DataFrame:
 
 def trend(mart: DataFrame) -> DataFrame:
     """Daily revenue with its 7-day and 28-day means, the month to date and the running total."""
+    by_date = Window.orderBy("order_date")
 
     def mean_of_last(days: int) -> Column:
-        recent = Window.orderBy("order_date").rowsBetween(1 - days, Window.currentRow)
-        return ratio(F.sum("revenue").over(recent), F.count("*").over(recent))
+        recent = F.col("running_total") - F.lag("running_total", days, 0).over(by_date)
+        return ratio(recent, F.least(F.row_number().over(by_date), F.lit(days)))
 
-    return revenue_by_day(mart).withColumns(
+    totals = revenue_by_day(mart).withColumns(
         {
-            "avg_7d": mean_of_last(7),
-            "avg_28d": mean_of_last(28),
             "month_to_date": money(F.sum("revenue").over(so_far("order_date", [month_start("order_date")]))),
             "running_total": money(F.sum("revenue").over(so_far("order_date"))),
         }
     )
+    means = (mean_of_last(days).alias(f"avg_{days}d") for days in (7, 28))
+    return totals.select("order_date", "revenue", *means, "month_to_date", "running_total")
 
 
 def anomalies(mart: DataFrame, weeks: int = 8, factor: int = 2) -> DataFrame:

@@ -22,7 +22,12 @@ MAX_SLICES = 20_000
 
 @dataclass(frozen=True)
 class Measure:
-    """A window function, in the four steps needed to evaluate it slice by slice."""
+    """A window function, in the four steps needed to evaluate it slice by slice.
+
+    ``local`` evaluates it within a slice, and ``summary`` reduces a slice to one value. ``carried``
+    says what a slice takes over from the summaries of the others, and ``combine`` adds that to the
+    local result.
+    """
 
     local: Callable[[WindowSpec], Column]
     summary: Column

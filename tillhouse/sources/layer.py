@@ -101,11 +101,11 @@ class Transaction(Snapshot):
 
     def create(self, name: str, schema: StructType) -> None:
         """Add an empty table, unless there is one of that name."""
-        self.tables.setdefault(name, Table(schema))
+        self.tables.setdefault(name, Table(schema.toNullable()))
 
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make ``rows`` the whole content of a table, and return them as stored."""
-        self.tables[name] = Table(rows.schema, (self._write(name, rows, partition_by),))
+        self.tables[name] = Table(rows.schema.toNullable(), (self._write(name, rows, partition_by),))
         return self.read(name)
 
     def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
@@ -114,8 +114,8 @@ class Transaction(Snapshot):
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add ``rows`` to a table, and return them as stored."""
-        table = self.tables.get(name, Table(rows.schema))
-        return self._add(name, table, rows.to(table.schema))
+        self.create(name, rows.schema)
+        return self._add(name, self.tables[name], self._conform(name, rows))
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str], remove: DataFrame | None = None) -> DataFrame:
         """Replace the stored rows that share a key with ``rows`` or ``remove`` by ``rows``; return those as stored.
@@ -123,8 +123,9 @@ class Transaction(Snapshot):
         Only the changes are written, so the cost follows the batch and not the table. Keys may be
         null, and many rows may share one.
         """
-        table = replace(self.tables.get(name, Table(rows.schema)), key=tuple(key))
-        changes = rows.to(table.schema).withColumn(_REMOVED, F.lit(None).cast("boolean"))
+        self.create(name, rows.schema)
+        table = replace(self.tables[name], key=tuple(key))
+        changes = self._conform(name, rows).withColumn(_REMOVED, F.lit(None).cast("boolean"))
         if remove is not None and table.parts:
             marks = remove.select(*key, F.lit(True).alias(_REMOVED))
             changes = changes.unionByName(marks, allowMissingColumns=True)
@@ -135,6 +136,11 @@ class Transaction(Snapshot):
         for folder in self._written:
             folder.remove()
 
+    def _conform(self, name: str, rows: DataFrame) -> DataFrame:
+        """The table's columns in its types. A missing column is an error, where ``to`` alone would fill in nulls."""
+        schema = self.tables[name].schema
+        return rows.selectExpr(*schema.names).to(schema)
+
     def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> Part:
         folder = f"{name}/{uuid.uuid4().hex}"
         self._written.append(self.location / folder)
@@ -199,6 +205,12 @@ class Layer:
         if before.number == 0 or (changes.tables, changes.batch) != (before.tables, before.batch):
             self._commit(changes)
 
+    def start_over(self, tables: Mapping[str, DataFrame]) -> None:
+        """Make ``tables`` all that the layer holds, and forget which batches were applied to the old ones."""
+        with self.transaction() as changes:
+            changes.tables, changes.batch = {}, None
+            changes.replace_all(tables)
+
     def apply_once(self, batch: int, work: Callable[[Transaction], object]) -> bool:
         """Run ``work`` in a transaction, unless this batch or a later one is committed. Says whether it ran."""
         applied = self.snapshot().batch
