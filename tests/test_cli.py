@@ -7,6 +7,7 @@ from tests.support import bag
 from tillhouse.cli import main
 from tillhouse.queries import all_queries
 from tillhouse.sources.database import Database
+from tillhouse.sources.warehouse import Warehouse
 
 
 @pytest.fixture(scope="module")
@@ -35,10 +36,24 @@ def test_sql_reads_the_marts(refreshed, capsys):
     assert "246.60" in capsys.readouterr().out
 
 
-def test_marts_are_exported(spark, refreshed):
-    database = Database.embedded(spark)
-    main(["export", database.url, "--warehouse", refreshed, "--layer", "marts"])
-    assert bag(database.read("marts_customer_retention", "order_id")) == Counter(shop.CUSTOMER_RETENTION)
+@pytest.mark.parametrize(
+    ("layer", "table"), [("raw", "payments"), ("staging", "orders"), ("marts", "customer_retention")]
+)
+def test_a_layer_is_exported(strained_spark, refreshed, layer, table):
+    database = Database.embedded(strained_spark)
+    main(["export", database.url, "--warehouse", refreshed, "--layer", layer])
+    stored = Warehouse(strained_spark, refreshed).layers[layer].read(table)
+    assert bag(database.read(f"{layer}_{table}", "order_id")) == bag(stored)
+
+
+def test_replaced_folders_are_listed_as_unused(spark, warehouse, capsys):
+    for _ in range(2):
+        with warehouse.marts.transaction() as changes:
+            current = changes.replace("numbers", spark.range(3))
+    main(["unused", "--warehouse", warehouse.location.path])
+    (folder,) = capsys.readouterr().out.splitlines()
+    assert "/marts/numbers/" in folder
+    assert not any(folder in file for file in current.inputFiles())
 
 
 def test_every_query_is_listed_with_its_purpose(capsys):

@@ -162,6 +162,12 @@ def test_a_large_archived_file_is_restored_in_parts(spark, warehouse, tmp_path,
     assert load_file(warehouse, CUSTOMERS, file.path) == 35
 
 
+def test_a_file_delivered_twice_on_one_day_is_restored_as_it_came_last(spark, tmp_path):
+    files = [(1, DAY, "customers", "customer_id"), (2, DAY, "customers", "customer_id,customer_city")]
+    folder = write_tables(tmp_path, csv_files=files, csv_records=[(1, 1, "early"), (2, 2, "late,x")])
+    assert rows_of(plans.load_raw_customers(spark, folder)) == [("late", None, None, "x", None)]
+
+
 def test_every_record_is_accepted_or_quarantined(spark, layer, data_root):
     tables = SourceTables(spark, str(data_root / "sf0.001"))
     file_audits.split_off_bad_records(tables.csv_files, tables.csv_records, layer)

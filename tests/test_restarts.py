@@ -157,6 +157,21 @@ def test_tasks_that_fail_halfway_lose_and_double_nothing(strained_spark, tables,
     assert layer.snapshot().row_count("mart") == expected.num_rows
 
 
+def test_a_running_stream_keeps_its_table_current(tables, layer):
+    replay = Replay.shuffled(tables.payments, 2)
+    query = payments.daily_revenue(replay.stream(), tables.orders, Sink(layer, {"processingTime": "100 milliseconds"}))
+    reader, counts = Layer(layer.location), []
+    try:
+        for number in range(2):
+            replay.release(number)
+            query.processAllAvailable()
+            counts.append(sum(count for (count,) in rows_of(reader.read("daily_revenue").select("payment_count"))))
+    finally:
+        query.stop()
+    expected = expected_for("stream_daily_revenue", tables.folder)
+    assert 0 < counts[0] < counts[1] == sum(expected["payment_count"].to_pylist())
+
+
 def test_building_again_lets_every_batch_apply_again(tables, layer):
     job = CurrentOrders(layer)
     for _ in range(2):
