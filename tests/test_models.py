@@ -1,7 +1,8 @@
 """The models beat their naive alternatives on held-out data, and learn nothing from it."""
 
 from collections import Counter, defaultdict
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
+from decimal import Decimal
 
 import numpy as np
 import pandas as pd
@@ -115,6 +116,33 @@ def test_clusters_are_tight_and_settled(spark, data_root, scale):
     assert list(means[:, 2]) == sorted(means[:, 2])
 
 
+def test_clusters_find_planted_groups(spark, tmp_path):
+    habits = [("2022-01-01", 1, "5"), ("2022-01-01", 6, "900"), ("2024-06-01", 1, "-20"), ("2024-06-01", 1, "7000")]
+    customers, orders, payments = [("anonymous", None)], [("undated", "0-0", "delivered")], []
+    for group, (day, order_count, amount) in enumerate([*habits, ("2024-06-01", 9, "40")]):
+        for member in range(8):
+            person = f"{group}-{member}"
+            customers.append((person, person))
+            orders += [(f"{person}-{number}", person, "delivered", day) for number in range(order_count)]
+            payments.append((f"{person}-0", 1, None, 1, Decimal(amount) + member // 2))
+    folder = write_tables(tmp_path, raw_customers=customers, raw_orders=orders, raw_payments=payments)
+    found = {(row[0][0], row[-1]) for row in rows_of(queries.customer_clusters(spark, folder))}
+    assert found == {("2", 0), ("0", 1), ("4", 2), ("1", 3), ("3", 4)}
+
+
+def test_revenue_forecast_finds_a_weekly_rhythm_despite_one_absurd_amount(spark, tmp_path):
+    def usual(day: date) -> int:
+        return 50 if day.weekday() >= 5 else 100
+
+    days = [date(2024, 1, 1) + timedelta(number) for number in range(180)]
+    orders = [(str(day), "unknown", "delivered", str(day)) for day in days]
+    payments = [(str(day), 1, None, 1, Decimal(usual(day))) for day in days]
+    odd_payments = [(str(days[-60]), 2, None, 1, Decimal("99999999.99")), (str(days[-61]), 2, None, 1, None)]
+    folder = write_tables(tmp_path, raw_orders=orders, raw_payments=payments + odd_payments)
+    expected = Counter((None, day, usual(day), usual(day)) for day in days[-56:-28])
+    assert bag(queries.revenue_forecast(spark, folder)) == expected
+
+
 def test_revenue_forecast_beats_the_recent_mean(tables):
     by_state = run_sql(
         tables.folder,

@@ -54,12 +54,13 @@ def _read_header(spark: SparkSession, path: str, dataset: Dataset) -> Row:
 
 
 def _has_one_record_per_line(lines: DataFrame, first_line: str) -> bool:
-    """Whether no quoted field runs over a line end, and the header's text occurs once in every part."""
-    line = F.col("line")
-    parts = lines.groupBy("part").agg(
-        F.count_if(line == first_line).alias("headers"), F.count_if(csv.has_odd_quotes(line)).alias("open_lines")
-    )
-    return parts.where("headers != 1 OR open_lines > 0").isEmpty()
+    """Whether no quoted field runs over a line end, and the header's text occurs once in every part.
+
+    Reading stops as soon as there are more such lines than the parts' headers account for.
+    """
+    parts, is_header = len(lines.inputFiles()), F.col("line") == first_line
+    notable = lines.where(is_header | csv.has_odd_quotes(F.col("line"))).select("part", is_header).take(parts + 1)
+    return len(notable) == len({part for part, header in notable if header}) == parts
 
 
 def _join_lines(lines: DataFrame, first_line: str, line_end: str, max_breaks: int) -> DataFrame:
