@@ -206,8 +206,8 @@ def second_order_survival(purchased: DataFrame) -> DataFrame:
 def repeat_rate(purchased: DataFrame, traits: Sequence[str], within_days: int = 90) -> DataFrame:
     """The share of persons who buy again on a later day ``within_days`` of their first purchase.
 
-    Persons are grouped by the ``traits`` columns of that first purchase. Those whose first purchase
-    is too recent to tell are left out.
+    Persons are grouped by the ``traits`` columns of that first purchase, which ``purchased_at`` and
+    ``order_id`` single out. Those whose first purchase is too recent to tell are left out.
     """
     earliest = F.min_by(F.struct(*traits), F.struct("purchased_at", "order_id")).alias("earliest")
     cells = materialize(
