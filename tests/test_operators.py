@@ -1,11 +1,12 @@
 import random
 from collections import Counter, defaultdict
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import bag, rows_of, session_with
+from tests.support import bag, rows_of, session_with, write_tables
+from tillhouse.changes.queries import resolve_customer_identities
 from tillhouse.operators import ordered
 from tillhouse.operators.calendars import fill_periods
 from tillhouse.operators.components import smallest_connected
@@ -118,6 +119,19 @@ def test_gaps_are_filled_per_series_up_to_a_common_end(spark):
     ]
 
 
+def test_identities_join_through_superseded_updates_but_not_through_look_alike_ids(strained_spark, tmp_path):
+    now = datetime(2024, 7, 1)
+    handovers = [("c1", "p2"), ("c1", "p1"), ("c2", "p2"), ("new", "p5"), (None, "p6"), ("c3", None)]
+    folder = write_tables(
+        tmp_path,
+        raw_customers=[("c1", "p3"), ("c2", "p4"), ("c3", "p4"), ("p1", "alone"), ("c4", None)],
+        customer_updates=[(number, now, now, *handover) for number, handover in enumerate(handovers)] * 2,
+    )
+    assert bag(resolve_customer_identities(strained_spark, folder)) == Counter(
+        [*((person, "p1", 4, 3) for person in ("p1", "p2", "p3", "p4")), ("p5", "p5", 1, 1), ("alone", "alone", 1, 1)]
+    )
+
+
 @pytest.mark.parametrize("shape", ["ascending chain", "shuffled chain", "hub", "random"])
 def test_components_match_a_search(spark, shape):
     generator = random.Random(6)

@@ -8,7 +8,7 @@ from pyspark import TaskContext
 from pyspark.errors import StreamingQueryException
 
 from tests.awkward import awkward_tables
-from tests.support import assert_same_table, bag, expected_for, rows_of, run_sql, write_tables
+from tests.support import assert_same_table, bag, expected_for, rows_of, run_sql, session_with, write_tables
 from tillhouse.changes.incremental import CurrentOrders, CurrentRetention, CurrentRevenue
 from tillhouse.plain_sql import statement
 from tillhouse.plans.marts import customer_retention
@@ -172,6 +172,17 @@ def test_a_running_stream_keeps_its_table_current(tables, layer):
     assert 0 < counts[0] < counts[1] == sum(expected["payment_count"].to_pylist())
 
 
+def test_a_stateful_stream_keeps_its_state_on_disk_and_leaves_the_session_as_it_was(spark, tables, layer):
+    session = session_with(spark, {})
+    settings = session.conf.getAll
+    replay = Replay.shuffled(SourceTables(session, tables.folder).payment_updates, 1)
+    replay.release(0)
+    query = payments.hourly_payments(replay.stream(), Sink(layer))
+    query.awaitTermination()
+    assert all("rocksdbSstFileSize" in state.customMetrics for state in query.lastProgress.stateOperators)
+    assert session.conf.getAll == settings
+
+
 def test_building_again_lets_every_batch_apply_again(tables, layer):
     job = CurrentOrders(layer)
     for _ in range(2):

@@ -19,22 +19,36 @@ def with_canonical_persons(customers: DataFrame, updates: DataFrame) -> DataFram
 def identity_groups(customers: DataFrame, updates: DataFrame) -> DataFrame:
     """For each person id: the smallest id that it is linked to through shared accounts, and the group's size.
 
-    Ids that ever held the same account are linked, through chains of any length. Each is linked only
-    to the account's smallest id, which connects the same ids as all pairs would, with one edge per id.
+    Ids that ever held the same account are linked, through chains of any length. Most ids are linked
+    to nobody; they are groups of one, and stay out of the search and of the joins after it.
     """
-    pairs = customers.select("customer_id", PERSON).union(updates.select("customer_id", PERSON)).dropna().distinct()
-    first_holders = pairs.groupBy("customer_id").agg(F.min(PERSON).alias("first_holder"))
+    holdings = materialize(_holdings(customers, updates))
+    members = smallest_connected(holdings.select(PERSON, "first_holder")).toDF(PERSON, "canonical_id")
+    roots = members.selectExpr(f"canonical_id AS {PERSON}", "canonical_id").distinct()
     # An account is counted with its smallest id, so that every account counts once in its group.
-    held = salted_join(pairs, first_holders, ["customer_id"], [PERSON])
-    links = materialize(held.groupBy(PERSON, "first_holder").count())
-    roots = smallest_connected(links.select(PERSON, "first_holder")).toDF(PERSON, "root")
     persons = materialize(
-        links.groupBy(PERSON)
-        .agg(F.expr(f"sum(IF({PERSON} = first_holder, count, 0)) AS accounts"))
-        .join(roots, PERSON, "left")
-        .select(PERSON, F.coalesce("root", PERSON).alias("canonical_id"), "accounts")
+        holdings.groupBy(PERSON)
+        .agg(F.expr(f"count_if({PERSON} = first_holder) AS accounts"))
+        .join(members.union(roots), PERSON, "left")
     )
-    groups = persons.groupBy("canonical_id").agg(
+    linked = persons.where("canonical_id IS NOT NULL")
+    groups = linked.groupBy("canonical_id").agg(
         F.count("*").alias("group_persons"), F.sum("accounts").alias("group_accounts")
     )
-    return salted_join(persons, groups, ["canonical_id"], [PERSON]).select(PERSON, *groups.columns)
+    alone = persons.where("canonical_id IS NULL").select(PERSON, PERSON, F.lit(1), "accounts")
+    return salted_join(linked, groups, ["canonical_id"], [PERSON]).select(PERSON, *groups.columns).union(alone)
+
+
+def _holdings(customers: DataFrame, updates: DataFrame) -> DataFrame:
+    """One row per account and person id that has held it, with the account's smallest id as ``first_holder``.
+
+    Linking each id to that one connects the same ids as all pairs would, with one edge per id. An
+    account without updates has had only the id in its raw row, and needs no grouping.
+    """
+    updates = updates.select("customer_id", PERSON).dropna()
+    is_updated = updates.select("customer_id", F.lit(True).alias("is_updated")).distinct()
+    accounts = materialize(customers.select("customer_id", PERSON).dropna().join(is_updated, "customer_id", "left"))
+    pairs = accounts.where("is_updated").drop("is_updated").union(updates).distinct()
+    first_holders = pairs.groupBy("customer_id").agg(F.min(PERSON).alias("first_holder"))
+    shared = salted_join(pairs, first_holders, ["customer_id"], [PERSON]).select(PERSON, "first_holder")
+    return shared.union(accounts.where("is_updated IS NULL").select(PERSON, PERSON))
