@@ -6,6 +6,7 @@ import pytest
 
 from tests.support import session_with
 from tillhouse.metrics import queries as metrics
+from tillhouse.operators.joins import lookup
 from tillhouse.plans import marts
 from tillhouse.plans.staging import parse_orders
 from tillhouse.quality import queries as quality
@@ -55,6 +56,22 @@ def test_top_cities_are_cut_before_their_shuffle(tables, plan_of):
     assert re.search(r"Exchange hashpartitioning\(customer_state#\d+, \d+\).*\n.*WindowGroupLimit.*Partial", plan)
 
 
+def test_a_hot_key_is_split_in_a_lookup_of_its_own_aggregate(spark, plan_of):
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.shuffle.partitions": "32",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
+    }
+    ids = session_with(spark, settings).range(60_000, numPartitions=8)
+    rows = ids.selectExpr("IF(id % 3 = 0, 0, id) AS key", "md5(CAST(id AS STRING)) AS value")
+    sizes = rows.groupBy("key").count()
+    plain, looked_up = rows.join(sizes, "key"), lookup(rows, sizes, ["key"])
+    assert sorted(looked_up.collect()) == sorted(plain.collect())
+    assert "skew=true" in plan_of(looked_up)
+    assert "skew=true" not in plan_of(plain)
+
+
 def test_only_distinct_city_spellings_reach_python(tables, plan_of):
     plan = plan_of(quality.city_spelling_groups(tables.spark, tables.folder))
     assert "HashAggregate" in plan[plan.rindex("EvalPython") :]
