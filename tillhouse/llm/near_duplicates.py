@@ -170,12 +170,18 @@ def _blocks(leaves: DataFrame, forest: Forest) -> DataFrame:
 def _verified(leaves: DataFrame, members: DataFrame, forest: Forest, depth: int) -> DataFrame:
     """Verify the pairs whose longest shared prefix has exactly ``depth`` digits."""
     branch = F.col("node") if depth == DIGITS else _prefix(depth + 1)
-    leaves = leaves.select(_prefix(depth).alias("prefix"), branch.alias("branch"), "node", "block")
-    others = leaves.groupBy("prefix", F.col("block").alias("other"))
-    others = others.agg(F.min("branch").alias("least"), F.max("branch").alias("greatest"))
-    # A node visits a block that has a leaf under the same prefix but on another branch.
-    visits = salted_join(leaves, others, ["prefix"], ["node"]).where("branch != least OR branch != greatest")
-    visits = visits.selectExpr("node", "least(block, other) AS low", "greatest(block, other) AS high").distinct()
+    # A block's leaves under one prefix travel as one row, which the size of the block bounds.
+    bunches = leaves.groupBy(_prefix(depth).alias("prefix"), "block")
+    bunches = materialize(
+        bunches.agg(F.min(branch).alias("least"), F.max(branch).alias("greatest"), F.collect_list("node").alias("nodes"))
+    )
+    others = bunches.selectExpr("prefix", "block AS other", "least AS other_least", "greatest AS other_greatest")
+    # Nodes visit a block that has leaves under the same prefix, unless all of them are on one branch.
+    meetings = salted_join(bunches, others, ["prefix"], ["block"])
+    meetings = meetings.where("least(least, other_least) != greatest(greatest, other_greatest)")
+    visitors = F.array_distinct(F.flatten(F.collect_set("nodes"))).alias("nodes")
+    visits = meetings.groupBy("block", "other").agg(visitors)
+    visits = visits.selectExpr("explode(nodes) AS node", "least(block, other) AS low", "greatest(block, other) AS high")
 
     def compare(tile: pa.Table) -> pa.Table:
         return _compare(tile, forest, depth)
