@@ -1,11 +1,24 @@
 """The corpus operators with production settings, each applied to a whole table in a folder of source tables."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillhouse.llm import decontamination, mixing, near_duplicates, quality, token_files
+from tillhouse.llm import (
+    decontamination,
+    line_dedup,
+    mixing,
+    near_duplicates,
+    pii,
+    quality,
+    secrets,
+    sharding,
+    spans,
+    token_files,
+)
+from tillhouse.llm.pii_mentions import RULE_KINDS
 from tillhouse.sources.scratch import new_folder
 
+SHARDS = 8
+
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -36,6 +49,24 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return joined.classes.select("doc_id", "class_id", "n_links", "class_size")
 
 
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds a password, a key or another random-looking token."""
+    docs = read_table(spark, data_dir, "documents")
+    return spans.summarize(docs, secrets.find_secrets(docs), list(secrets.RULES))
+
+
+def shard_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place in one of eight shards of near-equal bytes. Equal texts share a shard."""
+    plan = sharding.plan_shards(read_table(spark, data_dir, "documents"), SHARDS)
+    return plan.selectExpr("doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard")
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents without the lines that repeat an earlier line of the corpus, exactly or but for one word."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return line_dedup.remove_lines(docs, line_dedup.find_duplicate_lines(docs))
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's basic counts, whether they alone reject it, and whether it passes all rules."""
     docs = read_table(spark, data_dir, "documents")
@@ -50,3 +81,9 @@ def token_index(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_folder(spark, "tokens").path
     token_files.write_tokens(read_table(spark, data_dir, "documents"), folder, token_files.default_tokenizer())
     return token_files.index_tokens(spark, folder).drop("shard")
+
+
+def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each document holds an address, a card or phone number, or a person's name."""
+    docs = read_table(spark, data_dir, "documents")
+    return spans.summarize(docs, pii.find_personal_data(docs), RULE_KINDS)
