@@ -1,13 +1,14 @@
 """Connected components by alternating large-star and small-star steps.
 
 See Kiveris et al., "Connected Components in MapReduce and Beyond" (SoCC 2014). The number of passes
-grows with the logarithm of a chain's length, and the number of edges never grows.
+grows with the logarithm of a chain's length, and the number of edges never grows. The root of a giant
+component is a heavy key, so both joins are salted.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import salted_join
 from tillhouse.sources.scratch import materialize
 
 
@@ -19,22 +20,24 @@ def smallest_connected(edges: DataFrame) -> DataFrame:
     left, right = edges.columns
     edges = edges.select(F.greatest(left, right).alias("node"), F.least(left, right).alias("root"))
     edges = materialize(edges.where("node != root").distinct())
+    count = edges.count()
     while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = materialize(_small_star(_large_star(edges, count), count))
     return edges
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, at_most: int) -> DataFrame:
     """Attach every node's larger neighbours to the smallest node in its neighbourhood."""
     smallest = edges.groupBy(F.col("node").alias("root")).agg(F.min("root").alias("smaller"))
-    return lookup(edges, smallest, ["root"], "left").selectExpr("node", "coalesce(smaller, root) AS root")
+    joined = salted_join(edges, smallest, ["root"], ["node"], "left", at_most)
+    return joined.selectExpr("node", "coalesce(smaller, root) AS root").distinct()
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, at_most: int) -> DataFrame:
     """Attach every node, and its smaller neighbours, to the smallest of those."""
     smallest = edges.groupBy("node").agg(F.min("root").alias("smallest"))
-    moved = lookup(edges, smallest, ["node"]).selectExpr("IF(root = smallest, node, root) AS node", "smallest AS root")
-    return moved.distinct()
+    joined = salted_join(edges, smallest, ["node"], ["root"], at_most=at_most)
+    return joined.selectExpr("IF(root = smallest, node, root) AS node", "smallest AS root").distinct()
 
 
 def _are_stars(edges: DataFrame) -> bool:

@@ -6,25 +6,47 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.skew import find_heavy_keys
+from tillhouse.operators.skew import HeavyKeys, find_heavy_keys
 
 MAX_SALTS = 1_000
 
 
 def salted_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str] = (), how: str = "inner"
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str] = (),
+    how: str = "inner",
+    at_most: int | None = None,
 ) -> DataFrame:
     """Join ``rows`` with ``table``, spreading each heavy key over many tasks. ``how`` is inner, left, semi or anti.
 
-    This runs a job that samples ``rows``. Rows with a heavy key are dealt out by a hash of
-    ``spread_by``, and only the few rows of ``table`` that they match are repeated. Adaptive execution
-    alone can miss such a key: it measures compressed bytes, and one repeated key compresses very well.
-    Without ``spread_by``, rows are told apart by their position, which also spreads copies of one row.
+    This runs a job that samples ``rows``, unless ``at_most`` says that they are few. Rows with a heavy
+    key are dealt out by a hash of ``spread_by``, and only the few rows of ``table`` that they match are
+    repeated. Adaptive execution alone can miss such a key: it measures compressed bytes, and one repeated
+    key compresses very well. Without ``spread_by``, rows are told apart by their position, which also
+    spreads copies of one row.
     """
     if not spread_by:
         numbered = rows.withColumn("_row", F.monotonically_increasing_id())
-        return salted_join(numbered, table, keys, ["_row"], how).drop("_row")
-    heavy = find_heavy_keys(rows, keys, spread_by)
+        return salted_join(numbered, table, keys, ["_row"], how, at_most).drop("_row")
+    return _join_spread(rows, table, keys, spread_by, how, find_heavy_keys(rows, keys, spread_by, at_most))
+
+
+def salted_pairs(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], ids: tuple[str, str], at_most: int | None = None
+) -> DataFrame:
+    """An inner join in which either side may have heavy keys. ``ids`` tell apart the rows of the two sides."""
+    heavy = find_heavy_keys(left, keys, ids[:1], at_most)
+    if not heavy:
+        return salted_join(right, left, keys, ids[1:], at_most=at_most)
+    rest = salted_join(right.where(~heavy.matches), left.where(~heavy.matches), keys, ids[1:])
+    return rest.unionByName(_join_spread(left.where(heavy.matches), right, keys, ids[:1], "inner", heavy))
+
+
+def _join_spread(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str, heavy: HeavyKeys | None
+) -> DataFrame:
     if not heavy:
         return rows.join(table, list(keys), how)
     salts = F.when(heavy.matches, min(heavy.pieces[0], MAX_SALTS)).otherwise(1)

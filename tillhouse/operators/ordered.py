@@ -94,13 +94,16 @@ class OrderedGroups:
     _sliced: bool
 
     @classmethod
-    def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> "OrderedGroups":
+    def of(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], at_most: int | None = None
+    ) -> "OrderedGroups":
         """Group and sort ``rows``. This runs a job to look for heavy groups, and another to slice any it finds.
 
-        Those jobs read ``rows`` too, so store them first if they are costly to compute.
+        Those jobs read ``rows`` too, so store them first if they are costly to compute. Neither runs if
+        there are known to be ``at_most`` a few rows.
         """
         sort_order = [F.asc_nulls_last(column) for column in order]
-        heavy = find_heavy_keys(rows, keys, order)
+        heavy = find_heavy_keys(rows, keys, order, at_most)
         if not heavy:
             return cls(rows, keys, sort_order, False)
 

@@ -26,13 +26,18 @@ class HeavyKeys:
     pieces: list[int]
 
 
-def find_heavy_keys(rows: DataFrame, keys: Sequence[str], sample_by: Sequence[str]) -> HeavyKeys | None:
+def find_heavy_keys(
+    rows: DataFrame, keys: Sequence[str], sample_by: Sequence[str], at_most: int | None = None
+) -> HeavyKeys | None:
     """Look for heavy keys in a sample; None if there are none. Null is a key like any other.
 
     The ``sample_by`` columns should tell the rows of a key apart. Callers use the answer only to
-    spread work, so a wrong guess costs time but never changes a result.
+    spread work, so a wrong guess costs time but never changes a result. A caller who knows that there
+    are ``at_most`` so many rows spares the job if those are too few for a heavy key.
     """
     limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
+    if at_most is not None and at_most <= limit:
+        return None
     stride = max(limit // _SIGHTINGS, 1)
     key = f"xxhash64({', '.join(['0', *keys])})"
     # Unlike DataFrame.sample, a filter on a hash is pushed below the joins and aggregates that make the rows.
