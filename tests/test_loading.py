@@ -18,7 +18,7 @@ from tillhouse.plans.loading import load_file
 from tillhouse.quality import files as file_audits
 from tillhouse.quality import queries as quality
 from tillhouse.schemas import CUSTOMERS, PAYMENTS
-from tillhouse.sources import archive
+from tillhouse.sources import archive, csv_files
 from tillhouse.sources.storage import Location
 from tillhouse.sources.tables import SourceTables
 from tillhouse.sources.warehouse import Warehouse
@@ -66,8 +66,11 @@ def test_a_header_alone_empties_the_table(load):
         "\N{BYTE ORDER MARK}customer_id\nc1\nc2\n",
         "customer_id\r\nc1\r\n\r\nc2\r\n",
         "customer_id\nc1\r\nc2\r\n",
+        "customer_id\r\nc1\nc2\n",
+        "customer_id\rc1\rc2\r",
+        "customer_id\rc1\n\r\nc2",
     ],
-    ids=["byte order mark", "carriage returns", "mixed line ends"],
+    ids=["byte order mark", "CRLF", "LF over CRLF", "CRLF over LF", "CR", "all three"],
 )
 def test_common_export_habits_are_accepted(load, content):
     assert [row[0] for row in load(content)] == ["c1", "c2"]
@@ -116,13 +119,14 @@ def test_a_folder_of_parts_is_one_file(warehouse, tmp_path):
         load_file(warehouse, CUSTOMERS, str(parts))
 
 
-@pytest.mark.parametrize("line_end", ["\n", "\r\n"])
-def test_line_breaks_in_fields_survive_any_split_of_the_file(spark, tmp_path, line_end):
+@pytest.mark.parametrize("line_ends", [["\n"], ["\r\n"], ["\r"], ["\n", "\r", "\r\n"]])
+def test_line_breaks_in_fields_survive_any_split_of_the_file(spark, tmp_path, line_ends):
     generator = random.Random(3)
-    pieces = ["a", "bb", ",", '"', "\n", "\r\n", "\n\n", " ", "customer_id,customer_city"]
+    pieces = ["a", "bb", ",", '"', "\n", "\r", "\r\n", "\n\n", " ", "customer_id,customer_city"]
     cities = {f"c{number}": "x" + "".join(generator.choices(pieces, k=generator.randrange(4))) for number in range(300)}
     text = io.StringIO()
-    csv.writer(text, lineterminator=line_end).writerows([("customer_id", "customer_city"), *cities.items()])
+    for row in [("customer_id", "customer_city"), *cities.items()]:
+        csv.writer(text, lineterminator=generator.choice(line_ends)).writerow(row)
     (tmp_path / "customers.csv").write_bytes(text.getvalue().encode())
 
     tiny_splits = session_with(spark, {"spark.sql.files.maxPartitionBytes": "211", MAX_GROUP_ROWS_SETTING: "50"})
@@ -131,10 +135,40 @@ def test_line_breaks_in_fields_survive_any_split_of_the_file(spark, tmp_path, li
     assert bag(warehouse.raw.read("customers").select("customer_id", "customer_city")) == Counter(cities.items())
 
 
-def test_an_open_quote_does_not_swallow_a_large_file(load):
-    lines = ["customer_id,customer_city", 'c0,"open', *(f"c{number},x" for number in range(1, 400)), 'last,close"']
-    with pytest.raises(RefusedFile, match="^2 malformed"):
-        load("\n".join(lines))
+@pytest.mark.parametrize(
+    ("record", "fault", "reason"),
+    [
+        ('c0,"open' + "\nc1,x" * 900 + '\nclose",SP', "bad_value", "^1 record.* bad value.*customer_city$"),
+        ('c0,"open' + "\nc1,x" * 900 + '\nend","next\nline"', "bad_value", "^1 record.* bad value.*customer_city$"),
+        ('c0,"open' + "\nc1,x" * 900 + '\nclose"', "malformed", "^1 malformed record.s.$"),
+        ('c0,"open' + '\nc1,"x"' * 900 + '\nclose",SP', "malformed", "^1 malformed record.s.$"),
+    ],
+    ids=["too long", "two fields", "too few fields", "stray quotes"],
+)
+def test_a_record_of_very_many_lines_has_the_fault_that_the_audit_finds(spark, load, tmp_path, record, fault, reason):
+    header = "customer_id,customer_city,customer_state"
+    with pytest.raises(RefusedFile, match=reason):
+        load(f"{header}\n{record}\nc2,x,SP\n")
+    folder = archive_of(tmp_path / "tables", header, [record, "c2,x,SP"])
+    assert rows_of(quality.quarantine_bad_records(spark, folder).select("reason")) == [(fault,)]
+
+
+def test_a_line_break_beyond_the_start_of_a_file_is_still_joined(load, warehouse, monkeypatch):
+    monkeypatch.setattr(csv_files, "HEAD_BYTES", 40)
+    rows = load("customer_id,customer_city\n" + "".join(f"c{number},x\n" for number in range(9)) + 'last,"a\r\nb"')
+    assert (len(rows), max(rows)) == (10, ("last", None, None, "a\r\nb", None))
+    assert warehouse.raw.unused_folders() == []
+
+
+def test_a_file_without_any_line_end_is_refused_in_a_few_words(load):
+    with pytest.raises(RefusedFile, match="header") as refusal:
+        load("x" * 2_000_000)
+    assert len(str(refusal.value)) < 300
+
+
+def test_a_file_with_spaces_and_percent_signs_in_its_name_loads(warehouse, tmp_path):
+    (tmp_path / "day 1 + 50%20.csv").write_text("customer_id\nc1\n")
+    assert load_file(warehouse, CUSTOMERS, str(tmp_path / "day 1 + 50%20.csv")) == 1
 
 
 @pytest.mark.parametrize(

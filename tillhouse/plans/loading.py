@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tillhouse.errors import RefusedFile
 from tillhouse.schemas import DATASETS, Dataset
-from tillhouse.sources.csv_files import read_csv
+from tillhouse.sources.csv_files import CsvFile
+from tillhouse.sources.layer import Transaction
 from tillhouse.sources.records import BAD_VALUE, MALFORMED, NULL_KEY
 from tillhouse.sources.storage import Location
 from tillhouse.sources.warehouse import Warehouse
@@ -38,17 +39,18 @@ def load_file(warehouse: Warehouse, dataset: Dataset, path: str) -> int:
     """Replace a raw table with the records of a CSV file, and return their number.
 
     The file is parsed, checked and written in one pass, and published only if it has no fault.
-    Otherwise this raises ``RefusedFile`` and the table keeps its rows.
+    Otherwise this raises ``RefusedFile`` and the table keeps its rows. If a record turns out to span
+    lines, the pass is repeated with such lines joined.
     """
-    faults = Observation()
-    counts = (F.expr(f"count_if(fault = '{fault}') AS {fault}") for fault in (MALFORMED, BAD_VALUE, NULL_KEY))
-    example = F.min("bad_column").alias("bad_column")
+    file, seen = CsvFile.open(warehouse.spark, path, dataset), Observation()
     with warehouse.raw.transaction() as changes:
-        records = read_csv(warehouse.spark, path, dataset).observe(faults, *counts, example)
-        rows = changes.replace(dataset.name, records.select(f"{dataset.name}.*"))
-        _refuse_faults(faults.get)
+        faults = _write(changes, dataset, file.plain_records(seen)) if file.seems_plain else None
+        if faults is None or not file.was_plain(seen):
+            changes.discard()
+            faults = _write(changes, dataset, file.records())
+        _refuse_faults(faults)
         if dataset.key:
-            _refuse_repeated_keys(rows, dataset.key)
+            _refuse_repeated_keys(changes.read(dataset.name), dataset.key)
     return changes.row_count(dataset.name)
 
 
@@ -90,6 +92,15 @@ def _try_load(warehouse: Warehouse, dataset: Dataset, path: str) -> LoadResult:
     return LoadResult(dataset.name, LOADED, rows)
 
 
+def _write(changes: Transaction, dataset: Dataset, records: DataFrame) -> Mapping:
+    """Write the records' rows, and count their faults on the way."""
+    faults = Observation()
+    counts = (F.expr(f"count_if(fault = '{fault}') AS {fault}") for fault in (MALFORMED, BAD_VALUE, NULL_KEY))
+    observed = records.observe(faults, *counts, F.min("bad_column").alias("bad_column"))
+    changes.replace(dataset.name, observed.select(f"{dataset.name}.*"))
+    return faults.get
+
+
 def _refuse_faults(counts: Mapping) -> None:
     descriptions = {
         MALFORMED: "malformed record(s)",

@@ -1,98 +1,155 @@
-"""Reading a delivered CSV file in parallel, even if its fields hold line breaks.
+"""Reading a delivered CSV file in parallel, with any line endings, even if its fields hold line breaks.
 
 A delivered file is one file, or a folder of parts that each start with the same header. It is read
 as lines, which Spark can split at any size. Spark's ``multiLine`` CSV mode cannot: it gives each
-file to a single task.
+file to a single task. LF, CRLF and CR all end a record, also mixed; inside quotes they are kept as they are.
 """
 
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+import codecs
+import re
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, Observation, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.errors import RefusedFile
 from tillhouse.functions import csv
 from tillhouse.operators.ordered import OrderedGroups, following, row_number
 from tillhouse.schemas import Dataset
+from tillhouse.sources.frames import small_frame
 from tillhouse.sources.records import judge_headers, judge_records
 from tillhouse.sources.scratch import materialize
+from tillhouse.sources.storage import Location
+
+# This much of a file is read for its header and habits. No good header is anywhere near as long.
+HEAD_BYTES = 1 << 18
+
+_SHOWN_CHARACTERS = 120
+# Lines find the record that they belong to through runs of this many line numbers.
+_RUN_LINES = 64
+
+
+@dataclass(frozen=True)
+class CsvFile:
+    """A delivered file with a good header."""
+
+    spark: SparkSession
+    path: str
+    dataset: Dataset
+    header: Row
+    parts: int
+    head: bytes
+
+    @classmethod
+    def open(cls, spark: SparkSession, path: str, dataset: Dataset) -> "CsvFile":
+        """Look at the start of the file. Raises ``RefusedFile`` if it is empty or its header is bad."""
+        files = sorted(_text(spark, path).inputFiles())
+        heads = (Location.from_uri(spark, file).read_start(HEAD_BYTES) for file in files)
+        head = next(filter(None, heads), b"").removeprefix(codecs.BOM_UTF8)
+        if not head:
+            raise RefusedFile("the file is empty")
+        line = re.match(rb"[^\r\n]*", head)[0].decode(errors="replace")
+        header = _judged_header(spark, line, dataset)
+        if not header.header_good:
+            shown = line[:_SHOWN_CHARACTERS] + "..." * (len(line) > _SHOWN_CHARACTERS)
+            raise RefusedFile(f"the header {shown!r} must name only columns of {dataset.name}, each at most once")
+        return cls(spark, path, dataset, header, len(files), head)
+
+    @property
+    def seems_plain(self) -> bool:
+        """Whether each line at the start of the file is a record."""
+        return not any(line.count(b'"') % 2 for line in self.head.splitlines()[:-1])
+
+    def plain_records(self, seen: Observation) -> DataFrame:
+        """The records in one pass, as :func:`judge_records` describes them, taking each line for one.
+
+        Once they have been read, :meth:`was_plain` tells from ``seen`` whether that was right.
+        """
+        line = F.col("value")
+        is_header = line == self.header.header
+        lines = _text(self.spark, self.path).select(line, F.col("_metadata.file_path").alias("part"))
+        lines = lines.observe(
+            seen,
+            F.count_if(csv.has_odd_quotes(line)).alias("odd"),
+            F.count_if(is_header).alias("headers"),
+            F.size(F.collect_set(F.when(is_header, F.col("part")))).alias("headed_parts"),
+        )
+        return self._judged(lines.where(~is_header).select(line.alias("record_text")))
+
+    def was_plain(self, seen: Observation) -> bool:
+        """Whether no quoted field ran over a line end, and the header's text occurred once in every part."""
+        return seen.get == {"odd": 0, "headers": self.parts, "headed_parts": self.parts}
+
+    def records(self) -> DataFrame:
+        """The records of any file, with lines joined again where a quoted field spans them.
+
+        Lines with an odd number of quotes open and close such records in turn. Only those rare lines are
+        stored and sorted, and only the lines between them are shuffled. A last quote that nothing closes
+        joins nothing, which leaves its line malformed.
+        """
+        lines = self._lines()
+        is_header = F.col("line") == self.header.header
+        edge = F.when(csv.has_odd_quotes(F.col("line")), F.col("id")).alias("edge")
+        figures = F.min("id").alias("id"), F.count("*").alias("lines"), F.min(F.when(is_header, F.col("id"))).alias("header")
+        marks = materialize(lines.groupBy("part", "block", edge).agg(*figures))
+        blocks = marks.groupBy("part", "block").agg(*(F.min(name).alias(name) for name in ("id", "header")), F.sum("lines").alias("lines"))
+        unheaded, edge_count = blocks.where("block = 0 AND NOT id <=> header"), marks.count()
+        if not unheaded.isEmpty():
+            raise RefusedFile("its parts do not all start with the same header")
+        lines_before = F.sum("lines").over(Window.partitionBy("part").orderBy("block")) - F.col("lines")
+        shifts = blocks.select("part", "block", (lines_before - F.col("id")).alias("shift"))
+
+        def numbered(rows: DataFrame) -> DataFrame:
+            return rows.join(shifts, ["part", "block"]).withColumn("number", F.col("id") + F.col("shift"))
+
+        edges = OrderedGroups.of(numbered(marks.where("edge IS NOT NULL")), ["part"], ["number"], at_most=edge_count)
+        spans = edges.with_columns(nth=row_number(), next=following("number")).rows.where("nth % 2 = 1 AND next IS NOT NULL")
+        runs = f"explode(sequence(number DIV {_RUN_LINES}, next.number DIV {_RUN_LINES})) AS run"
+        spans = materialize(spans.selectExpr("part AS spanned_part", "number AS opening", "next.number AS closing", runs))
+        inside = F.expr(f"part = spanned_part AND number DIV {_RUN_LINES} = run AND number BETWEEN opening AND closing")
+        body = numbered(lines).where("number > 0")
+        single = body.join(spans, inside, "anti").selectExpr("line AS record_text")
+        return self._judged(single.union(self._joined(body.join(spans, inside))))
+
+    def _lines(self) -> DataFrame:
+        """Every line with its ``ending``, CR or LF, and an ``id`` that rises by one within a block of a part.
+
+        Spark splits at the more common of the two, and each task at the other. CRLF leaves an empty line.
+        """
+        usual, other = sorted("\n\r", key=lambda end: self.head.count(end.encode()), reverse=True)
+        value = F.col("value")
+        # Splitting would hide invalid bytes, so a line with any stays whole, and is malformed.
+        pieces = F.when(F.is_valid_utf8(value), F.split(value, other)).otherwise(F.array(value))
+        text = _text(self.spark, self.path, usual).select(
+            F.col("_metadata.file_path").alias("part"), F.col("_metadata.file_block_start").alias("block"), pieces.alias("pieces")
+        )
+        lines = text.select("part", "block", F.size("pieces").alias("count"), F.posexplode("pieces").alias("place", "line"))
+        ending = F.when(F.col("place") + 1 < F.col("count"), other).otherwise(usual)
+        return lines.select("part", "block", "line", ending.alias("ending"), F.monotonically_increasing_id().alias("id"))
 
+    def _joined(self, lines: DataFrame) -> DataFrame:
+        """One text for each record of several lines, which has the record's fault but never an unbounded length.
 
-def read_csv(spark: SparkSession, path: str, dataset: Dataset) -> DataFrame:
-    """The file's records as :func:`judge_records` describes them. Raises ``RefusedFile`` for a bad header."""
-    header = _read_header(spark, path, dataset)
-    line_end = "\r\n" if header.line.endswith("\r") else "\n"
-    lines = _read_lines(spark, path, line_end)
-    first_line = header.line.removesuffix("\r")
-
-    if _has_one_record_per_line(lines, first_line):
-        records = lines.where(F.col("line") != first_line).selectExpr("line AS record_text")
-    else:
-        # A loadable record has fewer line breaks than its text columns have room for characters.
-        max_breaks = sum(field.max_length or 0 for field in dataset.fields)
-        records = _join_lines(lines, first_line, line_end, max_breaks)
-    if line_end == "\n":
-        records = records.selectExpr(
-            r"IF(endswith(record_text, '\r'), left(record_text, length(record_text) - 1), record_text) AS record_text"
-        )
-    layout = {"dataset": dataset.name, "width": header.width, "positions": header.positions}
-    return judge_records(records.withColumns({name: F.lit(value) for name, value in layout.items()}), [dataset])
-
-
-def _read_lines(spark: SparkSession, path: str, line_end: str) -> DataFrame:
-    text = spark.read.text(path, lineSep=line_end, recursiveFileLookup=True)
-    return text.selectExpr("value AS line", "_metadata.file_path AS part", "_metadata.file_block_start AS block")
-
-
-def _read_header(spark: SparkSession, path: str, dataset: Dataset) -> Row:
-    first = _read_lines(spark, path, "\n").where("block = 0").limit(1)
-    headed = first.selectExpr("line", r"regexp_replace(line, '\r\\z', '') AS header", f"'{dataset.name}' AS dataset")
-    header = judge_headers(headed).first()
-    if header is None:
-        raise RefusedFile("the file is empty")
-    if not header.header_good:
-        raise RefusedFile(f"the header {header.header!r} must name only columns of {dataset.name}, each at most once")
-    return header
-
-
-def _has_one_record_per_line(lines: DataFrame, first_line: str) -> bool:
-    """Whether no quoted field runs over a line end, and the header's text occurs once in every part.
-
-    Reading stops as soon as there are more such lines than the parts' headers account for.
-    """
-    parts, is_header = len(lines.inputFiles()), F.col("line") == first_line
-    notable = lines.where(is_header | csv.has_odd_quotes(F.col("line"))).select("part", is_header).take(parts + 1)
-    return len(notable) == len({part for part, header in notable if header}) == parts
-
-
-def _join_lines(lines: DataFrame, first_line: str, line_end: str, max_breaks: int) -> DataFrame:
-    """The records after each part's header, with lines joined again where a quoted field spans them.
-
-    Lines with an odd number of quotes open and close such records in turn, so only those rare lines
-    are sorted. A quote that is not closed within ``max_breaks`` lines joins nothing, which leaves its
-    line malformed instead of gathering the rest of the file into one value.
-    """
-    numbered = _number_lines(lines)
-    if not numbered.where((F.col("number") == 0) & (F.col("line") != first_line)).isEmpty():
-        raise RefusedFile("its parts do not all start with the same header")
-    body = numbered.where("number > 0")
-
-    edges = OrderedGroups.of(body.where(csv.has_odd_quotes(F.col("line"))).drop("line"), ["part"], ["number"])
-    spans = edges.with_columns(nth=row_number(), closing=following("number")).rows
-    spanned = spans.where(f"nth % 2 = 1 AND closing.number - number <= {max_breaks}").selectExpr(
-        "part", "number AS opening", "explode(sequence(number, closing.number)) AS number"
-    )
-    marked = body.join(materialize(spanned), ["part", "number"], "left")
-    in_order = F.array_sort(F.collect_list(F.struct("number", "line")))["line"]
-    joined = marked.where("opening IS NOT NULL").groupBy("part", "opening").agg(F.array_join(in_order, line_end))
-    return marked.where("opening IS NULL").select("line").union(joined.drop("part", "opening")).toDF("record_text")
-
-
-def _number_lines(lines: DataFrame) -> DataFrame:
-    """Number each part's lines from 0, by counting the lines of the blocks that Spark split it into."""
-    stored = materialize(lines.withColumn("id", F.monotonically_increasing_id()))
-    earlier_blocks = Window.partitionBy("part").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    shifts = (
-        stored.groupBy("part", "block")
-        .agg(F.min("id").alias("first_id"), F.count("*").alias("lines"))
-        .withColumn("shift", F.coalesce(F.sum("lines").over(earlier_blocks), F.lit(0)) - F.col("first_id"))
-    )
-    return stored.join(materialize(shifts), ["part", "block"]).selectExpr("part", "id + shift AS number", "line")
+        After more line breaks than all text columns have room for, a record holds a bad value for sure. From there
+        on only lines that can end a field are kept, and no more of those than a well-formed record could have.
+        """
+        room = sum(field.max_length or 0 for field in self.dataset.fields)
+        line = F.col("line")
+        matters = F.expr(f"number - opening <= {room}") | F.replace(line, F.lit('""')).contains('"') | ~F.is_valid_utf8(line)
+        place = F.row_number().over(Window.partitionBy("part", "opening").orderBy("number"))
+        kept = lines.where(matters).withColumn("place", place).where(F.col("place") <= room + 2 * self.header.width + 2)
+        text = F.concat(line, F.when(F.expr("number < closing"), F.col("ending")).otherwise(""))
+        in_order = F.array_sort(F.collect_list(F.struct("number", text.alias("text"))))["text"]
+        return kept.groupBy("part", "opening").agg(F.array_join(in_order, "").alias("record_text")).select("record_text")
+
+    def _judged(self, records: DataFrame) -> DataFrame:
+        layout = {"dataset": self.dataset.name, "width": self.header.width, "positions": self.header.positions}
+        return judge_records(records.withColumns({name: F.lit(value) for name, value in layout.items()}), [self.dataset])
+
+
+def _text(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
+    return spark.read.text(path, lineSep=line_end, recursiveFileLookup=True)
+
+
+def _judged_header(spark: SparkSession, line: str, dataset: Dataset) -> Row:
+    return judge_headers(small_frame(spark, [(line, dataset.name)], "header string, dataset string")).first()

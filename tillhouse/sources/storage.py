@@ -1,6 +1,7 @@
 """Paths on any file system that the Spark session can reach."""
 
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -12,6 +13,11 @@ class Location:
     spark: SparkSession
     path: str
 
+    @classmethod
+    def from_uri(cls, spark: SparkSession, uri: str) -> "Location":
+        """For the names in ``DataFrame.inputFiles``, which are percent-encoded."""
+        return cls(spark, unquote(uri))
+
     def __truediv__(self, name: str) -> "Location":
         return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
 
@@ -43,6 +49,17 @@ class Location:
         finally:
             stream.close()
 
+    def read_start(self, size: int) -> bytes:
+        """At most the first ``size`` bytes, after decompression if the file's name calls for it."""
+        file_system, path = self._open()
+        codecs = getattr(self.spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+        codec, stream = codecs(file_system.getConf()).getCodec(path), file_system.open(path)
+        try:
+            stream = codec.createInputStream(stream) if codec else stream
+            return bytes(stream.readNBytes(size))
+        finally:
+            stream.close()
+
     def create(self, content: str | bytes = "") -> None:
         """Write a new file; it is an error if one is there already."""
         file_system, path = self._open()
