@@ -13,6 +13,7 @@ from tests.awkward import awkward_tables
 from tests.support import bag, rows_of, run_sql, write_tables
 from tillhouse.metrics import facts
 from tillhouse.models import delivery, linkage, queries, repurchase, revenue
+from tillhouse.models.quality import stored_quality
 from tillhouse.plain_sql import statement
 from tillhouse.plans.staging import parse_orders
 from tillhouse.sources.tables import SourceTables
@@ -75,7 +76,8 @@ def test_order_forecast_beats_zero_and_repetition(tables):
     forecasts = {"error": persons.expected_orders, "zero_error": 0, "repeat_error": persons.recent}
     errors = {name: ((np.log1p(guess) - np.log1p(persons.later)) ** 2).mean() for name, guess in forecasts.items()}
     assert errors["error"] < min(errors["zero_error"], errors["repeat_error"])
-    assert result.quality == pytest.approx(errors)
+    assert {name: result.quality[name] for name in errors} == pytest.approx(errors)
+    assert not result.quality["is_constant"]
 
 
 @pytest.mark.parametrize(("model", "horizon"), [(repurchase.churn_scores, 90), (repurchase.order_forecast, 180)])
@@ -89,13 +91,20 @@ def test_later_orders_affect_no_prediction(awkward, model, horizon):
     assert all(0 <= row[2] < float("inf") for row in predictions[0])
 
 
-def test_a_short_history_still_gets_probabilities(spark, tmp_path):
+def test_a_short_history_still_gets_probabilities_and_says_that_they_are_a_fallback(spark, tmp_path, caplog):
     orders = [("o1", "c1", "delivered", "2024-01-01"), ("o2", "c2", "delivered", "2024-05-01")]
     folder = write_tables(tmp_path, raw_customers=[("c1", "ann"), ("c2", "bo")], raw_orders=orders)
     ((person, _, probability, churned),) = rows_of(queries.churn_scores(spark, folder))
     assert (person, churned) == ("ann", True)
     assert 0 < probability < 1
     assert len(rows_of(queries.customer_clusters(spark, folder))) == 2
+    stored = stored_quality(spark).where(F.col("source") == folder).select("model", "figure", "value")
+    figures = {(model, figure): value for model, figure, value in rows_of(stored)}
+    assert (figures["churn_scores", "is_constant"], figures["churn_scores", "training_rows"]) == (1, 0)
+    assert (figures["churn_scores", "actual_churn"], figures["churn_scores", "auc"]) == (1, None)
+    assert figures["customer_clusters", "clusters"] == 2
+    assert "predicting a constant" in caplog.text
+    assert "only 2 distinct points" in caplog.text
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.1"])
@@ -206,7 +215,8 @@ def test_delivery_estimates_ignore_later_deliveries(spark, tmp_path):
 
 def test_links_recover_hidden_persons(tables):
     """Few accounts leave enough evidence, so three tenths are hidden in turn to have enough links to judge."""
-    right = []
+    right, findable = [], 0
+    accounts_of = Counter(person for (person,) in rows_of(tables.customers.select(PERSON)))
     for tenth in range(3):
         hidden = F.expr(f"{PERSON} IS NOT NULL AND pmod(hash(customer_id), 10) = {tenth}")
         truth = dict(rows_of(tables.customers.where(hidden).select("customer_id", PERSON)))
@@ -215,9 +225,11 @@ def test_links_recover_hidden_persons(tables):
         links = dict(rows_of(result.predictions.select("customer_id", "linked_person")))
         assert len(links) == masked.where(F.isnull(PERSON)).count()
         right += [links[account] == person for account, person in truth.items() if links[account]]
+        findable += sum(accounts_of[person] > 1 for person in truth.values())
     assert len(right) > 100
     assert np.mean(right) > 0.75
-    assert np.mean(right) == pytest.approx(result.quality["precision_on_identified"], abs=0.1)
+    assert np.mean(right) == pytest.approx(result.quality["held_out_precision"], abs=0.1)
+    assert sum(right) / findable == pytest.approx(result.quality["held_out_recall"], rel=0.3)
 
 
 def test_an_account_without_evidence_becomes_a_buyer_of_its_own(strained_spark, tmp_path):
@@ -234,3 +246,15 @@ def test_an_account_without_evidence_becomes_a_buyer_of_its_own(strained_spark,
         ("no address", None, "account:no address", None, None),
         ("no order", None, "account:no order", None, None),
     }
+
+
+def test_anonymous_accounts_join_the_cohorts_as_buyers_of_their_own(spark, tmp_path):
+    customers = [("c1", "ann"), ("c2", None), ("c3", None)]
+    days = [("c1", "2024-1-1"), ("c2", "2024-1-9"), ("c2", "2024-2-9"), ("c3", "2024-2-1")]
+    orders = [(f"o{number}", account, "delivered", day) for number, (account, day) in enumerate(days)]
+    folder = write_tables(tmp_path, raw_customers=customers, raw_orders=orders)
+    assert sorted(rows_of(queries.linked_cohort_retention(spark, folder))) == [
+        (date(2024, 1, 1), 0, 2, 2, 1.0),
+        (date(2024, 1, 1), 1, 1, 2, 0.5),
+        (date(2024, 2, 1), 0, 1, 1, 1.0),
+    ]

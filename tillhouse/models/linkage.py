@@ -4,7 +4,7 @@ The retention mart counts all such accounts as one buyer. Here each gets either
 identity of its own.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.places import fold_name
@@ -16,6 +16,7 @@ from tillhouse.schemas import PERSON
 from tillhouse.sources.scratch import materialize
 
 _EVIDENCE = ["matched_on", "gap_band", "crowd_band"]
+_FOLDS = 5
 
 
 def link_accounts(customers: DataFrame, orders: DataFrame, min_confidence: float = 0.5) -> Evaluated:
@@ -28,13 +29,21 @@ def link_accounts(customers: DataFrame, orders: DataFrame, min_confidence: float
     candidate if that ``confidence`` reaches ``min_confidence``.
 
     ``resolved_id`` is the linked person, or else ``account:`` and the account's own id.
+
+    The quality figures come from identified accounts, in five folds: each fold is linked with confidences
+    learned from the other four. Recall is over the accounts whose person has another account to be found.
     """
-    candidates = materialize(_candidates(materialize(_placed_accounts(customers, orders))))
+    accounts = materialize(_placed_accounts(customers, orders))
+    fold = F.when(F.isnotnull(PERSON), F.pmod(F.xxhash64("customer_id"), F.lit(_FOLDS))).otherwise(-1)
+    candidates = materialize(_candidates(accounts).withColumn("fold", fold))
+    counts = candidates.groupBy(*_EVIDENCE, "fold").agg(
+        F.count(PERSON).alias("tried"), F.expr(f"count_if(candidate = {PERSON}) AS correct")
+    )
+    tried, correct = (F.sum(name).over(Window.partitionBy(*_EVIDENCE)) - F.col(name) for name in ("tried", "correct"))
     # Two imagined misses keep a kind of evidence that was seen once or twice from counting as certain.
-    confidence = F.expr(f"count_if(candidate = {PERSON}) / (count(*) + 2) AS confidence")
-    reliability = materialize(candidates.where(F.isnotnull(PERSON)).groupBy(*_EVIDENCE).agg(confidence))
+    reliability = materialize(counts.select(*_EVIDENCE, "fold", (correct / (tried + 2)).alias("confidence")))
     links = materialize(
-        candidates.join(reliability.where(F.col("confidence") >= min_confidence), _EVIDENCE)
+        candidates.join(reliability.where(F.col("confidence") >= min_confidence), [*_EVIDENCE, "fold"])
         .groupBy("customer_id", PERSON)
         .agg(F.expr("max(struct(confidence, matched_on, candidate, gap_seconds)) AS best"))
         .select("customer_id", PERSON, "best.*")
@@ -48,11 +57,22 @@ def link_accounts(customers: DataFrame, orders: DataFrame, min_confidence: float
         "gap_seconds",
         "confidence",
     )
-    quality = links.selectExpr(
-        f"count_if({PERSON} IS NULL) AS linked_accounts",
-        f"avg(CAST(candidate = {PERSON} AS INT)) AS precision_on_identified",
-    )
-    return Evaluated(predictions, quality.first().asDict())
+    linked, tested, correct = links.selectExpr(
+        f"count_if({PERSON} IS NULL)", f"count({PERSON})", f"count_if(candidate = {PERSON})"
+    ).first()
+    findable = accounts.dropna(subset=PERSON).groupBy(PERSON).count().where("count > 1").agg(F.sum("count")).first()[0]
+    quality = {
+        "linked_accounts": linked,
+        "held_out_precision": correct / tested if tested else None,
+        "held_out_recall": correct / findable if findable else None,
+    }
+    return Evaluated(predictions, quality)
+
+
+def with_resolved_persons(customers: DataFrame, links: DataFrame) -> DataFrame:
+    """The accounts, with the ``resolved_id`` from :func:`link_accounts` in place of a missing person id."""
+    resolved = customers.join(links.select("customer_id", "resolved_id"), "customer_id", "left")
+    return resolved.withColumn(PERSON, F.coalesce(PERSON, "resolved_id")).select(*customers.columns)
 
 
 def _placed_accounts(customers: DataFrame, orders: DataFrame) -> DataFrame:

@@ -1,12 +1,19 @@
 """Predictions together with how good they turned out to be."""
 
+import datetime
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.calendars import so_far
+from tillhouse.sources.frames import small_frame
+from tillhouse.sources.scratch import shared_folder
+from tillhouse.sources.storage import Location
+
+_FIGURES = "model string, source string, measured_at timestamp, figure string, value double"
 
 
 @dataclass(frozen=True)
@@ -17,6 +24,23 @@ class Evaluated:
     quality: Mapping[str, float | None]
 
 
+def store_quality(spark: SparkSession, model: str, source: str, quality: Mapping[str, float | None]) -> None:
+    """Add the figures of one run of ``model`` on the tables in ``source`` to those of :func:`stored_quality`."""
+    now = datetime.datetime.now(datetime.timezone.utc)
+    rows = [(model, source, now, figure, None if value is None else float(value)) for figure, value in quality.items()]
+    small_frame(spark, rows, _FIGURES).coalesce(1).write.parquet((_quality_folder(spark) / uuid.uuid4().hex).path)
+
+
+def stored_quality(spark: SparkSession) -> DataFrame:
+    """The figures of all runs that used this shared folder, one per row. A yes or no is stored as 1 or 0."""
+    _quality_folder(spark).make_folder()
+    return spark.read.schema(_FIGURES).parquet(_quality_folder(spark).path, recursiveFileLookup=True)
+
+
+def _quality_folder(spark: SparkSession) -> Location:
+    return shared_folder(spark) / "tillhouse" / "model_quality"
+
+
 def area_under_roc(rows: DataFrame, score: Column, outcome: str) -> float | None:
     """The chance that a true ``outcome`` has a higher score than a false one, with ties counting half.
 

@@ -1,13 +1,17 @@
-"""The models, run on a folder of source tables. Each logs its quality figures and returns its predictions."""
+"""The models, run on a folder of source tables.
+
+Each returns its predictions, and stores its quality figures for :func:`tillhouse.models.quality.stored_quality`.
+"""
 
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillhouse.metrics import facts
+from tillhouse.metrics import cohorts, facts
 from tillhouse.models import delivery, linkage, repurchase, revenue, segments
-from tillhouse.models.quality import Evaluated
+from tillhouse.models.quality import Evaluated, store_quality
 from tillhouse.plans.staging import parse_orders
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.tables import SourceTables
 
 logger = logging.getLogger(__name__)
@@ -15,44 +19,55 @@ logger = logging.getLogger(__name__)
 
 def churn_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each person's probability of making no purchase in the next 90 days, tested on the last 90 days."""
-    return _reported("churn_scores", repurchase.churn_scores(_valued_purchases(SourceTables(spark, data_dir))))
+    tables = SourceTables(spark, data_dir)
+    return _reported("churn_scores", tables, repurchase.churn_scores(_valued_purchases(tables)))
 
 
 def repeat_purchase_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many purchases each person will make in the next 180 days, tested on the last 180 days."""
-    forecast = repurchase.order_forecast(_valued_purchases(SourceTables(spark, data_dir)))
-    return _reported("repeat_purchase_forecast", forecast)
+    tables = SourceTables(spark, data_dir)
+    return _reported("repeat_purchase_forecast", tables, repurchase.order_forecast(_valued_purchases(tables)))
 
 
 def customer_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five customer segments, learned from recency, frequency and spending."""
     tables = SourceTables(spark, data_dir)
-    return segments.rfm_clusters(facts.buyers(parse_orders(tables.orders), tables.customers, tables.payments))
+    buyers = facts.buyers(parse_orders(tables.orders), tables.customers, tables.payments)
+    return _reported("customer_clusters", tables, segments.rfm_clusters(buyers))
 
 
 def revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Four weeks of daily revenue for each state, tested on a period whose deliveries have settled."""
     tables = SourceTables(spark, data_dir)
     forecast = revenue.revenue_forecast(parse_orders(tables.orders), tables.payments, tables.customers)
-    return _reported("revenue_forecast", forecast)
+    return _reported("revenue_forecast", tables, forecast)
 
 
 def delivery_time_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many days an order will take to arrive, as predicted at purchase, tested on the newest orders."""
     tables = SourceTables(spark, data_dir)
-    return _reported("delivery_time_estimates", delivery.delivery_estimates(tables.orders, tables.customers))
+    return _reported("delivery_time_estimates", tables, delivery.delivery_estimates(tables.orders, tables.customers))
 
 
 def link_anonymous_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """A likely person, or an identity of its own, for every account without a person id."""
     tables = SourceTables(spark, data_dir)
-    return _reported("link_anonymous_accounts", linkage.link_accounts(tables.customers, parse_orders(tables.orders)))
+    links = linkage.link_accounts(tables.customers, parse_orders(tables.orders))
+    return _reported("link_anonymous_accounts", tables, links)
+
+
+def linked_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cohort retention with the anonymous accounts counted too, each as its likely person or as a buyer of its own."""
+    tables = SourceTables(spark, data_dir)
+    customers = materialize(linkage.with_resolved_persons(tables.customers, link_anonymous_accounts(spark, data_dir)))
+    return cohorts.retention(facts.purchases(parse_orders(tables.orders), customers))
 
 
 def _valued_purchases(tables: SourceTables) -> DataFrame:
     return facts.purchases(parse_orders(tables.orders), tables.customers, tables.payments)
 
 
-def _reported(name: str, result: Evaluated) -> DataFrame:
+def _reported(name: str, tables: SourceTables, result: Evaluated) -> DataFrame:
     logger.info("Quality of %s: %s", name, dict(result.quality))
+    store_quality(tables.spark, name, tables.folder, result.quality)
     return result.predictions

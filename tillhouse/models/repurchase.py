@@ -5,6 +5,8 @@ horizon earlier: from each person's history up to then, and what that person did
 after the cutoff reaches a prediction.
 """
 
+import logging
+
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
@@ -15,6 +17,8 @@ from tillhouse.schemas import PERSON
 from tillhouse.session import side_by_side
 from tillhouse.sources.scratch import materialize
 
+logger = logging.getLogger(__name__)
+
 _RECENT_SPANS = (30, 90, 180, 365)
 
 # A person's history, from their purchase days and each day's age at the time of looking.
@@ -48,7 +52,7 @@ def churn_scores(purchases: DataFrame, horizon: int = 90) -> Evaluated:
     The model is a logistic regression on recency, tenure, frequency and basket value.
     """
     histories = _histories(purchases, horizon).withColumn("churned", F.col("later_orders") == 0)
-    log_odds = _fit(histories.where("is_training"), F.col("churned").cast("double"), "binomial")
+    log_odds, training = _fit(histories.where("is_training"), F.col("churned").cast("double"), "binomial")
     probability = F.round(1 / (1 + F.exp(-log_odds)), _DIGITS)
     scored = histories.where("NOT is_training").withColumn("churn_probability", probability)
     auc, recency_auc, (predicted, actual) = side_by_side(
@@ -58,7 +62,7 @@ def churn_scores(purchases: DataFrame, horizon: int = 90) -> Evaluated:
     )
     return Evaluated(
         scored.selectExpr(PERSON, "as_of AS cutoff_date", "churn_probability", "churned"),
-        {"auc": auc, "recency_auc": recency_auc, "predicted_churn": predicted, "actual_churn": actual},
+        {"auc": auc, "recency_auc": recency_auc, "predicted_churn": predicted, "actual_churn": actual} | training,
     )
 
 
@@ -69,7 +73,7 @@ def order_forecast(purchases: DataFrame, horizon: int = 180) -> Evaluated:
     account would otherwise be all that it learns.
     """
     histories = _histories(purchases, horizon)
-    log_orders = _fit(histories.where("is_training"), F.log1p("later_orders"), "gaussian")
+    log_orders, training = _fit(histories.where("is_training"), F.log1p("later_orders"), "gaussian")
     expected = F.round(F.expm1(F.greatest(log_orders, F.lit(0.0))), _DIGITS)
     scored = histories.where("NOT is_training").withColumn("expected_orders", expected)
     forecasts = {"error": "expected_orders", "zero_error": "0", "repeat_error": "horizon_orders"}
@@ -78,7 +82,7 @@ def order_forecast(purchases: DataFrame, horizon: int = 180) -> Evaluated:
     )
     return Evaluated(
         scored.selectExpr(PERSON, "as_of AS cutoff_date", "expected_orders", "later_orders AS actual_orders"),
-        errors.first().asDict(),
+        errors.first().asDict() | training,
     )
 
 
@@ -107,17 +111,21 @@ def _histories(purchases: DataFrame, horizon: int) -> DataFrame:
     return materialize(histories.where("active_days > 0").withColumns(features))
 
 
-def _fit(training: DataFrame, label: Column, family: str) -> Column:
-    """The linear predictor of a fitted model, as an expression over the features.
+def _fit(training: DataFrame, label: Column, family: str) -> tuple[Column, dict[str, float]]:
+    """The linear predictor of a fitted model, as an expression over the features, and figures on its training.
 
-    With too few examples, or labels that never vary, it is the constant that fits them best.
+    With too few examples, or labels that never vary, it is the constant that fits them best. That is
+    logged as a warning and reported as ``is_constant``.
     """
     examples = training.withColumn("label", label)
     count, total, lowest, highest = examples.selectExpr("count(*)", "sum(label)", "min(label)", "max(label)").first()
-    if count <= len(_FEATURES) or lowest == highest:
+    figures = {"training_rows": count, "is_constant": count <= len(_FEATURES) or lowest == highest}
+    if figures["is_constant"]:
+        logger.warning("The %d training rows are too few or too alike to learn from; predicting a constant", count)
         total = total or 0.0
-        return F.log(F.lit((total + 1) / (count - total + 1))) if family == "binomial" else F.lit(total / max(count, 1))
+        odds, mean = (total + 1) / (count - total + 1), total / max(count, 1)
+        return F.log(F.lit(odds)) if family == "binomial" else F.lit(mean), figures
     vectors = VectorAssembler(inputCols=list(_FEATURES), outputCol="features").transform(examples)
     model = GeneralizedLinearRegression(family=family, regParam=_RIDGE).fit(vectors.select("features", "label"))
     terms = (f"{float(weight)!r}D * {name}" for name, weight in zip(_FEATURES, model.coefficients, strict=True))
-    return F.expr(" + ".join([f"{model.intercept!r}D", *terms]))
+    return F.expr(" + ".join([f"{model.intercept!r}D", *terms])), figures

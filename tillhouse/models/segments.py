@@ -1,11 +1,16 @@
 """Customer segments."""
 
+import logging
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.metrics.customers import rfm_measures
+from tillhouse.models.quality import Evaluated
+
+logger = logging.getLogger(__name__)
 
 _COORDINATES = ("ln(1 + recency_days)", "ln(frequency)", "ln(1 + greatest(CAST(monetary AS DOUBLE), 0))")
 
@@ -13,21 +18,22 @@ _COORDINATES = ("ln(1 + recency_days)", "ln(frequency)", "ln(1 + greatest(CAST(m
 _CONSTANT_BELOW = 1e-9
 
 
-def rfm_clusters(buyers: DataFrame, clusters: int = 5, seed: int = 0) -> DataFrame:
+def rfm_clusters(buyers: DataFrame, clusters: int = 5, seed: int = 0) -> Evaluated:
     """From buyers: k-means clusters of recency, frequency and spending, numbered by rising spending.
 
     Each measure is taken in logarithms and scaled to variance 1, so that none outweighs the others
-    and a few very large buyers do not decide the segments.
+    and a few very large buyers do not decide the segments. With fewer distinct points than
+    ``clusters``, each point is a cluster; that is logged as a warning and shows in the figure ``clusters``.
     """
     persons, _ = rfm_measures(buyers)
-    distinct_points, *spreads = persons.selectExpr(
-        f"approx_count_distinct(xxhash64({', '.join(_COORDINATES)}))",
-        *(f"stddev_pop({formula})" for formula in _COORDINATES),
-    ).first()
+    count, *spreads = persons.selectExpr("count(*)", *(f"stddev_pop({formula})" for formula in _COORDINATES)).first()
     # Spark's k-means fails when it is asked for more clusters than there are points.
-    clusters = min(clusters, distinct_points)
+    possible = persons.selectExpr(*_COORDINATES).distinct().limit(clusters).count()
+    if possible < clusters:
+        logger.warning("There are only %d distinct points, so there cannot be %d clusters", possible, clusters)
+    clusters = possible
     if clusters < 2:
-        return persons.withColumn("cluster", F.lit(0))
+        return Evaluated(persons.withColumn("cluster", F.lit(0)), {"clusters": clusters, "unexplained_variance": None})
     units = [spread if spread > _CONSTANT_BELOW else 1.0 for spread in spreads]
     scaled = (F.expr(formula) / unit for formula, unit in zip(_COORDINATES, units, strict=True))
     points = persons.withColumn("features", array_to_vector(F.array(*scaled)))
@@ -36,4 +42,6 @@ def rfm_clusters(buyers: DataFrame, clusters: int = 5, seed: int = 0) -> DataFra
     spending = [centre[-1] for centre in model.clusterCenters()]
     by_spending = sorted(range(len(spending)), key=spending.__getitem__)
     number = F.get(F.lit([by_spending.index(cluster) for cluster in range(len(spending))]), "prediction")
-    return model.transform(points).select(*persons.columns, number.alias("cluster"))
+    assigned = model.transform(points).select(*persons.columns, number.alias("cluster"))
+    unexplained = model.summary.trainingCost / (count * sum(spread > _CONSTANT_BELOW for spread in spreads) or 1)
+    return Evaluated(assigned, {"clusters": len(spending), "unexplained_variance": unexplained})
