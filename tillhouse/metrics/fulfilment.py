@@ -5,12 +5,12 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.numbers import money, ratio
 from tillhouse.functions.times import month_start, seconds_between, try_parse_date, try_parse_time
-from tillhouse.metrics.cohorts import repeat_rate
 from tillhouse.metrics.facts import identified, order_totals, with_account
 from tillhouse.operators.calendars import fill_periods, so_far, whole_series
 from tillhouse.operators.percentiles import summarise_histogram
 from tillhouse.plans.marts import delivered, join_accounts
 from tillhouse.schemas import DELIVERED, PERSON
+from tillhouse.sources.scratch import materialize
 
 # Orders in these statuses will never arrive.
 ABANDONED_STATUSES = ("canceled", "unavailable")
@@ -125,7 +125,11 @@ def step_durations(raw_orders: DataFrame) -> DataFrame:
 
 
 def repeat_rate_by_first_delivery(raw_orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """The 90-day repeat rate by whether a person's first purchase arrived by its promised date."""
+    """The share of persons who buy again within 90 days after their first purchase arrived, by its punctuality.
+
+    Only then has the buyer seen whether the promise was kept, so earlier repeats do not count. Persons whose
+    first purchase has no delivery date, or arrived too recently to tell, are left out.
+    """
     punctuality = F.expr(
         """CASE
             WHEN delivery_date <= promised_date THEN 'on_time'
@@ -135,8 +139,23 @@ def repeat_rate_by_first_delivery(raw_orders: DataFrame, customers: DataFrame) -
         END"""
     )
     purchased = join_accounts(delivered(timelines(raw_orders)), identified(customers), [PERSON])
-    judged = purchased.where("purchased_at IS NOT NULL").withColumn("first_delivery", punctuality)
-    return repeat_rate(judged, ["first_delivery"])
+    first = F.min(F.struct("purchased_at", "order_id", "delivery_date", punctuality.alias("first_delivery")))
+    days = purchased.where("purchased_at IS NOT NULL").groupBy(PERSON, "purchase_date").agg(first.alias("first"))
+    # Per day first, so that even the busiest person has a list no longer than the calendar.
+    persons = days.groupBy(PERSON).agg(F.min("first").alias("first"), F.collect_list("purchase_date").alias("dates"))
+    cells = materialize(
+        persons.groupBy("first.first_delivery", "first.delivery_date").agg(
+            F.count("*").alias("customers"),
+            F.expr("count_if(exists(dates, day -> datediff(day, first.delivery_date) BETWEEN 1 AND 90)) AS repeaters"),
+            F.max(F.array_max("dates")).alias("last_date"),
+        )
+    )
+    return (
+        cells.where(F.datediff(cells.agg(F.max("last_date")).scalar(), "delivery_date") >= 90)
+        .groupBy("first_delivery")
+        .agg(F.sum("customers").alias("customers"), F.sum("repeaters").alias("repeaters"))
+        .withColumn("repeat_rate", ratio("repeaters", "customers"))
+    )
 
 
 def backlog(raw_orders: DataFrame) -> DataFrame:

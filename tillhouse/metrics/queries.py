@@ -120,7 +120,7 @@ def repeat_rate_by_first_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeat_rate_by_first_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
-    """90-day repeat rates by whether the first order arrived on time, to show what a broken promise costs."""
+    """Repeat rates in the 90 days after the first order arrived, by whether it was on time."""
     tables = SourceTables(spark, data_dir)
     return fulfilment.repeat_rate_by_first_delivery(tables.orders, tables.customers)
 

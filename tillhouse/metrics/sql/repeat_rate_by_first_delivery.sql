@@ -14,9 +14,9 @@ FROM (
         delivered_at::DATE - promised_at::DATE AS days_late,
         EXISTS (
             FROM purchases AS later
-            WHERE later.person = earliest.person AND later.purchase_date - earliest.purchase_date BETWEEN 1 AND 90
+            WHERE later.person = earliest.person AND later.purchase_date - earliest.delivered_at::DATE BETWEEN 1 AND 90
         ) AS repeated
     FROM purchases AS earliest
-    WHERE nth = 1 AND purchase_date <= (SELECT max(purchase_date) - 90 FROM purchases)
+    WHERE nth = 1 AND delivered_at::DATE <= (SELECT max(purchase_date) - 90 FROM purchases)
 )
 GROUP BY first_delivery
