@@ -9,6 +9,7 @@ from tests.support import bag
 from tillhouse.errors import ConcurrentWrite
 from tillhouse.session import side_by_side
 from tillhouse.sources import layer as layer_module
+from tillhouse.sources.catalog import Views
 from tillhouse.sources.frames import small_frame
 from tillhouse.sources.layer import Layer
 from tillhouse.sources.scratch import materialize, shared_folder
@@ -75,6 +76,7 @@ def test_upserts_and_appends_match_a_dictionary_through_compactions(layer, pairs
     monkeypatch.setattr(layer_module, "MAX_PARTS", 3)
     generator, keys = random.Random(4), [None, "", *"abcdefgh"]
     groups, appended = {}, Counter()
+    Views(layer, "compacted")
     for step in range(12):
         rows = [(generator.choice(keys), step) for _ in range(30 if step == 0 else generator.randrange(6))]
         removed = generator.sample(keys, 2)
@@ -85,6 +87,8 @@ def test_upserts_and_appends_match_a_dictionary_through_compactions(layer, pairs
         appended.update(rows)
         groups |= dict.fromkeys(removed, []) | {key: [row for row in rows if row[0] == key] for key, _ in rows}
         assert bag(layer.read("keyed")) == Counter(row for group in groups.values() for row in group)
+        assert bag(layer.location.spark.table("compacted.keyed")) == bag(layer.read("keyed"))
+    assert bag(layer.location.spark.table("compacted.log")) == appended
     stored = Layer(layer.location).snapshot()
     assert bag(stored.read("log")) == appended
     assert (stored.row_count("log"), stored.row_count("keyed")) == (appended.total(), sum(map(len, groups.values())))

@@ -10,7 +10,7 @@ from tillhouse.changes.queries import resolve_customer_identities
 from tillhouse.operators import ordered
 from tillhouse.operators.calendars import fill_periods
 from tillhouse.operators.components import smallest_connected
-from tillhouse.operators.joins import lookup, salted_join
+from tillhouse.operators.joins import lookup, salted_join, salted_pairs
 from tillhouse.operators.ordered import OrderedGroups
 from tillhouse.operators.skew import MAX_GROUP_ROWS_SETTING
 from tillhouse.sources.frames import small_frame
@@ -97,6 +97,19 @@ def test_a_salted_join_spreads_even_copies_of_one_row_over_tasks(spark):
     assert max(count for _, count in tasks) < 30_000 / 2
 
 
+def test_pairs_are_whole_and_spread_whichever_side_has_the_heavy_key(spark):
+    settings = {MAX_GROUP_ROWS_SETTING: "300", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    session = session_with(spark, settings | {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"})
+    left, right = (
+        session.range(9_000).selectExpr(f"IF(id % 3 = 1 AND id > 9, {hot}, id) AS key", f"id AS {name}")
+        for hot, name in ((2, "left_id"), (3, "right_id"))
+    )
+    pairs = salted_pairs(left, right, ["key"], ("left_id", "right_id")).select("key", "left_id", "right_id")
+    assert bag(pairs) == bag(left.join(right, "key"))
+    per_task = bag(pairs.select(F.spark_partition_id())).values()
+    assert max(per_task) < 3 * sum(per_task) / len(per_task)
+
+
 def test_lookup_matches_null_keys(spark):
     rows = small_frame(spark, [("a", 1), (None, 2), ("", 3)], "key string, value int")
     table = small_frame(spark, [(None, "nobody"), ("a", "Ann")], "key string, name string")

@@ -165,7 +165,6 @@ def test_the_catalog_follows_the_warehouse(spark, warehouse, tmp_path):
     assert spark.table("shop_staging.orders").schema == schemas.STAGING["orders"]
     assert spark.table("shop_raw.orders").count() == 0
     refresh(warehouse, shop.deliver(tmp_path / "files"))
-    warehouse.register("shop_")
     assert spark.table("shop_raw.orders").count() == 13
     assert bag(spark.table("shop_marts.daily_revenue")) == Counter(shop.DAILY_REVENUE)
     spark.sql("DROP SCHEMA shop_raw CASCADE")

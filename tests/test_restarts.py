@@ -2,10 +2,12 @@
 
 from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
+from decimal import Decimal
 
 import pytest
 from pyspark import TaskContext
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from tests.awkward import awkward_tables
 from tests.support import assert_same_table, bag, expected_for, rows_of, run_sql, session_with, write_tables
@@ -191,22 +193,39 @@ def test_building_again_lets_every_batch_apply_again(tables, layer):
     assert_same_table(job.read().toArrow(), expected_for("merge_order_updates", tables.folder))
 
 
-def test_only_affected_persons_are_written_again(spark, layer, tmp_path):
+def test_a_person_is_written_again_only_from_their_first_change(strained_spark, layer, tmp_path):
     now = datetime(2024, 7, 1)
+    house_orders = [(f"h{day}", "house", "delivered", f"2024-3-{day}") for day in range(1, 31)]
     tables = SourceTables(
-        spark,
+        strained_spark,
         write_tables(
             tmp_path / "tables",
-            raw_customers=[("c1", "ann"), ("c2", "bo"), ("c3", "cy"), ("c4", "di")],
-            raw_orders=[(f"o{number}", f"c{number}", "delivered", f"2024-1-{number}") for number in (1, 2, 3, 4)],
+            raw_customers=[("c1", "ann"), ("c2", "bo"), ("c3", "cy"), ("c4", "di"), ("house", "shop")],
+            raw_orders=[(f"o{n}", f"c{n}", "delivered", f"2024-1-{n}") for n in (1, 2, 3, 4)] + house_orders,
             customer_updates=[(1, now, now, "c1", "bo"), (2, now, now, "c3", "cy", 99, "moved")],
-            order_updates=[(1, now, now, "o5", "c4", "created", "2024-7-1")],
+            order_updates=[
+                (1, now, now, "o5", "c4", "created", "2024-7-1"),
+                (2, now, now, "new", "house", "delivered", "2024-7-1"),
+                (3, now, now, "h29", "house", "canceled", "2024-3-29"),
+            ],
         ),
     )
     job = CurrentRetention(layer)
     job.build(tables.orders, tables.customers)
     job.apply(0, tables.order_updates, tables.customer_updates)
     newest = layer.snapshot().tables["customer_retention"].parts[-1]
-    written = spark.read.parquet((layer.location / newest.folder).path)
-    assert set(rows_of(written.select("customer_unique_id"))) == {("ann",), ("bo",)}
+    written = strained_spark.read.parquet((layer.location / newest.folder).path)
+    assert set(rows_of(written.select("order_id"))) == {("o1",), ("o2",), ("h29",), ("h30",), ("new",)}
     assert_same_table(job.read().toArrow(), expected_for("incremental_customer_retention", tables.folder))
+
+
+def test_a_resumed_stream_sees_orders_that_were_stored_meanwhile(spark, layer, tmp_path):
+    paid = [("early", 1, None, 1, Decimal(1)), ("late", 1, None, 1, Decimal(2))]
+    stream = SourceTables(spark, write_tables(tmp_path / "payments", raw_payments=paid))
+    replay = Replay(stream.payments, F.expr("int(order_id = 'late')"))
+    for number, order_id in enumerate(["early", "late"]):
+        folder = write_tables(tmp_path / order_id, raw_orders=[(order_id, None, "delivered", "2024-1-1")])
+        replay.release(number)
+        payments.daily_revenue(replay.stream(), SourceTables(spark, folder).orders, Sink(layer)).awaitTermination()
+    assert rows_of(layer.read("daily_revenue").select("daily_revenue")) == [(3,)]
+    assert len(layer.snapshot().tables) == 2

@@ -3,6 +3,9 @@
 Each class keeps its tables in one layer and commits a batch's changes to all of them together with
 the batch's number. A batch that is stopped changes nothing, and one that is replayed is skipped.
 Numbers must rise from batch to batch, until ``build`` starts over from the raw tables.
+
+Every table is clustered by the column that batches look it up by, and the rows that a batch touches
+are read from it once. So a small batch reads and writes a small share of a large table.
 """
 
 from dataclasses import dataclass
@@ -11,17 +14,24 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.changes.merging import Change, append_unseen, unversioned, upsert_latest
-from tillhouse.operators.joins import lookup
-from tillhouse.plans.marts import customer_retention, delivered
-from tillhouse.plans.staging import parse_orders
-from tillhouse.schemas import CUSTOMERS, DATE, LONG, ORDERS, PERSON, TOTAL, schema
+from tillhouse.changes.renumbering import deliveries, renumber, whole_mart
+from tillhouse.schemas import CUSTOMERS, DATE, LONG, MARTS, ORDERS, PERSON, TOTAL, Dataset, schema
 from tillhouse.session import side_by_side
+from tillhouse.sources.catalog import Views
 from tillhouse.sources.layer import Layer, Transaction
 from tillhouse.sources.scratch import materialize, temporary_tables
 
 # The revenue mart, with the two counts that let a payment be taken back out of it.
 REVENUE_TOTALS = schema(order_date=DATE, daily_revenue=TOTAL, payment_count=LONG, amount_count=LONG)
 
+_CLUSTERING = {
+    "orders": "order_id",
+    "payments": "order_id",
+    "customers": "customer_id",
+    "deliveries": "customer_id",
+    "customer_retention": PERSON,
+}
+
 
 @dataclass(frozen=True)
 class CurrentOrders:
@@ -30,16 +40,17 @@ class CurrentOrders:
     layer: Layer
 
     def build(self, raw_orders: DataFrame) -> None:
-        self.layer.start_over({"orders": unversioned(raw_orders)})
+        self.layer.start_over({"orders": unversioned(raw_orders)}, _CLUSTERING)
 
     def apply(self, batch: int, order_updates: DataFrame) -> bool:
         """Apply a batch, unless it is applied already. Updates without an order id go to ``set_aside``."""
 
         def work(changes: Transaction) -> None:
-            changes.create("set_aside", order_updates.schema)
+            changes.create("set_aside", order_updates.schema, cluster_by="update_id")
+            keyless = order_updates.where("order_id IS NULL")
             side_by_side(
-                lambda: upsert_latest(changes, ORDERS, order_updates),
-                lambda: append_unseen(changes, "set_aside", order_updates.where("order_id IS NULL")),
+                lambda: upsert_latest(changes, ORDERS, order_updates, changes.read("orders", order_updates.select("order_id"))),
+                lambda: append_unseen(changes, "set_aside", keyless, changes.read("set_aside", keyless.select("update_id"))),
             )
 
         return self.layer.apply_once(batch, work)
@@ -55,13 +66,7 @@ class CurrentRevenue:
     layer: Layer
 
     def build(self, raw_orders: DataFrame, raw_payments: DataFrame) -> None:
-        self.layer.start_over(
-            {
-                "orders": unversioned(raw_orders),
-                "payments": raw_payments.withColumn("update_id", F.lit(None).cast(LONG)),
-                "daily_revenue": revenue_totals(raw_orders, raw_payments),
-            }
-        )
+        self.layer.start_over(_revenue_tables(raw_orders, raw_payments), _CLUSTERING)
 
     def apply(self, batch: int, order_updates: DataFrame, payment_updates: DataFrame) -> bool:
         """Apply a batch, unless it is applied already.
@@ -71,21 +76,12 @@ class CurrentRevenue:
         """
 
         def work(changes: Transaction) -> None:
-            orders, payments = changes.read("orders"), changes.read("payments")
-            changed, added = side_by_side(
-                lambda: upsert_latest(changes, ORDERS, order_updates).after,
-                lambda: append_unseen(changes, "payments", payment_updates),
-            )
-            touched = changed.select("order_id").union(added.select("order_id")).distinct()
-            before = revenue_totals(orders, payments, only=touched)
-            after = revenue_totals(changes.read("orders"), changes.read("payments"), only=touched)
-            taken_back = before.select("order_date", *(-F.col(name) for name in REVENUE_TOTALS.names[1:]))
-            add_revenue(changes, after.union(taken_back))
+            _restate_revenue(changes, *_merge_sales(changes, order_updates, payment_updates))
 
         return self.layer.apply_once(batch, work)
 
     def read(self) -> DataFrame:
-        return self.layer.read("daily_revenue").select("order_date", "daily_revenue")
+        return self.layer.read("daily_revenue").select(*MARTS["daily_revenue"].names)
 
 
 @dataclass(frozen=True)
@@ -96,46 +92,64 @@ class CurrentRetention:
 
     def build(self, raw_orders: DataFrame, raw_customers: DataFrame) -> None:
         with temporary_tables():
-            self.layer.start_over(
-                {
-                    "orders": unversioned(raw_orders),
-                    "customers": unversioned(raw_customers),
-                    "customer_retention": customer_retention(parse_orders(raw_orders), raw_customers),
-                }
-            )
+            self.layer.start_over(_retention_tables(raw_orders, raw_customers), _CLUSTERING)
 
     def apply(self, batch: int, order_updates: DataFrame, customer_updates: DataFrame) -> bool:
-        """Apply a batch, unless it is applied already. Only the persons it affects are numbered again."""
+        """Apply a batch, unless it is applied already. Affected persons are numbered from their first change on."""
 
         def work(changes: Transaction) -> None:
-            order_change, account_change = side_by_side(
-                lambda: upsert_latest(changes, ORDERS, order_updates),
-                lambda: upsert_latest(changes, CUSTOMERS, customer_updates),
+            orders, accounts = side_by_side(
+                lambda: _merge(changes, ORDERS, order_updates), lambda: _merge(changes, CUSTOMERS, customer_updates)
             )
-            customers = changes.read("customers").select("customer_id", PERSON)
-            persons = materialize(_affected_persons(order_change, account_change, customers))
-            accounts = materialize(lookup(customers, persons, [PERSON], "semi"))
-            rows = customer_retention(parse_orders(changes.read("orders")), accounts)
-            changes.upsert("customer_retention", rows, [PERSON], remove=persons)
+            renumber(changes, orders, accounts)
 
         return self.layer.apply_once(batch, work)
 
     def read(self) -> DataFrame:
-        return self.layer.read("customer_retention")
+        return self.layer.read("customer_retention").select(*MARTS["customer_retention"].names)
+
+
+@dataclass(frozen=True)
+class CurrentMarts:
+    """Both marts under all three feeds, changed in one commit."""
+
+    layer: Layer
+
+    def register(self, schema_name: str = "marts") -> None:
+        """Show both marts in the catalog, and keep the names current through every later build and batch."""
+        Views(self.layer, schema_name, MARTS)
+
+    def build(self, raw_customers: DataFrame, raw_orders: DataFrame, raw_payments: DataFrame) -> None:
+        with temporary_tables():
+            tables = _revenue_tables(raw_orders, raw_payments) | _retention_tables(raw_orders, raw_customers)
+            self.layer.start_over(tables, _CLUSTERING)
+
+    def apply(self, batch: int, customer_updates: DataFrame, order_updates: DataFrame, payment_updates: DataFrame) -> bool:
+        """Apply a batch, unless it is applied already."""
+
+        def work(changes: Transaction) -> None:
+            (change, orders, payments), accounts = side_by_side(
+                lambda: _merge_sales(changes, order_updates, payment_updates),
+                lambda: _merge(changes, CUSTOMERS, customer_updates),
+            )
+            side_by_side(lambda: _restate_revenue(changes, change, orders, payments), lambda: renumber(changes, change, accounts))
+
+        return self.layer.apply_once(batch, work)
 
 
-def revenue_totals(raw_orders: DataFrame, payments: DataFrame, only: DataFrame | None = None) -> DataFrame:
-    """Revenue by purchase date in the form of ``REVENUE_TOTALS``, from all orders or ``only`` from some order ids."""
+def order_dates(raw_orders: DataFrame) -> DataFrame:
+    """The delivered orders, each with the date that its payments count for."""
+    return deliveries(raw_orders).select("order_id", F.to_date("order_purchase_timestamp").alias("order_date"))
+
+
+def revenue_totals(dated_orders: DataFrame, payments: DataFrame) -> DataFrame:
+    """Revenue by purchase date in the form of ``REVENUE_TOTALS``, from :func:`order_dates` and payments."""
     paid = payments.groupBy("order_id").agg(
         F.sum("payment_value").alias("daily_revenue"),
         F.count("*").alias("payment_count"),
         F.count("payment_value").alias("amount_count"),
     )
-    dated = delivered(parse_orders(raw_orders)).withColumn("order_date", F.to_date("order_purchase_timestamp"))
-    if only is not None:
-        # Spark moves this below the sum of payments if the ids are few enough to broadcast.
-        dated, paid = (rows.join(only, "order_id", "semi") for rows in (dated, paid))
-    return _sum_by_date(dated.join(paid, "order_id"))
+    return _sum_by_date(dated_orders.join(paid, "order_id"))
 
 
 def add_revenue(changes: Transaction, difference: DataFrame) -> None:
@@ -147,17 +161,53 @@ def add_revenue(changes: Transaction, difference: DataFrame) -> None:
     changes.replace("daily_revenue", totals.where("payment_count > 0"))
 
 
+def _revenue_tables(raw_orders: DataFrame, raw_payments: DataFrame) -> dict[str, DataFrame]:
+    return {
+        "orders": unversioned(raw_orders),
+        "payments": raw_payments.withColumn("update_id", F.lit(None).cast(LONG)),
+        "daily_revenue": revenue_totals(order_dates(raw_orders), raw_payments),
+    }
+
+
+def _retention_tables(raw_orders: DataFrame, raw_customers: DataFrame) -> dict[str, DataFrame]:
+    return {
+        "orders": unversioned(raw_orders),
+        "customers": unversioned(raw_customers),
+        "deliveries": deliveries(raw_orders),
+        "customer_retention": whole_mart(raw_orders, raw_customers),
+    }
+
+
+def _merge(changes: Transaction, dataset: Dataset, updates: DataFrame) -> Change:
+    return upsert_latest(changes, dataset, updates, materialize(changes.read(dataset.name, updates.select(dataset.key))))
+
+
+def _merge_sales(changes: Transaction, order_updates: DataFrame, payment_updates: DataFrame) -> tuple[Change, DataFrame, Change]:
+    """Merge both feeds. Returns the change of the orders, and the touched orders before it and their payments around it."""
+    touched = order_updates.select("order_id").dropna().union(payment_updates.select("order_id"))
+
+    def merge_orders() -> tuple[Change, DataFrame]:
+        stored = materialize(changes.read("orders", touched))
+        return upsert_latest(changes, ORDERS, order_updates, stored), stored
+
+    def merge_payments() -> Change:
+        # Copies of an update name the same order, so they are among these.
+        stored = materialize(changes.read("payments", touched))
+        return Change(stored, stored.unionByName(append_unseen(changes, "payments", payment_updates, stored)))
+
+    (change, orders), payments = side_by_side(merge_orders, merge_payments)
+    return change, orders, payments
+
+
+def _restate_revenue(changes: Transaction, change: Change, orders: DataFrame, payments: Change) -> None:
+    current = orders.join(change.after.select("order_id"), "order_id", "anti").unionByName(change.after)
+    before, after = revenue_totals(order_dates(orders), payments.before), revenue_totals(order_dates(current), payments.after)
+    add_revenue(changes, after.union(before.select("order_date", *(-F.col(name) for name in REVENUE_TOTALS.names[1:]))))
+
+
 def _sum_by_date(totals: DataFrame) -> DataFrame:
     return totals.groupBy("order_date").agg(
         F.expr("IF(sum(amount_count) > 0, sum(daily_revenue), NULL)").cast(TOTAL).alias("daily_revenue"),
         F.sum("payment_count").alias("payment_count"),
         F.sum("amount_count").alias("amount_count"),
     )
-
-
-def _affected_persons(orders: Change, accounts: Change, customers: DataFrame) -> DataFrame:
-    """The persons who gained or lost an account, or whose accounts gained, lost or redated a delivered order."""
-    deliveries = Change(delivered(orders.before), delivered(orders.after))
-    ordering = deliveries.differences("order_id", "customer_id", "order_purchase_timestamp").select("customer_id")
-    through_orders = customers.join(ordering.distinct(), "customer_id", "semi").select(PERSON)
-    return through_orders.union(accounts.differences("customer_id", PERSON).select(PERSON)).distinct()

@@ -17,9 +17,11 @@ class Change:
     after: DataFrame
 
     def differences(self, *columns: str) -> DataFrame:
-        """The combinations of ``columns``, which include the key, that are on only one side."""
-        both = self.before.select(*columns).union(self.after.select(*columns))
-        return both.groupBy(*columns).count().where("count = 1").drop("count")
+        """The combinations of ``columns``, which include the key, that are on only one side, with ``is_new``."""
+        sides = (self.before, False), (self.after, True)
+        before, after = (rows.select(*columns, F.lit(is_new).alias("is_new")) for rows, is_new in sides)
+        both = before.union(after).groupBy(*columns).agg(F.count("*").alias("sides"), F.max("is_new").alias("is_new"))
+        return both.where("sides = 1").drop("sides")
 
 
 def unversioned(raw_rows: DataFrame) -> DataFrame:
@@ -27,30 +29,29 @@ def unversioned(raw_rows: DataFrame) -> DataFrame:
     return raw_rows.withColumns({"last_update_id": F.lit(None).cast(LONG), "last_changed_at": F.lit(None).cast(TIME)})
 
 
-def upsert_latest(changes: Transaction, dataset: Dataset, updates: DataFrame) -> Change:
-    """Bring the dataset's stored table up to each key's latest update. Updates without a key are ignored.
+def upsert_latest(changes: Transaction, dataset: Dataset, updates: DataFrame, stored: DataFrame) -> Change:
+    """Bring the dataset's table up to each key's latest update. Updates without a key are ignored.
 
-    The stored table is only probed for the batch's keys, and only rows that change are written.
+    ``stored`` holds at least the table's rows with the batch's keys. Only rows that change are written.
     """
-    key, stored = dataset.key, changes.read(dataset.name)
+    key = dataset.key
     version = F.struct(
         F.col("changed_at").alias("last_changed_at"),
         F.col("update_id").alias("last_update_id"),
         *(column for column in dataset.columns if column != key),
     )
     latest = updates.where(F.isnotnull(key)).groupBy(key).agg(F.max(version).alias("version")).select(key, "version.*")
-    applied = (
-        stored.where("last_update_id IS NOT NULL")
-        .join(latest.select(key), key, "semi")
-        .select(key, F.struct("last_changed_at", "last_update_id").alias("applied"))
-    )
+    applied = stored.where("last_update_id IS NOT NULL")
+    applied = applied.select(key, F.struct("last_changed_at", "last_update_id").alias("applied"))
     is_newer = "applied IS NULL OR struct(last_changed_at, last_update_id) > applied"
     after = changes.upsert(dataset.name, latest.join(applied, key, "left").where(is_newer), [key])
-    return Change(stored.join(after.select(key), key, "semi"), after)
+    return Change(stored.join(after.select(key), key, "semi").select(*after.columns), after)
+
 
+def append_unseen(changes: Transaction, name: str, updates: DataFrame, stored: DataFrame) -> DataFrame:
+    """Add the updates whose ``update_id`` the table lacks, once each, and return them.
 
-def append_unseen(changes: Transaction, name: str, updates: DataFrame) -> DataFrame:
-    """Add the updates whose ``update_id`` the stored table lacks, once each, and return them."""
-    stored = changes.read(name)
-    seen = stored.select("update_id").join(updates.select("update_id").distinct(), "update_id", "semi")
+    ``stored`` holds at least the table's rows that can be copies of the updates.
+    """
+    seen = stored.select("update_id").dropna()
     return changes.append(name, updates.select(*stored.columns).distinct().join(seen, "update_id", "anti"))

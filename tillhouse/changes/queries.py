@@ -3,19 +3,37 @@
 The incremental jobs start from the raw tables and replay the feeds in several batches, in order of arrival.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.changes import history
 from tillhouse.changes.identities import identity_groups, with_canonical_persons
-from tillhouse.changes.incremental import CurrentOrders, CurrentRetention, CurrentRevenue
+from tillhouse.changes.incremental import CurrentMarts, CurrentOrders, CurrentRetention, CurrentRevenue
 from tillhouse.metrics import cohorts, facts
 from tillhouse.plans.staging import parse_orders
 from tillhouse.session import side_by_side
+from tillhouse.sources.frames import small_frame
 from tillhouse.sources.layer import Layer
 from tillhouse.sources.replay import BATCHES, Replay
 from tillhouse.sources.scratch import new_folder
 from tillhouse.sources.tables import SourceTables
 
+# What a dashboard asks, knowing only the names of the two marts.
+_MONTHLY_FIGURES = """
+    SELECT trunc(date, 'month') AS purchase_month,
+           count_if(is_revenue) AS revenue_days,
+           CAST(coalesce(sum(daily_revenue), 0) AS DECIMAL(20,2)) AS revenue,
+           count(order_seq_num) AS order_count,
+           count_if(order_seq_num > 1) AS repeat_orders,
+           coalesce(sum(days_since_prev_order), 0) AS gap_days_total
+    FROM (
+        SELECT order_date, true, daily_revenue, NULL, NULL FROM {marts}.daily_revenue
+        UNION ALL
+        SELECT purchase_date, false, NULL, order_seq_num, days_since_prev_order FROM {marts}.customer_retention
+    ) AS both_marts(date, is_revenue, daily_revenue, order_seq_num, days_since_prev_order)
+    GROUP BY ALL"""
+
 
 def merge_order_updates(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """The raw orders with every order at its latest version, upserted batch by batch."""
@@ -37,6 +55,25 @@ def incremental_customer_retention(spark: SparkSession, data_dir: str, batches:
     return _keep_current(CurrentRetention, [tables.orders, tables.customers], feeds, batches)
 
 
+def query_marts_by_name(spark: SparkSession, data_dir: str, marts: str | None = None) -> DataFrame:
+    """The monthly figures that a dashboard reads from the marts by name, after the build and each day's updates.
+
+    ``marts`` names the schema. By default it is a new one, so that a real warehouse's names are left alone.
+    """
+    tables, marts = SourceTables(spark, data_dir), marts or f"marts_{uuid.uuid4().hex}"
+    job = CurrentMarts(Layer(new_folder(spark, "current")))
+    job.register(marts)
+    job.build(tables.customers, tables.orders, tables.payments)
+    days, feeds = Replay.by_day([tables.customer_updates, tables.order_updates, tables.payment_updates])
+    readings = []
+    for number, day in enumerate([None, *days]):
+        if day:
+            job.apply(number, *(feed.batch(number - 1) for feed in feeds))
+        monthly = spark.sql(_MONTHLY_FIGURES.format(marts=marts))
+        readings += [(day, *month) for month in monthly.collect()]
+    return small_frame(spark, readings, f"as_of_date date, {monthly.schema.toDDL()}".replace(" NOT NULL", ""))
+
+
 def customer_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every version of each account's person and address with its period, and return them."""
     tables = SourceTables(spark, data_dir)

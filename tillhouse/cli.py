@@ -1,6 +1,7 @@
 """The command line: ``python -m tillhouse <command>``."""
 
 import argparse
+import datetime
 import inspect
 import logging
 import os
@@ -8,9 +9,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from tillhouse.plans.erasure import erase
 from tillhouse.plans.loading import DEFAULT_FILE_NAMES
 from tillhouse.plans.refresh import SUCCEEDED, refresh
 from tillhouse.queries import all_queries
+from tillhouse.schemas import PERSON
 from tillhouse.session import build_session
 from tillhouse.sources.database import Database
 from tillhouse.sources.warehouse import Warehouse
@@ -30,9 +33,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
 def _refresh(options: argparse.Namespace) -> int:
     warehouse = _warehouse(options)
     file_names = {name: getattr(options, f"{name}_file") for name in DEFAULT_FILE_NAMES}
-    report = refresh(warehouse, options.folder, file_names, options.drop_status, options.retries, options.retry_delay)
     if options.register is not None:
         warehouse.register(options.register)
+    report = refresh(
+        warehouse, options.folder, file_names, options.drop_status, options.retries, options.retry_delay, options.date
+    )
     for load in report.loads:
         print(f"{load.dataset}: {load.outcome}" + ("" if load.rows is None else f", {load.rows} rows"))
     print(report.outcome + (f": {report.reason}" if report.reason else ""))
@@ -59,9 +64,19 @@ def _export(options: argparse.Namespace) -> None:
         print(f"{prefix}{name}: {database.replace_rows(prefix + name, stored.read(name))} rows")
 
 
+def _erase(options: argparse.Namespace) -> int:
+    warehouse = _warehouse(options)
+    erasure = erase(warehouse, warehouse.spark.read.text(options.persons).toDF(PERSON))
+    for name, deleted, changed, left in erasure.tables:
+        print(f"{name}: {deleted} rows deleted, {changed} changed, {left} left")
+    for folder in erasure.folders_to_delete:
+        print(f"still to delete: {folder}")
+    return 1 if erasure.folders_to_delete else 0
+
+
 def _unused(options: argparse.Namespace) -> None:
     for layer in _warehouse(options).layers.values():
-        for folder in layer.unused_folders():
+        for folder in layer.unused_folders(options.keep):
             print(folder)
 
 
@@ -103,6 +118,7 @@ def _parser() -> argparse.ArgumentParser:
     daily.add_argument("--drop-status", action="append", default=[], help="leave such orders out of staging")
     daily.add_argument("--retries", type=int, default=1, help="further attempts at a failed step; default: 1")
     daily.add_argument("--retry-delay", type=float, default=120, metavar="SECONDS", help="default: 120")
+    daily.add_argument("--date", type=datetime.date.fromisoformat, help="log the marts' changes under this date")
     daily.add_argument("--register", nargs="?", const="", metavar="PREFIX", help="show the tables in Spark's catalog")
 
     query = command("query", _query, "run one of the listed queries", result)
@@ -117,6 +133,10 @@ def _parser() -> argparse.ArgumentParser:
     export.add_argument("--layer", choices=["raw", "staging", "marts"], default="raw")
     export.add_argument("--prefix", help="put before each table's name, such as 'raw.'; default: the layer and '_'")
 
-    command("unused", _unused, "print the folders that no table uses any more", stored)
+    erasure = command("erase", _erase, "erase persons from every layer; fails while old folders remain", stored)
+    erasure.add_argument("persons", help="a text file with one person id on each line")
+
+    unused = command("unused", _unused, "print the folders that no table uses any more", stored)
+    unused.add_argument("--keep", type=int, default=1, help="versions of each table that count as used; default: 1")
     command("list", _list, "print the queries")
     return parser

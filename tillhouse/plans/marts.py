@@ -1,5 +1,6 @@
 """From staging to the two marts: daily revenue and customer retention."""
 
+import datetime
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -8,6 +9,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.times import month_start
 from tillhouse.operators.joins import salted_join
 from tillhouse.operators.ordered import OrderedGroups, min_before, previous, row_number
+from tillhouse.plans.mart_changes import record_changes
 from tillhouse.schemas import DELIVERED, PERSON, TOTAL
 from tillhouse.session import side_by_side
 from tillhouse.sources.scratch import materialize
@@ -69,12 +71,17 @@ def customer_retention(orders: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
-def rebuild_marts(warehouse: Warehouse) -> None:
-    """Replace both marts from the stored staging tables, together or not at all."""
-    staged = warehouse.staging.snapshot()
+def rebuild_marts(warehouse: Warehouse, run_date: datetime.date | None = None) -> None:
+    """Replace both marts from the stored staging tables, together or not at all.
+
+    Given a ``run_date``, what changes in them is logged under that date in the same commit.
+    """
+    staged, before = warehouse.staging.snapshot(), warehouse.marts.snapshot()
     orders = staged.read("orders")
     with warehouse.marts.transaction() as changes:
         side_by_side(
             lambda: changes.replace("daily_revenue", daily_revenue(orders, staged.read("payments"))),
             lambda: changes.replace("customer_retention", customer_retention(orders, staged.read("customers"))),
         )
+        if run_date:
+            record_changes(before, changes, run_date)

@@ -10,16 +10,19 @@ from functools import cache, partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.times import try_parse_time
 from tillhouse.plans import marts, staging, summaries
+from tillhouse.plans.erasure import erase
 from tillhouse.plans.loading import load_folder
+from tillhouse.plans.mart_changes import CHANGE_LOG, CHANGES
 from tillhouse.plans.recovery import refresh_with_stops
 from tillhouse.plans.refresh import refresh
-from tillhouse.schemas import CUSTOMERS, DATASETS, MARTS, ORDERS, PAYMENTS, Dataset
+from tillhouse.schemas import CUSTOMERS, DATASETS, MARTS, ORDERS, PAYMENTS, PERSON, Dataset
 from tillhouse.session import side_by_side
 from tillhouse.sources.archive import Delivery, restore_deliveries
 from tillhouse.sources.database import Database
 from tillhouse.sources.frames import small_frame
-from tillhouse.sources.scratch import new_folder
+from tillhouse.sources.scratch import materialize, new_folder, temporary_tables
 from tillhouse.sources.tables import SourceTables
 from tillhouse.sources.warehouse import Warehouse
 
@@ -129,6 +132,44 @@ def daily_refresh_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     return mart.orderBy(F.asc_nulls_last("order_date"))
 
 
+def refresh_mart_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mart rows that the daily job added, changed or removed on each archived day."""
+    warehouse = Warehouse.temporary(spark)
+    for delivery in _deliveries(spark, data_dir, vary_line_ends=True):
+        refresh(warehouse, delivery.folder, delivery.file_names, retries=0, run_date=delivery.date)
+    built = warehouse.marts.snapshot()
+    return built.read(CHANGE_LOG) if built.tables else small_frame(spark, [], CHANGES)
+
+
+def free_replaced_tables(spark: SparkSession, data_dir: str, keep_versions: int = 2) -> DataFrame:
+    """Run the daily job on each archived day, freeing old versions, and say when each version came and went."""
+    warehouse, published, freed = Warehouse.temporary(spark), {}, {}
+    for delivery in _deliveries(spark, data_dir):
+        refresh(warehouse, delivery.folder, delivery.file_names, retries=0, keep_versions=keep_versions)
+        for name, folder, rows in summaries.current_versions(warehouse):
+            published.setdefault(folder, (name, delivery.date, rows))
+        freed |= {folder: delivery.date for folder in published if folder not in freed and not folder.exists()}
+    rows = [
+        (*version, freed.get(folder), spark.read.parquet(folder.path).count() if folder.exists() else 0)
+        for folder, version in published.items()
+    ]
+    return small_frame(spark, rows, "table_name string, published_on date, row_count long, freed_on date, rows_left long")
+
+
+def erase_persons(spark: SparkSession, data_dir: str, inactive_since: str = "2022-07-01") -> DataFrame:
+    """Build a warehouse, erase the persons who last ordered before ``inactive_since``, and count what changed."""
+    tables, warehouse = SourceTables(spark, data_dir), Warehouse.temporary(spark)
+    with warehouse.raw.transaction() as changes:
+        changes.replace_all(tables.raw)
+    staging.rebuild_staging(tables.raw, warehouse.staging, strict=False)
+    marts.rebuild_marts(warehouse)
+    orders = marts.join_accounts(tables.orders, tables.customers, [PERSON])
+    latest = orders.groupBy(PERSON).agg(F.max(try_parse_time("order_purchase_timestamp")).alias("latest"))
+    with temporary_tables():
+        erasure = erase(warehouse, materialize(latest.where(F.to_date("latest") < inactive_since)))
+    return small_frame(spark, erasure.tables, "table_name string, rows_deleted long, rows_changed long, rows_left long")
+
+
 def load_raw_to_database(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
     """Export the raw tables twice, to show that an export replaces, and give checksums of what the database holds.
 
@@ -141,9 +182,11 @@ def load_raw_to_database(spark: SparkSession, data_dir: str, database: Database
     return summaries.column_checksums({name: database.read(name, rows.columns[0]) for name, rows in tables.items()})
 
 
-def _deliveries(spark: SparkSession, data_dir: str, datasets: Sequence[Dataset] = DATASETS) -> list[Delivery]:
-    tables = SourceTables(spark, data_dir)
-    return restore_deliveries(tables.csv_files, tables.csv_records, new_folder(spark, "deliveries"), datasets)
+def _deliveries(
+    spark: SparkSession, data_dir: str, datasets: Sequence[Dataset] = DATASETS, vary_line_ends: bool = False
+) -> list[Delivery]:
+    tables, target = SourceTables(spark, data_dir), new_folder(spark, "deliveries")
+    return restore_deliveries(tables.csv_files, tables.csv_records, target, datasets, vary_line_ends)
 
 
 def _load_every_file(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:

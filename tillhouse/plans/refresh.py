@@ -1,5 +1,6 @@
 """The whole daily job, from a folder of CSV files to the marts."""
 
+import datetime
 import logging
 import time
 from collections.abc import Callable, Mapping, Sequence
@@ -24,6 +25,8 @@ class RefreshReport:
     outcome: str = SUCCEEDED
     reason: str | None = None
     loads: list[LoadResult] = field(default_factory=list)
+    # Due to be freed, but written by an earlier process.
+    folders_to_delete: list[str] = field(default_factory=list)
 
 
 def refresh(
@@ -33,12 +36,17 @@ def refresh(
     cancelled: Sequence[str] = (),
     retries: int = 1,
     retry_delay: float = 0,
+    run_date: datetime.date | None = None,
+    keep_versions: int | None = None,
 ) -> RefreshReport:
     """Initialise, load, stage and build the marts, stopping at the first step that fails.
 
     A failed step is tried ``retries`` more times, ``retry_delay`` seconds apart. If the data is at
     fault, the report says so; any other error is raised. Every step is all or nothing and depends
     only on the files and the stored tables, so a stopped run is repaired by running it again.
+
+    Given a ``run_date``, the changes to the marts are logged in ``marts.mart_changes``. Given
+    ``keep_versions``, older versions of each table are freed at the end, also of a failed run.
     """
     report = RefreshReport()
 
@@ -51,7 +59,10 @@ def refresh(
         raw = warehouse.raw.snapshot()
         rebuild_staging({name: raw.read(name) for name in RAW}, warehouse.staging, cancelled)
 
-    steps = {"init": warehouse.initialise, "load": load, "staging": stage, "marts": lambda: rebuild_marts(warehouse)}
+    def build_marts() -> None:
+        rebuild_marts(warehouse, run_date)
+
+    steps = {"init": warehouse.initialise, "load": load, "staging": stage, "marts": build_marts}
     for name, step in steps.items():
         try:
             _retry(name, step, retries, retry_delay)
@@ -59,6 +70,8 @@ def refresh(
             logger.error("The %s step failed: %s", name, error)
             report.outcome, report.reason = f"{name}_failed", str(error)
             break
+    if keep_versions is not None:
+        report.folders_to_delete = warehouse.free(keep_versions)
     return report
 
 

@@ -1,6 +1,7 @@
 """From the raw layer to staging: the columns that the marts need, typed and without duplicates."""
 
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -20,9 +21,9 @@ def stage_customers(customers: DataFrame) -> DataFrame:
     return customers.select(*STAGING["customers"].names).distinct()
 
 
-def stage_orders(orders: DataFrame) -> DataFrame:
-    """Each distinct order that has a status, cancelled or not. An unreadable purchase time fails the job."""
-    return parse_orders(orders, strict=True).distinct()
+def stage_orders(orders: DataFrame, strict: bool = True) -> DataFrame:
+    """Each distinct order with a status, cancelled or not. If ``strict``, an unreadable purchase time fails the job."""
+    return parse_orders(orders, strict).distinct()
 
 
 def stage_payments(payments: DataFrame) -> DataFrame:
@@ -46,12 +47,14 @@ def drop_cancelled(orders: DataFrame, statuses: Sequence[str] = CANCELLED_STATUS
     return orders.where(~F.col("order_status").isin(list(statuses)))
 
 
-def rebuild_staging(raw: Mapping[str, DataFrame], staging: Layer, cancelled: Sequence[str] = ()) -> None:
+def rebuild_staging(
+    raw: Mapping[str, DataFrame], staging: Layer, cancelled: Sequence[str] = (), strict: bool = True
+) -> None:
     """Replace the staging table of every dataset in ``raw``, together or not at all.
 
     Orders with a status in ``cancelled`` are left out; the marts are the same either way.
     """
-    steps = {"customers": stage_customers, "orders": stage_orders, "payments": stage_payments}
+    steps = {"customers": stage_customers, "orders": partial(stage_orders, strict=strict), "payments": stage_payments}
     staged = {name: steps[name](rows) for name, rows in raw.items()}
     if cancelled and "orders" in staged:
         staged["orders"] = drop_cancelled(staged["orders"], cancelled)

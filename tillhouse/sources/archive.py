@@ -15,6 +15,9 @@ from tillhouse.sources.storage import Location
 
 RECORDS_PER_PART = 500_000
 
+# A longer list of files is not broadcast by force. At three files a day, this is ninety years.
+MAX_BROADCAST_FILES = 100_000
+
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _STRAY_QUOTES = '?""'
 
@@ -36,10 +39,10 @@ def archived_headers(files: DataFrame, datasets: Sequence[Dataset] = DATASETS) -
 def with_file(records: DataFrame, files: DataFrame) -> DataFrame:
     """Add the columns of each record's file; records of other files are dropped.
 
-    There are at most three files a day, however large they get, so they are safe to broadcast. A
-    shuffle would give each file to one task.
+    The files are broadcast, since a shuffle would give each file to one task. Only a list too long for
+    that is left to the optimizer.
     """
-    return records.join(F.broadcast(files), "file_id")
+    return records.join(F.broadcast(files) if files.count() <= MAX_BROADCAST_FILES else files, "file_id")
 
 
 def archived_records(files: DataFrame, records: DataFrame, datasets: Sequence[Dataset] = DATASETS) -> DataFrame:
@@ -49,16 +52,21 @@ def archived_records(files: DataFrame, records: DataFrame, datasets: Sequence[Da
 
 
 def restore_deliveries(
-    files: DataFrame, records: DataFrame, target: Location, datasets: Sequence[Dataset] = DATASETS
+    files: DataFrame,
+    records: DataFrame,
+    target: Location,
+    datasets: Sequence[Dataset] = DATASETS,
+    vary_line_ends: bool = False,
 ) -> list[Delivery]:
     """Write the archived files back as CSV under ``target``, a folder per day. Returns the days, oldest first.
 
     Of several files for one day and dataset the last is restored, as it would have overwritten the others.
+    Lines end in CRLF. With ``vary_line_ends``, the files take turns at LF, CRLF, CR and a mix of the three.
     """
     files = files.groupBy("delivery_date", "dataset").agg(
         F.max("file_id").alias("file_id"), F.max_by("header", "file_id").alias("header")
     )
-    _write_files(_of_datasets(files, datasets).where("header IS NOT NULL"), records, target)
+    _write_files(_of_datasets(files, datasets).where("header IS NOT NULL"), records, target, vary_line_ends)
 
     file_names = {dataset.name: f"dataset={dataset.name}" for dataset in datasets}
     zero_byte = F.collect_set(F.when(F.isnull("header") & F.col("dataset").isin(*file_names), F.col("dataset")))
@@ -71,7 +79,7 @@ def restore_deliveries(
     return deliveries
 
 
-def _write_files(files: DataFrame, records: DataFrame, target: Location) -> None:
+def _write_files(files: DataFrame, records: DataFrame, target: Location, vary_line_ends: bool) -> None:
     """Write all files in one job. A large one becomes several parts, each with the header, so no task gets it whole."""
     sized = files.join(records.groupBy("file_id").count(), "file_id", "left")
     files = materialize(sized.withColumn("parts", F.expr(f"coalesce(count, 0) DIV {RECORDS_PER_PART} + 1")))
@@ -79,16 +87,29 @@ def _write_files(files: DataFrame, records: DataFrame, target: Location) -> None
     place = ["delivery_date", "dataset", "part"]
     headers = files.withColumn("part", F.expr("explode(sequence(0, parts - 1))")).select(
         *place,
+        "file_id",
         F.lit(None).alias("record_id"),
         _kept_faulty(header, csv.is_well_quoted(header) & ~header.startswith(_BYTE_ORDER_MARK)),
     )
     bodies = (
         with_file(records, files.drop("header"))
         .withColumn("part", F.pmod(F.hash("record_id"), "parts"))
-        .select(*place, "record_id", _kept_faulty(record, csv.is_well_quoted(record)))
+        .select(*place, "file_id", "record_id", _kept_faulty(record, csv.is_well_quoted(record)))
     )
-    lines = headers.union(bodies).repartition(*place).sortWithinPartitions(*place, "record_id")
-    lines.drop("record_id").write.partitionBy(*place).text(target.path, lineSep="\r\n")
+
+    def write(lines: DataFrame, line: Column, line_end: str) -> None:
+        in_order = lines.repartition(*place).sortWithinPartitions(*place, "record_id")
+        in_order.select(*place, line).write.mode("append").partitionBy(*place).text(target.path, lineSep=line_end)
+
+    lines = headers.union(bodies)
+    if not vary_line_ends:
+        write(lines, F.col("line"), "\r\n")
+        return
+    # The writer ends all lines alike, so the other endings are put around them.
+    lines = lines.withColumn("style", F.pmod("file_id", F.lit(4))).withColumn("turn", F.pmod("record_id", F.lit(3)))
+    write(lines.where("style < 2"), F.expr(r"line || IF(style = 1, '\r', '')"), "\n")
+    mixed = r"IF(style = 3 AND turn = 1, '\n', '') || line || IF(style = 3 AND turn = 2, '\n', '')"
+    write(lines.where("style >= 2"), F.expr(mixed), "\r")
 
 
 def _of_datasets(files: DataFrame, datasets: Sequence[Dataset]) -> DataFrame:

@@ -4,6 +4,9 @@ Overwriting a Parquet folder destroys the old rows before the new ones are safe.
 to a folder of its own, and a numbered commit file then names the folders that make up each table of
 the layer. Readers look only at the newest commit: they never see a half-written table, a mix of old
 and new tables, or what a stopped job left behind. A layer expects one writer at a time.
+
+Replaced folders stay until they are freed. A process frees only folders that it wrote itself; those of
+earlier processes are listed for whoever runs the warehouse.
 """
 
 import json
@@ -20,6 +23,7 @@ from pyspark.sql.types import BooleanType, StructField, StructType
 from tillhouse.errors import ConcurrentWrite
 from tillhouse.operators.joins import lookup
 from tillhouse.session import side_by_side
+from tillhouse.sources.clustering import PAGE_ROWS, rows_with_keys
 from tillhouse.sources.scratch import temporary_tables
 from tillhouse.sources.storage import Location
 
@@ -27,7 +31,9 @@ from tillhouse.sources.storage import Location
 MAX_PARTS = 12
 
 # Marks a row that only says "this key is gone".
-_REMOVED = "_removed"
+REMOVED = "_removed"
+
+_written_by_this_process: set[str] = set()
 
 
 @dataclass(frozen=True)
@@ -45,14 +51,21 @@ class Table:
     schema: StructType
     parts: tuple[Part, ...] = ()
     key: tuple[str, ...] = ()
+    cluster_by: str | None = None
+
+    @property
+    def stored_rows(self) -> int:
+        """The rows of all parts, replaced ones included."""
+        return sum(part.rows for part in self.parts)
 
     def to_json(self) -> dict:
-        return {"schema": self.schema.jsonValue(), "parts": [asdict(part) for part in self.parts], "key": self.key}
+        parts = [asdict(part) for part in self.parts]
+        return {"schema": self.schema.jsonValue(), "parts": parts, "key": self.key, "cluster_by": self.cluster_by}
 
     @classmethod
     def from_json(cls, value: Mapping) -> "Table":
         parts = tuple(Part(**part) for part in value["parts"])
-        return cls(StructType.fromJson(value["schema"]), parts, tuple(value["key"]))
+        return cls(StructType.fromJson(value["schema"]), parts, tuple(value["key"]), value.get("cluster_by"))
 
 
 @dataclass
@@ -64,17 +77,20 @@ class Snapshot:
     tables: dict[str, Table] = field(default_factory=dict)
     batch: int | None = None
 
-    def read(self, name: str) -> DataFrame:
+    def read(self, name: str, keys: DataFrame | None = None) -> DataFrame:
+        """A table's rows, or only those with one of ``keys`` in the column that the table is clustered by."""
         table = self.tables[name]
+        if keys is not None:
+            return rows_with_keys(self.read(name), keys, table.stored_rows)
         if table.key and len(table.parts) > 1:
-            return self._newest_rows(table, table.parts).where(F.isnull(_REMOVED)).drop(_REMOVED)
+            return self._newest_rows(table, table.parts).where(F.isnull(REMOVED)).drop(REMOVED)
         return self._scan(table.schema, table.parts)
 
     def row_count(self, name: str) -> int:
         table = self.tables[name]
         if table.key and len(table.parts) > 1:
             return self.read(name).count()
-        return sum(part.rows for part in table.parts)
+        return table.stored_rows
 
     def _scan(self, schema: StructType, parts: Sequence[Part]) -> DataFrame:
         spark = self.location.spark
@@ -85,7 +101,7 @@ class Snapshot:
 
     def _newest_rows(self, table: Table, parts: Sequence[Part]) -> DataFrame:
         """The rows of ``parts`` that no later part replaces, removal marks included."""
-        schema = StructType([*table.schema, StructField(_REMOVED, BooleanType())])
+        schema = StructType([*table.schema, StructField(REMOVED, BooleanType())])
         first, *later = (self._scan(schema, [part]).withColumn("_part", F.lit(i)) for i, part in enumerate(parts))
         changes = reduce(DataFrame.union, later)
         newest = changes.groupBy(*table.key).agg(F.max("_part").alias("_newest"))
@@ -99,18 +115,23 @@ class Transaction(Snapshot):
 
     _written: list[Location] = field(default_factory=list)
 
-    def create(self, name: str, schema: StructType) -> None:
+    def create(self, name: str, schema: StructType, cluster_by: str | None = None) -> None:
         """Add an empty table, unless there is one of that name."""
-        self.tables.setdefault(name, Table(schema.toNullable()))
+        self.tables.setdefault(name, Table(schema.toNullable(), cluster_by=cluster_by))
 
-    def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    def replace(
+        self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), cluster_by: str | None = None
+    ) -> DataFrame:
         """Make ``rows`` the whole content of a table, and return them as stored."""
-        self.tables[name] = Table(rows.schema.toNullable(), (self._write(name, rows, partition_by),))
+        table = self.tables[name] = Table(rows.schema.toNullable(), cluster_by=cluster_by)
+        part = self._write(name, rows.repartitionByRange(cluster_by) if cluster_by else rows, partition_by)
+        self.tables[name] = replace(table, parts=(part,))
         return self.read(name)
 
-    def replace_all(self, tables: Mapping[str, DataFrame]) -> None:
+    def replace_all(self, tables: Mapping[str, DataFrame], cluster_by: Mapping[str, str] | None = None) -> None:
         """Replace several tables, writing them side by side."""
-        side_by_side(*(partial(self.replace, name, rows) for name, rows in tables.items()))
+        columns = cluster_by or {}
+        side_by_side(*(partial(self.replace, name, rows, cluster_by=columns.get(name)) for name, rows in tables.items()))
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add ``rows`` to a table, and return them as stored."""
@@ -125,11 +146,11 @@ class Transaction(Snapshot):
         """
         self.create(name, rows.schema)
         table = replace(self.tables[name], key=tuple(key))
-        changes = self._conform(name, rows).withColumn(_REMOVED, F.lit(None).cast("boolean"))
+        changes = self._conform(name, rows).withColumn(REMOVED, F.lit(None).cast("boolean"))
         if remove is not None and table.parts:
-            marks = remove.select(*key, F.lit(True).alias(_REMOVED))
+            marks = remove.select(*key, F.lit(True).alias(REMOVED))
             changes = changes.unionByName(marks, allowMissingColumns=True)
-        return self._add(name, table, changes).where(F.isnull(_REMOVED)).drop(_REMOVED)
+        return self._add(name, table, changes).where(F.isnull(REMOVED)).drop(REMOVED)
 
     def discard(self) -> None:
         """Delete the folders that this transaction wrote."""
@@ -144,9 +165,12 @@ class Transaction(Snapshot):
     def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> Part:
         folder = f"{name}/{uuid.uuid4().hex}"
         self._written.append(self.location / folder)
-        written = Observation()
-        counted = rows.observe(written, F.expr("count(*) AS rows"))
-        counted.write.parquet((self.location / folder).path, partitionBy=list(partition_by) or None)
+        _written_by_this_process.add((self.location / folder).path)
+        written, cluster_by = Observation(), self.tables[name].cluster_by
+        writer = (rows.sortWithinPartitions(cluster_by) if cluster_by else rows).observe(written, F.expr("count(*) AS rows")).write
+        if cluster_by:
+            writer = writer.option("parquet.page.row.count.limit", PAGE_ROWS)
+        writer.parquet((self.location / folder).path, partitionBy=list(partition_by) or None)
         return Part(folder, written.get["rows"])
 
     def _add(self, name: str, table: Table, rows: DataFrame) -> DataFrame:
@@ -165,8 +189,9 @@ class Transaction(Snapshot):
         start = next(outgrown, len(parts) - 2)
         rows = self._newest_rows(table, parts[start:]) if table.key else self._scan(table.schema, parts[start:])
         if table.key and start == 0:
-            rows = rows.where(F.isnull(_REMOVED))
-        return (*parts[:start], self._write(name, rows.hint("rebalance")))
+            rows = rows.where(F.isnull(REMOVED))
+        rows = rows.repartitionByRange(table.cluster_by) if table.cluster_by else rows.hint("rebalance")
+        return (*parts[:start], self._write(name, rows))
 
 
 class Layer:
@@ -176,6 +201,7 @@ class Layer:
 
     def __init__(self, location: Location):
         self.location = location
+        self.after_commit: dict[str, Callable[[Snapshot], None]] = {}
         self._commits = location / "_commits"
         self._newest: Snapshot | None = None
 
@@ -205,11 +231,11 @@ class Layer:
         if before.number == 0 or (changes.tables, changes.batch) != (before.tables, before.batch):
             self._commit(changes)
 
-    def start_over(self, tables: Mapping[str, DataFrame]) -> None:
+    def start_over(self, tables: Mapping[str, DataFrame], cluster_by: Mapping[str, str] | None = None) -> None:
         """Make ``tables`` all that the layer holds, and forget which batches were applied to the old ones."""
         with self.transaction() as changes:
             changes.tables, changes.batch = {}, None
-            changes.replace_all(tables)
+            changes.replace_all(tables, cluster_by)
 
     def apply_once(self, batch: int, work: Callable[[Transaction], object]) -> bool:
         """Run ``work`` in a transaction, unless this batch or a later one is committed. Says whether it ran."""
@@ -221,9 +247,32 @@ class Layer:
             changes.batch = batch
         return True
 
-    def unused_folders(self) -> list[str]:
-        """Folders of superseded or abandoned writes. They may be deleted once no job is reading or writing."""
-        used = {part.folder for table in self.snapshot().tables.values() for part in table.parts}
+    def free(self, keep: int) -> list[str]:
+        """Delete the :meth:`unused_folders` that this process wrote, and return the others."""
+        unused = self.unused_folders(keep)
+        ours = _written_by_this_process.intersection(unused)
+        for folder in ours:
+            Location(self.location.spark, folder).remove()
+        _written_by_this_process.difference_update(ours)
+        return [folder for folder in unused if folder not in ours]
+
+    def unused_folders(self, keep: int = 1) -> list[str]:
+        """Folders of abandoned writes, and of all but each table's ``keep`` newest versions.
+
+        They may be deleted once no job is writing, and none is reading such a version.
+        """
+        if keep < 1:
+            raise ValueError("A table's current version must be kept")
+        newest = self.snapshot()
+        versions = {name: {table.parts} for name, table in newest.tables.items() if table.parts}
+        for number in range(newest.number - 1, 0, -1):
+            if not (short := [name for name, kept in versions.items() if len(kept) < keep]):
+                break
+            earlier = self._load(number).tables
+            for name in short:
+                if name in earlier and earlier[name].parts:
+                    versions[name].add(earlier[name].parts)
+        used = {part.folder for kept in versions.values() for parts in kept for part in parts}
         tables = [name for name in self.location.names() if not name.startswith("_")]
         folders = [f"{table}/{name}" for table in tables for name in (self.location / table).names()]
         return [(self.location / folder).path for folder in folders if folder not in used]
@@ -240,6 +289,8 @@ class Layer:
             changes.discard()
             raise ConcurrentWrite(f"{self.location.path} was changed by another writer")
         self._newest = Snapshot(self.location, changes.number, dict(changes.tables), changes.batch)
+        for notify in self.after_commit.values():
+            notify(self._newest)
 
     def _load(self, number: int) -> Snapshot:
         commit = json.loads(self._commit_file(number).read_text())

@@ -1,5 +1,6 @@
 """Replaying a stored table as the batches in which it might have arrived, for backfills and rehearsals."""
 
+import datetime
 from collections.abc import Sequence
 from functools import partial
 
@@ -42,6 +43,14 @@ class Replay:
         batch_number = sum(cuts_passed, F.lit(0))
         return side_by_side(*(partial(cls, feed, batch_number) for feed in feeds))
 
+    @classmethod
+    def by_day(cls, feeds: Sequence[DataFrame]) -> tuple[list[datetime.date], list["Replay"]]:
+        """Cut several feeds into one batch for each ``received_at`` date that any of them has, and give those dates."""
+        day = F.to_date("received_at")
+        days = sorted(date for (date,) in union_all(feed.select(day) for feed in feeds).distinct().dropna().collect())
+        batch_number = F.array_position(F.lit(days).cast("array<date>"), day) - 1
+        return days, side_by_side(*(partial(cls, feed, batch_number) for feed in feeds))
+
     def batch(self, number: int) -> DataFrame:
         """The rows of a batch that has not been released."""
         folder = self._waiting / f"batch={number}"

@@ -3,6 +3,7 @@
 from pyspark.sql import SparkSession
 
 from tillhouse import schemas
+from tillhouse.sources.catalog import Views
 from tillhouse.sources.layer import Layer
 from tillhouse.sources.scratch import new_folder
 from tillhouse.sources.storage import Location
@@ -39,26 +40,13 @@ class Warehouse:
         return self
 
     def register(self, prefix: str = "") -> None:
-        """Show the current tables in the session's catalog, as ``<prefix>raw.orders`` and so on.
+        """Show the tables in the session's catalog, as ``<prefix>raw.orders`` and so on.
 
-        The catalog entries are external tables, so dropping them deletes no data. Call this again
-        after a refresh to point them at the new rows.
+        The names follow every later refresh of this warehouse object by themselves.
         """
-        for layer_name, layer in self.layers.items():
-            database = f"`{prefix}{layer_name}`"
-            home = layer.location / "_catalog"
-            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {database} LOCATION {_literal(home)}")
-            for name, table in layer.snapshot().tables.items():
-                if len(table.parts) > 1:
-                    raise ValueError(f"{layer_name}.{name} has several parts; replace it before registering it")
-                folder = layer.location / table.parts[0].folder if table.parts else home / name
-                folder.make_folder()
-                target, place = f"{database}.`{name}`", _literal(folder)
-                columns = ", ".join(f"`{column.name}` {column.dataType.simpleString()}" for column in table.schema)
-                self.spark.sql(f"CREATE TABLE IF NOT EXISTS {target} ({columns}) USING parquet LOCATION {place}")
-                self.spark.sql(f"ALTER TABLE {target} SET LOCATION {place}")
+        for name, layer in self.layers.items():
+            Views(layer, prefix + name)
 
-
-def _literal(location: Location) -> str:
-    escaped = location.qualified().replace("\\", "\\\\").replace("'", "\\'")
-    return f"'{escaped}'"
+    def free(self, keep: int) -> list[str]:
+        """Free all but each table's ``keep`` newest versions. Returns the folders that :meth:`Layer.free` leaves."""
+        return [folder for layer in self.layers.values() for folder in layer.free(keep)]

@@ -1,7 +1,8 @@
 """Streaming jobs on orders. Each starts a query, or resumes it from the sink's checkpoint.
 
 Orders meet the stored accounts inside each micro-batch, where a busy account can be found and salted.
-A join in the streaming plan itself would send all of its orders to one task.
+A join in the streaming plan itself would send all of its orders to one task. The accounts and the jobs' own
+tables are clustered, so a batch reads only the rows of the accounts and persons in it.
 """
 
 from pyspark.sql import DataFrame
@@ -10,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.times import month_start, seconds_between
 from tillhouse.metrics.facts import identified, sales
-from tillhouse.operators.joins import union_all
+from tillhouse.operators.joins import salted_join, union_all
 from tillhouse.operators.ordered import OrderedGroups, max_before
 from tillhouse.plans.marts import join_accounts
 from tillhouse.plans.staging import parse_orders
@@ -58,18 +59,19 @@ def order_state(order_updates: DataFrame, sink: Sink) -> StreamingQuery:
 
 def customer_activity(raw_orders: DataFrame, customers: DataFrame, sink: Sink) -> StreamingQuery:
     """Keep ``customer_activity``: each person's cohort, purchases, last two purchase dates and the gap between them."""
+    accounts = _index_accounts(customers, sink)
 
     def work(changes: Transaction, batch: DataFrame) -> None:
-        purchased = _of_persons(batch, customers)
+        purchased = _of_persons(batch, changes, accounts)
         days = materialize(purchased.groupBy(PERSON, "purchase_date").agg(F.count("*").alias("orders")))
-        stored = changes.read("customer_activity").join(days.select(PERSON), PERSON, "semi")
+        stored = changes.read("customer_activity", days.select(PERSON))
         # A stored row is all the state needed: its last two purchases, and all others on the cohort's first day.
         stored_days = stored.selectExpr(
             PERSON, "stack(3, last_purchase_date, 1L, prev_purchase_date, 1L, cohort_month, order_count - 2)"
         ).toDF(*days.columns)
         changes.upsert("customer_activity", _activity(days.union(stored_days)), [PERSON])
 
-    return sink.start(_sales(raw_orders), {"customer_activity": _ACTIVITY}, work)
+    return sink.start(_sales(raw_orders), {"customer_activity": _ACTIVITY}, work, cluster_by={"customer_activity": PERSON})
 
 
 def purchase_sessions(
@@ -81,34 +83,35 @@ def purchase_sessions(
     can join two sessions. Spark's ``session_window`` would need a watermark, and would give all
     purchases of a house account to one task.
     """
+    accounts = _index_accounts(customers, sink)
 
     def work(changes: Transaction, batch: DataFrame) -> None:
         arrived = materialize(
-            _of_persons(batch, customers)
+            _of_persons(batch, changes, accounts)
             .groupBy(PERSON, F.col("purchased_at").alias("session_start"))
             .agg(F.max("purchased_at").alias("session_end"), F.count("*").alias("order_count"))
         )
-        reach = arrived.groupBy(F.col(PERSON).alias("person")).agg(
-            F.min("session_start").alias("earliest"), F.max("session_end").alias("latest")
-        )
-        within_reach = (
-            F.col(PERSON).eqNullSafe(F.col("person"))
-            & (seconds_between("session_end", "earliest") <= gap_seconds)
-            & (seconds_between("latest", "session_start") <= gap_seconds)
-        )
-        reopened = changes.read("sessions").join(reach, within_reach, "semi")
+        reach = arrived.groupBy(PERSON).agg(F.min("session_start").alias("earliest"), F.max("session_end").alias("latest"))
+        stored, at_most = changes.read("sessions", arrived.select(PERSON)), changes.tables["sessions"].stored_rows
+        within_reach = F.greatest(seconds_between("session_end", "earliest"), seconds_between("latest", "session_start")) <= gap_seconds
+        reopened = salted_join(stored, reach, [PERSON], ["session_start"], at_most=at_most).where(within_reach)
+        reopened = materialize(reopened.select(*_SESSIONS.names))
         merged = _merge_sessions(union_all([arrived, reopened]), gap_seconds)
         changes.upsert("sessions", merged, [PERSON, "session_start"], remove=reopened)
 
-    return sink.start(_sales(raw_orders), {"sessions": _SESSIONS}, work)
+    return sink.start(_sales(raw_orders), {"sessions": _SESSIONS}, work, cluster_by={"sessions": PERSON})
 
 
 def _sales(raw_orders: DataFrame) -> DataFrame:
     return sales(parse_orders(raw_orders)).select("order_id", "customer_id", "purchased_at", "purchase_date")
 
 
-def _of_persons(sold: DataFrame, customers: DataFrame) -> DataFrame:
-    return join_accounts(sold, identified(customers), [PERSON])
+def _index_accounts(customers: DataFrame, sink: Sink) -> str:
+    return sink.index("accounts", identified(customers).select("customer_id", PERSON), "customer_id")
+
+
+def _of_persons(sold: DataFrame, changes: Transaction, accounts: str) -> DataFrame:
+    return join_accounts(sold, changes.read(accounts, sold.select("customer_id")), [PERSON])
 
 
 def _activity(days: DataFrame) -> DataFrame:

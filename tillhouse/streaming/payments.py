@@ -4,16 +4,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillhouse.changes.incremental import REVENUE_TOTALS, add_revenue, revenue_totals
+from tillhouse.changes.incremental import REVENUE_TOTALS, add_revenue, order_dates, revenue_totals
 from tillhouse.changes.merging import append_unseen
 from tillhouse.functions.numbers import money_sum
 from tillhouse.functions.times import seconds_between
-from tillhouse.operators.joins import union_all
+from tillhouse.operators.joins import salted_pairs, union_all
 from tillhouse.schemas import AMOUNT, LONG, PAYMENTS, TEXT, TIME, schema
 from tillhouse.session import side_by_side
 from tillhouse.sources.archive import archived_records
 from tillhouse.sources.layer import Transaction
 from tillhouse.sources.records import QUARANTINE_COLUMNS
+from tillhouse.sources.scratch import materialize
 from tillhouse.streaming.sink import Sink
 
 _PAYMENT_WINDOW_SECONDS = 24 * 60 * 60
@@ -51,10 +52,12 @@ def daily_revenue(payments: DataFrame, raw_orders: DataFrame, sink: Sink) -> Str
     """Add a stream of payments to ``daily_revenue``, by the purchase date of their stored, delivered order.
 
     Each batch is summed per order before it meets the orders, which a streaming join would not allow.
+    The orders are parsed once, when the job starts, and a batch reads only those that it names.
     """
+    dates = sink.index("order_dates", order_dates(raw_orders), "order_id")
 
     def work(changes: Transaction, batch: DataFrame) -> None:
-        add_revenue(changes, revenue_totals(raw_orders, batch))
+        add_revenue(changes, revenue_totals(changes.read(dates, batch.select("order_id")), batch))
 
     return sink.start(payments.select("order_id", "payment_value"), {"daily_revenue": REVENUE_TOTALS}, work)
 
@@ -83,34 +86,37 @@ def match_orders(order_updates: DataFrame, payment_updates: DataFrame, sink: Sin
     events = union_all([creations, payments]).select("is_payment", *_MATCH_TABLES["payments"].names)
 
     def work(changes: Transaction, batch: DataFrame) -> None:
-        earlier_creations = changes.read("creations")
-        new_creations, new_payments = side_by_side(
-            lambda: append_unseen(changes, "creations", batch.where("NOT is_payment")),
-            lambda: append_unseen(changes, "payments", batch.where("is_payment")),
-        )
-        candidates = changes.read("payments").join(new_creations.select("order_id").distinct(), "order_id", "semi")
-        now_paid = _pairs(earlier_creations, new_payments, "inner")
-        changes.upsert(
-            "matches",
-            _pairs(new_creations, candidates, "left").union(now_paid),
-            ["order_update_id", "payment_update_id"],
-            remove=now_paid.withColumn("payment_update_id", F.lit(None).cast(LONG)),
+        def merge(name: str, arrived: str) -> tuple[DataFrame, DataFrame]:
+            stored = materialize(changes.read(name, batch.select("order_id")))
+            return stored, append_unseen(changes, name, batch.where(arrived), stored)
+
+        (old_creations, new_creations), (old_payments, new_payments) = side_by_side(
+            lambda: merge("creations", "NOT is_payment"), lambda: merge("payments", "is_payment")
         )
+        at_most = 2 * max(changes.tables[name].stored_rows for name in ("creations", "payments"))
+        of_new = _pairs(new_creations, old_payments.unionByName(new_payments), at_most)
+        pairs = materialize(of_new.union(_pairs(old_creations, new_payments, at_most)))
+        paid = pairs.select("order_update_id").distinct().withColumn("payment_update_id", F.lit(None).cast(LONG))
+        unpaid = new_creations.selectExpr("update_id AS order_update_id", "order_id").join(paid, "order_update_id", "anti")
+        changes.upsert("matches", union_all([pairs, unpaid]), ["order_update_id", "payment_update_id"], remove=paid)
 
-    return sink.start(events.where("order_id IS NOT NULL"), _MATCH_TABLES, work)
+    clustering = {"creations": "order_id", "payments": "order_id"}
+    return sink.start(events.where("order_id IS NOT NULL"), _MATCH_TABLES, work, cluster_by=clustering)
 
 
-def _pairs(creations: DataFrame, payments: DataFrame, how: str) -> DataFrame:
+def _pairs(creations: DataFrame, payments: DataFrame, at_most: int) -> DataFrame:
     """Join on order and day: a payment can belong only to a creation on its own day or the one before."""
-    created = creations.selectExpr("update_id AS order_update_id", "order_id", "changed_at AS created_at")
+    created = creations.selectExpr(
+        "update_id AS order_update_id", "order_id", "changed_at AS created_at", "to_date(changed_at) AS day"
+    )
     paid = payments.selectExpr(
         "update_id AS payment_update_id",
-        "order_id AS paid_order_id",
+        "order_id",
         "payment_value",
         "changed_at AS paid_at",
         "explode(array(to_date(changed_at), to_date(changed_at) - 1)) AS day",
     )
+    pairs = salted_pairs(paid, created, ["order_id", "day"], ("payment_update_id", "order_update_id"), at_most)
     wait = seconds_between("created_at", "paid_at")
-    same_order_and_day = F.expr("order_id = paid_order_id AND to_date(created_at) = day")
-    pairs = created.join(paid, same_order_and_day & wait.between(0, _PAYMENT_WINDOW_SECONDS), how)
-    return pairs.withColumn("wait_seconds", wait.cast(LONG)).select(*_MATCH_TABLES["matches"].names)
+    in_time = pairs.where(wait.between(0, _PAYMENT_WINDOW_SECONDS)).withColumn("wait_seconds", wait.cast(LONG))
+    return in_time.select(*_MATCH_TABLES["matches"].names)

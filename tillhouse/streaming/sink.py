@@ -1,5 +1,6 @@
 """Writing a stream to a layer exactly once."""
 
+import uuid
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -36,6 +37,7 @@ class Sink:
         tables: Mapping[str, StructType],
         work: Callable[[Transaction, DataFrame], object],
         output_mode: str = "append",
+        cluster_by: Mapping[str, str] | None = None,
     ) -> StreamingQuery:
         """Create ``tables`` if they are absent, and run ``work`` in a transaction for every micro-batch.
 
@@ -44,7 +46,7 @@ class Sink:
         """
         with self.layer.transaction() as changes:
             for name, schema in tables.items():
-                changes.create(name, schema)
+                changes.create(name, schema, (cluster_by or {}).get(name))
 
         def commit(batch: DataFrame, number: int) -> None:
             if not self.layer.apply_once(number, lambda changes: work(changes, batch)):
@@ -54,6 +56,20 @@ class Sink:
         writer = stream.writeStream.outputMode(output_mode).foreachBatch(commit).trigger(**self.trigger)
         return writer.start(checkpointLocation=(self.layer.location / "_checkpoint").path)
 
+    def index(self, label: str, rows: DataFrame, column: str) -> str:
+        """Store ``rows`` clustered by ``column``, so that batches can look them up, and return the table's name.
+
+        A job that is resumed with the same rows from the same files finds them stored already.
+        """
+        files = rows.inputFiles()
+        version = uuid.uuid5(uuid.NAMESPACE_URL, f"{rows.semanticHash()} {sorted(files)}") if files else uuid.uuid4()
+        name = f"{label}_{version.hex}"
+        with self.layer.transaction() as changes:
+            if name not in changes.tables:
+                changes.tables = {old: table for old, table in changes.tables.items() if old.rpartition("_")[0] != label}
+                changes.replace(name, rows, cluster_by=column)
+        return name
+
     def upsert(self, totals: DataFrame, name: str, key: list[str]) -> StreamingQuery:
         """Keep a table equal to a streaming aggregate, writing only the groups that each batch changes."""
 
