@@ -4,7 +4,7 @@ from collections import Counter
 import pytest
 
 from tests.llm.corpus import assert_columns_kept, documents, numbered, odd_rows, prose, with_clashing_columns, with_word
-from tests.support import bag, rows_of
+from tests.support import bag
 from tillhouse.llm.line_dedup import find_duplicate_lines, remove_lines
 
 
@@ -19,7 +19,12 @@ def edit_distance(left: list[str], right: list[str]) -> int:
 
 def brute_force(texts: list[str], max_edits: int, min_words: int) -> set[tuple]:
     """Each line to remove, with its edits and the earliest line that is that close."""
-    lines = [((doc, n), line.split()) for doc, text in enumerate(texts) for n, line in enumerate(text.split("\n")) if line.split()]
+    lines = [
+        ((doc, n), line.split())
+        for doc, text in enumerate(texts)
+        for n, line in enumerate(text.split("\n"))
+        if line.split()
+    ]
     removed = set()
     for number, (place, words) in enumerate(lines):
         near = [
@@ -37,7 +42,12 @@ def test_removed_lines_equal_brute_force(strained_spark, max_edits, min_words):
     # With two or three words to choose from, lines are close in every possible way.
     lines = [" ".join(rng.choices("abc"[: rng.randint(2, 3)], k=rng.randint(0, 10))) for _ in range(260)]
     long = prose(33, 1).split()
-    lines += [" ".join(long[:cut] + extra + long[cut + 1 : stop]) for cut in (0, 7, 15, 16, 30) for extra in ([], ["x"]) for stop in (32, 33)]
+    lines += [
+        " ".join(long[:cut] + extra + long[cut + 1 : stop])
+        for cut in (0, 7, 15, 16, 30)
+        for extra in ([], ["x"])
+        for stop in (32, 33)
+    ]
     rng.shuffle(lines)
     texts = ["\n".join(lines[start : start + 5]) for start in range(0, len(lines), 5)]
     found = find_duplicate_lines(numbered(strained_spark, texts), max_edits, min_words).drop("text_hash")

@@ -33,7 +33,9 @@ def test_sources_reach_their_weights_with_poisson_counts(docs):
     rates = mixing.source_rates(docs, {"web": 3, "books": 6, None: 1, "absent": 5}, epochs=2)
     assert dict(rows_of(rates.select("source", "rate"))) == pytest.approx({"web": 0.8, "books": 6.4, None: 3.2})
     rows = mixing.mix(docs, rates).toArrow().to_pylist()
-    assert Counter(row["source"] for row in rows) == pytest.approx({"web": 4_800, "books": 9_600, None: 1_600}, rel=0.07)
+    assert Counter(row["source"] for row in rows) == pytest.approx(
+        {"web": 4_800, "books": 9_600, None: 1_600}, rel=0.07
+    )
     counts = np.bincount([row["doc_id"] for row in rows], minlength=8_000)
     assert counts[6_000:7_500].var() == pytest.approx(6.4, rel=0.15)
     assert all(row["copy"] < counts[row["doc_id"]] for row in rows)

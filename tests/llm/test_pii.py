@@ -31,7 +31,9 @@ def by_hand(text: str) -> list[tuple[str, int, int]]:
         "card": (r"[0-9]([\x20-]?[0-9])+", lambda m: 12 <= len(digits(m)) <= 19 and luhn(digits(m))),
         "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 9 <= len(digits(m)) <= 15),
     }
-    found = [(kind, *m.span()) for kind, (pattern, valid) in rules.items() for m in re.finditer(pattern, text) if valid(m[0])]
+    found = [
+        (kind, *m.span()) for kind, (pattern, valid) in rules.items() for m in re.finditer(pattern, text) if valid(m[0])
+    ]
     return sorted(found, key=lambda span: span[1])
 
 
@@ -40,14 +42,20 @@ def labelled(text: str, tagger: Field | None = None) -> list[tuple[str, str]]:
 
 
 @settings(deadline=None, max_examples=600)
-@given(st.lists(st.sampled_from([*"@.. -+(_a😀", "b.c", "0000", "00", "25", "256", "1.2.", "4242 4242 ", "Dr A"]), max_size=25))
+@given(
+    st.lists(
+        st.sampled_from([*"@.. -+(_a😀", "b.c", "0000", "00", "25", "256", "1.2.", "4242 4242 ", "Dr A"]), max_size=25
+    )
+)
 def test_rules_match_as_a_plain_scan_does_and_their_matches_always_stay(parts):
     text = "".join(parts)
     assert sorted(rule_matches(text), key=lambda span: span[1]) == by_hand(text)
     assert [span[:3] for span in pii.tag([text], pii.default_tagger())[0] if span[3]] == by_hand(text)
 
 
-@pytest.mark.parametrize(("edges", "tolerance"), [([(0, 1), (1, 2), (1, 3)], 1e-4), ([(0, 1), (1, 2), (2, 3), (0, 3)], 0.02)])
+@pytest.mark.parametrize(
+    ("edges", "tolerance"), [([(0, 1), (1, 2), (1, 3)], 1e-4), ([(0, 1), (1, 2), (2, 3), (0, 3)], 0.02)]
+)
 def test_beliefs_match_enumeration_on_a_tree_and_nearly_on_a_loop(edges, tolerance):
     rng = np.random.default_rng(1)
     field = Field(rng.normal(size=(4, 3)), rng.normal(size=(1, 3, 3)))
@@ -68,13 +76,22 @@ def test_distant_repeats_take_the_label_of_the_one_clear_mention():
         *[("person", "Okafor")] * 40,
     ]
     assert labelled(f"It is 2079460123.{filler}") == []
-    assert labelled(f"It is 2079460123.{filler}Ring +44 20 7946 0123") == [("phone", "2079460123"), ("phone", "+44 20 7946 0123")]
+    assert labelled(f"It is 2079460123.{filler}Ring +44 20 7946 0123") == [
+        ("phone", "2079460123"),
+        ("phone", "+44 20 7946 0123"),
+    ]
     assert labelled(f"Paid by 4242 4242 4242 4242.{filler}It ends in 4242, as of 2021.")[1:] == [("card", "4242")]
     assert labelled(f"ada.okafor@example.org{filler}ada.okafor posted")[1:] == [("email", "ada.okafor")]
 
 
 @pytest.mark.parametrize(
-    "text", ["Dear Customer, Customer care", "Invoice 2079460123 of 2024-05-06", "4242424242424241 twice 4242424242424241", "In 1999"]
+    "text",
+    [
+        "Dear Customer, Customer care",
+        "Invoice 2079460123 of 2024-05-06",
+        "4242424242424241 twice 4242424242424241",
+        "In 1999",
+    ],
 )
 def test_harmless_texts_are_left_alone(text):
     assert labelled(text) == []
@@ -87,15 +104,23 @@ def test_accuracy_on_held_out_examples_and_the_part_that_edges_play(spark):
         found = pii.tag(texts, tagger)
         return sum(len({span[:3] for span in ours} ^ set(truth)) for ours, truth in zip(found, truths, strict=True))
 
-    rows = [(text, [dict(zip(("kind", "start", "end"), span, strict=True)) for span in truth]) for text, truth in made_up_examples(500, 2)]
-    table = documents(spark, [*rows, (None, None)], "text string, spans array<struct<kind: string, start: int, end: int>>")
+    rows = [
+        (text, [dict(zip(("kind", "start", "end"), span, strict=True)) for span in truth])
+        for text, truth in made_up_examples(500, 2)
+    ]
+    table = documents(
+        spark, [*rows, (None, None)], "text string, spans array<struct<kind: string, start: int, end: int>>"
+    )
     tagger = pii.train_tagger(table, max_rows=400)
     assert errors(tagger) < 0.03 * sum(map(len, truths))
     assert errors(replace(tagger, pairwise=0 * tagger.pairwise)) > errors(tagger)
 
 
 def test_odd_rows_are_summarized_and_redacted(spark):
-    private = [(None, "😀 Dr Okafor: a@b.org")] * 2 + [(903, "10.0.0.1 or " * 5_000), (5, "7" * 200_000 + "a" * 200_000 + "@")]
+    private = [(None, "😀 Dr Okafor: a@b.org")] * 2 + [
+        (903, "10.0.0.1 or " * 5_000),
+        (5, "7" * 200_000 + "a" * 200_000 + "@"),
+    ]
     docs = with_clashing_columns(documents(spark, odd_rows() + private))
     findings = pii.find_personal_data(docs)
     summary = spans.summarize(docs, findings, RULE_KINDS)

@@ -38,7 +38,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
         (1, clean[0][1].upper()),
         (201, clean[1][1]),
         (202, with_word(clean[2][1], 50, "changed")),
-        (203, f"{prose(60, 203)} {LEAK.upper()}"),
+        (203, f"{prose(60, 203)} {LEAK.replace('b', 'B').replace(' ', ', ')}"),
     ]
     folder = write_corpus(tmp_path, clean + planted + odd_rows())
     results = [queries.read_table(spark, folder, "documents")]
@@ -60,7 +60,10 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
 def empty_results(spark, tmp_path_factory):
     folder = write_corpus(tmp_path_factory.mktemp("empty"), [])
     with ThreadPoolExecutor(4) as pool:
-        yield {query: pool.submit(lambda query=query: query(spark, folder).count()) for query in [corpus_pipeline.run, *QUERIES]}
+        yield {
+            query: pool.submit(lambda query=query: query(spark, folder).count())
+            for query in [corpus_pipeline.run, *QUERIES]
+        }
 
 
 @pytest.mark.parametrize("query", [corpus_pipeline.run, *QUERIES], ids=lambda query: query.__name__)

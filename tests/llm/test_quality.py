@@ -7,7 +7,15 @@ import pyarrow.parquet as pq
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.corpus import assert_columns_kept, documents, numbered, odd_rows, prose, stored_texts, with_clashing_columns
+from tests.llm.corpus import (
+    assert_columns_kept,
+    documents,
+    numbered,
+    odd_rows,
+    prose,
+    stored_texts,
+    with_clashing_columns,
+)
 from tests.support import bag, rows_of
 from tillhouse.llm import quality, queries
 from tillhouse.llm.quality import RULES, Rule, Step
@@ -87,7 +95,9 @@ def test_an_empty_table_has_a_cascade_and_no_rows(spark):
 def test_verdicts_on_a_corpus_agree_with_its_labels(spark, data_root):
     folder = data_root / "sf0.01"
     verdicts = {row[0]: row[1:] for row in rows_of(queries.quality_verdicts(spark, str(folder)))}
-    assert {doc: row[:5] for doc, row in verdicts.items()} == {d: counted_by_hand(t) for d, t in stored_texts(folder).items()}
+    assert {doc: row[:5] for doc, row in verdicts.items()} == {
+        d: counted_by_hand(t) for d, t in stored_texts(folder).items()
+    }
     for doc_id, good, toxic in rows_of(pq.read_table(folder / "labels.parquet")):
         n_words, *_, n_repeat_words, base_failed, kept = verdicts[doc_id]
         assert base_failed == (n_words < 50 or 2 * n_repeat_words > n_words)

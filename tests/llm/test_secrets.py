@@ -6,7 +6,15 @@ import re
 
 import numpy as np
 
-from tests.llm.corpus import assert_columns_kept, documents, numbered, odd_rows, prose, stored_texts, with_clashing_columns
+from tests.llm.corpus import (
+    assert_columns_kept,
+    documents,
+    numbered,
+    odd_rows,
+    prose,
+    stored_texts,
+    with_clashing_columns,
+)
 from tests.support import bag, rows_of
 from tillhouse.llm import queries, secrets, spans
 from tillhouse.llm.randomness import ENCODINGS, with_p_values
@@ -18,7 +26,11 @@ WORDS = "get set user name value index file path read write open close item list
 def by_hand(text: str | None) -> tuple:
     text = text or ""
     found = [
-        *((m.start(), 0, "assign", m.end()) for m in re.finditer(ASSIGN, text, re.IGNORECASE | re.ASCII) if len(m[2]) >= 6),
+        *(
+            (m.start(), 0, "assign", m.end())
+            for m in re.finditer(ASSIGN, text, re.IGNORECASE | re.ASCII)
+            if len(m[2]) >= 6
+        ),
         *((m.start(), 1, "access", m.end()) for m in re.finditer("AKIA[A-Z0-9]+", text) if len(m[0]) >= 20),
         *((m.start(), 2, "hex", m.end()) for m in re.finditer("[0-9a-f]+", text) if len(m[0]) >= 24),
     ]
@@ -56,9 +68,15 @@ def test_p_values_are_near_uniform_for_random_tokens_and_each_test_catches_its_p
 def test_random_tokens_are_reported_and_names_and_paths_are_not(spark):
     rng = random.Random(2)
     keys = [drawn(encoding, length, length) for encoding in list(ENCODINGS)[1:] for length in range(24, 64)]
-    names = [glue.join(map(case, rng.sample(WORDS, 6))) for glue, case in (("", str.title), ("_", str), ("/", str)) for _ in range(99)]
+    names = [
+        glue.join(map(case, rng.sample(WORDS, 6)))
+        for glue, case in (("", str.title), ("_", str), ("/", str))
+        for _ in range(99)
+    ]
     docs = numbered(spark, [f"é {token}, {prose(5, 1)}" for token in keys + names])
-    reported = {doc: (start, end) for doc, start, end in rows_of(secrets.find_secrets(docs).select("doc_id", "start", "end"))}
+    reported = {
+        doc: (start, end) for doc, start, end in rows_of(secrets.find_secrets(docs).select("doc_id", "start", "end"))
+    }
     assert sum(reported.get(doc) == (2, 2 + len(key)) for doc, key in enumerate(keys)) >= 0.95 * len(keys)
     assert sum(doc >= len(keys) for doc in reported) <= 0.05 * len(reported)
 
@@ -79,5 +97,7 @@ def test_odd_rows_are_summarized_and_redacted(spark):
 
 def test_a_corpus_matches_a_plain_scan(spark, data_root):
     summary = rows_of(queries.secret_spans(spark, str(data_root / "sf0.01")))
-    assert {row[0]: row[1:5] for row in summary} == {doc: by_hand(text) for doc, text in stored_texts(data_root / "sf0.01").items()}
+    assert {row[0]: row[1:5] for row in summary} == {
+        doc: by_hand(text) for doc, text in stored_texts(data_root / "sf0.01").items()
+    }
     assert sum("random" in row[5] for row in summary) <= 0.005 * len(summary)

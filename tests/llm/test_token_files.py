@@ -25,7 +25,9 @@ def ids_of(text: str | None) -> list[int]:
 
 
 @settings(deadline=None, max_examples=150)
-@given(st.lists(st.tuples(st.integers(0, 32), st.integers(0, 700)), max_size=5), st.integers(0, 2_000), st.integers(0, 900))
+@given(
+    st.lists(st.tuples(st.integers(0, 32), st.integers(0, 700)), max_size=5), st.integers(0, 2_000), st.integers(0, 900)
+)
 def test_any_range_of_any_ids_comes_back(runs, start, length):
     rng = np.random.default_rng(start)
     ids = np.concatenate([[2**32 - 1], *(rng.integers(0, 1 << bits, count) for bits, count in runs)])[start % 2 :]
@@ -43,7 +45,11 @@ def test_words_hold_more_ids_the_smaller_they_are_and_outliers_escape():
 
 
 @settings(deadline=None, max_examples=500)
-@given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=14).map("".join) | st.text(max_size=9), min_size=1, max_size=4))
+@given(
+    st.lists(
+        st.lists(st.sampled_from(FRAGMENTS), max_size=14).map("".join) | st.text(max_size=9), min_size=1, max_size=4
+    )
+)
 def test_cutting_texts_into_pieces_changes_no_id(texts):
     ids, bounds = ENCODER.encode(pa.array(texts))
     assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == list(map(ids_of, texts))
@@ -74,7 +80,8 @@ def test_a_file_read_by_many_tasks_keeps_the_order_in_which_it_was_written(spark
     docs = numbered(session, [prose(30, seed) for seed in range(60)]).coalesce(1).sortWithinPartitions("text")
     token_files.write_tokens(docs, path, default_tokenizer(), by_id=False)
     session.conf.set("spark.sql.files.maxPartitionBytes", "1001")
-    assert rows_of(token_files.index_tokens(session, path).orderBy("start").select("doc_id")) == rows_of(docs.select("doc_id"))
+    index = token_files.index_tokens(session, path)
+    assert rows_of(index.orderBy("start").select("doc_id")) == rows_of(docs.select("doc_id"))
 
 
 def test_a_corpus_matches_the_tokenizer(spark, data_root):

@@ -12,10 +12,15 @@ from tillhouse.llm import warc
 from tillhouse.llm.html_text import read_page
 from tillhouse.llm.warc_records import RECORD_END, Message, digest, parse_record, split_archive
 
-PAGE = b"<title>A &amp; B</title><script>'</p>'</script><p>One <b>bold</b>\nline<br>Two<!-- <p>no --><a href='/x?a&amp;b'>!</a>"
+PAGE = (
+    b"<title>A &amp; B</title><script>'</p>'</script>"
+    b"<p>One <b>bold</b>\nline<br>Two<!-- <p>no --><a href='/x?a&amp;b'>!</a>"
+)
 
 
-def response(name: str, body: bytes, *headers: tuple[str, str], status: str = "200 OK", kind: str = "response") -> bytes:
+def response(
+    name: str, body: bytes, *headers: tuple[str, str], status: str = "200 OK", kind: str = "response"
+) -> bytes:
     http = Message(f"HTTP/1.1 {status}", [*headers, ("Set-Cookie", "a"), ("Set-Cookie", "b")], body).to_bytes()
     fields = {
         "WARC-Type": kind,
@@ -41,7 +46,8 @@ def test_a_response_gives_linked_metadata_and_text(spark):
     assert text["concurrent_to"] == metadata["record_id"] != text["record_id"]
     for record in (metadata, text):
         assert (record["target_uri"], record["date"]) == ("http://example.org/a", "2024-05-06T07:08:09Z")
-        assert (record["source_payload_digest"], record["block_digest"]) == (digest(PAGE), digest(record["content"].encode()))
+        assert record["source_payload_digest"] == digest(PAGE)
+        assert record["block_digest"] == digest(record["content"].encode())
     facts = json.loads(metadata["content"])
     assert (facts["title"], facts["links"], facts["payload_digest_matches"]) == ("A & B", ["/x?a&b"], True)
     assert facts["http_headers"] == [["Set-Cookie", "a"], ["Set-Cookie", "b"]]
@@ -51,7 +57,11 @@ def test_a_response_gives_linked_metadata_and_text(spark):
 def test_codings_are_undone_and_damage_is_stated(spark):
     zipped, long = gzip.compress("<p>café".encode("latin-1")), prose(200_000, 1)
     chunked = b"3\r\n%s\r\n%x;x=y\r\n%s\r\n0\r\n\r\n" % (zipped[:3], len(zipped) - 3, zipped[3:])
-    codings = ("Transfer-Encoding", "chunked"), ("Content-Encoding", "gzip"), ("Content-Type", "text/html; charset=latin-1")
+    codings = [
+        ("Transfer-Encoding", "chunked"),
+        ("Content-Encoding", "gzip"),
+        ("Content-Type", "text/html; charset=latin-1"),
+    ]
     derived = derived_from(
         spark,
         [
@@ -90,7 +100,9 @@ def test_no_records_give_no_files_and_no_rows(spark, tmp_path):
     assert warc.describe(warc.read_archives(spark, str(tmp_path / "out"))).count() == 0
 
 
-@pytest.mark.parametrize("cut", [lambda data: data[:-30], lambda data: gzip.compress(data)[:-30], lambda data: data + b"junk"])
+@pytest.mark.parametrize(
+    "cut", [lambda data: data[:-30], lambda data: gzip.compress(data)[:-30], lambda data: data + b"junk"]
+)
 def test_a_damaged_file_ends_in_one_broken_record(cut):
     sound = response("a", PAGE)
     *before, last = split_archive(cut(sound + RECORD_END + response("b", prose(9_000, 1).encode()) + RECORD_END))

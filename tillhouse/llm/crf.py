@@ -45,7 +45,9 @@ class Field:
         return _softmax(beliefs), pairs / pairs.sum(axis=(1, 2), keepdims=True)
 
     @classmethod
-    def fit(cls, graph: Graph, labels: np.ndarray, n_labels: int, n_kinds: int, steps: int = 60, penalty: float = 0.3) -> "Field":
+    def fit(
+        cls, graph: Graph, labels: np.ndarray, n_labels: int, n_kinds: int, steps: int = 60, penalty: float = 0.3
+    ) -> "Field":
         """Maximise the penalised likelihood by AdaGrad. The gradient is observed minus expected counts."""
         field = cls(np.zeros((graph.features.shape[1], n_labels)), np.zeros((n_kinds, n_labels, n_labels)))
         first, second, kind = graph.edges.T

@@ -99,7 +99,9 @@ def _starts(length: Column | int) -> Column:
 
 def _windows(benchmark: DataFrame, length: int) -> DataFrame:
     items = benchmark.select(F.col("item_id").cast("string").alias("item"), _words())
-    windows = items.select("*", _starts(length)).select("item", F.slice("words", F.col("start") + 1, length).alias("window"))
+    windows = items.select("*", _starts(length)).select(
+        "item", F.slice("words", F.col("start") + 1, length).alias("window")
+    )
     return windows.where("size(window) > 0").distinct().withColumn("hash", F.xxhash64("window"))
 
 

@@ -8,6 +8,8 @@ from tillhouse.sources.scratch import materialize
 # The sieve has 64 bits in each of this many rows, which bounds its broadcast to about 16 MB.
 SIEVE_ROWS = 1 << 19
 
+KEY_TYPE = "struct<doc_id: long, text_hash: long>"
+
 
 def text_of(column: str = "text") -> Column:
     return F.coalesce(F.col(column), F.lit(""))
@@ -19,6 +21,11 @@ def key_of(prefix: str = "") -> Column:
     return F.struct(doc_id.alias("doc_id"), F.xxhash64(text_of(f"{prefix}text")).alias("text_hash"))
 
 
+def keyed_texts(docs: DataFrame) -> DataFrame:
+    """Only the key ``doc`` and the ``text``, which is never null."""
+    return docs.select(key_of().alias("doc"), text_of().alias("text"))
+
+
 def stored_key() -> Column:
     """The same key in a result that has the columns ``doc_id`` and ``text_hash``."""
     return F.struct("doc_id", "text_hash")

@@ -18,7 +18,7 @@ document and get the same result; other ties in ``doc_id`` go by a hash of the t
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.documents import key_of, packed, sieve, stored_key, text_of, unpacked
+from tillhouse.llm.documents import keyed_texts, packed, sieve, stored_key, unpacked
 from tillhouse.operators.joins import salted_join
 from tillhouse.sources.scratch import materialize
 
@@ -27,21 +27,25 @@ _WHOLE, _ANYWHERE = -1, -2
 
 
 def find_duplicate_lines(docs: DataFrame, max_edits: int = 1, min_words: int = 8) -> DataFrame:
-    """The lines to remove: ``doc_id``, ``text_hash``, ``line`` (from 0), ``edits``, ``earlier_doc_id``, ``earlier_line``.
+    """The lines to remove, by ``doc_id``, ``text_hash`` and ``line`` (from 0).
+
+    Each has its ``edits`` from the line ``earlier_line`` of the document ``earlier_doc_id``.
 
     ``max_edits`` is 0 or 1. One word is much of a short line, so an edit is allowed only between lines of at
     least ``min_words`` words; shorter ones must be equal.
     """
     if max_edits not in (0, 1) or min_words < 2:
         raise ValueError("The edit bound must be 0 or 1, and lines with an edit need at least two words")
-    texts = docs.select(key_of().alias("doc"), text_of().alias("text"))
+    texts = keyed_texts(docs)
     digest = F.struct(F.xxhash64("content").alias("high"), F.xxhash64(F.lit(1), "content").alias("low"))
     counted = _lines(texts).withColumn("n", F.expr("octet_length(content) - octet_length(replace(content, ' ')) + 1"))
     ends = F.when(F.lit(max_edits > 0) & (F.col("n") >= min_words), _ends()).otherwise(F.array(F.xxhash64("content")))
     lines = materialize(counted.select("place", digest.alias("digest"), ends.alias("ends")))
 
     by_end = lines.select("place", "digest", F.explode("ends").alias("end"))
-    shared = by_end.groupBy("end").agg(F.count("*").alias("n"), F.expr("min(digest.high) != max(digest.high) AS varies"))
+    shared = by_end.groupBy("end").agg(
+        F.count("*").alias("n"), F.expr("min(digest.high) != max(digest.high) AS varies")
+    )
     shared = materialize(shared.where("n > 1").drop("n"))
     suspects = sieve(by_end, shared, "end")[0].groupBy("digest", "end").agg(F.min("place").alias("first"))
     distinct = salted_join(materialize(suspects), shared, ["end"], ["digest"]).groupBy("digest")
@@ -57,7 +61,11 @@ def find_duplicate_lines(docs: DataFrame, max_edits: int = 1, min_words: int = 8
     judged = salted_join(occurrences, verdicts, ["digest"], ["place"]).where("place != first OR neighbour IS NOT NULL")
     judged = judged.withColumn("earlier", F.expr("IF(place = first, neighbour, first)"))
     return judged.selectExpr(
-        "place.doc.*", "place.line", "int(place = first) AS edits", "earlier.doc.doc_id AS earlier_doc_id", "earlier.line AS earlier_line"
+        "place.doc.*",
+        "place.line",
+        "int(place = first) AS edits",
+        "earlier.doc.doc_id AS earlier_doc_id",
+        "earlier.line AS earlier_line",
     )
 
 
@@ -67,14 +75,17 @@ def remove_lines(docs: DataFrame, duplicates: DataFrame) -> DataFrame:
     suspects, clean = sieve(packed(docs), per_doc)
     suspects = suspects.join(per_doc, "doc", "left").withColumn("lines", F.split("row.text", "\n"))
     kept = F.expr("array_join(transform(array_except(sequence(0, size(lines) - 1), removed), i -> lines[i]), '\n')")
-    changed = unpacked(suspects, text=F.coalesce(kept, "row.text"), n_removed=F.coalesce(F.array_size("removed"), F.lit(0)))
+    changed = unpacked(
+        suspects, text=F.coalesce(kept, "row.text"), n_removed=F.coalesce(F.array_size("removed"), F.lit(0))
+    )
     return unpacked(clean, n_removed=F.lit(0)).union(changed)
 
 
 def _lines(texts: DataFrame) -> DataFrame:
     """The ``place`` of every line with a word, and its ``content``: the words with one space between them."""
-    lines = texts.select("doc", F.posexplode(F.split("text", "\n")).alias("line", "raw")).where(F.col("raw").rlike(r"\S"))
-    return lines.select(F.struct("doc", "line").alias("place"), F.trim(F.regexp_replace("raw", r"\s+", " ")).alias("content"))
+    lines = texts.select("doc", F.posexplode(F.split("text", "\n")).alias("line", "raw"))
+    content = F.trim(F.regexp_replace("raw", r"\s+", " ")).alias("content")
+    return lines.where(F.col("raw").rlike(r"\S")).select(F.struct("doc", "line").alias("place"), content)
 
 
 def _ends() -> Column:
@@ -94,10 +105,17 @@ def _variants(worded: DataFrame) -> DataFrame:
     A line's hash is the exclusive or of its words' hashes, each taken with its position. A deletion moves the
     later words down by one, so a running exclusive or gives every variant in constant time.
     """
-    hashes = [F.expr(f"aggregate(transform(words, (w, i) -> xxhash64(i - {down}, w)), 0L, (a, b) -> a ^ b)") for down in (0, 1)]
+    hashes = [
+        F.expr(f"aggregate(transform(words, (w, i) -> xxhash64(i - {down}, w)), 0L, (a, b) -> a ^ b)")
+        for down in (0, 1)
+    ]
     words = worded.select("id", hashes[1].alias("all_moved"), "words").select("id", "all_moved", F.posexplode("words"))
-    words = words.selectExpr("id", "all_moved", "pos AS position", "xxhash64(pos, col) AS kept", "xxhash64(pos - 1, col) AS moved")
-    so_far = F.expr("bit_xor(kept ^ moved)").over(Window.partitionBy("id").orderBy("position").rowsBetween(Window.unboundedPreceding, 0))
+    words = words.selectExpr(
+        "id", "all_moved", "pos AS position", "xxhash64(pos, col) AS kept", "xxhash64(pos - 1, col) AS moved"
+    )
+    so_far = F.expr("bit_xor(kept ^ moved)").over(
+        Window.partitionBy("id").orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
+    )
     deletions = words.select("id", "position", so_far.bitwiseXOR(F.expr("all_moved ^ kept")).alias("variant"))
     return deletions.union(worded.select("id", F.lit(_WHOLE), hashes[0]))
 
@@ -105,7 +123,9 @@ def _variants(worded: DataFrame) -> DataFrame:
 def _earliest_neighbours(worded: DataFrame) -> DataFrame:
     """For each line ``id`` that is one edit from an earlier line: the place of the earliest such ``neighbour``."""
     variants = materialize(_variants(worded.repartition("id")))
-    shared = materialize(variants.groupBy("variant").agg(F.expr("min(id) != max(id) AS shared")).where("shared").drop("shared"))
+    shared = materialize(
+        variants.groupBy("variant").agg(F.expr("min(id) != max(id) AS shared")).where("shared").drop("shared")
+    )
     variants = materialize(sieve(variants, shared, "variant")[0].join(worded.select("id", "place"), "id"))
 
     def under(if_whole: int, if_deletion: int) -> DataFrame:

@@ -58,7 +58,9 @@ def mix(docs: DataFrame, rates: DataFrame, seed: int = 0, numbered: bool = True)
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc"), 12) + 0.5) / float(2**52)
     rows = rows.select("*", uniform.alias("uniform"))
     counted = rows.select("doc", "row", poisson_quantile(F.col("uniform"), F.col("rate")).alias("count"))
-    copies = counted.select("doc", "row", F.explode(F.expr("IF(count > 0, sequence(0, count - 1), NULL)")).alias("copy"))
+    copies = counted.select(
+        "doc", "row", F.explode(F.expr("IF(count > 0, sequence(0, count - 1), NULL)")).alias("copy")
+    )
     keyed = copies.select("row", "copy", F.xxhash64(F.lit(seed), "doc", "copy").alias("key"))
 
     # The keys are uniform, so ranges of equal width are equally full, and no pass is needed to sample them.
@@ -91,6 +93,8 @@ def _origin(source: str) -> Column:
 
 
 def _stated_weight(weights: Mapping[str | None, float]) -> Column:
-    named = F.create_map(*(F.lit(x) for name, weight in weights.items() if name is not None for x in (name, float(weight))))
+    named = F.create_map(
+        *(F.lit(x) for name, weight in weights.items() if name is not None for x in (name, float(weight)))
+    )
     of_named = F.coalesce(named.cast("map<string, double>")[F.col("source")], F.lit(0.0))
     return F.when(F.col("source").isNull(), float(weights.get(None, 0))).otherwise(of_named)

@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import chunks
-from tillhouse.llm.documents import key_of, packed, sieve, stored_key, text_of, unpacked
+from tillhouse.llm.documents import KEY_TYPE, keyed_texts, packed, sieve, stored_key, unpacked
 from tillhouse.llm.shingles import DIGIT_BITS, DIGITS, ShingleSets
 from tillhouse.llm.workers import ship_library
 from tillhouse.operators.components import smallest_connected
@@ -95,12 +95,16 @@ def jaccard_join(docs: DataFrame, forest: Forest | None = None) -> Joined:
     forest = forest or Forest()
     ship_library(docs.sparkSession)
     signed = materialize(_signed(docs, forest))
-    per_set = [F.min("doc").alias("doc"), F.count("*").alias("copies"), *(F.first(c).alias(c) for c in ("size", "labels"))]
+    per_set = [
+        F.min("doc").alias("doc"),
+        F.count("*").alias("copies"),
+        *(F.first(c).alias(c) for c in ("size", "labels")),
+    ]
     nodes = materialize(signed.groupBy("set").agg(*per_set).withColumn("node", F.monotonically_increasing_id()))
     leaves = materialize(_crowded_leaves(nodes, forest.shortest_prefix))
     members = materialize(_blocks(leaves, forest).join(nodes.drop("set", "size"), "node"))
     leaves = materialize(leaves.join(members.select("node", "block"), "node"))
-    texts, _ = sieve(docs.select(key_of().alias("doc"), text_of().alias("text")), members)
+    texts, _ = sieve(keyed_texts(docs), members)
     members = materialize(texts.dropDuplicates(["doc"]).join(members, "doc").drop("doc"))
 
     levels, similarities = [], Counter()
@@ -130,8 +134,8 @@ def _signed(docs: DataFrame, forest: Forest) -> DataFrame:
             fingerprints = pa.StructArray.from_arrays(list(sets.fingerprints()), ["high", "low"])
             yield pa.record_batch({"doc": rows["doc"], "set": fingerprints, "size": sets.sizes, "labels": lists})
 
-    schema = "doc struct<doc_id: long, text_hash: long>, set struct<high: long, low: long>, size long, labels array<long>"
-    return docs.select(key_of().alias("doc"), text_of().alias("text")).mapInArrow(sign, schema)
+    schema = f"doc {KEY_TYPE}, set struct<high: long, low: long>, size long, labels array<long>"
+    return keyed_texts(docs).mapInArrow(sign, schema)
 
 
 def _crowded_leaves(nodes: DataFrame, depth: int) -> DataFrame:
@@ -154,7 +158,7 @@ def _prefix(depth: int) -> Column:
 
 
 def _blocks(leaves: DataFrame, forest: Forest) -> DataFrame:
-    """A ``block`` for each ``node``. Any blocks give the same links; putting likely partners together moves less text."""
+    """A ``block`` for each ``node``. Any blocks give the same links; keeping partners together moves less text."""
     leaves = leaves.select(_prefix(forest.shortest_prefix).alias("prefix"), "node", "size")
     lowest = leaves.groupBy("prefix").agg(F.min("node").alias("near"), F.count("*").alias("n")).where("n > 1")
     near = salted_join(leaves, lowest, ["prefix"], ["node"]).groupBy("node", "size").agg(F.min("near").alias("near"))
@@ -173,7 +177,9 @@ def _verified(leaves: DataFrame, members: DataFrame, forest: Forest, depth: int)
     # A block's leaves under one prefix travel as one row, which the size of the block bounds.
     bunches = leaves.groupBy(_prefix(depth).alias("prefix"), "block")
     bunches = materialize(
-        bunches.agg(F.min(branch).alias("least"), F.max(branch).alias("greatest"), F.collect_list("node").alias("nodes"))
+        bunches.agg(
+            F.min(branch).alias("least"), F.max(branch).alias("greatest"), F.collect_list("node").alias("nodes")
+        )
     )
     others = bunches.selectExpr("prefix", "block AS other", "least AS other_least", "greatest AS other_greatest")
     # Nodes visit a block that has leaves under the same prefix, unless all of them are on one branch.
@@ -191,7 +197,7 @@ def _verified(leaves: DataFrame, members: DataFrame, forest: Forest, depth: int)
 
 
 def _compare(tile: pa.Table, forest: Forest, depth: int) -> pa.Table:
-    """Rows of (node, root, links) for the nodes of two blocks, and rows of (per_mille, pairs) for their similarities."""
+    """Rows of (node, root, links) for the nodes of two blocks, and of (per_mille, pairs) for their similarities."""
     node, block, copies = (tile[name].to_numpy() for name in ("node", "block", "copies"))
     low, high = tile["low"][0].as_py(), tile["high"][0].as_py()
     left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import chunks
 from tillhouse.llm.crf import Field, Graph
-from tillhouse.llm.documents import key_of, text_of
+from tillhouse.llm.documents import KEY_TYPE, keyed_texts, text_of
 from tillhouse.llm.pii_examples import Example, made_up_examples
 from tillhouse.llm.pii_mentions import FEATURES, RULE_KINDS, TIES, WORTH_READING, Mention, find_mentions
 from tillhouse.llm.workers import ship_library
@@ -42,7 +42,7 @@ def default_tagger(examples: int = 400) -> Field:
 
 
 def train_tagger(labelled: DataFrame, max_rows: int = 2_000) -> Field:
-    """Train on at most ``max_rows`` rows, chosen by hash, of ``text`` and ``spans`` (structs of kind, start and end)."""
+    """Train on at most ``max_rows`` rows, chosen by hash, of ``text`` and ``spans`` (each a kind, start and end)."""
     rows = labelled.select(text_of().alias("text"), "spans").orderBy(F.xxhash64("text")).limit(max_rows).collect()
     return _fit((row.text, [(span.kind, span.start, span.end) for span in row.spans or ()]) for row in rows)
 
@@ -59,8 +59,8 @@ def find_personal_data(docs: DataFrame, tagger: Field | None = None, min_probabi
                 found = tag(rows["text"].to_pylist(), tagger, min_probability)
                 yield pa.record_batch({"doc": rows["doc"], "spans": pa.array(found, pa.list_(_SPAN))})
 
-    schema = "doc struct<doc_id: long, text_hash: long>, spans array<struct<kind: string, start: int, end: int, by_rule: boolean>>"
-    return docs.select(key_of().alias("doc"), text_of().alias("text")).mapInArrow(scan, schema).select("doc.*", F.inline("spans"))
+    schema = f"doc {KEY_TYPE}, spans array<struct<kind: string, start: int, end: int, by_rule: boolean>>"
+    return keyed_texts(docs).mapInArrow(scan, schema).select("doc.*", F.inline("spans"))
 
 
 def tag(texts: Sequence[str], tagger: Field, min_probability: float = 0.7) -> list[list[tuple[str, int, int, bool]]]:
@@ -105,6 +105,8 @@ def _graph(documents: Sequence[Sequence[Mention]]) -> Graph:
             if len(members) > 1:
                 evidence = set().union(*(nodes[node].evidence for node in members))
                 features[np.ix_(members, [_COLUMNS[f"{tie}:{feature}"] for feature in evidence])] = 1
-                edges |= dict.fromkeys([*pairwise(members), *((members[0], node) for node in members[2:])], EDGE_KINDS.index(tie))
+                edges |= dict.fromkeys(
+                    [*pairwise(members), *((members[0], node) for node in members[2:])], EDGE_KINDS.index(tie)
+                )
         first += len(mentions)
     return Graph(features, np.array([(*ends, kind) for ends, kind in edges.items()], int).reshape(-1, 3))

@@ -10,12 +10,21 @@ Example = tuple[str, list[tuple[str, int, int]]]
 
 # Each scene is an opening and the sentences that may follow it, in any order. [kind|...] marks what to find.
 SCENES = [
-    ("We met {title} [person|{first} {last}] there.", ["[person|{last}] agreed.", "We thanked [person|{first}] later."]),
+    (
+        "We met {title} [person|{first} {last}] there.",
+        ["[person|{last}] agreed.", "We thanked [person|{first}] later."],
+    ),
     ("Ask {title}. [person|{last}] about it.", ["[person|{last}] was away.", "It went to [person|{last}] by post."]),
-    ("{introduction} [person|{first} {last}] and more.", ["[person|{first}] left.", "So said [person|{first} {last}]."]),
+    (
+        "{introduction} [person|{first} {last}] and more.",
+        ["[person|{first}] left.", "So said [person|{first} {last}]."],
+    ),
     ("{introduction} [person|{first}], thanks.", ["[person|{first}] knows.", "Then [person|{first}] wrote."]),
     ("{introduction} {nobody}, thanks.", ["{nobody} may read this.", "It is for {nobody} too."]),
-    ("Write to [email|{user}@example.org] now.", ["Or find [email|{user}] online.", "[person|{first} {last}] replies."]),
+    (
+        "Write to [email|{user}@example.org] now.",
+        ["Or find [email|{user}] online.", "[person|{first} {last}] replies."],
+    ),
     ("It came from [ip|10.{byte}.{byte}.{byte}] today.", ["That was in {year}."]),
     ("Reach us on [phone|+1 {dialled}] today.", ["Or [phone|{dialled}] at night.", "Try [phone|{local}] again."]),
     ("Reach us on [phone|+44 {spaced}] today.", ["Use [phone|{spaced}] there.", "It {ending} in [phone|{line}]."]),
@@ -23,7 +32,10 @@ SCENES = [
     ("Please {phone} [phone|{joined}] soon.", ["Note [phone|{spaced}] down.", "Then [phone|{local}] rang."]),
     ("Leave word at [phone|{dialled}] instead.", ["Yes, [phone|{joined}] works."]),
     ("We charged [card|{valid}] once.", ["The one {ending} in [card|{tail}] paid.", "Room {tail} was free."]),
-    ("My {card} is [card|{mistyped}] I think.", ["So [card|{mistyped}] failed.", "It {ending} in [card|{wrong_tail}]."]),
+    (
+        "My {card} is [card|{mistyped}] I think.",
+        ["So [card|{mistyped}] failed.", "It {ending} in [card|{wrong_tail}]."],
+    ),
     ("The {other} {joined} is closed.", ["See {joined} above.", "As of {date} it was open."]),
     ("The {other} {dialled} is closed.", ["It took {amount} steps."]),
     ("It shows {mistyped} on the label.", ["Again {mistyped} came up.", "The sum was {amount} in {year}."]),
@@ -39,7 +51,9 @@ def made_up_examples(count: int, seed: int = 0) -> Iterator[Example]:
         sentences = []
         for opening, sequels in rng.sample(SCENES, rng.randint(1, 3)):
             values = _values(rng)
-            sentences += [template.format(**values) for template in (opening, *rng.choices(sequels, k=rng.randint(0, 4)))]
+            sentences += [
+                template.format(**values) for template in (opening, *rng.choices(sequels, k=rng.randint(0, 4)))
+            ]
         rng.shuffle(sentences)
         text, spans = "", []
         for before, kind, value in re.findall(r"([^[]*)(?:\[(\w+)\|([^]]*)])?", " ".join(sentences)):

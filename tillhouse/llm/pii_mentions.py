@@ -23,7 +23,9 @@ NUMBER_CUES = {
     "other": "order|invoice|ticket|isbn|version|serial|tracking|ref|year|page|total|build",
 }
 # Capitalised words that follow a greeting but name nobody.
-NOT_NAMES = frozenset("all colleagues customer customers everyone friend friends i madam reader sir team the user".split())
+NOT_NAMES = frozenset(
+    "all colleagues customer customers everyone friend friends i madam reader sir team the user".split()
+)
 
 NUMBER_SHAPES = {
     "date": r"\d{4}([.-])\d\d?\1\d\d?|\d\d?([.-])\d\d?\2\d{4}",
@@ -34,7 +36,10 @@ NUMBER_SHAPES = {
 }
 _LENGTHS = (4, 5, 7, 12, 20)
 
-_EVIDENCE = [*(f"rule={kind}" for kind in RULE_KINDS), *(f"cue={cue}" for cue in (*NUMBER_CUES, "title", "introduction"))]
+_EVIDENCE = [
+    *(f"rule={kind}" for kind in RULE_KINDS),
+    *(f"cue={cue}" for cue in (*NUMBER_CUES, "title", "introduction")),
+]
 # How similar tokens are tied: as the same word or number, by their last four digits, or as a part of an address.
 TIES = ("same", "last_four", "address")
 FEATURES = [
@@ -55,12 +60,19 @@ _CARD = regex.compile(r"[0-9](?:[\x20-]?[0-9])++")
 _PHONE = regex.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 _NUMBER = regex.compile(r"(?<![\w.+-])\(?[0-9](?:(?:\) ?|[ .-])?[0-9])*+(\w?)")
 _NAME = r"\p{Lu}[\p{L}\p{M}]*+(?:['’-]\p{Lu}[\p{L}\p{M}]*+)*+"
-_CUED = regex.compile(rf"\b(?:(?P<title>{TITLES})\.?|(?i:{INTRODUCTIONS}))\s++(?!(?:{TITLES})\b)(?P<name>{_NAME})(?: (?P<name>{_NAME})){{0,2}}")
+_CUED = regex.compile(
+    rf"\b(?:(?P<title>{TITLES})\.?|(?i:{INTRODUCTIONS}))\s++(?!(?:{TITLES})\b)"
+    rf"(?P<name>{_NAME})(?: (?P<name>{_NAME})){{0,2}}"
+)
 _CAPITALISED = regex.compile(rf"\b{_NAME}")
 _USER_NAME = regex.compile(r"[A-Za-z0-9_%+-]++(?:\.[A-Za-z0-9_%+-]++)*+")
-_NUMBER_CUE = regex.compile("|".join(rf"\b(?P<{cue}>{words})\b" for cue, words in NUMBER_CUES.items()), regex.IGNORECASE)
+_NUMBER_CUE = regex.compile(
+    "|".join(rf"\b(?P<{cue}>{words})\b" for cue, words in NUMBER_CUES.items()), regex.IGNORECASE
+)
 _SHAPES = {shape: regex.compile(pattern) for shape, pattern in NUMBER_SHAPES.items()}
+# A cue counts within this many characters before a number, but not across another number or into a new sentence.
 _CUE_REACH = 30
+_CUE_BARRIER = regex.compile(r"[0-9]|[.!?]\s+(?=\p{Lu})")
 
 
 @dataclass
@@ -135,7 +147,7 @@ def _numbers(text: str) -> Iterator[Mention]:
             continue
         shape = next(shape for shape, pattern in _SHAPES.items() if pattern.fullmatch(match[0]))
         length = _LENGTHS[bisect_right(_LENGTHS, len(digits)) - 1]
-        context = regex.split(r"[0-9]|[.!?]\s+\p{Lu}(?=\p{Ll}+\s)", text[max(match.start() - _CUE_REACH, 0) : match.start()])[-1]
+        context = _CUE_BARRIER.split(text[max(match.start() - _CUE_REACH, 0) : match.start()])[-1]
         cues = [f"cue={cue.lastgroup}" for cue in _NUMBER_CUE.finditer(context)]
         yield Mention(*match.span(), {f"shape={shape}", f"digits>={length}", *cues[-1:]}, _number_keys(digits))
 

@@ -58,7 +58,9 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def shard_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's place in one of eight shards of near-equal bytes. Equal texts share a shard."""
     plan = sharding.plan_shards(read_table(spark, data_dir, "documents"), SHARDS)
-    return plan.selectExpr("doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard")
+    return plan.selectExpr(
+        "doc_id", "size", "text_crc32", "'bytes' AS law", "shard", "slot", "int(NULL) AS grown_shard"
+    )
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -26,7 +26,9 @@ def with_p_values(tokens: DataFrame) -> DataFrame:
 
     A small p-value says that the token is not random. Tokens that fit no encoding have no row.
     """
-    fitting = [F.when(F.translate("token", alphabet, "") == "", _described(name)) for name, alphabet in ENCODINGS.items()]
+    fitting = [
+        F.when(F.translate("token", alphabet, "") == "", _described(name)) for name, alphabet in ENCODINGS.items()
+    ]
     rows = tokens.select("token", F.coalesce(*fitting).alias("of")).where("of IS NOT NULL").select("token", "of.*")
     classes = F.translate("token", "".join(_CLASSES.values()), "".join(k * len(v) for k, v in _CLASSES.items()))
     rows = rows.withColumns(
@@ -78,7 +80,9 @@ def _runs() -> Column:
 
 def _serial() -> Column:
     """The correlation of each symbol's value with the next one's."""
-    products = F.expr("aggregate(transform(values, (v, i) -> v * coalesce(get(values, i + 1), 0)), 0D, (a, b) -> a + b)")
+    products = F.expr(
+        "aggregate(transform(values, (v, i) -> v * coalesce(get(values, i + 1), 0)), 0D, (a, b) -> a + b)"
+    )
     spread = (F.col("k") ** 2 - 1) / 12 * F.sqrt(F.greatest(F.col("n") - 1, F.lit(1)))
     return 2 * _normal_tail(F.abs(products) / spread)
 

@@ -14,7 +14,7 @@ Null and empty texts have no findings. Rows that agree in id and text are report
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillhouse.llm.documents import key_of, text_of
+from tillhouse.llm.documents import keyed_texts
 from tillhouse.llm.randomness import with_p_values
 from tillhouse.operators.joins import salted_join
 from tillhouse.sources.scratch import materialize
@@ -58,7 +58,7 @@ def find_secrets(docs: DataFrame, min_length: int = 16, false_discovery_rate: fl
 
 
 def _matches(docs: DataFrame, patterns: dict[str, str]) -> DataFrame:
-    """Each pattern's leftmost matches that do not overlap, with their places: the sum of all gaps and matches before."""
+    """Each pattern's leftmost matches that do not overlap. A match's place is the sum of what comes before it."""
 
     def with_gaps(kind: str) -> Column:
         def step(token: Column, gap: Column) -> Column:
@@ -68,7 +68,7 @@ def _matches(docs: DataFrame, patterns: dict[str, str]) -> DataFrame:
         return F.when(F.size(kind) > 0, F.zip_with(kind, gaps, step)).otherwise(F.array())
 
     tokens = (F.regexp_extract_all("text", F.lit(pattern), 0).alias(kind) for kind, pattern in patterns.items())
-    rows = docs.select(key_of().alias("doc"), text_of().alias("text")).select("*", *tokens)
+    rows = keyed_texts(docs).select("*", *tokens)
     rows = rows.select("doc", F.posexplode(F.concat(*map(with_gaps, patterns))).alias("number", "match"))
     rows = rows.select("doc", "number", "match.*").distinct()
     end = F.sum(F.col("gap") + F.length("token")).over(Window.partitionBy("doc", "kind").orderBy("number")).cast("int")
@@ -90,4 +90,5 @@ def _random_tokens(tokens: DataFrame, rate: float) -> DataFrame:
     bins = bins.withColumn("rejected", F.pow(2, -F.col("bin") / _BINS_PER_HALVING) <= allowed)
     # At most one row for each encoding and doubling of length.
     cuts = bins.where("rejected").groupBy("encoding", "scale").agg(F.min("bin").alias("cut"))
-    return tested.join(F.broadcast(cuts), ["encoding", "scale"], "left").where("cut IS NULL OR bin < cut").select("token")
+    judged = tested.join(F.broadcast(cuts), ["encoding", "scale"], "left")
+    return judged.where("cut IS NULL OR bin < cut").select("token")

@@ -41,11 +41,12 @@ class Stretch(NamedTuple):
 
 
 def plan_shards(docs: DataFrame, shards: int) -> DataFrame:
-    """Per row: ``doc_id``, ``text_hash``, ``size``, ``text_crc32``, its ``shard`` and its ``slot`` there, both from 0."""
+    """Per row: ``doc_id``, ``text_hash``, ``size``, ``text_crc32``, its ``shard`` and its ``slot`` there (from 0)."""
     if shards < 1:
         raise ValueError("There must be at least one shard")
     size, checksum = F.octet_length(text_of()).cast("long") + 1, F.crc32(text_of().cast("binary"))
-    rows = materialize(docs.select(key_of().alias("doc"), size.alias("size"), checksum.alias("text_crc32")).select("doc.*", "*").drop("doc"))
+    rows = docs.select(key_of().alias("doc"), size.alias("size"), checksum.alias("text_crc32"))
+    rows = materialize(rows.select("doc.*", "size", "text_crc32"))
     same_text = ["text_hash", "text_crc32", "size"]
     place = F.coalesce(F.min("doc_id"), F.col("text_hash")).alias("place")
     groups = materialize(rows.groupBy(*same_text).agg(place, F.sum("size").alias("bytes")))
@@ -59,8 +60,9 @@ def plan_shards(docs: DataFrame, shards: int) -> DataFrame:
     placed = salted_join(rows, groups.select(*same_text, "place", shard.alias("shard")), same_text)
     # The row number tells apart rows that agree in everything else.
     placed = materialize(placed.withColumn("tie", F.monotonically_increasing_id()))
-    numbered = OrderedGroups.of(placed, ["shard"], ["place", "text_hash", "doc_id", "tie"]).with_columns(number=row_number())
-    return numbered.rows.selectExpr("doc_id", "text_hash", "size", "text_crc32", "shard", "number - 1 AS slot")
+    in_order = OrderedGroups.of(placed, ["shard"], ["place", "text_hash", "doc_id", "tie"])
+    numbered = in_order.with_columns(number=row_number()).rows
+    return numbered.selectExpr("doc_id", "text_hash", "size", "text_crc32", "shard", "number - 1 AS slot")
 
 
 def write_shards(docs: DataFrame, plan: DataFrame, path: str) -> None:
@@ -71,7 +73,8 @@ def write_shards(docs: DataFrame, plan: DataFrame, path: str) -> None:
     places = plan.select(stored_key().alias("doc"), "shard", "slot")
     rows = salted_join(places, packed(docs).dropDuplicates(["doc"]), ["doc"], ["slot"])
     rows = unpacked(rows, shard=F.col("shard"), slot=F.col("slot"))
-    rows.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot").write.parquet(path, partitionBy="shard")
+    in_order = rows.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
+    in_order.write.parquet(path, partitionBy="shard")
 
 
 def _oversize(atoms: DataFrame, shards: int) -> list[int]:
@@ -123,7 +126,9 @@ def _subdivide(atoms: DataFrame, stretches: set[Stretch]) -> list[Stretch]:
     parts = []
     for free_bits, wanted in prefixes.items():
         shift = max(free_bits - _SPLIT_BITS, 0)
-        parts.append(F.when(F.shiftright("place", free_bits).isin(wanted), F.shiftleft(F.shiftright("place", shift), shift)))
+        parts.append(
+            F.when(F.shiftright("place", free_bits).isin(wanted), F.shiftleft(F.shiftright("place", shift), shift))
+        )
     return _measure(atoms.withColumn("stretch", F.coalesce(*parts)).where("stretch IS NOT NULL"))
 
 

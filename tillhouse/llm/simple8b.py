@@ -74,7 +74,9 @@ def decode(packed: bytes | memoryview, start: int = 0, stop: int | None = None)
 
 def _cheapest_escape(ids: np.ndarray) -> int:
     """The largest value of the slot width that costs the fewest bits if all larger ids are escaped."""
-    slots = [(count, (1 << bits) - 1) for count, bits in zip(COUNTS.tolist(), BITS.tolist(), strict=True) if 0 < bits < 32]
+    slots = [
+        (count, (1 << bits) - 1) for count, bits in zip(COUNTS.tolist(), BITS.tolist(), strict=True) if 0 < bits < 32
+    ]
     return min(slots, key=lambda slot: 64 * len(ids) / slot[0] + 32 * np.count_nonzero(ids >= slot[1]))[1]
 
 

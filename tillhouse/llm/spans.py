@@ -40,7 +40,9 @@ def summarize(docs: DataFrame, findings: DataFrame, rule_kinds: Sequence[str]) -
 def redact(docs: DataFrame, findings: DataFrame) -> DataFrame:
     """All documents, with ``[KIND]`` in place of each finding. Findings that overlap share the first one's marker."""
     earlier = Window.partitionBy("doc").orderBy("start", "end", "kind").rowsBetween(Window.unboundedPreceding, -1)
-    spans = findings.withColumn("doc", stored_key()).withColumn("resume", F.coalesce(F.max("end").over(earlier), F.lit(0)))
+    spans = findings.withColumn("doc", stored_key()).withColumn(
+        "resume", F.coalesce(F.max("end").over(earlier), F.lit(0))
+    )
     cuts = F.array_sort(F.collect_list(F.when(F.expr("start >= resume"), F.struct("start", "resume", "kind"))))
     per_doc = materialize(spans.groupBy("doc").agg(cuts.alias("cuts"), F.max("end").alias("last")))
     suspects, clean = sieve(packed(docs), per_doc)

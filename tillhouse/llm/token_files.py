@@ -141,7 +141,9 @@ def index_tokens(spark: SparkSession, path: str) -> DataFrame:
     # One row for each task that wrote.
     shards = documents.groupBy("shard").agg(F.sum("n_tokens").alias("ids"))
     shards = shards.select("shard", (F.sum("ids").over(Window.orderBy("shard")) - F.col("ids")).alias("before"))
-    return documents.join(shards, "shard").selectExpr("doc_id", "before + offset AS start", "n_tokens", "ids_crc32", "shard")
+    return documents.join(shards, "shard").selectExpr(
+        "doc_id", "before + offset AS start", "n_tokens", "ids_crc32", "shard"
+    )
 
 
 def _stored_frames(spark: SparkSession, path: str) -> DataFrame:

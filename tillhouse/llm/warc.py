@@ -50,7 +50,9 @@ _BATCH_BYTES = 4 << 20
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """The column ``record`` from all WARC files under ``path``. A task holds one file, as stored, at a time."""
     files = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
-    return _flat_map(files, "content", lambda content: ((record,) for record in split_archive(content)), {"record": "binary"})
+    return _flat_map(
+        files, "content", lambda content: ((record,) for record in split_archive(content)), {"record": "binary"}
+    )
 
 
 def derive(records: DataFrame) -> DataFrame:
@@ -78,7 +80,9 @@ def describe(records: DataFrame) -> DataFrame:
         yield *(headers.get(name.lower()) for name in _HEADER_COLUMNS.values()), intact, record.body
 
     columns = {**dict.fromkeys(_HEADER_COLUMNS, "string"), "digest_matches": "boolean", "content": "binary"}
-    return _flat_map(records, "record", described, columns).withColumn("content", F.make_valid_utf8(F.col("content").cast("string")))
+    return _flat_map(records, "record", described, columns).withColumn(
+        "content", F.make_valid_utf8(F.col("content").cast("string"))
+    )
 
 
 def _derived(content: bytes | None) -> Iterator[tuple[str, bytes]]:
@@ -92,7 +96,11 @@ def _derived(content: bytes | None) -> Iterator[tuple[str, bytes]]:
         response = Message.parse(source.body)
         if not response.first_line.startswith("HTTP/"):
             raise Unreadable("the record holds no HTTP response")
-        facts |= {"status_line": response.first_line, "http_headers": response.headers, "payload_bytes": len(response.body)}
+        facts |= {
+            "status_line": response.first_line,
+            "http_headers": response.headers,
+            "payload_bytes": len(response.body),
+        }
         facts["payload_digest_matches"] = digest_matches(source.header("WARC-Payload-Digest"), response.body)
         if page := _page(response):
             facts |= {"title": page.title, "links": page.links}
@@ -139,8 +147,10 @@ def _record(kind: str, origin: str, links: list[tuple], media_type: str, text: s
     return kind, Message("WARC/1.1", headers, block).to_bytes()
 
 
-def _flat_map(rows: DataFrame, column: str, expand: Callable[[bytes], Iterable[tuple]], columns: dict[str, str]) -> DataFrame:
-    """The rows that ``expand`` makes of each value, handed back in small batches. Their last column is the bulky one."""
+def _flat_map(
+    rows: DataFrame, column: str, expand: Callable[[bytes], Iterable[tuple]], columns: dict[str, str]
+) -> DataFrame:
+    """The rows that ``expand`` makes of each value, handed back in small batches. The last column is the large one."""
     ship_library(rows.sparkSession)
     types = {"string": pa.string(), "binary": pa.binary(), "boolean": pa.bool_()}
     schema = pa.schema({name: types[kind] for name, kind in columns.items()})

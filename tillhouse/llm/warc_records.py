@@ -35,7 +35,11 @@ class Message:
         head, *body = _BLANK_LINE.split(content, 1)
         first_line, *lines = re.sub(r"\r?\n[ \t]+", " ", head.decode(errors="replace")).split("\n")
         fields = (line.partition(":") for line in lines)
-        return cls(first_line.strip(), [(name.strip(), value.strip()) for name, colon, value in fields if colon], b"".join(body))
+        return cls(
+            first_line.strip(),
+            [(name.strip(), value.strip()) for name, colon, value in fields if colon],
+            b"".join(body),
+        )
 
     def header(self, name: str) -> str | None:
         name = name.lower()
