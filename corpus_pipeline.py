@@ -4,12 +4,17 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``docs`` is all that the stage
 ``sf_dir`` is the folder of source tables. Its result is stored as Parquet in ``spark.checkpoint.dir`` and
 read again by the next, so a lost executor costs at most part of one stage. Every stage treats nulls,
 repeated rows and empty tables as its operator does; see ``tillhouse.llm``.
+
+    spark-submit corpus_pipeline.py TABLES OUTPUT
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.llm import decontamination, mixing, near_duplicates, quality, token_files
 from tillhouse.llm.queries import read_table
+from tillhouse.session import build_session
 from tillhouse.sources.scratch import materialize, new_folder
 
 
@@ -34,9 +39,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mixing.mix(docs, mixing.source_rates(docs), numbered=False)
 
 
-def write_token_files(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def write_token_files(spark: SparkSession, docs: DataFrame, sf_dir: str, folder: str | None = None) -> DataFrame:
     """Write the token ids, leaving the documents shuffled, and say where each document lies in them."""
-    folder = new_folder(spark, "tokens").path
+    folder = folder or new_folder(spark, "tokens").path
     token_files.write_tokens(docs, folder, token_files.default_tokenizer(), by_id=False)
     return token_files.index_tokens(spark, folder)
 
@@ -50,9 +55,21 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table ``documents``, and return the index of the token files."""
+def run(spark: SparkSession, sf_dir: str, token_folder: str | None = None) -> DataFrame:
+    """Apply all stages to the table ``documents``, and return the index of the token files.
+
+    The files go to ``token_folder``, which must be new, or else to the shared folder.
+    """
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
+    *preparations, (_, write) = STAGES
+    for _, stage in preparations:
         docs = materialize(stage(spark, docs, sf_dir))
-    return docs
+    return materialize(write(spark, docs, sf_dir, token_folder))
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description="Turn raw documents into shuffled files of token ids.")
+    parser.add_argument("tables", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the token files and their index")
+    options = parser.parse_args()
+    run(build_session(), options.tables, f"{options.output}/tokens").write.parquet(f"{options.output}/index")
