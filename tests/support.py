@@ -53,9 +53,9 @@ def bag(result: DataFrame | pa.Table) -> Counter:
     return Counter(rows_of(result))
 
 
-def run_sql(folder: str | Path, sql: str) -> pa.Table:
+def run_sql(folder: str | Path, sql: str, tables: Iterable[str] = SOURCE_SCHEMAS) -> pa.Table:
     with duckdb.connect() as connection:
-        for name in SOURCE_SCHEMAS:
+        for name in tables:
             connection.execute(f"CREATE VIEW {name} AS FROM '{folder}/{name}.parquet'")
         return connection.sql(sql).to_arrow_table()
 

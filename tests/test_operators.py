@@ -99,7 +99,9 @@ def test_a_salted_join_spreads_even_copies_of_one_row_over_tasks(spark):
 
 def test_pairs_are_whole_and_spread_whichever_side_has_the_heavy_key(spark):
     settings = {MAX_GROUP_ROWS_SETTING: "300", "spark.sql.autoBroadcastJoinThreshold": "-1"}
-    session = session_with(spark, settings | {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"})
+    session = session_with(
+        spark, settings | {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"}
+    )
     left, right = (
         session.range(9_000).selectExpr(f"IF(id % 3 = 1 AND id > 9, {hot}, id) AS key", f"id AS {name}")
         for hot, name in ((2, "left_id"), (3, "right_id"))

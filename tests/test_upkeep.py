@@ -35,7 +35,9 @@ def test_each_run_logs_what_it_did_to_the_marts_once(warehouse, tmp_path, caplog
     files = shop.deliver(tmp_path / "second", orders=orders.replace("\n", "\r"), customers=None, payments=None)
     for _ in range(2):
         refresh(warehouse, files, run_date=second)
-    refresh(warehouse, shop.deliver(tmp_path / "third", customers=None, orders=None, payments="order_id"), run_date=third)
+    refresh(
+        warehouse, shop.deliver(tmp_path / "third", customers=None, orders=None, payments="order_id"), run_date=third
+    )
 
     log = rows_of(warehouse.marts.read(CHANGE_LOG))
     assert Counter((row[0], row[4]) for row in log if row[0] != second) == {(first, "added"): 15, (third, "removed"): 5}

@@ -70,7 +70,10 @@ def test_a_redated_order_restates_both_of_its_days(run):
         raw_payments=[("o", 1, None, 1, Decimal(10))],
         payment_updates=[(1, first, first, "o", 2, None, 1, Decimal(5))] * 2,
         # The cancellation arrives last but is the older change, so it restates nothing.
-        order_updates=[(1, second, second, "o", None, "delivered", "2024-2-1"), (2, first, third, "o", None, "canceled")],
+        order_updates=[
+            (1, second, second, "o", None, "delivered", "2024-2-1"),
+            (2, first, third, "o", None, "canceled"),
+        ],
     )
     assert rows == [(first.date(), JANUARY, 10, 15), (second.date(), JANUARY, 15, 0), (second.date(), FEBRUARY, 0, 15)]
 
@@ -81,7 +84,10 @@ def test_repeats_count_only_in_the_ninety_days_after_the_first_delivery(run):
 
     arrivals = {"early": "2024-1-10", "last day": "2024-1-10", "beyond": "2024-1-10", "late": "2024-1-18", "lost": None}
     repeats = {"early": "2024-1-10", "last day": "2024-4-9", "beyond": "2024-4-10", "late": "2024-4-17"}
-    orders = [*map(first_order, arrivals, arrivals.values()), *((f"{p}-2", p, "delivered", d) for p, d in repeats.items())]
+    orders = [
+        *map(first_order, arrivals, arrivals.values()),
+        *((f"{p}-2", p, "delivered", d) for p, d in repeats.items()),
+    ]
     rows = run(metrics.repeat_rate_by_first_delivery, raw_customers=[(p, p) for p in arrivals], raw_orders=orders)
     assert rows == [("on_time", 3, 1, pytest.approx(1 / 3)), ("over_a_week_late", 1, 1, 1.0)]
 

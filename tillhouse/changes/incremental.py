@@ -48,9 +48,11 @@ class CurrentOrders:
         def work(changes: Transaction) -> None:
             changes.create("set_aside", order_updates.schema, cluster_by="update_id")
             keyless = order_updates.where("order_id IS NULL")
+            orders = changes.read("orders", order_updates.select("order_id"))
+            set_aside = changes.read("set_aside", keyless.select("update_id"))
             side_by_side(
-                lambda: upsert_latest(changes, ORDERS, order_updates, changes.read("orders", order_updates.select("order_id"))),
-                lambda: append_unseen(changes, "set_aside", keyless, changes.read("set_aside", keyless.select("update_id"))),
+                lambda: upsert_latest(changes, ORDERS, order_updates, orders),
+                lambda: append_unseen(changes, "set_aside", keyless, set_aside),
             )
 
         return self.layer.apply_once(batch, work)
@@ -124,7 +126,9 @@ class CurrentMarts:
             tables = _revenue_tables(raw_orders, raw_payments) | _retention_tables(raw_orders, raw_customers)
             self.layer.start_over(tables, _CLUSTERING)
 
-    def apply(self, batch: int, customer_updates: DataFrame, order_updates: DataFrame, payment_updates: DataFrame) -> bool:
+    def apply(
+        self, batch: int, customer_updates: DataFrame, order_updates: DataFrame, payment_updates: DataFrame
+    ) -> bool:
         """Apply a batch, unless it is applied already."""
 
         def work(changes: Transaction) -> None:
@@ -132,7 +136,9 @@ class CurrentMarts:
                 lambda: _merge_sales(changes, order_updates, payment_updates),
                 lambda: _merge(changes, CUSTOMERS, customer_updates),
             )
-            side_by_side(lambda: _restate_revenue(changes, change, orders, payments), lambda: renumber(changes, change, accounts))
+            side_by_side(
+                lambda: _restate_revenue(changes, change, orders, payments), lambda: renumber(changes, change, accounts)
+            )
 
         return self.layer.apply_once(batch, work)
 
@@ -179,11 +185,14 @@ def _retention_tables(raw_orders: DataFrame, raw_customers: DataFrame) -> dict[s
 
 
 def _merge(changes: Transaction, dataset: Dataset, updates: DataFrame) -> Change:
-    return upsert_latest(changes, dataset, updates, materialize(changes.read(dataset.name, updates.select(dataset.key))))
+    stored = materialize(changes.read(dataset.name, updates.select(dataset.key)))
+    return upsert_latest(changes, dataset, updates, stored)
 
 
-def _merge_sales(changes: Transaction, order_updates: DataFrame, payment_updates: DataFrame) -> tuple[Change, DataFrame, Change]:
-    """Merge both feeds. Returns the change of the orders, and the touched orders before it and their payments around it."""
+def _merge_sales(
+    changes: Transaction, order_updates: DataFrame, payment_updates: DataFrame
+) -> tuple[Change, DataFrame, Change]:
+    """Merge both feeds. Gives the orders' change, the touched orders as they were, and their old and new payments."""
     touched = order_updates.select("order_id").dropna().union(payment_updates.select("order_id"))
 
     def merge_orders() -> tuple[Change, DataFrame]:
@@ -201,7 +210,8 @@ def _merge_sales(changes: Transaction, order_updates: DataFrame, payment_updates
 
 def _restate_revenue(changes: Transaction, change: Change, orders: DataFrame, payments: Change) -> None:
     current = orders.join(change.after.select("order_id"), "order_id", "anti").unionByName(change.after)
-    before, after = revenue_totals(order_dates(orders), payments.before), revenue_totals(order_dates(current), payments.after)
+    before = revenue_totals(order_dates(orders), payments.before)
+    after = revenue_totals(order_dates(current), payments.after)
     add_revenue(changes, after.union(before.select("order_date", *(-F.col(name) for name in REVENUE_TOTALS.names[1:]))))
 
 

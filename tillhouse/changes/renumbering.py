@@ -32,7 +32,9 @@ def deliveries(raw_orders: DataFrame) -> DataFrame:
 def whole_mart(raw_orders: DataFrame, customers: DataFrame) -> DataFrame:
     """The mart as it is stored: with each order's purchase time, so that later changes can be placed."""
     purchases = join_accounts(deliveries(raw_orders), customers, [PERSON]).drop("customer_id")
-    return _numbered(materialize(purchases.withColumns({"seq": F.lit(None).cast(LONG), "cohort": F.lit(None).cast(DATE)})))
+    return _numbered(
+        materialize(purchases.withColumns({"seq": F.lit(None).cast(LONG), "cohort": F.lit(None).cast(DATE)}))
+    )
 
 
 def renumber(changes: Transaction, orders: Change, accounts: Change) -> None:
@@ -41,16 +43,24 @@ def renumber(changes: Transaction, orders: Change, accounts: Change) -> None:
         lambda: materialize(Change(deliveries(orders.before), deliveries(orders.after)).differences(*_DELIVERY)),
         lambda: materialize(accounts.differences("customer_id", PERSON)),
     )
-    # The orders of an account that changed hands leave one person and come to another.
+    # The other orders of an account that changed hands leave one person and come to another.
+    on_both_sides = F.explode(F.lit([False, True])).alias("is_new")
     handed_over = changes.read("deliveries", account_changes.select("customer_id"))
     handed_over = handed_over.join(delivery_changes.select("order_id"), "order_id", "anti")
-    moving = delivery_changes.unionByName(handed_over.withColumn("is_new", F.explode(F.lit([False, True]))))
-    owners = changes.read("customers", delivery_changes.select("customer_id")).join(account_changes, "customer_id", "anti")
-    owners = owners.select("customer_id", PERSON, F.explode(F.lit([False, True])).alias("is_new")).union(account_changes)
-    changes.upsert("deliveries", delivery_changes.where("is_new"), ["order_id"], remove=delivery_changes.where("NOT is_new"))
-    at_most = 2 * changes.tables["deliveries"].stored_rows
-    moved = materialize(salted_join(moving, owners, ["customer_id", "is_new"], ["order_id"], at_most=at_most))
+    moving = delivery_changes.unionByName(handed_over.select("*", on_both_sides))
+    owners = changes.read("customers", delivery_changes.select("customer_id"))
+    owners = owners.join(account_changes, "customer_id", "anti").select("customer_id", PERSON, on_both_sides)
+    added, removed = delivery_changes.where("is_new"), delivery_changes.where("NOT is_new")
+    at_most = changes.tables["orders"].stored_rows
+    moved = salted_join(moving, owners.union(account_changes), ["customer_id", "is_new"], ["order_id"], at_most=at_most)
+    side_by_side(
+        lambda: changes.upsert("deliveries", added, ["order_id"], remove=removed),
+        lambda: _number_again(changes, materialize(moved), at_most),
+    )
+
 
+def _number_again(changes: Transaction, moved: DataFrame, at_most: int) -> None:
+    """Rewrite the mart from each person's first order in ``moved``, which comes to them if ``is_new`` or else goes."""
     # In a struct, the null person joins like any other.
     starts = moved.groupBy(F.struct(PERSON).alias("person")).agg(F.expr(f"min({_POSITION}) AS start"))
     histories = changes.read("customer_retention", moved.select(PERSON)).withColumn("person", F.struct(PERSON))

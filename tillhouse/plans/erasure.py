@@ -1,4 +1,4 @@
-"""Erasing persons from every layer of a warehouse. Their orders stay, without an account, so revenue does not change."""
+"""Erasing persons from every layer of a warehouse. Their orders stay, without an account, and so does revenue."""
 
 import logging
 from dataclasses import dataclass

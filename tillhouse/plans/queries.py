@@ -153,7 +153,9 @@ def free_replaced_tables(spark: SparkSession, data_dir: str, keep_versions: int
         (*version, freed.get(folder), spark.read.parquet(folder.path).count() if folder.exists() else 0)
         for folder, version in published.items()
     ]
-    return small_frame(spark, rows, "table_name string, published_on date, row_count long, freed_on date, rows_left long")
+    return small_frame(
+        spark, rows, "table_name string, published_on date, row_count long, freed_on date, rows_left long"
+    )
 
 
 def erase_persons(spark: SparkSession, data_dir: str, inactive_since: str = "2022-07-01") -> DataFrame:

@@ -1,6 +1,6 @@
 """Showing a layer's tables by name in Spark's catalog.
 
-Each table is a view on one hidden view of the whole layer, so a single change to the catalog moves all of
+Each table is a view on ``all_tables``, a view of the whole layer, so a single change to the catalog moves all of
 them to a new commit. Views hold no data, and dropping them deletes none.
 """
 
@@ -30,22 +30,29 @@ class Views:
         tables = self._tables or {name: table.schema for name, table in stored.tables.items()}
         if not tables:
             return
-        branches = []
-        for name, columns in tables.items():
-            rows = _rows(stored.location, stored.tables.get(name, Table(columns)))
-            structs = (f"{f'struct({_names(columns.names)})' if other == name else 'NULL'} AS `of_{other}`" for other in tables)
-            branches.append(f"SELECT '{name}' AS source, {', '.join(structs)} FROM ({rows})")
+        branches = (_branch(stored, name, tables) for name in tables)
         everything, same_tables = f"{self._schema}.all_tables", tables == self._shown
-        self._spark.sql(f"{'ALTER' if same_tables else 'CREATE OR REPLACE'} VIEW {everything} AS {' UNION ALL '.join(branches)}")
+        command = "ALTER" if same_tables else "CREATE OR REPLACE"
+        self._spark.sql(f"{command} VIEW {everything} AS {' UNION ALL '.join(branches)}")
         for name in () if same_tables else tables:
             rows = f"SELECT `of_{name}`.* FROM {everything} WHERE source = '{name}'"
             self._spark.sql(f"CREATE OR REPLACE VIEW {self._schema}.{_quoted(name)} AS {rows}")
         self._shown = tables
 
 
+def _branch(stored: Snapshot, name: str, tables: Mapping[str, StructType]) -> str:
+    """One table's share of ``all_tables``, which has a struct column for each table."""
+    own = f"struct({_names(tables[name].names)})"
+    structs = ", ".join(f"{own if other == name else 'NULL'} AS `of_{other}`" for other in tables)
+    rows = _rows(stored.location, stored.tables.get(name, Table(tables[name])))
+    return f"SELECT '{name}' AS source, {structs} FROM ({rows})"
+
+
 def _rows(location: Location, table: Table) -> str:
     """SQL for what :meth:`Snapshot.read` gives."""
-    typed = ", ".join(f"CAST({_quoted(c.name)} AS {c.dataType.simpleString()}) AS {_quoted(c.name)}" for c in table.schema)
+    typed = ", ".join(
+        f"CAST({_quoted(c.name)} AS {c.dataType.simpleString()}) AS {_quoted(c.name)}" for c in table.schema
+    )
     nothing = f"(SELECT {', '.join(f'NULL AS {_quoted(name)}' for name in table.schema.names)} WHERE false)"
 
     def files(folders: Sequence[str]) -> str:
@@ -56,7 +63,8 @@ def _rows(location: Location, table: Table) -> str:
     if not changes:
         return rows
     folders = [part.folder for part in changes]
-    age = f"array_position(array({', '.join(repr(folder.rpartition('/')[2]) for folder in folders)}), split_part(_metadata.file_path, '/', -2))"
+    oldest_first = ", ".join(f"'{folder.rpartition('/')[2]}'" for folder in folders)
+    age = f"array_position(array({oldest_first}), split_part(_metadata.file_path, '/', -2))"
     same_key = " AND ".join(f"base.{column} <=> changes.{column}" for column in map(_quoted, table.key))
     return f"""
         WITH changes AS (SELECT *, {age} AS _part FROM {files(folders)})

@@ -88,13 +88,20 @@ class CsvFile:
         joins nothing, which leaves its line malformed.
         """
         lines = self._lines()
-        is_header = F.col("line") == self.header.header
         edge = F.when(csv.has_odd_quotes(F.col("line")), F.col("id")).alias("edge")
-        figures = F.min("id").alias("id"), F.count("*").alias("lines"), F.min(F.when(is_header, F.col("id"))).alias("header")
-        marks = materialize(lines.groupBy("part", "block", edge).agg(*figures))
-        blocks = marks.groupBy("part", "block").agg(*(F.min(name).alias(name) for name in ("id", "header")), F.sum("lines").alias("lines"))
-        unheaded, edge_count = blocks.where("block = 0 AND NOT id <=> header"), marks.count()
-        if not unheaded.isEmpty():
+        # One row for each such line, and one for all other lines of each block.
+        marks = materialize(
+            lines.groupBy("part", "block", edge).agg(
+                F.min("id").alias("id"),
+                F.count("*").alias("lines"),
+                F.min(F.when(F.col("line") == self.header.header, F.col("id"))).alias("header"),
+            )
+        )
+        blocks = marks.groupBy("part", "block").agg(
+            F.min("id").alias("id"), F.sum("lines").alias("lines"), F.min("header").alias("header")
+        )
+        total_lines, unheaded = blocks.selectExpr("sum(lines)", "count_if(block = 0 AND NOT id <=> header)").first()
+        if unheaded:
             raise RefusedFile("its parts do not all start with the same header")
         lines_before = F.sum("lines").over(Window.partitionBy("part").orderBy("block")) - F.col("lines")
         shifts = blocks.select("part", "block", (lines_before - F.col("id")).alias("shift"))
@@ -102,10 +109,7 @@ class CsvFile:
         def numbered(rows: DataFrame) -> DataFrame:
             return rows.join(shifts, ["part", "block"]).withColumn("number", F.col("id") + F.col("shift"))
 
-        edges = OrderedGroups.of(numbered(marks.where("edge IS NOT NULL")), ["part"], ["number"], at_most=edge_count)
-        spans = edges.with_columns(nth=row_number(), next=following("number")).rows.where("nth % 2 = 1 AND next IS NOT NULL")
-        runs = f"explode(sequence(number DIV {_RUN_LINES}, next.number DIV {_RUN_LINES})) AS run"
-        spans = materialize(spans.selectExpr("part AS spanned_part", "number AS opening", "next.number AS closing", runs))
+        spans = materialize(_spans(numbered(marks.where("edge IS NOT NULL")), total_lines))
         inside = F.expr(f"part = spanned_part AND number DIV {_RUN_LINES} = run AND number BETWEEN opening AND closing")
         body = numbered(lines).where("number > 0")
         single = body.join(spans, inside, "anti").selectExpr("line AS record_text")
@@ -121,11 +125,13 @@ class CsvFile:
         # Splitting would hide invalid bytes, so a line with any stays whole, and is malformed.
         pieces = F.when(F.is_valid_utf8(value), F.split(value, other)).otherwise(F.array(value))
         text = _text(self.spark, self.path, usual).select(
-            F.col("_metadata.file_path").alias("part"), F.col("_metadata.file_block_start").alias("block"), pieces.alias("pieces")
+            F.col("_metadata.file_path").alias("part"),
+            F.col("_metadata.file_block_start").alias("block"),
+            pieces.alias("pieces"),
         )
-        lines = text.select("part", "block", F.size("pieces").alias("count"), F.posexplode("pieces").alias("place", "line"))
-        ending = F.when(F.col("place") + 1 < F.col("count"), other).otherwise(usual)
-        return lines.select("part", "block", "line", ending.alias("ending"), F.monotonically_increasing_id().alias("id"))
+        lines = text.selectExpr("part", "block", "size(pieces) AS count", "posexplode(pieces) AS (place, line)")
+        ending = F.when(F.expr("place + 1 < count"), other).otherwise(usual).alias("ending")
+        return lines.select("part", "block", "line", ending, F.monotonically_increasing_id().alias("id"))
 
     def _joined(self, lines: DataFrame) -> DataFrame:
         """One text for each record of several lines, which has the record's fault but never an unbounded length.
@@ -135,16 +141,31 @@ class CsvFile:
         """
         room = sum(field.max_length or 0 for field in self.dataset.fields)
         line = F.col("line")
-        matters = F.expr(f"number - opening <= {room}") | F.replace(line, F.lit('""')).contains('"') | ~F.is_valid_utf8(line)
+        ends_a_field = F.replace(line, F.lit('""')).contains('"')
+        matters = F.expr(f"number - opening <= {room}") | ends_a_field | ~F.is_valid_utf8(line)
         place = F.row_number().over(Window.partitionBy("part", "opening").orderBy("number"))
         kept = lines.where(matters).withColumn("place", place).where(F.col("place") <= room + 2 * self.header.width + 2)
         text = F.concat(line, F.when(F.expr("number < closing"), F.col("ending")).otherwise(""))
         in_order = F.array_sort(F.collect_list(F.struct("number", text.alias("text"))))["text"]
-        return kept.groupBy("part", "opening").agg(F.array_join(in_order, "").alias("record_text")).select("record_text")
+        joined = kept.groupBy("part", "opening").agg(F.array_join(in_order, "").alias("record_text"))
+        return joined.select("record_text")
 
     def _judged(self, records: DataFrame) -> DataFrame:
         layout = {"dataset": self.dataset.name, "width": self.header.width, "positions": self.header.positions}
-        return judge_records(records.withColumns({name: F.lit(value) for name, value in layout.items()}), [self.dataset])
+        records = records.withColumns({name: F.lit(value) for name, value in layout.items()})
+        return judge_records(records, [self.dataset])
+
+
+def _spans(edges: DataFrame, at_most: int) -> DataFrame:
+    """Pair each opening line with the next edge. A pair has a row for every run of lines that it reaches into."""
+    in_order = OrderedGroups.of(edges, ["part"], ["number"], at_most)
+    pairs = in_order.with_columns(nth=row_number(), next=following("number")).rows
+    return pairs.where("nth % 2 = 1 AND next IS NOT NULL").selectExpr(
+        "part AS spanned_part",
+        "number AS opening",
+        "next.number AS closing",
+        f"explode(sequence(number DIV {_RUN_LINES}, next.number DIV {_RUN_LINES})) AS run",
+    )
 
 
 def _text(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:

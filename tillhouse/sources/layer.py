@@ -131,7 +131,9 @@ class Transaction(Snapshot):
     def replace_all(self, tables: Mapping[str, DataFrame], cluster_by: Mapping[str, str] | None = None) -> None:
         """Replace several tables, writing them side by side."""
         columns = cluster_by or {}
-        side_by_side(*(partial(self.replace, name, rows, cluster_by=columns.get(name)) for name, rows in tables.items()))
+        side_by_side(
+            *(partial(self.replace, name, rows, cluster_by=columns.get(name)) for name, rows in tables.items())
+        )
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add ``rows`` to a table, and return them as stored."""
@@ -167,7 +169,8 @@ class Transaction(Snapshot):
         self._written.append(self.location / folder)
         _written_by_this_process.add((self.location / folder).path)
         written, cluster_by = Observation(), self.tables[name].cluster_by
-        writer = (rows.sortWithinPartitions(cluster_by) if cluster_by else rows).observe(written, F.expr("count(*) AS rows")).write
+        rows = rows.sortWithinPartitions(cluster_by) if cluster_by else rows
+        writer = rows.observe(written, F.expr("count(*) AS rows")).write
         if cluster_by:
             writer = writer.option("parquet.page.row.count.limit", PAGE_ROWS)
         writer.parquet((self.location / folder).path, partitionBy=list(partition_by) or None)

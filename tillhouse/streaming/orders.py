@@ -71,7 +71,9 @@ def customer_activity(raw_orders: DataFrame, customers: DataFrame, sink: Sink) -
         ).toDF(*days.columns)
         changes.upsert("customer_activity", _activity(days.union(stored_days)), [PERSON])
 
-    return sink.start(_sales(raw_orders), {"customer_activity": _ACTIVITY}, work, cluster_by={"customer_activity": PERSON})
+    return sink.start(
+        _sales(raw_orders), {"customer_activity": _ACTIVITY}, work, cluster_by={"customer_activity": PERSON}
+    )
 
 
 def purchase_sessions(
@@ -91,10 +93,12 @@ def purchase_sessions(
             .groupBy(PERSON, F.col("purchased_at").alias("session_start"))
             .agg(F.max("purchased_at").alias("session_end"), F.count("*").alias("order_count"))
         )
-        reach = arrived.groupBy(PERSON).agg(F.min("session_start").alias("earliest"), F.max("session_end").alias("latest"))
+        reach = arrived.groupBy(PERSON).agg(
+            F.min("session_start").alias("earliest"), F.max("session_end").alias("latest")
+        )
         stored, at_most = changes.read("sessions", arrived.select(PERSON)), changes.tables["sessions"].stored_rows
-        within_reach = F.greatest(seconds_between("session_end", "earliest"), seconds_between("latest", "session_start")) <= gap_seconds
-        reopened = salted_join(stored, reach, [PERSON], ["session_start"], at_most=at_most).where(within_reach)
+        gap = F.greatest(seconds_between("session_end", "earliest"), seconds_between("latest", "session_start"))
+        reopened = salted_join(stored, reach, [PERSON], ["session_start"], at_most=at_most).where(gap <= gap_seconds)
         reopened = materialize(reopened.select(*_SESSIONS.names))
         merged = _merge_sessions(union_all([arrived, reopened]), gap_seconds)
         changes.upsert("sessions", merged, [PERSON, "session_start"], remove=reopened)

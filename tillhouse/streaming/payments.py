@@ -97,7 +97,8 @@ def match_orders(order_updates: DataFrame, payment_updates: DataFrame, sink: Sin
         of_new = _pairs(new_creations, old_payments.unionByName(new_payments), at_most)
         pairs = materialize(of_new.union(_pairs(old_creations, new_payments, at_most)))
         paid = pairs.select("order_update_id").distinct().withColumn("payment_update_id", F.lit(None).cast(LONG))
-        unpaid = new_creations.selectExpr("update_id AS order_update_id", "order_id").join(paid, "order_update_id", "anti")
+        created = new_creations.selectExpr("update_id AS order_update_id", "order_id")
+        unpaid = created.join(paid, "order_update_id", "anti")
         changes.upsert("matches", union_all([pairs, unpaid]), ["order_update_id", "payment_update_id"], remove=paid)
 
     clustering = {"creations": "order_id", "payments": "order_id"}

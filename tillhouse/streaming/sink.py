@@ -66,7 +66,9 @@ class Sink:
         name = f"{label}_{version.hex}"
         with self.layer.transaction() as changes:
             if name not in changes.tables:
-                changes.tables = {old: table for old, table in changes.tables.items() if old.rpartition("_")[0] != label}
+                changes.tables = {
+                    old: table for old, table in changes.tables.items() if old.rpartition("_")[0] != label
+                }
                 changes.replace(name, rows, cluster_by=column)
         return name
 
