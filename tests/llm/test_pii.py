@@ -84,6 +84,12 @@ def test_distant_repeats_take_the_label_of_the_one_clear_mention():
     assert labelled(f"ada.okafor@example.org{filler}ada.okafor posted")[1:] == [("email", "ada.okafor")]
 
 
+def test_numbers_that_run_into_each_other_are_told_apart():
+    text = "It was +1 (202) 555-0123 4242424242424242 4242424242424241 there"
+    assert by_hand(text) == []
+    assert labelled(text) == [("phone", "+1 (202) 555-0123"), ("card", "4242424242424242")]
+
+
 @pytest.mark.parametrize(
     "text",
     [

@@ -36,6 +36,9 @@ SCENES = [
         "My {card} is [card|{mistyped}] I think.",
         ["So [card|{mistyped}] failed.", "It {ending} in [card|{wrong_tail}]."],
     ),
+    ("Paid by [card|{valid}] {year} as agreed.", ["It went with {mistyped} [card|{valid}] then."]),
+    ("Noted [phone|+1 ({area}) {local}] {mistyped} today.", ["It took {amount} tries."]),
+    ("Noted [phone|+1 ({area}) {local}] [card|{valid}] today.", ["Then [card|{valid}] {mistyped} came."]),
     ("The {other} {joined} is closed.", ["See {joined} above.", "As of {date} it was open."]),
     ("The {other} {dialled} is closed.", ["It took {amount} steps."]),
     ("It shows {mistyped} on the label.", ["Again {mistyped} came up.", "The sum was {amount} in {year}."]),
@@ -83,6 +86,7 @@ def _values(rng: random.Random) -> dict[str, str]:
         "spaced": f"{area} {exchange} {line}",
         "joined": area + exchange + line,
         "local": f"{exchange}-{line}",
+        "area": area,
         "line": line,
         "valid": gap.join(re.findall("....", valid)),
         "tail": valid[-4:],

@@ -29,7 +29,7 @@ NOT_NAMES = frozenset(
 
 NUMBER_SHAPES = {
     "date": r"\d{4}([.-])\d\d?\1\d\d?|\d\d?([.-])\d\d?\2\d{4}",
-    "dialled": r"\(\d{2,4}\) ?\d{3,4}[ .-]\d{4}|\d{3}([.-])\d{3}\1\d{4}",
+    "dialled": r"(?:\+\d{1,3} ?)?\(\d{2,4}\) ?\d{3,4}[ .-]\d{4}|\d{3}([.-])\d{3}\1\d{4}",
     "quads": r"\d{4}(?:[ -]\d{4}){3}",
     "plain": r"\d+",
     "grouped": ".+",
@@ -44,7 +44,7 @@ _EVIDENCE = [
 TIES = ("same", "last_four", "address")
 FEATURES = [
     *_EVIDENCE,
-    *("word", "user_name", "sentence_start", "not_name", "follows_name"),
+    *("word", "user_name", "sentence_start", "not_name", "follows_name", "checks_out"),
     *(f"shape={shape}" for shape in NUMBER_SHAPES),
     *(f"digits>={length}" for length in _LENGTHS),
     *(f"{tie}:{evidence}" for tie in TIES for evidence in _EVIDENCE),
@@ -58,7 +58,11 @@ _EMAIL = regex.compile(r"[A-Za-z0-9._%+-]++(@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)?
 _IP = regex.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = regex.compile(r"[0-9](?:[\x20-]?[0-9])++")
 _PHONE = regex.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-_NUMBER = regex.compile(r"(?<![\w.+-])\(?[0-9](?:(?:\) ?|[ .-])?[0-9])*+(\w?)")
+# A number of a known shape ends where its shape does, even if more digits follow. The rules lose such a number.
+_NUMBER = regex.compile(
+    rf"(?<![\w.+-])(?:(?:{NUMBER_SHAPES['dialled']}|{NUMBER_SHAPES['quads']}|\d{{12,}})(?!\d)"
+    r"|\(?\d++(?:(?:\) ?|[ .-])(?!\d{12})\d++)*+)(?P<glued>\w?)"
+)
 _NAME = r"\p{Lu}[\p{L}\p{M}]*+(?:['’-]\p{Lu}[\p{L}\p{M}]*+)*+"
 _CUED = regex.compile(
     rf"\b(?:(?P<title>{TITLES})\.?|(?i:{INTRODUCTIONS}))\s++(?!(?:{TITLES})\b)"
@@ -143,13 +147,16 @@ def _user_names(text: str, wanted: set[str]) -> Iterator[Mention]:
 def _numbers(text: str) -> Iterator[Mention]:
     for match in _NUMBER.finditer(text):
         digits = _digits(match[0])
-        if match[1] or len(digits) < _LENGTHS[0]:
+        if match["glued"] or len(digits) < _LENGTHS[0]:
             continue
         shape = next(shape for shape, pattern in _SHAPES.items() if pattern.fullmatch(match[0]))
         length = _LENGTHS[bisect_right(_LENGTHS, len(digits)) - 1]
         context = _CUE_BARRIER.split(text[max(match.start() - _CUE_REACH, 0) : match.start()])[-1]
         cues = [f"cue={cue.lastgroup}" for cue in _NUMBER_CUE.finditer(context)]
-        yield Mention(*match.span(), {f"shape={shape}", f"digits>={length}", *cues[-1:]}, _number_keys(digits))
+        features = {f"shape={shape}", f"digits>={length}", *cues[-1:]}
+        if 13 <= len(digits) <= 19 and passes_luhn(digits):
+            features.add("checks_out")
+        yield Mention(*match.span(), features, _number_keys(digits))
 
 
 def _names(text: str, wanted: set[str]) -> Iterator[Mention]:
