@@ -9,13 +9,14 @@ repeated rows and empty tables as its operator does; see ``tillhouse.llm``.
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.llm import decontamination, mixing, near_duplicates, quality, token_files
 from tillhouse.llm.queries import read_table
 from tillhouse.session import build_session
-from tillhouse.sources.scratch import materialize, new_folder
+from tillhouse.sources.scratch import new_folder, temporary_tables
 
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -58,13 +59,17 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str, token_folder: str | None = None) -> DataFrame:
     """Apply all stages to the table ``documents``, and return the index of the token files.
 
-    The files go to ``token_folder``, which must be new, or else to the shared folder.
+    The files go to ``token_folder``, which must be new, or else to the shared folder. Each stage's
+    result stays there for inspection; what a stage stored along the way is deleted once it ends.
     """
     docs = read_table(spark, sf_dir, "documents")
-    *preparations, (_, write) = STAGES
-    for _, stage in preparations:
-        docs = materialize(stage(spark, docs, sf_dir))
-    return materialize(write(spark, docs, sf_dir, token_folder))
+    for name, stage in STAGES:
+        folder = new_folder(spark, name).path
+        apply = partial(stage, folder=token_folder) if stage is write_token_files else stage
+        with temporary_tables():
+            apply(spark, docs, sf_dir).write.parquet(folder)
+        docs = spark.read.parquet(folder)
+    return docs
 
 
 if __name__ == "__main__":
