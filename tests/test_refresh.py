@@ -134,7 +134,7 @@ def test_staging_removes_duplicates_except_of_payments(spark):
 def test_a_step_is_tried_once_more_and_then_raises(loaded, tmp_path, monkeypatch, failures):
     calls = []
 
-    def flaky(_):
+    def flaky(*_):
         calls.append(None)
         if len(calls) <= failures:
             raise OSError("storage is away")

@@ -8,7 +8,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql.types import StructType
 
-from tillhouse.sources.layer import REMOVED, Layer, Snapshot, Table
+from tillhouse.sources.layer import REMOVED, Layer, Part, Snapshot, Table, part_number
 from tillhouse.sources.storage import Location
 
 
@@ -55,19 +55,17 @@ def _rows(location: Location, table: Table) -> str:
     )
     nothing = f"(SELECT {', '.join(f'NULL AS {_quoted(name)}' for name in table.schema.names)} WHERE false)"
 
-    def files(folders: Sequence[str]) -> str:
-        return f"parquet.{_quoted(location.qualified() + '/{' + ','.join(folders) + '}')}" if folders else nothing
+    def files(parts: Sequence[Part]) -> str:
+        folders = ",".join(part.folder for part in parts if part.rows)
+        return "parquet." + _quoted(f"{location.qualified()}/{{{folders}}}") if folders else nothing
 
     base, changes = (table.parts[:1], table.parts[1:]) if table.key else (table.parts, ())
-    rows = f"SELECT {typed} FROM {files([part.folder for part in base if part.rows])}"
+    rows = f"SELECT {typed} FROM {files(base)}"
     if not changes:
         return rows
-    folders = [part.folder for part in changes]
-    oldest_first = ", ".join(f"'{folder.rpartition('/')[2]}'" for folder in folders)
-    age = f"array_position(array({oldest_first}), split_part(_metadata.file_path, '/', -2))"
     same_key = " AND ".join(f"base.{column} <=> changes.{column}" for column in map(_quoted, table.key))
     return f"""
-        WITH changes AS (SELECT *, {age} AS _part FROM {files(folders)})
+        WITH changes AS (SELECT *, {part_number(changes)} AS _part FROM {files(changes)})
         SELECT base.* FROM ({rows}) AS base ANTI JOIN changes ON {same_key}
         UNION ALL
         SELECT {typed} FROM (SELECT *, max(_part) OVER (PARTITION BY {_names(table.key)}) AS _newest FROM changes)

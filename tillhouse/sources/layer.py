@@ -14,7 +14,7 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -68,6 +68,12 @@ class Table:
         return cls(StructType.fromJson(value["schema"]), parts, tuple(value["key"]), value.get("cluster_by"))
 
 
+def part_number(parts: Sequence[Part]) -> str:
+    """SQL for which of ``parts``, counting from 1, a row is being read from."""
+    names = ", ".join(f"'{part.folder.rpartition('/')[2]}'" for part in parts)
+    return f"array_position(array({names}), split_part(_metadata.file_path, '/', -2))"
+
+
 @dataclass
 class Snapshot:
     """The tables of a layer as of one commit, and the last batch of changes they include."""
@@ -92,18 +98,18 @@ class Snapshot:
             return self.read(name).count()
         return table.stored_rows
 
-    def _scan(self, schema: StructType, parts: Sequence[Part]) -> DataFrame:
+    def _scan(self, schema: StructType, parts: Sequence[Part], *others: str) -> DataFrame:
         spark = self.location.spark
         if not parts:
             return spark.range(0).select(*(F.lit(None).cast(column.dataType).alias(column.name) for column in schema))
         folders = [(self.location / part.folder).path for part in parts]
-        return spark.read.schema(schema).parquet(*folders).selectExpr(*schema.names)
+        return spark.read.schema(schema).parquet(*folders).selectExpr(*schema.names, *others)
 
     def _newest_rows(self, table: Table, parts: Sequence[Part]) -> DataFrame:
         """The rows of ``parts`` that no later part replaces, removal marks included."""
         schema = StructType([*table.schema, StructField(REMOVED, BooleanType())])
-        first, *later = (self._scan(schema, [part]).withColumn("_part", F.lit(i)) for i, part in enumerate(parts))
-        changes = reduce(DataFrame.union, later)
+        first = self._scan(schema, parts[:1], "0L AS _part")
+        changes = self._scan(schema, parts[1:], f"{part_number(parts[1:])} AS _part")
         newest = changes.groupBy(*table.key).agg(F.max("_part").alias("_newest"))
         rows = lookup(first.union(changes), newest, table.key, "left")
         return rows.where("_newest IS NULL OR _newest = _part").drop("_part", "_newest")
