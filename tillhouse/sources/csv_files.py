@@ -9,12 +9,11 @@ import codecs
 import re
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.errors import RefusedFile
 from tillhouse.functions import csv
-from tillhouse.operators.ordered import OrderedGroups, following, row_number
 from tillhouse.schemas import Dataset
 from tillhouse.sources.frames import small_frame
 from tillhouse.sources.records import judge_headers, judge_records
@@ -25,7 +24,7 @@ from tillhouse.sources.storage import Location
 HEAD_BYTES = 1 << 18
 
 _SHOWN_CHARACTERS = 120
-# Lines find the record that they belong to through runs of this many line numbers.
+# Lines find the record that they belong to through runs of this many ids.
 _RUN_LINES = 64
 
 
@@ -83,37 +82,26 @@ class CsvFile:
     def records(self) -> DataFrame:
         """The records of any file, with lines joined again where a quoted field spans them.
 
-        Lines with an odd number of quotes open and close such records in turn. Only those rare lines are
-        stored and sorted, and only the lines between them are shuffled. A last quote that nothing closes
-        joins nothing, which leaves its line malformed.
+        Lines with an odd number of quotes, the *edges*, open and close such records in turn. Only their ids
+        are stored, and only the lines between them are shuffled. A last edge that nothing closes joins
+        nothing, which leaves its line malformed.
         """
-        lines = self._lines()
-        edge = F.when(csv.has_odd_quotes(F.col("line")), F.col("id")).alias("edge")
-        # One row for each such line, and one for all other lines of each block.
-        marks = materialize(
-            lines.groupBy("part", "block", edge).agg(
-                F.min("id").alias("id"),
-                F.count("*").alias("lines"),
-                F.min(F.when(F.col("line") == self.header.header, F.col("id"))).alias("header"),
-            )
+        lines, seen, line = self._lines(), Observation(), F.col("line")
+        blocks = lines.groupBy("part", "block").agg(
+            F.min("id").alias("first"),
+            F.max("id").alias("last"),
+            F.min(F.when(line == self.header.header, F.col("id"))).alias("header"),
+            F.array_sort(F.collect_list(F.when(csv.has_odd_quotes(line), F.col("id")))).alias("edges"),
         )
-        blocks = marks.groupBy("part", "block").agg(
-            F.min("id").alias("id"), F.sum("lines").alias("lines"), F.min("header").alias("header")
-        )
-        total_lines, unheaded = blocks.selectExpr("sum(lines)", "count_if(block = 0 AND NOT id <=> header)").first()
-        if unheaded:
+        blocks = materialize(blocks.observe(seen, F.expr("count_if(block = 0 AND NOT first <=> header) AS unheaded")))
+        if seen.get["unheaded"]:
             raise RefusedFile("its parts do not all start with the same header")
-        lines_before = F.sum("lines").over(Window.partitionBy("part").orderBy("block")) - F.col("lines")
-        shifts = blocks.select("part", "block", (lines_before - F.col("id")).alias("shift"))
-
-        def numbered(rows: DataFrame) -> DataFrame:
-            return rows.join(shifts, ["part", "block"]).withColumn("number", F.col("id") + F.col("shift"))
 
-        spans = materialize(_spans(numbered(marks.where("edge IS NOT NULL")), total_lines))
-        inside = F.expr(f"part = spanned_part AND number DIV {_RUN_LINES} = run AND number BETWEEN opening AND closing")
-        body = numbered(lines).where("number > 0")
-        single = body.join(spans, inside, "anti").selectExpr("line AS record_text")
-        return self._judged(single.union(self._joined(body.join(spans, inside))))
+        spans = materialize(_spans(blocks))
+        lines, inside = lines.drop("part", "block"), F.expr(f"id DIV {_RUN_LINES} = run AND id BETWEEN low AND high")
+        single = lines.join(spans, inside, "anti").selectExpr("line AS record_text")
+        spanned = lines.join(spans.where("opening > 0"), inside).withColumn("number", F.expr("id + shift"))
+        return self._judged(single.union(self._joined(spanned)))
 
     def _lines(self) -> DataFrame:
         """Every line with its ``ending``, CR or LF, and an ``id`` that rises by one within a block of a part.
@@ -145,7 +133,7 @@ class CsvFile:
         matters = F.expr(f"number - opening <= {room}") | ends_a_field | ~F.is_valid_utf8(line)
         place = F.row_number().over(Window.partitionBy("part", "opening").orderBy("number"))
         kept = lines.where(matters).withColumn("place", place).where(F.col("place") <= room + 2 * self.header.width + 2)
-        text = F.concat(line, F.when(F.expr("number < closing"), F.col("ending")).otherwise(""))
+        text = F.concat(line, F.when(F.expr("id <=> closing"), "").otherwise(F.col("ending")))
         in_order = F.array_sort(F.collect_list(F.struct("number", text.alias("text"))))["text"]
         joined = kept.groupBy("part", "opening").agg(F.array_join(in_order, "").alias("record_text"))
         return joined.select("record_text")
@@ -156,16 +144,38 @@ class CsvFile:
         return judge_records(records, [self.dataset])
 
 
-def _spans(edges: DataFrame, at_most: int) -> DataFrame:
-    """Pair each opening line with the next edge. A pair has a row for every run of lines that it reaches into."""
-    in_order = OrderedGroups.of(edges, ["part"], ["number"], at_most)
-    pairs = in_order.with_columns(nth=row_number(), next=following("number")).rows
-    return pairs.where("nth % 2 = 1 AND next IS NOT NULL").selectExpr(
-        "part AS spanned_part",
-        "number AS opening",
-        "next.number AS closing",
-        f"explode(sequence(number DIV {_RUN_LINES}, next.number DIV {_RUN_LINES})) AS run",
+def _spans(blocks: DataFrame) -> DataFrame:
+    """The ids from ``low`` to ``high`` that a header, or a record of several lines, takes up in a block.
+
+    Adding ``shift`` to an id gives the line's number in its part. ``opening`` is the number of the record's
+    first line, and ``closing`` the id of its last if that is in this block. There is a row for each ``run`` of ids.
+    """
+    part = Window.partitionBy("part")
+    earlier = part.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+
+    def sum_before(value: str) -> Column:
+        return F.coalesce(F.sum(F.expr(value)).over(earlier), F.lit(0))
+
+    context = blocks.selectExpr("part", "block", "first", "last", "size(edges) AS n", "array_max(edges) AS last_edge")
+    context = context.withColumn("shift", sum_before("last - first + 1") - F.col("first")).select(
+        "part",
+        "block",
+        "shift",
+        sum_before("n").alias("edges_before"),
+        F.sum("n").over(part).alias("all_edges"),
+        F.max(F.col("last_edge") + F.col("shift")).over(earlier).alias("edge_before"),
     )
+    # A block that begins inside a record counts its first line as one more edge.
+    blocks = blocks.join(context, ["part", "block"]).withColumn("carried", F.col("edges_before") % 2)
+    blocks = blocks.withColumn("bounds", F.expr("IF(carried = 1, array_prepend(edges, first), edges)"))
+    pieces = """transform(bounds, (low, i) -> IF(i % 2 = 0 AND edges_before - carried + i + 1 < all_edges, struct(
+        low,
+        coalesce(get(bounds, i + 1), last) AS high,
+        IF(i < carried, edge_before, low + shift) AS opening,
+        get(bounds, i + 1) AS closing), NULL))"""
+    header = "IF(block = 0, struct(first AS low, first AS high, 0L AS opening, first AS closing), NULL)"
+    spans = blocks.selectExpr("part", "shift", f"inline(array_compact(array_append({pieces}, {header})))")
+    return spans.withColumn("run", F.expr(f"explode(sequence(low DIV {_RUN_LINES}, high DIV {_RUN_LINES}))"))
 
 
 def _text(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
