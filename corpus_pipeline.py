@@ -14,14 +14,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.llm import decontamination, mixing, near_duplicates, quality, token_files
-from tillhouse.llm.queries import read_table
+from tillhouse.llm.queries import quality_cascade, read_table
 from tillhouse.session import build_session
 from tillhouse.sources.scratch import new_folder, temporary_tables
 
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that pass all quality rules."""
-    return quality.keep_good(docs, quality.plan_cascade(docs))
+    return quality.keep_good(docs, quality_cascade(docs, sf_dir))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -74,7 +74,7 @@ def run(spark: SparkSession, sf_dir: str, token_folder: str | None = None) -> Da
 
 if __name__ == "__main__":
     parser = argparse.ArgumentParser(description="Turn raw documents into shuffled files of token ids.")
-    parser.add_argument("tables", help="the folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("tables", help="the folder with documents.parquet, benchmark.parquet and any labels.parquet")
     parser.add_argument("output", help="a new folder for the token files and their index")
     options = parser.parse_args()
     run(build_session(), options.tables, f"{options.output}/tokens").write.parquet(f"{options.output}/index")

@@ -4,6 +4,9 @@ A document goes if any rule rejects it, so the order of the rules changes only t
 just the documents that all earlier ones let pass. Each rule is timed on a sample, and the one that
 rejects the most of the remaining sample per second comes next. The verdicts never depend on the sample.
 
+The fixed rules know junk by its counts, and abuse by common English insults. Where labelled documents exist, one
+more rule looks for the words of abuse that were learned from them.
+
 A null or empty text has no words and is too short. Every row is judged by itself, so repeated rows
 share a verdict, and nothing is shuffled but the sample.
 """
@@ -17,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.llm.abuse_words import learn_abuse_words
 from tillhouse.llm.batches import chunks
 from tillhouse.llm.documents import key_of, text_of
 from tillhouse.llm.text_measures import Texts
@@ -36,6 +40,11 @@ class Rule:
     rejects: Callable[[Texts], np.ndarray]
 
 
+def _is_abusive(insults: np.ndarray, texts: Texts) -> np.ndarray:
+    """One such word may be a quotation or a chance, and so may a few in a long text."""
+    return (insults >= 2) & (500 * insults >= texts["n_words"])
+
+
 RULES = (
     Rule("too_short", lambda t: t["n_words"] < MIN_WORDS),
     Rule("repeated_phrases", lambda t: 100 * t["n_repeat_words"] > MAX_REPEATED_PERCENT * t["n_words"]),
@@ -44,10 +53,18 @@ RULES = (
     Rule("symbols", lambda t: 10 * t["n_symbols"] > t["n_words"]),
     Rule("digits", lambda t: 2 * t["n_digits"] > t["word_chars"]),
     Rule("capitals", lambda t: 2 * t["n_capitals"] > t["word_chars"]),
-    Rule("abuse", lambda t: (t["n_insults"] >= 2) & (500 * t["n_insults"] >= t["n_words"])),
+    Rule("abuse", lambda t: _is_abusive(t["n_insults"], t)),
 )
 
 
+def rules_for(docs: DataFrame, labels: DataFrame | None) -> tuple[Rule, ...]:
+    """The fixed rules, and ``learned_abuse`` if :func:`learn_abuse_words` finds any word with these ``labels``."""
+    if labels is None or not (words := learn_abuse_words(docs, labels)):
+        return RULES
+    listed = pa.array(words, pa.large_string())
+    return (*RULES, Rule("learned_abuse", lambda t: _is_abusive(t.count_listed(listed), t)))
+
+
 @dataclass(frozen=True)
 class Step:
     """A rule, its seconds per document, and the share that it rejects of the sample that reaches it."""

@@ -16,6 +16,7 @@ from tillhouse.llm import (
 )
 from tillhouse.llm.pii_mentions import RULE_KINDS
 from tillhouse.sources.scratch import new_folder
+from tillhouse.sources.storage import Location
 
 SHARDS = 8
 
@@ -24,6 +25,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
+def quality_cascade(docs: DataFrame, data_dir: str) -> list[quality.Step]:
+    """The quality rules in their best order. They learn from the table ``labels``, if the folder has one."""
+    spark = docs.sparkSession
+    labelled = (Location(spark, data_dir) / "labels.parquet").exists()
+    labels = read_table(spark, data_dir, "labels") if labelled else None
+    return quality.plan_cascade(docs, quality.rules_for(docs, labels))
+
+
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """One shuffled epoch in which each source's share follows the square root of its size."""
     docs = read_table(spark, data_dir, "documents")
@@ -74,7 +83,7 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     base_failed = f"n_words < {quality.MIN_WORDS} OR 100 * n_repeat_words > {quality.MAX_REPEATED_PERCENT} * n_words"
-    judged = quality.judge(docs, quality.plan_cascade(docs), measures)
+    judged = quality.judge(docs, quality_cascade(docs, data_dir), measures)
     return judged.selectExpr("doc_id", *measures, f"{base_failed} AS base_failed", "rejected_by IS NULL AS kept")
 
 

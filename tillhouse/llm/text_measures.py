@@ -18,6 +18,7 @@ INSULTS = (
 ).split()
 
 _WORD_BYTES = byte_class(rb"[^\x20\x09-\x0D]")
+_LETTER_BYTES = byte_class(rb"[A-Za-z\x80-\xFF]")
 # The bytes 80 to BF continue a character that has been counted already.
 _WORD_CHARACTERS = byte_class(rb"[^\x20\x09-\x0D\x80-\xBF]")
 
@@ -40,6 +41,12 @@ class Texts:
         known = {measure: values[wanted] for measure, values in self._known.items()}
         return Texts(self.strings.filter(pa.array(wanted)), known)
 
+    def count_listed(self, listed: pa.Array) -> np.ndarray:
+        """How many runs of letters in each text are, in lower case, among the strings ``listed``."""
+        words = Runs.of(self.data, self.offsets, in_class(self.data, _LETTER_BYTES))
+        is_listed = pc.is_in(pc.utf8_lower(words.distinct.view(pa.large_string())), listed)
+        return count_between(is_listed.to_numpy(zero_copy_only=False)[words.codes], words.offsets)
+
 
 def _words(texts: Texts) -> np.ndarray:
     inside = in_class(texts.data, _WORD_BYTES)
