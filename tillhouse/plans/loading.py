@@ -3,12 +3,14 @@
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillhouse.errors import RefusedFile
 from tillhouse.schemas import DATASETS, Dataset
+from tillhouse.session import side_by_side
 from tillhouse.sources.csv_files import CsvFile
 from tillhouse.sources.layer import Transaction
 from tillhouse.sources.records import BAD_VALUE, MALFORMED, NULL_KEY
@@ -42,15 +44,8 @@ def load_file(warehouse: Warehouse, dataset: Dataset, path: str) -> int:
     Otherwise this raises ``RefusedFile`` and the table keeps its rows. If a record turns out to span
     lines, the pass is repeated with such lines joined.
     """
-    file, seen = CsvFile.open(warehouse.spark, path, dataset), Observation()
     with warehouse.raw.transaction() as changes:
-        faults = _write(changes, dataset, file.plain_records(seen)) if file.seems_plain else None
-        if faults is None or not file.was_plain(seen):
-            changes.discard()
-            faults = _write(changes, dataset, file.records())
-        _refuse_faults(faults)
-        if dataset.key:
-            _refuse_repeated_keys(changes.read(dataset.name), dataset.key)
+        _load(changes, dataset, path)
     return changes.row_count(dataset.name)
 
 
@@ -62,19 +57,25 @@ def load_folder(
 ) -> list[LoadResult]:
     """Load customers, orders and then payments from ``folder``, and say what happened to each.
 
-    An absent file is skipped and its table keeps the old rows. The first refused file ends the run;
-    tables loaded before it stay loaded.
+    An absent file is skipped and its table keeps the old rows. The first refused file ends the run: the
+    tables before it are loaded, and the others keep their rows. The files are read side by side and
+    published together, so an error that is not the data's fault leaves all tables as they were.
     """
-    results = []
-    for dataset in datasets:
-        file = Location(warehouse.spark, folder) / file_names[dataset.name]
-        if first_failure(results):
-            results.append(LoadResult(dataset.name, NOT_RUN))
-        elif not file.exists():
-            logger.warning("There is no %s, so raw.%s keeps its rows", file.path, dataset.name)
-            results.append(LoadResult(dataset.name, SKIPPED))
-        else:
-            results.append(_try_load(warehouse, dataset, file.path))
+    files = {dataset.name: Location(warehouse.spark, folder) / file_names[dataset.name] for dataset in datasets}
+    delivered, results = [dataset for dataset in datasets if files[dataset.name].exists()], []
+    with warehouse.raw.transaction() as changes:
+        attempts = (partial(_try_load, changes, dataset, files[dataset.name].path) for dataset in delivered)
+        errors = dict(zip((dataset.name for dataset in delivered), side_by_side(*attempts), strict=True))
+        for name, file in files.items():
+            if first_failure(results):
+                results.append(LoadResult(name, NOT_RUN))
+            elif name not in errors:
+                logger.warning("There is no %s, so raw.%s keeps its rows", file.path, name)
+                results.append(LoadResult(name, SKIPPED))
+            else:
+                results.append(_result(changes, name, file.path, errors[name]))
+            if results[-1].outcome != LOADED:
+                changes.undo(name)
     return results
 
 
@@ -82,14 +83,35 @@ def first_failure(results: Sequence[LoadResult]) -> LoadResult | None:
     return next((result for result in results if result.outcome == FAILED), None)
 
 
-def _try_load(warehouse: Warehouse, dataset: Dataset, path: str) -> LoadResult:
+def _load(changes: Transaction, dataset: Dataset, path: str) -> None:
+    file, seen = CsvFile.open(changes.location.spark, path, dataset), Observation()
+    faults = _write(changes, dataset, file.plain_records(seen)) if file.seems_plain else None
+    if faults is None or not file.was_plain(seen):
+        changes.undo(dataset.name)
+        faults = _write(changes, dataset, file.records())
+    _refuse_faults(faults)
+    if dataset.key:
+        _refuse_repeated_keys(changes.read(dataset.name), dataset.key)
+
+
+def _try_load(changes: Transaction, dataset: Dataset, path: str) -> Exception | None:
+    """The error is handed back, since it counts only if no earlier file is refused."""
     try:
-        rows = load_file(warehouse, dataset, path)
-    except RefusedFile as refusal:
-        logger.error("Refused %s: %s", path, refusal)
-        return LoadResult(dataset.name, FAILED, reason=f"{path}: {refusal}")
-    logger.info("Loaded %d rows into raw.%s", rows, dataset.name)
-    return LoadResult(dataset.name, LOADED, rows)
+        _load(changes, dataset, path)
+    except Exception as error:
+        return error
+    return None
+
+
+def _result(changes: Transaction, name: str, path: str, error: Exception | None) -> LoadResult:
+    if isinstance(error, RefusedFile):
+        logger.error("Refused %s: %s", path, error)
+        return LoadResult(name, FAILED, reason=f"{path}: {error}")
+    if error:
+        raise error
+    rows = changes.row_count(name)
+    logger.info("Read %d rows for raw.%s", rows, name)
+    return LoadResult(name, LOADED, rows)
 
 
 def _write(changes: Transaction, dataset: Dataset, records: DataFrame) -> Mapping:

@@ -121,6 +121,9 @@ class Transaction(Snapshot):
 
     _written: list[Location] = field(default_factory=list)
 
+    def __post_init__(self) -> None:
+        self._before = dict(self.tables)
+
     def create(self, name: str, schema: StructType, cluster_by: str | None = None) -> None:
         """Add an empty table, unless there is one of that name."""
         self.tables.setdefault(name, Table(schema.toNullable(), cluster_by=cluster_by))
@@ -160,6 +163,16 @@ class Transaction(Snapshot):
             changes = changes.unionByName(marks, allowMissingColumns=True)
         return self._add(name, table, changes).where(F.isnull(REMOVED)).drop(REMOVED)
 
+    def undo(self, name: str) -> None:
+        """Put one table back as it was before this transaction, and delete the folders written for it."""
+        for folder in self._written:
+            if folder.path.startswith(f"{(self.location / name).path}/"):
+                folder.remove()
+        if name in self._before:
+            self.tables[name] = self._before[name]
+        else:
+            self.tables.pop(name, None)
+
     def discard(self) -> None:
         """Delete the folders that this transaction wrote."""
         for folder in self._written:
