@@ -64,6 +64,15 @@ def test_other_tokenizers_and_a_full_memory_give_the_same_ids(monkeypatch):
         assert [encoder.encode(pa.array([text]))[0].tolist() for _ in range(2)] == [expected] * 2
 
 
+def test_many_small_batches_keep_the_memory_bounded_and_the_ids_right(monkeypatch):
+    monkeypatch.setattr(tokenizing, "MAX_REMEMBERED_PIECES", 500)
+    encoder = tokenizing.Encoder(Path(default_tokenizer()).read_text(encoding="utf-8"))
+    for seed in range(200):
+        text = f"{prose(5, seed)} {prose(5, seed // 2)}, {'long' * 20}"
+        assert encoder.encode(pa.array([text]))[0].tolist() == ids_of(text)
+        assert len(encoder._remembered) <= 500
+
+
 def test_odd_rows_are_written_in_order_and_need_no_spark_to_read(spark, tmp_path):
     path = str(tmp_path / "tokens")
     token_files.write_tokens(with_clashing_columns(documents(spark, odd_rows())), path, default_tokenizer())

@@ -13,11 +13,13 @@ from tokenizers import Tokenizer
 
 from tillhouse.llm.batches import cut, utf8
 
-# A worker remembers the ids of this many pieces, none longer than this many bytes: about 100 MB.
+# A worker remembers the ids of this many pieces, none longer than this many bytes: about 25 MB.
 MAX_REMEMBERED_PIECES = 600_000
 MAX_REMEMBERED_BYTES = 32
 
 _PIECES_PER_CALL = 200
+_MOST_CHUNKS = 64
+_REMEMBERED = pa.schema({"piece": pa.large_binary(), "ids": pa.large_binary()})
 _PLAIN_WORD = "^ [A-Za-zÀ-ÖØ-öø-ÿ]+$"
 
 # Byte-level vocabularies spell a printable byte as its Latin-1 character, and the others from U+0100 on.
@@ -46,7 +48,8 @@ class Encoder:
         spellings = self._tokenizer.get_vocab()
         self._token_bytes = np.zeros(max(spellings.values()) + 1, np.int64)
         self._token_bytes[list(spellings.values())] = list(map(len, spellings))
-        self._remembered: dict[bytes, bytes] = {}
+        # As a dictionary of Python objects, this would take four times the room.
+        self._remembered = _REMEMBERED.empty_table()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids, and where those of each text begin, followed by their end."""
@@ -65,23 +68,30 @@ class Encoder:
 
     def _ids_of(self, distinct: pa.Array) -> pa.Array:
         """The ids of each piece, as the bytes of 32-bit numbers."""
-        pieces = distinct.to_numpy(zero_copy_only=False)
-        ids = np.array(list(map(self._remembered.get, pieces)), object)
-        unknown = np.flatnonzero(pa.array(ids, pa.large_binary()).is_null())
+        places = pc.index_in(self._remembered["piece"], distinct)
+        known, known_ids = places.drop_null().to_numpy(), self._remembered["ids"].filter(places.is_valid())
+        unknown = np.delete(np.arange(len(distinct)), known)
         is_word = pc.match_substring_regex(distinct.take(unknown).cast(pa.large_string()), _PLAIN_WORD)
         is_word = is_word.to_numpy(zero_copy_only=False) & self._may_cut
-        for numbers, encode in ((unknown[is_word], self._encode_words), (unknown[~is_word], self._encode_texts)):
+        words, others, ids = unknown[is_word], unknown[~is_word], []
+        for numbers, encode in ((words, self._encode_words), (others, self._encode_texts)):
+            pieces = distinct.take(numbers)
             for first in range(0, len(numbers), _PIECES_PER_CALL):
-                some = numbers[first : first + _PIECES_PER_CALL]
-                ids[some] = np.array(encode(pieces[some]), object)
-
-        short = unknown[pc.binary_length(distinct).to_numpy()[unknown] <= MAX_REMEMBERED_BYTES]
-        self._remembered.update(zip(pieces[short], ids[short], strict=True))
-        if len(self._remembered) > MAX_REMEMBERED_PIECES:
+                ids += encode(pieces[first : first + _PIECES_PER_CALL].to_pylist())
+
+        new, new_ids = np.append(words, others), pa.array(ids, pa.large_binary())
+        self._remember(pa.table([distinct.take(new), new_ids], schema=_REMEMBERED))
+        order = np.empty(len(distinct), np.int64)
+        order[np.append(known, new)] = np.arange(len(distinct))
+        return pa.concat_arrays([*known_ids.chunks, new_ids]).take(order)
+
+    def _remember(self, new: pa.Table) -> None:
+        short = new.filter(pc.less_equal(pc.binary_length(new["piece"]), MAX_REMEMBERED_BYTES))
+        kept = pa.concat_tables([self._remembered, short])
+        if len(kept) > MAX_REMEMBERED_PIECES:
             # Frequent pieces are met early, so the newest are the ones to forget.
-            while len(self._remembered) > 0.9 * MAX_REMEMBERED_PIECES:
-                self._remembered.popitem()
-        return pa.array(ids, pa.large_binary())
+            kept = kept.slice(0, int(0.9 * MAX_REMEMBERED_PIECES))
+        self._remembered = kept.combine_chunks() if kept["piece"].num_chunks > _MOST_CHUNKS else kept
 
     def _encode_texts(self, pieces: Sequence[bytes]) -> list[bytes]:
         encodings = self._tokenizer.encode_batch_fast([piece.decode() for piece in pieces], add_special_tokens=False)
