@@ -13,11 +13,12 @@ import pytest
 from tests.support import bag, rows_of, session_with, write_tables
 from tillhouse.errors import RefusedFile
 from tillhouse.operators.skew import MAX_GROUP_ROWS_SETTING
+from tillhouse.plans import loading
 from tillhouse.plans import queries as plans
-from tillhouse.plans.loading import load_file
+from tillhouse.plans.loading import load_file, load_folder
 from tillhouse.quality import files as file_audits
 from tillhouse.quality import queries as quality
-from tillhouse.schemas import CUSTOMERS, PAYMENTS
+from tillhouse.schemas import CUSTOMERS, ORDERS, PAYMENTS
 from tillhouse.sources import archive, csv_files
 from tillhouse.sources.storage import Location
 from tillhouse.sources.tables import SourceTables
@@ -108,6 +109,31 @@ def test_a_refused_file_says_why_and_changes_nothing(load, warehouse, content, r
     assert warehouse.raw.unused_folders() == []
 
 
+def deliver(folder, **contents: str) -> str:
+    for name, content in contents.items():
+        (folder / f"{name}.csv").write_text(content)
+    return str(folder)
+
+
+def test_a_sound_file_after_a_refused_one_is_neither_published_nor_left_behind(warehouse, tmp_path):
+    folder = deliver(tmp_path, customers="customer_id\nc\n", orders="order_id\no\no\n", payments="order_id\no\n")
+    assert [result.outcome for result in load_folder(warehouse, folder)] == ["loaded", "failed", "not_run"]
+    assert [warehouse.raw.read(name).count() for name in ("customers", "orders", "payments")] == [1, 0, 0]
+    assert warehouse.raw.unused_folders() == []
+
+
+def test_an_error_that_is_not_the_datas_fault_publishes_nothing(warehouse, tmp_path, monkeypatch):
+    def fail(*_):
+        raise OSError("the store is down")
+
+    monkeypatch.setattr(loading, "_refuse_repeated_keys", fail)
+    folder = deliver(tmp_path, payments="order_id\no\n", orders="order_id\no\n")
+    with pytest.raises(OSError, match="down"):
+        load_folder(warehouse, folder, datasets=[PAYMENTS, ORDERS])
+    assert warehouse.raw.read("payments").count() == 0
+    assert warehouse.raw.unused_folders() == []
+
+
 def test_a_folder_of_parts_is_one_file(warehouse, tmp_path):
     parts = tmp_path / "customers.csv"
     parts.mkdir()
