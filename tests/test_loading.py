@@ -186,6 +186,40 @@ def test_a_line_break_beyond_the_start_of_a_file_is_still_joined(load, warehouse
     assert warehouse.raw.unused_folders() == []
 
 
+@pytest.mark.parametrize("encoding", ["utf-8", "utf-8-sig"])
+def test_a_spreadsheet_export_with_line_breaks_loads_in_one_pass(spark, tmp_path, monkeypatch, encoding):
+    monkeypatch.delattr(csv_files.CsvFile, "records")
+    cities = {f"c{number}": ["São", "a\nb", 'a"\n,', "a\rb"][number % 4] + "x" * (number % 7) for number in range(300)}
+    with (tmp_path / "customers.csv").open("w", encoding=encoding, newline="") as file:
+        csv.writer(file).writerows([("customer_id", "customer_city"), *cities.items()])
+
+    warehouse = Warehouse(session_with(spark, {"spark.sql.files.maxPartitionBytes": "211"}), str(tmp_path / "house"))
+    load_file(warehouse, CUSTOMERS, str(tmp_path / "customers.csv"))
+    assert bag(warehouse.raw.read("customers").select("customer_id", "customer_city")) == Counter(cities.items())
+
+
+@pytest.mark.parametrize(
+    ("rest", "cities"),
+    [
+        ("a,1\nb,2\r\n", ["1", "2"]),
+        ('a,"1\r\n2"\r\n', ["1\r\n2"]),
+        ("".join(f"a{number},1\n" for number in range(99)) + "b,2\r\nc,3", ["1"] * 99 + ["2", "3"]),
+    ],
+    ids=["another ending", "CRLF in a field", "a long stretch without CRLF"],
+)
+def test_a_file_that_only_starts_like_a_spreadsheet_export_loses_no_record(load, monkeypatch, rest, cities):
+    start = "customer_id,customer_city\r\nfirst,0\r\n"
+    monkeypatch.setattr(csv_files, "HEAD_BYTES", len(start))
+    monkeypatch.setattr(csv_files, "MAX_LINE_BYTES", 100)
+    assert sorted(row[3] for row in load(start + rest)) == ["0", *cities]
+
+
+def test_splitting_at_crlf_gives_no_task_an_unbounded_line(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "MAX_LINE_BYTES", 100)
+    (tmp_path / "long.csv").write_bytes(b"first\r\n" + b"a,1\n" * 99 + b"\r\nlast")
+    assert rows_of(csv_files._crlf_text(spark, str(tmp_path / "long.csv"))) == [("first",), ("last",)]
+
+
 def test_a_file_without_any_line_end_is_refused_in_a_few_words(load):
     with pytest.raises(RefusedFile, match="header") as refusal:
         load("x" * 2_000_000)

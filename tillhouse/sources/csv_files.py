@@ -3,6 +3,9 @@
 A delivered file is one file, or a folder of parts that each start with the same header. It is read
 as lines, which Spark can split at any size. Spark's ``multiLine`` CSV mode cannot: it gives each
 file to a single task. LF, CRLF and CR all end a record, also mixed; inside quotes they are kept as they are.
+
+Spreadsheets end records with CRLF and break lines inside a field with LF. A file that starts that way is
+split at CRLF alone, which keeps those fields whole in one pass.
 """
 
 import codecs
@@ -23,6 +26,9 @@ from tillhouse.sources.storage import Location
 # This much of a file is read for its header and habits. No good header is anywhere near as long.
 HEAD_BYTES = 1 << 18
 
+# Splitting at CRLF alone passes over a longer stretch without one, and the file is then read line by line.
+MAX_LINE_BYTES = 1 << 24
+
 _SHOWN_CHARACTERS = 120
 # Lines find the record that they belong to through runs of this many ids.
 _RUN_LINES = 64
@@ -38,12 +44,13 @@ class CsvFile:
     header: Row
     parts: int
     head: bytes
+    splits_at_crlf: bool
 
     @classmethod
     def open(cls, spark: SparkSession, path: str, dataset: Dataset) -> "CsvFile":
         """Look at the start of the file. Raises ``RefusedFile`` if it is empty or its header is bad."""
-        files = sorted(_text(spark, path).inputFiles())
-        heads = (Location.from_uri(spark, file).read_start(HEAD_BYTES) for file in files)
+        files = [Location.from_uri(spark, file) for file in sorted(_text(spark, path).inputFiles())]
+        heads = (file.read_start(HEAD_BYTES) for file in files)
         head = next(filter(None, heads), b"").removeprefix(codecs.BOM_UTF8)
         if not head:
             raise RefusedFile("the file is empty")
@@ -52,12 +59,14 @@ class CsvFile:
         if not header.header_good:
             shown = line[:_SHOWN_CHARACTERS] + "..." * (len(line) > _SHOWN_CHARACTERS)
             raise RefusedFile(f"the header {shown!r} must name only columns of {dataset.name}, each at most once")
-        return cls(spark, path, dataset, header, len(files), head)
+        # The size of a compressed file would not reveal a stretch that was passed over.
+        splits_at_crlf = _only_records_end_in_crlf(head) and not any(file.is_compressed() for file in files)
+        return cls(spark, path, dataset, header, len(files), head, splits_at_crlf)
 
     @property
     def seems_plain(self) -> bool:
         """Whether each line at the start of the file is a record."""
-        return not any(line.count(b'"') % 2 for line in self.head.splitlines()[:-1])
+        return self.splits_at_crlf or not any(line.count(b'"') % 2 for line in self.head.splitlines()[:-1])
 
     def plain_records(self, seen: Observation) -> DataFrame:
         """The records in one pass, as :func:`judge_records` describes them, taking each line for one.
@@ -66,18 +75,25 @@ class CsvFile:
         """
         line = F.col("value")
         is_header = line == self.header.header
-        lines = _text(self.spark, self.path).select(line, F.col("_metadata.file_path").alias("part"))
+        text = _crlf_text(self.spark, self.path) if self.splits_at_crlf else _text(self.spark, self.path)
+        lines = text.select(line, F.col("_metadata.file_path").alias("part"), F.col("_metadata.file_size"))
+        may_end_inside = (line.contains("\n") | line.contains("\r")) & ~csv.is_well_quoted(line)
         lines = lines.observe(
             seen,
-            F.count_if(csv.has_odd_quotes(line)).alias("odd"),
+            F.count_if(csv.has_odd_quotes(line) | may_end_inside).alias("doubtful"),
             F.count_if(is_header).alias("headers"),
             F.size(F.collect_set(F.when(is_header, F.col("part")))).alias("headed_parts"),
+            F.sum(F.when(is_header, F.col("file_size")).otherwise(0) - F.octet_length(line) - 2).alias("unread"),
         )
         return self._judged(lines.where(~is_header).select(line.alias("record_text")))
 
     def was_plain(self, seen: Observation) -> bool:
-        """Whether no quoted field ran over a line end, and the header's text occurred once in every part."""
-        return seen.get == {"odd": 0, "headers": self.parts, "headed_parts": self.parts}
+        """Whether each line was one record, none was passed over, and the header's text occurred once in every part."""
+        counts = seen.get
+        if counts["doubtful"] or not counts["headers"] == counts["headed_parts"] == self.parts:
+            return False
+        # The last line of a part was counted with a CRLF that it may lack.
+        return not self.splits_at_crlf or counts["unread"] + 2 * self.parts < MAX_LINE_BYTES
 
     def records(self) -> DataFrame:
         """The records of any file, with lines joined again where a quoted field spans them.
@@ -182,5 +198,17 @@ def _text(spark: SparkSession, path: str, line_end: str | None = None) -> DataFr
     return spark.read.text(path, lineSep=line_end, recursiveFileLookup=True)
 
 
+def _crlf_text(spark: SparkSession, path: str) -> DataFrame:
+    reader = spark.read.option("mapreduce.input.linerecordreader.line.maxlength", MAX_LINE_BYTES)
+    return reader.text(path, lineSep="\r\n", recursiveFileLookup=True)
+
+
+def _only_records_end_in_crlf(head: bytes) -> bool:
+    """Whether every line end outside quotes is CRLF, and none inside is. ``head`` may stop anywhere."""
+    pieces = head.removesuffix(b"\r").split(b'"')
+    outside, inside = b" ".join(pieces[::2]), b" ".join(pieces[1::2])
+    return set(re.findall(rb"\r\n|\r|\n", outside)) == {b"\r\n"} and b"\r\n" not in inside
+
+
 def _judged_header(spark: SparkSession, line: str, dataset: Dataset) -> Row:
     return judge_headers(small_frame(spark, [(line, dataset.name)], "header string, dataset string")).first()

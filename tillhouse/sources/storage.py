@@ -49,11 +49,14 @@ class Location:
         finally:
             stream.close()
 
+    def is_compressed(self) -> bool:
+        """Whether the file's name calls for decompression."""
+        return self._codec() is not None
+
     def read_start(self, size: int) -> bytes:
         """At most the first ``size`` bytes, after decompression if the file's name calls for it."""
         file_system, path = self._open()
-        codecs = getattr(self.spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
-        codec, stream = codecs(file_system.getConf()).getCodec(path), file_system.open(path)
+        codec, stream = self._codec(), file_system.open(path)
         try:
             stream = codec.createInputStream(stream) if codec else stream
             return bytes(stream.readNBytes(size))
@@ -79,6 +82,11 @@ class Location:
         file_system, path = self._open()
         file_system.delete(path, True)
 
+    def _codec(self):
+        file_system, path = self._open()
+        codecs = getattr(self.spark._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")
+        return codecs(file_system.getConf()).getCodec(path)
+
     def _open(self):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
