@@ -1,9 +1,12 @@
 """The corpus operators with production settings, each applied to a whole table in a folder of source tables."""
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.llm import (
     decontamination,
+    importance,
     line_dedup,
     mixing,
     near_duplicates,
@@ -12,6 +15,7 @@ from tillhouse.llm import (
     secrets,
     sharding,
     spans,
+    token_counts,
     token_files,
 )
 from tillhouse.llm.pii_mentions import RULE_KINDS
@@ -19,6 +23,8 @@ from tillhouse.sources.scratch import new_folder
 from tillhouse.sources.storage import Location
 
 SHARDS = 8
+CONTEXT_TOKENS = 4096
+COUNTING_TOKENIZER = "piece_bpe_32k.model"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -98,3 +104,17 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each document holds an address, a card or phone number, or a person's name."""
     docs = read_table(spark, data_dir, "documents")
     return spans.summarize(docs, pii.find_personal_data(docs), RULE_KINDS)
+
+
+def importance_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each document's words resemble the benchmark's, and its rank if it is in the tenth that is drawn."""
+    docs, target = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    drawn = importance.draw(importance.weigh(docs, importance.fit_gains(docs, target)))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def document_lengths(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
+    """Each document's bytes and tokens, and whether it overflows a model's context."""
+    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], COUNTING_TOKENIZER)
+    counted = token_counts.count_tokens(read_table(spark, data_dir, "documents"), tokenizer)
+    return counted.selectExpr("doc_id", "n_bytes", "n_tokens", f"n_tokens > {CONTEXT_TOKENS} AS over_limit")
