@@ -4,6 +4,7 @@ import csv
 import datetime
 import gzip
 import io
+import itertools
 import random
 from collections import Counter
 from decimal import Decimal
@@ -20,6 +21,7 @@ from tillhouse.quality import files as file_audits
 from tillhouse.quality import queries as quality
 from tillhouse.schemas import CUSTOMERS, ORDERS, PAYMENTS
 from tillhouse.sources import archive, csv_files
+from tillhouse.sources.scratch import materialize
 from tillhouse.sources.storage import Location
 from tillhouse.sources.tables import SourceTables
 from tillhouse.sources.warehouse import Warehouse
@@ -161,6 +163,51 @@ def test_line_breaks_in_fields_survive_any_split_of_the_file(spark, tmp_path, li
     assert bag(warehouse.raw.read("customers").select("customer_id", "customer_city")) == Counter(cities.items())
 
 
+def write_cities(path, cities: dict[str, str]) -> None:
+    text = io.StringIO()
+    csv.writer(text, lineterminator="\n").writerows([("customer_id", "customer_city"), *cities.items()])
+    path.parent.mkdir(exist_ok=True)
+    path.write_bytes((gzip.compress if path.suffix == ".gz" else bytes)(text.getvalue().encode()))
+
+
+@pytest.mark.parametrize("parts", [1, 3])
+def test_records_stay_the_same_when_the_number_of_cores_changes_during_a_load(spark, tmp_path, monkeypatch, parts):
+    cities = {f"c{number}": f"line {number}\nand more" if number % 3 else "one line" for number in range(120)}
+    for part in range(parts):
+        write_cities(tmp_path / "customers.csv" / f"{part}.csv", dict(list(cities.items())[part::parts]))
+    setting, cores = "spark.sql.leafNodeDefaultParallelism", itertools.cycle([1, 7, 2, 5])
+    elastic = session_with(spark, {"spark.sql.files.openCostInBytes": "1", setting: "4"})
+
+    def store_and_resize(*arguments):
+        stored = materialize(*arguments)
+        elastic.conf.set(setting, next(cores))
+        return stored
+
+    monkeypatch.setattr(csv_files, "materialize", store_and_resize)
+    warehouse = Warehouse(elastic, str(tmp_path / "warehouse"))
+    load_file(warehouse, CUSTOMERS, str(tmp_path / "customers.csv"))
+    assert bag(warehouse.raw.read("customers").select("customer_id", "customer_city")) == Counter(cities.items())
+
+
+@pytest.mark.parametrize("last_city", ["one line", "two\nlines"])
+def test_a_large_compressed_file_is_inflated_once_and_parsed_by_many_tasks(spark, tmp_path, monkeypatch, last_city):
+    generator, path = random.Random(8), tmp_path / "customers.csv.gz"
+    cities = {f"c{number}": generator.randbytes(20).hex() for number in range(20_000)} | {"last": last_city}
+    write_cities(path, cities)
+    monkeypatch.setattr(csv_files, "MIN_TASK_BYTES", 100_000)
+    monkeypatch.setattr(csv_files, "MAX_TASK_BYTES", 100_000)
+    monkeypatch.setattr(csv_files, "LINE_GROUP_BYTES", 50_000)
+    small_tasks = session_with(spark, {"spark.sql.files.maxPartitionBytes": "100000"})
+
+    file = csv_files.CsvFile.open(small_tasks, str(path), CUSTOMERS)
+    assert not file.seems_plain
+    records = file.records()
+    path.write_bytes(b"spoilt, so that a second look at the file would show")
+    parsed = rows_of(records.selectExpr("spark_partition_id()", "customers.customer_id", "customers.customer_city"))
+    assert Counter(row[1:] for row in parsed) == Counter(cities.items())
+    assert max(Counter(row[0] for row in parsed).values()) < len(cities) / 5
+
+
 @pytest.mark.parametrize(
     ("record", "fault", "reason"),
     [

@@ -6,10 +6,14 @@ file to a single task. LF, CRLF and CR all end a record, also mixed; inside quot
 
 Spreadsheets end records with CRLF and break lines inside a field with LF. A file that starts that way is
 split at CRLF alone, which keeps those fields whole in one pass.
+
+Other files with such fields, and large compressed ones, are read once into a table of numbered lines. All
+further steps read that table, in as many tasks as they like, and so agree on which line is which.
 """
 
 import codecs
 import re
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession, Window
@@ -29,6 +33,13 @@ HEAD_BYTES = 1 << 18
 # Splitting at CRLF alone passes over a longer stretch without one, and the file is then read line by line.
 MAX_LINE_BYTES = 1 << 24
 
+# A task's share of a file lies between these sizes. A compressed part cannot be split, so a larger one is spread.
+MIN_TASK_BYTES = 4 << 20
+MAX_TASK_BYTES = 128 << 20
+
+# The table of numbered lines can be split after about this many bytes.
+LINE_GROUP_BYTES = 4 << 20
+
 _SHOWN_CHARACTERS = 120
 # Lines find the record that they belong to through runs of this many ids.
 _RUN_LINES = 64
@@ -45,6 +56,7 @@ class CsvFile:
     parts: int
     head: bytes
     splits_at_crlf: bool
+    needs_spreading: bool
 
     @classmethod
     def open(cls, spark: SparkSession, path: str, dataset: Dataset) -> "CsvFile":
@@ -59,13 +71,18 @@ class CsvFile:
         if not header.header_good:
             shown = line[:_SHOWN_CHARACTERS] + "..." * (len(line) > _SHOWN_CHARACTERS)
             raise RefusedFile(f"the header {shown!r} must name only columns of {dataset.name}, each at most once")
+        size, compressed = Location(spark, path).size(), _compressed(files)
+        share = min(max(size // spark.sparkContext.defaultParallelism, MIN_TASK_BYTES), MAX_TASK_BYTES)
+        needs_spreading = any(file.size() > share for file in compressed)
         # The size of a compressed file would not reveal a stretch that was passed over.
-        splits_at_crlf = _only_records_end_in_crlf(head) and not any(file.is_compressed() for file in files)
-        return cls(spark, path, dataset, header, len(files), head, splits_at_crlf)
+        splits_at_crlf = _only_records_end_in_crlf(head) and not compressed
+        return cls(spark, path, dataset, header, len(files), head, splits_at_crlf, needs_spreading)
 
     @property
     def seems_plain(self) -> bool:
-        """Whether each line at the start of the file is a record."""
+        """Whether the file can be parsed where it is read, and each line at its start is a record."""
+        if self.needs_spreading:
+            return False
         return self.splits_at_crlf or not any(line.count(b'"') % 2 for line in self.head.splitlines()[:-1])
 
     def plain_records(self, seen: Observation) -> DataFrame:
@@ -98,31 +115,34 @@ class CsvFile:
     def records(self) -> DataFrame:
         """The records of any file, with lines joined again where a quoted field spans them.
 
-        Lines with an odd number of quotes, the *edges*, open and close such records in turn. Only their ids
-        are stored, and only the lines between them are shuffled. A last edge that nothing closes joins
-        nothing, which leaves its line malformed.
+        Lines with an odd number of quotes, the *edges*, open and close such records in turn. Only the lines
+        between them are shuffled. A last edge that nothing closes joins nothing, which leaves its line malformed.
         """
-        lines, seen, line = self._lines(), Observation(), F.col("line")
+        lines, seen = self._numbered_lines(), Observation()
         blocks = lines.groupBy("part", "block").agg(
             F.min("id").alias("first"),
             F.max("id").alias("last"),
-            F.min(F.when(line == self.header.header, F.col("id"))).alias("header"),
-            F.array_sort(F.collect_list(F.when(csv.has_odd_quotes(line), F.col("id")))).alias("edges"),
+            F.expr("min(IF(is_header, id, NULL)) AS header"),
+            F.expr("array_sort(collect_list(IF(is_edge, id, NULL))) AS edges"),
         )
-        blocks = materialize(blocks.observe(seen, F.expr("count_if(block = 0 AND NOT first <=> header) AS unheaded")))
+        figures = "count_if(block = 0 AND NOT first <=> header) AS unheaded", "sum(size(edges)) AS edges"
+        blocks = materialize(blocks.observe(seen, *map(F.expr, figures)))
         if seen.get["unheaded"]:
             raise RefusedFile("its parts do not all start with the same header")
 
         spans = materialize(_spans(blocks))
         lines, inside = lines.drop("part", "block"), F.expr(f"id DIV {_RUN_LINES} = run AND id BETWEEN low AND high")
-        single = lines.join(spans, inside, "anti").selectExpr("line AS record_text")
-        spanned = lines.join(spans.where("opening > 0"), inside).withColumn("number", F.expr("id + shift"))
-        return self._judged(single.union(self._joined(spanned)))
+        records = lines.join(spans, inside, "anti").selectExpr("line AS record_text")
+        if seen.get["edges"]:
+            spanned = lines.join(spans.where("opening > 0"), inside).withColumn("number", F.expr("id + shift"))
+            records = records.union(self._joined(spanned))
+        return self._judged(records)
 
-    def _lines(self) -> DataFrame:
+    def _numbered_lines(self) -> DataFrame:
         """Every line with its ``ending``, CR or LF, and an ``id`` that rises by one within a block of a part.
 
         Spark splits at the more common of the two, and each task at the other. CRLF leaves an empty line.
+        The lines are stored because Spark sizes blocks by the cores it has: a second scan could give other ids.
         """
         usual, other = sorted("\n\r", key=lambda end: self.head.count(end.encode()), reverse=True)
         value = F.col("value")
@@ -135,7 +155,10 @@ class CsvFile:
         )
         lines = text.selectExpr("part", "block", "size(pieces) AS count", "posexplode(pieces) AS (place, line)")
         ending = F.when(F.expr("place + 1 < count"), other).otherwise(usual).alias("ending")
-        return lines.select("part", "block", "line", ending, F.monotonically_increasing_id().alias("id"))
+        line = F.col("line")
+        kinds = (line == self.header.header).alias("is_header"), csv.has_odd_quotes(line).alias("is_edge")
+        numbered = lines.select("part", "block", line, ending, *kinds, F.monotonically_increasing_id().alias("id"))
+        return materialize(numbered, {"parquet.block.size": LINE_GROUP_BYTES})
 
     def _joined(self, lines: DataFrame) -> DataFrame:
         """One text for each record of several lines, which has the record's fault but never an unbounded length.
@@ -194,6 +217,12 @@ def _spans(blocks: DataFrame) -> DataFrame:
     return spans.withColumn("run", F.expr(f"explode(sequence(low DIV {_RUN_LINES}, high DIV {_RUN_LINES}))"))
 
 
+def _compressed(files: Sequence[Location]) -> list[Location]:
+    examples = {file.path.rpartition(".")[2]: file for file in files}
+    endings = tuple(f".{ending}" for ending, file in examples.items() if file.is_compressed())
+    return [file for file in files if file.path.endswith(endings)]
+
+
 def _text(spark: SparkSession, path: str, line_end: str | None = None) -> DataFrame:
     return spark.read.text(path, lineSep=line_end, recursiveFileLookup=True)
 

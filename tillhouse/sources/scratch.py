@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -32,14 +32,14 @@ def new_folder(spark: SparkSession, label: str) -> Location:
     return shared_folder(spark) / "tillhouse" / f"{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and return them as a Parquet table.
+def materialize(rows: DataFrame, options: Mapping[str, object] | None = None) -> DataFrame:
+    """Compute ``rows`` once and return them as a Parquet table, written with the given ``options``.
 
     This cuts the lineage, fixes values that could differ on a second evaluation, and tells the
     optimizer the true size, so that it broadcasts the table only if it really is small.
     """
     folder = new_folder(rows.sparkSession, "rows")
-    rows.write.parquet(folder.path)
+    rows.write.options(**options or {}).parquet(folder.path)
     if (temporary := _temporary_folders.get()) is not None:
         temporary.append(folder)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder.path)

@@ -37,6 +37,11 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
+    def size(self) -> int:
+        """The bytes of this file, or of all files in this folder."""
+        file_system, path = self._open()
+        return file_system.getContentSummary(path).getLength()
+
     def make_folder(self) -> None:
         file_system, path = self._open()
         file_system.mkdirs(path)
