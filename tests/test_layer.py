@@ -76,7 +76,7 @@ def test_upserts_and_appends_match_a_dictionary_through_compactions(layer, pairs
     monkeypatch.setattr(layer_module, "MAX_PARTS", 3)
     generator, keys = random.Random(4), [None, "", *"abcdefgh"]
     groups, appended = {}, Counter()
-    Views(layer, "compacted")
+    layer.register(Views("compacted"))
     for step in range(12):
         rows = [(generator.choice(keys), step) for _ in range(30 if step == 0 else generator.randrange(6))]
         removed = generator.sample(keys, 2)

@@ -118,8 +118,8 @@ class CurrentMarts:
     layer: Layer
 
     def register(self, schema_name: str = "marts") -> None:
-        """Show both marts in the catalog, and keep the names current through every later build and batch."""
-        Views(self.layer, schema_name, MARTS)
+        """Show both marts in the catalog, so that the names follow every later build and batch of any writer."""
+        self.layer.register(Views(schema_name, MARTS, only_declared=True))
 
     def build(self, raw_customers: DataFrame, raw_orders: DataFrame, raw_payments: DataFrame) -> None:
         with temporary_tables():

@@ -50,7 +50,7 @@ def _query(options: argparse.Namespace) -> None:
 
 def _sql(options: argparse.Namespace) -> None:
     warehouse = _warehouse(options)
-    warehouse.register()
+    warehouse.register(lasting=False)
     _deliver(warehouse.spark.sql(options.statement), options)
 
 

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.plans.refresh import RefreshReport, refresh
 from tillhouse.sources.archive import Delivery
-from tillhouse.sources.layer import Part, Transaction
+from tillhouse.sources.layer import Transaction
+from tillhouse.sources.snapshot import Part
 from tillhouse.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)

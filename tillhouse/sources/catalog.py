@@ -1,69 +1,119 @@
 """Showing a layer's tables by name in Spark's catalog.
 
 Each table is a view on ``all_tables``, a view of the whole layer, so a single change to the catalog moves all of
-them to a new commit. Views hold no data, and dropping them deletes none.
+them to a new commit. ``table_notes`` moves with them, and gives each table's notes as JSON. Views hold no data,
+and dropping them deletes none.
+
+Which names show a layer is stored in the layer's folder. So whoever commits to it moves them, for every reader
+that shares the writer's catalog: all sessions of one application, or all applications on one metastore.
 """
 
+import json
+import uuid
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql.types import StructType
 
-from tillhouse.sources.layer import REMOVED, Layer, Part, Snapshot, Table, part_number
+from tillhouse import schemas
+from tillhouse.functions.quoting import literal, quoted
+from tillhouse.sources.snapshot import REMOVED, Part, Snapshot, Table, part_number
 from tillhouse.sources.storage import Location
 
+NOTES = "table_notes"
+
+_NOTES_SCHEMA = schemas.schema(name=schemas.TEXT, notes=schemas.TEXT)
+_REGISTRATIONS = "_names"
+
 
+@dataclass(frozen=True)
 class Views:
-    """Keeps ``<schema>.<table>`` on the newest commit made through ``layer``.
+    """The names ``<schema>.<table>`` for a layer.
 
-    ``tables`` picks the tables and columns to show; by default all are. With a lasting metastore the names
-    outlive the session; otherwise a new session shows the layer again by making a new ``Views``.
+    The ``declared`` tables show just those columns, and are empty until they are first written. All other tables
+    are shown too, unless ``only_declared``.
     """
 
-    def __init__(self, layer: Layer, schema: str, tables: Mapping[str, StructType] | None = None):
-        self._spark, self._schema, self._tables = layer.location.spark, _quoted(schema), tables
-        self._shown: Mapping[str, StructType] | None = None
-        self._spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self._schema} LOCATION {_literal(layer.location / '_catalog')}")
-        self._show(layer.snapshot())
-        layer.after_commit[schema] = self._show
-
-    def _show(self, stored: Snapshot) -> None:
-        tables = self._tables or {name: table.schema for name, table in stored.tables.items()}
-        if not tables:
+    schema: str
+    declared: Mapping[str, StructType] = field(default_factory=dict)
+    only_declared: bool = False
+
+    @classmethod
+    def stored(cls, layer: Location) -> list["Views"]:
+        """The latest registration of each schema. A copy of a layer has none, so it cannot take the original's."""
+        folder, latest = layer / _REGISTRATIONS, {}
+        for value in (json.loads((folder / name).read_text()) for name in folder.names() if name.endswith(".json")):
+            if value["layer"] == layer.qualified():
+                declared = {name: StructType.fromJson(columns) for name, columns in value["declared"].items()}
+                latest[value["schema"]] = cls(value["schema"], declared, value["only_declared"])
+        return list(latest.values())
+
+    def store(self, layer: Location) -> None:
+        """Record these names beside the layer's commits. That is no commit, so it disturbs no writer."""
+        if self in self.stored(layer):
+            return
+        folder, declared = layer / _REGISTRATIONS, {name: value.jsonValue() for name, value in self.declared.items()}
+        name = f"{len(folder.names()):06d}-{uuid.uuid4().hex}"
+        (folder / name).create(json.dumps({**vars(self), "declared": declared, "layer": layer.qualified()}))
+        (folder / name).move_to(folder / f"{name}.json")
+
+    def show(self, stored: Snapshot, take_over: bool = False) -> None:
+        """Point the names at a commit. Unless they are to be taken over, those that show another layer stay."""
+        spark, schema, layer = stored.location.spark, quoted(self.schema), stored.location.qualified()
+        others = {} if self.only_declared else {name: table.schema for name, table in stored.tables.items()}
+        tables = dict(sorted({**others, **self.declared, NOTES: _NOTES_SCHEMA}.items()))
+        owner, layout = (uuid.uuid5(uuid.NAMESPACE_URL, text).hex for text in (layer, repr(tables)))
+        wanted = {"tillhouse.layer": owner, "tillhouse.layout": layout, "tillhouse.commit": str(stored.number)}
+
+        everything, shown = f"{schema}.all_tables", {}
+        if spark.catalog.tableExists(everything):
+            shown = dict(spark.sql(f"SHOW TBLPROPERTIES {everything}").collect())
+        else:
+            spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION {literal(f'{layer}/_catalog')}")
+        if not take_over and (wanted.items() <= shown.items() or shown.get("tillhouse.layer", owner) != owner):
             return
-        branches = (_branch(stored, name, tables) for name in tables)
-        everything, same_tables = f"{self._schema}.all_tables", tables == self._shown
-        command = "ALTER" if same_tables else "CREATE OR REPLACE"
-        self._spark.sql(f"{command} VIEW {everything} AS {' UNION ALL '.join(branches)}")
-        for name in () if same_tables else tables:
+
+        same_layout = not take_over and shown.get("tillhouse.layout") == layout
+        branches = " UNION ALL ".join(_branch(stored, name, tables) for name in tables)
+        spark.sql(f"{'ALTER' if shown else 'CREATE OR REPLACE'} VIEW {everything} AS {branches}")
+        for name in () if same_layout else tables:
             rows = f"SELECT `of_{name}`.* FROM {everything} WHERE source = '{name}'"
-            self._spark.sql(f"CREATE OR REPLACE VIEW {self._schema}.{_quoted(name)} AS {rows}")
-        self._shown = tables
+            spark.sql(f"CREATE OR REPLACE VIEW {schema}.{quoted(name)} AS {rows}")
+        # This comes last, so that whoever finds it missing does all of the above again.
+        properties = ", ".join(f"'{key}' = {literal(value)}" for key, value in wanted.items())
+        spark.sql(f"ALTER VIEW {everything} SET TBLPROPERTIES ({properties})")
 
 
 def _branch(stored: Snapshot, name: str, tables: Mapping[str, StructType]) -> str:
     """One table's share of ``all_tables``, which has a struct column for each table."""
     own = f"struct({_names(tables[name].names)})"
     structs = ", ".join(f"{own if other == name else 'NULL'} AS `of_{other}`" for other in tables)
-    rows = _rows(stored.location, stored.tables.get(name, Table(tables[name])))
+    shown = {other: stored.tables.get(other, Table(columns)) for other, columns in tables.items()}
+    rows = _notes(shown) if name == NOTES else _rows(stored.location, shown[name])
     return f"SELECT '{name}' AS source, {structs} FROM ({rows})"
 
 
+def _notes(tables: Mapping[str, Table]) -> str:
+    rows = ", ".join(f"({literal(name)}, {literal(json.dumps(table.notes))})" for name, table in tables.items())
+    return f"SELECT * FROM VALUES {rows} AS listed(name, notes) WHERE name != '{NOTES}'"
+
+
 def _rows(location: Location, table: Table) -> str:
     """SQL for what :meth:`Snapshot.read` gives."""
     typed = ", ".join(
-        f"CAST({_quoted(c.name)} AS {c.dataType.simpleString()}) AS {_quoted(c.name)}" for c in table.schema
+        f"CAST({quoted(c.name)} AS {c.dataType.simpleString()}) AS {quoted(c.name)}" for c in table.schema
     )
-    nothing = f"(SELECT {', '.join(f'NULL AS {_quoted(name)}' for name in table.schema.names)} WHERE false)"
+    nothing = f"(SELECT {', '.join(f'NULL AS {quoted(name)}' for name in table.schema.names)} WHERE false)"
 
     def files(parts: Sequence[Part]) -> str:
         folders = ",".join(part.folder for part in parts if part.rows)
-        return "parquet." + _quoted(f"{location.qualified()}/{{{folders}}}") if folders else nothing
+        return "parquet." + quoted(f"{location.qualified()}/{{{folders}}}") if folders else nothing
 
     base, changes = (table.parts[:1], table.parts[1:]) if table.key else (table.parts, ())
     rows = f"SELECT {typed} FROM {files(base)}"
     if not changes:
         return rows
-    same_key = " AND ".join(f"base.{column} <=> changes.{column}" for column in map(_quoted, table.key))
+    same_key = " AND ".join(f"base.{column} <=> changes.{column}" for column in map(quoted, table.key))
     return f"""
         WITH changes AS (SELECT *, {part_number(changes)} AS _part FROM {files(changes)})
         SELECT base.* FROM ({rows}) AS base ANTI JOIN changes ON {same_key}
@@ -73,13 +123,4 @@ def _rows(location: Location, table: Table) -> str:
 
 
 def _names(columns: Sequence[str]) -> str:
-    return ", ".join(map(_quoted, columns))
-
-
-def _quoted(name: str) -> str:
-    return f"`{name.replace('`', '``')}`"
-
-
-def _literal(location: Location) -> str:
-    escaped = location.qualified().replace("\\", "\\\\").replace("'", "\\'")
-    return f"'{escaped}'"
+    return ", ".join(map(quoted, columns))

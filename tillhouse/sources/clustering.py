@@ -1,7 +1,8 @@
-"""Laying a table out so that a few keys can be read without the rest.
+"""Reading the rows of a batch's keys from a large table, without shuffling the table.
 
 The rows are sorted by one column into small Parquet pages. Parquet keeps each page's smallest and largest
-value, and Spark skips the pages that a filter rules out. So the keys of a small batch become a filter.
+value, and Spark skips the pages that a filter rules out. So the keys of a small batch become a filter. Those of
+a larger batch stay on the executors and become a Bloom filter, which drops the other rows in the scan.
 """
 
 from functools import reduce
@@ -10,25 +11,37 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.operators.bloom import might_contain
+
 PAGE_ROWS = 500
 
-# A smaller table is read whole, which is quicker than fetching the keys first.
+# A smaller table is read whole, which is quicker than looking at the keys first.
 MIN_PRUNED_ROWS = 100_000
-# More keys than this are joined with the table instead. Both ways give the same rows.
+# No more keys than this are ever listed in a filter.
 MAX_FILTER_KEYS = 512
 
 _KEYS_PER_LIST = 8
 
 
-def rows_with_keys(rows: DataFrame, keys: DataFrame, stored_rows: int) -> DataFrame:
-    """The ``rows`` whose value in the only column of ``keys`` is one of those keys. Null matches null."""
+def in_ranges(rows: DataFrame, column: str) -> DataFrame:
+    """Give each task a range of ``column``. The rows of a hot value are shared among neighbouring tasks."""
+    return rows.repartitionByRange(column, F.hash(*rows.columns))
+
+
+def key_filter(keys: DataFrame, stored_rows: int) -> tuple[Column, bool]:
+    """A condition for a scan that keeps the rows with a key in the only column of ``keys``. Null matches null.
+
+    Also says whether it keeps only those. If not, a join with the keys must follow.
+    """
     (column,) = keys.columns
-    keys = keys.distinct()
-    if stored_rows >= MIN_PRUNED_ROWS:
-        values = [value for (value,) in keys.limit(MAX_FILTER_KEYS + 1).collect()]
+    if stored_rows < MIN_PRUNED_ROWS:
+        return F.lit(True), False
+    (about,) = keys.agg(F.approx_count_distinct(column)).first()
+    if about <= MAX_FILTER_KEYS:
+        values = [value for (value,) in keys.distinct().limit(MAX_FILTER_KEYS + 1).collect()]
         if len(values) <= MAX_FILTER_KEYS:
-            return rows.where(_is_any(F.col(column), values))
-    return rows.join(keys.toDF("_key"), F.col(column).eqNullSafe(F.col("_key")), "semi")
+            return _is_any(F.col(column), values), True
+    return might_contain(keys, F.col(column), about), False
 
 
 def _is_any(column: Column, values: list) -> Column:

@@ -13,108 +13,28 @@ import json
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import dataclass, field, replace
 from functools import partial
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from tillhouse.errors import ConcurrentWrite
-from tillhouse.operators.joins import lookup
 from tillhouse.session import side_by_side
-from tillhouse.sources.clustering import PAGE_ROWS, rows_with_keys
+from tillhouse.sources.buckets import Buckets
+from tillhouse.sources.catalog import Views
+from tillhouse.sources.clustering import PAGE_ROWS, in_ranges
 from tillhouse.sources.scratch import temporary_tables
+from tillhouse.sources.snapshot import REMOVED, Part, Snapshot, Table
 from tillhouse.sources.storage import Location
 
 # Beyond this many parts, a table's newest parts are rewritten as one.
 MAX_PARTS = 12
 
-# Marks a row that only says "this key is gone".
-REMOVED = "_removed"
-
 _written_by_this_process: set[str] = set()
 
 
-@dataclass(frozen=True)
-class Part:
-    """The result of one write, in a folder relative to the layer."""
-
-    folder: str
-    rows: int
-
-
-@dataclass(frozen=True)
-class Table:
-    """A table's parts, oldest first. With a ``key``, only the newest part that has a key speaks for it."""
-
-    schema: StructType
-    parts: tuple[Part, ...] = ()
-    key: tuple[str, ...] = ()
-    cluster_by: str | None = None
-
-    @property
-    def stored_rows(self) -> int:
-        """The rows of all parts, replaced ones included."""
-        return sum(part.rows for part in self.parts)
-
-    def to_json(self) -> dict:
-        parts = [asdict(part) for part in self.parts]
-        return {"schema": self.schema.jsonValue(), "parts": parts, "key": self.key, "cluster_by": self.cluster_by}
-
-    @classmethod
-    def from_json(cls, value: Mapping) -> "Table":
-        parts = tuple(Part(**part) for part in value["parts"])
-        return cls(StructType.fromJson(value["schema"]), parts, tuple(value["key"]), value.get("cluster_by"))
-
-
-def part_number(parts: Sequence[Part]) -> str:
-    """SQL for which of ``parts``, counting from 1, a row is being read from."""
-    names = ", ".join(f"'{part.folder.rpartition('/')[2]}'" for part in parts)
-    return f"array_position(array({names}), split_part(_metadata.file_path, '/', -2))"
-
-
-@dataclass
-class Snapshot:
-    """The tables of a layer as of one commit, and the last batch of changes they include."""
-
-    location: Location
-    number: int = 0
-    tables: dict[str, Table] = field(default_factory=dict)
-    batch: int | None = None
-
-    def read(self, name: str, keys: DataFrame | None = None) -> DataFrame:
-        """A table's rows, or only those with one of ``keys`` in the column that the table is clustered by."""
-        table = self.tables[name]
-        if keys is not None:
-            return rows_with_keys(self.read(name), keys, table.stored_rows)
-        if table.key and len(table.parts) > 1:
-            return self._newest_rows(table, table.parts).where(F.isnull(REMOVED)).drop(REMOVED)
-        return self._scan(table.schema, table.parts)
-
-    def row_count(self, name: str) -> int:
-        table = self.tables[name]
-        if table.key and len(table.parts) > 1:
-            return self.read(name).count()
-        return table.stored_rows
-
-    def _scan(self, schema: StructType, parts: Sequence[Part], *others: str) -> DataFrame:
-        spark = self.location.spark
-        if not parts:
-            return spark.range(0).select(*(F.lit(None).cast(column.dataType).alias(column.name) for column in schema))
-        folders = [(self.location / part.folder).path for part in parts]
-        return spark.read.schema(schema).parquet(*folders).selectExpr(*schema.names, *others)
-
-    def _newest_rows(self, table: Table, parts: Sequence[Part]) -> DataFrame:
-        """The rows of ``parts`` that no later part replaces, removal marks included."""
-        schema = StructType([*table.schema, StructField(REMOVED, BooleanType())])
-        first = self._scan(schema, parts[:1], "0L AS _part")
-        changes = self._scan(schema, parts[1:], f"{part_number(parts[1:])} AS _part")
-        newest = changes.groupBy(*table.key).agg(F.max("_part").alias("_newest"))
-        rows = lookup(first.union(changes), newest, table.key, "left")
-        return rows.where("_newest IS NULL OR _newest = _part").drop("_part", "_newest")
-
-
 @dataclass
 class Transaction(Snapshot):
     """Changes to a layer that become visible together. Reads see the transaction's own writes."""
@@ -129,14 +49,33 @@ class Transaction(Snapshot):
         self.tables.setdefault(name, Table(schema.toNullable(), cluster_by=cluster_by))
 
     def replace(
-        self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), cluster_by: str | None = None
+        self,
+        name: str,
+        rows: DataFrame,
+        partition_by: Sequence[str] = (),
+        cluster_by: str | None = None,
+        buckets: Buckets | None = None,
     ) -> DataFrame:
-        """Make ``rows`` the whole content of a table, and return them as stored."""
-        table = self.tables[name] = Table(rows.schema.toNullable(), cluster_by=cluster_by)
-        part = self._write(name, rows.repartitionByRange(cluster_by) if cluster_by else rows, partition_by)
-        self.tables[name] = replace(table, parts=(part,))
+        """Make ``rows`` the whole content of a table, in at most one of three layouts, and return them as stored.
+
+        For ``buckets``, the rows should have been dealt or come from the same buckets.
+        """
+        table = self.tables[name] = Table(rows.schema.toNullable(), cluster_by=cluster_by, buckets=buckets)
+        part = self._write(name, in_ranges(rows, cluster_by) if cluster_by else rows, partition_by)
+        usable = buckets if buckets and buckets.are_even(self.location / part.folder) else None
+        self.tables[name] = replace(table, parts=(part,), buckets=usable)
         return self.read(name)
 
+    def rewrite(self, name: str, rows: DataFrame) -> None:
+        """Replace a table's rows, but keep its key, layout and notes."""
+        old, rows = self.tables[name], self._conform(name, rows)
+        self.replace(name, old.buckets.deal(rows) if old.buckets else rows, (), old.cluster_by, old.buckets)
+        self.tables[name] = replace(self.tables[name], key=old.key, notes=old.notes)
+
+    def annotate(self, name: str, **notes: object) -> None:
+        """Record facts about a table. They are committed with its rows, and end when it is replaced."""
+        self.tables[name] = replace(self.tables[name], notes={**self.tables[name].notes, **notes})
+
     def replace_all(self, tables: Mapping[str, DataFrame], cluster_by: Mapping[str, str] | None = None) -> None:
         """Replace several tables, writing them side by side."""
         columns = cluster_by or {}
@@ -187,16 +126,20 @@ class Transaction(Snapshot):
         folder = f"{name}/{uuid.uuid4().hex}"
         self._written.append(self.location / folder)
         _written_by_this_process.add((self.location / folder).path)
-        written, cluster_by = Observation(), self.tables[name].cluster_by
-        rows = rows.sortWithinPartitions(cluster_by) if cluster_by else rows
+        written, table = Observation(), self.tables[name]
+        rows = rows.sortWithinPartitions(table.cluster_by) if table.cluster_by else rows
         writer = rows.observe(written, F.expr("count(*) AS rows")).write
-        if cluster_by:
+        if table.cluster_by:
             writer = writer.option("parquet.page.row.count.limit", PAGE_ROWS)
-        writer.parquet((self.location / folder).path, partitionBy=list(partition_by) or None)
+        if table.buckets:
+            table.buckets.write(writer, self.location / folder)
+        else:
+            writer.parquet((self.location / folder).path, partitionBy=list(partition_by) or None)
         return Part(folder, written.get["rows"])
 
     def _add(self, name: str, table: Table, rows: DataFrame) -> DataFrame:
         """Write ``rows`` as the table's newest part, unless there are none, and return them as stored."""
+        table = self.tables[name] = replace(table, buckets=None)
         part = self._write(name, rows)
         if not part.rows:
             (self.location / part.folder).remove()
@@ -212,7 +155,7 @@ class Transaction(Snapshot):
         rows = self._newest_rows(table, parts[start:]) if table.key else self._scan(table.schema, parts[start:])
         if table.key and start == 0:
             rows = rows.where(F.isnull(REMOVED))
-        rows = rows.repartitionByRange(table.cluster_by) if table.cluster_by else rows.hint("rebalance")
+        rows = in_ranges(rows, table.cluster_by) if table.cluster_by else rows.hint("rebalance")
         return (*parts[:start], self._write(name, rows))
 
 
@@ -223,10 +166,12 @@ class Layer:
 
     def __init__(self, location: Location):
         self.location = location
-        self.after_commit: dict[str, Callable[[Snapshot], None]] = {}
         self._commits = location / "_commits"
         self._newest: Snapshot | None = None
 
+    def exists(self) -> bool:
+        return self._commits.exists()
+
     def snapshot(self) -> Snapshot:
         """The layer as it is now. Later commits do not change what the snapshot reads."""
         if self._newest is None:
@@ -239,6 +184,13 @@ class Layer:
     def read(self, name: str) -> DataFrame:
         return self.snapshot().read(name)
 
+    def register(self, views: Views) -> None:
+        """Show the tables in the catalog. The layer remembers this, so every writer's commits move the names."""
+        views.store(self.location)
+        views.show(self.snapshot(), take_over=True)
+        # A writer may have committed meanwhile.
+        self._move_names()
+
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Commit what the ``with`` block changes, or nothing if it raises. Its intermediate results end with it."""
@@ -252,6 +204,7 @@ class Layer:
             raise
         if before.number == 0 or (changes.tables, changes.batch) != (before.tables, before.batch):
             self._commit(changes)
+        self._move_names()
 
     def start_over(self, tables: Mapping[str, DataFrame], cluster_by: Mapping[str, str] | None = None) -> None:
         """Make ``tables`` all that the layer holds, and forget which batches were applied to the old ones."""
@@ -263,6 +216,7 @@ class Layer:
         """Run ``work`` in a transaction, unless this batch or a later one is committed. Says whether it ran."""
         applied = self.snapshot().batch
         if applied is not None and batch <= applied:
+            self._move_names()
             return False
         with self.transaction() as changes:
             work(changes)
@@ -271,6 +225,7 @@ class Layer:
 
     def free(self, keep: int) -> list[str]:
         """Delete the :meth:`unused_folders` that this process wrote, and return the others."""
+        self._move_names()
         unused = self.unused_folders(keep)
         ours = _written_by_this_process.intersection(unused)
         for folder in ours:
@@ -299,6 +254,11 @@ class Layer:
         folders = [f"{table}/{name}" for table in tables for name in (self.location / table).names()]
         return [(self.location / folder).path for folder in folders if folder not in used]
 
+    def _move_names(self) -> None:
+        """Bring registered names to the newest commit. This also catches up for a writer that stopped before it."""
+        for views in Views.stored(self.location):
+            views.show(self.snapshot())
+
     def _commit_file(self, number: int) -> Location:
         return self._commits / f"{number:012d}.json"
 
@@ -311,8 +271,6 @@ class Layer:
             changes.discard()
             raise ConcurrentWrite(f"{self.location.path} was changed by another writer")
         self._newest = Snapshot(self.location, changes.number, dict(changes.tables), changes.batch)
-        for notify in self.after_commit.values():
-            notify(self._newest)
 
     def _load(self, number: int) -> Snapshot:
         commit = json.loads(self._commit_file(number).read_text())

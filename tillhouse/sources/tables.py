@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from tillhouse import schemas
 from tillhouse.schemas import CUSTOMERS, DATASETS, ORDERS, PAYMENTS, Dataset
-from tillhouse.sources.layer import Snapshot
+from tillhouse.sources.snapshot import Snapshot
 from tillhouse.sources.warehouse import Warehouse
 
 

@@ -8,6 +8,9 @@ from tillhouse.sources.layer import Layer
 from tillhouse.sources.scratch import new_folder
 from tillhouse.sources.storage import Location
 
+# The tables that each layer is declared to have.
+DECLARED = {"raw": schemas.RAW, "staging": schemas.STAGING, "marts": schemas.MARTS}
+
 
 class Warehouse:
     """A warehouse in one folder. Everything a later session needs to find its tables is stored there."""
@@ -28,6 +31,18 @@ class Warehouse:
     def layers(self) -> dict[str, Layer]:
         return {"raw": self.raw, "staging": self.staging, "marts": self.marts}
 
+    def contents(self) -> tuple[dict[str, Layer], list[str]]:
+        """Every layer in the warehouse's folder, those of incremental and streaming jobs too, and all other paths."""
+        layers, others = self.layers, []
+        for name in self.location.names():
+            if name in layers:
+                continue
+            if (layer := Layer(self.location / name)).exists():
+                layers[name] = layer
+            else:
+                others.append(layer.location.path)
+        return layers, others
+
     def initialise(self) -> "Warehouse":
         """Create the layers and the raw and staging tables where they are absent; leave the rest alone.
 
@@ -39,14 +54,22 @@ class Warehouse:
                     changes.create(name, schema)
         return self
 
-    def register(self, prefix: str = "") -> None:
-        """Show the tables in the session's catalog, as ``<prefix>raw.orders`` and so on.
+    def register(self, prefix: str = "", lasting: bool = True) -> None:
+        """Show the tables in the catalog, as ``<prefix>raw.orders`` and so on.
 
-        The names follow every later refresh of this warehouse object by themselves.
+        If ``lasting``, the warehouse remembers the names, and any job that changes it moves them to the new rows.
         """
         for name, layer in self.layers.items():
-            Views(layer, prefix + name)
+            views = Views(prefix + name, DECLARED[name])
+            if lasting:
+                layer.register(views)
+            else:
+                views.show(layer.snapshot(), take_over=True)
 
     def free(self, keep: int) -> list[str]:
         """Free all but each table's ``keep`` newest versions. Returns the folders that :meth:`Layer.free` leaves."""
         return [folder for layer in self.layers.values() for folder in layer.free(keep)]
+
+    def replaced_folders(self) -> list[str]:
+        """The folders that raw, staging and marts still have in storage but no longer use."""
+        return [folder for layer in self.layers.values() for folder in layer.unused_folders()]
