@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tests.awkward import awkward_tables
 from tests.support import assert_same_table, bag, expected_for, rows_of, run_sql, session_with, write_tables
 from tillhouse.changes.incremental import CurrentOrders, CurrentRetention, CurrentRevenue
+from tillhouse.changes.renumbering import day_ends
 from tillhouse.plain_sql import statement
 from tillhouse.plans.marts import customer_retention
 from tillhouse.plans.staging import parse_orders
@@ -127,6 +128,11 @@ def test_streaming_job_equals_a_single_pass(finished, tables, name):
     assert_same_table(stored.select(*expected.column_names).toArrow(), expected)
 
 
+def test_the_kept_day_ends_are_those_of_the_kept_mart(finished):
+    layer = finished["incremental_customer_retention"].result()
+    assert bag(layer.read("day_ends")) == bag(day_ends(layer.read("customer_retention")))
+
+
 def test_updates_without_a_key_are_set_aside_once(finished, tables):
     expected = run_sql(tables.folder, "SELECT DISTINCT * FROM order_updates WHERE order_id IS NULL")
     assert expected.num_rows

@@ -5,7 +5,8 @@ the batch's number. A batch that is stopped changes nothing, and one that is rep
 Numbers must rise from batch to batch, until ``build`` starts over from the raw tables.
 
 Every table is clustered by the column that batches look it up by, and the rows that a batch touches
-are read from it once. So a small batch reads and writes a small share of a large table.
+are read from it once. So a small batch reads a small share of a large table, and a large batch
+still shuffles and writes only its own share.
 """
 
 from dataclasses import dataclass
@@ -14,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.changes.merging import Change, append_unseen, unversioned, upsert_latest
-from tillhouse.changes.renumbering import deliveries, renumber, whole_mart
+from tillhouse.changes.renumbering import day_ends, deliveries, renumber, whole_mart
 from tillhouse.schemas import CUSTOMERS, DATE, LONG, MARTS, ORDERS, PERSON, TOTAL, Dataset, schema
 from tillhouse.session import side_by_side
 from tillhouse.sources.catalog import Views
@@ -29,7 +30,8 @@ _CLUSTERING = {
     "payments": "order_id",
     "customers": "customer_id",
     "deliveries": "customer_id",
-    "customer_retention": PERSON,
+    "customer_retention": "person_day",
+    "day_ends": PERSON,
 }
 
 
@@ -176,11 +178,13 @@ def _revenue_tables(raw_orders: DataFrame, raw_payments: DataFrame) -> dict[str,
 
 
 def _retention_tables(raw_orders: DataFrame, raw_customers: DataFrame) -> dict[str, DataFrame]:
+    mart = materialize(whole_mart(raw_orders, raw_customers))
     return {
         "orders": unversioned(raw_orders),
         "customers": unversioned(raw_customers),
         "deliveries": deliveries(raw_orders),
-        "customer_retention": whole_mart(raw_orders, raw_customers),
+        "customer_retention": mart,
+        "day_ends": day_ends(mart),
     }
 
 

@@ -1,6 +1,8 @@
 """Keeping the retention mart current by numbering each person's orders again from their first change onwards.
 
-A new order of a house account therefore writes one row, however long that account's history is.
+The mart is clustered by person and day, and ``day_ends`` holds the last order of each such day. A batch reads its
+persons' day ends, which the calendar bounds, and then only the days that end at or after a change. A new order of a
+house account therefore reads none of that account's rows in the mart and writes one, however long its history is.
 """
 
 from pyspark.sql import DataFrame
@@ -8,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.changes.merging import Change
 from tillhouse.functions.times import month_start
-from tillhouse.operators.joins import salted_join, union_all
+from tillhouse.operators.joins import lookup, salted_join, union_all
 from tillhouse.operators.ordered import OrderedGroups, max_before, min_before, previous, row_number
 from tillhouse.plans.marts import delivered, join_accounts
 from tillhouse.plans.staging import parse_orders
@@ -19,6 +21,12 @@ from tillhouse.sources.scratch import materialize
 
 _TIME = "order_purchase_timestamp"
 _DELIVERY = ["order_id", "customer_id", _TIME]
+_DAY = [PERSON, "purchase_date"]
+# What the order after a numbered one takes over from it.
+_NUMBERED = ["order_seq_num", "cohort_month", "order_id", _TIME]
+
+# Days whose hashes collide are only read together.
+_PERSON_DAY = f"xxhash64({PERSON}, to_date({_TIME})) AS person_day"
 
 # Sorts as a person's history does: by time, nulls last, then by order id.
 _POSITION = f"struct({_TIME} IS NULL AS undated, {_TIME}, order_id)"
@@ -37,8 +45,13 @@ def whole_mart(raw_orders: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
+def day_ends(numbered: DataFrame) -> DataFrame:
+    """The last of each person's numbered orders on each purchase date."""
+    return numbered.groupBy(*_DAY).agg(F.max(F.struct(*_NUMBERED)).alias("last")).select(*_DAY, "last.*")
+
+
 def renumber(changes: Transaction, orders: Change, accounts: Change) -> None:
-    """Bring ``deliveries`` and ``customer_retention`` in line with changes to the stored orders and customers."""
+    """Bring ``deliveries``, ``customer_retention`` and ``day_ends`` in line with changed orders and customers."""
     delivery_changes, account_changes = side_by_side(
         lambda: materialize(Change(deliveries(orders.before), deliveries(orders.after)).differences(*_DELIVERY)),
         lambda: materialize(accounts.differences("customer_id", PERSON)),
@@ -54,24 +67,34 @@ def renumber(changes: Transaction, orders: Change, accounts: Change) -> None:
     at_most = changes.tables["orders"].stored_rows
     moved = salted_join(moving, owners.union(account_changes), ["customer_id", "is_new"], ["order_id"], at_most=at_most)
     side_by_side(
-        lambda: changes.upsert("deliveries", added, ["order_id"], remove=removed),
+        lambda: changes.upsert("deliveries", added, ["customer_id", "order_id"], remove=removed),
         lambda: _number_again(changes, materialize(moved), at_most),
     )
 
 
 def _number_again(changes: Transaction, moved: DataFrame, at_most: int) -> None:
     """Rewrite the mart from each person's first order in ``moved``, which comes to them if ``is_new`` or else goes."""
-    # In a struct, the null person joins like any other.
-    starts = moved.groupBy(F.struct(PERSON).alias("person")).agg(F.expr(f"min({_POSITION}) AS start"))
-    histories = changes.read("customer_retention", moved.select(PERSON)).withColumn("person", F.struct(PERSON))
-    histories = salted_join(histories, starts, ["person"], ["order_id"], at_most=at_most)
+    starts = moved.groupBy(PERSON).agg(F.expr(f"min({_POSITION}) AS start"))
+    ends = materialize(lookup(changes.read("day_ends", moved.select(PERSON)), starts, [PERSON]))
+    reopened = ends.where(f"{_POSITION} >= start")
+    # In a struct, the null person and the null date join like any other.
+    day = F.struct(*_DAY).alias("day")
+    stored = changes.read("customer_retention", reopened.selectExpr(_PERSON_DAY)).select("*", day)
+    stored = salted_join(stored, reopened.select(day, "start"), ["day"], ["order_id"], at_most=at_most)
+
+    unchanged = union_all([ends, stored]).where(f"{_POSITION} < start")
     last = F.expr(f"max(struct(order_seq_num AS seq, cohort_month AS cohort, order_id, {_TIME})) AS last")
-    last_unchanged = histories.where(f"{_POSITION} < start").groupBy(PERSON).agg(last).select(PERSON, "last.*")
-    leaving = moved.where("NOT is_new").select("order_id")
-    staying = histories.where(f"{_POSITION} >= start").join(leaving, "order_id", "anti")
+    last_unchanged = unchanged.groupBy(PERSON).agg(last).select(PERSON, "last.*")
+    leaving = moved.where("NOT is_new").selectExpr("order_id", _PERSON_DAY)
+    staying = stored.where(f"{_POSITION} >= start").join(leaving, "order_id", "anti")
     later = (rows.select(PERSON, "order_id", _TIME) for rows in (staying, moved.where("is_new")))
-    rows = _numbered(materialize(union_all([last_unchanged, *later])), at_most)
-    changes.upsert("customer_retention", rows, ["order_id"], remove=leaving)
+    purchases = materialize(union_all([last_unchanged, *later]))
+    written = changes.upsert("customer_retention", _numbered(purchases, at_most), ["person_day", "order_id"], leaving)
+
+    # The last unchanged order ends its day if the orders after it have left.
+    kept = purchases.where("seq IS NOT NULL").withColumnsRenamed({"seq": "order_seq_num", "cohort": "cohort_month"})
+    candidates = union_all([written, kept.withColumn("purchase_date", F.to_date(_TIME))])
+    changes.upsert("day_ends", day_ends(candidates), _DAY, remove=reopened)
 
 
 def _numbered(purchases: DataFrame, at_most: int | None = None) -> DataFrame:
@@ -92,4 +115,5 @@ def _numbered(purchases: DataFrame, at_most: int | None = None) -> DataFrame:
         F.col("before.purchase_date").alias("prev_purchase_date"),
         "purchase_date",
         _TIME,
+        F.expr(_PERSON_DAY),
     )
