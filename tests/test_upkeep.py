@@ -9,7 +9,7 @@ import pytest
 
 from tests import shop
 from tests.support import bag, rows_of, write_tables
-from tillhouse.changes.incremental import CurrentMarts
+from tillhouse.changes.incremental import CurrentMarts, CurrentOrders
 from tillhouse.cli import main
 from tillhouse.plans import erasure
 from tillhouse.plans.mart_changes import CHANGE_LOG
@@ -96,6 +96,39 @@ def test_a_stopped_erasure_is_finished_by_a_rerun_and_leaves_no_trace(spark, war
     assert not any(deleted or changed for _, deleted, changed, _ in erasure.erase(warehouse, persons).tables)
 
 
+def test_an_erasure_reaches_the_layers_of_incremental_jobs_which_then_go_on(spark, warehouse, tmp_path):
+    refresh(warehouse, shop.deliver(tmp_path / "files"), run_date=date(2024, 7, 1))
+    now, raw = datetime(2024, 7, 2), [warehouse.raw.read(name) for name in ("customers", "orders", "payments")]
+    folder = write_tables(
+        tmp_path / "feeds",
+        customer_updates=[(1, now, now, "c8", "u5"), (2, now, now, "c10", "u1")],
+        order_updates=[(n, now, now, f"new{n}", f"c{n}", "delivered", "2017-3-3") for n in (10, 4)],
+    )
+    feeds = SourceTables(spark, folder)
+    both, orders = CurrentMarts(Layer(warehouse.location / "current")), CurrentOrders(Layer(warehouse.location / "all"))
+    both.register("erased")
+    both.build(*raw)
+    orders.build(raw[1])
+    both.apply(0, feeds.customer_updates, feeds.order_updates.where("update_id = 10"), feeds.payment_updates)
+    orders.apply(0, feeds.order_updates)
+    (warehouse.location / "notes.txt").create("left here by hand")
+
+    def layouts() -> list[tuple]:
+        tables = [*both.layer.snapshot().tables.values(), *warehouse.raw.snapshot().tables.values()]
+        return [(table.key, table.cluster_by, table.buckets, table.notes) for table in tables]
+
+    before, persons = layouts(), small_frame(spark, [("u1",), ("u4",)], f"{PERSON} string")
+    result = erasure.erase(Warehouse(spark, warehouse.location.path), persons)
+    assert (result.folders_to_delete, result.unsearched) == ([], [(warehouse.location / "notes.txt").path])
+    assert not result.is_complete
+    assert stored_values(spark, warehouse) & {"u1", "u4", "c1", "c2", "c3", "c10", "u5"} == {"u5"}
+    assert layouts() == before
+
+    both.apply(1, feeds.customer_updates.limit(0), feeds.order_updates, feeds.payment_updates)
+    added = (date(2017, 2, 1), "u2", 21, "new4", 3, date(2017, 2, 10), date(2017, 3, 3))
+    assert bag(spark.table("erased.customer_retention")) == Counter([*shop.CUSTOMER_RETENTION[3:], added])
+
+
 def test_the_erase_command_fails_while_folders_of_earlier_processes_remain(warehouse, tmp_path, monkeypatch, capsys):
     refresh(warehouse, shop.deliver(tmp_path / "files"))
     monkeypatch.setattr(layer_module, "_written_by_this_process", set())

@@ -5,12 +5,14 @@ import datetime
 import inspect
 import logging
 import os
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 
 from tillhouse.plans.erasure import erase
+from tillhouse.plans.freshness import FreshnessMonitor
 from tillhouse.plans.loading import DEFAULT_FILE_NAMES
+from tillhouse.plans.publishing import publish_marts
 from tillhouse.plans.refresh import SUCCEEDED, refresh
 from tillhouse.queries import all_queries
 from tillhouse.schemas import PERSON
@@ -36,10 +38,21 @@ def _refresh(options: argparse.Namespace) -> int:
     if options.register is not None:
         warehouse.register(options.register)
     report = refresh(
-        warehouse, options.folder, file_names, options.drop_status, options.retries, options.retry_delay, options.date
+        warehouse,
+        options.folder,
+        file_names,
+        cancelled=options.drop_status,
+        retries=options.retries,
+        retry_delay=options.retry_delay,
+        run_date=options.date,
+        keep_versions=options.keep,
+        log_changes=not options.no_change_log,
     )
     for load in report.loads:
         print(f"{load.dataset}: {load.outcome}" + ("" if load.rows is None else f", {load.rows} rows"))
+    due = set(report.folders_to_delete)
+    for folder in report.replaced_folders:
+        print(f"{'due to be freed' if folder in due else 'replaced, still stored'}: {folder}")
     print(report.outcome + (f": {report.reason}" if report.reason else ""))
     return 0 if report.outcome == SUCCEEDED else 1
 
@@ -56,12 +69,24 @@ def _sql(options: argparse.Namespace) -> None:
 
 def _export(options: argparse.Namespace) -> None:
     warehouse = _warehouse(options)
-    credentials = {name: os.environ[key] for name, key in _CREDENTIAL_VARIABLES.items() if key in os.environ}
-    database = Database(warehouse.spark, options.url, credentials)
     stored = warehouse.layers[options.layer].snapshot()
     prefix = f"{options.layer}_" if options.prefix is None else options.prefix
-    for name in stored.tables:
-        print(f"{prefix}{name}: {database.replace_rows(prefix + name, stored.read(name))} rows")
+    _print_rows(_database(options).replace_all({prefix + name: stored.read(name) for name in stored.tables}))
+
+
+def _publish(options: argparse.Namespace) -> None:
+    _print_rows(publish_marts(_database(options), options.raw_prefix, options.marts_prefix))
+
+
+def _freshness(options: argparse.Namespace) -> int:
+    monitor = FreshnessMonitor(build_session(), options.warehouse, options.prefix)
+    tables = monitor.read(options.date or datetime.date.today()).orderBy("table_name").collect()
+    for table in tables:
+        age = "no dated file" if table.stale_days is None else f"oldest file of {table.oldest_source}"
+        print(f"{table.table_name}: {table.row_count} rows, {age}")
+    if options.max_stale_days is None:
+        return 0
+    return int(any(table.stale_days is None or table.stale_days > options.max_stale_days for table in tables))
 
 
 def _erase(options: argparse.Namespace) -> int:
@@ -71,11 +96,14 @@ def _erase(options: argparse.Namespace) -> int:
         print(f"{name}: {deleted} rows deleted, {changed} changed, {left} left")
     for folder in erasure.folders_to_delete:
         print(f"still to delete: {folder}")
-    return 1 if erasure.folders_to_delete else 0
+    for path in erasure.unsearched:
+        print(f"not searched: {path}")
+    return 0 if erasure.is_complete else 1
 
 
 def _unused(options: argparse.Namespace) -> None:
-    for layer in _warehouse(options).layers.values():
+    layers, _ = _warehouse(options).contents()
+    for layer in layers.values():
         for folder in layer.unused_folders(options.keep):
             print(folder)
 
@@ -89,6 +117,16 @@ def _warehouse(options: argparse.Namespace) -> Warehouse:
     return Warehouse(build_session(), options.warehouse)
 
 
+def _database(options: argparse.Namespace) -> Database:
+    credentials = {name: os.environ[key] for name, key in _CREDENTIAL_VARIABLES.items() if key in os.environ}
+    return Database(build_session(), options.url, credentials)
+
+
+def _print_rows(counts: Mapping[str, int]) -> None:
+    for table, rows in counts.items():
+        print(f"{table}: {rows} rows")
+
+
 def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
     if options.output:
         result.write.parquet(options.output)
@@ -107,6 +145,8 @@ def _parser() -> argparse.ArgumentParser:
 
     stored = argparse.ArgumentParser(add_help=False)
     stored.add_argument("--warehouse", required=True, help="the warehouse's folder")
+    database = argparse.ArgumentParser(add_help=False)
+    database.add_argument("url", help="the JDBC URL; credentials are read from DB_USER and DB_PASSWORD")
     result = argparse.ArgumentParser(add_help=False)
     result.add_argument("--output", help="write the whole result to this new Parquet folder")
     result.add_argument("--show", type=int, default=20, metavar="ROWS", help="otherwise print this many rows")
@@ -118,7 +158,9 @@ def _parser() -> argparse.ArgumentParser:
     daily.add_argument("--drop-status", action="append", default=[], help="leave such orders out of staging")
     daily.add_argument("--retries", type=int, default=1, help="further attempts at a failed step; default: 1")
     daily.add_argument("--retry-delay", type=float, default=120, metavar="SECONDS", help="default: 120")
-    daily.add_argument("--date", type=datetime.date.fromisoformat, help="log the marts' changes under this date")
+    daily.add_argument("--date", type=datetime.date.fromisoformat, help="the day of the files, which tables record")
+    daily.add_argument("--no-change-log", action="store_true", help="do not log the marts' changes under that date")
+    daily.add_argument("--keep", type=int, metavar="N", help="free all but each table's N newest versions")
     daily.add_argument("--register", nargs="?", const="", metavar="PREFIX", help="show the tables in Spark's catalog")
 
     query = command("query", _query, "run one of the listed queries", result)
@@ -128,12 +170,20 @@ def _parser() -> argparse.ArgumentParser:
     sql = command("sql", _sql, "run Spark SQL on the tables raw.*, staging.* and marts.*", stored, result)
     sql.add_argument("statement")
 
-    export = command("export", _export, "replace tables in a relational database with those of a layer", stored)
-    export.add_argument("url", help="the JDBC URL; credentials are read from DB_USER and DB_PASSWORD")
+    watch = command("freshness", _freshness, "print each table's rows and the day of its oldest file", stored)
+    watch.add_argument("--date", type=datetime.date.fromisoformat, help="the day to measure from; default: today")
+    watch.add_argument("--max-stale-days", type=int, metavar="DAYS", help="fail if a table is older, or undated")
+    watch.add_argument("--prefix", default="", help="put before the layers' names in Spark's catalog")
+
+    publish = command("publish", _publish, "rebuild both marts in a relational database from its raw tables", database)
+    publish.add_argument("--raw-prefix", default="raw_", help="before each raw table's name; default: raw_")
+    publish.add_argument("--marts-prefix", default="marts.", help="before each mart's name; default: marts.")
+
+    export = command("export", _export, "replace tables in a relational database with a layer's", stored, database)
     export.add_argument("--layer", choices=["raw", "staging", "marts"], default="raw")
     export.add_argument("--prefix", help="put before each table's name, such as 'raw.'; default: the layer and '_'")
 
-    erasure = command("erase", _erase, "erase persons from every layer; fails while old folders remain", stored)
+    erasure = command("erase", _erase, "erase persons from every layer; fails while copies may remain", stored)
     erasure.add_argument("persons", help="a text file with one person id on each line")
 
     unused = command("unused", _unused, "print the folders that no table uses any more", stored)

@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.skew import HeavyKeys, find_heavy_keys
+from tillhouse.operators.skew import HeavyKeys, KeyCounts, find_heavy_keys
 
 MAX_SALTS = 1_000
 
@@ -18,19 +18,20 @@ def salted_join(
     spread_by: Sequence[str] = (),
     how: str = "inner",
     at_most: int | None = None,
+    counts: KeyCounts | None = None,
 ) -> DataFrame:
     """Join ``rows`` with ``table``, spreading each heavy key over many tasks. ``how`` is inner, left, semi or anti.
 
-    This runs a job that samples ``rows``, unless ``at_most`` says that they are few. Rows with a heavy
-    key are dealt out by a hash of ``spread_by``, and only the few rows of ``table`` that they match are
-    repeated. Adaptive execution alone can miss such a key: it measures compressed bytes, and one repeated
-    key compresses very well. Without ``spread_by``, rows are told apart by their position, which also
-    spreads copies of one row.
+    This runs a job that samples ``rows``, unless their ``counts`` are known or ``at_most`` says that they
+    are few. Rows with a heavy key are dealt out by a hash of ``spread_by``, and only the few rows of ``table``
+    that they match are repeated. Adaptive execution alone can miss such a key: it measures compressed bytes,
+    and one repeated key compresses very well. Without ``spread_by``, rows are told apart by their position,
+    which also spreads copies of one row.
     """
     if not spread_by:
         numbered = rows.withColumn("_row", F.monotonically_increasing_id())
-        return salted_join(numbered, table, keys, ["_row"], how, at_most).drop("_row")
-    return _join_spread(rows, table, keys, spread_by, how, find_heavy_keys(rows, keys, spread_by, at_most))
+        return salted_join(numbered, table, keys, ["_row"], how, at_most, counts).drop("_row")
+    return _join_spread(rows, table, keys, spread_by, how, find_heavy_keys(rows, keys, spread_by, at_most, counts))
 
 
 def salted_pairs(

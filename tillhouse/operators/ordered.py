@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import lookup
-from tillhouse.operators.skew import find_heavy_keys
+from tillhouse.operators.skew import KeyCounts, find_heavy_keys
 from tillhouse.sources.scratch import materialize
 
 MAX_SLICES = 20_000
@@ -95,15 +95,20 @@ class OrderedGroups:
 
     @classmethod
     def of(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], at_most: int | None = None
+        cls,
+        rows: DataFrame,
+        keys: Sequence[str],
+        order: Sequence[str],
+        at_most: int | None = None,
+        counts: KeyCounts | None = None,
     ) -> "OrderedGroups":
         """Group and sort ``rows``. This runs a job to look for heavy groups, and another to slice any it finds.
 
         Those jobs read ``rows`` too, so store them first if they are costly to compute. Neither runs if
-        there are known to be ``at_most`` a few rows.
+        there are known to be ``at_most`` a few rows, and the ``counts`` of a census spare the first.
         """
         sort_order = [F.asc_nulls_last(column) for column in order]
-        heavy = find_heavy_keys(rows, keys, order, at_most)
+        heavy = find_heavy_keys(rows, keys, order, at_most, counts)
         if not heavy:
             return cls(rows, keys, sort_order, False)
 

@@ -3,8 +3,9 @@
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 # A key with more rows than this setting is heavy.
@@ -16,6 +17,8 @@ MAX_HEAVY_KEYS = 1_000
 
 # The sample is just large enough to see a key at the limit this often.
 _SIGHTINGS = 1_000
+# Every task reports its share of a census, so a census looks at no more rows than this in all.
+_CENSUS_ROWS = _SIGHTINGS * MAX_HEAVY_KEYS
 
 
 @dataclass(frozen=True)
@@ -26,25 +29,67 @@ class HeavyKeys:
     pieces: list[int]
 
 
+class KeyCounts(NamedTuple):
+    """A table's rows, and the hash and estimated rows of each of its heavy keys, largest first."""
+
+    rows: int
+    largest: Sequence[Sequence[int]]
+
+
+class Census:
+    """Finds heavy keys as a by-product of writing ``watched``, which spares later joins and windows a job each."""
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], sample_by: Sequence[str], at_most: int):
+        self._limit, self._seen = _limit(rows), Observation()
+        self._stride = max(self._limit // _SIGHTINGS, at_most // _CENSUS_ROWS, 1)
+        sampled = f"IF({_is_sampled(sample_by, self._stride)}, {_key_hash(keys)}, NULL)"
+        figures = "count(*) AS rows", f"approx_top_k({sampled}, {MAX_HEAVY_KEYS}) AS largest"
+        self.watched = rows.observe(self._seen, *map(F.expr, figures))
+
+    @property
+    def counts(self) -> KeyCounts:
+        """Waits until ``watched`` has been written."""
+        figures = self._seen.get
+        estimates = ([key, count * self._stride] for key, count in figures["largest"] if key is not None)
+        return KeyCounts(figures["rows"], [estimate for estimate in estimates if estimate[1] > self._limit])
+
+
 def find_heavy_keys(
-    rows: DataFrame, keys: Sequence[str], sample_by: Sequence[str], at_most: int | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    sample_by: Sequence[str],
+    at_most: int | None = None,
+    counts: KeyCounts | None = None,
 ) -> HeavyKeys | None:
     """Look for heavy keys in a sample; None if there are none. Null is a key like any other.
 
     The ``sample_by`` columns should tell the rows of a key apart. Callers use the answer only to
-    spread work, so a wrong guess costs time but never changes a result. A caller who knows that there
-    are ``at_most`` so many rows spares the job if those are too few for a heavy key.
+    spread work, so a wrong guess costs time but never changes a result. No job runs if the caller has
+    the ``counts`` of a census, or knows that there are ``at_most`` too few rows for a heavy key.
     """
-    limit = int(rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
-    if at_most is not None and at_most <= limit:
-        return None
-    stride = max(limit // _SIGHTINGS, 1)
-    key = f"xxhash64({', '.join(['0', *keys])})"
-    # Unlike DataFrame.sample, a filter on a hash is pushed below the joins and aggregates that make the rows.
-    sample = rows.where(f"hash({', '.join(sample_by)}) < {2**32 // stride - 2**31}")
-    sizes = sample.groupBy(F.expr(key)).count().where(f"count * {stride} > {limit}")
-    largest = sizes.orderBy(F.desc("count")).limit(MAX_HEAVY_KEYS).collect()
+    limit, key = _limit(rows), _key_hash(keys)
+    if counts is not None:
+        largest = counts.largest
+    elif at_most is not None and at_most <= limit:
+        largest = []
+    else:
+        stride = max(limit // _SIGHTINGS, 1)
+        sizes = rows.where(_is_sampled(sample_by, stride)).groupBy(F.expr(key)).agg(F.expr(f"count(*) * {stride} AS n"))
+        largest = sizes.where(F.col("n") > limit).orderBy(F.desc("n")).limit(MAX_HEAVY_KEYS).collect()
     if not largest:
         return None
     hashes = ", ".join(f"{key_hash}L" for key_hash, _ in largest)
-    return HeavyKeys(F.expr(f"{key} IN ({hashes})"), [math.ceil(count * stride / limit) for _, count in largest])
+    return HeavyKeys(F.expr(f"{key} IN ({hashes})"), [math.ceil(count / limit) for _, count in largest])
+
+
+def _limit(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(MAX_GROUP_ROWS_SETTING, str(DEFAULT_MAX_GROUP_ROWS)))
+
+
+def _key_hash(keys: Sequence[str]) -> str:
+    return f"xxhash64({', '.join(['0', *keys])})"
+
+
+def _is_sampled(sample_by: Sequence[str], stride: int) -> str:
+    """Unlike DataFrame.sample, a filter on a hash is pushed below the joins and aggregates that make the rows."""
+    return f"hash({', '.join(sample_by)}) < {2**32 // stride - 2**31}"

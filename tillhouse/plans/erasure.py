@@ -1,66 +1,99 @@
 """Erasing persons from every layer of a warehouse. Their orders stay, without an account, and so does revenue."""
 
 import logging
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import salted_join
+from tillhouse.operators.joins import salted_join, union_all
 from tillhouse.schemas import PERSON
 from tillhouse.sources.layer import Transaction
 from tillhouse.sources.scratch import materialize
+from tillhouse.sources.snapshot import Snapshot
 from tillhouse.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
+_ACCOUNT = "customer_id"
+
 
 @dataclass(frozen=True)
 class Erasure:
-    """For each table its name and the rows deleted, changed and left.
+    """For each table its name and the rows deleted, changed and left; and where erased values may remain.
 
-    The erasure is complete only once ``folders_to_delete`` is empty. Those hold old versions that earlier
-    processes wrote, which the library does not delete itself.
+    ``folders_to_delete`` hold old versions that earlier processes wrote, which the library does not delete itself.
+    ``unsearched`` are the paths that it cannot erase from: a stream's state, unparsed records, and foreign files.
     """
 
     tables: list[tuple[str, int, int, int]]
     folders_to_delete: list[str]
+    unsearched: list[str]
+
+    @property
+    def is_complete(self) -> bool:
+        return not self.folders_to_delete and not self.unsearched
 
 
 def erase(warehouse: Warehouse, persons: DataFrame) -> Erasure:
     """Erase the persons in the column ``customer_unique_id``, and free all replaced versions.
 
-    Each layer changes as one unit and needs no other, so running this again finishes a stopped erasure.
+    This covers every layer in the warehouse's folder, so stop their jobs first. A layer that stores accounts goes
+    by its own. The others go by those of all layers, and are erased first, while these are still there. Each layer
+    changes as one unit, so running this again finishes a stopped erasure.
     """
     persons = persons.select(PERSON).dropna().distinct()
-    report = []
-    for layer_name, layer in warehouse.layers.items():
-        with layer.transaction() as changes:
-            detached = _detach_orders(changes, persons) if "orders" in changes.tables else 0
-            for name, table in list(changes.tables.items()):
-                deleted = _delete_rows(changes, name, persons) if PERSON in table.schema.names else 0
-                report.append((f"{layer_name}.{name}", deleted, detached * (name == "orders"), changes.row_count(name)))
-    leftovers = warehouse.free(keep=1)
-    for folder in leftovers:
-        logger.warning("Erased values may remain in %s; delete it to complete the erasure", folder)
-    return Erasure(report, leftovers)
-
-
-def _detach_orders(changes: Transaction, persons: DataFrame) -> int:
-    held = salted_join(changes.read("customers"), persons, [PERSON], ["customer_id"], "semi")
-    accounts = materialize(held.select("customer_id", F.lit(True).alias("erased")).distinct())
-    orders = salted_join(changes.read("orders"), accounts, ["customer_id"], ["order_id"], "left")
-    count = orders.where("erased").count()
-    if count:
-        detached = orders.withColumn("customer_id", F.expr("IF(erased, NULL, customer_id)"))
-        changes.replace("orders", detached.select(*changes.tables["orders"].schema.names))
-    return count
-
-
-def _delete_rows(changes: Transaction, name: str, persons: DataFrame) -> int:
-    rows = changes.read(name)
-    kept = salted_join(rows, persons, [PERSON], how="anti").select(*rows.columns)
-    count = changes.row_count(name) - kept.count()
-    if count:
-        changes.replace(name, kept)
-    return count
+    layers, unsearched = warehouse.contents()
+    before = {name: layer.snapshot() for name, layer in layers.items()}
+    report = {name: [] for name in layers}
+    for name in sorted(layers, key=lambda name: bool(_account_tables(before[name]))):
+        with layers[name].transaction() as changes:
+            accounts = _accounts_of(persons, [before[name]] if _account_tables(changes) else before.values())
+            if any(_ACCOUNT in table.schema.names for table in changes.tables.values()):
+                accounts = materialize(accounts)
+            for table in list(changes.tables):
+                report[name].append((f"{name}.{table}", *_erase_from(changes, table, persons, accounts)))
+        unsearched += _unsearchable(before[name])
+
+    leftovers = [folder for layer in layers.values() for folder in layer.free(keep=1)]
+    for path in (*leftovers, *unsearched):
+        logger.warning("Erased values may remain in %s", path)
+    return Erasure([row for rows in report.values() for row in rows], leftovers, unsearched)
+
+
+def _account_tables(stored: Snapshot) -> list[str]:
+    return [name for name, table in stored.tables.items() if {_ACCOUNT, PERSON} <= set(table.schema.names)]
+
+
+def _accounts_of(persons: DataFrame, layers: Iterable[Snapshot]) -> DataFrame:
+    nobody = persons.limit(0).select(F.col(PERSON).alias(_ACCOUNT), PERSON)
+    held = (stored.read(name).select(_ACCOUNT, PERSON) for stored in layers for name in _account_tables(stored))
+    theirs = salted_join(union_all([nobody, *held]), persons, [PERSON], [_ACCOUNT], "semi")
+    return theirs.select(_ACCOUNT, F.lit(True).alias("_erased")).distinct()
+
+
+def _erase_from(changes: Transaction, name: str, persons: DataFrame, accounts: DataFrame) -> tuple[int, int, int]:
+    """Delete the persons' rows, or take their accounts off rows that name no person. Gives the counts to report."""
+    rows, stored, deleted, changed = changes.read(name), changes.row_count(name), 0, 0
+    if PERSON in rows.columns:
+        rows = salted_join(rows, persons, [PERSON], how="anti", at_most=stored)
+        deleted = stored - rows.count()
+    elif _ACCOUNT in rows.columns:
+        rows = salted_join(rows, accounts, [_ACCOUNT], how="left", at_most=stored)
+        changed = rows.where("_erased").count()
+        rows = rows.withColumn(_ACCOUNT, F.expr(f"IF(_erased, NULL, {_ACCOUNT})"))
+    else:
+        return 0, 0, stored
+    # A row that an update replaced is still in its part, and may name a person whom no current row does.
+    if deleted or changed or changes.tables[name].has_replaced_rows:
+        changes.rewrite(name, rows)
+    return deleted, changed, stored - deleted
+
+
+def _unsearchable(stored: Snapshot) -> list[str]:
+    columns = {name: set(table.schema.names) for name, table in stored.tables.items()}
+    paths = [stored.location / name for name in columns if "record_text" in columns[name]]
+    if any(names & {_ACCOUNT, PERSON} for names in columns.values()):
+        paths.append(stored.location / "_checkpoint" / "state")
+    return [path.path for path in paths if path.names()]

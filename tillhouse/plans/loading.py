@@ -1,5 +1,6 @@
 """From a folder of CSV files to the raw layer."""
 
+import datetime
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -9,6 +10,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillhouse.errors import RefusedFile
+from tillhouse.plans.lineage import record_origin
 from tillhouse.schemas import DATASETS, Dataset
 from tillhouse.session import side_by_side
 from tillhouse.sources.csv_files import CsvFile
@@ -42,10 +44,11 @@ def load_file(warehouse: Warehouse, dataset: Dataset, path: str) -> int:
 
     The file is parsed, checked and written in one pass, and published only if it has no fault.
     Otherwise this raises ``RefusedFile`` and the table keeps its rows. If a record turns out to span
-    lines, the pass is repeated with such lines joined.
+    lines, the pass is repeated with such lines joined. A table with a key is bucketed by it, so that
+    neither checking the key nor staging the table needs a shuffle.
     """
     with warehouse.raw.transaction() as changes:
-        _load(changes, dataset, path)
+        _load(changes, dataset, path, None)
     return changes.row_count(dataset.name)
 
 
@@ -54,17 +57,19 @@ def load_folder(
     folder: str,
     file_names: Mapping[str, str] = DEFAULT_FILE_NAMES,
     datasets: Sequence[Dataset] = DATASETS,
+    run_date: datetime.date | None = None,
 ) -> list[LoadResult]:
     """Load customers, orders and then payments from ``folder``, and say what happened to each.
 
     An absent file is skipped and its table keeps the old rows. The first refused file ends the run: the
     tables before it are loaded, and the others keep their rows. The files are read side by side and
     published together, so an error that is not the data's fault leaves all tables as they were.
+    Each loaded table records ``run_date`` as the day of its file.
     """
     files = {dataset.name: Location(warehouse.spark, folder) / file_names[dataset.name] for dataset in datasets}
     delivered, results = [dataset for dataset in datasets if files[dataset.name].exists()], []
     with warehouse.raw.transaction() as changes:
-        attempts = (partial(_try_load, changes, dataset, files[dataset.name].path) for dataset in delivered)
+        attempts = (partial(_try_load, changes, dataset, files[dataset.name].path, run_date) for dataset in delivered)
         errors = dict(zip((dataset.name for dataset in delivered), side_by_side(*attempts), strict=True))
         for name, file in files.items():
             if first_failure(results):
@@ -83,21 +88,22 @@ def first_failure(results: Sequence[LoadResult]) -> LoadResult | None:
     return next((result for result in results if result.outcome == FAILED), None)
 
 
-def _load(changes: Transaction, dataset: Dataset, path: str) -> None:
+def _load(changes: Transaction, dataset: Dataset, path: str, run_date: datetime.date | None) -> None:
     file, seen = CsvFile.open(changes.location.spark, path, dataset), Observation()
-    faults = _write(changes, dataset, file.plain_records(seen)) if file.seems_plain else None
+    faults = _write(changes, file, file.plain_records(seen)) if file.seems_plain else None
     if faults is None or not file.was_plain(seen):
         changes.undo(dataset.name)
-        faults = _write(changes, dataset, file.records())
+        faults = _write(changes, file, file.records())
     _refuse_faults(faults)
     if dataset.key:
-        _refuse_repeated_keys(changes.read(dataset.name), dataset.key)
+        _refuse_repeated_keys(changes.read_bucketed(dataset.name), dataset.key)
+    record_origin(changes, dataset.name, run_date)
 
 
-def _try_load(changes: Transaction, dataset: Dataset, path: str) -> Exception | None:
+def _try_load(changes: Transaction, dataset: Dataset, path: str, run_date: datetime.date | None) -> Exception | None:
     """The error is handed back, since it counts only if no earlier file is refused."""
     try:
-        _load(changes, dataset, path)
+        _load(changes, dataset, path, run_date)
     except Exception as error:
         return error
     return None
@@ -114,12 +120,12 @@ def _result(changes: Transaction, name: str, path: str, error: Exception | None)
     return LoadResult(name, LOADED, rows)
 
 
-def _write(changes: Transaction, dataset: Dataset, records: DataFrame) -> Mapping:
+def _write(changes: Transaction, file: CsvFile, records: DataFrame) -> Mapping:
     """Write the records' rows, and count their faults on the way."""
     faults = Observation()
     counts = (F.expr(f"count_if(fault = '{fault}') AS {fault}") for fault in (MALFORMED, BAD_VALUE, NULL_KEY))
     observed = records.observe(faults, *counts, F.min("bad_column").alias("bad_column"))
-    changes.replace(dataset.name, observed.select(f"{dataset.name}.*"))
+    changes.replace(file.dataset.name, observed.select(*file.dataset.columns), buckets=file.buckets)
     return faults.get
 
 

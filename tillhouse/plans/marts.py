@@ -9,25 +9,34 @@ from pyspark.sql import functions as F
 from tillhouse.functions.times import month_start
 from tillhouse.operators.joins import salted_join
 from tillhouse.operators.ordered import OrderedGroups, min_before, previous, row_number
+from tillhouse.operators.skew import Census, KeyCounts
+from tillhouse.plans.lineage import record_origin, warn_if_stale
 from tillhouse.plans.mart_changes import record_changes
 from tillhouse.schemas import DELIVERED, PERSON, TOTAL
 from tillhouse.session import side_by_side
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.warehouse import Warehouse
 
+# The staging tables that each mart is built from.
+MART_SOURCES = {"daily_revenue": ("orders", "payments"), "customer_retention": ("orders", "customers")}
+
 
 def delivered(orders: DataFrame) -> DataFrame:
     """The orders that earn revenue and count as purchases."""
     return orders.where(F.col("order_status") == DELIVERED)
 
 
-def join_accounts(orders: DataFrame, customers: DataFrame, columns: Sequence[str], how: str = "inner") -> DataFrame:
+def join_accounts(
+    orders: DataFrame, customers: DataFrame, columns: Sequence[str], how: str = "inner", counts: KeyCounts | None = None
+) -> DataFrame:
     """Add ``columns`` of each order's account. A left join keeps orders with a null or unknown account.
 
     Both sides grow with sales, so neither is broadcast by hint, and a house account is salted. Call
-    this before other joins, so that looking for such an account reads only the orders.
+    this before other joins, so that looking for such an account reads only the orders, or pass the
+    orders' ``counts`` by account.
     """
-    return salted_join(orders, customers.select("customer_id", *columns), ["customer_id"], ["order_id"], how)
+    accounts = customers.select("customer_id", *columns)
+    return salted_join(orders, accounts, ["customer_id"], ["order_id"], how, counts=counts)
 
 
 def daily_revenue(orders: DataFrame, payments: DataFrame) -> DataFrame:
@@ -47,16 +56,20 @@ def daily_revenue(orders: DataFrame, payments: DataFrame) -> DataFrame:
     )
 
 
-def customer_retention(orders: DataFrame, customers: DataFrame) -> DataFrame:
+def customer_retention(orders: DataFrame, customers: DataFrame, account_counts: KeyCounts | None = None) -> DataFrame:
     """Each delivered order of a known account, with its person's cohort, its number and the gap before it.
 
     A person's orders run by purchase time, nulls last, then by order id. Accounts without a person id
-    count as one person. That person and the house account are far too large for a plain window.
+    count as one person. That person and the house account are far too large for a plain window. Given the
+    ``account_counts`` that staging recorded, they are found without any sampling job.
     """
-    known = join_accounts(delivered(orders), customers, [PERSON])
-    purchases = materialize(known.select(PERSON, "order_id", "order_purchase_timestamp"))
+    known = join_accounts(delivered(orders), customers, [PERSON], counts=account_counts)
+    known = known.select(PERSON, "order_id", "order_purchase_timestamp")
+    census = account_counts and Census(known, [PERSON], ["order_id"], account_counts.rows)
+    purchases = materialize(census.watched if census else known)
     dated = purchases.withColumn("purchase_date", F.to_date("order_purchase_timestamp"))
-    histories = OrderedGroups.of(dated, [PERSON], ["order_purchase_timestamp", "order_id"])
+    in_order = ["order_purchase_timestamp", "order_id"]
+    histories = OrderedGroups.of(dated, [PERSON], in_order, counts=census and census.counts)
     numbered = histories.with_columns(
         order_seq_num=row_number(), before=previous("purchase_date"), first_date=min_before("purchase_date")
     )
@@ -71,17 +84,25 @@ def customer_retention(orders: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
-def rebuild_marts(warehouse: Warehouse, run_date: datetime.date | None = None) -> None:
+def rebuild_marts(warehouse: Warehouse, run_date: datetime.date | None = None, log_changes: bool = True) -> None:
     """Replace both marts from the stored staging tables, together or not at all.
 
-    Given a ``run_date``, what changes in them is logged under that date in the same commit.
+    Given a ``run_date`` and ``log_changes``, what changes in them is logged under that date in the same commit.
     """
     staged, before = warehouse.staging.snapshot(), warehouse.marts.snapshot()
-    orders = staged.read("orders")
+    recorded = staged.tables["orders"].notes.get("account_counts")
+
+    def revenue() -> None:
+        changes.replace("daily_revenue", daily_revenue(*map(staged.read_bucketed, MART_SOURCES["daily_revenue"])))
+
+    def retention() -> None:
+        orders, customers = staged.read("orders"), staged.read("customers")
+        changes.replace("customer_retention", customer_retention(orders, customers, recorded and KeyCounts(*recorded)))
+
     with warehouse.marts.transaction() as changes:
-        side_by_side(
-            lambda: changes.replace("daily_revenue", daily_revenue(orders, staged.read("payments"))),
-            lambda: changes.replace("customer_retention", customer_retention(orders, staged.read("customers"))),
-        )
-        if run_date:
+        side_by_side(revenue, retention)
+        for mart, sources in MART_SOURCES.items():
+            record_origin(changes, mart, run_date, [staged.tables[name] for name in sources])
+            warn_if_stale(f"marts.{mart}", changes.tables[mart])
+        if run_date and log_changes:
             record_changes(before, changes, run_date)

@@ -4,21 +4,24 @@ Each function stores its tables in a new warehouse under the cluster's shared fo
 it reads back from there.
 """
 
+import uuid
 from collections.abc import Sequence
-from functools import cache, partial
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.times import try_parse_time
+from tillhouse.operators.joins import union_all
 from tillhouse.plans import marts, staging, summaries
 from tillhouse.plans.erasure import erase
+from tillhouse.plans.freshness import FreshnessMonitor
 from tillhouse.plans.loading import load_folder
 from tillhouse.plans.mart_changes import CHANGE_LOG, CHANGES
+from tillhouse.plans.publishing import publish_marts
 from tillhouse.plans.recovery import refresh_with_stops
 from tillhouse.plans.refresh import refresh
 from tillhouse.schemas import CUSTOMERS, DATASETS, MARTS, ORDERS, PAYMENTS, PERSON, Dataset
-from tillhouse.session import side_by_side
 from tillhouse.sources.archive import Delivery, restore_deliveries
 from tillhouse.sources.database import Database
 from tillhouse.sources.frames import small_frame
@@ -158,6 +161,23 @@ def free_replaced_tables(spark: SparkSession, data_dir: str, keep_versions: int
     )
 
 
+def warehouse_freshness(spark: SparkSession, data_dir: str, prefix: str | None = None) -> DataFrame:
+    """What a monitor sees after each archived day's run: which days' files each table reflects, and how stale it is.
+
+    ``prefix`` goes before the layers' names. By default it is a new one, so that a real warehouse's are left alone.
+    """
+    folder, readings = new_folder(spark, "warehouse").path, []
+    monitor = FreshnessMonitor(spark, folder, f"watched_{uuid.uuid4().hex}_" if prefix is None else prefix)
+    for day in _deliveries(spark, data_dir):
+        refresh(Warehouse(spark, folder), day.folder, day.file_names, retries=0, run_date=day.date, log_changes=False)
+        readings += [(day.date, *table) for table in monitor.read(day.date).collect()]
+    schema = (
+        "delivery_date date, table_name string, row_count long, published_on date, oldest_source date,"
+        " newest_source date, stale_days int, rows_replaced long"
+    )
+    return small_frame(spark, readings, schema)
+
+
 def erase_persons(spark: SparkSession, data_dir: str, inactive_since: str = "2022-07-01") -> DataFrame:
     """Build a warehouse, erase the persons who last ordered before ``inactive_since``, and count what changed."""
     tables, warehouse = SourceTables(spark, data_dir), Warehouse.temporary(spark)
@@ -180,10 +200,23 @@ def load_raw_to_database(spark: SparkSession, data_dir: str, database: Database
     database = database or Database.embedded(spark)
     tables = {f"raw_{name}": rows for name, rows in SourceTables(spark, data_dir).raw.items()}
     for _ in range(2):
-        side_by_side(*(partial(database.replace_rows, name, rows) for name, rows in tables.items()))
+        database.replace_all(tables)
     return summaries.column_checksums({name: database.read(name, rows.columns[0]) for name, rows in tables.items()})
 
 
+def publish_marts_in_database(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
+    """Export the raw tables, build both marts from the database into it twice, and give the rows that it then holds.
+
+    Without a ``database``, an embedded one is used, which works only in a local session.
+    """
+    database = database or Database.embedded(spark)
+    database.replace_all({f"raw_{name}": rows for name, rows in SourceTables(spark, data_dir).raw.items()})
+    for _ in range(2):
+        publish_marts(database)
+    splits = {"daily_revenue": None, "customer_retention": "order_id"}
+    return union_all(database.read(f"marts.{n}", by).select(F.lit(n).alias("mart"), "*") for n, by in splits.items())
+
+
 def _deliveries(
     spark: SparkSession, data_dir: str, datasets: Sequence[Dataset] = DATASETS, vary_line_ends: bool = False
 ) -> list[Delivery]:

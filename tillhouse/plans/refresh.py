@@ -9,8 +9,7 @@ from dataclasses import dataclass, field
 from tillhouse.errors import DataError, RefusedFile
 from tillhouse.plans.loading import DEFAULT_FILE_NAMES, LoadResult, first_failure, load_folder
 from tillhouse.plans.marts import rebuild_marts
-from tillhouse.plans.staging import rebuild_staging
-from tillhouse.schemas import RAW
+from tillhouse.plans.staging import stage_raw_layer
 from tillhouse.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -25,7 +24,9 @@ class RefreshReport:
     outcome: str = SUCCEEDED
     reason: str | None = None
     loads: list[LoadResult] = field(default_factory=list)
-    # Due to be freed, but written by an earlier process.
+    # Replaced versions and abandoned writes that are still in storage.
+    replaced_folders: list[str] = field(default_factory=list)
+    # Those of them that are due to be freed, but were written by an earlier process.
     folders_to_delete: list[str] = field(default_factory=list)
 
 
@@ -38,6 +39,7 @@ def refresh(
     retry_delay: float = 0,
     run_date: datetime.date | None = None,
     keep_versions: int | None = None,
+    log_changes: bool = True,
 ) -> RefreshReport:
     """Initialise, load, stage and build the marts, stopping at the first step that fails.
 
@@ -45,22 +47,24 @@ def refresh(
     fault, the report says so; any other error is raised. Every step is all or nothing and depends
     only on the files and the stored tables, so a stopped run is repaired by running it again.
 
-    Given a ``run_date``, the changes to the marts are logged in ``marts.mart_changes``. Given
+    Given a ``run_date``, every table records which days' files it is built from, and the changes to
+    the marts are logged in ``marts.mart_changes`` unless ``log_changes`` is off. Given
     ``keep_versions``, older versions of each table are freed at the end, also of a failed run.
     """
+    if keep_versions is not None and keep_versions < 1:
+        raise ValueError("A table's current version must be kept")
     report = RefreshReport()
 
     def load() -> None:
-        report.loads = load_folder(warehouse, folder, file_names)
+        report.loads = load_folder(warehouse, folder, file_names, run_date=run_date)
         if failure := first_failure(report.loads):
             raise RefusedFile(failure.reason)
 
     def stage() -> None:
-        raw = warehouse.raw.snapshot()
-        rebuild_staging({name: raw.read(name) for name in RAW}, warehouse.staging, cancelled)
+        stage_raw_layer(warehouse, cancelled, run_date)
 
     def build_marts() -> None:
-        rebuild_marts(warehouse, run_date)
+        rebuild_marts(warehouse, run_date, log_changes)
 
     steps = {"init": warehouse.initialise, "load": load, "staging": stage, "marts": build_marts}
     for name, step in steps.items():
@@ -72,6 +76,7 @@ def refresh(
             break
     if keep_versions is not None:
         report.folders_to_delete = warehouse.free(keep_versions)
+    report.replaced_folders = warehouse.replaced_folders()
     return report
 
 

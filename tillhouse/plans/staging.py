@@ -1,5 +1,6 @@
 """From the raw layer to staging: the columns that the marts need, typed and without duplicates."""
 
+import datetime
 from collections.abc import Mapping, Sequence
 from functools import partial
 
@@ -10,8 +11,13 @@ from pyspark.sql import functions as F
 
 from tillhouse.errors import UnreadableTime
 from tillhouse.functions.times import UNREADABLE_TIME_MESSAGE, parse_time, try_parse_time
+from tillhouse.operators.skew import Census
+from tillhouse.plans.lineage import record_origin
 from tillhouse.schemas import STAGING
-from tillhouse.sources.layer import Layer
+from tillhouse.session import side_by_side
+from tillhouse.sources.buckets import Buckets
+from tillhouse.sources.layer import Layer, Transaction
+from tillhouse.sources.warehouse import Warehouse
 
 CANCELLED_STATUSES = ("canceled",)
 
@@ -54,13 +60,48 @@ def rebuild_staging(
 
     Orders with a status in ``cancelled`` are left out; the marts are the same either way.
     """
-    steps = {"customers": stage_customers, "orders": partial(stage_orders, strict=strict), "payments": stage_payments}
-    staged = {name: steps[name](rows) for name, rows in raw.items()}
-    if cancelled and "orders" in staged:
-        staged["orders"] = drop_cancelled(staged["orders"], cancelled)
+    with staging.transaction() as changes:
+        _stage(changes, raw, cancelled, strict, {}, None)
+
+
+def stage_raw_layer(warehouse: Warehouse, cancelled: Sequence[str] = (), run_date: datetime.date | None = None) -> None:
+    """:func:`rebuild_staging` from the warehouse's own raw layer.
+
+    Accounts and orders stay in the buckets that they were loaded into, and lose their duplicates there. Payments
+    are dealt into the orders' buckets, so the revenue mart joins the two without a shuffle.
+    """
+    stored = warehouse.raw.snapshot()
+    raw = {name: stored.read_bucketed(name) for name in STAGING}
+    buckets = {name: stored.tables["orders" if name == "payments" else name].buckets for name in STAGING}
+    with warehouse.staging.transaction() as changes:
+        _stage(changes, raw, cancelled, True, buckets, stored.tables["orders"].stored_rows)
+        for name in STAGING:
+            record_origin(changes, name, run_date, [stored.tables[name]])
+
+
+def _stage(
+    changes: Transaction,
+    raw: Mapping[str, DataFrame],
+    cancelled: Sequence[str],
+    strict: bool,
+    buckets: Mapping[str, Buckets | None],
+    raw_orders: int | None,
+) -> None:
+    def customers(rows: DataFrame, into: Buckets | None) -> None:
+        changes.replace("customers", stage_customers(rows), buckets=into)
+
+    def orders(rows: DataFrame, into: Buckets | None) -> None:
+        staged = drop_cancelled(stage_orders(rows, strict), cancelled)
+        census = Census(staged, ["customer_id"], ["order_id"], rows.count() if raw_orders is None else raw_orders)
+        changes.replace("orders", census.watched, buckets=into)
+        changes.annotate("orders", account_counts=census.counts)
+
+    def payments(rows: DataFrame, into: Buckets | None) -> None:
+        changes.replace("payments", into.deal(stage_payments(rows)) if into else stage_payments(rows), buckets=into)
+
+    steps = {"customers": customers, "orders": orders, "payments": payments}
     try:
-        with staging.transaction() as changes:
-            changes.replace_all(staged)
+        side_by_side(*(partial(steps[name], rows, buckets.get(name)) for name, rows in raw.items()))
     except (PySparkException, Py4JJavaError) as error:
         _, found, rest = str(error).partition(UNREADABLE_TIME_MESSAGE)
         if not found:

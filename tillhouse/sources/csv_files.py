@@ -22,8 +22,9 @@ from pyspark.sql import functions as F
 from tillhouse.errors import RefusedFile
 from tillhouse.functions import csv
 from tillhouse.schemas import Dataset
+from tillhouse.sources.buckets import Buckets
 from tillhouse.sources.frames import small_frame
-from tillhouse.sources.records import judge_headers, judge_records
+from tillhouse.sources.records import apply_rules, judge_headers
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.storage import Location
 
@@ -40,6 +41,7 @@ MAX_TASK_BYTES = 128 << 20
 # The table of numbered lines can be split after about this many bytes.
 LINE_GROUP_BYTES = 4 << 20
 
+_USUAL_COMPRESSION = 3
 _SHOWN_CHARACTERS = 120
 # Lines find the record that they belong to through runs of this many ids.
 _RUN_LINES = 64
@@ -47,7 +49,7 @@ _RUN_LINES = 64
 
 @dataclass(frozen=True)
 class CsvFile:
-    """A delivered file with a good header."""
+    """A delivered file with a good header. If its dataset has a key, its records come dealt into ``buckets``."""
 
     spark: SparkSession
     path: str
@@ -57,6 +59,7 @@ class CsvFile:
     head: bytes
     splits_at_crlf: bool
     needs_spreading: bool
+    buckets: Buckets | None
 
     @classmethod
     def open(cls, spark: SparkSession, path: str, dataset: Dataset) -> "CsvFile":
@@ -76,7 +79,9 @@ class CsvFile:
         needs_spreading = any(file.size() > share for file in compressed)
         # The size of a compressed file would not reveal a stretch that was passed over.
         splits_at_crlf = _only_records_end_in_crlf(head) and not compressed
-        return cls(spark, path, dataset, header, len(files), head, splits_at_crlf, needs_spreading)
+        text_bytes = size * (_USUAL_COMPRESSION if compressed else 1)
+        buckets = Buckets.for_size(spark, dataset.key, text_bytes) if dataset.key else None
+        return cls(spark, path, dataset, header, len(files), head, splits_at_crlf, needs_spreading, buckets)
 
     @property
     def seems_plain(self) -> bool:
@@ -86,23 +91,30 @@ class CsvFile:
         return self.splits_at_crlf or not any(line.count(b'"') % 2 for line in self.head.splitlines()[:-1])
 
     def plain_records(self, seen: Observation) -> DataFrame:
-        """The records in one pass, as :func:`judge_records` describes them, taking each line for one.
+        """Each record's columns, ``fault`` and ``bad_column`` in one pass, taking each line for a record.
 
         Once they have been read, :meth:`was_plain` tells from ``seen`` whether that was right.
         """
         line = F.col("value")
         is_header = line == self.header.header
         text = _crlf_text(self.spark, self.path) if self.splits_at_crlf else _text(self.spark, self.path)
-        lines = text.select(line, F.col("_metadata.file_path").alias("part"), F.col("_metadata.file_size"))
         may_end_inside = (line.contains("\n") | line.contains("\r")) & ~csv.is_well_quoted(line)
-        lines = lines.observe(
+        facts = {
+            "is_record": ~is_header & ~csv.is_blank(line),
+            "is_doubtful": csv.has_odd_quotes(line) | may_end_inside,
+            "headed_part": F.when(is_header, F.col("_metadata.file_path")),
+            "bytes_left": F.when(is_header, F.col("_metadata.file_size")).otherwise(0) - F.octet_length(line) - 2,
+        }
+        lines = text.select(line.alias("record_text"), *(fact.alias(name) for name, fact in facts.items()))
+        # The lines are counted after any shuffle. Before it, a task that ran again would be counted again.
+        lines = self._judged(lines).observe(
             seen,
-            F.count_if(csv.has_odd_quotes(line) | may_end_inside).alias("doubtful"),
-            F.count_if(is_header).alias("headers"),
-            F.size(F.collect_set(F.when(is_header, F.col("part")))).alias("headed_parts"),
-            F.sum(F.when(is_header, F.col("file_size")).otherwise(0) - F.octet_length(line) - 2).alias("unread"),
+            F.count_if("is_doubtful").alias("doubtful"),
+            F.count("headed_part").alias("headers"),
+            F.size(F.collect_set("headed_part")).alias("headed_parts"),
+            F.sum("bytes_left").alias("unread"),
         )
-        return self._judged(lines.where(~is_header).select(line.alias("record_text")))
+        return lines.where("is_record").drop(*facts)
 
     def was_plain(self, seen: Observation) -> bool:
         """Whether each line was one record, none was passed over, and the header's text occurred once in every part."""
@@ -136,7 +148,7 @@ class CsvFile:
         if seen.get["edges"]:
             spanned = lines.join(spans.where("opening > 0"), inside).withColumn("number", F.expr("id + shift"))
             records = records.union(self._joined(spanned))
-        return self._judged(records)
+        return self._judged(records.where(~csv.is_blank(F.col("record_text"))))
 
     def _numbered_lines(self) -> DataFrame:
         """Every line with its ``ending``, CR or LF, and an ``id`` that rises by one within a block of a part.
@@ -178,9 +190,11 @@ class CsvFile:
         return joined.select("record_text")
 
     def _judged(self, records: DataFrame) -> DataFrame:
+        kept = records.drop("record_text").columns
         layout = {"dataset": self.dataset.name, "width": self.header.width, "positions": self.header.positions}
         records = records.withColumns({name: F.lit(value) for name, value in layout.items()})
-        return judge_records(records, [self.dataset])
+        rows = apply_rules(records, [self.dataset]).select(f"{self.dataset.name}.*", "fault", "bad_column", *kept)
+        return self.buckets.deal(rows) if self.buckets else rows
 
 
 def _spans(blocks: DataFrame) -> DataFrame:

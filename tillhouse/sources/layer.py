@@ -42,7 +42,7 @@ class Transaction(Snapshot):
     _written: list[Location] = field(default_factory=list)
 
     def __post_init__(self) -> None:
-        self._before = dict(self.tables)
+        self.tables_before = dict(self.tables)
 
     def create(self, name: str, schema: StructType, cluster_by: str | None = None) -> None:
         """Add an empty table, unless there is one of that name."""
@@ -107,8 +107,8 @@ class Transaction(Snapshot):
         for folder in self._written:
             if folder.path.startswith(f"{(self.location / name).path}/"):
                 folder.remove()
-        if name in self._before:
-            self.tables[name] = self._before[name]
+        if name in self.tables_before:
+            self.tables[name] = self.tables_before[name]
         else:
             self.tables.pop(name, None)
 

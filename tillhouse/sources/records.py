@@ -47,7 +47,11 @@ def judge_records(records: DataFrame, datasets: Sequence[Dataset] = DATASETS) ->
     - ``bad_column``: the first column with a bad value
     - ``fault``: ``malformed``, ``bad_value``, ``null_key`` or null
     """
-    records = records.where(~csv.is_blank(F.col("record_text")))
+    return apply_rules(records.where(~csv.is_blank(F.col("record_text"))), datasets)
+
+
+def apply_rules(records: DataFrame, datasets: Sequence[Dataset]) -> DataFrame:
+    """:func:`judge_records` for a caller that drops the blank records itself."""
     for step in _record_steps(tuple(datasets)):
         records = records.withColumns(step)
     return records.drop("width", "positions", *(name for name in records.columns if name.startswith("_")))
