@@ -203,7 +203,7 @@ def test_a_large_compressed_file_is_inflated_once_and_parsed_by_many_tasks(spark
     assert not file.seems_plain
     records = file.records()
     path.write_bytes(b"spoilt, so that a second look at the file would show")
-    parsed = rows_of(records.selectExpr("spark_partition_id()", "customers.customer_id", "customers.customer_city"))
+    parsed = rows_of(records.selectExpr("spark_partition_id()", "customer_id", "customer_city"))
     assert Counter(row[1:] for row in parsed) == Counter(cities.items())
     assert max(Counter(row[0] for row in parsed).values()) < len(cities) / 5
 

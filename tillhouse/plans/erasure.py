@@ -40,18 +40,18 @@ def erase(warehouse: Warehouse, persons: DataFrame) -> Erasure:
     """Erase the persons in the column ``customer_unique_id``, and free all replaced versions.
 
     This covers every layer in the warehouse's folder, so stop their jobs first. A layer that stores accounts goes
-    by its own. The others go by those of all layers, and are erased first, while these are still there. Each layer
-    changes as one unit, so running this again finishes a stopped erasure.
+    by its own. One that only names accounts goes by those of all layers, and is erased first, while they are still
+    there. Each layer changes as one unit, so running this again finishes a stopped erasure.
     """
     persons = persons.select(PERSON).dropna().distinct()
     layers, unsearched = warehouse.contents()
     before = {name: layer.snapshot() for name, layer in layers.items()}
     report = {name: [] for name in layers}
-    for name in sorted(layers, key=lambda name: bool(_account_tables(before[name]))):
+    borrowers = [name for name, stored in before.items() if _names_accounts(stored) and not _account_tables(stored)]
+    for name in dict.fromkeys([*borrowers, *layers]):
         with layers[name].transaction() as changes:
-            accounts = _accounts_of(persons, [before[name]] if _account_tables(changes) else before.values())
-            if any(_ACCOUNT in table.schema.names for table in changes.tables.values()):
-                accounts = materialize(accounts)
+            holders = before.values() if name in borrowers else [before[name]]
+            accounts = materialize(_accounts_of(persons, holders)) if _names_accounts(changes) else None
             for table in list(changes.tables):
                 report[name].append((f"{name}.{table}", *_erase_from(changes, table, persons, accounts)))
         unsearched += _unsearchable(before[name])
@@ -62,6 +62,10 @@ def erase(warehouse: Warehouse, persons: DataFrame) -> Erasure:
     return Erasure([row for rows in report.values() for row in rows], leftovers, unsearched)
 
 
+def _names_accounts(stored: Snapshot) -> bool:
+    return any(_ACCOUNT in table.schema.names for table in stored.tables.values())
+
+
 def _account_tables(stored: Snapshot) -> list[str]:
     return [name for name, table in stored.tables.items() if {_ACCOUNT, PERSON} <= set(table.schema.names)]
 
@@ -73,7 +77,7 @@ def _accounts_of(persons: DataFrame, layers: Iterable[Snapshot]) -> DataFrame:
     return theirs.select(_ACCOUNT, F.lit(True).alias("_erased")).distinct()
 
 
-def _erase_from(changes: Transaction, name: str, persons: DataFrame, accounts: DataFrame) -> tuple[int, int, int]:
+def _erase_from(changes: Transaction, name: str, persons: DataFrame, accounts: DataFrame | None) -> tuple[int, ...]:
     """Delete the persons' rows, or take their accounts off rows that name no person. Gives the counts to report."""
     rows, stored, deleted, changed = changes.read(name), changes.row_count(name), 0, 0
     if PERSON in rows.columns:
