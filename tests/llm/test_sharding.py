@@ -2,13 +2,16 @@ import random
 import zlib
 from collections import Counter, defaultdict
 from functools import cache
-from itertools import accumulate
+from itertools import accumulate, pairwise
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tests.llm.corpus import CLASHING, documents, numbered, odd_rows, stored_texts, with_clashing_columns
 from tests.support import bag, rows_of
 from tillhouse.llm import queries, sharding
+from tillhouse.llm.sharding import Stretch
 
 
 def best_capacity(sizes: list[int], shards: int) -> int:
@@ -45,6 +48,28 @@ def test_the_largest_shard_is_as_small_as_any_cuts_allow(spark, monkeypatch, sha
     assert [doc_id for (doc_id,) in rows_of(plan.orderBy("shard", "slot").select("doc_id"))] == ids
 
 
+@settings(max_examples=500, deadline=None, database=None)
+@given(st.lists(st.integers(1, 9) | st.integers(1, 400), min_size=1, max_size=30), st.integers(1, 9))
+def test_the_search_reaches_the_optimum_with_groups_of_any_size(sizes, shards):
+    def stretch(low: int, high: int) -> Stretch:
+        return Stretch(low, high, sum(sizes[low : high + 1]))
+
+    def halve(stretches: set[Stretch]) -> list[Stretch]:
+        middles = ((low, (low + high) // 2, high) for low, high, _ in stretches)
+        return [half for low, middle, high in middles for half in (stretch(low, middle), stretch(middle + 1, high))]
+
+    cuts = sharding._cuts(halve, [stretch(0, len(sizes) - 1)], shards)
+    assert cuts == sorted(set(cuts) - {0}) and len(cuts) < shards
+    assert max(sum(sizes[a:b]) for a, b in pairwise([0, *cuts, len(sizes)])) == best_capacity(sizes, shards)
+
+
+def test_large_groups_keep_their_place_in_the_order(spark):
+    sizes = [20, 60, 80, 70, 70, 80, 60, 60, 10, 30, 80, 20]
+    plan = sharding.plan_shards(numbered(spark, [chr(65 + n) * (size - 1) for n, size in enumerate(sizes)]), 8)
+    assert max(loads(plan).values()) == best_capacity(sizes, 8) == 100
+    assert rows_of(plan.orderBy("shard", "slot").select("doc_id")) == [(n,) for n in range(len(sizes))]
+
+
 def test_a_group_of_a_third_of_all_rows_gets_a_shard_and_the_rest_is_even(strained_spark):
     texts = ["same text" if number % 3 == 0 else f"text {number:04}" for number in range(210)]
     plan = sharding.plan_shards(numbered(strained_spark, texts), 8)

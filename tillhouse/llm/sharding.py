@@ -8,19 +8,20 @@ The search does not see the groups one by one. It knows the bytes in a few stret
 bound the best capacity from both sides, and has Spark subdivide only the stretches in which a cut may
 fall, until the bounds meet. What it holds grows with the number of shards and not with the corpus.
 
-A group with more than a fair share of the bytes goes first, in a shard of its own, so that the others are
-spread over all remaining shards. With fewer groups than shards the last shards are empty. A row weighs its
-UTF-8 bytes plus one; null and empty texts are one group. Groups whose smallest ids tie stay together, and a
-group without any id is placed by its hash.
+A group that exceeds the capacity by itself is a shard of its own, in its place in the order. No cuts could make
+that shard smaller, and the search goes on to even out the others. With fewer groups than shards the last shards
+are empty. A row weighs its UTF-8 bytes plus one; null and empty texts are one group. Groups whose smallest ids
+tie stay together, and a group without any id is placed by its hash.
 """
 
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.documents import key_of, packed, stored_key, text_of, unpacked
@@ -33,12 +34,16 @@ _SPLIT_BITS = 10
 
 
 class Stretch(NamedTuple):
-    """The groups with places from ``low`` to ``high``. It cannot be divided if those are equal."""
+    """The groups with places from ``low`` to ``high``."""
 
     low: int
     high: int
     size: int
 
+    @property
+    def divisible(self) -> bool:
+        return self.low < self.high
+
 
 def plan_shards(docs: DataFrame, shards: int) -> DataFrame:
     """Per row: ``doc_id``, ``text_hash``, ``size``, ``text_crc32``, its ``shard`` and its ``slot`` there (from 0)."""
@@ -52,11 +57,8 @@ def plan_shards(docs: DataFrame, shards: int) -> DataFrame:
     groups = materialize(rows.groupBy(*same_text).agg(place, F.sum("size").alias("bytes")))
     atoms = materialize(groups.groupBy("place").agg(F.sum("bytes").alias("bytes")))
 
-    oversize = _oversize(atoms, shards)
-    cuts = _cuts(atoms.where(~F.col("place").isin(oversize)), shards - len(oversize))
-    alone, after = (F.lit(places).cast("array<long>") for places in (oversize, cuts))
-    contiguous = len(oversize) + F.size(F.filter(after, lambda cut: cut <= F.col("place")))
-    shard = F.coalesce(F.nullif(F.array_position(alone, F.col("place")), F.lit(0)) - 1, contiguous).cast("int")
+    cuts = F.lit(_cuts(partial(_subdivide, atoms), _measure(atoms, F.col("place") < 0), shards)).cast("array<long>")
+    shard = F.size(F.filter(cuts, lambda cut: cut <= F.col("place")))
     placed = salted_join(rows, groups.select(*same_text, "place", shard.alias("shard")), same_text)
     # The row number tells apart rows that agree in everything else.
     placed = materialize(placed.withColumn("tie", F.monotonically_increasing_id()))
@@ -77,44 +79,37 @@ def write_shards(docs: DataFrame, plan: DataFrame, path: str) -> None:
     in_order.write.parquet(path, partitionBy="shard")
 
 
-def _oversize(atoms: DataFrame, shards: int) -> list[int]:
-    """The places of the groups that fill a shard alone, largest first."""
-    remaining, places = atoms.agg(F.sum("bytes")).first()[0], []
-    for place, size in atoms.orderBy(F.desc("bytes"), "place").limit(shards - 1).collect():
-        if size * (shards - len(places)) < remaining:
-            break
-        places.append(place)
-        remaining -= size
-    return places
-
-
-def _cuts(atoms: DataFrame, shards: int) -> list[int]:
+def _cuts(subdivide: Callable[[set[Stretch]], list[Stretch]], stretches: list[Stretch], shards: int) -> list[int]:
     """The first place of every shard but the first."""
-    stretches = _measure(atoms.withColumn("stretch", F.col("place") < 0))
     while True:
-        ends = list(accumulate(stretch.size for stretch in stretches))
-        divisible = [stretch.low < stretch.high for stretch in stretches]
         # Cutting anywhere inside a divisible stretch is too hopeful, and never cutting there too careful.
-        lower, hoped = _least_capacity(ends, divisible, shards)
-        upper, stops = _least_capacity(ends, [False] * len(ends), shards)
-        if lower == upper:
+        lower, hoped = _least_capacity(stretches, shards, cut_inside=True)
+        upper, stops = _least_capacity(stretches, shards, cut_inside=False)
+        # A stretch of a shard's size may hide a single group that would need only one shard.
+        large = {stretch for stretch in stretches if stretch.divisible and stretch.size >= lower}
+        if lower == upper and not large:
             return [stretches[stop].low for stop in stops]
         near = {stop + step for stop in hoped for step in (-1, 0, 1)} | set(stops)
-        doubtful = {stretches[number] for number in near if 0 <= number < len(ends) and divisible[number]}
-        stretches = sorted({*stretches, *_subdivide(atoms, doubtful)} - doubtful)
+        doubtful = large | {stretch for number, stretch in enumerate(stretches) if number in near and stretch.divisible}
+        stretches = sorted({*stretches, *subdivide(doubtful)} - doubtful)
 
 
-def _least_capacity(ends: Sequence[int], divisible: Sequence[bool], shards: int) -> tuple[int, list[int]]:
+def _least_capacity(stretches: Sequence[Stretch], shards: int, cut_inside: bool) -> tuple[int, list[int]]:
     """The least capacity that suffices, and the stretches at which the shards then stop."""
+    starts = list(accumulate((stretch.size for stretch in stretches), initial=0))
 
     def fill(capacity: int) -> list[int]:
         stops, filled = [], 0
-        while len(stops) < shards and (stop := bisect_right(ends, filled + capacity)) < len(ends):
+        while len(stops) < shards and (stop := bisect_right(starts, filled + capacity) - 1) < len(stretches):
+            is_divisible = stretches[stop].divisible
+            stop += not is_divisible and starts[stop] == filled
+            if stop == len(stretches):
+                break
             stops.append(stop)
-            filled = filled + capacity if divisible[stop] else ends[stop - 1] if stop else 0
+            filled = filled + capacity if is_divisible and cut_inside else starts[stop]
         return stops
 
-    capacity = bisect_left(range(max(ends, default=0) + 1), True, key=lambda tried: len(fill(tried)) < shards)
+    capacity = bisect_left(range(starts[-1] + 1), True, key=lambda tried: len(fill(tried)) < shards)
     return capacity, fill(capacity)
 
 
@@ -129,9 +124,9 @@ def _subdivide(atoms: DataFrame, stretches: set[Stretch]) -> list[Stretch]:
         parts.append(
             F.when(F.shiftright("place", free_bits).isin(wanted), F.shiftleft(F.shiftright("place", shift), shift))
         )
-    return _measure(atoms.withColumn("stretch", F.coalesce(*parts)).where("stretch IS NOT NULL"))
+    return _measure(atoms, F.coalesce(*parts))
 
 
-def _measure(atoms: DataFrame) -> list[Stretch]:
-    rows = atoms.groupBy("stretch").agg(F.min("place"), F.max("place"), F.sum("bytes")).collect()
+def _measure(atoms: DataFrame, stretch: Column) -> list[Stretch]:
+    rows = atoms.where(stretch.isNotNull()).groupBy(stretch).agg(F.min("place"), F.max("place"), F.sum("bytes")).collect()
     return sorted(Stretch(*row[1:]) for row in rows)
