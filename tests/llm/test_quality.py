@@ -18,7 +18,7 @@ from tests.llm.corpus import (
 )
 from tests.support import bag, rows_of
 from tillhouse.llm import quality, queries
-from tillhouse.llm.quality import RULES, Rule, Step
+from tillhouse.llm.quality import RULES, Cost, Rule, Step
 from tillhouse.llm.text_measures import Texts
 
 BASIC = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -54,7 +54,6 @@ def test_each_rule_rejects_its_own_kind_of_junk(spark):
         "symbols": good.replace(" ", " | "),
         "digits": " ".join(str(1000 + 7 * number) for number in range(80)),
         "capitals": good.upper(),
-        "abuse": f"{good} you stupid Idiot",
     }
     verdicts = dict(rows_of(quality.judge(numbered(spark, texts.values()), AS_LISTED)))
     assert [verdicts[number] for number in range(len(texts))] == list(texts)
@@ -63,11 +62,20 @@ def test_each_rule_rejects_its_own_kind_of_junk(spark):
 def test_rules_are_ordered_by_what_they_add_per_cost():
     cheap, twin, slow, idle = rules = [Rule(name, None) for name in ("cheap", "twin", "slow", "idle")]
     outcomes = {(True, True, False, False): 50, (False, False, True, False): 30, (False, False, False, False): 20}
-    steps = quality.order_rules(rules, [1.0, 1.1, 10.0, 0.9], outcomes)
+    steps = quality.order_rules(rules, [Cost(own, {}) for own in (1.0, 1.1, 10.0, 0.9)], outcomes)
     # The twin rejects nothing that the cheap rule leaves, so it comes last although it is selective.
     assert [(step.rule, step.rejection) for step in steps] == [(cheap, 0.5), (slow, 0.6), (idle, 0.0), (twin, 0.0)]
 
 
+def test_a_measure_is_paid_for_only_by_the_first_rule_that_needs_it():
+    first, other, sharing = rules = [Rule(name, None) for name in ("first", "other", "sharing")]
+    costs = [Cost(0.5, {"dear": 10}), Cost(5, {}), Cost(0.5, {"dear": 10})]
+    outcomes = {(True, False, False): 70, (False, True, False): 20, (False, False, True): 10}
+    steps = quality.order_rules(rules, costs, outcomes)
+    assert [(step.rule, step.seconds) for step in steps] == [(first, 10.5), (sharing, 0.5), (other, 5)]
+    assert quality.order_rules(rules, costs, outcomes, known=["dear"])[0].seconds == 0.5
+
+
 def test_a_later_rule_never_sees_a_rejected_document(spark):
     def only_long_texts(texts: Texts) -> np.ndarray:
         assert (texts["n_words"] >= 50).all()

@@ -18,21 +18,20 @@ from tillhouse.llm.documents import text_of
 from tillhouse.sources.scratch import materialize, temporary_tables
 
 _WORD = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
-_LONGEST_WORD = 40
 
 
 def learn_abuse_words(
     docs: DataFrame,
     labels: DataFrame,
     max_labels: int = 10_000,
-    max_words: int = 10_000,
     min_lift: float = 10.0,
     significance: float = 0.05,
 ) -> list[str]:
-    """At most ``max_words`` words, surest first, from ``labels`` with ``doc_id`` and ``toxic`` (0 or 1).
+    """All words that mark abuse, surest first, from ``labels`` with ``doc_id`` and ``toxic`` (0 or 1).
 
-    Only the documents of ``max_labels`` ids are used, chosen by hash. A word must be ``min_lift`` times as
-    frequent in the toxic ones. ``significance`` bounds the chance that any word unrelated to the label is given.
+    Only the documents of ``max_labels`` ids are used, chosen by hash, which also bounds the result. A word must be
+    ``min_lift`` times as frequent in the toxic ones. ``significance`` bounds the chance that any word unrelated to
+    the label is given.
     """
     known = labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("boolean")).dropna()
     known = known.groupBy("doc_id").agg(F.bool_or("toxic").alias("toxic"))
@@ -47,7 +46,7 @@ def learn_abuse_words(
         surprise = _surprise(toxic / (toxic + harmless))
         frequent = F.col("toxic") / toxic >= min_lift * F.col("harmless") / harmless
         chosen = counts.where(frequent & (surprise >= math.log(max(counts.count(), 1) / significance)))
-        return [row.word for row in chosen.orderBy(surprise.desc(), "word").limit(max_words).collect()]
+        return [row.word for row in chosen.orderBy(surprise.desc(), "word").collect()]
 
 
 def _count_documents(texts: DataFrame) -> DataFrame:
@@ -56,7 +55,7 @@ def _count_documents(texts: DataFrame) -> DataFrame:
     # Before a plain explode, Spark would split every text a second time to see whether it has words.
     uses = texts.where("toxic").selectExpr("*", "posexplode_outer(words) AS (place, word)")
     around = F.expr("min(xxhash64(get(words, place - 1), get(words, place + 1))) AS around")
-    uses = uses.where(F.length("word") <= _LONGEST_WORD).groupBy("doc_id", "word").agg(around)
+    uses = uses.where("word IS NOT NULL").groupBy("doc_id", "word").agg(around)
     toxic = uses.groupBy("word").agg(F.count_distinct("around").alias("toxic"))
     others = texts.where("NOT toxic").select(F.explode_outer(F.array_distinct("words")).alias("word"))
     return toxic.join(others.groupBy("word").agg(F.count("*").alias("harmless")), "word", "left").fillna(0)

@@ -2,18 +2,20 @@
 
 A document goes if any rule rejects it, so the order of the rules changes only the work: a rule sees
 just the documents that all earlier ones let pass. Each rule is timed on a sample, and the one that
-rejects the most of the remaining sample per second comes next. The verdicts never depend on the sample.
+rejects the most of the remaining sample per added second comes next. Rules share their measures, so one that
+is known by then adds nothing. The verdicts never depend on the sample.
 
-The fixed rules know junk by its counts, and abuse by common English insults. Where labelled documents exist, one
-more rule looks for the words of abuse that were learned from them.
+The fixed rules know junk by its counts. Where labelled documents exist, one more rule looks for the words of
+abuse that were learned from them.
 
 A null or empty text has no words and is too short. Every row is judged by itself, so repeated rows
 share a verdict, and nothing is shuffled but the sample.
 """
 
 import time
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +25,7 @@ from pyspark.sql import functions as F
 from tillhouse.llm.abuse_words import learn_abuse_words
 from tillhouse.llm.batches import chunks
 from tillhouse.llm.documents import key_of, text_of
-from tillhouse.llm.text_measures import Texts
+from tillhouse.llm.text_measures import MEASURES, Texts
 from tillhouse.llm.workers import ship_library
 
 MIN_WORDS = 50
@@ -53,7 +55,6 @@ RULES = (
     Rule("symbols", lambda t: 10 * t["n_symbols"] > t["n_words"]),
     Rule("digits", lambda t: 2 * t["n_digits"] > t["word_chars"]),
     Rule("capitals", lambda t: 2 * t["n_capitals"] > t["word_chars"]),
-    Rule("abuse", lambda t: _is_abusive(t["n_insults"], t)),
 )
 
 
@@ -67,24 +68,43 @@ def rules_for(docs: DataFrame, labels: DataFrame | None) -> tuple[Rule, ...]:
 
 @dataclass(frozen=True)
 class Step:
-    """A rule, its seconds per document, and the share that it rejects of the sample that reaches it."""
+    """A rule, the seconds that it adds per document, and the share that it rejects of the sample that reaches it."""
 
     rule: Rule
     seconds: float
     rejection: float
 
 
-def plan_cascade(docs: DataFrame, rules: Sequence[Rule] = RULES, sample_rows: int = 2_000) -> list[Step]:
-    """Order the rules by rejection per cost, as measured on about ``sample_rows`` documents."""
+@dataclass(frozen=True)
+class Cost:
+    """A rule's seconds per document: its ``own``, and those of each of the ``measures`` that it needs."""
+
+    own: float
+    measures: Mapping[str, float]
+
+    def added_to(self, known: Collection[str]) -> float:
+        return self.own + sum(seconds for measure, seconds in self.measures.items() if measure not in known)
+
+
+def plan_cascade(
+    docs: DataFrame, rules: Sequence[Rule] = RULES, sample_rows: int = 2_000, known: Collection[str] = ()
+) -> list[Step]:
+    """Order the rules by rejection per added cost, as measured on about ``sample_rows`` documents.
+
+    ``known`` names the measures that the caller has worked out for every document anyway.
+    """
+    needs = list(map(_measures_of, rules))
+    measures = [measure for measure in MEASURES if any(measure in needed for needed in needs)]
 
     def try_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for strings in (batch["text"][part] for batch in batches for part in chunks(batch["text"])):
-            verdicts, seconds = [], []
-            for rule in rules:
+            texts, results, seconds = Texts(strings), [], []
+            for work in (*map(itemgetter, measures), *(rule.rejects for rule in rules)):
                 began = time.perf_counter()
-                verdicts.append(rule.rejects(Texts(strings)))
+                results.append(work(texts))
                 seconds.append((time.perf_counter() - began) / len(strings))
-            yield pa.record_batch({"rejected": np.transpose(verdicts).tolist(), "seconds": [seconds] * len(strings)})
+            verdicts = np.transpose(results[len(measures) :]).tolist()
+            yield pa.record_batch({"rejected": verdicts, "seconds": [seconds] * len(strings)})
 
     if not rules:
         return []
@@ -94,24 +114,31 @@ def plan_cascade(docs: DataFrame, rules: Sequence[Rule] = RULES, sample_rows: in
     sample = docs.where(F.pmod(F.xxhash64(key_of()), F.lit(stride)) == 0).select(text_of().alias("text"))
     sample = sample.limit(2 * sample_rows).repartition(_SAMPLE_TASKS)
     trials = sample.mapInArrow(try_all, "rejected array<boolean>, seconds array<double>")
-    spent = F.array(*(F.sum(F.col("seconds")[number]) for number in range(len(rules))))
+    timed = range(len(measures) + len(rules))
+    spent = F.array(*(F.sum(F.col("seconds")[number]) for number in timed))
     outcomes = trials.groupBy("rejected").agg(F.count("*").alias("rows"), spent.alias("seconds")).collect()
     sampled = max(sum(outcome.rows for outcome in outcomes), 1)
-    seconds = [sum(outcome.seconds[number] for outcome in outcomes) / sampled for number in range(len(rules))]
-    return order_rules(rules, seconds, {tuple(outcome.rejected): outcome.rows for outcome in outcomes})
+    seconds = [sum(outcome.seconds[number] for outcome in outcomes) / sampled for number in timed]
+    costs = [
+        Cost(own, {measure: seconds[measures.index(measure)] for measure in needed})
+        for own, needed in zip(seconds[len(measures) :], needs, strict=True)
+    ]
+    return order_rules(rules, costs, {tuple(outcome.rejected): outcome.rows for outcome in outcomes}, known)
 
 
 def order_rules(
-    rules: Sequence[Rule], seconds: Sequence[float], outcomes: Mapping[tuple[bool, ...], int]
+    rules: Sequence[Rule], costs: Sequence[Cost], outcomes: Mapping[tuple[bool, ...], int], known: Collection[str] = ()
 ) -> list[Step]:
     """The greedy order. ``outcomes`` counts sampled documents by which rules reject them. Ties keep the given order."""
     steps, waiting = [], list(range(len(rules)))
     while waiting:
         caught = {number: sum(rows for verdicts, rows in outcomes.items() if verdicts[number]) for number in waiting}
+        seconds = {number: costs[number].added_to(known) for number in waiting}
         # Half a rejection is credited to all, so that rules which the sample never needs are ordered by cost.
         best = max(waiting, key=lambda number: (caught[number] + 0.5) / max(seconds[number], 1e-12))
         steps.append(Step(rules[best], seconds[best], caught[best] / max(sum(outcomes.values()), 1)))
         outcomes = {verdicts: rows for verdicts, rows in outcomes.items() if not verdicts[best]}
+        known = {*known, *costs[best].measures}
         waiting.remove(best)
     return steps
 
@@ -128,6 +155,12 @@ def keep_good(docs: DataFrame, cascade: Sequence[Step]) -> DataFrame:
     return docs.where(_verdict(cascade, ())["rejected_by"].isNull())
 
 
+def _measures_of(rule: Rule) -> list[str]:
+    texts = Texts(pa.array(["Any text will do."]))
+    rule.rejects(texts)
+    return texts.measured
+
+
 def _verdict(cascade: Sequence[Step], measures: Sequence[str]) -> Column:
     names = pa.array([step.rule.name for step in cascade], pa.string())
 

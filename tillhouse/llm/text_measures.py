@@ -11,12 +11,6 @@ import pyarrow.compute as pc
 
 from tillhouse.llm.batches import Runs, byte_class, count_between, dense_codes, in_class, utf8
 
-# Common English terms of abuse.
-INSULTS = (
-    "asshole bastard bitch clown cretin degenerate dickhead disgusting dumbass freak fuck fucking idiot imbecile "
-    "jackass jerk loser lowlife moron pathetic scum scumbag shithead slut stupid trash vermin whore worthless"
-).split()
-
 _WORD_BYTES = byte_class(rb"[^\x20\x09-\x0D]")
 _LETTER_BYTES = byte_class(rb"[A-Za-z\x80-\xFF]")
 # The bytes 80 to BF continue a character that has been counted already.
@@ -36,6 +30,11 @@ class Texts:
             self._known[measure] = MEASURES[measure](self).astype(np.int64)
         return self._known[measure]
 
+    @property
+    def measured(self) -> list[str]:
+        """The measures that have been asked for."""
+        return list(self._known)
+
     def only(self, wanted: np.ndarray) -> "Texts":
         """Some of the texts, with what is known about them."""
         known = {measure: values[wanted] for measure, values in self._known.items()}
@@ -94,11 +93,6 @@ def _repeated_words(texts: Texts) -> np.ndarray:
     return count_between(covered, words.offsets)
 
 
-def _insults(texts: Texts) -> np.ndarray:
-    pattern = rf"\b(?:{'|'.join(INSULTS)})s?\b"
-    return pc.count_substring_regex(texts.strings, pattern, ignore_case=True).fill_null(0).to_numpy()
-
-
 MEASURES: dict[str, Callable[[Texts], np.ndarray]] = {
     "n_words": _words,
     # Code points in words.
@@ -111,5 +105,4 @@ MEASURES: dict[str, Callable[[Texts], np.ndarray]] = {
     "n_dup_lines": _duplicate_lines,
     # Words in a three-word window that the text has twice or more.
     "n_repeat_words": _repeated_words,
-    "n_insults": _insults,
 }
