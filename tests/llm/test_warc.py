@@ -1,16 +1,26 @@
 """The crawl records in here, sound and damaged, are made up for the tests."""
 
+import base64
+import email
 import gzip
+import hashlib
+import io
 import json
 import time
+import zlib
+from collections import Counter
+from pathlib import Path
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tests.llm.corpus import documents, prose, with_clashing_columns
 from tests.support import bag
-from tillhouse.llm import warc
-from tillhouse.llm.html_text import read_page
-from tillhouse.llm.warc_records import RECORD_END, Message, digest, parse_record, split_archive
+from tillhouse.llm import queries, warc
+from tillhouse.llm.html_text import PageReader
+from tillhouse.llm.warc_archives import split_archive
+from tillhouse.llm.warc_records import RECORD_END, Message, Unreadable, digest, parse_record
 
 PAGE = (
     b"<title>A &amp; B</title><script>'</p>'</script>"
@@ -38,6 +48,28 @@ def derived_from(spark, records) -> dict[tuple[str, str], dict]:
     return {(row["kind"], row["refers_to"]): row for row in warc.describe(warc.derive(rows)).toArrow().to_pylist()}
 
 
+def records_of(archive: bytes) -> list[bytes]:
+    return [record for _, record in split_archive(io.BytesIO(archive))]
+
+
+def parsed_independently(folder: Path) -> list[tuple[email.message.Message, bytes]]:
+    """The headers and block of each record, by the standard library. Every gzip member must hold one whole record."""
+    records = []
+    for file in sorted(folder.glob("*/*.warc.gz")):
+        rest = file.read_bytes()
+        while rest:
+            inflater = zlib.decompressobj(31)
+            member, rest = inflater.decompress(rest), inflater.unused_data
+            assert inflater.eof
+            if member:
+                head, _, block = member.removeprefix(b"WARC/1.1\r\n").partition(b"\r\n\r\n")
+                headers, block = email.message_from_bytes(head), block.removesuffix(b"\r\n\r\n")
+                assert int(headers["Content-Length"]) == len(block) == len(member) - len(head) - 18
+                assert base64.b32decode(headers["WARC-Block-Digest"][5:]) == hashlib.sha1(block).digest()
+                records.append((headers, block))
+    return records
+
+
 def test_a_response_gives_linked_metadata_and_text(spark):
     derived = derived_from(spark, [response("a", PAGE), response("asked", PAGE, kind="request")])
     metadata, text = derived.pop(("metadata", "<urn:a>")), derived.pop(("conversion", "<urn:a>"))
@@ -93,11 +125,93 @@ def test_files_are_read_in_any_packing_and_written_without_loss(spark, tmp_path)
     assert set(bag(derived).values()) == {2}
     assert bag(warc.read_archives(spark, str(tmp_path / "out"))) == bag(derived.select("record"))
     assert derived.count() == 16
+    written = parsed_independently(tmp_path / "out")
+    assert Counter((headers["WARC-Type"], headers["WARC-Refers-To"]) for headers, _ in written) == {
+        (kind, f"<urn:page{n}>"): 2 for kind in ("metadata", "conversion") for n in range(4)
+    }
+
+
+def test_a_body_that_inflates_very_far_goes_on_in_continuation_records(spark, tmp_path):
+    words = "né &amp; " + "x" * 90 + " "
+    body = gzip.compress(f"<title>Big</title><p>{words * 440_000}<p>end".encode())
+    rows = documents(spark, [(response("big", body, ("Content-Encoding", "gzip")),)], "record binary")
+    warc.write_archives(warc.derive(rows, piece_bytes=18 << 20), str(tmp_path / "out"))
+    *segments, (_, metadata) = parsed_independently(tmp_path / "out")
+    text = b"".join(block for _, block in segments)
+    assert text == (words * 440_000).replace("&amp;", "&").rstrip().encode() + b"\nend"
+    names = "WARC-Type", "WARC-Segment-Number", "WARC-Segment-Origin-ID", "WARC-Segment-Total-Length"
+    assert [tuple(map(headers.get, names)) for headers, _ in segments] == [
+        ("conversion", "1", None, None),
+        ("continuation", "2", segments[0][0]["WARC-Record-ID"], None),
+        ("continuation", "3", segments[0][0]["WARC-Record-ID"], str(len(text))),
+    ]
+    assert json.loads(metadata)["title"] == "Big"
+
+
+@pytest.mark.parametrize("pack", [bytes, lambda record: gzip.compress(record, 0)], ids=["plain", "members"])
+def test_a_large_archive_is_read_in_ranges_and_an_archive_inside_a_record_stays_there(spark, tmp_path, pack):
+    inner = pack(response("inner", PAGE) + RECORD_END)
+    records = [response(f"page{n}", inner * (n % 7)) for n in range(100)]
+    (tmp_path / "a large 100%.warc").write_bytes(b"".join(pack(record + RECORD_END) for record in records))
+    read = warc.read_archives(spark, str(tmp_path), range_bytes=20_000)
+    assert bag(read) == Counter((record,) for record in records)
+    assert len(bag(read.selectExpr("spark_partition_id()"))) > 4
+
+
+@pytest.mark.parametrize("packing", ["plain", "members", "whole"])
+@pytest.mark.parametrize(
+    ("sound", "damaged"),
+    [(b"WARC/1.0", b"W?RC"), (b"Length", b"L?ngth"), (b"Length: ", b"Length: 7"), (b"Length: 1", b"Length: ")],
+)
+def test_a_damaged_header_costs_only_its_own_record(packing, sound, damaged):
+    records = [response(f"page{n}", PAGE) for n in range(100)]
+    stored = [record + RECORD_END for record in (records[0], records[1].replace(sound, damaged), *records[2:])]
+    members = {"plain": stored, "members": map(gzip.compress, stored), "whole": [gzip.compress(b"".join(stored))]}
+    first, broken, *others = records_of(b"".join(members[packing]))
+    assert [first, *others] == [records[0], *records[2:]]
+    with pytest.raises(Unreadable):
+        parse_record(broken)
+
+
+@pytest.mark.parametrize("number", [0, 1])
+@pytest.mark.parametrize("place", [0, 15, 100, -6])
+def test_a_damaged_gzip_member_costs_only_its_own_record(number, place):
+    records = [response(f"page{n}", PAGE) for n in range(100)]
+    members = [bytearray(gzip.compress(record + RECORD_END)) for record in records]
+    members[number][place] ^= 0xFF
+    found = records_of(b"".join(members))
+    with pytest.raises(Unreadable):
+        parse_record(found.pop(number))
+    assert found == records[:number] + records[number + 1 :]
+
+
+@pytest.mark.parametrize(
+    ("markup", "text"),
+    [
+        (f"a&#{'9' * 5_000};b&#{'0' * 5_000}65;", "a\N{REPLACEMENT CHARACTER}bA"),
+        ("<p>a</p><title-bar>x</title-bar><p>main text</p>", "a\nx\nmain text"),
+        ("<svg><title/></svg><script src='a.js' />main<title>not this</title> text", "main text"),
+    ],
+    ids=["long references", "custom element", "self-closing"],
+)
+def test_unusual_markup_hides_no_text(markup, text):
+    assert PageReader().read(markup) == text
+
+
+@settings(max_examples=500, deadline=None, database=None)
+@given(
+    st.lists(st.sampled_from([*"a <>/&;\n'", *"<p> <b> &amp; &nbsp; &#10; <!-- --> <title> </title> <a href='".split()])),
+    st.integers(1, 9),
+)
+def test_a_page_reads_the_same_in_any_pieces(parts, size):
+    markup, whole, cut = "".join(parts), PageReader(), PageReader()
+    texts = [cut.read(markup[start : start + size], False) for start in range(0, len(markup), size)]
+    assert "".join(texts) + cut.read("") == whole.read(markup)
+    assert (cut.title, cut.links) == (whole.title, whole.links)
 
 
-def test_no_records_give_no_files_and_no_rows(spark, tmp_path):
-    warc.write_archives(warc.derive(documents(spark, [], "record binary")), str(tmp_path / "out"))
-    assert warc.describe(warc.read_archives(spark, str(tmp_path / "out"))).count() == 0
+def test_no_records_give_no_files_and_no_rows(spark):
+    assert queries.stored_derivatives(documents(spark, [], "record binary")).count() == 0
 
 
 @pytest.mark.parametrize(
@@ -105,15 +219,16 @@ def test_no_records_give_no_files_and_no_rows(spark, tmp_path):
 )
 def test_a_damaged_file_ends_in_one_broken_record(cut):
     sound = response("a", PAGE)
-    *before, last = split_archive(cut(sound + RECORD_END + response("b", prose(9_000, 1).encode()) + RECORD_END))
+    *before, last = records_of(cut(sound + RECORD_END + response("b", prose(9_000, 1).encode()) + RECORD_END))
     assert before[0] == sound
     with pytest.raises(ValueError):
         parse_record(last)
 
 
-@pytest.mark.parametrize("fragment", ["<", "<a ", "<a b='", "<!--", "<script>", "<title", "</script ", "= "])
+@pytest.mark.parametrize("fragment", ["<", "<a ", "<a b='", "<!--", "<script>", "<title", "</script ", "= ", "&a", "&#0"])
 def test_unclosed_markup_takes_linear_time(fragment):
     began = time.process_time()
-    read_page("<p " + fragment * 200_000)
-    read_page(fragment * 200_000)
+    PageReader().read("<p " + fragment * 200_000)
+    PageReader().read(fragment * 200_000)
+    PageReader().read(fragment * 200_000, is_last=False)
     assert time.process_time() - began < 5

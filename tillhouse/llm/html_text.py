@@ -11,38 +11,67 @@ BLOCKS = frozenset(
 )
 HIDDEN = "script|style|template|noscript|title"
 
+# A hidden element that closes itself, as in SVG and XHTML, is read as an ordinary tag.
 _MARKUP = re.compile(
     rf"""<(?:!--.*?(?:-->|\Z)
-      | ({HIDDEN})\b[^>]*+>?(.*?)(?:</\1\s*>|\Z)
+      | ({HIDDEN})(?![^\s/>])[^>]*+(?<!/)>?(.*?)(?:</\1\s*>|\Z)
       | /?([a-z][^\s/>]*+)((?:=\s*+"[^"]*+"?|=\s*+'[^']*+'?|[^>])*+)>?
       | [!?][^>]*+>?)""",
     re.IGNORECASE | re.DOTALL | re.VERBOSE,
 )
 _HREF = re.compile(r"""(?:^|\s)href\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S+))""", re.IGNORECASE)
+# Eight significant digits are beyond Unicode already, and Python refuses to convert thousands.
+_LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*+([0-9]{0,8})[0-9]*+")
+_UNFINISHED_TAG = re.compile(r"(?:</?)?\Z")
+_UNFINISHED_REFERENCE = re.compile(r"&[^\s&;\0]*+\Z")
+
+_BREAK = "\0"
 
 
 @dataclass
-class Page:
-    text: str = ""
+class PageReader:
+    """Reads one page in pieces, which may be cut anywhere. It holds back only markup that is not finished."""
+
     title: str | None = None
     links: list[str] = field(default_factory=list)
+    _markup: str = ""
+    _reference: str = ""
+    # What parts the text so far from the next word; None before the first word.
+    _gap: str | None = None
+
+    def read(self, piece: str, is_last: bool = True) -> str:
+        """The text that this piece adds."""
+        markup, self._markup = self._markup + piece.replace(_BREAK, ""), ""
+        if not is_last:
+            reaching_end = (match.start() for match in _MARKUP.finditer(markup) if match.end() == len(markup))
+            cut = next(reaching_end, _UNFINISHED_TAG.search(markup, max(len(markup) - 2, 0)).start())
+            markup, self._markup = markup[:cut], markup[cut:]
+        shown, self._reference = self._reference + self._without_markup(markup), ""
+        if not is_last and (unfinished := _UNFINISHED_REFERENCE.search(shown)):
+            shown, self._reference = shown[: unfinished.start()], unfinished[0]
+
+        # A letter on each side stands for the text around, so that the gaps to it come out like any other.
+        before = "" if self._gap is None else "x" + self._gap.replace("\n", _BREAK)
+        lines = (" ".join(line.split()) for line in f"{before}{_unescaped(shown)}x".split(_BREAK))
+        spaced = "\n".join(filter(None, lines))[bool(before) : -1]
+        text = spaced.rstrip(" \n")
+        if text or before:
+            self._gap = spaced[len(text) :]
+        return text
+
+    def _without_markup(self, markup: str) -> str:
+        parts, shown = _MARKUP.split(markup), []
+        for before, hidden, content, tag, attributes in zip(*(parts[number::5] for number in range(5)), strict=False):
+            shown.append(before)
+            tag = tag and tag.lower()
+            if tag in BLOCKS:
+                shown.append(_BREAK)
+            elif tag == "a" and (link := _HREF.search(attributes)):
+                self.links.append(_unescaped(link[link.lastindex]))
+            elif hidden and self.title is None and hidden.lower() == "title":
+                self.title = " ".join(_unescaped(content).split())
+        return "".join(shown) + parts[-1]
 
 
-def read_page(markup: str) -> Page:
-    page, shown = Page(), []
-    parts = _MARKUP.split(markup.replace("\0", "") + "<br>")
-    for before, hidden, content, tag, attributes in zip(*(parts[number::5] for number in range(5)), strict=False):
-        shown.append(before)
-        tag = tag and tag.lower()
-        if tag in BLOCKS:
-            shown.append("\0")
-        elif tag == "a" and (link := _HREF.search(attributes)):
-            page.links.append(html.unescape(link[link.lastindex]))
-        elif hidden and page.title is None and hidden.lower() == "title":
-            page.title = _tidy(content)
-    page.text = "\n".join(filter(None, map(_tidy, filter(None, "".join(shown).split("\0")))))
-    return page
-
-
-def _tidy(text: str) -> str:
-    return " ".join(html.unescape(text).split())
+def _unescaped(text: str) -> str:
+    return html.unescape(_LONG_REFERENCE.sub(r"&#0\1", text)) if "&" in text else text

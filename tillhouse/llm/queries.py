@@ -1,6 +1,7 @@
 """The corpus operators with production settings, each applied to a whole table in a folder of source tables."""
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -17,6 +18,7 @@ from tillhouse.llm import (
     spans,
     token_counts,
     token_files,
+    warc,
 )
 from tillhouse.llm.pii_mentions import RULE_KINDS
 from tillhouse.sources.scratch import new_folder
@@ -31,12 +33,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def quality_cascade(docs: DataFrame, data_dir: str) -> list[quality.Step]:
+def quality_cascade(docs: DataFrame, data_dir: str, known: Sequence[str] = ()) -> list[quality.Step]:
     """The quality rules in their best order. They learn from the table ``labels``, if the folder has one."""
     spark = docs.sparkSession
     labelled = (Location(spark, data_dir) / "labels.parquet").exists()
     labels = read_table(spark, data_dir, "labels") if labelled else None
-    return quality.plan_cascade(docs, quality.rules_for(docs, labels))
+    return quality.plan_cascade(docs, quality.rules_for(docs, labels), known=known)
 
 
 def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -89,10 +91,17 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     base_failed = f"n_words < {quality.MIN_WORDS} OR 100 * n_repeat_words > {quality.MAX_REPEATED_PERCENT} * n_words"
-    judged = quality.judge(docs, quality_cascade(docs, data_dir), measures)
+    judged = quality.judge(docs, quality_cascade(docs, data_dir, measures), measures)
     return judged.selectExpr("doc_id", *measures, f"{base_failed} AS base_failed", "rejected_by IS NULL AS kept")
 
 
+def stored_derivatives(responses: DataFrame) -> DataFrame:
+    """Write the metadata and text records of a crawl as WARC files, and list them as read from those files."""
+    folder = new_folder(responses.sparkSession, "derivatives").path
+    warc.write_archives(warc.derive(responses), folder)
+    return warc.describe(warc.read_archives(responses.sparkSession, folder))
+
+
 def token_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write all documents as packed token ids, and give each one's place and checksum as read from the files."""
     folder = new_folder(spark, "tokens").path

@@ -6,30 +6,37 @@ they are right, and the page's title and links. A successful response with HTML
 its metadata in ``WARC-Concurrent-To``. Their ids follow from the response's id and content, so a task that is
 run again writes the same bytes, and a repeated response gives repeated records. Nothing is shuffled.
 
+A very large body is converted piece by piece, and its text goes on in ``continuation`` records.
+
 Records of other types are passed over. A null or damaged record gives a metadata record that states the
-``problem``; an empty page gives an empty conversion. Only the column ``record`` is read.
+``problem``, and so does one of over 2 GB, which Spark cannot hold. An empty page gives an empty conversion. Only
+the column ``record`` is read.
 """
 
+import gzip
+import io
 import json
 import uuid
 from collections.abc import Callable, Iterable, Iterator
+from functools import partial
+from typing import BinaryIO
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.llm.html_text import Page, read_page
-from tillhouse.llm.warc_records import (
-    RECORD_END,
-    Message,
-    Unreadable,
-    body_text,
-    digest,
-    digest_matches,
-    parse_record,
-    split_archive,
-)
+from tillhouse.llm.html_text import PageReader
+from tillhouse.llm.warc_archives import gzip_member, split_archive
+from tillhouse.llm.warc_records import Message, Unreadable, body_text, digest, digest_matches, parse_record
 from tillhouse.llm.workers import ship_library
+from tillhouse.sources.scratch import materialize
+from tillhouse.sources.storage import Location
+
+# A larger archive is read in ranges of about this size.
+RANGE_BYTES = 64 << 20
+# A larger body is converted in pieces of this size.
+PIECE_BYTES = 16 << 20
 
 # Stands for the date of a response that has none.
 UNKNOWN_DATE = "1970-01-01T00:00:00Z"
@@ -47,24 +54,38 @@ _HEADER_COLUMNS = {
 _BATCH_BYTES = 4 << 20
 
 
-def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """The column ``record`` from all WARC files under ``path``. A task holds one file, as stored, at a time."""
+def read_archives(spark: SparkSession, path: str, range_bytes: int = RANGE_BYTES) -> DataFrame:
+    """The column ``record`` from all WARC files under ``path``, of any size.
+
+    Spark hands a task each file of up to ``range_bytes`` whole. A larger one is skimmed for the offsets of its
+    records, and its ranges are then read by many tasks, from a file system that PyArrow must know.
+    """
     files = spark.read.format("binaryFile").load(path, recursiveFileLookup=True)
-    return _flat_map(
-        files, "content", lambda content: ((record,) for record in split_archive(content)), {"record": "binary"}
-    )
+    small, large = files.where(F.col("length") <= range_bytes), files.where(F.col("length") > range_bytes)
+    records = _flat_map(small.select("content"), _records_in, {"record": "binary"})
+    if large.isEmpty():
+        return records
+    columns = {"start": "long", "stop": "long", "path": "string"}
+    ranges = materialize(_flat_map(large.select("_metadata.file_path"), partial(_ranges, range_bytes), columns))
+    return records.union(_flat_map(ranges.repartition(ranges.count()), _records_between, {"record": "binary"}))
 
 
-def derive(records: DataFrame) -> DataFrame:
-    """The ``kind`` and the bytes, ``record``, of all derived records."""
-    return _flat_map(records, "record", _derived, {"kind": "string", "record": "binary"})
+def derive(records: DataFrame, piece_bytes: int = PIECE_BYTES) -> DataFrame:
+    """The ``kind``, metadata or conversion, and the bytes, ``record``, of all derived records."""
+    return _flat_map(_only_records(records), partial(_derived, piece_bytes), {"kind": "string", "record": "binary"})
 
 
 def write_archives(derived: DataFrame, path: str) -> None:
-    """Write gzipped WARC files to the new folder ``path``, in a folder for each kind of record."""
-    writer = derived.select("kind", F.col("record").cast("string")).write.option("zlib.compress.level", "BEST_SPEED")
-    # The text writer passes bytes through as they are, and ends each record as the format asks.
-    writer.partitionBy("kind").text(path, compression="gzip", lineSep=RECORD_END.decode())
+    """Write ``.warc.gz`` files to the new folder ``path``, in a folder for each kind of record.
+
+    Each record is a gzip member of its own, so a reader can seek to it.
+    """
+    members = _flat_map(derived.select("kind", "record"), _as_line, {"kind": "string", "line": "binary"})
+    members.select("kind", F.col("line").cast("string")).write.partitionBy("kind").text(path, lineSep="\0")
+    folder = Location(derived.sparkSession, path)
+    for kind in (folder / name for name in folder.names() if name.startswith("kind=")):
+        for name in kind.names():
+            (kind / name).move_to(kind / f"{name.removesuffix('.txt')}.warc.gz")
 
 
 def describe(records: DataFrame) -> DataFrame:
@@ -80,84 +101,134 @@ def describe(records: DataFrame) -> DataFrame:
         yield *(headers.get(name.lower()) for name in _HEADER_COLUMNS.values()), intact, record.body
 
     columns = {**dict.fromkeys(_HEADER_COLUMNS, "string"), "digest_matches": "boolean", "content": "binary"}
-    return _flat_map(records, "record", described, columns).withColumn(
-        "content", F.make_valid_utf8(F.col("content").cast("string"))
-    )
+    rows = _flat_map(_only_records(records), described, columns)
+    return rows.withColumn("content", F.make_valid_utf8(F.col("content").cast("string")))
+
+
+def _only_records(rows: DataFrame) -> DataFrame:
+    return rows.select(F.col("record").cast("binary"))
+
+
+def _records_in(content: bytes) -> Iterator[tuple[bytes]]:
+    return ((record,) for _, record in split_archive(io.BytesIO(content)))
+
+
+def _ranges(size: int, uri: str) -> Iterator[tuple[int, int | None, str]]:
+    start = 0
+    with _open(uri) as file:
+        for offset, _ in split_archive(file):
+            if offset is not None and offset - start >= size:
+                yield start, offset, uri
+                start = offset
+    yield start, None, uri
 
 
-def _derived(content: bytes | None) -> Iterator[tuple[str, bytes]]:
-    source, page, facts = Message("", [], content or b""), None, {}
+def _records_between(start: int, stop: int | None, uri: str) -> Iterator[tuple[bytes]]:
+    with _open(uri) as file:
+        yield from ((record,) for _, record in split_archive(file, start, stop))
+
+
+def _open(uri: str) -> BinaryIO:
+    file_system, path = FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))
+    return io.BufferedReader(file_system.open_input_file(path), _BATCH_BYTES)
+
+
+def _as_line(kind: str, record: bytes) -> list[tuple[str, bytes]]:
+    """Spark's text writer passes bytes through but ends every line, here with the member's own last byte.
+
+    That is the top byte of its size. Where it is not zero, an empty member follows.
+    """
+    member = gzip_member(record)
+    return [(kind, (member + gzip.compress(b"", mtime=0) if member[-1] else member)[:-1])]
+
+
+def _derived(piece_bytes: int, content: bytes | None) -> Iterator[tuple[str, bytes]]:
     try:
-        source = parse_record(content)
+        source, facts = parse_record(content), {}
         if source.header("WARC-Type") != "response":
             return
-        facts["warc_headers"] = source.headers
-        facts["block_digest_matches"] = digest_matches(source.header("WARC-Block-Digest"), source.body)
-        response = Message.parse(source.body)
-        if not response.first_line.startswith("HTTP/"):
-            raise Unreadable("the record holds no HTTP response")
-        facts |= {
-            "status_line": response.first_line,
-            "http_headers": response.headers,
-            "payload_bytes": len(response.body),
-        }
-        facts["payload_digest_matches"] = digest_matches(source.header("WARC-Payload-Digest"), response.body)
-        if page := _page(response):
-            facts |= {"title": page.title, "links": page.links}
     except Unreadable as error:
-        facts["problem"] = str(error)
+        source, facts = Message("", [], content or b""), {"problem": str(error)}
 
     facts["block_digest"] = digest(source.body)
     origin = f"{source.header('WARC-Record-ID')} {facts['block_digest']}"
+    metadata_id = _record_id("metadata", origin)
     shared = [
         ("WARC-Refers-To", source.header("WARC-Record-ID")),
         ("WARC-Target-URI", source.header("WARC-Target-URI")),
         ("WARC-Date", source.header("WARC-Date") or UNKNOWN_DATE),
         ("WARC-Refers-To-Payload-Digest", source.header("WARC-Payload-Digest")),
     ]
-    yield _record("metadata", origin, shared, "application/json", json.dumps(facts))
-    if page:
-        linked = [*shared, ("WARC-Concurrent-To", _record_id("metadata", origin))]
-        yield _record("conversion", origin, linked, "text/plain; charset=utf-8", page.text)
-
+    if "problem" not in facts:
+        try:
+            texts = _page_text(source, piece_bytes, facts)
+            yield from _conversion(texts, origin, [*shared, ("WARC-Concurrent-To", metadata_id)])
+        except Unreadable as error:
+            facts["problem"] = str(error)
+    yield "metadata", _record("metadata", metadata_id, shared, "application/json", json.dumps(facts).encode())
+
+
+def _page_text(source: Message, piece_bytes: int, facts: dict) -> Iterator[tuple[str, bool]]:
+    """The pieces of a response's text, if it has any. What is learned about it on the way is added to ``facts``."""
+    facts["warc_headers"] = source.headers
+    facts["block_digest_matches"] = digest_matches(source.header("WARC-Block-Digest"), source.body)
+    response = Message.parse(source.body)
+    if not response.first_line.startswith("HTTP/"):
+        raise Unreadable("the record holds no HTTP response")
+    facts |= {"status_line": response.first_line, "http_headers": response.headers, "payload_bytes": len(response.body)}
+    facts["payload_digest_matches"] = digest_matches(source.header("WARC-Payload-Digest"), response.body)
 
-def _page(response: Message) -> Page | None:
     media_type = (response.header("Content-Type") or "text/html").partition(";")[0].strip().lower()
     if not response.first_line.partition(" ")[2].startswith("2"):
-        return None
-    if media_type in ("text/html", "application/xhtml+xml"):
-        return read_page(body_text(response))
-    return Page(body_text(response)) if media_type == "text/plain" else None
+        return
+    if media_type == "text/plain":
+        yield from body_text(response, piece_bytes)
+    elif media_type in ("text/html", "application/xhtml+xml"):
+        page = PageReader()
+        yield from ((page.read(piece, is_last), is_last) for piece, is_last in body_text(response, piece_bytes))
+        facts |= {"title": page.title, "links": page.links}
+
+
+def _conversion(texts: Iterable[tuple[str, bool]], origin: str, links: list[tuple]) -> Iterator[tuple[str, bytes]]:
+    first_id, total = _record_id("conversion", origin), 0
+    for number, (text, is_last) in enumerate(texts, 1):
+        block = text.encode(errors="replace")
+        total += len(block)
+        if number == 1:
+            kind, record_id, segment = "conversion", first_id, {"Number": None if is_last else 1}
+        else:
+            kind, record_id = "continuation", _record_id(f"continuation {number}", origin)
+            segment = {"Number": number, "Origin-ID": first_id, "Total-Length": total if is_last else None}
+        headers = [*links, *((f"WARC-Segment-{name}", value) for name, value in segment.items())]
+        yield "conversion", _record(kind, record_id, headers, "text/plain; charset=utf-8", block)
 
 
 def _record_id(kind: str, origin: str) -> str:
     return f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{kind} {origin}').urn}>"
 
 
-def _record(kind: str, origin: str, links: list[tuple], media_type: str, text: str) -> tuple[str, bytes]:
-    block = text.encode(errors="replace")
+def _record(kind: str, record_id: str, links: list[tuple], media_type: str, block: bytes) -> bytes:
     headers = [
         ("WARC-Type", kind),
-        ("WARC-Record-ID", _record_id(kind, origin)),
+        ("WARC-Record-ID", record_id),
         *((name, value) for name, value in links if value is not None),
         ("WARC-Block-Digest", digest(block)),
         ("Content-Type", media_type),
         ("Content-Length", str(len(block))),
     ]
-    return kind, Message("WARC/1.1", headers, block).to_bytes()
+    return Message("WARC/1.1", headers, block).to_bytes()
 
 
-def _flat_map(
-    rows: DataFrame, column: str, expand: Callable[[bytes], Iterable[tuple]], columns: dict[str, str]
-) -> DataFrame:
-    """The rows that ``expand`` makes of each value, handed back in small batches. The last column is the large one."""
+def _flat_map(rows: DataFrame, expand: Callable[..., Iterable[tuple]], columns: dict[str, str]) -> DataFrame:
+    """The rows that ``expand`` makes of each row, handed back in small batches. The last column is the large one."""
     ship_library(rows.sparkSession)
-    types = {"string": pa.string(), "binary": pa.binary(), "boolean": pa.bool_()}
+    types = {"string": pa.string(), "binary": pa.binary(), "boolean": pa.bool_(), "long": pa.int64()}
     schema = pa.schema({name: types[kind] for name, kind in columns.items()})
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pending, size = [], 0
-        for row in (row for batch in batches for value in batch[0] for row in expand(value.as_py())):
+        given = (values for batch in batches for values in zip(*batch.columns, strict=True))
+        for row in (row for values in given for row in expand(*(value.as_py() for value in values))):
             pending.append(row)
             size += len(row[-1])
             if size > _BATCH_BYTES:
@@ -166,5 +237,4 @@ def _flat_map(
         if pending:
             yield pa.record_batch(list(zip(*pending, strict=True)), schema=schema)
 
-    values = rows.select(F.col(column).cast("binary"))
-    return values.mapInArrow(run, ", ".join(f"{name} {kind}" for name, kind in columns.items()))
+    return rows.mapInArrow(run, ", ".join(f"{name} {kind}" for name, kind in columns.items()))

@@ -1,19 +1,17 @@
 """The WARC 1.1 record format (ISO 28500), and the HTTP responses that records hold."""
 
 import base64
-import gzip
+import codecs
 import hashlib
 import io
 import re
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain, pairwise
 
 RECORD_END = b"\r\n\r\n"
 
-# A compressed body that grows beyond this is taken for an attack and reported as unreadable.
-MAX_BODY_BYTES = 256 << 20
-
 _BLANK_LINE = re.compile(rb"\r?\n\r?\n")
 _CHARSET = re.compile(rb"""charset\s*=\s*["']?([\w-]+)""", re.IGNORECASE)
 
@@ -59,24 +57,6 @@ def parse_record(content: bytes | None) -> Message:
     return Message(record.first_line, record.headers, record.body[:length])
 
 
-def split_archive(content: bytes) -> Iterator[bytes]:
-    """The records of a file, which may be gzipped whole or record by record. Damage ends it with a broken record."""
-    stream = gzip.open(io.BytesIO(content)) if content[:2] == b"\x1f\x8b" else io.BytesIO(content)
-    head = b""
-    try:
-        for line in stream:
-            if line.strip():
-                head += line
-            elif head:
-                yield head + line + stream.read(_block_length(Message.parse(head)))
-                head = b""
-    except (Unreadable, OSError, EOFError, zlib.error):
-        yield head
-    else:
-        if head:
-            yield head
-
-
 def digest(content: bytes) -> str:
     return "sha1:" + base64.b32encode(hashlib.sha1(content).digest()).decode()
 
@@ -90,26 +70,48 @@ def digest_matches(stated: str | None, content: bytes) -> bool | None:
     return value == actual.hex() or value.rstrip("=") == base64.b32encode(actual).decode().lower().rstrip("=")
 
 
-def body_text(response: Message) -> str:
-    """The body of a response without its transfer and content codings, in the character set that it names."""
+def body_text(response: Message, piece_bytes: int) -> Iterator[tuple[str, bool]]:
+    """The body without its transfer and content codings, in the character set that the response names.
+
+    It comes in pieces of ``piece_bytes``, however far it inflates, each with whether it is the last.
+    """
+    decoder = None
+    for piece, following in pairwise(chain(_decoded_body(response, piece_bytes), [None])):
+        decoder = decoder or _decoder(response, piece)
+        try:
+            text = decoder.decode(piece, following is None)
+        except UnicodeError:
+            text = piece.decode(errors="replace")
+        yield text, following is None
+
+
+def _decoded_body(response: Message, piece_bytes: int) -> Iterator[bytes]:
     body = response.body
     try:
         if "chunked" in (response.header("Transfer-Encoding") or "").lower():
             body = _without_chunks(body)
-        coding = (response.header("Content-Encoding") or "identity").lower()
-        if coding != "identity":
-            # This window size accepts both gzip and zlib headers.
-            inflater = zlib.decompressobj(47)
-            body = inflater.decompress(body, MAX_BODY_BYTES)
-            if not inflater.eof:
-                raise Unreadable("it is cut short or too large")
+        if (response.header("Content-Encoding") or "identity").lower() == "identity":
+            yield from (body[start : start + piece_bytes] for start in range(0, len(body) or 1, piece_bytes))
+            return
+        # This window size accepts both gzip and zlib headers.
+        inflater = zlib.decompressobj(47)
+        while not inflater.eof:
+            piece, body = inflater.decompress(body, piece_bytes), inflater.unconsumed_tail
+            if len(piece) < piece_bytes and not inflater.eof:
+                raise ValueError("it is cut short")
+            yield piece
     except (ValueError, zlib.error) as error:
         raise Unreadable(f"the body cannot be decoded: {str(error)[:80]}") from error
-    named = _CHARSET.search((response.header("Content-Type") or "").encode()) or _CHARSET.search(body, 0, 1024)
+
+
+def _decoder(response: Message, start: bytes) -> codecs.IncrementalDecoder:
+    named = _CHARSET.search((response.header("Content-Type") or "").encode()) or _CHARSET.search(start, 0, 1024)
     try:
-        return body.decode(named[1].decode() if named else "utf-8", "replace")
+        # Decoding refuses the codecs that are no character sets, such as base64.
+        b"    ".decode(charset := named[1].decode() if named else "utf-8", "replace")
     except (LookupError, UnicodeError):
-        return body.decode(errors="replace")
+        charset = "utf-8"
+    return codecs.getincrementaldecoder(charset)("replace")
 
 
 def _block_length(record: Message) -> int:
