@@ -4,9 +4,10 @@ import re
 
 import pytest
 
-from tests.support import session_with
+from tests.events import recorded
+from tests.support import bag, session_with
 from tillhouse.metrics import queries as metrics
-from tillhouse.operators.joins import lookup
+from tillhouse.operators.joins import join_groups, lookup
 from tillhouse.plans import marts
 from tillhouse.plans.staging import parse_orders
 from tillhouse.quality import queries as quality
@@ -80,3 +81,13 @@ def test_only_distinct_city_spellings_reach_python(tables, plan_of):
 def test_the_loading_rules_compile_to_short_methods(tables, plan_of):
     code = plan_of(archived_records(tables.csv_files, tables.csv_records), "codegen")
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < LONGEST_COMPILED_METHOD
+
+
+def test_a_group_far_below_the_row_limit_is_split_if_it_outweighs_a_partition(spark):
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"}
+    ids = session_with(spark, {**settings, "spark.sql.shuffle.partitions": "40"}).range(9_000)
+    rows = ids.selectExpr("IF(id % 3 = 0, 0, id) AS key", "id")
+    with recorded(spark) as work:
+        joined = bag(join_groups(rows, rows.groupBy("key").count(), ["key"], "count", ["id"]))
+    assert max(work.received) < 1_500
+    assert joined == bag(rows.join(rows.groupBy("key").count(), "key"))

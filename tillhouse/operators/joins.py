@@ -3,10 +3,11 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from tillhouse.operators.skew import HeavyKeys, KeyCounts, find_heavy_keys
+from tillhouse.operators.skew import HeavyKeys, KeyCounts, find_heavy_keys, heavy_groups
+from tillhouse.sources.scratch import materialize
 
 MAX_SALTS = 1_000
 
@@ -34,6 +35,16 @@ def salted_join(
     return _join_spread(rows, table, keys, spread_by, how, find_heavy_keys(rows, keys, spread_by, at_most, counts))
 
 
+def join_groups(
+    rows: DataFrame, groups: DataFrame, keys: Sequence[str], size: str, spread_by: Sequence[str]
+) -> DataFrame:
+    """An inner join with an aggregate of the rows, salted by the sizes in its column ``size`` and not by a sample."""
+    seen = Observation()
+    groups = materialize(groups.observe(seen, F.sum(size).alias("total"), F.max(size).alias("most")))
+    heavy = heavy_groups(groups, keys, size, seen.get["total"] or 0, seen.get["most"] or 0)
+    return _join_spread(rows, groups, keys, spread_by, "inner", heavy)
+
+
 def salted_pairs(
     left: DataFrame, right: DataFrame, keys: Sequence[str], ids: tuple[str, str], at_most: int | None = None
 ) -> DataFrame:

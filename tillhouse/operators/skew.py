@@ -15,6 +15,9 @@ DEFAULT_MAX_GROUP_ROWS = 100_000
 # Only this many keys are treated as heavy. Any other then holds at most a thousandth of the rows.
 MAX_HEAVY_KEYS = 1_000
 
+# So few rows are never worth spreading.
+_FEW_ROWS = 64
+
 # The sample is just large enough to see a key at the limit this often.
 _SIGHTINGS = 1_000
 # Every task reports its share of a census, so a census looks at no more rows than this in all.
@@ -76,6 +79,21 @@ def find_heavy_keys(
         stride = max(limit // _SIGHTINGS, 1)
         sizes = rows.where(_is_sampled(sample_by, stride)).groupBy(F.expr(key)).agg(F.expr(f"count(*) * {stride} AS n"))
         largest = sizes.where(F.col("n") > limit).orderBy(F.desc("n")).limit(MAX_HEAVY_KEYS).collect()
+    return _heavy(key, largest, limit)
+
+
+def heavy_groups(groups: DataFrame, keys: Sequence[str], size: str, total: int, most: int) -> HeavyKeys | None:
+    """The heavy keys of a table that has each key's exact ``size``, given the ``total`` and ``most`` of those.
+
+    With no sample to go wrong, a key counts as heavy as soon as it exceeds one shuffle partition's fair share.
+    """
+    fair_share = total // int(groups.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    limit, key = min(_limit(groups), max(fair_share, _FEW_ROWS)), _key_hash(keys)
+    large = groups.where(F.col(size) > limit).selectExpr(key, size).orderBy(F.desc(size)).limit(MAX_HEAVY_KEYS)
+    return _heavy(key, large.collect(), limit) if most > limit else None
+
+
+def _heavy(key: str, largest: Sequence[Sequence[int]], limit: int) -> HeavyKeys | None:
     if not largest:
         return None
     hashes = ", ".join(f"{key_hash}L" for key_hash, _ in largest)
