@@ -31,7 +31,7 @@ from tillhouse.llm.documents import KEY_TYPE, keyed_texts, packed, sieve, stored
 from tillhouse.llm.shingles import DIGIT_BITS, DIGITS, ShingleSets
 from tillhouse.llm.workers import ship_library
 from tillhouse.operators.components import smallest_connected
-from tillhouse.operators.joins import salted_join, union_all
+from tillhouse.operators.joins import join_groups, salted_join, union_all
 from tillhouse.sources.scratch import materialize
 
 _FOUND = pa.schema(
@@ -161,14 +161,14 @@ def _blocks(leaves: DataFrame, forest: Forest) -> DataFrame:
     """A ``block`` for each ``node``. Any blocks give the same links; keeping partners together moves less text."""
     leaves = leaves.select(_prefix(forest.shortest_prefix).alias("prefix"), "node", "size")
     lowest = leaves.groupBy("prefix").agg(F.min("node").alias("near"), F.count("*").alias("n")).where("n > 1")
-    near = salted_join(leaves, lowest, ["prefix"], ["node"]).groupBy("node", "size").agg(F.min("near").alias("near"))
-    near = materialize(near)
+    near = join_groups(leaves, lowest, ["prefix"], "n", ["node"])
+    near = materialize(near.groupBy("node", "size").agg(F.min("near").alias("near")))
     anchors = near.select(F.col("node").alias("near"), F.col("near").alias("anchor"))
     anchored = materialize(salted_join(near, anchors, ["near"], ["node"]))
     needed = F.greatest(F.count("*") / forest.block_nodes, F.sum("size") / forest.block_shingles)
-    parts = anchored.groupBy("anchor").agg(F.ceil(needed).alias("parts"))
+    parts = anchored.groupBy("anchor").agg(F.ceil(needed).alias("parts"), F.count("*").alias("n"))
     block = F.xxhash64("anchor", F.pmod(F.xxhash64("node"), "parts"))
-    return salted_join(anchored, parts, ["anchor"], ["node"]).select("node", block.alias("block"))
+    return join_groups(anchored, parts, ["anchor"], "n", ["node"]).select("node", block.alias("block"))
 
 
 def _verified(leaves: DataFrame, members: DataFrame, forest: Forest, depth: int) -> DataFrame:
@@ -232,7 +232,7 @@ def _classes(signed: DataFrame, nodes: DataFrame, links: DataFrame) -> DataFrame
         )
     )
     firsts = nodes.groupBy("root").agg(F.min("doc").alias("first"), F.sum("copies").alias("class_size"))
-    sets = salted_join(nodes.drop("doc"), firsts, ["root"], ["set"])
-    return salted_join(signed.select("doc", "set"), sets, ["set"], ["doc"]).selectExpr(
+    sets = join_groups(nodes.drop("doc"), firsts, ["root"], "class_size", ["set"])
+    return join_groups(signed.select("doc", "set"), sets, ["set"], "copies", ["doc"]).selectExpr(
         "doc.*", "first.doc_id AS class_id", "class_size", "n_links", "doc = first AS is_first"
     )
