@@ -3,10 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.sources.scratch import materialize
-
-# The sieve has 64 bits in each of this many rows, which bounds its broadcast to about 16 MB.
-SIEVE_ROWS = 1 << 19
+from tillhouse.operators.bloom import might_contain
 
 KEY_TYPE = "struct<doc_id: long, text_hash: long>"
 
@@ -46,13 +43,8 @@ def unpacked(rows: DataFrame, **added: Column) -> DataFrame:
 def sieve(rows: DataFrame, wanted: DataFrame, key: str = "doc") -> tuple[DataFrame, DataFrame]:
     """Split ``rows``, without a shuffle, into those whose key may be in ``wanted`` and those whose key is not.
 
-    This is a Bloom filter of fixed size. The first part holds every match and some other rows, more of
-    them as ``wanted`` grows, so an exact join must follow. It then moves that part alone.
+    This is a Bloom filter sized by the rows of ``wanted``, which should be stored. The first part holds every
+    match and a few other rows, so an exact join must follow. It then moves that part alone.
     """
-    code = F.xxhash64(key)
-    slot = F.pmod(code, F.lit(SIEVE_ROWS)).alias("_slot")
-    bits = F.expr(f"shiftleft(1L, int(shiftrightunsigned(xxhash64({key}), 58)))")
-    table = materialize(wanted.groupBy(slot).agg(F.bit_or(bits).alias("_bits")))
-    probed = rows.select("*", slot).join(F.broadcast(table), "_slot", "left")
-    may_match = F.coalesce(F.col("_bits").bitwiseAND(bits) != 0, F.lit(False))
-    return probed.where(may_match).drop("_slot", "_bits"), probed.where(~may_match).drop("_slot", "_bits")
+    may_match = might_contain(wanted.select(key), F.col(key), wanted.count())
+    return rows.where(may_match), rows.where(~may_match)
