@@ -1,5 +1,6 @@
 import random
 from collections import Counter
+from collections.abc import Sequence
 
 import pytest
 
@@ -8,7 +9,7 @@ from tests.support import bag
 from tillhouse.llm.line_dedup import find_duplicate_lines, remove_lines
 
 
-def edit_distance(left: list[str], right: list[str]) -> int:
+def edit_distance(left: Sequence[str], right: Sequence[str]) -> int:
     row = list(range(len(right) + 1))
     for done, word in enumerate(left, 1):
         above, row = row, [done]
@@ -20,17 +21,17 @@ def edit_distance(left: list[str], right: list[str]) -> int:
 def brute_force(texts: list[str], max_edits: int, min_words: int) -> set[tuple]:
     """Each line to remove, with its edits and the earliest line that is that close."""
     lines = [
-        ((doc, n), line.split())
+        ((doc, n), line.split() if len(line.split()) >= min_words else " ".join(line.split()))
         for doc, text in enumerate(texts)
         for n, line in enumerate(text.split("\n"))
         if line.split()
     ]
     removed = set()
-    for number, (place, words) in enumerate(lines):
+    for number, (place, units) in enumerate(lines):
         near = [
             (distance, earlier)
             for earlier, other in lines[:number]
-            if (distance := edit_distance(words, other)) <= max_edits * (min(len(words), len(other)) >= min_words)
+            if type(units) is type(other) and (distance := edit_distance(units, other)) <= max_edits
         ]
         removed |= {(*place, min(near)[0], *min(near)[1])} if near else set()
     return removed
@@ -48,6 +49,7 @@ def test_removed_lines_equal_brute_force(strained_spark, max_edits, min_words):
         for extra in ([], ["x"])
         for stop in (32, 33)
     ]
+    lines += ["".join(rng.choices("ab漢😀"[: rng.randint(2, 4)], k=rng.randint(1, 9))) for _ in range(120)]
     rng.shuffle(lines)
     texts = ["\n".join(lines[start : start + 5]) for start in range(0, len(lines), 5)]
     found = find_duplicate_lines(numbered(strained_spark, texts), max_edits, min_words).drop("text_hash")
@@ -70,6 +72,13 @@ def test_the_earliest_line_stays_and_odd_rows_pass_unchanged(spark):
     assert_columns_kept(cleaned, replaced=["n_removed"])
 
 
+def test_short_lines_and_scripts_without_spaces_match_by_character(spark):
+    sentence = "今天的天气非常好我们一起去公园散步吧" * 40
+    texts = [f"© 2023 Example Ltd\n{sentence}", f"© 2024 Example Ltd\n© 2023 Other Ltd\n{sentence[:300]}{sentence[301:]}"]
+    docs = numbered(spark, texts)
+    assert set(bag(remove_lines(docs, find_duplicate_lines(docs)))) == {(0, texts[0], 0), (1, "© 2023 Other Ltd", 2)}
+
+
 def test_a_larger_edit_bound_is_refused(spark):
     with pytest.raises(ValueError, match="0 or 1"):
         find_duplicate_lines(numbered(spark, []), max_edits=2)

@@ -1,11 +1,12 @@
 """Removing lines that repeat an earlier line with at most one edit, with built-in functions only.
 
-Lines are compared word by word, so spacing does not matter, and an edit inserts, deletes or replaces a word.
-"Earlier" goes by ``doc_id``, then by place in the document, and the earlier line may itself be removed.
+Spacing does not matter. An edit inserts, deletes or replaces one *unit*: a word in a line of many words, and a
+character in any other line, such as a heading or a line of a script without spaces. Lines with different units
+never match. "Earlier" goes by ``doc_id``, then by place in the document, and the earlier line may itself be removed.
 
-Two lines are one edit apart exactly if deleting a word from one gives the other, or deleting the word at the
+Two lines are one edit apart exactly if deleting a unit from one gives the other, or deleting the unit at the
 same place from both gives the same. So each line emits the hashes of its deletions, equal hashes are joined,
-and the words are compared. All lines under one key are within an edit of each other, so each needs only the
+and the units are compared. All lines under one key are within an edit of each other, so each needs only the
 earliest of them and no pairs are formed. See Bocek et al., "Fast Similarity Search in Large Dictionaries" (2007).
 
 Two exact shortcuts keep this small. Equal lines are handled as one, by a 128-bit hash. And one edit leaves the
@@ -22,7 +23,7 @@ from tillhouse.llm.documents import keyed_texts, packed, sieve, stored_key, unpa
 from tillhouse.operators.joins import salted_join
 from tillhouse.sources.scratch import materialize
 
-# In place of a deleted word's position: the whole line, and a deletion at any position.
+# In place of a deleted unit's position: the whole line, and a deletion at any position.
 _WHOLE, _ANYWHERE = -1, -2
 
 
@@ -31,15 +32,16 @@ def find_duplicate_lines(docs: DataFrame, max_edits: int = 1, min_words: int = 8
 
     Each has its ``edits`` from the line ``earlier_line`` of the document ``earlier_doc_id``.
 
-    ``max_edits`` is 0 or 1. One word is much of a short line, so an edit is allowed only between lines of at
-    least ``min_words`` words; shorter ones must be equal.
+    ``max_edits`` is 0 or 1. One word is much of a short line, so the units are words only in lines of at
+    least ``min_words`` words.
     """
     if max_edits not in (0, 1) or min_words < 2:
-        raise ValueError("The edit bound must be 0 or 1, and lines with an edit need at least two words")
+        raise ValueError("The edit bound must be 0 or 1, and words are the units only of lines with two or more")
     texts = keyed_texts(docs)
     digest = F.struct(F.xxhash64("content").alias("high"), F.xxhash64(F.lit(1), "content").alias("low"))
-    counted = _lines(texts).withColumn("n", F.expr("octet_length(content) - octet_length(replace(content, ' ')) + 1"))
-    ends = F.when(F.lit(max_edits > 0) & (F.col("n") >= min_words), _ends()).otherwise(F.array(F.xxhash64("content")))
+    n_words = F.expr("octet_length(content) - octet_length(replace(content, ' ')) + 1")
+    counted, by_words = _lines(texts).withColumn("n", n_words), F.col("n") >= min_words
+    ends = F.when(by_words, _word_ends()).otherwise(_character_ends()) if max_edits else F.array(F.xxhash64("content"))
     lines = materialize(counted.select("place", digest.alias("digest"), ends.alias("ends")))
 
     by_end = lines.select("place", "digest", F.explode("ends").alias("end"))
@@ -54,8 +56,11 @@ def find_duplicate_lines(docs: DataFrame, max_edits: int = 1, min_words: int = 8
 
     varying = distinct.where("varies").select("id", F.col("first").alias("place"), F.col("first.doc").alias("doc"))
     wanted = sieve(_lines(sieve(texts, varying)[0]), varying, "place")[0].dropDuplicates(["place"])
-    worded = materialize(wanted.join(varying, "place").select("id", "place", F.split("content", " ").alias("words")))
-    verdicts = distinct.join(_earliest_neighbours(worded), "id", "left").select("digest", "first", "neighbour")
+    # No word holds a space, so no character is taken for a word.
+    characters = F.expr("transform(split(content, ''), character -> ' ' || character)")
+    units = F.when(n_words >= min_words, F.split("content", " ")).otherwise(characters)
+    split = materialize(wanted.join(varying, "place").select("id", "place", units.alias("units")))
+    verdicts = distinct.join(_earliest_neighbours(split), "id", "left").select("digest", "first", "neighbour")
 
     occurrences = sieve(lines.select("place", "digest"), distinct, "digest")[0]
     judged = salted_join(occurrences, verdicts, ["digest"], ["place"]).where("place != first OR neighbour IS NOT NULL")
@@ -88,7 +93,7 @@ def _lines(texts: DataFrame) -> DataFrame:
     return lines.where(F.col("raw").rlike(r"\S")).select(F.struct("doc", "line").alias("place"), content)
 
 
-def _ends() -> Column:
+def _word_ends() -> Column:
     """Hashes of the first and last words of a line of ``n`` words, one of which any line within an edit has too.
 
     If the longer line has m words, the two agree on the first or the last m // 2. That is rounded down to a
@@ -99,34 +104,40 @@ def _ends() -> Column:
     return F.expr(f"flatten(transform({widths}, w -> {keys}))")
 
 
-def _variants(worded: DataFrame) -> DataFrame:
-    """The hash of each line, and of the line without the word at each ``position``.
+def _character_ends() -> Column:
+    """The same for characters. Few of those tell lines apart poorly, so the halves are not rounded."""
+    keys = "array(xxhash64(m, left(content, int(m div 2))), xxhash64(-m, right(content, int(m div 2))))"
+    return F.expr(f"flatten(transform(array(length(content), length(content) + 1), m -> {keys}))")
 
-    A line's hash is the exclusive or of its words' hashes, each taken with its position. A deletion moves the
-    later words down by one, so a running exclusive or gives every variant in constant time.
+
+def _variants(split: DataFrame) -> DataFrame:
+    """The hash of each line, and of the line without the unit at each ``position``.
+
+    A line's hash is the exclusive or of its units' hashes, each taken with its position. A deletion moves the
+    later units down by one, so a running exclusive or gives every variant in constant time.
     """
     hashes = [
-        F.expr(f"aggregate(transform(words, (w, i) -> xxhash64(i - {down}, w)), 0L, (a, b) -> a ^ b)")
+        F.expr(f"aggregate(transform(units, (w, i) -> xxhash64(i - {down}, w)), 0L, (a, b) -> a ^ b)")
         for down in (0, 1)
     ]
-    words = worded.select("id", hashes[1].alias("all_moved"), "words").select("id", "all_moved", F.posexplode("words"))
-    words = words.selectExpr(
+    units = split.select("id", hashes[1].alias("all_moved"), "units").select("id", "all_moved", F.posexplode("units"))
+    units = units.selectExpr(
         "id", "all_moved", "pos AS position", "xxhash64(pos, col) AS kept", "xxhash64(pos - 1, col) AS moved"
     )
     so_far = F.expr("bit_xor(kept ^ moved)").over(
         Window.partitionBy("id").orderBy("position").rowsBetween(Window.unboundedPreceding, 0)
     )
-    deletions = words.select("id", "position", so_far.bitwiseXOR(F.expr("all_moved ^ kept")).alias("variant"))
-    return deletions.union(worded.select("id", F.lit(_WHOLE), hashes[0]))
+    deletions = units.select("id", "position", so_far.bitwiseXOR(F.expr("all_moved ^ kept")).alias("variant"))
+    return deletions.union(split.select("id", F.lit(_WHOLE), hashes[0]))
 
 
-def _earliest_neighbours(worded: DataFrame) -> DataFrame:
+def _earliest_neighbours(split: DataFrame) -> DataFrame:
     """For each line ``id`` that is one edit from an earlier line: the place of the earliest such ``neighbour``."""
-    variants = materialize(_variants(worded.repartition("id")))
+    variants = materialize(_variants(split.repartition("id")))
     shared = materialize(
         variants.groupBy("variant").agg(F.expr("min(id) != max(id) AS shared")).where("shared").drop("shared")
     )
-    variants = materialize(sieve(variants, shared, "variant")[0].join(worded.select("id", "place"), "id"))
+    variants = materialize(sieve(variants, shared, "variant")[0].join(split.select("id", "place"), "id"))
 
     def under(if_whole: int, if_deletion: int) -> DataFrame:
         slots = f"IF(position = {_WHOLE}, array({if_whole}), array(position, {if_deletion}))"
@@ -135,9 +146,9 @@ def _earliest_neighbours(worded: DataFrame) -> DataFrame:
     earliest = under(_WHOLE, _ANYWHERE).groupBy("variant", "slot").agg(F.min(F.struct("place", "id")).alias("earliest"))
     pairs = salted_join(under(_ANYWHERE, _WHOLE), earliest, ["variant", "slot"], ["id"]).where("earliest.place < place")
     pairs = materialize(pairs.selectExpr("id", "earliest.id AS other").distinct())
-    others = worded.selectExpr("id AS other", "place AS neighbour", "words AS other_words")
-    compared = salted_join(pairs, others, ["other"], ["id"]).join(worded.select("id", "words"), "id")
-    verified = compared.where(within_one_edit(F.col("words"), F.col("other_words")))
+    others = split.selectExpr("id AS other", "place AS neighbour", "units AS other_units")
+    compared = salted_join(pairs, others, ["other"], ["id"]).join(split.select("id", "units"), "id")
+    verified = compared.where(within_one_edit(F.col("units"), F.col("other_units")))
     return verified.groupBy("id").agg(F.min("neighbour").alias("neighbour"))
 
 
