@@ -3,6 +3,9 @@
 import hashlib
 import random
 import re
+import sysconfig
+from collections import Counter
+from pathlib import Path
 
 import numpy as np
 
@@ -81,6 +84,30 @@ def test_random_tokens_are_reported_and_names_and_paths_are_not(spark):
     assert sum(doc >= len(keys) for doc in reported) <= 0.05 * len(reported)
 
 
+def test_keys_are_found_in_paths_and_after_prefixes(spark):
+    places = {"https://example.org/api/hook_v2/": "base64url", "made_up_live_": "base62", "x-sig_": "base64"}
+    cases = [(before, drawn(encoding, 40, seed)) for before, encoding in places.items() for seed in range(20)]
+    docs = numbered(spark, [f"{before}{key} ok" for before, key in cases])
+    found = rows_of(secrets.find_secrets(docs).select("doc_id", "start", "end"))
+    whole = {doc for doc, start, end in found if start <= len(cases[doc][0]) and end == len("".join(cases[doc]))}
+    assert len(whole) >= 0.95 * len(cases)
+
+
+def test_few_keys_among_many_identifiers_are_reported_with_few_false_reports_at_any_length(spark):
+    library = Path(sysconfig.get_path("stdlib"))
+    code = [file.read_text("utf-8") for name in ("asyncio", "unittest", "xml") for file in library.glob(f"{name}/**/*.py")]
+    keys = [drawn(encoding, length, length) for encoding in list(ENCODINGS)[1:] for length in range(16, 80, 2)]
+    texts = keys + code
+    found = rows_of(secrets.find_secrets(numbered(spark, texts)).where("NOT by_rule").select("doc_id", "start", "end"))
+    reported = {(doc < len(keys), texts[doc][start:end]) for doc, start, end in found}
+    everything, false = Counter(), Counter()
+    for is_key, token in reported:
+        everything[len(token).bit_length()] += 1
+        false[len(token).bit_length()] += not is_key
+    assert len({doc for doc, _, _ in found if doc < len(keys)}) >= 0.9 * len(keys)
+    assert all(false[scale] <= 0.01 * count for scale, count in everything.items()), sorted(reported)[:20]
+
+
 def test_odd_rows_are_summarized_and_redacted(spark):
     key = drawn("hex", 32, 1)
     leaks = [(None, f"😀 token = {key}; {drawn('base62', 40, 1)}.")] * 2 + [(903, f"{key} " * 5_000)]

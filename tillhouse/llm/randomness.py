@@ -1,5 +1,6 @@
 """A battery of tests for whether a token was drawn at random from an encoding's alphabet, in built-in functions."""
 
+import math
 from string import ascii_lowercase, ascii_uppercase, digits
 
 from pyspark.sql import Column, DataFrame
@@ -20,11 +21,22 @@ ENCODINGS = {
 # The classes of characters whose counts and runs are tested.
 _CLASSES = {"d": digits, "U": ascii_uppercase, "l": ascii_lowercase, "s": "+/-_"}
 
+# How names, paths and other identifiers go on: for each class, the chances of the next character's class.
+_NAME_STEPS = {
+    "d": {"d": 0.60, "U": 0.07, "l": 0.08, "s": 0.25},
+    "U": {"d": 0.03, "U": 0.37, "l": 0.55, "s": 0.05},
+    "l": {"d": 0.02, "U": 0.09, "l": 0.82, "s": 0.07},
+    "s": {"d": 0.20, "U": 0.20, "l": 0.55, "s": 0.05},
+}
+# The rough shares of the letters a to z in such names, in thousandths.
+_NAME_LETTERS = (78, 18, 40, 40, 115, 22, 22, 28, 70, 5, 10, 45, 30, 66, 68, 30, 4, 68, 68, 85, 31, 12, 14, 9, 18, 4)
+
 
 def with_p_values(tokens: DataFrame) -> DataFrame:
     """For distinct values of ``token``: the ``encoding``, each test's p-value and their combination ``p``.
 
-    A small p-value says that the token is not random. Tokens that fit no encoding have no row.
+    A small p-value says that the token is not random. ``p_name`` tests the other way round: a small one says that
+    the token is no name. Tokens that fit no encoding have no row.
     """
     fitting = [
         F.when(F.translate("token", alphabet, "") == "", _described(name)) for name, alphabet in ENCODINGS.items()
@@ -40,7 +52,7 @@ def with_p_values(tokens: DataFrame) -> DataFrame:
         }
     ).withColumn("values", F.expr("transform(symbols, symbol -> instr(alphabet, symbol) - (k + 1) / 2)"))
     tests = {"p_symbols": _uniform_symbols(), "p_classes": _uniform_classes(), "p_runs": _runs(), "p_serial": _serial()}
-    rows = rows.select("token", "encoding", *(p.alias(name) for name, p in tests.items()))
+    rows = rows.select("token", "encoding", *(p.alias(name) for name, p in {**tests, "p_name": _name()}.items()))
     # Fisher's method for four tests.
     x = -sum(F.log(F.greatest(F.col(name), F.lit(1e-100))) for name in tests)
     return rows.withColumn("p", F.exp(-x) * (1 + x + x * x / 2 + x * x * x / 6))
@@ -87,6 +99,27 @@ def _serial() -> Column:
     return 2 * _normal_tail(F.abs(products) / spread)
 
 
+def _name() -> Column:
+    """How much less likely the token's runs and letters are in a name than in random draws.
+
+    By Markov's inequality, such a ratio is at most x for no more than the share x of all names.
+    """
+    steps = F.lit([math.log(chance) for following in _NAME_STEPS.values() for chance in following.values()])
+    shares = {letter: share / sum(_NAME_LETTERS) for letter, share in zip(ascii_lowercase, _NAME_LETTERS, strict=True)}
+    shares |= {symbol: 1 / len(_CLASSES[name]) for name in "ds" for symbol in _CLASSES[name]}
+    listed, within_class = F.lit("".join(shares)), F.lit(list(map(math.log, shares.values())))
+    # A name in capitals runs like one in small letters, and begins as after a sign.
+    classes = F.expr("'s' || IF(contains(classes, 'l'), classes, replace(classes, 'U', 'l'))")
+    numbers = F.split(F.translate(classes, "".join(_NAME_STEPS), "0123"), "").cast("array<int>")
+    runs = F.zip_with(F.slice(numbers, 1, F.length("token")), F.slice(numbers, 2, F.length("token")), _step_number)
+    terms = F.zip_with(runs, "symbols", lambda step, s: steps[step] + within_class[F.instr(listed, F.lower(s)) - 1])
+    return F.exp(F.least(F.aggregate(terms, F.col("n") * F.log("k"), lambda a, b: a + b), F.lit(0.0)))
+
+
+def _step_number(before: Column, after: Column) -> Column:
+    return len(_NAME_STEPS) * before + after
+
+
 def _chi_squared_tail(statistic: Column, freedom: Column) -> Column:
     """By the cube-root transform of Wilson and Hilferty."""
     variance = 2 / (9 * freedom)

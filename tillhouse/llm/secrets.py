@@ -1,12 +1,13 @@
 """Finding passwords, keys and tokens, with built-in functions only.
 
-Three fixed rules always report their matches. Beyond those, every long token that is not a plain word or
-number takes the tests in :mod:`tillhouse.llm.randomness`, and is reported as ``random`` unless it fails them.
+Three fixed rules always report their matches. Beyond those, every token that is not a plain word or number takes
+the tests in :mod:`tillhouse.llm.randomness`. So do its segments, since a key may follow a prefix or end a path.
 
-What counts as failing is set for the whole corpus by the Benjamini-Hochberg procedure, separately for each
-encoding and each doubling of length. It bounds the expected share of truly random tokens among those that
-are let go. Where most tokens of a kind are names or paths, the bar for being reported is therefore high;
-where most are keys, it is low. The tests are weak on short tokens, so those get a higher bar as well.
+A token is reported as ``random`` if the tests rule out that it is a name, and do not rule out that it is random.
+Both bars are set for the whole corpus by the Benjamini-Hochberg procedure, separately for each encoding and each
+doubling of length. The first bounds the expected share of names among the tokens reported, and the second that of
+random tokens among those let go. Where most tokens of a kind are names or paths, the bar for being reported is
+therefore high; where most are keys, it is low.
 
 Null and empty texts have no findings. Rows that agree in id and text are reported once.
 """
@@ -27,22 +28,24 @@ RULES = {
 MIN_ASSIGNED_LENGTH = 6
 
 _SYMBOL = "[A-Za-z0-9+/_-]"
+# Cutting a token at nothing, or at each set of signs, leaves the segments that fit one of the encodings.
+_SEPARATORS = ["(?!)", "[+/]", "[_-]", "[+/_-]"]
+_PLAIN = "(?:[A-Z]?[a-z]++|[A-Z]++|[0-9]++)"
 # P-values are counted in bins, eight to each halving, so that no step has to sort all tokens.
 _BINS_PER_HALVING = 8
 _LAST_BIN = 400
 
 
-def find_secrets(docs: DataFrame, min_length: int = 16, false_discovery_rate: float = 0.01) -> DataFrame:
+def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.01) -> DataFrame:
     """The findings, as :mod:`tillhouse.llm.spans` describes them. A token that overlaps a rule's match is not repeated.
 
-    The rate holds for tokens of 64 characters or more, and doubles with each halving of the length.
+    Short names obey no model well, so below 32 characters the rate is divided by ten with each halving of length.
     """
-    plain = f"(?:[A-Z]?[a-z]++|[A-Z]++|[0-9]++)(?!{_SYMBOL})"
-    candidate = f"(?<!{_SYMBOL})(?={_SYMBOL}{{{min_length}}})(?!{plain}){_SYMBOL}++={{0,2}}"
+    candidate = f"(?<!{_SYMBOL})(?!{_PLAIN}(?!{_SYMBOL})){_SYMBOL}++={{0,2}}"
     matches = _matches(docs, {**RULES, "random": candidate})
     assigned = F.regexp_extract("token", RULES["assign"], 2)
     matches = matches.where((F.col("kind") != "assign") | (F.length(assigned) >= MIN_ASSIGNED_LENGTH))
-    matches = matches.withColumn("by_rule", F.col("kind") != "random")
+    matches = _with_segments(matches.withColumn("by_rule", F.col("kind") != "random"))
 
     # Both frames end at the current row, so each is one pass however many matches a text has.
     forward, backward = (Window.partitionBy("doc").orderBy(order) for order in (F.asc("start"), F.desc("start")))
@@ -54,6 +57,8 @@ def find_secrets(docs: DataFrame, min_length: int = 16, false_discovery_rate: fl
     candidates = matches.where("NOT by_rule")
     random = _random_tokens(candidates.select("token").distinct(), false_discovery_rate)
     added = salted_join(candidates.where("NOT covered"), random, ["token"], ["doc", "start"], "semi")
+    enclosing = Window.partitionBy("doc").orderBy("start", F.desc("end")).rowsBetween(Window.unboundedPreceding, -1)
+    added = added.withColumn("covered", F.max("end").over(enclosing) >= F.col("end")).where("covered IS NOT TRUE")
     return matches.where("by_rule").unionByName(added).select("doc.*", "kind", "start", "end", "by_rule")
 
 
@@ -76,19 +81,34 @@ def _matches(docs: DataFrame, patterns: dict[str, str]) -> DataFrame:
     return rows.withColumn("start", F.col("end") - F.length("token"))
 
 
+def _with_segments(matches: DataFrame) -> DataFrame:
+    """The matches, and the segments of each candidate that are no plain words or numbers."""
+    has_signs = ~F.col("by_rule") & F.col("token").rlike(_SEPARATORS[-1])
+    separator = F.explode(F.when(has_signs, F.lit(_SEPARATORS)).otherwise(F.lit(_SEPARATORS[:1])))
+    rows = matches.withColumn("separator", separator).selectExpr("*", "posexplode(split(token, separator))")
+    so_far = Window.partitionBy("doc", "kind", "start", "separator").orderBy("pos")
+    end = (F.col("start") + F.sum(F.length("col") + 1).over(so_far) - 1).cast("int")
+    rows = rows.select("doc", "kind", "by_rule", F.col("col").alias("token"), end.alias("end"))
+    rows = rows.where(F.col("by_rule") | ~F.col("token").rlike(f"^{_PLAIN}?=*$"))
+    return rows.withColumn("start", F.col("end") - F.length("token")).distinct()
+
+
 def _random_tokens(tokens: DataFrame, rate: float) -> DataFrame:
-    """The tokens whose randomness the Benjamini-Hochberg procedure does not reject."""
-    level = F.floor(-_BINS_PER_HALVING * F.log2(F.greatest("p", F.lit(1e-300))))
     scale = F.floor(F.log2(F.length("token"))).alias("scale")
-    binned = F.greatest(F.least(level, F.lit(_LAST_BIN)), F.lit(0)).alias("bin")
-    tested = materialize(with_p_values(tokens).select("token", "encoding", scale, binned))
+    tested = materialize(with_p_values(tokens).select("token", "encoding", scale, "p", "p_name"))
+    tested = _with_rejections(tested, "p_name", rate * F.pow(10, F.least(F.col("scale") - 5, F.lit(0))), "no_name")
+    return _with_rejections(tested, "p", F.lit(rate), "patterned").where("no_name AND NOT patterned").select("token")
+
 
+def _with_rejections(tested: DataFrame, p_value: str, rate: Column, name: str) -> DataFrame:
+    """Add the column ``name``: whether the Benjamini-Hochberg procedure rejects what ``p_value`` tests."""
+    level = F.floor(-_BINS_PER_HALVING * F.log2(F.greatest(p_value, F.lit(1e-300))))
+    binned = F.greatest(F.least(level, F.lit(_LAST_BIN)), F.lit(0))
     stratum = Window.partitionBy("encoding", "scale")
     share = F.sum("count").over(stratum.orderBy(F.desc("bin"))) / F.sum("count").over(stratum)
-    allowed = rate * F.pow(2, F.greatest(6 - F.col("scale"), F.lit(0))) * share
-    bins = tested.groupBy("encoding", "scale", "bin").count()
-    bins = bins.withColumn("rejected", F.pow(2, -F.col("bin") / _BINS_PER_HALVING) <= allowed)
+    bins = tested.groupBy("encoding", "scale", binned.alias("bin")).count()
+    bins = bins.withColumn("rejected", F.pow(2, -F.col("bin") / _BINS_PER_HALVING) <= rate * share)
     # At most one row for each encoding and doubling of length.
     cuts = bins.where("rejected").groupBy("encoding", "scale").agg(F.min("bin").alias("cut"))
     judged = tested.join(F.broadcast(cuts), ["encoding", "scale"], "left")
-    return judged.where("cut IS NULL OR bin < cut").select("token")
+    return judged.withColumn(name, F.coalesce(binned >= F.col("cut"), F.lit(False))).drop("cut")
