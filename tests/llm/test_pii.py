@@ -11,6 +11,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import assert_columns_kept, documents, odd_rows, prose, stored_texts, with_clashing_columns
+from tests.llm.letters import DEVELOPMENT, HELD_OUT, marked
 from tests.support import bag, rows_of
 from tillhouse.llm import pii, queries, spans
 from tillhouse.llm.crf import Field, Graph
@@ -69,8 +70,8 @@ def test_beliefs_match_enumeration_on_a_tree_and_nearly_on_a_loop(edges, toleran
 
 def test_distant_repeats_take_the_label_of_the_one_clear_mention():
     filler = f" {prose(300, 1)}. "
-    assert labelled(f"Okafor came.{filler}Then Okafor left.") == []
-    assert labelled(f"Okafor came.{filler}Frau Ada Okafor spoke.{filler}" + "Okafor left. " * 40) == [
+    assert labelled(f"Okafor is near.{filler}Okafor is far.") == []
+    assert labelled(f"Okafor is near.{filler}Frau Ada Okafor spoke.{filler}" + "Okafor left. " * 40) == [
         ("person", "Okafor"),
         ("person", "Ada Okafor"),
         *[("person", "Okafor")] * 40,
@@ -114,14 +115,42 @@ def test_accuracy_on_held_out_examples_and_the_part_that_edges_play(spark):
         (text, [dict(zip(("kind", "start", "end"), span, strict=True)) for span in truth])
         for text, truth in made_up_examples(500, 2)
     ]
+    odd_spans = [None, {"kind": "city", "start": 0, "end": 4}, {"kind": "person", "end": 4}]
+    odd = [(None, None), *((f"Oslo {number}", odd_spans) for number in range(9))]
     table = documents(
-        spark, [*rows, (None, None)], "text string, spans array<struct<kind: string, start: int, end: int>>"
+        spark, [*rows, *odd], "text string, spans array<struct<kind: string, start: int, end: int>>"
     )
     tagger = pii.train_tagger(table, max_rows=400)
     assert errors(tagger) < 0.03 * sum(map(len, truths))
     assert errors(replace(tagger, pairwise=0 * tagger.pairwise)) > errors(tagger)
 
 
+@pytest.mark.parametrize(
+    ("text", "names"),
+    [
+        ("Patient Maria Gonzalez was admitted. Gonzalez said so.", ["Maria Gonzalez", "Gonzalez"]),
+        ("Contact Jane Doe for details", ["Jane Doe"]),
+        ("Dear Hiring Manager, Hiring is hard for a Manager.", []),
+    ],
+)
+def test_a_name_needs_no_title_and_a_greeting_makes_no_name(text, names):
+    assert labelled(text) == [("person", name) for name in names]
+
+
+@pytest.mark.parametrize("letters", [DEVELOPMENT, HELD_OUT], ids=["development", "held out"])
+def test_names_in_hand_written_text_are_found_and_skip_edges_find_more(letters):
+    texts, truths = zip(*map(marked, letters), strict=True)
+
+    def precision_and_recall(tagger: pii.Tagger) -> tuple[float, float]:
+        found = [{span[1:3] for span in own} for own in pii.tag(texts, tagger)]
+        right = sum(len(ours & truth) for ours, truth in zip(found, truths, strict=True))
+        return right / sum(map(len, found)), right / sum(map(len, truths))
+
+    precision, recall = precision_and_recall(pii.default_tagger())
+    assert precision >= 0.7 and recall >= 0.6
+    assert recall > precision_and_recall(pii.default_tagger(ties=()))[1]
+
+
 def test_odd_rows_are_summarized_and_redacted(spark):
     private = [(None, "😀 Dr Okafor: a@b.org")] * 2 + [
         (903, "10.0.0.1 or " * 5_000),

@@ -4,18 +4,39 @@ See Sutton and McCallum, "Collective Segmentation and Labeling of Distant Entiti
 """
 
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 
 SWEEPS = 12
 DAMPING = 0.3
 
+_TRAINING_SWEEPS = 3
+_ALONE_WEIGHT = 3
+_LEARNING_RATE = 0.4
+
+
+@dataclass(frozen=True)
+class Indicators:
+    """A sparse matrix with a one at each pair of ``rows`` and ``columns``."""
+
+    rows: np.ndarray
+    columns: np.ndarray
+    shape: tuple[int, int]
+
+    def __matmul__(self, dense: np.ndarray) -> np.ndarray:
+        sums = [np.bincount(self.rows, column.take(self.columns), self.shape[0]) for column in dense.T.copy()]
+        return np.column_stack(sums)
+
+    def transpose(self) -> "Indicators":
+        return Indicators(self.columns, self.rows, self.shape[::-1])
+
 
 @dataclass(frozen=True)
 class Graph:
     """``features`` has a row for each node. ``edges`` has a row for each edge: two nodes and the kind of edge."""
 
-    features: np.ndarray
+    features: np.ndarray | Indicators
     edges: np.ndarray
 
 
@@ -26,7 +47,7 @@ class Field:
     unary: np.ndarray
     pairwise: np.ndarray
 
-    def marginals(self, graph: Graph) -> tuple[np.ndarray, np.ndarray]:
+    def marginals(self, graph: Graph, sweeps: int = SWEEPS) -> tuple[np.ndarray, np.ndarray]:
         """The probabilities of each node's labels, and of each edge's pairs of labels.
 
         The number of sweeps is fixed, so a node's result does not depend on other parts of a batch.
@@ -34,11 +55,11 @@ class Field:
         first, second, kind = graph.edges.T
         local, coupling = graph.features @ self.unary, np.exp(self.pairwise)[kind]
         forward = backward = np.zeros((len(kind), local.shape[1]))
-        for sweep in range(SWEEPS + 1):
+        for sweep in range(sweeps + 1):
             beliefs = local + _sum_by(second, forward, len(local)) + _sum_by(first, backward, len(local))
             # A node tells a neighbour what it believes without that neighbour's own message.
             from_first, from_second = _softmax(beliefs[first] - backward), _softmax(beliefs[second] - forward)
-            if sweep < SWEEPS:
+            if sweep < sweeps:
                 forward = DAMPING * forward + (1 - DAMPING) * np.log(np.einsum("ea,eab->eb", from_first, coupling))
                 backward = DAMPING * backward + (1 - DAMPING) * np.log(np.einsum("eb,eab->ea", from_second, coupling))
         pairs = from_first[:, :, None] * coupling * from_second[:, None, :]
@@ -46,21 +67,29 @@ class Field:
 
     @classmethod
     def fit(
-        cls, graph: Graph, labels: np.ndarray, n_labels: int, n_kinds: int, steps: int = 60, penalty: float = 0.3
+        cls, graph: Graph, labels: np.ndarray, n_labels: int, n_kinds: int, steps: int = 60, penalty: float = 1.5
     ) -> "Field":
-        """Maximise the penalised likelihood by AdaGrad. The gradient is observed minus expected counts."""
+        """Maximise the penalised likelihood by Adam. The gradient is observed minus expected counts.
+
+        Each node's likelihood without its edges is added. Otherwise one clear mention would excuse all its repeats
+        from teaching anything. Agreement is worth the same for every label, so that mere repetition favours none.
+        """
         field = cls(np.zeros((graph.features.shape[1], n_labels)), np.zeros((n_kinds, n_labels, n_labels)))
         first, second, kind = graph.edges.T
         truth = np.eye(n_labels)[labels]
         true_pairs = truth[first][:, :, None] * truth[second][:, None, :]
-        history = [np.full_like(weights, 1e-6) for weights in (field.unary, field.pairwise)]
-        for _ in range(steps):
-            nodes, pairs = field.marginals(graph)
-            errors = (graph.features.T @ (truth - nodes), np.tensordot(np.eye(n_kinds)[kind].T, true_pairs - pairs, 1))
-            for weights, error, squares in zip((field.unary, field.pairwise), errors, history, strict=True):
+        history = [np.zeros((2, *weights.shape)) for weights in (field.unary, field.pairwise)]
+        for step in range(steps):
+            nodes, pairs = field.marginals(graph, _TRAINING_SWEEPS)
+            by_kind = np.tensordot(np.eye(n_kinds)[kind].T, true_pairs - pairs, 1)
+            np.einsum("kaa->ka", by_kind)[:] = np.einsum("kaa->k", by_kind)[:, None]
+            alone = _softmax(graph.features @ field.unary)
+            errors = graph.features.transpose() @ (truth - nodes + _ALONE_WEIGHT * (truth - alone)), by_kind
+            for weights, error, (mean, square) in zip((field.unary, field.pairwise), errors, history, strict=True):
                 gradient = error - penalty * weights
-                squares += gradient**2
-                weights += gradient / np.sqrt(squares)
+                mean += 0.3 * (gradient - mean)
+                square += 0.2 * (gradient**2 - square)
+                weights += _LEARNING_RATE * (1 - step / steps) * mean / np.sqrt(square + 1)
         return field
 
 
@@ -69,5 +98,6 @@ def _sum_by(nodes: np.ndarray, messages: np.ndarray, n_nodes: int) -> np.ndarray
 
 
 def _softmax(scores: np.ndarray) -> np.ndarray:
-    weights = np.exp(scores - scores.max(axis=1, keepdims=True))
-    return weights / weights.sum(axis=1, keepdims=True)
+    """Column by column, since NumPy is slow to reduce many short rows."""
+    weights = np.exp(scores - reduce(np.maximum, scores.T)[:, None])
+    return weights / sum(weights.T)[:, None]

@@ -10,103 +10,134 @@ Documents are labelled where they lie, and nothing is shuffled. Null and empty t
 repeated row repeats its findings.
 """
 
-from collections import defaultdict
-from collections.abc import Iterable, Iterator, Sequence
+from collections import Counter, defaultdict
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
 from functools import cache
-from itertools import pairwise
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.batches import chunks
-from tillhouse.llm.crf import Field, Graph
+from tillhouse.llm.crf import Field, Graph, Indicators
 from tillhouse.llm.documents import KEY_TYPE, keyed_texts, text_of
 from tillhouse.llm.pii_examples import Example, made_up_examples
-from tillhouse.llm.pii_mentions import FEATURES, RULE_KINDS, TIES, WORTH_READING, Mention, find_mentions
+from tillhouse.llm.pii_mentions import RULE_KINDS, TIES, Mention, find_mentions
 from tillhouse.llm.workers import ship_library
 
 LABELS = ("none", *RULE_KINDS, "person")
 EDGE_KINDS = ("chain", *TIES)
 
-_COLUMNS = {feature: number for number, feature in enumerate(FEATURES)}
+# A rarer feature would be learned by heart. It is trained as an unknown one instead.
+_MIN_DOCUMENTS = 4
+_CHUNK_BYTES = 1 << 18
 _SPAN = pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "by_rule": pa.bool_()})
 
 
+class FeatureRows(dict):
+    """The row of each feature's weights. All unknown values of ``name=value`` share the row of ``name=``."""
+
+    def __missing__(self, feature: str) -> int:
+        return self.get(feature[: feature.find("=") + 1], -1)
+
+
+@dataclass(frozen=True)
+class Tagger(Field):
+    """A field with the row of each feature that it knows, and the ties along which it draws skip edges."""
+
+    features: FeatureRows
+    ties: Sequence[str]
+
+
 @cache
-def default_tagger(examples: int = 400) -> Field:
+def default_tagger(examples: int = 1_500, ties: Sequence[str] = TIES) -> Tagger:
     """A field trained on made-up sentences."""
-    return _fit(made_up_examples(examples))
+    return _fit(made_up_examples(examples, with_prose=True), ties)
+
 
+def train_tagger(labelled: DataFrame, max_rows: int = 2_000) -> Tagger:
+    """Train on at most ``max_rows`` rows, chosen by hash, of ``text`` and ``spans`` (each a kind, start and end).
 
-def train_tagger(labelled: DataFrame, max_rows: int = 2_000) -> Field:
-    """Train on at most ``max_rows`` rows, chosen by hash, of ``text`` and ``spans`` (each a kind, start and end)."""
+    Spans that are incomplete, or whose kind is not one of ``LABELS``, are ignored.
+    """
     rows = labelled.select(text_of().alias("text"), "spans").orderBy(F.xxhash64("text")).limit(max_rows).collect()
-    return _fit((row.text, [(span.kind, span.start, span.end) for span in row.spans or ()]) for row in rows)
+    spans = ([(s.kind, s.start, s.end) for s in row.spans or () if s and s.kind in LABELS] for row in rows)
+    return _fit((row.text, [s for s in own if None not in s]) for row, own in zip(rows, spans, strict=True))
 
 
-def find_personal_data(docs: DataFrame, tagger: Field | None = None, min_probability: float = 0.7) -> DataFrame:
+def find_personal_data(docs: DataFrame, tagger: Tagger | None = None, min_probability: float = 0.7) -> DataFrame:
     """The findings, as :mod:`tillhouse.llm.spans` describes them. Their kinds are those of the rules and ``person``."""
     ship_library(docs.sparkSession)
     tagger = tagger or default_tagger()
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            batch = batch.filter(pc.match_substring_regex(batch["text"], WORTH_READING))
-            for rows in (batch[part] for part in chunks(batch["text"])):
-                found = tag(rows["text"].to_pylist(), tagger, min_probability)
-                yield pa.record_batch({"doc": rows["doc"], "spans": pa.array(found, pa.list_(_SPAN))})
+        for rows in (batch[part] for batch in batches for part in chunks(batch["text"], _CHUNK_BYTES)):
+            found = tag(rows["text"].to_pylist(), tagger, min_probability)
+            yield pa.record_batch({"doc": rows["doc"], "spans": pa.array(found, pa.list_(_SPAN))})
 
     schema = f"doc {KEY_TYPE}, spans array<struct<kind: string, start: int, end: int, by_rule: boolean>>"
     return keyed_texts(docs).mapInArrow(scan, schema).select("doc.*", F.inline("spans"))
 
 
-def tag(texts: Sequence[str], tagger: Field, min_probability: float = 0.7) -> list[list[tuple[str, int, int, bool]]]:
+def tag(texts: Sequence[str], tagger: Tagger, min_probability: float = 0.7) -> list[list[tuple[str, int, int, bool]]]:
     """For each text its spans as (kind, start, end, by_rule). Neighbouring words of a name become one span."""
     documents = [find_mentions(text) for text in texts]
-    beliefs = iter(tagger.marginals(_graph(documents))[0].tolist())
+    beliefs, _ = tagger.marginals(_graph(*_nodes_and_edges(documents, tagger.ties), tagger.features))
+    labels = iter(np.where(1 - beliefs[:, 0] >= min_probability, 1 + beliefs[:, 1:].argmax(axis=1), 0).tolist())
     found = [[] for _ in texts]
     for mentions, spans in zip(documents, found, strict=True):
-        for mention, (harmless, *others) in zip(mentions, beliefs, strict=False):
-            if mention.rule or 1 - harmless >= min_probability:
-                kind, start = mention.rule or LABELS[1 + others.index(max(others))], mention.start
+        for mention, label in zip(mentions, labels, strict=False):
+            if mention.rule or label:
+                kind, start = mention.rule or LABELS[label], mention.start
                 if kind == "person" and spans and spans[-1][0] == "person" and spans[-1][2] + 1 == start:
                     start = spans.pop()[1]
                 spans.append((kind, start, mention.end, mention.rule is not None))
     return found
 
 
-def _fit(examples: Iterable[Example]) -> Field:
+def _fit(examples: Iterable[Example], ties: Sequence[str] = TIES) -> Tagger:
     documents, labels = [], []
     for text, spans in examples:
         documents.append(find_mentions(text))
         for mention in documents[-1]:
             kinds = (kind for kind, start, end in spans if start < mention.end and mention.start < end)
             labels.append(LABELS.index(mention.rule or next(kinds, "none")))
-    return Field.fit(_graph(documents), np.array(labels, int), len(LABELS), len(EDGE_KINDS))
+    seen = Counter(chain.from_iterable(set(chain(*_nodes_and_edges([own], ties)[0])) for own in documents))
+    kept = {name if n >= _MIN_DOCUMENTS else name[: name.find("=") + 1] for name, n in seen.items()}
+    features = FeatureRows((feature, row) for row, feature in enumerate(sorted(kept)))
+    graph = _graph(*_nodes_and_edges(documents, ties), features)
+    field = Field.fit(graph, np.array(labels, int), len(LABELS), len(EDGE_KINDS))
+    return Tagger(field.unary, field.pairwise, features, ties)
 
 
-def _graph(documents: Sequence[Sequence[Mention]]) -> Graph:
-    """One graph for a batch, with no edge between two documents."""
-    nodes = [mention for mentions in documents for mention in mentions]
-    features, edges, first = np.zeros((len(nodes), len(FEATURES)), np.float32), {}, 0
+def _nodes_and_edges(documents: Sequence[Sequence[Mention]], ties: Sequence[str]) -> tuple[list[list[str]], dict]:
+    """Each node's features, and the kind of edge between pairs of nodes. No edge joins two documents."""
+    features, edges = [], {}
     for mentions in documents:
-        similar = defaultdict(list)
+        first, similar, end = len(features), defaultdict(list), None
         for node, mention in enumerate(mentions, first):
-            features[node, [_COLUMNS[feature] for feature in mention.features]] = 1
-            if node > first and nodes[node - 1].end + 1 == mention.start:
+            features.append([*mention.features, *mention.evidence])
+            if end == mention.start - 1:
                 edges[node - 1, node] = EDGE_KINDS.index("chain")
             for key in dict.fromkeys(mention.keys):
                 similar[key].append(node)
+            end = mention.end
+        tied = [(tie, members) for (tie, _), members in similar.items() if len(members) > 1 and tie in ties]
         # Where two tokens are tied in several ways, the closest tie is written last and decides the edge.
-        for (tie, _), members in sorted(similar.items(), key=lambda item: -TIES.index(item[0][0])):
-            if len(members) > 1:
-                evidence = set().union(*(nodes[node].evidence for node in members))
-                features[np.ix_(members, [_COLUMNS[f"{tie}:{feature}"] for feature in evidence])] = 1
-                edges |= dict.fromkeys(
-                    [*pairwise(members), *((members[0], node) for node in members[2:])], EDGE_KINDS.index(tie)
-                )
-        first += len(mentions)
-    return Graph(features, np.array([(*ends, kind) for ends, kind in edges.items()], int).reshape(-1, 3))
+        for tie, members in sorted(tied, key=lambda group: -TIES.index(group[0])):
+            for evidence in sorted({own for node in members for own in mentions[node - first].evidence}):
+                for node in members:
+                    features[node].append(f"{tie}:{evidence}")
+            pairs = [*pairwise(members), *((members[0], node) for node in members[2:])]
+            edges |= dict.fromkeys(pairs, EDGE_KINDS.index(tie))
+    return features, edges
+
+
+def _graph(features: Sequence[Sequence[str]], edges: Mapping[tuple[int, int], int], known: FeatureRows) -> Graph:
+    columns = np.fromiter(map(known.__getitem__, chain.from_iterable(features)), int)
+    rows = np.repeat(np.arange(len(features)), np.fromiter(map(len, features), int))
+    matrix = Indicators(rows[columns >= 0], columns[columns >= 0], (len(features), len(known)))
+    return Graph(matrix, np.array([(*ends, kind) for ends, kind in edges.items()], int).reshape(-1, 3))

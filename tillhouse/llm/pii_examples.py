@@ -4,7 +4,8 @@ import random
 import re
 from collections.abc import Iterator
 
-from tillhouse.llm.pii_mentions import INTRODUCTIONS, NOT_NAMES, NUMBER_CUES, TITLES, passes_luhn
+from tillhouse.llm import name_examples
+from tillhouse.llm.pii_mentions import INTRODUCTIONS, NUMBER_CUES, TITLES, passes_luhn
 
 Example = tuple[str, list[tuple[str, int, int]]]
 
@@ -47,12 +48,15 @@ SCENES = [
 ]
 
 
-def made_up_examples(count: int, seed: int = 0) -> Iterator[Example]:
-    """Short documents of up to three scenes, each with its spans as (kind, start, end)."""
+def made_up_examples(count: int, seed: int = 0, with_prose: bool = False) -> Iterator[Example]:
+    """Short documents of up to three scenes, each with its spans as (kind, start, end).
+
+    ``with_prose`` puts sentences about persons, places and things in place of most scenes.
+    """
     rng = random.Random(seed)
     for _ in range(count):
-        sentences = []
-        for opening, sequels in rng.sample(SCENES, rng.randint(1, 3)):
+        sentences = name_examples.sentences(rng) if with_prose else []
+        for opening, sequels in rng.sample(SCENES, rng.randint(0, 1) if with_prose else rng.randint(1, 3)):
             values = _values(rng)
             sentences += [
                 template.format(**values) for template in (opening, *rng.choices(sequels, k=rng.randint(0, 4)))
@@ -69,7 +73,7 @@ def _values(rng: random.Random) -> dict[str, str]:
     def digits(count: int) -> str:
         return "".join(rng.choices("123456789", k=count))
 
-    first, last = ("".join(rng.choice("bdklmnrst") + rng.choice("aeiou") for _ in range(3)) for _ in range(2))
+    first, last = (name_examples.nonsense(rng) for _ in range(2))
     area, exchange, line, stem = digits(3), digits(3), digits(4), "4" + digits(14)
     valid = next(stem + check for check in "0123456789" if passes_luhn(stem + check))
     mistyped = stem + str((int(valid[-1]) + 1) % 10)
@@ -79,7 +83,7 @@ def _values(rng: random.Random) -> dict[str, str]:
         **{cue: rng.choice(choices.split("|")) for cue, choices in words.items()},
         "first": first.title(),
         "last": last.title(),
-        "nobody": rng.choice(sorted(NOT_NAMES)).title(),
+        "nobody": name_examples.role(rng),
         "user": first + rng.choice("._") + last,
         "byte": str(rng.randrange(256)),
         "dialled": rng.choice([f"({area}) {exchange}-{line}", f"{area}-{exchange}-{line}"]),

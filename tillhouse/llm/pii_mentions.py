@@ -1,12 +1,14 @@
 """The tokens of a text that may be personal data: the nodes of its skip-chain graph.
 
-Matches of four fixed rules are nodes, and so are other numbers, capitalised words after a cue such as a title,
-and every repeat of those words or of an address's user name. All other tokens are taken to be harmless.
+Matches of four fixed rules are nodes, and so is every capitalised word, every number of four digits or more, and
+every repeat of an address's user name. Features describe a token's shape, its affixes and what stands around it.
+The word lists here only name some of those features; what each is worth is learned.
 """
 
 from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 from itertools import accumulate
 
 import regex
@@ -22,10 +24,6 @@ NUMBER_CUES = {
     "ending": "ending|ends|endet|terminant|termina",
     "other": "order|invoice|ticket|isbn|version|serial|tracking|ref|year|page|total|build",
 }
-# Capitalised words that follow a greeting but name nobody.
-NOT_NAMES = frozenset(
-    "all colleagues customer customers everyone friend friends i madam reader sir team the user".split()
-)
 
 NUMBER_SHAPES = {
     "date": r"\d{4}([.-])\d\d?\1\d\d?|\d\d?([.-])\d\d?\2\d{4}",
@@ -36,22 +34,8 @@ NUMBER_SHAPES = {
 }
 _LENGTHS = (4, 5, 7, 12, 20)
 
-_EVIDENCE = [
-    *(f"rule={kind}" for kind in RULE_KINDS),
-    *(f"cue={cue}" for cue in (*NUMBER_CUES, "title", "introduction")),
-]
 # How similar tokens are tied: as the same word or number, by their last four digits, or as a part of an address.
 TIES = ("same", "last_four", "address")
-FEATURES = [
-    *_EVIDENCE,
-    *("word", "user_name", "sentence_start", "not_name", "follows_name", "checks_out"),
-    *(f"shape={shape}" for shape in NUMBER_SHAPES),
-    *(f"digits>={length}" for length in _LENGTHS),
-    *(f"{tie}:{evidence}" for tie in TIES for evidence in _EVIDENCE),
-]
-
-# Only a text in which this occurs can have a node. It is also valid for Arrow, which tests a whole batch.
-WORTH_READING = rf"[0-9@]|(?:{TITLES}|(?i:{INTRODUCTIONS}))\.?\s+\p{{Lu}}"
 
 # The optional domain and the look-behind spare retries inside a run of characters, and change no match.
 _EMAIL = regex.compile(r"[A-Za-z0-9._%+-]++(@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+)?")
@@ -64,11 +48,10 @@ _NUMBER = regex.compile(
     r"|\(?\d++(?:(?:\) ?|[ .-])(?!\d{12})\d++)*+)(?P<glued>\w?)"
 )
 _NAME = r"\p{Lu}[\p{L}\p{M}]*+(?:['’-]\p{Lu}[\p{L}\p{M}]*+)*+"
-_CUED = regex.compile(
-    rf"\b(?:(?P<title>{TITLES})\.?|(?i:{INTRODUCTIONS}))\s++(?!(?:{TITLES})\b)"
-    rf"(?P<name>{_NAME})(?: (?P<name>{_NAME})){{0,2}}"
-)
-_CAPITALISED = regex.compile(rf"\b{_NAME}")
+# Capitalised words in a row. An initial may have its point.
+_PHRASE = regex.compile(rf"(?P<word>{_NAME})(?:(?:(?<=\p{{L}} \p{{Lu}})\.)? (?P<word>{_NAME}))*+")
+_TITLES, _INTRODUCTIONS = frozenset(TITLES.split("|")), tuple(INTRODUCTIONS.split("|"))
+_HAS_DIGIT = regex.compile("[0-9]")
 _USER_NAME = regex.compile(r"[A-Za-z0-9_%+-]++(?:\.[A-Za-z0-9_%+-]++)*+")
 _NUMBER_CUE = regex.compile(
     "|".join(rf"\b(?P<{cue}>{words})\b" for cue, words in NUMBER_CUES.items()), regex.IGNORECASE
@@ -79,25 +62,25 @@ _CUE_REACH = 30
 _CUE_BARRIER = regex.compile(r"[0-9]|[.!?]\s+(?=\p{Lu})")
 
 
-@dataclass
+@dataclass(slots=True)
 class Mention:
     """A node. Those that share one of their ``keys``, which are pairs of a tie and a value, get a skip edge."""
 
     start: int
     end: int
-    features: set[str]
+    features: list[str]
     keys: list[tuple[str, str]] = field(default_factory=list)
     rule: str | None = None
-
-    @property
-    def evidence(self) -> set[str]:
-        return {feature for feature in self.features if feature.startswith(("rule=", "cue="))}
+    # Features that also count for the nodes tied to this one.
+    evidence: tuple[str, ...] = ()
 
 
 def rule_matches(text: str) -> Iterator[tuple[str, int, int]]:
     """Each rule's leftmost matches that do not overlap, without those that fail its check."""
     if "@" in text:
         yield from (("email", *match.span()) for match in _EMAIL.finditer(text) if match[1])
+    if not _HAS_DIGIT.search(text):
+        return
     for match in _IP.finditer(text):
         # Four significant digits are enough to tell that a part is too large.
         if all(int(part.lstrip("0")[:4] or 0) <= 255 for part in match[0].split(".")):
@@ -119,7 +102,7 @@ def find_mentions(text: str) -> list[Mention]:
     starts, reach = [mention.start for mention in ruled], list(accumulate((mention.end for mention in ruled), max))
     wanted = {value for mention in ruled for tie, value in mention.keys if tie == "address"}
     mentions, taken = list(ruled), 0
-    for mention in sorted([*_user_names(text, wanted), *_numbers(text), *_names(text, wanted)], key=lambda m: m.start):
+    for mention in sorted([*_user_names(text, wanted), *_numbers(text), *_words(text, wanted)], key=lambda m: m.start):
         before = bisect_right(starts, mention.end - 1)
         if mention.start >= taken and (not before or reach[before - 1] <= mention.start):
             mentions.append(mention)
@@ -135,43 +118,76 @@ def _ruled(text: str, kind: str, start: int, end: int) -> Mention:
         distinctive = [user] if len(user) >= 5 and not user.isalpha() else []
         names = regex.fullmatch(r"([a-z]{3,})[._]([a-z]{3,})[0-9]*", user)
         keys = [("address", value) for value in (*distinctive, *(names.groups() if names else ()))]
-    return Mention(start, end, {f"rule={kind}"}, keys, kind)
+    return Mention(start, end, [], keys, kind, (f"rule={kind}",))
 
 
 def _user_names(text: str, wanted: set[str]) -> Iterator[Mention]:
     for match in _USER_NAME.finditer(text) if wanted else ():
         if match[0].lower() in wanted and not match[0].isalpha():
-            yield Mention(*match.span(), {"user_name"}, [("address", match[0].lower())])
+            yield Mention(*match.span(), ["user_name"], [("address", match[0].lower())])
 
 
 def _numbers(text: str) -> Iterator[Mention]:
-    for match in _NUMBER.finditer(text):
+    for match in _NUMBER.finditer(text) if _HAS_DIGIT.search(text) else ():
         digits = _digits(match[0])
         if match["glued"] or len(digits) < _LENGTHS[0]:
             continue
         shape = next(shape for shape, pattern in _SHAPES.items() if pattern.fullmatch(match[0]))
         length = _LENGTHS[bisect_right(_LENGTHS, len(digits)) - 1]
         context = _CUE_BARRIER.split(text[max(match.start() - _CUE_REACH, 0) : match.start()])[-1]
-        cues = [f"cue={cue.lastgroup}" for cue in _NUMBER_CUE.finditer(context)]
-        features = {f"shape={shape}", f"digits>={length}", *cues[-1:]}
+        cues = tuple(f"cue={cue.lastgroup}" for cue in _NUMBER_CUE.finditer(context))
+        features = [f"shape={shape}", f"digits>={length}"]
         if 13 <= len(digits) <= 19 and passes_luhn(digits):
-            features.add("checks_out")
-        yield Mention(*match.span(), features, _number_keys(digits))
-
-
-def _names(text: str, wanted: set[str]) -> Iterator[Mention]:
-    cued = {}
-    for match in _CUED.finditer(text):
-        for number, start in enumerate(match.starts("name")):
-            cued[start] = {"cue=title" if match["title"] else "cue=introduction", *["follows_name"][:number]}
-    words = list(_CAPITALISED.finditer(text)) if cued or wanted else []
-    known = wanted | {match[0].lower() for match in words if match.start() in cued}
-    for match in words:
-        if (word := match[0].lower()) in known:
-            before = text[max(match.start() - 2, 0) : match.start()].strip(" ")
-            features = {"word", *cued.get(match.start(), ["sentence_start"] if before[-1:] in ".!?\n" else [])}
-            keys = [("same", word), *([("address", word)] if word in wanted else [])]
-            yield Mention(*match.span(), features | {"not_name"} if word in NOT_NAMES else features, keys)
+            features.append("checks_out")
+        yield Mention(*match.span(), features, _number_keys(digits), evidence=cues[-1:])
+
+
+def _words(text: str, wanted: set[str]) -> Iterator[Mention]:
+    spelled = set(text.split())
+    for phrase in _PHRASE.finditer(text):
+        start, end = phrase.span()
+        before, words = text[max(start - _CUE_REACH, 0) : start], phrase.captures("word")
+        if before[-1:].isalnum():
+            continue
+        cue, opening, around = _context(before, text[end : end + _CUE_REACH], len(words) == 1)
+        for number, (word, span) in enumerate(zip(words, phrase.spans("word"), strict=True)):
+            lower, others = word.lower(), len(words) - 1 - number
+            features = [*_spelling(word), *around, f"place={opening},{min(number, 2)},{min(others, 2)}"]
+            features.append("opens" if opening and not number else f"among={min(len(words), 5)}")
+            if number:
+                features.append(f"follows={words[number - 1]}")
+            if len(words) > 1:
+                features += [f"head={words[-1]}", f"head_end={words[-1][-3:]}"]
+            if text.count(word, max(span[0] - len(word) - 4, 0), span[1] + len(word) + 4) > 1:
+                features = ["doubled"]
+            if lower in spelled:
+                features.append("also_in_lower_case")
+            keys = [("same", lower), ("address", lower)] if lower in wanted else [("same", lower)]
+            # A capital says little at the start of a sentence, so how the word stands elsewhere counts too.
+            standing = ("in_phrase",) if len(words) > 1 else () if opening else ("in_sentence",)
+            cued = (f"cue={cue}",) if cue and word not in _TITLES else ()
+            yield Mention(*span, features, keys, evidence=standing + cued)
+            cue = "title" if word in _TITLES else "introduction" if lower in _INTRODUCTIONS else cue
+
+
+def _context(before: str, after: str, is_single: bool) -> tuple[str | None, bool, list[str]]:
+    """Any cue before a phrase, whether the phrase opens a sentence, and the features of the words around it."""
+    last, following = ["", *before.rsplit(None, 1)][-1], [*after.split(None, 1), "."][0].lower()
+    is_introduced = before.rstrip().lower().endswith(_INTRODUCTIONS)
+    cue = "title" if last.rstrip(".") in _TITLES else "introduction" if is_introduced else None
+    opening = not cue and (before.endswith("\n") or not (last[-1:].isalnum() or last.endswith((",", ":", ";", "("))))
+    # The same neighbour says something else about one capitalised word than about several.
+    kind, following = ("first" if opening else "one") if is_single else "many", following.rstrip(".,") or following
+    features = [f"{kind}_next={following}", f"{kind}_next_in_ed={following.endswith('ed')}"]
+    lead = f"whole_sentence={following == '.'}" if opening else f"{kind}_previous={last.lower()}"
+    return cue, opening, [*features, lead]
+
+
+@lru_cache(maxsize=1 << 15)
+def _spelling(word: str) -> tuple[str, ...]:
+    shape = "initial" if len(word) == 1 else "capitals" if word.isupper() else "plain" if word.istitle() else "mixed"
+    affixes = f"start={word[:4]}", f"end={word[-3:]}"
+    return "title" if word in _TITLES else "word", f"is={word}", f"shape={shape}", *affixes
 
 
 def _digits(text: str) -> str:
