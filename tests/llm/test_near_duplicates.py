@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from tests.events import recorded
 from tests.llm.corpus import (
     assert_columns_kept,
     documents,
@@ -82,6 +83,17 @@ def test_a_large_family_in_small_blocks_equals_brute_force(strained_spark):
     assert joined.recall >= 0.999999
 
 
+def test_ten_times_the_near_copies_move_about_ten_times_the_rows_and_lose_no_link(spark):
+    original, moved = prose(120, 9), []
+    for size in (200, 2_000):
+        docs = numbered(spark, [with_word(original, number % 120, f"edit{number}") for number in range(size)])
+        with recorded(spark) as work:
+            classes = found(jaccard_join(docs, Forest(block_nodes=10)).classes)
+        assert classes == dict.fromkeys(range(size), (0, size - 1))
+        moved.append(sum(work.shuffled))
+    assert moved[1] < 12 * moved[0]
+
+
 def test_prefixes_shorten_until_the_recall_is_reached(spark):
     texts = [text for seed in range(150) for text in (prose(50, seed), with_word(prose(50, seed), 25, "x"))]
     joined = jaccard_join(numbered(spark, texts), Forest(trees=4, target_recall=0.9))

@@ -14,6 +14,10 @@ Pairs never become rows. Candidates are dealt into blocks of bounded size, and a
 as one matrix product. It hands on a link count per node and a spanning forest of what it found. No
 bucket is capped: a large group of near copies is spread over as many tasks as it needs.
 
+Such a group mostly needs no pairs at all. Each member is measured once against the shingles that most members
+have. Those within half the allowed distance, its *core*, all reach the threshold with each other, so their links
+are simply counted. Only pairs with a member outside the core are compared.
+
 Null and empty texts are copies of each other. A repeated row is one more copy.
 """
 
@@ -34,6 +38,7 @@ from tillhouse.operators.components import smallest_connected
 from tillhouse.operators.joins import join_groups, salted_join, union_all
 from tillhouse.sources.scratch import materialize
 
+_ROUNDING = 1e-6
 _FOUND = pa.schema(
     {"node": pa.int64(), "root": pa.int64(), "links": pa.int64(), "per_mille": pa.int64(), "pairs": pa.int64()}
 )
@@ -102,10 +107,13 @@ def jaccard_join(docs: DataFrame, forest: Forest | None = None) -> Joined:
     ]
     nodes = materialize(signed.groupBy("set").agg(*per_set).withColumn("node", F.monotonically_increasing_id()))
     leaves = materialize(_crowded_leaves(nodes, forest.shortest_prefix))
-    members = materialize(_blocks(leaves, forest).join(nodes.drop("set", "size"), "node"))
-    leaves = materialize(leaves.join(members.select("node", "block"), "node"))
+    members = materialize(_families(leaves, forest).join(nodes.drop("set", "size"), "node"))
     texts, _ = sieve(keyed_texts(docs), members)
     members = materialize(texts.dropDuplicates(["doc"]).join(members, "doc").drop("doc"))
+    cores = materialize(_cores(members, forest))
+    placed = members.select("node", "anchor", "part").join(cores.drop("copies"), "node", "left")
+    placed = placed.selectExpr("node", "core", "xxhash64(anchor, part, core IS NULL) AS block")
+    leaves, members = materialize(leaves.join(placed, "node")), members.select("node", "copies", "labels", "text")
 
     levels, similarities = [], Counter()
     for depth in range(DIGITS, forest.shortest_prefix - 1, -1):
@@ -113,7 +121,7 @@ def jaccard_join(docs: DataFrame, forest: Forest | None = None) -> Joined:
         similarities.update(dict(levels[-1].where("pairs > 0").groupBy("per_mille").sum("pairs").collect()))
         if forest.recall(similarities, depth) >= forest.target_recall:
             break
-    links = union_all(levels).where("node IS NOT NULL")
+    links = union_all([*levels, _core_links(cores)]).where("node IS NOT NULL")
     return Joined(_classes(signed, nodes, links), depth, forest.recall(similarities, depth))
 
 
@@ -157,37 +165,77 @@ def _prefix(depth: int) -> Column:
     return F.xxhash64("tree", F.shiftright("label", DIGIT_BITS * (DIGITS - depth)))
 
 
-def _blocks(leaves: DataFrame, forest: Forest) -> DataFrame:
-    """A ``block`` for each ``node``. Any blocks give the same links; keeping partners together moves less text."""
+def _families(leaves: DataFrame, forest: Forest) -> DataFrame:
+    """For each ``node``, the ``anchor`` that it likely shares with its partners, and its ``part`` of that family.
+
+    Any families give the same links; keeping partners together moves less text.
+    """
     leaves = leaves.select(_prefix(forest.shortest_prefix).alias("prefix"), "node", "size")
     lowest = leaves.groupBy("prefix").agg(F.min("node").alias("near"), F.count("*").alias("n")).where("n > 1")
     near = join_groups(leaves, lowest, ["prefix"], "n", ["node"])
     near = materialize(near.groupBy("node", "size").agg(F.min("near").alias("near")))
     anchors = near.select(F.col("node").alias("near"), F.col("near").alias("anchor"))
-    anchored = materialize(salted_join(near, anchors, ["near"], ["node"]))
+    anchors = anchors.join(near.groupBy("near").count(), "near")
+    anchored = materialize(join_groups(near, anchors, ["near"], "count", ["node"]).drop("count"))
     needed = F.greatest(F.count("*") / forest.block_nodes, F.sum("size") / forest.block_shingles)
     parts = anchored.groupBy("anchor").agg(F.ceil(needed).alias("parts"), F.count("*").alias("n"))
-    block = F.xxhash64("anchor", F.pmod(F.xxhash64("node"), "parts"))
-    return join_groups(anchored, parts, ["anchor"], "n", ["node"]).select("node", block.alias("block"))
+    part = F.pmod(F.xxhash64("node"), "parts").alias("part")
+    return join_groups(anchored, parts, ["anchor"], "n", ["node"]).select("node", "anchor", "parts", part)
+
+
+def _cores(members: DataFrame, forest: Forest) -> DataFrame:
+    """The ``node``, ``copies`` and ``core`` of the members of large families that lie close to their family's pivot.
+
+    Two sets that lack m and m' of a pivot's p shingles, and have e and e' others, have a similarity of at least
+    (p - m - m') / (p + e + e'). Any pivot will do for that; this one is what most of the first part agrees on.
+    """
+
+    def pivot_of(part: pa.Table) -> pa.Table:
+        sets = ShingleSets.of(part["text"].combine_chunks(), forest.shingle_words)
+        shingles, holders = np.unique(sets.hashes.view(np.int64), return_counts=True)
+        return part.drop_columns("text")[:1].append_column("pivot", pa.array([shingles[2 * holders > len(part)]]))
+
+    def close_to_pivot(part: pa.Table) -> pa.Table:
+        pivot, part = part["pivot"].combine_chunks().flatten().to_numpy(), part.filter(part["node"].is_valid())
+        if len(part):
+            sets = ShingleSets.of(part["text"].combine_chunks(), forest.shingle_words)
+            shared = np.add.reduceat(np.isin(sets.hashes.view(np.int64), pivot), sets.offsets[:-1], dtype=np.int64)
+            lost = len(pivot) - shared + forest.threshold * (sets.sizes - shared)
+            part = part.filter(2 * lost < (1 - forest.threshold) * len(pivot) - _ROUNDING)
+        return pa.table({"node": part["node"], "copies": part["copies"], "core": part["anchor"]})
+
+    large = members.where("parts > 1")
+    firsts = large.where("part = 0").select("anchor", "parts", "text").groupBy("anchor")
+    pivots = firsts.applyInArrow(pivot_of, "anchor long, parts long, pivot array<long>")
+    pivots = pivots.selectExpr("anchor", "`pivot`", "explode(sequence(0, parts - 1)) AS part")
+    parts = union_all([large.select("anchor", "part", "node", "copies", "text"), pivots]).groupBy("anchor", "part")
+    return parts.applyInArrow(close_to_pivot, "node long, copies long, core long")
+
+
+def _core_links(cores: DataFrame) -> DataFrame:
+    wholes = cores.groupBy("core").agg(F.min("node").alias("root"), F.sum("copies").alias("rows"))
+    return join_groups(cores, wholes, ["core"], "rows", ["node"]).selectExpr("node", "root", "rows - copies AS links")
 
 
 def _verified(leaves: DataFrame, members: DataFrame, forest: Forest, depth: int) -> DataFrame:
     """Verify the pairs whose longest shared prefix has exactly ``depth`` digits."""
     branch = F.col("node") if depth == DIGITS else _prefix(depth + 1)
     # A block's leaves under one prefix travel as one row, which the size of the block bounds.
-    bunches = leaves.groupBy(_prefix(depth).alias("prefix"), "block")
+    bunches = leaves.groupBy(_prefix(depth).alias("prefix"), "block", "core")
     bunches = materialize(
         bunches.agg(
             F.min(branch).alias("least"), F.max(branch).alias("greatest"), F.collect_list("node").alias("nodes")
         )
     )
-    others = bunches.selectExpr("prefix", "block AS other", "least AS other_least", "greatest AS other_greatest")
-    # Nodes visit a block that has leaves under the same prefix, unless all of them are on one branch.
-    meetings = salted_join(bunches, others, ["prefix"], ["block"])
+    theirs = (f"{name} AS other_{name}" for name in ("core", "least", "greatest"))
+    others = bunches.selectExpr("prefix", "block AS other", *theirs)
+    # Nodes visit a block that has leaves under the same prefix, unless all of them are in one core or on one branch.
+    meetings = salted_join(bunches, others, ["prefix"], ["block"]).where("(core = other_core) IS NOT TRUE")
     meetings = meetings.where("least(least, other_least) != greatest(greatest, other_greatest)")
     visitors = F.array_distinct(F.flatten(F.collect_set("nodes"))).alias("nodes")
     visits = meetings.groupBy("block", "other").agg(visitors)
-    visits = visits.selectExpr("explode(nodes) AS node", "least(block, other) AS low", "greatest(block, other) AS high")
+    tile_of = "least(block, other) AS low", "greatest(block, other) AS high"
+    visits = visits.selectExpr("explode(nodes) AS node", "block", *tile_of)
 
     def compare(tile: pa.Table) -> pa.Table:
         return _compare(tile, forest, depth)
