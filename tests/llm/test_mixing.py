@@ -1,11 +1,13 @@
 import math
+import struct
 from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
-from tests.llm.corpus import assert_columns_kept, documents, odd_rows, with_clashing_columns
+from tests.llm.corpus import assert_columns_kept, documents, odd_rows, prose, with_clashing_columns
 from tests.support import bag, rows_of
 from tillhouse.llm import mixing
 
@@ -18,11 +20,46 @@ def docs(spark):
     return documents(spark, [(number, "x" * 9, source) for number, source in enumerate(sources)], SCHEMA)
 
 
-def test_the_quantile_inverts_the_distribution(spark):
-    def by_hand(probability: float, mean: float) -> int:
-        terms = [math.exp(k * math.log(mean) - mean - math.lgamma(k + 1)) for k in range(3_000)]
-        return int(np.searchsorted(np.cumsum(terms), probability))
+def by_hand(probability: float, mean: float) -> int:
+    terms = [math.exp(k * math.log(mean) - mean - math.lgamma(k + 1)) for k in range(3_000)]
+    return int(np.searchsorted(np.cumsum(terms), probability))
+
+
+def hashed(*values: int | str | None) -> int:
+    """Spark's xxhash64 of the seed 0 and then these values, unsigned: each value is hashed with the hash so far."""
+    code = xxh64_intdigest(bytes(4), 42)
+    for value in (value for value in values if value is not None):
+        code = xxh64_intdigest(value.encode() if isinstance(value, str) else struct.pack("<q", value), code)
+    return code
+
+
+def signed(code: int) -> int:
+    return code - (code >> 63 << 64)
+
 
+def test_the_whole_mix_equals_a_plain_python_version(spark):
+    rows = [(*row, ("web", "web", "books", None)[n % 4]) for n, row in enumerate(odd_rows()[:-1])]
+    rows += [(number, prose(number % 9, number), "web" if number % 5 else "wiki") for number in range(200)]
+    sizes, expected = Counter(), []
+    for _, text, source in rows:
+        sizes[source] += len((text or "").encode()) + 1
+    for doc_id, text, source in rows:
+        rate = math.sqrt(sizes[source]) / sum(map(math.sqrt, sizes.values())) * sizes.total() / sizes[source]
+        text_hash = signed(xxh64_intdigest((text or "").encode(), 42))
+        count = by_hand(((hashed(doc_id, text_hash) >> 12) + 0.5) / 2**52, rate)
+        expected += [(doc_id, text, source, copy, signed(hashed(doc_id, text_hash, copy))) for copy in range(count)]
+    docs = documents(spark, rows, SCHEMA)
+    assert rows_of(mixing.mix(docs, mixing.source_rates(docs))) == sorted(expected, key=lambda row: row[-1])
+
+
+def test_a_tiny_source_can_be_repeated_a_million_times(spark):
+    docs = documents(spark, [(1, "", "tiny"), (2, "x" * 999_998, "large")], SCHEMA)
+    mixed = mixing.mix(docs, mixing.source_rates(docs, {"tiny": 1}))
+    rows, different = mixed.selectExpr("count(*)", "count(DISTINCT copy)").first()
+    assert rows == different == pytest.approx(1_000_000, abs=5_000)
+
+
+def test_the_quantile_inverts_the_distribution(spark):
     cases = [(p, mean) for p in (1e-9, 0.1, 0.5, 0.9, 0.999999) for mean in (0.01, 1.0, 7.5, 2_000.0)]
     rows = documents(spark, [*cases, (0.9, 0.0)], "p double, mean double")
     drawn = rows_of(rows.withColumn("count", mixing.poisson_quantile(F.col("p"), F.col("mean"))))

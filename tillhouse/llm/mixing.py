@@ -6,7 +6,8 @@ by inverting the distribution at a hash of the document. So no document waits fo
 source is never gathered in one place, and a task that is run again draws the same counts.
 
 Documents need a ``source`` column; null is a source like any other. A document weighs its UTF-8 bytes
-plus one, so null and empty texts weigh one. Rows that agree in id and text draw the same count.
+plus one, so null and empty texts weigh one. Rows that agree in id and text draw the same count. A tiny
+source may be repeated millions of times: a large mean is split into parts, whose counts add up to a Poisson count.
 """
 
 from collections.abc import Mapping
@@ -21,6 +22,9 @@ from tillhouse.sources.scratch import materialize
 # The rates of this many sources are broadcast, at 16 bytes each. More are joined, with large sources salted.
 MAX_BROADCAST_SOURCES = 1_000_000
 
+# No part has a larger mean, and none draws twice as many copies.
+_PART_MEAN = 4_096
+
 
 def source_rates(
     docs: DataFrame, weights: Mapping[str | None, float] | None = None, temperature: float = 2.0, epochs: float = 1.0
@@ -47,7 +51,7 @@ def source_rates(
 def mix(docs: DataFrame, rates: DataFrame, seed: int = 0, numbered: bool = True) -> DataFrame:
     """Every document as often as it draws, in one random order across all partitions.
 
-    ``numbered`` adds ``copy`` (from 0) and ``shuffle_key``, by which the rows are sorted.
+    ``numbered`` adds ``copy``, which tells a document's copies apart, and the ``shuffle_key`` that sorts the rows.
     """
     rows = packed(docs).withColumn("origin", _origin("row.source"))
     rates = rates.select(_origin("source").alias("origin"), "rate")
@@ -55,12 +59,15 @@ def mix(docs: DataFrame, rates: DataFrame, seed: int = 0, numbered: bool = True)
         rows = rows.join(F.broadcast(rates), "origin")
     else:
         rows = salted_join(rows, rates, ["origin"], ["doc"])
-    uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc"), 12) + 0.5) / float(2**52)
-    rows = rows.select("*", uniform.alias("uniform"))
-    counted = rows.select("doc", "row", poisson_quantile(F.col("uniform"), F.col("rate")).alias("count"))
-    copies = counted.select(
-        "doc", "row", F.explode(F.expr("IF(count > 0, sequence(0, count - 1), NULL)")).alias("copy")
-    )
+    parts = F.greatest(F.ceil(F.col("rate") / _PART_MEAN), F.lit(1))
+    part = F.explode(F.sequence(F.lit(0), parts - 1)).alias("part")
+    rows = rows.select("doc", "row", (F.col("rate") / parts).alias("mean"), part)
+    code = F.xxhash64(F.lit(seed), "doc", F.nullif("part", F.lit(0)))
+    rows = rows.withColumn("uniform", (F.shiftrightunsigned(code, 12) + 0.5) / float(2**52))
+    counted = rows.select("doc", "row", "part", poisson_quantile(F.col("uniform"), F.col("mean")).alias("count"))
+    first = f"part * {2 * _PART_MEAN}"
+    numbers = f"IF(count > 0, sequence({first}, {first} + count - 1), NULL)"
+    copies = counted.selectExpr("doc", "row", f"explode({numbers}) AS copy")
     keyed = copies.select("row", "copy", F.xxhash64(F.lit(seed), "doc", "copy").alias("key"))
 
     # The keys are uniform, so ranges of equal width are equally full, and no pass is needed to sample them.
