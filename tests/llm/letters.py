@@ -16,8 +16,8 @@ DEVELOPMENT = [
     " should see her own doctor within a week. Aspirin was stopped.",
     "Striker [Kwame Boateng] scored twice as Riverside United won at home. The second goal came from a cross by"
     " [Niall Fitzgerald]. Fans sang for [Boateng] long after the whistle.",
-    "To install the package, open Terminal and run the script. Windows users need PowerShell instead. Errors are written"
-    " to the log. See the Frequently Asked Questions for more.",
+    "To install the package, open Terminal and run the script. Windows users need PowerShell instead. Errors are"
+    " written to the log. See the Frequently Asked Questions for more.",
     "The novel follows a lighthouse keeper in Norway. Its author, [Ingrid Halvorsen], spent a winter there herself."
     " Critics have compared [Halvorsen] with [Tove Eklund], whom she never met.",
     "Dear Hiring Manager, I am applying for the post in Accounts Payable. Hiring me would bring ten years of practice."

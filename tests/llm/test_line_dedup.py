@@ -74,7 +74,8 @@ def test_the_earliest_line_stays_and_odd_rows_pass_unchanged(spark):
 
 def test_short_lines_and_scripts_without_spaces_match_by_character(spark):
     sentence = "今天的天气非常好我们一起去公园散步吧" * 40
-    texts = [f"© 2023 Example Ltd\n{sentence}", f"© 2024 Example Ltd\n© 2023 Other Ltd\n{sentence[:300]}{sentence[301:]}"]
+    shorter = sentence[:300] + sentence[301:]
+    texts = [f"© 2023 Example Ltd\n{sentence}", f"© 2024 Example Ltd\n© 2023 Other Ltd\n{shorter}"]
     docs = numbered(spark, texts)
     assert set(bag(remove_lines(docs, find_duplicate_lines(docs)))) == {(0, texts[0], 0), (1, "© 2023 Other Ltd", 2)}
 

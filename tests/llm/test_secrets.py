@@ -8,6 +8,7 @@ from collections import Counter
 from pathlib import Path
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import (
     assert_columns_kept,
@@ -84,6 +85,21 @@ def test_random_tokens_are_reported_and_names_and_paths_are_not(spark):
     assert sum(doc >= len(keys) for doc in reported) <= 0.05 * len(reported)
 
 
+def test_rejections_equal_the_step_up_procedure_in_each_stratum(spark):
+    rng, rows, expected = random.Random(4), [], set()
+    for scale, signals in ((4, 0), (5, 5), (6, 150)):
+        # On the edges of the bins, where counting in bins loses nothing.
+        levels = [rng.randrange(30, 90) if n < signals else int(rng.expovariate(0.087)) for n in range(200)]
+        p_values = sorted(2 ** (-(level + 1e-6) / 8) for level in levels)
+        bar = max((p for rank, p in enumerate(p_values, 1) if p <= 0.05 * rank / 200), default=0)
+        rows += [("hex", scale, p) for p in p_values]
+        expected |= {(scale, p) for p in p_values if p <= bar}
+    tested = documents(spark, rows, "encoding string, scale long, p double")
+    rejected = secrets._with_rejections(tested, "p", F.lit(0.05), "out").where("out")
+    assert set(bag(rejected.select("scale", "p"))) == expected
+    assert expected
+
+
 def test_keys_are_found_in_paths_and_after_prefixes(spark):
     places = {"https://example.org/api/hook_v2/": "base64url", "made_up_live_": "base62", "x-sig_": "base64"}
     cases = [(before, drawn(encoding, 40, seed)) for before, encoding in places.items() for seed in range(20)]
@@ -95,7 +111,8 @@ def test_keys_are_found_in_paths_and_after_prefixes(spark):
 
 def test_few_keys_among_many_identifiers_are_reported_with_few_false_reports_at_any_length(spark):
     library = Path(sysconfig.get_path("stdlib"))
-    code = [file.read_text("utf-8") for name in ("asyncio", "unittest", "xml") for file in library.glob(f"{name}/**/*.py")]
+    files = (file for name in ("asyncio", "unittest", "xml") for file in library.glob(f"{name}/**/*.py"))
+    code = [file.read_text("utf-8") for file in files]
     keys = [drawn(encoding, length, length) for encoding in list(ENCODINGS)[1:] for length in range(16, 80, 2)]
     texts = keys + code
     found = rows_of(secrets.find_secrets(numbered(spark, texts)).where("NOT by_rule").select("doc_id", "start", "end"))
@@ -105,7 +122,7 @@ def test_few_keys_among_many_identifiers_are_reported_with_few_false_reports_at_
         everything[len(token).bit_length()] += 1
         false[len(token).bit_length()] += not is_key
     assert len({doc for doc, _, _ in found if doc < len(keys)}) >= 0.9 * len(keys)
-    assert all(false[scale] <= 0.01 * count for scale, count in everything.items()), sorted(reported)[:20]
+    assert all(false[scale] <= 0.01 * count for scale, count in everything.items())
 
 
 def test_odd_rows_are_summarized_and_redacted(spark):

@@ -71,7 +71,8 @@ def test_words_that_share_a_half_are_spread_over_blocks_and_lose_no_neighbour(st
     tails = ["".join(letters) for length in (4, 5, 6) for letters in product("abc", repeat=length)]
     counts = {"prefixed" + tail: rng.choice([2, 3, 20, 30]) for tail in rng.sample(tails, 600)}
     small_batches = session_with(strained_spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "17"})
-    assert bag(spelling.group_variants(occurrences(small_batches, counts), block_characters=400)) == variant_rows(counts)
+    result = spelling.group_variants(occurrences(small_batches, counts), block_characters=400)
+    assert bag(result) == variant_rows(counts)
     zones = spelling._zones(documents(strained_spark, counts.items(), "word string, n long"), 400)
     assert max(size for _, size in bag(zones.groupBy("group").agg(F.sum("length")))) <= 400
 

@@ -98,3 +98,9 @@ def test_a_corpus_matches_the_tokenizer(spark, data_root):
     ids = [np.array([*ids_of(text), END_ID], "<u4") for text in texts.values()]
     expected = zip(texts, accumulate(map(len, ids), initial=0), map(len, ids), map(zlib.crc32, ids), strict=False)
     assert sorted(rows_of(queries.token_index(spark, str(data_root / "sf0.01")))) == list(expected)
+
+
+def test_a_frame_that_spells_its_own_end_is_refused(monkeypatch):
+    monkeypatch.setattr(token_files.simple8b, "encode", lambda _: token_files.FRAME_END.encode())
+    with pytest.raises(ValueError, match="end marker"):
+        token_files.Frame(0, 0, np.zeros(0), np.zeros(0)).to_bytes()

@@ -26,6 +26,7 @@ PAGE = (
     b"<title>A &amp; B</title><script>'</p>'</script>"
     b"<p>One <b>bold</b>\nline<br>Two<!-- <p>no --><a href='/x?a&amp;b'>!</a>"
 )
+FRAGMENTS = [*"a <>/&;\n'", *"<p> <b> &amp; &nbsp; &#10; <!-- --> <title> </title> <a href='".split()]
 
 
 def response(
@@ -199,10 +200,7 @@ def test_unusual_markup_hides_no_text(markup, text):
 
 
 @settings(max_examples=500, deadline=None, database=None)
-@given(
-    st.lists(st.sampled_from([*"a <>/&;\n'", *"<p> <b> &amp; &nbsp; &#10; <!-- --> <title> </title> <a href='".split()])),
-    st.integers(1, 9),
-)
+@given(st.lists(st.sampled_from(FRAGMENTS)), st.integers(1, 9))
 def test_a_page_reads_the_same_in_any_pieces(parts, size):
     markup, whole, cut = "".join(parts), PageReader(), PageReader()
     texts = [cut.read(markup[start : start + size], False) for start in range(0, len(markup), size)]
@@ -225,7 +223,9 @@ def test_a_damaged_file_ends_in_one_broken_record(cut):
         parse_record(last)
 
 
-@pytest.mark.parametrize("fragment", ["<", "<a ", "<a b='", "<!--", "<script>", "<title", "</script ", "= ", "&a", "&#0"])
+@pytest.mark.parametrize(
+    "fragment", ["<", "<a ", "<a b='", "<!--", "<script>", "<title", "</script ", "= ", "&a", "&#0"]
+)
 def test_unclosed_markup_takes_linear_time(fragment):
     began = time.process_time()
     PageReader().read("<p " + fragment * 200_000)

@@ -7,7 +7,8 @@ GIVEN = """
     Ahmed Aisha Alex Ali Alice Ana Andrew Anna Antonio Barbara Ben Carlos Carmen Charles Chris Claire Daniel David Diego
     Elena Elizabeth Emily Emma Eric Fatima George Hannah Hans Helen Hiroshi Ivan Jack James Jean Jennifer Jessica John
     Jose Joseph Juan Julia Karen Kevin Laura Linda Lisa Luis Marie Martin Mary Matthew Michael Mohammed Nina Olga Omar
-    Patricia Paul Peter Pierre Priya Rachel Raj Richard Robert Sam Sarah Sofia Stefan Steven Susan Thomas Tom Wei William
+    Patricia Paul Peter Pierre Priya Rachel Raj Richard Robert Sam Sarah Sofia Stefan Steven Susan Thomas Tom Wei
+    William
 """.split()
 FAMILY = """
     Adams Anderson Baker Becker Brown Campbell Chen Clark Cohen Davis Diaz Dubois Evans Fernandez Fischer Garcia Gupta
@@ -44,7 +45,9 @@ OPENERS = """
     However I If In It La Later Le Les Los Many Meanwhile Most My No Now On One Our Please She Since So Some That The
     Their Then There These They This Those Today Unfortunately We What When While Why With Yes Yesterday You Your
 """.split()
-SMALL_WORDS = "a and are as at by de der die el en et for in is ist it la le of on que that the to und was with y".split()
+SMALL_WORDS = """
+    a and are as at by de der die el en et for in is ist it la le of on que that the to und was with y
+""".split()
 ACTS = """
     added admitted agreed answered argued arrived asked believes called claimed confirmed declined denied died explained
     joined laughed left lives noted promised recalled replied reported said says signed smiled spoke testified thinks
@@ -77,7 +80,8 @@ WITHOUT_PERSON = """
     {start} on {Word}. | {start} {WORD} {rest} | {Word}s {small} {rest} | {Word}ing {rest} | {Word}tion {rest}
     {Word}, {Word}, {Word} {Word}. | {start} the {Word} {Other} {rest} | {start} the {Word} {Other}, {rest}
     The {Word} {Other} {rest} | {start} {Word} {Other}ing {rest} | {Word} {word}ed {rest} | {start} {Word} {word}ed.
-    {opener} {Small}. | {Word} {Small} {rest} | {Small} {Word} {rest} | {Small} {rest} | {Small}. | {Word} {Other}. | Dear {role},
+    {opener} {Small}. | {Word} {Small} {rest} | {Small} {Word} {rest} | {Small} {rest} | {Small}. | {Word} {Other}.
+    Dear {role},
 """
 ABOUT_NOTHING = "{Word} {rest} | {Word}, {rest} | {Word}. | {start} {Word} {rest} | {start}, {Word} {rest} | {LOUD}"
 

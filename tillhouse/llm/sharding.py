@@ -128,5 +128,5 @@ def _subdivide(atoms: DataFrame, stretches: set[Stretch]) -> list[Stretch]:
 
 
 def _measure(atoms: DataFrame, stretch: Column) -> list[Stretch]:
-    rows = atoms.where(stretch.isNotNull()).groupBy(stretch).agg(F.min("place"), F.max("place"), F.sum("bytes")).collect()
-    return sorted(Stretch(*row[1:]) for row in rows)
+    measured = atoms.where(stretch.isNotNull()).groupBy(stretch).agg(F.min("place"), F.max("place"), F.sum("bytes"))
+    return sorted(Stretch(*row[1:]) for row in measured.collect())

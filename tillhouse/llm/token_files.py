@@ -9,7 +9,8 @@ of 8 bytes long, all little-endian:
 * ``FRAME_END``, at which Spark splits a large file among tasks.
 
 The files go through Spark's own writer, so they reach any file system and a failed task leaves nothing.
-Null and empty texts consist of the end id alone. Repeated rows are written as often as they occur.
+Null and empty texts consist of the end id alone. Repeated rows are written as often as they occur. Should
+packed ids ever spell ``FRAME_END``, the write fails with ``ValueError`` and leaves no file that would be misread.
 """
 
 import os
