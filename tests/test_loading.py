@@ -148,7 +148,8 @@ def test_a_folder_of_parts_is_one_file(warehouse, tmp_path):
 
 
 @pytest.mark.parametrize("line_ends", [["\n"], ["\r\n"], ["\r"], ["\n", "\r", "\r\n"]])
-def test_line_breaks_in_fields_survive_any_split_of_the_file(spark, tmp_path, line_ends):
+def test_line_breaks_in_fields_survive_any_split_of_the_file(spark, tmp_path, monkeypatch, line_ends):
+    monkeypatch.setattr(csv_files, "_BLOCK_LINES", 7)
     generator = random.Random(3)
     pieces = ["a", "bb", ",", '"', "\n", "\r", "\r\n", "\n\n", " ", "customer_id,customer_city"]
     cities = {f"c{number}": "x" + "".join(generator.choices(pieces, k=generator.randrange(4))) for number in range(300)}

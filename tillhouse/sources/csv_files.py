@@ -45,6 +45,8 @@ _USUAL_COMPRESSION = 3
 _SHOWN_CHARACTERS = 120
 # Lines find the record that they belong to through runs of this many ids.
 _RUN_LINES = 64
+# A compressed part is one block of any length, so blocks are cut again after this many ids.
+_BLOCK_LINES = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -131,18 +133,17 @@ class CsvFile:
         between them are shuffled. A last edge that nothing closes joins nothing, which leaves its line malformed.
         """
         lines, seen = self._numbered_lines(), Observation()
-        blocks = lines.groupBy("part", "block").agg(
+        blocks = lines.groupBy("part", F.expr(f"struct(block, id DIV {_BLOCK_LINES} AS stretch) AS block")).agg(
             F.min("id").alias("first"),
             F.max("id").alias("last"),
             F.expr("min(IF(is_header, id, NULL)) AS header"),
             F.expr("array_sort(collect_list(IF(is_edge, id, NULL))) AS edges"),
         )
-        figures = "count_if(block = 0 AND NOT first <=> header) AS unheaded", "sum(size(edges)) AS edges"
-        blocks = materialize(blocks.observe(seen, *map(F.expr, figures)))
+        figures = "count_if(opens_part AND NOT first <=> header) AS unheaded", "sum(size(edges)) AS edges"
+        spans = materialize(_spans(_in_their_parts(materialize(blocks)).observe(seen, *map(F.expr, figures))))
         if seen.get["unheaded"]:
             raise RefusedFile("its parts do not all start with the same header")
 
-        spans = materialize(_spans(blocks))
         lines, inside = lines.drop("part", "block"), F.expr(f"id DIV {_RUN_LINES} = run AND id BETWEEN low AND high")
         records = lines.join(spans, inside, "anti").selectExpr("line AS record_text")
         if seen.get["edges"]:
@@ -197,12 +198,8 @@ class CsvFile:
         return self.buckets.deal(rows) if self.buckets else rows
 
 
-def _spans(blocks: DataFrame) -> DataFrame:
-    """The ids from ``low`` to ``high`` that a header, or a record of several lines, takes up in a block.
-
-    Adding ``shift`` to an id gives the line's number in its part. ``opening`` is the number of the record's
-    first line, and ``closing`` the id of its last if that is in this block. There is a row for each ``run`` of ids.
-    """
+def _in_their_parts(blocks: DataFrame) -> DataFrame:
+    """Add what the other blocks of its part mean for each. An id plus ``shift`` is the line's number in the part."""
     part = Window.partitionBy("part")
     earlier = part.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
 
@@ -218,15 +215,24 @@ def _spans(blocks: DataFrame) -> DataFrame:
         F.sum("n").over(part).alias("all_edges"),
         F.max(F.col("last_edge") + F.col("shift")).over(earlier).alias("edge_before"),
     )
+    return blocks.join(context, ["part", "block"]).withColumn("opens_part", F.expr("first + shift = 0"))
+
+
+def _spans(blocks: DataFrame) -> DataFrame:
+    """The ids from ``low`` to ``high`` that a header, or a record of several lines, takes up in a block.
+
+    ``opening`` is the number of the record's first line, and ``closing`` the id of its last if that is in this
+    block. There is a row for each ``run`` of ids.
+    """
     # A block that begins inside a record counts its first line as one more edge.
-    blocks = blocks.join(context, ["part", "block"]).withColumn("carried", F.col("edges_before") % 2)
+    blocks = blocks.withColumn("carried", F.col("edges_before") % 2)
     blocks = blocks.withColumn("bounds", F.expr("IF(carried = 1, array_prepend(edges, first), edges)"))
     pieces = """transform(bounds, (low, i) -> IF(i % 2 = 0 AND edges_before - carried + i + 1 < all_edges, struct(
         low,
         coalesce(get(bounds, i + 1), last) AS high,
         IF(i < carried, edge_before, low + shift) AS opening,
         get(bounds, i + 1) AS closing), NULL))"""
-    header = "IF(block = 0, struct(first AS low, first AS high, 0L AS opening, first AS closing), NULL)"
+    header = "IF(opens_part, struct(first AS low, first AS high, 0L AS opening, first AS closing), NULL)"
     spans = blocks.selectExpr("part", "shift", f"inline(array_compact(array_append({pieces}, {header})))")
     return spans.withColumn("run", F.expr(f"explode(sequence(low DIV {_RUN_LINES}, high DIV {_RUN_LINES}))"))
 
