@@ -2,8 +2,10 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``docs`` is all that the stage before it kept and
 ``sf_dir`` is the folder of source tables. Its result is stored as Parquet in ``spark.checkpoint.dir`` and
-read again by the next, so a lost executor costs at most part of one stage. Every stage treats nulls,
-repeated rows and empty tables as its operator does; see ``tillhouse.llm``.
+read again by the next, so a lost executor costs at most part of one stage.
+
+Every stage reads texts whole, however long, takes a null text for an empty one, and turns an empty table into an
+empty one. All but the last hand on every column unchanged, also one that is named like a column of their own.
 
     spark-submit corpus_pipeline.py TABLES OUTPUT
 """
@@ -20,28 +22,37 @@ from tillhouse.sources.scratch import new_folder, temporary_tables
 
 
 def drop_poor_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that pass all quality rules."""
+    """The documents that pass all quality rules. Empty texts go, and repeated rows share their verdict."""
     return quality.keep_good(docs, quality_cascade(docs, sf_dir))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The first document of each group of exact and near copies."""
+    """The first document of each group of exact and near copies.
+
+    A null id comes first, and equal ids go by a hash of the text. Of repeated rows one stays.
+    """
     return near_duplicates.keep_one_per_class(docs, near_duplicates.jaccard_join(docs).classes)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that hold no window of a benchmark item."""
+    """The documents that hold no window of a benchmark item. Rows that share only their id are judged apart."""
     found = decontamination.find_contamination(docs, read_table(spark, sf_dir, "benchmark"))
     return decontamination.remove_documents(docs, found)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents, repeated or left out so that each source gets its weight, in shuffled order."""
+    """The documents, repeated or left out so that each source gets its weight, in shuffled order.
+
+    Null is a source like any other, and repeated rows draw the same count.
+    """
     return mixing.mix(docs, mixing.source_rates(docs), numbered=False)
 
 
 def write_token_files(spark: SparkSession, docs: DataFrame, sf_dir: str, folder: str | None = None) -> DataFrame:
-    """Write the token ids, leaving the documents shuffled, and say where each document lies in them."""
+    """Write the token ids, leaving the documents shuffled, and say where each document lies in them.
+
+    Every row is written, repeated or not. An empty text is the end id alone, and other columns are not read.
+    """
     folder = folder or new_folder(spark, "tokens").path
     token_files.write_tokens(docs, folder, token_files.default_tokenizer(), by_id=False)
     return token_files.index_tokens(spark, folder)
