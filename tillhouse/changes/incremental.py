@@ -112,6 +112,11 @@ class CurrentRetention:
     def read(self) -> DataFrame:
         return self.layer.read("customer_retention").select(*MARTS["customer_retention"].names)
 
+    def purchase_days(self) -> DataFrame:
+        """Where each person stood at the end of every day on which they bought. The undated orders come last."""
+        figures = "cohort_month", "order_seq_num AS orders_so_far", "order_id AS last_order_id"
+        return self.layer.read("day_ends").selectExpr(PERSON, "purchase_date", *figures)
+
 
 @dataclass(frozen=True)
 class CurrentMarts:

@@ -4,6 +4,7 @@ The incremental jobs start from the raw tables and replay the feeds in several b
 """
 
 import uuid
+from typing import TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +20,8 @@ from tillhouse.sources.replay import BATCHES, Replay
 from tillhouse.sources.scratch import new_folder
 from tillhouse.sources.tables import SourceTables
 
+Job = TypeVar("Job", CurrentOrders, CurrentRevenue, CurrentRetention)
+
 # What a dashboard asks, knowing only the names of the two marts.
 _MONTHLY_FIGURES = """
     SELECT trunc(date, 'month') AS purchase_month,
@@ -38,21 +41,28 @@ _MONTHLY_FIGURES = """
 def merge_order_updates(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """The raw orders with every order at its latest version, upserted batch by batch."""
     tables = SourceTables(spark, data_dir)
-    return _keep_current(CurrentOrders, [tables.orders], [tables.order_updates], batches)
+    return _keep_current(CurrentOrders, [tables.orders], [tables.order_updates], batches).read()
 
 
 def incremental_daily_revenue(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """The revenue mart after all order and payment updates, kept current without rebuilding it."""
     tables = SourceTables(spark, data_dir)
     feeds = [tables.order_updates, tables.payment_updates]
-    return _keep_current(CurrentRevenue, [tables.orders, tables.payments], feeds, batches)
+    return _keep_current(CurrentRevenue, [tables.orders, tables.payments], feeds, batches).read()
 
 
 def incremental_customer_retention(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
     """The retention mart after all order and account updates, kept current person by person."""
     tables = SourceTables(spark, data_dir)
     feeds = [tables.order_updates, tables.customer_updates]
-    return _keep_current(CurrentRetention, [tables.orders, tables.customers], feeds, batches)
+    return _keep_current(CurrentRetention, [tables.orders, tables.customers], feeds, batches).read()
+
+
+def incremental_purchase_days(spark: SparkSession, data_dir: str, batches: int = BATCHES) -> DataFrame:
+    """Each person's cohort, orders so far and last order on every day on which they bought, kept current."""
+    tables = SourceTables(spark, data_dir)
+    feeds = [tables.order_updates, tables.customer_updates]
+    return _keep_current(CurrentRetention, [tables.orders, tables.customers], feeds, batches).purchase_days()
 
 
 def query_marts_by_name(spark: SparkSession, data_dir: str, marts: str | None = None) -> DataFrame:
@@ -61,8 +71,10 @@ def query_marts_by_name(spark: SparkSession, data_dir: str, marts: str | None =
     ``marts`` names the schema. By default it is a new one, so that a real warehouse's names are left alone.
     """
     tables, marts = SourceTables(spark, data_dir), marts or f"marts_{uuid.uuid4().hex}"
-    job = CurrentMarts(Layer(new_folder(spark, "current")))
-    job.register(marts)
+    folder = new_folder(spark, "current")
+    # The dashboard and the job share only the folder.
+    CurrentMarts(Layer(folder)).register(marts)
+    job = CurrentMarts(Layer(folder))
     job.build(tables.customers, tables.orders, tables.payments)
     days, feeds = Replay.by_day([tables.customer_updates, tables.order_updates, tables.payment_updates])
     readings = []
@@ -120,9 +132,9 @@ def resolved_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return cohorts.retention(facts.purchases(parse_orders(tables.orders), customers))
 
 
-def _keep_current(job_type: type, raw_tables: list[DataFrame], feeds: list[DataFrame], batches: int) -> DataFrame:
+def _keep_current(job_type: type[Job], raw_tables: list[DataFrame], feeds: list[DataFrame], batches: int) -> Job:
     job = job_type(Layer(new_folder(feeds[0].sparkSession, "current")))
     _, replays = side_by_side(lambda: job.build(*raw_tables), lambda: Replay.by_arrival(feeds, batches))
     for number in range(batches):
         job.apply(number, *(replay.batch(number) for replay in replays))
-    return job.read()
+    return job

@@ -53,6 +53,11 @@ def load_raw_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return _load_every_file(spark, data_dir, PAYMENTS)
 
 
+def load_compressed_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw customers after every archived customers file arrived gzipped, with line endings of every kind."""
+    return _load_every_file(spark, data_dir, CUSTOMERS, vary_line_ends=True, compression="gzip")
+
+
 def load_raw_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the loader on each archived day's folder, and say what became of each dataset and its table."""
     warehouse = Warehouse.temporary(spark).initialise()
@@ -217,16 +222,14 @@ def publish_marts_in_database(spark: SparkSession, data_dir: str, database: Data
     return union_all(database.read(f"marts.{n}", by).select(F.lit(n).alias("mart"), "*") for n, by in splits.items())
 
 
-def _deliveries(
-    spark: SparkSession, data_dir: str, datasets: Sequence[Dataset] = DATASETS, vary_line_ends: bool = False
-) -> list[Delivery]:
+def _deliveries(spark: SparkSession, data_dir: str, datasets: Sequence[Dataset] = DATASETS, **form) -> list[Delivery]:
     tables, target = SourceTables(spark, data_dir), new_folder(spark, "deliveries")
-    return restore_deliveries(tables.csv_files, tables.csv_records, target, datasets, vary_line_ends)
+    return restore_deliveries(tables.csv_files, tables.csv_records, target, datasets, **form)
 
 
-def _load_every_file(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:
+def _load_every_file(spark: SparkSession, data_dir: str, dataset: Dataset, **form) -> DataFrame:
     warehouse = Warehouse.temporary(spark).initialise()
-    for delivery in _deliveries(spark, data_dir, [dataset]):
+    for delivery in _deliveries(spark, data_dir, [dataset], **form):
         load_folder(warehouse, delivery.folder, delivery.file_names, [dataset])
     return warehouse.raw.read(dataset.name)
 

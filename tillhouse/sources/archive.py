@@ -57,16 +57,19 @@ def restore_deliveries(
     target: Location,
     datasets: Sequence[Dataset] = DATASETS,
     vary_line_ends: bool = False,
+    compression: str = "none",
 ) -> list[Delivery]:
     """Write the archived files back as CSV under ``target``, a folder per day. Returns the days, oldest first.
 
     Of several files for one day and dataset the last is restored, as it would have overwritten the others.
     Lines end in CRLF. With ``vary_line_ends``, the files take turns at LF, CRLF, CR and a mix of the three.
+    ``compression`` names one of Spark's codecs, such as gzip.
     """
     files = files.groupBy("delivery_date", "dataset").agg(
         F.max("file_id").alias("file_id"), F.max_by("header", "file_id").alias("header")
     )
-    _write_files(_of_datasets(files, datasets).where("header IS NOT NULL"), records, target, vary_line_ends)
+    with_header = _of_datasets(files, datasets).where("header IS NOT NULL")
+    _write_files(with_header, records, target, vary_line_ends, compression)
 
     file_names = {dataset.name: f"dataset={dataset.name}" for dataset in datasets}
     zero_byte = F.collect_set(F.when(F.isnull("header") & F.col("dataset").isin(*file_names), F.col("dataset")))
@@ -79,7 +82,7 @@ def restore_deliveries(
     return deliveries
 
 
-def _write_files(files: DataFrame, records: DataFrame, target: Location, vary_line_ends: bool) -> None:
+def _write_files(files: DataFrame, records: DataFrame, target: Location, vary_line_ends: bool, codec: str) -> None:
     """Write all files in one job. A large one becomes several parts, each with the header, so no task gets it whole."""
     sized = files.join(records.groupBy("file_id").count(), "file_id", "left")
     files = materialize(sized.withColumn("parts", F.expr(f"coalesce(count, 0) DIV {RECORDS_PER_PART} + 1")))
@@ -99,7 +102,7 @@ def _write_files(files: DataFrame, records: DataFrame, target: Location, vary_li
 
     def write(lines: DataFrame, line: Column, line_end: str) -> None:
         in_order = lines.repartition(*place).sortWithinPartitions(*place, "record_id")
-        in_order.select(*place, line).write.mode("append").partitionBy(*place).text(target.path, lineSep=line_end)
+        in_order.select(*place, line).write.mode("append").partitionBy(*place).text(target.path, codec, line_end)
 
     lines = headers.union(bodies)
     if not vary_line_ends:
