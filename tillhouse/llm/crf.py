@@ -52,18 +52,21 @@ class Field:
 
         The number of sweeps is fixed, so a node's result does not depend on other parts of a batch.
         """
-        first, second, kind = graph.edges.T
-        local, coupling = graph.features @ self.unary, np.exp(self.pairwise)[kind]
+        scores, kind, coupling = graph.features @ self.unary, graph.edges[:, 2], np.exp(self.pairwise)
+        # Most nodes have no edge, and take no part in the sweeps.
+        linked, ends = np.unique(graph.edges[:, :2], return_inverse=True)
+        (first, second), local = ends.reshape(-1, 2).T, scores[linked]
         forward = backward = np.zeros((len(kind), local.shape[1]))
         for sweep in range(sweeps + 1):
             beliefs = local + _sum_by(second, forward, len(local)) + _sum_by(first, backward, len(local))
             # A node tells a neighbour what it believes without that neighbour's own message.
             from_first, from_second = _softmax(beliefs[first] - backward), _softmax(beliefs[second] - forward)
             if sweep < sweeps:
-                forward = DAMPING * forward + (1 - DAMPING) * np.log(np.einsum("ea,eab->eb", from_first, coupling))
-                backward = DAMPING * backward + (1 - DAMPING) * np.log(np.einsum("eb,eab->ea", from_second, coupling))
-        pairs = from_first[:, :, None] * coupling * from_second[:, None, :]
-        return _softmax(beliefs), pairs / pairs.sum(axis=(1, 2), keepdims=True)
+                forward = DAMPING * forward + (1 - DAMPING) * _sent(from_first, coupling, kind)
+                backward = DAMPING * backward + (1 - DAMPING) * _sent(from_second, coupling.transpose(0, 2, 1), kind)
+        scores[linked] = beliefs
+        pairs = from_first[:, :, None] * coupling[kind] * from_second[:, None, :]
+        return _softmax(scores), pairs / pairs.sum(axis=(1, 2), keepdims=True)
 
     @classmethod
     def fit(
@@ -93,6 +96,10 @@ class Field:
         return field
 
 
+def _sent(beliefs: np.ndarray, coupling: np.ndarray, kind: np.ndarray) -> np.ndarray:
+    return np.log((beliefs @ coupling)[kind, np.arange(len(kind))])
+
+
 def _sum_by(nodes: np.ndarray, messages: np.ndarray, n_nodes: int) -> np.ndarray:
     return np.column_stack([np.bincount(nodes, column, n_nodes) for column in messages.T])
 

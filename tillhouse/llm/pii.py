@@ -113,16 +113,16 @@ def _fit(examples: Iterable[Example], ties: Sequence[str] = TIES) -> Tagger:
     return Tagger(field.unary, field.pairwise, features, ties)
 
 
-def _nodes_and_edges(documents: Sequence[Sequence[Mention]], ties: Sequence[str]) -> tuple[list[list[str]], dict]:
+def _nodes_and_edges(documents: Sequence[Sequence[Mention]], ties: Sequence[str]) -> tuple[list[tuple], dict]:
     """Each node's features, and the kind of edge between pairs of nodes. No edge joins two documents."""
     features, edges = [], {}
     for mentions in documents:
         first, similar, end = len(features), defaultdict(list), None
         for node, mention in enumerate(mentions, first):
-            features.append([*mention.features, *mention.evidence])
+            features.append(mention.features + mention.evidence)
             if end == mention.start - 1:
                 edges[node - 1, node] = EDGE_KINDS.index("chain")
-            for key in dict.fromkeys(mention.keys):
+            for key in mention.keys:
                 similar[key].append(node)
             end = mention.end
         tied = [(tie, members) for (tie, _), members in similar.items() if len(members) > 1 and tie in ties]
@@ -130,7 +130,7 @@ def _nodes_and_edges(documents: Sequence[Sequence[Mention]], ties: Sequence[str]
         for tie, members in sorted(tied, key=lambda group: -TIES.index(group[0])):
             for evidence in sorted({own for node in members for own in mentions[node - first].evidence}):
                 for node in members:
-                    features[node].append(f"{tie}:{evidence}")
+                    features[node] += (f"{tie}:{evidence}",)
             pairs = [*pairwise(members), *((members[0], node) for node in members[2:])]
             edges |= dict.fromkeys(pairs, EDGE_KINDS.index(tie))
     return features, edges

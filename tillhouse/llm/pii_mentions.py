@@ -5,12 +5,15 @@ every repeat of an address's user name. Features describe a token's shape, its a
 The word lists here only name some of those features; what each is worth is learned.
 """
 
+import re
 from bisect import bisect_right
-from collections.abc import Iterator
-from dataclasses import dataclass, field
-from functools import lru_cache
+from collections.abc import Iterator, Sequence
+from dataclasses import dataclass
+from functools import cache, lru_cache
 from itertools import accumulate
+from operator import attrgetter
 
+import numpy as np
 import regex
 
 RULE_KINDS = ("email", "ip", "card", "phone")
@@ -51,7 +54,7 @@ _NAME = r"\p{Lu}[\p{L}\p{M}]*+(?:['’-]\p{Lu}[\p{L}\p{M}]*+)*+"
 # Capitalised words in a row. An initial may have its point.
 _PHRASE = regex.compile(rf"(?P<word>{_NAME})(?:(?:(?<=\p{{L}} \p{{Lu}})\.)? (?P<word>{_NAME}))*+")
 _TITLES, _INTRODUCTIONS = frozenset(TITLES.split("|")), tuple(INTRODUCTIONS.split("|"))
-_HAS_DIGIT = regex.compile("[0-9]")
+_HAS_DIGIT = re.compile("[0-9]")
 _USER_NAME = regex.compile(r"[A-Za-z0-9_%+-]++(?:\.[A-Za-z0-9_%+-]++)*+")
 _NUMBER_CUE = regex.compile(
     "|".join(rf"\b(?P<{cue}>{words})\b" for cue, words in NUMBER_CUES.items()), regex.IGNORECASE
@@ -68,8 +71,8 @@ class Mention:
 
     start: int
     end: int
-    features: list[str]
-    keys: list[tuple[str, str]] = field(default_factory=list)
+    features: tuple[str, ...]
+    keys: Sequence[tuple[str, str]]
     rule: str | None = None
     # Features that also count for the nodes tied to this one.
     evidence: tuple[str, ...] = ()
@@ -101,13 +104,13 @@ def find_mentions(text: str) -> list[Mention]:
     ruled = sorted((_ruled(text, *match) for match in rule_matches(text)), key=lambda mention: mention.start)
     starts, reach = [mention.start for mention in ruled], list(accumulate((mention.end for mention in ruled), max))
     wanted = {value for mention in ruled for tie, value in mention.keys if tie == "address"}
-    mentions, taken = list(ruled), 0
-    for mention in sorted([*_user_names(text, wanted), *_numbers(text), *_words(text, wanted)], key=lambda m: m.start):
-        before = bisect_right(starts, mention.end - 1)
+    mentions, taken, by_start = list(ruled), 0, attrgetter("start")
+    for mention in sorted([*_user_names(text, wanted), *_numbers(text), *_words(text, wanted)], key=by_start):
+        before = starts and bisect_right(starts, mention.end - 1)
         if mention.start >= taken and (not before or reach[before - 1] <= mention.start):
             mentions.append(mention)
             taken = mention.end
-    return sorted(mentions, key=lambda mention: mention.start)
+    return sorted(mentions, key=by_start)
 
 
 def _ruled(text: str, kind: str, start: int, end: int) -> Mention:
@@ -118,13 +121,13 @@ def _ruled(text: str, kind: str, start: int, end: int) -> Mention:
         distinctive = [user] if len(user) >= 5 and not user.isalpha() else []
         names = regex.fullmatch(r"([a-z]{3,})[._]([a-z]{3,})[0-9]*", user)
         keys = [("address", value) for value in (*distinctive, *(names.groups() if names else ()))]
-    return Mention(start, end, [], keys, kind, (f"rule={kind}",))
+    return Mention(start, end, (), list(dict.fromkeys(keys)), kind, (f"rule={kind}",))
 
 
 def _user_names(text: str, wanted: set[str]) -> Iterator[Mention]:
     for match in _USER_NAME.finditer(text) if wanted else ():
         if match[0].lower() in wanted and not match[0].isalpha():
-            yield Mention(*match.span(), ["user_name"], [("address", match[0].lower())])
+            yield Mention(*match.span(), ("user_name",), [("address", match[0].lower())])
 
 
 def _numbers(text: str) -> Iterator[Mention]:
@@ -136,51 +139,73 @@ def _numbers(text: str) -> Iterator[Mention]:
         length = _LENGTHS[bisect_right(_LENGTHS, len(digits)) - 1]
         context = _CUE_BARRIER.split(text[max(match.start() - _CUE_REACH, 0) : match.start()])[-1]
         cues = tuple(f"cue={cue.lastgroup}" for cue in _NUMBER_CUE.finditer(context))
-        features = [f"shape={shape}", f"digits>={length}"]
+        features = f"shape={shape}", f"digits>={length}"
         if 13 <= len(digits) <= 19 and passes_luhn(digits):
-            features.append("checks_out")
+            features += ("checks_out",)
         yield Mention(*match.span(), features, _number_keys(digits), evidence=cues[-1:])
 
 
 def _words(text: str, wanted: set[str]) -> Iterator[Mention]:
-    spelled = set(text.split())
-    for phrase in _PHRASE.finditer(text):
-        start, end = phrase.span()
-        before, words = text[max(start - _CUE_REACH, 0) : start], phrase.captures("word")
+    spelled, end = set(text.split()), 0
+    for start in np.flatnonzero(_capitals()[np.frombuffer(text.encode("utf-32-le"), np.uint32)]).tolist():
+        if start < end:
+            continue
+        phrase, before = _PHRASE.match(text, start, concurrent=False), text[max(start - _CUE_REACH, 0) : start]
+        words, end = phrase.captures(1), phrase.end()
         if before[-1:].isalnum():
             continue
-        cue, opening, around = _context(before, text[end : end + _CUE_REACH], len(words) == 1)
-        for number, (word, span) in enumerate(zip(words, phrase.spans("word"), strict=True)):
-            lower, others = word.lower(), len(words) - 1 - number
-            features = [*_spelling(word), *around, f"place={opening},{min(number, 2)},{min(others, 2)}"]
-            features.append("opens" if opening and not number else f"among={min(len(words), 5)}")
-            if number:
-                features.append(f"follows={words[number - 1]}")
-            if len(words) > 1:
-                features += [f"head={words[-1]}", f"head_end={words[-1][-3:]}"]
-            if text.count(word, max(span[0] - len(word) - 4, 0), span[1] + len(word) + 4) > 1:
-                features = ["doubled"]
+        is_single = len(words) == 1
+        cue, opening, around = _context(before, text[end : end + _CUE_REACH], is_single)
+        if not is_single:
+            around += f"head={words[-1]}", f"head_end={words[-1][-3:]}"
+        # A capital says little at the start of a sentence, so how the word stands elsewhere counts too.
+        standing = ("in_phrase",) if not is_single else () if opening else ("in_sentence",)
+        for number, (first, stop) in enumerate([(start, end)] if is_single else phrase.spans(1)):
+            word = words[number]
+            lower, reach = word.lower(), stop - first + 4
+            if text.count(word, first - reach if first > reach else 0, stop + reach) > 1:
+                features = ("doubled",)
+            else:
+                features = _spelling(word) + around + _place(opening, number, len(words))
+                features += (f"follows={words[number - 1]}",) if number else ()
             if lower in spelled:
-                features.append("also_in_lower_case")
-            keys = [("same", lower), ("address", lower)] if lower in wanted else [("same", lower)]
-            # A capital says little at the start of a sentence, so how the word stands elsewhere counts too.
-            standing = ("in_phrase",) if len(words) > 1 else () if opening else ("in_sentence",)
-            cued = (f"cue={cue}",) if cue and word not in _TITLES else ()
-            yield Mention(*span, features, keys, evidence=standing + cued)
+                features += ("also_in_lower_case",)
+            keys = (("same", lower), ("address", lower)) if lower in wanted else (("same", lower),)
+            evidence = (*standing, f"cue={cue}") if cue and word not in _TITLES else standing
+            yield Mention(first, stop, features, keys, None, evidence)
             cue = "title" if word in _TITLES else "introduction" if lower in _INTRODUCTIONS else cue
 
 
-def _context(before: str, after: str, is_single: bool) -> tuple[str | None, bool, list[str]]:
+@cache
+def _capitals() -> np.ndarray:
+    """Whether each code point is a capital letter. Looking them up is far quicker than searching for them."""
+    table = np.zeros(0x110000, bool)
+    table[list(map(ord, regex.findall(r"\p{Lu}", "".join(map(chr, range(0x20000))))))] = True
+    return table
+
+
+def _context(before: str, after: str, is_single: bool) -> tuple[str | None, bool, tuple[str, ...]]:
     """Any cue before a phrase, whether the phrase opens a sentence, and the features of the words around it."""
-    last, following = ["", *before.rsplit(None, 1)][-1], [*after.split(None, 1), "."][0].lower()
+    last, following = (before.rsplit(None, 1) or [""])[-1], (after.split(None, 1) or ["."])[0]
     is_introduced = before.rstrip().lower().endswith(_INTRODUCTIONS)
     cue = "title" if last.rstrip(".") in _TITLES else "introduction" if is_introduced else None
-    opening = not cue and (before.endswith("\n") or not (last[-1:].isalnum() or last.endswith((",", ":", ";", "("))))
-    # The same neighbour says something else about one capitalised word than about several.
-    kind, following = ("first" if opening else "one") if is_single else "many", following.rstrip(".,") or following
-    features = [f"{kind}_next={following}", f"{kind}_next_in_ed={following.endswith('ed')}"]
-    lead = f"whole_sentence={following == '.'}" if opening else f"{kind}_previous={last.lower()}"
-    return cue, opening, [*features, lead]
+    opening = not cue and (not last or before[-1] == "\n" or not (last[-1].isalnum() or last[-1] in ",:;("))
+    return cue, opening, _neighbours(None if opening else last, following, is_single)
+
+
+@lru_cache(maxsize=1 << 15)
+def _neighbours(previous: str | None, following: str, is_single: bool) -> tuple[str, ...]:
+    """The same neighbour says something else about one capitalised word than about several."""
+    kind = ("one" if previous else "first") if is_single else "many"
+    following = following.lower().rstrip(".,") or following
+    lead = f"{kind}_previous={previous.lower()}" if previous else f"whole_sentence={following == '.'}"
+    return f"{kind}_next={following}", f"{kind}_next_in_ed={following.endswith('ed')}", lead
+
+
+@lru_cache(maxsize=1 << 10)
+def _place(opening: bool, number: int, words: int) -> tuple[str, ...]:
+    company = "opens" if opening and not number else f"among={min(words, 5)}"
+    return f"place={opening},{min(number, 2)},{min(words - 1 - number, 2)}", company
 
 
 @lru_cache(maxsize=1 << 15)
