@@ -69,8 +69,9 @@ def group_variants(
     )
     near = near.withColumn("best", F.when(-F.col("best.rarity") >= F.col("n") * ratio, F.col("best")))
     forms = materialize(near.selectExpr("word", "best.word AS form", "n", "n_near", "-best.rarity AS form_n"))
-    rooted = forms.join(_roots(forms), "form", "left")
-    return rooted.selectExpr("word", "form", "coalesce(root, form, word) AS root", "n", "n_near", "form_n")
+    # Most words have no form, and a null key would send them all to one task.
+    rooted = forms.withColumn("next", F.coalesce("form", "word")).join(_roots(forms), "next", "left")
+    return rooted.selectExpr("word", "form", "coalesce(root, next) AS root", "n", "n_near", "form_n")
 
 
 def _zones(vocabulary: DataFrame, block_characters: int) -> DataFrame:
@@ -147,15 +148,16 @@ def _search_block(block: pa.RecordBatch) -> pa.RecordBatch:
 
 
 def _roots(forms: DataFrame) -> DataFrame:
-    """The ``root`` of each ``form`` that has a form itself, by pointer jumping.
+    """The ``root`` of each word that has a form and is the ``next`` in another's chain, by pointer jumping.
 
     Counts rise along a chain, so there is no cycle. No key is hot, since a word has only so many near words.
     """
     links = forms.where("form IS NOT NULL")
-    roots = materialize(links.selectExpr("word AS form", "form AS root").join(links.select("form"), "form", "semi"))
+    roots = links.selectExpr("word AS next", "form AS root").join(links.selectExpr("form AS next"), "next", "semi")
+    roots = materialize(roots)
     while True:
-        seen, jumped = Observation(), roots.join(roots.selectExpr("form AS root", "root AS further"), "root", "left")
+        seen, jumped = Observation(), roots.join(roots.selectExpr("next AS root", "root AS further"), "root", "left")
         jumped = jumped.observe(seen, F.count("further").alias("moved"))
-        roots = materialize(jumped.selectExpr("form", "coalesce(further, root) AS root"))
+        roots = materialize(jumped.selectExpr("next", "coalesce(further, root) AS root"))
         if not seen.get["moved"]:
             return roots
