@@ -1,19 +1,27 @@
 """What one batch of updates costs on a large stored table, with broadcasts off."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tests.awkward import awkward_tables
 from tests.events import recorded
-from tests.support import bag, session_with
+from tests.support import assert_same_table, bag, expected_for, session_with, write_tables
 from tillhouse import schemas
 from tillhouse.changes.incremental import CurrentRetention, CurrentRevenue
 from tillhouse.operators import bloom
 from tillhouse.plans.marts import customer_retention, daily_revenue
 from tillhouse.plans.staging import parse_orders
+from tillhouse.queries import all_queries
 from tillhouse.schemas import CUSTOMERS, ORDERS, PAYMENTS
+from tillhouse.sources import clustering
 from tillhouse.sources.layer import Layer
+from tillhouse.sources.replay import Replay
 from tillhouse.sources.scratch import materialize, new_folder
+from tillhouse.streaming.payments import hourly_payments
+from tillhouse.streaming.sink import Sink
 
 
 @pytest.fixture(scope="module")
@@ -46,6 +54,28 @@ def test_the_bloom_filter_keeps_every_key_and_few_others(spark, monkeypatch, pag
     assert others < 0.01 * 195_000
 
 
+def test_every_job_that_looks_rows_up_gives_the_same_rows_behind_the_filters(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(clustering, "MIN_PRUNED_ROWS", 0)
+    monkeypatch.setattr(clustering, "MAX_FILTER_KEYS", 3)
+    folder = write_tables(tmp_path, **awkward_tables(seed=11))
+    names = ["incremental_customer_retention", "incremental_daily_revenue", "merge_order_updates"]
+    names += "stream_daily_revenue stream_customer_activity stream_purchase_sessions stream_order_payment_match".split()
+    with ThreadPoolExecutor(4) as pool:
+        results = pool.map(lambda name: all_queries()[name](spark, folder, batches=2).toArrow(), names)
+    for name, result in zip(names, results, strict=True):
+        assert_same_table(result, expected_for(name, folder))
+
+
+def test_a_flood_of_one_update_reaches_no_task_whole(spark, layer):
+    flood = updates(payments(spark.range(60_000).selectExpr("IF(id < 100, id, 0) AS id")), PAYMENTS)
+    replay = Replay.shuffled(flood, 1)
+    replay.release(0)
+    with recorded(spark) as work:
+        hourly_payments(replay.stream(), Sink(layer)).awaitTermination()
+    assert bag(layer.read("hourly_payments").select("payment_count")) == {(100,): 1}
+    assert max(work.received) < 100
+
+
 def test_ten_thousand_keys_never_shuffle_the_stored_tables(spark):
     stored = spark.range(1_000_000)
     job = CurrentRevenue(Layer(new_folder(spark, "test")))

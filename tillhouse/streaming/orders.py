@@ -18,6 +18,7 @@ from tillhouse.plans.staging import parse_orders
 from tillhouse.schemas import DATE, DELIVERED, INTEGER, LONG, PERSON, TEXT, TIME, schema
 from tillhouse.sources.layer import Transaction
 from tillhouse.sources.scratch import materialize
+from tillhouse.streaming.copies import each_update_once
 from tillhouse.streaming.sink import Sink
 
 SESSION_GAP_SECONDS = 1_800
@@ -41,10 +42,9 @@ def order_state(order_updates: DataFrame, sink: Sink) -> StreamingQuery:
         "order_status",
         "customer_id",
     )
+    keyed = order_updates.where("order_id IS NOT NULL")
     states = (
-        order_updates.where("order_id IS NOT NULL")
-        .select("update_id", "changed_at", "order_id", "order_status", "customer_id")
-        .dropDuplicates(["update_id"])
+        each_update_once(keyed.select("update_id", "changed_at", "order_id", "order_status", "customer_id"))
         .groupBy("order_id")
         .agg(
             F.max(latest).alias("latest"),

@@ -15,6 +15,7 @@ from tillhouse.sources.archive import archived_records
 from tillhouse.sources.layer import Transaction
 from tillhouse.sources.records import QUARANTINE_COLUMNS
 from tillhouse.sources.scratch import materialize
+from tillhouse.streaming.copies import each_update_once
 from tillhouse.streaming.sink import Sink
 
 _PAYMENT_WINDOW_SECONDS = 24 * 60 * 60
@@ -66,8 +67,7 @@ def hourly_payments(payment_updates: DataFrame, sink: Sink) -> StreamingQuery:
     """Keep ``hourly_payments``: count and amount per hour of change and payment type, each update taken once."""
     hour = F.expr("make_timestamp_ntz(year(changed_at), month(changed_at), day(changed_at), hour(changed_at), 0, 0)")
     totals = (
-        payment_updates.select("update_id", hour.alias("hour_start"), "payment_type", "payment_value")
-        .dropDuplicates(["update_id"])
+        each_update_once(payment_updates.select("update_id", hour.alias("hour_start"), "payment_type", "payment_value"))
         .groupBy("hour_start", "payment_type")
         .agg(F.count("*").alias("payment_count"), money_sum("payment_value").alias("amount"))
     )
