@@ -157,8 +157,10 @@ def free_replaced_tables(spark: SparkSession, data_dir: str, keep_versions: int
         for name, folder, rows in summaries.current_versions(warehouse):
             published.setdefault(folder, (name, delivery.date, rows))
         freed |= {folder: delivery.date for folder in published if folder not in freed and not folder.exists()}
+    # Counting reads no column, and an empty bucketed table has no file to infer any from.
+    reader = spark.read.schema("unread int")
     rows = [
-        (*version, freed.get(folder), spark.read.parquet(folder.path).count() if folder.exists() else 0)
+        (*version, freed.get(folder), reader.parquet(folder.path).count() if folder.exists() else 0)
         for folder, version in published.items()
     ]
     return small_frame(
