@@ -111,8 +111,10 @@ def jaccard_join(docs: DataFrame, forest: Forest | None = None) -> Joined:
     texts, _ = sieve(keyed_texts(docs), members)
     members = materialize(texts.dropDuplicates(["doc"]).join(members, "doc").drop("doc"))
     cores = materialize(_cores(members, forest))
-    placed = members.select("node", "anchor", "part").join(cores.drop("copies"), "node", "left")
-    placed = placed.selectExpr("node", "core", "xxhash64(anchor, part, core IS NULL) AS block")
+    # A core and the rest of its family are dealt anew, since half-empty blocks would each want the same visits.
+    placed = members.select("node", "anchor", "size").join(cores.drop("copies"), "node", "left")
+    placed = _in_parts(placed.withColumn("anchor", F.expr("xxhash64(anchor, core IS NULL)")), forest)
+    placed = placed.selectExpr("node", "core", "xxhash64(anchor, part) AS block")
     leaves, members = materialize(leaves.join(placed, "node")), members.select("node", "copies", "labels", "text")
 
     levels, similarities = [], Counter()
@@ -176,11 +178,14 @@ def _families(leaves: DataFrame, forest: Forest) -> DataFrame:
     near = materialize(near.groupBy("node", "size").agg(F.min("near").alias("near")))
     anchors = near.select(F.col("node").alias("near"), F.col("near").alias("anchor"))
     anchors = anchors.join(near.groupBy("near").count(), "near")
-    anchored = materialize(join_groups(near, anchors, ["near"], "count", ["node"]).drop("count"))
+    return _in_parts(materialize(join_groups(near, anchors, ["near"], "count", ["node"]).drop("near", "count")), forest)
+
+
+def _in_parts(anchored: DataFrame, forest: Forest) -> DataFrame:
     needed = F.greatest(F.count("*") / forest.block_nodes, F.sum("size") / forest.block_shingles)
     parts = anchored.groupBy("anchor").agg(F.ceil(needed).alias("parts"), F.count("*").alias("n"))
     part = F.pmod(F.xxhash64("node"), "parts").alias("part")
-    return join_groups(anchored, parts, ["anchor"], "n", ["node"]).select("node", "anchor", "parts", part)
+    return join_groups(anchored, parts, ["anchor"], "n", ["node"]).select(*anchored.columns, "parts", part)
 
 
 def _cores(members: DataFrame, forest: Forest) -> DataFrame:
