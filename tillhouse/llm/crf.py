@@ -3,8 +3,8 @@
 See Sutton and McCallum, "Collective Segmentation and Labeling of Distant Entities in Information Extraction" (2004).
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 
@@ -25,8 +25,7 @@ class Indicators:
     shape: tuple[int, int]
 
     def __matmul__(self, dense: np.ndarray) -> np.ndarray:
-        sums = [np.bincount(self.rows, column.take(self.columns), self.shape[0]) for column in dense.T.copy()]
-        return np.column_stack(sums)
+        return _sum_by(self.rows, (row.take(self.columns) for row in dense.T.copy()), self.shape[0]).T
 
     def transpose(self) -> "Indicators":
         return Indicators(self.columns, self.rows, self.shape[::-1])
@@ -53,20 +52,22 @@ class Field:
         The number of sweeps is fixed, so a node's result does not depend on other parts of a batch.
         """
         scores, kind, coupling = graph.features @ self.unary, graph.edges[:, 2], np.exp(self.pairwise)
-        # Most nodes have no edge, and take no part in the sweeps.
-        linked, ends = np.unique(graph.edges[:, :2], return_inverse=True)
-        (first, second), local = ends.reshape(-1, 2).T, scores[linked]
-        forward = backward = np.zeros((len(kind), local.shape[1]))
+        # Most nodes have no edge, and take no part in the sweeps. Those keep one long row per label.
+        linked, ends = np.unique(graph.edges[:, :2].T, return_inverse=True)
+        (first, second), scores = ends.reshape(2, -1), np.ascontiguousarray(scores.T)
+        local, of_kind = scores[:, linked], [np.flatnonzero(kind == number) for number in range(len(coupling))]
+        forward = backward = np.zeros((len(local), len(kind)))
         for sweep in range(sweeps + 1):
-            beliefs = local + _sum_by(second, forward, len(local)) + _sum_by(first, backward, len(local))
+            beliefs = local + _sum_by(second, forward, len(linked)) + _sum_by(first, backward, len(linked))
             # A node tells a neighbour what it believes without that neighbour's own message.
-            from_first, from_second = _softmax(beliefs[first] - backward), _softmax(beliefs[second] - forward)
+            from_first = _softmax(beliefs.take(first, 1) - backward)
+            from_second = _softmax(beliefs.take(second, 1) - forward)
             if sweep < sweeps:
-                forward = DAMPING * forward + (1 - DAMPING) * _sent(from_first, coupling, kind)
-                backward = DAMPING * backward + (1 - DAMPING) * _sent(from_second, coupling.transpose(0, 2, 1), kind)
-        scores[linked] = beliefs
-        pairs = from_first[:, :, None] * coupling[kind] * from_second[:, None, :]
-        return _softmax(scores), pairs / pairs.sum(axis=(1, 2), keepdims=True)
+                forward = DAMPING * forward + (1 - DAMPING) * _sent(from_first, coupling.transpose(0, 2, 1), of_kind)
+                backward = DAMPING * backward + (1 - DAMPING) * _sent(from_second, coupling, of_kind)
+        scores[:, linked] = beliefs
+        pairs = from_first[:, None] * coupling.transpose(1, 2, 0).take(kind, 2) * from_second
+        return _softmax(scores).T, (pairs / pairs.sum(axis=(0, 1))).transpose(2, 0, 1)
 
     @classmethod
     def fit(
@@ -86,7 +87,7 @@ class Field:
             nodes, pairs = field.marginals(graph, _TRAINING_SWEEPS)
             by_kind = np.tensordot(np.eye(n_kinds)[kind].T, true_pairs - pairs, 1)
             np.einsum("kaa->ka", by_kind)[:] = np.einsum("kaa->k", by_kind)[:, None]
-            alone = _softmax(graph.features @ field.unary)
+            alone = _softmax((graph.features @ field.unary).T).T
             errors = graph.features.transpose() @ (truth - nodes + _ALONE_WEIGHT * (truth - alone)), by_kind
             for weights, error, (mean, square) in zip((field.unary, field.pairwise), errors, history, strict=True):
                 gradient = error - penalty * weights
@@ -96,15 +97,17 @@ class Field:
         return field
 
 
-def _sent(beliefs: np.ndarray, coupling: np.ndarray, kind: np.ndarray) -> np.ndarray:
-    return np.log((beliefs @ coupling)[kind, np.arange(len(kind))])
+def _sent(beliefs: np.ndarray, coupling: np.ndarray, of_kind: list[np.ndarray]) -> np.ndarray:
+    messages = np.empty_like(beliefs)
+    for matrix, edges in zip(coupling, of_kind, strict=True):
+        messages[:, edges] = matrix @ beliefs.take(edges, 1)
+    return np.log(messages)
 
 
-def _sum_by(nodes: np.ndarray, messages: np.ndarray, n_nodes: int) -> np.ndarray:
-    return np.column_stack([np.bincount(nodes, column, n_nodes) for column in messages.T])
+def _sum_by(nodes: np.ndarray, messages: Iterable[np.ndarray], n_nodes: int) -> np.ndarray:
+    return np.array([np.bincount(nodes, row, n_nodes) for row in messages], float)
 
 
 def _softmax(scores: np.ndarray) -> np.ndarray:
-    """Column by column, since NumPy is slow to reduce many short rows."""
-    weights = np.exp(scores - reduce(np.maximum, scores.T)[:, None])
-    return weights / sum(weights.T)[:, None]
+    weights = np.exp(scores - scores.max(axis=0))
+    return weights / weights.sum(axis=0)

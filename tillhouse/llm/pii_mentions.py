@@ -5,7 +5,6 @@ every repeat of an address's user name. Features describe a token's shape, its a
 The word lists here only name some of those features; what each is worth is learned.
 """
 
-import re
 from bisect import bisect_right
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -54,7 +53,6 @@ _NAME = r"\p{Lu}[\p{L}\p{M}]*+(?:['’-]\p{Lu}[\p{L}\p{M}]*+)*+"
 # Capitalised words in a row. An initial may have its point.
 _PHRASE = regex.compile(rf"(?P<word>{_NAME})(?:(?:(?<=\p{{L}} \p{{Lu}})\.)? (?P<word>{_NAME}))*+")
 _TITLES, _INTRODUCTIONS = frozenset(TITLES.split("|")), tuple(INTRODUCTIONS.split("|"))
-_HAS_DIGIT = re.compile("[0-9]")
 _USER_NAME = regex.compile(r"[A-Za-z0-9_%+-]++(?:\.[A-Za-z0-9_%+-]++)*+")
 _NUMBER_CUE = regex.compile(
     "|".join(rf"\b(?P<{cue}>{words})\b" for cue, words in NUMBER_CUES.items()), regex.IGNORECASE
@@ -82,7 +80,7 @@ def rule_matches(text: str) -> Iterator[tuple[str, int, int]]:
     """Each rule's leftmost matches that do not overlap, without those that fail its check."""
     if "@" in text:
         yield from (("email", *match.span()) for match in _EMAIL.finditer(text) if match[1])
-    if not _HAS_DIGIT.search(text):
+    if not _has_digit(text):
         return
     for match in _IP.finditer(text):
         # Four significant digits are enough to tell that a part is too large.
@@ -131,7 +129,7 @@ def _user_names(text: str, wanted: set[str]) -> Iterator[Mention]:
 
 
 def _numbers(text: str) -> Iterator[Mention]:
-    for match in _NUMBER.finditer(text) if _HAS_DIGIT.search(text) else ():
+    for match in _NUMBER.finditer(text) if _has_digit(text) else ():
         digits = _digits(match[0])
         if match["glued"] or len(digits) < _LENGTHS[0]:
             continue
@@ -215,6 +213,10 @@ def _spelling(word: str) -> tuple[str, ...]:
     return "title" if word in _TITLES else "word", f"is={word}", f"shape={shape}", *affixes
 
 
+def _has_digit(text: str) -> bool:
+    return any(map(text.__contains__, "0123456789"))
+
+
 def _digits(text: str) -> str:
     return "".join(filter("0123456789".__contains__, text))
 
