@@ -1,20 +1,23 @@
-"""Keeping the retention mart current by numbering each person's orders again from their first change onwards.
+"""Keeping the retention mart current by numbering each person's orders again from the day of their first change.
 
 The mart is clustered by person and day, and ``day_ends`` holds the last order of each such day. A batch reads its
 persons' day ends, which the calendar bounds, and then only the days that end at or after a change. A new order of a
 house account therefore reads none of that account's rows in the mart and writes one, however long its history is.
+
+The day ends and the changes alone say which number each day starts with. So when an old order of such an account
+changes, its later days are numbered side by side, and each of their rows is shuffled once and written once.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from tillhouse.changes.merging import Change
 from tillhouse.functions.times import month_start
-from tillhouse.operators.joins import lookup, salted_join, union_all
-from tillhouse.operators.ordered import OrderedGroups, max_before, min_before, previous, row_number
+from tillhouse.operators.joins import salted_join, union_all
+from tillhouse.operators.ordered import OrderedGroups, min_before, previous, row_number
 from tillhouse.plans.marts import delivered, join_accounts
 from tillhouse.plans.staging import parse_orders
-from tillhouse.schemas import DATE, LONG, PERSON
+from tillhouse.schemas import PERSON
 from tillhouse.session import side_by_side
 from tillhouse.sources.layer import Transaction
 from tillhouse.sources.scratch import materialize
@@ -22,14 +25,11 @@ from tillhouse.sources.scratch import materialize
 _TIME = "order_purchase_timestamp"
 _DELIVERY = ["order_id", "customer_id", _TIME]
 _DAY = [PERSON, "purchase_date"]
-# What the order after a numbered one takes over from it.
+# What is kept of the last order of a day.
 _NUMBERED = ["order_seq_num", "cohort_month", "order_id", _TIME]
 
 # Days whose hashes collide are only read together.
-_PERSON_DAY = f"xxhash64({PERSON}, to_date({_TIME})) AS person_day"
-
-# Sorts as a person's history does: by time, nulls last, then by order id.
-_POSITION = f"struct({_TIME} IS NULL AS undated, {_TIME}, order_id)"
+_PERSON_DAY = f"xxhash64({PERSON}, purchase_date) AS person_day"
 
 
 def deliveries(raw_orders: DataFrame) -> DataFrame:
@@ -40,9 +40,15 @@ def deliveries(raw_orders: DataFrame) -> DataFrame:
 def whole_mart(raw_orders: DataFrame, customers: DataFrame) -> DataFrame:
     """The mart as it is stored: with each order's purchase time, so that later changes can be placed."""
     purchases = join_accounts(deliveries(raw_orders), customers, [PERSON]).drop("customer_id")
-    return _numbered(
-        materialize(purchases.withColumns({"seq": F.lit(None).cast(LONG), "cohort": F.lit(None).cast(DATE)}))
+    dated = materialize(purchases).withColumn("purchase_date", F.to_date(_TIME))
+    histories = OrderedGroups.of(dated, [PERSON], [_TIME, "order_id"]).with_columns(
+        order_seq_num=row_number(),
+        before=previous("purchase_date"),
+        first_date=min_before("purchase_date"),
     )
+    cohort = month_start(F.coalesce("first_date", "purchase_date"))
+    numbered = histories.rows.withColumns({"cohort_month": cohort, "prev_purchase_date": F.col("before.purchase_date")})
+    return _mart_rows(numbered)
 
 
 def day_ends(numbered: DataFrame) -> DataFrame:
@@ -68,52 +74,83 @@ def renumber(changes: Transaction, orders: Change, accounts: Change) -> None:
     moved = salted_join(moving, owners.union(account_changes), ["customer_id", "is_new"], ["order_id"], at_most=at_most)
     side_by_side(
         lambda: changes.upsert("deliveries", added, ["customer_id", "order_id"], remove=removed),
-        lambda: _number_again(changes, materialize(moved), at_most),
+        lambda: _number_again(changes, materialize(moved.drop("customer_id"))),
     )
 
 
-def _number_again(changes: Transaction, moved: DataFrame, at_most: int) -> None:
+def _number_again(changes: Transaction, moved: DataFrame) -> None:
     """Rewrite the mart from each person's first order in ``moved``, which comes to them if ``is_new`` or else goes."""
-    starts = moved.groupBy(PERSON).agg(F.expr(f"min({_POSITION}) AS start"))
-    ends = materialize(lookup(changes.read("day_ends", moved.select(PERSON)), starts, [PERSON]))
-    reopened = ends.where(f"{_POSITION} >= start")
+    moved = moved.withColumns({"purchase_date": F.to_date(_TIME), "copies": F.expr("IF(is_new, 1, -1)")})
+    seen = Observation()
+    days = _changed_days(changes.read_at_least("day_ends", moved.select(PERSON)), moved)
+    days = materialize(days.observe(seen, F.expr("coalesce(max(had + moves), 0) AS rows")))
+    fullest = seen.get["rows"]
+
+    reopened = days.where("had > 0 AND is_reopened").selectExpr(_PERSON_DAY, *_DAY)
+    stored = changes.read_at_least("customer_retention", reopened.select("person_day")).withColumn("copies", F.lit(1))
     # In a struct, the null person and the null date join like any other.
     day = F.struct(*_DAY).alias("day")
-    stored = changes.read("customer_retention", reopened.selectExpr(_PERSON_DAY)).select("*", day)
-    stored = salted_join(stored, reopened.select(day, "start"), ["day"], ["order_id"], at_most=at_most)
-
-    unchanged = union_all([ends, stored]).where(f"{_POSITION} < start")
-    last = F.expr(f"max(struct(order_seq_num AS seq, cohort_month AS cohort, order_id, {_TIME})) AS last")
-    last_unchanged = unchanged.groupBy(PERSON).agg(last).select(PERSON, "last.*")
+    starts = days.select(day, "cohort_month", "orders_before", "date_before")
+    orders = union_all(rows.select(day, _TIME, "order_id", "copies") for rows in (stored, moved))
+    # A merge join leaves the rows partitioned by day, which the sum and the window then use.
+    orders = salted_join(orders, starts.hint("merge"), ["day"], ["order_id"], at_most=fullest)
+    orders = orders.groupBy(*starts.columns, _TIME, "order_id").agg(F.sum("copies").cast("int").alias("copies"))
+    orders = orders.withColumn("copies", F.explode(F.array_repeat(F.lit(1), "copies")))
+    in_day = OrderedGroups.of(orders, ["day"], [_TIME, "order_id"], fullest).with_columns(number=row_number())
+    numbered = in_day.rows.selectExpr(
+        "*",
+        "day.*",
+        "orders_before + number AS order_seq_num",
+        "IF(number = 1, date_before, day.purchase_date) AS prev_purchase_date",
+    )
     leaving = moved.where("NOT is_new").selectExpr("order_id", _PERSON_DAY)
-    staying = stored.where(f"{_POSITION} >= start").join(leaving, "order_id", "anti")
-    later = (rows.select(PERSON, "order_id", _TIME) for rows in (staying, moved.where("is_new")))
-    purchases = materialize(union_all([last_unchanged, *later]))
-    written = changes.upsert("customer_retention", _numbered(purchases, at_most), ["person_day", "order_id"], leaving)
-
-    # The last unchanged order ends its day if the orders after it have left.
-    kept = purchases.where("seq IS NOT NULL").withColumnsRenamed({"seq": "order_seq_num", "cohort": "cohort_month"})
-    candidates = union_all([written, kept.withColumn("purchase_date", F.to_date(_TIME))])
-    changes.upsert("day_ends", day_ends(candidates), _DAY, remove=reopened)
-
-
-def _numbered(purchases: DataFrame, at_most: int | None = None) -> DataFrame:
-    """Mart rows for purchases. A person's first row may have a ``seq`` and ``cohort``; it then only passes those on."""
-    dated = purchases.withColumn("purchase_date", F.to_date(_TIME))
-    histories = OrderedGroups.of(dated, [PERSON], [_TIME, "order_id"], at_most).with_columns(
-        number=row_number(),
-        before=previous("purchase_date"),
-        passed_on=max_before("seq"),
-        first_date=min_before(F.coalesce("cohort", "purchase_date")),
+    written = changes.upsert("customer_retention", _mart_rows(numbered), ["person_day", "order_id"], leaving, reopened)
+    outdated = days.where("had > 0").select(*_DAY)
+    changes.upsert("day_ends", day_ends(written), _DAY, remove=outdated)
+
+
+def _changed_days(ends: DataFrame, moved: DataFrame) -> DataFrame:
+    """Each person's days from the first with a move, and what precedes the orders that are to be numbered on each.
+
+    A day ``had`` some orders and sees some ``moves``. Unless it ``is_reopened``, those orders keep their rows and
+    the new ones follow them. The calendar bounds a person's days, so a plain window serves.
+    """
+    ends = ends.selectExpr(*_DAY, "order_seq_num", f"{_TIME} AS ended_at")
+    moved = moved.select(*_DAY, _TIME, "copies")
+    figures = (
+        "max(order_seq_num) AS last_number",
+        "count(copies) AS moves",
+        "coalesce(sum(copies), 0) AS gained",
+        f"coalesce(min({_TIME}) > max(ended_at), false) AS only_extended",
     )
-    return histories.rows.where("seq IS NULL").select(
-        month_start(F.coalesce("first_date", "purchase_date")).alias("cohort_month"),
+    days = union_all([ends, moved]).groupBy(*_DAY).agg(*map(F.expr, figures))
+
+    history = Window.partitionBy(PERSON).orderBy(F.asc_nulls_last("purchase_date"))
+    earlier = history.rowsBetween(Window.unboundedPreceding, -1)
+    had = F.coalesce(F.col("last_number") - F.coalesce(F.max("last_number").over(earlier), F.lit(0)), F.lit(0))
+    follows_a_move = F.coalesce(F.sum("moves").over(earlier), F.lit(0)) > 0
+    days = days.withColumns({"had": had, "is_reopened": follows_a_move | F.expr("moves > 0 AND NOT only_extended")})
+    bought_on, kept = F.expr("IF(had + gained > 0, purchase_date, NULL)"), F.expr("IF(is_reopened, 0, had)")
+    return days.select(
+        *_DAY,
+        "had",
+        "moves",
+        "is_reopened",
+        month_start(F.coalesce(F.min(bought_on).over(earlier), "purchase_date")).alias("cohort_month"),
+        (F.coalesce(F.sum(F.expr("had + gained")).over(earlier), F.lit(0)) + kept).alias("orders_before"),
+        F.when(kept > 0, F.col("purchase_date")).otherwise(F.max(bought_on).over(earlier)).alias("date_before"),
+    ).where("moves > 0 OR is_reopened")
+
+
+def _mart_rows(numbered: DataFrame) -> DataFrame:
+    return numbered.selectExpr(
+        "cohort_month",
         PERSON,
-        F.datediff("purchase_date", "before.purchase_date").alias("days_since_prev_order"),
+        "datediff(purchase_date, prev_purchase_date) AS days_since_prev_order",
         "order_id",
-        F.expr("number + coalesce(passed_on - 1, 0) AS order_seq_num"),
-        F.col("before.purchase_date").alias("prev_purchase_date"),
+        "order_seq_num",
+        "prev_purchase_date",
         "purchase_date",
         _TIME,
-        F.expr(_PERSON_DAY),
+        _PERSON_DAY,
     )

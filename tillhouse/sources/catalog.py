@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 
 from tillhouse import schemas
 from tillhouse.functions.quoting import literal, quoted
+from tillhouse.sources import replaced
 from tillhouse.sources.snapshot import REMOVED, Part, Snapshot, Table, part_number
 from tillhouse.sources.storage import Location
 
@@ -113,6 +114,18 @@ def _rows(location: Location, table: Table) -> str:
     rows = f"SELECT {typed} FROM {files(base)}"
     if not changes:
         return rows
+    if table.replaced:
+        sources = (base, "true"), (changes, f"{REMOVED} IS NULL")
+        placed = " UNION ALL ".join(
+            f"SELECT {typed}, {', '.join(replaced.PLACE_COLUMNS)} FROM {files(parts)} WHERE {is_row}"
+            for parts, is_row in sources
+            if any(part.rows for part in parts)
+        )
+        rows = f"{_names(table.schema.names)} FROM ({placed}) AS placed"
+        if not table.replaced.rows:
+            return f"SELECT {rows}"
+        hint = "/*+ BROADCAST(blocks) */" if table.replaced.rows <= replaced.MAX_BROADCAST_BLOCKS else ""
+        return f"SELECT {hint} {rows} ANTI JOIN {files([table.replaced])} AS blocks ON {replaced.IS_LISTED}"
     same_key = " AND ".join(f"base.{column} <=> changes.{column}" for column in map(quoted, table.key))
     return f"""
         WITH changes AS (SELECT *, {part_number(changes)} AS _part FROM {files(changes)})

@@ -21,10 +21,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillhouse.errors import ConcurrentWrite
+from tillhouse.operators.joins import lookup
 from tillhouse.session import side_by_side
+from tillhouse.sources import replaced
 from tillhouse.sources.buckets import Buckets
 from tillhouse.sources.catalog import Views
-from tillhouse.sources.clustering import PAGE_ROWS, in_ranges
+from tillhouse.sources.clustering import PAGE_ROWS, in_ranges, key_filter
 from tillhouse.sources.scratch import temporary_tables
 from tillhouse.sources.snapshot import REMOVED, Part, Snapshot, Table
 from tillhouse.sources.storage import Location
@@ -88,11 +90,22 @@ class Transaction(Snapshot):
         self.create(name, rows.schema)
         return self._add(name, self.tables[name], self._conform(name, rows))
 
-    def upsert(self, name: str, rows: DataFrame, key: Sequence[str], remove: DataFrame | None = None) -> DataFrame:
+    def upsert(
+        self,
+        name: str,
+        rows: DataFrame,
+        key: Sequence[str],
+        remove: DataFrame | None = None,
+        replaces: DataFrame | None = None,
+    ) -> DataFrame:
         """Replace the stored rows that share a key with ``rows`` or ``remove`` by ``rows``; return those as stored.
 
         Only the changes are written, so the cost follows the batch and not the table. Keys may be
         null, and many rows may share one.
+
+        ``replaces`` has the column that the table is clustered by, and any others, in their stored types. It must
+        match exactly the stored rows that are replaced or removed. While every upsert gives it, reading the table
+        needs no shuffle.
         """
         self.create(name, rows.schema)
         table = replace(self.tables[name], key=tuple(key))
@@ -100,7 +113,7 @@ class Transaction(Snapshot):
         if remove is not None and table.parts:
             marks = remove.select(*key, F.lit(True).alias(REMOVED))
             changes = changes.unionByName(marks, allowMissingColumns=True)
-        return self._add(name, table, changes).where(F.isnull(REMOVED)).drop(REMOVED)
+        return self._add(name, table, changes, replaces).where(F.isnull(REMOVED)).drop(REMOVED)
 
     def undo(self, name: str) -> None:
         """Put one table back as it was before this transaction, and delete the folders written for it."""
@@ -122,11 +135,11 @@ class Transaction(Snapshot):
         schema = self.tables[name].schema
         return rows.selectExpr(*schema.names).to(schema)
 
-    def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> Part:
+    def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = (), layout: Table | None = None) -> Part:
         folder = f"{name}/{uuid.uuid4().hex}"
         self._written.append(self.location / folder)
         _written_by_this_process.add((self.location / folder).path)
-        written, table = Observation(), self.tables[name]
+        written, table = Observation(), layout or self.tables[name]
         rows = rows.sortWithinPartitions(table.cluster_by) if table.cluster_by else rows
         writer = rows.observe(written, F.expr("count(*) AS rows")).write
         if table.cluster_by:
@@ -137,26 +150,44 @@ class Transaction(Snapshot):
             writer.parquet((self.location / folder).path, partitionBy=list(partition_by) or None)
         return Part(folder, written.get["rows"])
 
-    def _add(self, name: str, table: Table, rows: DataFrame) -> DataFrame:
+    def _add(self, name: str, table: Table, rows: DataFrame, replaces: DataFrame | None = None) -> DataFrame:
         """Write ``rows`` as the table's newest part, unless there are none, and return them as stored."""
         table = self.tables[name] = replace(table, buckets=None)
-        part = self._write(name, rows)
+        write = partial(self._write, name, rows)
+        if replaces is not None and (table.replaced or len(table.parts) == 1):
+            part, listed = side_by_side(write, partial(self._list_replaced, name, table, replaces))
+        else:
+            part, listed = write(), None
         if not part.rows:
-            (self.location / part.folder).remove()
-        added = (part,) if part.rows else ()
-        parts = table.parts + added
-        self.tables[name] = replace(table, parts=self._compact(name, table, parts) if len(parts) > MAX_PARTS else parts)
-        return self._scan(rows.schema, added)
-
-    def _compact(self, name: str, table: Table, parts: tuple[Part, ...]) -> tuple[Part, ...]:
+            for unneeded in filter(None, (part, listed)):
+                (self.location / unneeded.folder).remove()
+            return self._scan(rows.schema, ())
+        table = replace(table, parts=(*table.parts, part), replaced=listed)
+        self.tables[name] = self._compact(name, table) if len(table.parts) > MAX_PARTS else table
+        return self._scan(rows.schema, (part,))
+
+    def _list_replaced(self, name: str, table: Table, replaces: DataFrame) -> Part:
+        """Write the table's list of replaced rows anew, with those added that match ``replaces``."""
+        wanted, _ = key_filter(replaces.select(table.cluster_by), table.stored_rows)
+        current = self._unlisted_rows(table, table.parts, wanted).where(F.isnull(REMOVED))
+        earlier = self._replaced_blocks(table).where(F.col("_in_folder").isin([part.name for part in table.parts]))
+        blocks = replaced.extended(earlier, lookup(current, replaces, replaces.columns, "semi"))
+        return self._write(name, blocks, layout=Table(replaced.BLOCKS))
+
+    def _compact(self, name: str, table: Table) -> Table:
         """Merge the newest parts. A part is rewritten only once as many rows have come after it."""
-        outgrown = (i for i, part in enumerate(parts) if part.rows <= sum(later.rows for later in parts[i + 1 :]))
-        start = next(outgrown, len(parts) - 2)
-        rows = self._newest_rows(table, parts[start:]) if table.key else self._scan(table.schema, parts[start:])
+        parts, gone = table.parts, replaced.counts(self._replaced_blocks(table)) if table.replaced else {}
+        sizes = [part.rows - gone.get(part.name, 0) for part in parts]
+        start = next((i for i, size in enumerate(sizes) if size <= sum(sizes[i + 1 :])), len(parts) - 2)
+        if table.replaced:
+            rows = self._unlisted_rows(table, parts[start:]).drop(*replaced.PLACE)
+        else:
+            rows = self._newest_rows(table, parts[start:]) if table.key else self._scan(table.schema, parts[start:])
         if table.key and start == 0:
             rows = rows.where(F.isnull(REMOVED))
         rows = in_ranges(rows, table.cluster_by) if table.cluster_by else rows.hint("rebalance")
-        return (*parts[:start], self._write(name, rows))
+        merged = self._write(name, rows)
+        return replace(table, parts=(*parts[:start], merged), replaced=table.replaced if start else None)
 
 
 class Layer:
@@ -241,15 +272,15 @@ class Layer:
         if keep < 1:
             raise ValueError("A table's current version must be kept")
         newest = self.snapshot()
-        versions = {name: {table.parts} for name, table in newest.tables.items() if table.parts}
+        versions = {name: {table.folders} for name, table in newest.tables.items() if table.parts}
         for number in range(newest.number - 1, 0, -1):
             if not (short := [name for name, kept in versions.items() if len(kept) < keep]):
                 break
             earlier = self._load(number).tables
             for name in short:
                 if name in earlier and earlier[name].parts:
-                    versions[name].add(earlier[name].parts)
-        used = {part.folder for kept in versions.values() for parts in kept for part in parts}
+                    versions[name].add(earlier[name].folders)
+        used = {folder for kept in versions.values() for folders in kept for folder in folders}
         tables = [name for name in self.location.names() if not name.startswith("_")]
         folders = [f"{table}/{name}" for table in tables for name in (self.location / table).names()]
         return [(self.location / folder).path for folder in folders if folder not in used]

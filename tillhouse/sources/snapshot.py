@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
 from tillhouse.operators.joins import lookup
+from tillhouse.sources import replaced
 from tillhouse.sources.buckets import Buckets
 from tillhouse.sources.clustering import key_filter
 from tillhouse.sources.storage import Location
@@ -23,12 +24,17 @@ class Part:
     folder: str
     rows: int
 
+    @property
+    def name(self) -> str:
+        return self.folder.rpartition("/")[2]
+
 
 @dataclass(frozen=True)
 class Table:
     """A table's parts, oldest first. With a ``key``, only the newest part that has a key speaks for it.
 
     ``notes`` holds what the job that wrote the table recorded about it, in values that JSON can hold.
+    ``replaced`` lists where all the rows lie that a later part overrides, if their writers noted that.
     """
 
     schema: StructType
@@ -37,6 +43,12 @@ class Table:
     cluster_by: str | None = None
     buckets: Buckets | None = None
     notes: Mapping = field(default_factory=dict)
+    replaced: Part | None = None
+
+    @property
+    def folders(self) -> tuple[str, ...]:
+        """Every folder that reading the table needs."""
+        return tuple(part.folder for part in (*self.parts, self.replaced) if part)
 
     @property
     def stored_rows(self) -> int:
@@ -49,21 +61,27 @@ class Table:
         return bool(self.key) and len(self.parts) > 1
 
     def to_json(self) -> dict:
-        return {**vars(self), "schema": self.schema.jsonValue(), "parts": list(map(asdict, self.parts))}
+        written = {"parts": list(map(asdict, self.parts)), "replaced": self.replaced and asdict(self.replaced)}
+        return {**vars(self), "schema": self.schema.jsonValue(), **written}
 
     @classmethod
     def from_json(cls, value: Mapping) -> "Table":
         schema, parts = StructType.fromJson(value["schema"]), tuple(Part(**part) for part in value["parts"])
         buckets = Buckets(*value["buckets"]) if value.get("buckets") else None
-        return cls(schema, parts, tuple(value["key"]), value.get("cluster_by"), buckets, value.get("notes", {}))
+        listed = Part(**value["replaced"]) if value.get("replaced") else None
+        return cls(schema, parts, tuple(value["key"]), value.get("cluster_by"), buckets, value.get("notes", {}), listed)
 
 
 def part_number(parts: Sequence[Part]) -> str:
     """SQL for which of ``parts``, counting from 1, a row is being read from."""
-    names = ", ".join(f"'{part.folder.rpartition('/')[2]}'" for part in parts)
+    names = ", ".join(f"'{part.name}'" for part in parts)
     return f"array_position(array({names}), split_part(_metadata.file_path, '/', -2))"
 
 
+def _as_stored(table: Table, keys: DataFrame) -> DataFrame:
+    return keys.select(*(F.col(column).cast(table.schema[column].dataType) for column in keys.columns))
+
+
 @dataclass
 class Snapshot:
     """The tables of a layer as of one commit, and the last batch of changes they include."""
@@ -78,11 +96,14 @@ class Snapshot:
         table = self.tables[name]
         if keys is None:
             return self._current_rows(table)
-        (column,) = keys.columns
-        keys = keys.select(F.col(column).cast(table.schema[column].dataType))
-        wanted, is_exact = key_filter(keys, table.stored_rows)
-        rows = self._current_rows(table, wanted) if column in table.key else self._current_rows(table).where(wanted)
-        return rows if is_exact else lookup(rows, keys.distinct(), [column], "semi")
+        keys = _as_stored(table, keys)
+        rows, is_exact = self._near(table, keys)
+        return rows if is_exact else lookup(rows, keys.distinct(), keys.columns, "semi")
+
+    def read_at_least(self, name: str, keys: DataFrame) -> DataFrame:
+        """:meth:`read`, but some rows with other keys may come too. This spares a shuffle if a join follows anyway."""
+        table = self.tables[name]
+        return self._near(table, _as_stored(table, keys))[0]
 
     def read_bucketed(self, name: str) -> DataFrame:
         """A table's rows, with its buckets known to Spark if it has any. This needs the right to create a table."""
@@ -95,7 +116,15 @@ class Snapshot:
         table = self.tables[name]
         return self.read(name).count() if table.has_replaced_rows else table.stored_rows
 
+    def _near(self, table: Table, keys: DataFrame) -> tuple[DataFrame, bool]:
+        (column,) = keys.columns
+        wanted, is_exact = key_filter(keys, table.stored_rows)
+        rows = self._current_rows(table, wanted) if column in table.key else self._current_rows(table).where(wanted)
+        return rows, is_exact
+
     def _current_rows(self, table: Table, of_keys: Column | str = "true") -> DataFrame:
+        if table.replaced:
+            return self._unlisted_rows(table, table.parts, of_keys).where(F.isnull(REMOVED)).select(*table.schema.names)
         if table.has_replaced_rows:
             return self._newest_rows(table, table.parts, of_keys).where(F.isnull(REMOVED)).drop(REMOVED)
         return self._scan(table.schema, table.parts).where(of_keys)
@@ -107,6 +136,18 @@ class Snapshot:
         folders = [(self.location / part.folder).path for part in parts]
         return spark.read.schema(schema).parquet(*folders).selectExpr(*schema.names, *others)
 
+    def _replaced_blocks(self, table: Table) -> DataFrame:
+        return self._scan(replaced.BLOCKS, [table.replaced] if table.replaced else [])
+
+    def _unlisted_rows(self, table: Table, parts: Sequence[Part], of_keys: Column | str = "true") -> DataFrame:
+        """The rows of ``parts`` that are not listed as replaced, with their places. Removal marks are included."""
+        schema = StructType([*table.schema, StructField(REMOVED, BooleanType())])
+        rows = self._scan(schema, parts, *replaced.PLACE_COLUMNS).where(of_keys)
+        if not table.replaced:
+            return rows
+        blocks, is_short = self._replaced_blocks(table), table.replaced.rows <= replaced.MAX_BROADCAST_BLOCKS
+        return rows.join(F.broadcast(blocks) if is_short else blocks, F.expr(replaced.IS_LISTED), "anti")
+
     def _newest_rows(self, table: Table, parts: Sequence[Part], of_keys: Column | str = "true") -> DataFrame:
         """The rows of ``parts`` that no later part replaces, removal marks included. ``of_keys`` tests only the key."""
         schema = StructType([*table.schema, StructField(REMOVED, BooleanType())])
