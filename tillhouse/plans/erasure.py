@@ -4,13 +4,15 @@ import logging
 from collections.abc import Iterable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.functions.times import try_parse_time
+from tillhouse.operators.bloom import might_contain
 from tillhouse.operators.joins import salted_join, union_all
 from tillhouse.schemas import PERSON
 from tillhouse.sources.layer import Transaction
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import COMPACT, materialize, temporary_tables
 from tillhouse.sources.snapshot import Snapshot
 from tillhouse.sources.warehouse import Warehouse
 
@@ -36,6 +38,20 @@ class Erasure:
         return not self.folders_to_delete and not self.unsearched
 
 
+@dataclass(frozen=True)
+class _Ids:
+    """Distinct ids, and a condition that holds for every row with one of them and for few other rows."""
+
+    rows: DataFrame
+    may_match: Column
+
+    @classmethod
+    def of(cls, rows: DataFrame, column: str) -> "_Ids":
+        ids = materialize(rows.select(column).dropna().distinct(), COMPACT)
+        return cls(ids, _may_be_in(ids, column))
+
+
+@temporary_tables()
 def erase(warehouse: Warehouse, persons: DataFrame) -> Erasure:
     """Erase the persons in the column ``customer_unique_id``, and free all replaced versions.
 
@@ -43,7 +59,7 @@ def erase(warehouse: Warehouse, persons: DataFrame) -> Erasure:
     by its own. One that only names accounts goes by those of all layers, and is erased first, while they are still
     there. Each layer changes as one unit, so running this again finishes a stopped erasure.
     """
-    persons = persons.select(PERSON).dropna().distinct()
+    erased = _Ids.of(persons, PERSON)
     layers, unsearched = warehouse.contents()
     before = {name: layer.snapshot() for name, layer in layers.items()}
     report = {name: [] for name in layers}
@@ -51,9 +67,9 @@ def erase(warehouse: Warehouse, persons: DataFrame) -> Erasure:
     for name in dict.fromkeys([*borrowers, *layers]):
         with layers[name].transaction() as changes:
             holders = before.values() if name in borrowers else [before[name]]
-            accounts = materialize(_accounts_of(persons, holders)) if _names_accounts(changes) else None
+            accounts = _accounts_of(erased, holders) if _names_accounts(changes) else None
             for table in list(changes.tables):
-                report[name].append((f"{name}.{table}", *_erase_from(changes, table, persons, accounts)))
+                report[name].append((f"{name}.{table}", *_erase_from(changes, table, erased, accounts)))
         unsearched += _unsearchable(before[name])
 
     leftovers = [folder for layer in layers.values() for folder in layer.free(keep=1)]
@@ -62,6 +78,25 @@ def erase(warehouse: Warehouse, persons: DataFrame) -> Erasure:
     return Erasure([row for rows in report.values() for row in rows], leftovers, unsearched)
 
 
+def inactive_persons(customers: DataFrame, orders: DataFrame, since: str) -> DataFrame:
+    """The persons whose latest readable purchase time, over all their raw orders, is before the date ``since``.
+
+    Only those with some order before that date can qualify, so little more than their rows is shuffled.
+    """
+    dated = orders.select(_ACCOUNT, F.to_date(try_parse_time("order_purchase_timestamp")).alias("day"))
+    accounts, is_early = customers.select(_ACCOUNT, PERSON).dropna(), F.col("day") < since
+    candidates = materialize(accounts.where(_may_be_in(dated.where(is_early), _ACCOUNT)).select(PERSON), COMPACT)
+    # A person who passes the filter in vain does so with all their accounts, and is judged rightly too.
+    theirs = materialize(accounts.where(_may_be_in(candidates, PERSON)), COMPACT)
+    latest = F.max("day").alias("day")
+    by_account = dated.where(_may_be_in(theirs, _ACCOUNT)).groupBy(_ACCOUNT).agg(latest)
+    return by_account.join(theirs, _ACCOUNT).groupBy(PERSON).agg(latest).where(is_early).select(PERSON)
+
+
+def _may_be_in(rows: DataFrame, column: str) -> Column:
+    return might_contain(rows.select(column), F.col(column), rows.count())
+
+
 def _names_accounts(stored: Snapshot) -> bool:
     return any(_ACCOUNT in table.schema.names for table in stored.tables.values())
 
@@ -70,28 +105,32 @@ def _account_tables(stored: Snapshot) -> list[str]:
     return [name for name, table in stored.tables.items() if {_ACCOUNT, PERSON} <= set(table.schema.names)]
 
 
-def _accounts_of(persons: DataFrame, layers: Iterable[Snapshot]) -> DataFrame:
-    nobody = persons.limit(0).select(F.col(PERSON).alias(_ACCOUNT), PERSON)
+def _accounts_of(persons: _Ids, layers: Iterable[Snapshot]) -> _Ids:
+    nobody = persons.rows.limit(0).select(F.col(PERSON).alias(_ACCOUNT), PERSON)
     held = (stored.read(name).select(_ACCOUNT, PERSON) for stored in layers for name in _account_tables(stored))
-    theirs = salted_join(union_all([nobody, *held]), persons, [PERSON], [_ACCOUNT], "semi")
-    return theirs.select(_ACCOUNT, F.lit(True).alias("_erased")).distinct()
-
-
-def _erase_from(changes: Transaction, name: str, persons: DataFrame, accounts: DataFrame | None) -> tuple[int, ...]:
-    """Delete the persons' rows, or take their accounts off rows that name no person. Gives the counts to report."""
-    rows, stored, deleted, changed = changes.read(name), changes.row_count(name), 0, 0
-    if PERSON in rows.columns:
-        rows = salted_join(rows, persons, [PERSON], how="anti", at_most=stored)
-        deleted = stored - rows.count()
-    elif _ACCOUNT in rows.columns:
-        rows = salted_join(rows, accounts, [_ACCOUNT], how="left", at_most=stored)
-        changed = rows.where("_erased").count()
-        rows = rows.withColumn(_ACCOUNT, F.expr(f"IF(_erased, NULL, {_ACCOUNT})"))
-    else:
+    suspects = union_all([nobody, *held]).where(persons.may_match)
+    return _Ids.of(salted_join(suspects, persons.rows, [PERSON], [_ACCOUNT], "semi"), _ACCOUNT)
+
+
+def _erase_from(changes: Transaction, name: str, persons: _Ids, accounts: _Ids | None) -> tuple[int, ...]:
+    """Delete the persons' rows, or take their accounts off rows that name no person. Gives the counts to report.
+
+    Only the rows that may match are joined with the ids. All others go from the scan straight into the new files.
+    """
+    rows, stored = changes.read(name), changes.row_count(name)
+    column, ids = (PERSON, persons) if PERSON in rows.columns else (_ACCOUNT, accounts)
+    if column not in rows.columns:
         return 0, 0, stored
+    marked = ids.rows.withColumn("_erased", F.lit(True))
+    suspects = salted_join(rows.where(ids.may_match), marked, [column], how="left", at_most=stored)
+    found = suspects.where("_erased").count()
+    if column == PERSON:
+        deleted, changed, left = found, 0, suspects.where("_erased IS NULL")
+    else:
+        deleted, changed, left = 0, found, suspects.withColumn(_ACCOUNT, F.expr(f"IF(_erased, NULL, {_ACCOUNT})"))
     # A row that an update replaced is still in its part, and may name a person whom no current row does.
-    if deleted or changed or changes.tables[name].has_replaced_rows:
-        changes.rewrite(name, rows)
+    if found or changes.tables[name].has_replaced_rows:
+        changes.rewrite(name, rows.where(~ids.may_match).unionByName(left.drop("_erased")))
     return deleted, changed, stored - deleted
 
 

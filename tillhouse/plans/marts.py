@@ -14,7 +14,7 @@ from tillhouse.plans.lineage import record_origin, warn_if_stale
 from tillhouse.plans.mart_changes import record_changes
 from tillhouse.schemas import DELIVERED, PERSON, TOTAL
 from tillhouse.session import side_by_side
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import COMPACT, materialize
 from tillhouse.sources.warehouse import Warehouse
 
 # The staging tables that each mart is built from.
@@ -66,7 +66,7 @@ def customer_retention(orders: DataFrame, customers: DataFrame, account_counts:
     known = join_accounts(delivered(orders), customers, [PERSON], counts=account_counts)
     known = known.select(PERSON, "order_id", "order_purchase_timestamp")
     census = account_counts and Census(known, [PERSON], ["order_id"], account_counts.rows)
-    purchases = materialize(census.watched if census else known)
+    purchases = materialize(census.watched if census else known, COMPACT)
     dated = purchases.withColumn("purchase_date", F.to_date("order_purchase_timestamp"))
     in_order = ["order_purchase_timestamp", "order_id"]
     histories = OrderedGroups.of(dated, [PERSON], in_order, counts=census and census.counts)

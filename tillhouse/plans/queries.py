@@ -11,21 +11,20 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.times import try_parse_time
 from tillhouse.operators.joins import union_all
 from tillhouse.plans import marts, staging, summaries
-from tillhouse.plans.erasure import erase
+from tillhouse.plans.erasure import erase, inactive_persons
 from tillhouse.plans.freshness import FreshnessMonitor
 from tillhouse.plans.loading import load_folder
 from tillhouse.plans.mart_changes import CHANGE_LOG, CHANGES
 from tillhouse.plans.publishing import publish_marts
 from tillhouse.plans.recovery import refresh_with_stops
 from tillhouse.plans.refresh import refresh
-from tillhouse.schemas import CUSTOMERS, DATASETS, MARTS, ORDERS, PAYMENTS, PERSON, Dataset
+from tillhouse.schemas import CUSTOMERS, DATASETS, MARTS, ORDERS, PAYMENTS, Dataset
 from tillhouse.sources.archive import Delivery, restore_deliveries
 from tillhouse.sources.database import Database
 from tillhouse.sources.frames import small_frame
-from tillhouse.sources.scratch import materialize, new_folder, temporary_tables
+from tillhouse.sources.scratch import new_folder, temporary_tables
 from tillhouse.sources.tables import SourceTables
 from tillhouse.sources.warehouse import Warehouse
 
@@ -192,10 +191,8 @@ def erase_persons(spark: SparkSession, data_dir: str, inactive_since: str = "202
         changes.replace_all(tables.raw)
     staging.rebuild_staging(tables.raw, warehouse.staging, strict=False)
     marts.rebuild_marts(warehouse)
-    orders = marts.join_accounts(tables.orders, tables.customers, [PERSON])
-    latest = orders.groupBy(PERSON).agg(F.max(try_parse_time("order_purchase_timestamp")).alias("latest"))
     with temporary_tables():
-        erasure = erase(warehouse, materialize(latest.where(F.to_date("latest") < inactive_since)))
+        erasure = erase(warehouse, inactive_persons(tables.customers, tables.orders, inactive_since))
     return small_frame(spark, erasure.tables, "table_name string, rows_deleted long, rows_changed long, rows_left long")
 
 

@@ -27,7 +27,7 @@ from tillhouse.sources import replaced
 from tillhouse.sources.buckets import Buckets
 from tillhouse.sources.catalog import Views
 from tillhouse.sources.clustering import PAGE_ROWS, in_ranges, key_filter
-from tillhouse.sources.scratch import temporary_tables
+from tillhouse.sources.scratch import COMPACT, temporary_tables
 from tillhouse.sources.snapshot import REMOVED, Part, Snapshot, Table
 from tillhouse.sources.storage import Location
 
@@ -141,7 +141,7 @@ class Transaction(Snapshot):
         _written_by_this_process.add((self.location / folder).path)
         written, table = Observation(), layout or self.tables[name]
         rows = rows.sortWithinPartitions(table.cluster_by) if table.cluster_by else rows
-        writer = rows.observe(written, F.expr("count(*) AS rows")).write
+        writer = rows.observe(written, F.expr("count(*) AS rows")).write.options(**COMPACT)
         if table.cluster_by:
             writer = writer.option("parquet.page.row.count.limit", PAGE_ROWS)
         if table.buckets:

@@ -13,6 +13,9 @@ from tillhouse.sources.storage import Location
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Writer options for tables that consist largely of ids, which Spark's default codec hardly shrinks.
+COMPACT = {"compression": "zstd"}
+
 _temporary_folders: ContextVar[list[Location] | None] = ContextVar("temporary_folders", default=None)
 
 
