@@ -106,3 +106,17 @@ def test_a_new_or_slightly_late_order_of_the_house_account_reads_little_of_its_h
             job.apply(number, *batch)
         assert sum(work.scanned) < 30_000
     assert bag(job.read()) == bag(customer_retention(parse_orders(history), house))
+
+
+def accounts_with_an_order_each(ids: DataFrame, day: str = "id % 700") -> tuple[DataFrame, DataFrame]:
+    bought = orders(ids, day).withColumn("customer_id", F.col("order_id"))
+    return bought, bought.selectExpr("customer_id", "customer_id AS customer_unique_id").to(CUSTOMERS.schema)
+
+
+def test_building_the_kept_mart_shuffles_only_for_the_join_and_the_numbering(spark):
+    bought, accounts = accounts_with_an_order_each(spark.range(20_000))
+    job = CurrentRetention(Layer(new_folder(spark, "test")))
+    with recorded(spark) as work:
+        job.build(bought, accounts)
+    assert sum(work.shuffled) < 3.1 * 20_000
+    assert bag(job.read()) == bag(customer_retention(parse_orders(bought), accounts))

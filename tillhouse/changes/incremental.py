@@ -4,7 +4,7 @@ Each class keeps its tables in one layer and commits a batch's changes to all of
 the batch's number. A batch that is stopped changes nothing, and one that is replayed is skipped.
 Numbers must rise from batch to batch, until ``build`` starts over from the raw tables.
 
-Every table is clustered by the column that batches look it up by, and the rows that a batch touches
+Every table's files are sorted by the column that batches look it up by, and the rows that a batch touches
 are read from it once. So a small batch reads a small share of a large table, and a large batch
 still shuffles and writes only its own share.
 """
@@ -15,12 +15,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.changes.merging import Change, append_unseen, unversioned, upsert_latest
-from tillhouse.changes.renumbering import day_ends, deliveries, renumber, whole_mart
-from tillhouse.schemas import CUSTOMERS, DATE, LONG, MARTS, ORDERS, PERSON, TOTAL, Dataset, schema
+from tillhouse.changes.renumbering import deliveries, renumber, whole_mart
+from tillhouse.schemas import CUSTOMERS, DATE, LONG, MARTS, ORDERS, PERSON, STAGING, TOTAL, Dataset, schema
 from tillhouse.session import side_by_side
 from tillhouse.sources.catalog import Views
 from tillhouse.sources.layer import Layer, Transaction
-from tillhouse.sources.scratch import materialize, temporary_tables
+from tillhouse.sources.scratch import COMPACT, materialize, temporary_tables
 
 # The revenue mart, with the two counts that let a payment be taken back out of it.
 REVENUE_TOTALS = schema(order_date=DATE, daily_revenue=TOTAL, payment_count=LONG, amount_count=LONG)
@@ -34,6 +34,9 @@ _CLUSTERING = {
     "day_ends": PERSON,
 }
 
+# What the marts need to know of a row that an update replaces.
+_COMPARED = {"orders": STAGING["orders"].names, "customers": ["customer_id", PERSON]}
+
 
 @dataclass(frozen=True)
 class CurrentOrders:
@@ -183,19 +186,22 @@ def _revenue_tables(raw_orders: DataFrame, raw_payments: DataFrame) -> dict[str,
 
 
 def _retention_tables(raw_orders: DataFrame, raw_customers: DataFrame) -> dict[str, DataFrame]:
-    mart = materialize(whole_mart(raw_orders, raw_customers))
+    mart, day_ends = whole_mart(raw_orders, raw_customers)
     return {
         "orders": unversioned(raw_orders),
         "customers": unversioned(raw_customers),
         "deliveries": deliveries(raw_orders),
         "customer_retention": mart,
-        "day_ends": day_ends(mart),
+        "day_ends": day_ends,
     }
 
 
+def _versions(changes: Transaction, name: str, keys: DataFrame) -> DataFrame:
+    return materialize(changes.read(name, keys).select(*_COMPARED[name], "last_update_id", "last_changed_at"), COMPACT)
+
+
 def _merge(changes: Transaction, dataset: Dataset, updates: DataFrame) -> Change:
-    stored = materialize(changes.read(dataset.name, updates.select(dataset.key)))
-    return upsert_latest(changes, dataset, updates, stored)
+    return upsert_latest(changes, dataset, updates, _versions(changes, dataset.name, updates.select(dataset.key)))
 
 
 def _merge_sales(
@@ -205,12 +211,12 @@ def _merge_sales(
     touched = order_updates.select("order_id").dropna().union(payment_updates.select("order_id"))
 
     def merge_orders() -> tuple[Change, DataFrame]:
-        stored = materialize(changes.read("orders", touched))
+        stored = _versions(changes, "orders", touched)
         return upsert_latest(changes, ORDERS, order_updates, stored), stored
 
     def merge_payments() -> Change:
         # Copies of an update name the same order, so they are among these.
-        stored = materialize(changes.read("payments", touched))
+        stored = materialize(changes.read("payments", touched), COMPACT)
         return Change(stored, stored.unionByName(append_unseen(changes, "payments", payment_updates, stored)))
 
     (change, orders), payments = side_by_side(merge_orders, merge_payments)

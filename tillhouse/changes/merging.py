@@ -32,7 +32,8 @@ def unversioned(raw_rows: DataFrame) -> DataFrame:
 def upsert_latest(changes: Transaction, dataset: Dataset, updates: DataFrame, stored: DataFrame) -> Change:
     """Bring the dataset's table up to each key's latest update. Updates without a key are ignored.
 
-    ``stored`` holds at least the table's rows with the batch's keys. Only rows that change are written.
+    ``stored`` holds at least the table's rows with the batch's keys, with their versions and those other columns that
+    the caller wants to compare. Only rows that change are written.
     """
     key = dataset.key
     version = F.struct(
@@ -45,7 +46,8 @@ def upsert_latest(changes: Transaction, dataset: Dataset, updates: DataFrame, st
     applied = applied.select(key, F.struct("last_changed_at", "last_update_id").alias("applied"))
     is_newer = "applied IS NULL OR struct(last_changed_at, last_update_id) > applied"
     after = changes.upsert(dataset.name, latest.join(applied, key, "left").where(is_newer), [key])
-    return Change(stored.join(after.select(key), key, "semi").select(*after.columns), after)
+    before = stored.join(after.select(key), key, "semi")
+    return Change(before.select(*stored.columns), after.select(*stored.columns))
 
 
 def append_unseen(changes: Transaction, name: str, updates: DataFrame, stored: DataFrame) -> DataFrame:

@@ -14,13 +14,13 @@ from pyspark.sql import functions as F
 from tillhouse.changes.merging import Change
 from tillhouse.functions.times import month_start
 from tillhouse.operators.joins import salted_join, union_all
-from tillhouse.operators.ordered import OrderedGroups, min_before, previous, row_number
+from tillhouse.operators.ordered import OrderedGroups, following, min_before, previous, row_number
 from tillhouse.plans.marts import delivered, join_accounts
 from tillhouse.plans.staging import parse_orders
 from tillhouse.schemas import PERSON
 from tillhouse.session import side_by_side
 from tillhouse.sources.layer import Transaction
-from tillhouse.sources.scratch import materialize
+from tillhouse.sources.scratch import COMPACT, materialize
 
 _TIME = "order_purchase_timestamp"
 _DELIVERY = ["order_id", "customer_id", _TIME]
@@ -37,18 +37,24 @@ def deliveries(raw_orders: DataFrame) -> DataFrame:
     return delivered(parse_orders(raw_orders)).select(*_DELIVERY)
 
 
-def whole_mart(raw_orders: DataFrame, customers: DataFrame) -> DataFrame:
-    """The mart as it is stored: with each order's purchase time, so that later changes can be placed."""
+def whole_mart(raw_orders: DataFrame, customers: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The mart as it is stored, with each order's purchase time so that changes can be placed, and its day ends.
+
+    The window that numbers the orders also sees which of them end a day, so those need no shuffle of their own.
+    """
     purchases = join_accounts(deliveries(raw_orders), customers, [PERSON]).drop("customer_id")
-    dated = materialize(purchases).withColumn("purchase_date", F.to_date(_TIME))
+    dated = materialize(purchases, COMPACT).withColumn("purchase_date", F.to_date(_TIME))
     histories = OrderedGroups.of(dated, [PERSON], [_TIME, "order_id"]).with_columns(
         order_seq_num=row_number(),
         before=previous("purchase_date"),
+        after=following("purchase_date"),
         first_date=min_before("purchase_date"),
     )
     cohort = month_start(F.coalesce("first_date", "purchase_date"))
     numbered = histories.rows.withColumns({"cohort_month": cohort, "prev_purchase_date": F.col("before.purchase_date")})
-    return _mart_rows(numbered)
+    ends_day = "after IS NULL OR after.purchase_date IS DISTINCT FROM purchase_date AS ends_day"
+    numbered = materialize(numbered.selectExpr(*_DAY, *_NUMBERED, "prev_purchase_date", ends_day), COMPACT)
+    return _mart_rows(numbered), numbered.where("ends_day").select(*_DAY, *_NUMBERED)
 
 
 def day_ends(numbered: DataFrame) -> DataFrame:
@@ -58,23 +64,24 @@ def day_ends(numbered: DataFrame) -> DataFrame:
 
 def renumber(changes: Transaction, orders: Change, accounts: Change) -> None:
     """Bring ``deliveries``, ``customer_retention`` and ``day_ends`` in line with changed orders and customers."""
+    purchases = Change(deliveries(orders.before), deliveries(orders.after))
     delivery_changes, account_changes = side_by_side(
-        lambda: materialize(Change(deliveries(orders.before), deliveries(orders.after)).differences(*_DELIVERY)),
-        lambda: materialize(accounts.differences("customer_id", PERSON)),
+        lambda: materialize(purchases.differences(*_DELIVERY), COMPACT),
+        lambda: materialize(accounts.differences("customer_id", PERSON), COMPACT),
     )
     # The other orders of an account that changed hands leave one person and come to another.
     on_both_sides = F.explode(F.lit([False, True])).alias("is_new")
     handed_over = changes.read("deliveries", account_changes.select("customer_id"))
     handed_over = handed_over.join(delivery_changes.select("order_id"), "order_id", "anti")
     moving = delivery_changes.unionByName(handed_over.select("*", on_both_sides))
-    owners = changes.read("customers", delivery_changes.select("customer_id"))
+    owners = changes.read_at_least("customers", delivery_changes.select("customer_id"))
     owners = owners.join(account_changes, "customer_id", "anti").select("customer_id", PERSON, on_both_sides)
     added, removed = delivery_changes.where("is_new"), delivery_changes.where("NOT is_new")
     at_most = changes.tables["orders"].stored_rows
     moved = salted_join(moving, owners.union(account_changes), ["customer_id", "is_new"], ["order_id"], at_most=at_most)
     side_by_side(
         lambda: changes.upsert("deliveries", added, ["customer_id", "order_id"], remove=removed),
-        lambda: _number_again(changes, materialize(moved.drop("customer_id"))),
+        lambda: _number_again(changes, materialize(moved.drop("customer_id"), COMPACT)),
     )
 
 
@@ -83,7 +90,7 @@ def _number_again(changes: Transaction, moved: DataFrame) -> None:
     moved = moved.withColumns({"purchase_date": F.to_date(_TIME), "copies": F.expr("IF(is_new, 1, -1)")})
     seen = Observation()
     days = _changed_days(changes.read_at_least("day_ends", moved.select(PERSON)), moved)
-    days = materialize(days.observe(seen, F.expr("coalesce(max(had + moves), 0) AS rows")))
+    days = materialize(days.observe(seen, F.expr("coalesce(max(had + moves), 0) AS rows")), COMPACT)
     fullest = seen.get["rows"]
 
     reopened = days.where("had > 0 AND is_reopened").selectExpr(_PERSON_DAY, *_DAY)

@@ -57,13 +57,16 @@ class Transaction(Snapshot):
         partition_by: Sequence[str] = (),
         cluster_by: str | None = None,
         buckets: Buckets | None = None,
+        ranged: bool = True,
     ) -> DataFrame:
         """Make ``rows`` the whole content of a table, in at most one of three layouts, and return them as stored.
 
-        For ``buckets``, the rows should have been dealt or come from the same buckets.
+        For ``buckets``, the rows should have been dealt or come from the same buckets. With ``cluster_by``, each
+        file gets a range of its own if ``ranged``. Otherwise each is only sorted: that spares a shuffle of all rows,
+        and looking a key up reads one page of every file.
         """
         table = self.tables[name] = Table(rows.schema.toNullable(), cluster_by=cluster_by, buckets=buckets)
-        part = self._write(name, in_ranges(rows, cluster_by) if cluster_by else rows, partition_by)
+        part = self._write(name, in_ranges(rows, cluster_by) if cluster_by and ranged else rows, partition_by)
         usable = buckets if buckets and buckets.are_even(self.location / part.folder) else None
         self.tables[name] = replace(table, parts=(part,), buckets=usable)
         return self.read(name)
@@ -79,11 +82,9 @@ class Transaction(Snapshot):
         self.tables[name] = replace(self.tables[name], notes={**self.tables[name].notes, **notes})
 
     def replace_all(self, tables: Mapping[str, DataFrame], cluster_by: Mapping[str, str] | None = None) -> None:
-        """Replace several tables, writing them side by side."""
-        columns = cluster_by or {}
-        side_by_side(
-            *(partial(self.replace, name, rows, cluster_by=columns.get(name)) for name, rows in tables.items())
-        )
+        """Replace several tables, writing them side by side and without a shuffle."""
+        columns, write = cluster_by or {}, partial(self.replace, ranged=False)
+        side_by_side(*(partial(write, name, rows, cluster_by=columns.get(name)) for name, rows in tables.items()))
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add ``rows`` to a table, and return them as stored."""
@@ -185,8 +186,7 @@ class Transaction(Snapshot):
             rows = self._newest_rows(table, parts[start:]) if table.key else self._scan(table.schema, parts[start:])
         if table.key and start == 0:
             rows = rows.where(F.isnull(REMOVED))
-        rows = in_ranges(rows, table.cluster_by) if table.cluster_by else rows.hint("rebalance")
-        merged = self._write(name, rows)
+        merged = self._write(name, rows if table.cluster_by else rows.hint("rebalance"))
         return replace(table, parts=(*parts[:start], merged), replaced=table.replaced if start else None)
 
 

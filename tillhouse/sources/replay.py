@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import union_all
 from tillhouse.session import side_by_side
-from tillhouse.sources.scratch import new_folder
+from tillhouse.sources.scratch import COMPACT, new_folder
 
 BATCHES = 3
 
@@ -25,7 +25,7 @@ class Replay:
         self._spark, self._schema = rows.sparkSession, rows.schema
         folder = new_folder(self._spark, "replay")
         self._waiting, self._released = folder / "waiting", folder / "released"
-        rows.withColumn("batch", batch_number).write.partitionBy("batch").parquet(self._waiting.path)
+        rows.withColumn("batch", batch_number).write.options(**COMPACT).partitionBy("batch").parquet(self._waiting.path)
         self._released.make_folder()
 
     @classmethod
