@@ -7,8 +7,8 @@ import pytest
 
 from tests.events import recorded
 from tests.support import bag, session_with
-from tests.test_batch_cost import orders, payments, updates
-from tillhouse.changes.incremental import CurrentMarts
+from tests.test_batch_cost import accounts_with_an_order_each, orders, payments, updates
+from tillhouse.changes.incremental import CurrentMarts, CurrentRetention
 from tillhouse.plans.marts import customer_retention
 from tillhouse.plans.staging import parse_orders
 from tillhouse.schemas import CUSTOMERS, ORDERS, PAYMENTS
@@ -41,6 +41,21 @@ def test_a_long_history_is_written_once_to_number_it_again_and_read_by_name_with
     assert sum(applying.written) < 40_000 + 5_000
 
 
+def test_purchase_days_are_read_without_a_shuffle_after_orders_move_to_other_days(spark, layer):
+    ids = spark.range(200)
+    bought, accounts = accounts_with_an_order_each(ids, "0")
+    redated, _ = accounts_with_an_order_each(ids.where("id < 50"), "1")
+    job = CurrentRetention(layer)
+    job.build(bought, accounts)
+    job.apply(0, updates(redated, ORDERS), updates(accounts.limit(0), CUSTOMERS))
+    with recorded(spark) as reading:
+        shown = bag(job.purchase_days())
+    merged, _ = accounts_with_an_order_each(ids, "id < 50")
+    mart = customer_retention(parse_orders(merged), accounts)
+    assert shown == bag(mart.select("customer_unique_id", "purchase_date", "cohort_month", "order_seq_num", "order_id"))
+    assert sum(reading.shuffled) == 0
+
+
 def test_noted_upserts_match_a_dictionary_through_compactions_and_freeing(spark, layer, monkeypatch):
     monkeypatch.setattr(layer_module, "MAX_PARTS", 3)
     generator, keys = random.Random(4), [None, "", *"abcdefghijklmnopqrstuvwxyz"]

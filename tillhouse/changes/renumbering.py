@@ -113,7 +113,7 @@ def _number_again(changes: Transaction, moved: DataFrame) -> None:
     leaving = moved.where("NOT is_new").selectExpr("order_id", _PERSON_DAY)
     written = changes.upsert("customer_retention", _mart_rows(numbered), ["person_day", "order_id"], leaving, reopened)
     outdated = days.where("had > 0").select(*_DAY)
-    changes.upsert("day_ends", day_ends(written), _DAY, remove=outdated)
+    changes.upsert("day_ends", day_ends(written), _DAY, remove=outdated, replaces=outdated)
 
 
 def _changed_days(ends: DataFrame, moved: DataFrame) -> DataFrame:
