@@ -56,6 +56,17 @@ def test_purchase_days_are_read_without_a_shuffle_after_orders_move_to_other_day
     assert sum(reading.shuffled) == 0
 
 
+def test_an_order_at_the_end_of_a_day_follows_the_orders_that_the_day_had(spark, layer):
+    history = orders(spark.range(3), "0")
+    house = spark.sql("SELECT 'house' AS customer_id, 'shop' AS customer_unique_id").to(CUSTOMERS.schema)
+    noon = orders(spark.range(3, 4)).replace("2022-01-04", "2022-01-01 12:00:00")
+    job = CurrentRetention(layer)
+    job.build(history, house)
+    job.apply(0, updates(noon, ORDERS), updates(house.limit(0), CUSTOMERS))
+    assert bag(job.purchase_days().select("orders_so_far")) == {(4,): 1}
+    assert bag(job.read()) == bag(customer_retention(parse_orders(history.union(noon)), house))
+
+
 def test_noted_upserts_match_a_dictionary_through_compactions_and_freeing(spark, layer, monkeypatch):
     monkeypatch.setattr(layer_module, "MAX_PARTS", 3)
     generator, keys = random.Random(4), [None, "", *"abcdefghijklmnopqrstuvwxyz"]

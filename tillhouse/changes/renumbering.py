@@ -97,10 +97,13 @@ def _number_again(changes: Transaction, moved: DataFrame) -> None:
     stored = changes.read_at_least("customer_retention", reopened.select("person_day")).withColumn("copies", F.lit(1))
     # In a struct, the null person and the null date join like any other.
     day = F.struct(*_DAY).alias("day")
-    starts = days.select(day, "cohort_month", "orders_before", "date_before")
-    orders = union_all(rows.select(day, _TIME, "order_id", "copies") for rows in (stored, moved))
+    starts = days.select(day, "cohort_month", "orders_before", "date_before", "is_reopened")
+    sides = (stored, False), (moved, True)
+    orders = union_all(rows.select(day, _TIME, "order_id", "copies", F.lit(new).alias("moves")) for rows, new in sides)
     # A merge join leaves the rows partitioned by day, which the sum and the window then use.
     orders = salted_join(orders, starts.hint("merge"), ["day"], ["order_id"], at_most=fullest)
+    # The read may also bring rows of days that are only extended, which ``orders_before`` counts already.
+    orders = orders.where("moves OR is_reopened")
     orders = orders.groupBy(*starts.columns, _TIME, "order_id").agg(F.sum("copies").cast("int").alias("copies"))
     orders = orders.withColumn("copies", F.explode(F.array_repeat(F.lit(1), "copies")))
     in_day = OrderedGroups.of(orders, ["day"], [_TIME, "order_id"], fullest).with_columns(number=row_number())
