@@ -32,6 +32,11 @@ def is_local(spark: SparkSession) -> bool:
     return master == "local" or master.startswith("local[")
 
 
+def can_broadcast(spark: SparkSession) -> bool:
+    """Whether Spark may broadcast the small side of a join unasked."""
+    return not spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+
+
 def side_by_side(*actions: Callable[[], T]) -> list[T]:
     """Run a few independent actions at once, so that one job's last tasks do not leave the cluster idle.
 

@@ -28,13 +28,13 @@ def in_ranges(rows: DataFrame, column: str) -> DataFrame:
     return rows.repartitionByRange(column, F.hash(*rows.columns))
 
 
-def key_filter(keys: DataFrame, stored_rows: int) -> tuple[Column, bool]:
+def key_filter(keys: DataFrame, stored_rows: int, even_if_small: bool = False) -> tuple[Column, bool]:
     """A condition for a scan that keeps the rows with a key in the only column of ``keys``. Null matches null.
 
     Also says whether it keeps only those. If not, a join with the keys must follow.
     """
     (column,) = keys.columns
-    if stored_rows < MIN_PRUNED_ROWS:
+    if stored_rows < MIN_PRUNED_ROWS and not even_if_small:
         return F.lit(True), False
     (about,) = keys.agg(F.approx_count_distinct(column)).first()
     if about <= MAX_FILTER_KEYS:

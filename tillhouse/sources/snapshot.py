@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
 from tillhouse.operators.joins import lookup
+from tillhouse.session import can_broadcast
 from tillhouse.sources import replaced
 from tillhouse.sources.buckets import Buckets
 from tillhouse.sources.clustering import key_filter
@@ -97,7 +98,8 @@ class Snapshot:
         if keys is None:
             return self._current_rows(table)
         keys = _as_stored(table, keys)
-        rows, is_exact = self._near(table, keys)
+        # Unless Spark can broadcast the keys, the join would shuffle all of a small table too.
+        rows, is_exact = self._near(table, keys, even_if_small=not can_broadcast(keys.sparkSession))
         return rows if is_exact else lookup(rows, keys.distinct(), keys.columns, "semi")
 
     def read_at_least(self, name: str, keys: DataFrame) -> DataFrame:
@@ -116,9 +118,9 @@ class Snapshot:
         table = self.tables[name]
         return self.read(name).count() if table.has_replaced_rows else table.stored_rows
 
-    def _near(self, table: Table, keys: DataFrame) -> tuple[DataFrame, bool]:
+    def _near(self, table: Table, keys: DataFrame, even_if_small: bool = False) -> tuple[DataFrame, bool]:
         (column,) = keys.columns
-        wanted, is_exact = key_filter(keys, table.stored_rows)
+        wanted, is_exact = key_filter(keys, table.stored_rows, even_if_small)
         rows = self._current_rows(table, wanted) if column in table.key else self._current_rows(table).where(wanted)
         return rows, is_exact
 
